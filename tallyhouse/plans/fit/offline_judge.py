@@ -1,0 +1,56 @@
+"""A judge that needs no model and no network, for dry runs and as a floor that any model must beat."""
+
+import json
+import re
+from collections import Counter
+
+# Beginnings of words that point to an industry.
+INDUSTRY_STEMS = {
+    "appliance_repair": "applian|dishwash|dryer|fridge|oven|washer",
+    "arborist_tree_care": "arbor|crown|stump|tree",
+    "cleaning": "clean|janitor|maid|tidy",
+    "computers_it": "comput|laptop|network|router",
+    "electrical": "breaker|electri|socket|wiring",
+    "flooring": "carpet|floor|laminate|parquet",
+    "general_contracting": "build|construct|contract|framing",
+    "handyman": "handy|odd job",
+    "home_theater": "projector|speaker|theater",
+    "hvac": "duct|furnace|heating|hvac|thermostat",
+    "junk_removal": "haul|junk|rubbish",
+    "landscaping": "garden|hedge|landscap|mulch",
+    "lawn_care_maintenance": "grass|lawn|mow|turf",
+    "locksmith": "deadbolt|lock|rekey",
+    "mechanical_service": "brake|engine|mechani",
+    "painting": "paint|primer",
+    "pest_control": "pest|rodent|termite|wasp",
+    "plumbing": "drain|faucet|pipe|plumb|toilet",
+    "pool_spa_service": "chlorin|pool",
+    "renovations": "refit|remodel|renovat",
+    "roofing": "eaves|gutter|roof|shingle",
+    "security_alarm": "alarm|camera|security",
+    "snow_removal": "plough|plow|snow",
+}
+
+
+def _verdict(account: dict) -> dict:
+    names = [item["name"] for item in account.get("top_item_names", [])]
+    wording = " ".join([account.get("business_name", ""), *names]).lower()
+    hits = Counter({trade: len(re.findall(rf"\b(?:{stems})", wording)) for trade, stems in INDUSTRY_STEMS.items()})
+    ((trade, mentions),) = hits.most_common(1)
+    metrics = Counter(account["metrics"])
+    return {
+        "industry": trade if mentions else "other",
+        "specialization": names[0].strip() if names else "unspecified",
+        "reasoning": f"{mentions} words of the business and item names point to this industry.",
+        "on_site_work": mentions > 0,
+        "labour_billing": bool(re.search(r"\b(?:hour|labou?r)", wording)),
+        "scheduling": bool(re.search(r"\b(?:appointment|visit|weekly)", wording)),
+        "recurring_billing": mentions > 0 and metrics["repeat_customer_ratio"] >= 0.4,
+        "complex_multi_line_jobs": metrics["avg_line_items"] >= 3,
+        "contract_based_billing": metrics["avg_line_items"] <= 2 and metrics["avg_invoice_amount"] >= 2000,
+    }
+
+
+def keyword_judge(_instructions: str, payloads: list[str]) -> list[str]:
+    """Answer as a language model would be asked to, from keywords and metrics alone."""
+    return [json.dumps(_verdict(json.loads(payload))) for payload in payloads]
