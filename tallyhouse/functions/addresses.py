@@ -12,6 +12,15 @@ STATE_CODES = (
 ).split()
 STATE_PATTERN = "|".join(STATE_CODES)
 
+# Their full names.
+STATE_NAME_PATTERN = (
+    "Alabama|Alaska|Arizona|Arkansas|California|Colorado|Connecticut|Delaware|District of Columbia|Florida|Georgia|"
+    "Hawaii|Idaho|Illinois|Indiana|Iowa|Kansas|Kentucky|Louisiana|Maine|Maryland|Massachusetts|Michigan|Minnesota|"
+    "Mississippi|Missouri|Montana|Nebraska|Nevada|New Hampshire|New Jersey|New Mexico|New York|North Carolina|"
+    "North Dakota|Ohio|Oklahoma|Oregon|Pennsylvania|Rhode Island|South Carolina|South Dakota|Tennessee|Texas|Utah|"
+    "Vermont|Virginia|Washington|West Virginia|Wisconsin|Wyoming"
+)
+
 
 def _last_token(address: ColumnOrName, pattern: str) -> Column:
     whole_tokens = f"(?<![A-Z0-9]){pattern}(?![A-Z0-9])"
@@ -28,6 +37,11 @@ def last_state_code(address: ColumnOrName) -> Column:
     return _last_token(address, f"({STATE_PATTERN})")
 
 
+def last_state_name(address: ColumnOrName) -> Column:
+    """The last state that is spelt out, in upper case. Too often it is a street's name to train on."""
+    return _last_token(address, f"({STATE_NAME_PATTERN.upper()})")
+
+
 def zip_code(address: ColumnOrName) -> Column:
     """The last five-digit number; an earlier one is usually a house number."""
     return _last_token(address, "([0-9]{5})")

@@ -18,7 +18,7 @@ TIER_PRIORITY = {"fsm_business": 6, "fsm_team": 5, "fsm_solo": 4, "invoicing": 3
 
 def parameter(key: str, kind: str = "string_value", bag: str = "event_params") -> Column:
     """The value of a key's first entry in a list of key-value pairs."""
-    return F.get(f"{bag}.value.{kind}", (F.array_position(f"{bag}.key", key) - 1).cast("int"))
+    return F.expr(f"get({bag}, int(array_position({bag}.key, '{key}')) - 1).value.{kind}")
 
 
 def duration_days(duration: ColumnOrName) -> Column:

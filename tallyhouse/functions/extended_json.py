@@ -1,38 +1,33 @@
-"""Typed fields of Extended JSON documents, held as variants.
+"""Typed values of Extended JSON fields. One that is absent, null or unreadable gives null.
 
-A field that is absent, null or unreadable gives null and leaves the other fields unharmed.
+A document's schema declares numbers and flags as text, which accepts any JSON value, and dates as ``DATE``.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyhouse.functions import ColumnOrName
-from tallyhouse.functions.json_text import value_at
-from tallyhouse.functions.logic import decode
+from tallyhouse.functions import ColumnOrName, as_column
 
-_NUMBER_WRAPPERS = ("$numberDecimal", "$numberInt", "$numberLong", "$numberDouble")
-_NUMERAL = r"\A[-+]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][-+]?[0-9]+)?\z"
+DATE = "struct<`$date`: struct<`$numberLong`: string>>"
+
+_NUMERAL = r"[-+]?(?:\d+\.?\d*|\.\d+)(?:[eE][-+]?\d{1,2})?"
+_BARE_OR_WRAPPED = rf'\A(?:\{{\s*"\$number(?:Decimal|Double|Int|Long)"\s*:\s*"?)?({_NUMERAL})(?:"?\s*\}})?\z'
 
 # Epoch milliseconds from the start of year 1 to the end of year 9999.
 _CALENDAR = (-62_135_596_800_000, 253_402_300_799_999)
 
 
-def text(doc: ColumnOrName, path: str) -> Column:
-    kind = F.schema_of_variant(F.try_variant_get(doc, f"$.{path}", "variant"))
-    return F.when(kind == "STRING", value_at(doc, path))
-
-
-def number(doc: ColumnOrName, path: str, data_type: str = "double") -> Column:
+def number(field: ColumnOrName, data_type: str = "double") -> Column:
     """A number that is bare or wrapped, such as ``{"$numberDecimal": "1.50"}``."""
-    wrapped = [value_at(doc, f"{path}.{wrapper}") for wrapper in _NUMBER_WRAPPERS]
-    return F.regexp_extract(F.coalesce(*wrapped, value_at(doc, path)), _NUMERAL, 0).try_cast(data_type)
+    return F.regexp_extract(field, _BARE_OR_WRAPPED, 1).try_cast(data_type)
 
 
-def instant(doc: ColumnOrName, path: str) -> Column:
+def instant(field: ColumnOrName) -> Column:
     """A date written as ``{"$date": {"$numberLong": "<epoch milliseconds>"}}``."""
-    millis = F.try_variant_get(doc, f"$.{path}.$date.$numberLong", "bigint")
+    millis = as_column(field)["$date"]["$numberLong"].try_cast("bigint")
     return F.when(millis.between(*_CALENDAR), F.timestamp_millis(millis))
 
 
-def flag(doc: ColumnOrName, path: str) -> Column:
-    return decode(value_at(doc, path), {"true": True, "false": False})
+def flag(field: ColumnOrName) -> Column:
+    text = as_column(field)
+    return F.when(text.isin("true", "false"), text == "true")

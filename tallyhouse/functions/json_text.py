@@ -3,7 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyhouse.functions import ColumnOrName
+from tallyhouse.functions import ColumnOrName, as_column
+from tallyhouse.functions.logic import computed_once
 
 
 def parsed(text: ColumnOrName) -> Column:
@@ -16,6 +17,20 @@ def parsed(text: ColumnOrName) -> Column:
     return F.try_variant_get(F.try_parse_json(enclosed), "$[0].value", "variant")
 
 
+def scan_object(text: ColumnOrName, schema: str) -> Column:
+    """Check a JSON object's syntax and read only a few fields, which for long texts is far cheaper than ``parsed``.
+
+    The result must be a column of its own. It has the fields under ``value``, if it ``is_well_formed``.
+    """
+    enclosed = F.concat(F.lit('{"value":'), text, F.lit(',"ended":true}'))
+    strict = {"columnNameOfCorruptRecord": "error", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    return computed_once(F.from_json(enclosed, f"value struct<{schema}>, ended boolean, error string", strict))
+
+
+def is_well_formed(scan: str) -> Column:
+    return F.isnotnull(f"{scan}.ended") & F.isnull(f"{scan}.error")
+
+
 def value_at(value: ColumnOrName, path: str) -> Column:
     """What a variant holds at a path such as ``a.b[0]``, as text."""
     return F.try_variant_get(value, f"$.{path}", "string")
@@ -26,11 +41,17 @@ def entries_at(value: ColumnOrName, path: str) -> Column:
     return F.coalesce(F.try_variant_get(value, f"$.{path}", "array<variant>"), F.array())
 
 
+def _property(text: ColumnOrName, name: str, data_type: str) -> Column:
+    # A text that holds neither the name nor an escape cannot have the property, and is not worth parsing.
+    may_have_it = as_column(text).contains(name) | as_column(text).contains("\\")
+    return F.when(may_have_it, F.try_variant_get(parsed(text), f'$["{name}"]', data_type))
+
+
 def json_property(text: ColumnOrName, name: str) -> Column:
     """One top-level property of a JSON text, as text. The name may hold spaces, dots and brackets."""
-    return F.try_variant_get(parsed(text), f'$["{name}"]', "string")
+    return _property(text, name, "string")
 
 
 def json_number(text: ColumnOrName, name: str) -> Column:
     """One top-level property of a JSON text if it is a JSON number; a number in quotes is not."""
-    return F.to_json(F.try_variant_get(parsed(text), f'$["{name}"]', "variant")).try_cast("double")
+    return F.to_json(_property(text, name, "variant")).try_cast("double")

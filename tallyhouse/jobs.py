@@ -3,7 +3,7 @@
 from tallyhouse.plans.accounts.activity import account_activity_monitor
 from tallyhouse.plans.accounts.recommendations import similar_account_recommendations
 from tallyhouse.plans.accounts.signals import activation_milestones, churn_expansion_features, pain_signals
-from tallyhouse.plans.ads.creatives import ad_link_audit, ad_status_changes
+from tallyhouse.plans.ads.creatives import ad_link_audit, ad_status_changes, ad_status_periods
 from tallyhouse.plans.ads.ingest import ad_insights_ingest, ad_status_ingest
 from tallyhouse.plans.ads.reports import ad_acquisition_cost, ad_landing_report, campaign_cost_per_trial
 from tallyhouse.plans.documents.intake import snapshot_intake
@@ -33,7 +33,7 @@ from tallyhouse.plans.field_work.visits import agreement_visit_generation
 from tallyhouse.plans.fit.judging import fit_model_judging
 from tallyhouse.plans.fit.queue import fit_candidate_queue
 from tallyhouse.plans.fit.recurring import recurring_offer_cohort, recurring_pattern_funnel
-from tallyhouse.plans.fit.scoring import fit_offer_view, fit_scoring
+from tallyhouse.plans.fit.scoring import fit_offer_view, fit_rule_impact, fit_scoring
 from tallyhouse.plans.fit.trades import top_items_by_industry, unnamed_industry_mining
 from tallyhouse.plans.identity.bridges import first_link_accounts, master_owned_accounts, master_platform_links
 from tallyhouse.plans.identity.devices import shared_device_clusters
@@ -44,8 +44,10 @@ from tallyhouse.plans.invoices.mirror import invoice_mirror_merge
 from tallyhouse.plans.invoices.reports import (
     headline_stats,
     invoice_balances,
+    paid_stats_by_year,
     paid_totals_rollup,
     profit_and_loss,
+    sent_invoices_per_person,
     sent_method_by_month,
 )
 from tallyhouse.plans.invoices.statements import invoice_csv_export
@@ -54,7 +56,11 @@ from tallyhouse.plans.logs.errors import error_fingerprints, error_neighbourhood
 from tallyhouse.plans.logs.invitations import invite_outcomes
 from tallyhouse.plans.metrics.parity import metrics_parity_gate
 from tallyhouse.plans.metrics.rebuild import account_metrics_rebuild, invoice_metrics_mart
-from tallyhouse.plans.payments.onboarding import payout_loss_reasons, payout_onboarding_funnel
+from tallyhouse.plans.payments.onboarding import (
+    connected_accounts_by_country,
+    payout_loss_reasons,
+    payout_onboarding_funnel,
+)
 from tallyhouse.plans.payments.reports import (
     invoice_payment_match,
     payment_monthly_report,
@@ -62,6 +68,7 @@ from tallyhouse.plans.payments.reports import (
     web_net_revenue,
 )
 from tallyhouse.plans.payments.sync import payment_orders_sync, web_charges_ingest
+from tallyhouse.plans.pricing.audit import price_dispersion_audit, state_extraction_audit
 from tallyhouse.plans.pricing.baselines import price_interval_calibration, price_lookup_baseline
 from tallyhouse.plans.pricing.extract import price_training_extract
 from tallyhouse.plans.pricing.geography import price_geo_encoding, price_range_check
@@ -72,11 +79,17 @@ from tallyhouse.plans.pricing.release import price_model_release
 from tallyhouse.plans.pricing.vocabulary import price_name_vocabulary
 from tallyhouse.plans.privacy.entities import note_entity_redaction
 from tallyhouse.plans.privacy.notes import redacted_top_notes
-from tallyhouse.plans.subscriptions.catalogue import sku_catalogue, sku_catalogue_merge
+from tallyhouse.plans.subscriptions.catalogue import sku_catalogue, sku_catalogue_audit, sku_catalogue_merge
 from tallyhouse.plans.subscriptions.mart import account_subscriptions_rebuild
-from tallyhouse.plans.subscriptions.periods import subscription_periods, subscription_plan_changes
+from tallyhouse.plans.subscriptions.periods import subscribers_on_day, subscription_periods, subscription_plan_changes
 from tallyhouse.plans.subscriptions.primary import account_current_plan, user_primary_plan
-from tallyhouse.plans.subscriptions.reports import dormant_payers, recurring_revenue, subscription_monthly_trend
+from tallyhouse.plans.subscriptions.reports import (
+    dormant_payers,
+    paying_base_by_plan,
+    recurring_revenue,
+    subscriber_lifetime_value,
+    subscription_monthly_trend,
+)
 from tallyhouse.plans.subscriptions.states import subscription_states
 from tallyhouse.plans.usage.behaviour import (
     event_paths,
@@ -86,8 +99,14 @@ from tallyhouse.plans.usage.behaviour import (
     weekly_retention,
 )
 from tallyhouse.plans.usage.event_import import product_event_import
-from tallyhouse.plans.usage.events import all_events_union, latest_events_per_actor
-from tallyhouse.plans.usage.people import monthly_active_senders, send_channel_report, usage_by_plan
+from tallyhouse.plans.usage.events import all_events_union, first_send_flag_audit, latest_events_per_actor
+from tallyhouse.plans.usage.people import (
+    latest_events_per_master,
+    monthly_active_senders,
+    send_channel_report,
+    usage_by_plan,
+    weekly_event_counts,
+)
 from tallyhouse.streaming.billing import stream_payment_upsert, stream_subscription_state
 from tallyhouse.streaming.conversions import stream_exposure_conversions
 from tallyhouse.streaming.email_limit import stream_email_limit
@@ -112,6 +131,7 @@ __all__ = [
     "ad_link_audit",
     "ad_status_changes",
     "ad_status_ingest",
+    "ad_status_periods",
     "agreement_period_billing",
     "agreement_visit_generation",
     "all_events_union",
@@ -120,6 +140,7 @@ __all__ = [
     "classifier_flag_eval",
     "classifier_industry_eval",
     "classifier_vote_agreement",
+    "connected_accounts_by_country",
     "dormant_payers",
     "error_fingerprints",
     "error_neighbourhood",
@@ -129,9 +150,11 @@ __all__ = [
     "experiment_readout",
     "failed_trace_summary",
     "first_link_accounts",
+    "first_send_flag_audit",
     "fit_candidate_queue",
     "fit_model_judging",
     "fit_offer_view",
+    "fit_rule_impact",
     "fit_scoring",
     "fit_weight_tuning",
     "headline_stats",
@@ -147,6 +170,7 @@ __all__ = [
     "invoice_timeline",
     "job_bucket_stats",
     "latest_events_per_actor",
+    "latest_events_per_master",
     "load_account_identifiers",
     "load_accounts",
     "load_clients",
@@ -159,8 +183,10 @@ __all__ = [
     "monthly_active_senders",
     "nearest_vector_join",
     "note_entity_redaction",
+    "paid_stats_by_year",
     "paid_totals_rollup",
     "pain_signals",
+    "paying_base_by_plan",
     "payment_monthly_report",
     "payment_orders_sync",
     "payments_per_person",
@@ -169,6 +195,7 @@ __all__ = [
     "platform_link_periods",
     "platform_user_dim",
     "price_coverage_funnel",
+    "price_dispersion_audit",
     "price_geo_encoding",
     "price_interval_calibration",
     "price_line_items",
@@ -188,12 +215,15 @@ __all__ = [
     "redacted_top_notes",
     "review_quota_sample",
     "send_channel_report",
+    "sent_invoices_per_person",
     "sent_method_by_month",
     "shared_device_clusters",
     "similar_account_recommendations",
     "sku_catalogue",
+    "sku_catalogue_audit",
     "sku_catalogue_merge",
     "snapshot_intake",
+    "state_extraction_audit",
     "step_funnel",
     "stream_activity_sessions",
     "stream_email_limit",
@@ -205,6 +235,8 @@ __all__ = [
     "stream_request_rates",
     "stream_subscription_state",
     "stream_top_routes",
+    "subscriber_lifetime_value",
+    "subscribers_on_day",
     "subscription_monthly_trend",
     "subscription_periods",
     "subscription_plan_changes",
@@ -217,5 +249,6 @@ __all__ = [
     "user_primary_plan",
     "web_charges_ingest",
     "web_net_revenue",
+    "weekly_event_counts",
     "weekly_retention",
 ]

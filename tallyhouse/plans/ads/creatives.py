@@ -57,11 +57,21 @@ def ad_link_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return link_audit(read_raw(spark, source_dir, "ad_snapshots"))
 
 
+def _with_neighbour(observations: DataFrame, columns: list[str], backwards: bool = False) -> DataFrame:
+    """Add ``previous``: the columns of the ad's observation before, or going ``backwards`` the one after."""
+    slices = time_slice("snapshot_at", HOUR)
+    order, slices = (F.desc("snapshot_at"), -slices) if backwards else (F.asc("snapshot_at"), slices)
+    return with_previous(observations, ["ad_id"], [order], slices, columns)
+
+
+def _observation_steps(spark: SparkSession, source_dir: str) -> DataFrame:
+    compared = ["snapshot_at", *WATCHED_FIELDS]
+    return _with_neighbour(read_raw(spark, source_dir, "ad_snapshots").select("ad_id", *compared).distinct(), compared)
+
+
 def ad_status_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Tell between which two observations an ad was paused, resumed or given another creative."""
-    compared = ["snapshot_at", *WATCHED_FIELDS]
-    observations = read_raw(spark, source_dir, "ad_snapshots").select("ad_id", *compared).distinct()
-    steps = with_previous(observations, ["ad_id"], ["snapshot_at"], time_slice("snapshot_at", HOUR), compared)
+    steps = _observation_steps(spark, source_dir)
     fields = stacked(
         {
             "field": name,
@@ -73,3 +83,15 @@ def ad_status_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     )
     compared_fields = steps.where(F.isnotnull("previous")).select("ad_id", "snapshot_at", fields)
     return compared_fields.where(differs("old_value", "new_value"))
+
+
+def ad_status_periods(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Condense each ad's observations into the periods during which its statuses and creative stayed the same."""
+    before = F.struct(*(f"previous.{name}" for name in WATCHED_FIELDS))
+    openings = _observation_steps(spark, source_dir).where(differs(F.struct(*WATCHED_FIELDS), before))
+    return _with_neighbour(openings.drop("previous"), ["snapshot_at"], backwards=True).select(
+        "ad_id",
+        F.col("snapshot_at").alias("valid_from"),
+        F.col("previous.snapshot_at").alias("valid_to"),
+        *WATCHED_FIELDS,
+    )

@@ -5,13 +5,33 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.extended_json import flag, instant, number, text
+from tallyhouse.functions.extended_json import DATE, flag, instant, number
 from tallyhouse.functions.ids import guid_key, public_id
-from tallyhouse.functions.json_text import entries_at, value_at
-from tallyhouse.functions.logic import is_true
+from tallyhouse.functions.logic import is_true, or_empty
 from tallyhouse.sources.exports import choose_export, read_documents
 from tallyhouse.sources.raw import read_raw
 
+SCHEMAS = {
+    "accounts": f"""
+        BusinessName string, CreatedTime {DATE}, CurrencyCode string, TimeZone string, IsDeleted string,
+        IsTechnical string""",
+    "accountIdentifiers": "UserId string, FirebaseId string, Idfa string, AppsflyerId string, VendorId string",
+    "clients": "AccountId string, Info array<struct<Name: string, Address: string>>, DeletedAt string",
+    "estimates": f"AccountId string, Date {DATE}, InvoiceId string, IsDeleted string",
+    "invoices": f"""
+        AccountId string, Date {DATE}, CreatedTime {DATE}, TotalAmount string, CurrencyCode string, ClientId string,
+        Client struct<CatalogId: string>, Notes string, IsDeleted string,
+        Items array<struct<Name: string, Quantity: string, UnitPrice: string,
+            Discount: struct<Type: string, Value: string>>>""",
+    "masterUser": f"""
+        DeletedAt {DATE},
+        PlatformUserLinks array<struct<PlatformId: string, Platform: string, Product: string, IsFirstLink: string,
+            CreatedAt: {DATE}>>,
+        OwnedAccounts array<struct<AccountId: string,
+            OwnedAccountMeta: struct<AssignedBy: struct<PlatformId: string>>>>,
+        MemberAccounts array<struct<AccountId: string>>""",
+}
+
 
 @dataclass(frozen=True)
 class Export:
@@ -33,21 +53,21 @@ class Export:
     def open(cls, spark: SparkSession, source_dir: str, snapshot_id: str | None = None) -> "Export":
         return cls.choose(read_raw(spark, source_dir, "snapshot_lines"), snapshot_id)
 
-    def _alive(self, collection: str, deleted: Column | None = None, **fields: Column) -> DataFrame:
-        deleted = is_true(flag("doc", "IsDeleted")) if deleted is None else deleted
-        documents = read_documents(self.lines, collection, **fields, deleted=deleted)
-        return documents.where(~F.col("deleted")).drop("deleted")
+    def _documents(self, collection: str) -> DataFrame:
+        return read_documents(self.lines, collection, SCHEMAS[collection])
+
+    def _undeleted(self, collection: str) -> DataFrame:
+        return self._documents(collection).where(~is_true(flag("IsDeleted")))
 
     def accounts(self) -> DataFrame:
         """Live accounts, technical ones included."""
-        return self._alive(
-            "accounts",
-            account_id=F.col("doc_id"),
-            business_name=text("doc", "BusinessName"),
-            created_time=instant("doc", "CreatedTime"),
-            currency_code=text("doc", "CurrencyCode"),
-            time_zone=text("doc", "TimeZone"),
-            is_technical=is_true(flag("doc", "IsTechnical")),
+        return self._undeleted("accounts").select(
+            F.col("doc_id").alias("account_id"),
+            F.col("BusinessName").alias("business_name"),
+            instant("CreatedTime").alias("created_time"),
+            F.col("CurrencyCode").alias("currency_code"),
+            F.col("TimeZone").alias("time_zone"),
+            is_true(flag("IsTechnical")).alias("is_technical"),
         )
 
     def customer_accounts(self) -> DataFrame:
@@ -56,104 +76,76 @@ class Export:
 
     def identifiers(self) -> DataFrame:
         """Each account's platform user and device ids, also for accounts that no longer exist."""
-        return read_documents(
-            self.lines,
-            "accountIdentifiers",
-            account_id=F.col("doc_id"),
-            user_id=text("doc", "UserId"),
-            firebase_id=F.upper(text("doc", "FirebaseId")),
-            idfa=F.upper(text("doc", "Idfa")),
-            appsflyer_id=text("doc", "AppsflyerId"),
-            vendor_id=text("doc", "VendorId"),
+        return self._documents("accountIdentifiers").selectExpr(
+            "doc_id AS account_id",
+            "UserId AS user_id",
+            "upper(FirebaseId) AS firebase_id",
+            "upper(Idfa) AS idfa",
+            "AppsflyerId AS appsflyer_id",
+            "VendorId AS vendor_id",
         )
 
     def clients(self) -> DataFrame:
         """Live clients. Their ids are ``<account>|<GUID>``; ``client_key`` is what invoices refer to."""
-
-        def contact(entry: Column) -> Column:
-            return F.struct(text(entry, "Name").alias("name"), text(entry, "Address").alias("address"))
-
-        return self._alive(
-            "clients",
-            deleted=value_at("doc", "DeletedAt").isNotNull(),
-            client_doc_id=F.col("doc_id"),
-            account_id=text("doc", "AccountId"),
-            client_key=guid_key(F.get(F.split("doc_id", r"\|"), 1)),
-            info=F.transform(entries_at("doc", "Info"), contact),
+        live = self._documents("clients").where(F.isnull("DeletedAt"))
+        return live.select(
+            F.col("doc_id").alias("client_doc_id"),
+            F.col("AccountId").alias("account_id"),
+            guid_key(F.get(F.split("doc_id", r"\|"), 1)).alias("client_key"),
+            or_empty("Info").cast("array<struct<name: string, address: string>>").alias("info"),
         )
 
     def invoices(self) -> DataFrame:
-        """Live invoices, with their priced lines nested in ``items``."""
-        items = entries_at("doc", "Items")
-        return self._alive(
-            "invoices",
-            invoice_id=F.col("doc_id"),
-            account_id=text("doc", "AccountId"),
-            invoice_date=instant("doc", "Date"),
-            created_time=instant("doc", "CreatedTime"),
-            total_amount=number("doc", "TotalAmount"),
-            currency_code=text("doc", "CurrencyCode"),
-            client_id=F.coalesce(text("doc", "ClientId"), text("doc", "Client.CatalogId")),
-            notes=text("doc", "Notes"),
-            line_item_count=F.array_size(items),
-            item_names=F.filter(F.transform(items, lambda item: text(item, "Name")), lambda name: name != ""),
-            items=F.transform(items, _item),
+        """Live invoices. ``items`` holds their lines as written; ``line_items`` gives them types."""
+        return self._undeleted("invoices").select(
+            F.col("doc_id").alias("invoice_id"),
+            F.col("AccountId").alias("account_id"),
+            instant("Date").alias("invoice_date"),
+            instant("CreatedTime").alias("created_time"),
+            number("TotalAmount").alias("total_amount"),
+            F.col("CurrencyCode").alias("currency_code"),
+            F.coalesce("ClientId", "Client.CatalogId").alias("client_id"),
+            F.col("Notes").alias("notes"),
+            F.zeroifnull(F.array_size("Items")).alias("line_item_count"),
+            or_empty(F.array_remove(F.array_compact("Items.Name"), "")).alias("item_names"),
+            F.col("Items").alias("items"),
         )
 
     def estimates(self) -> DataFrame:
         """Live estimates."""
-        return self._alive(
-            "estimates",
-            estimate_id=F.col("doc_id"),
-            account_id=text("doc", "AccountId"),
-            estimate_date=instant("doc", "Date"),
-            invoice_id=text("doc", "InvoiceId"),
+        return self._undeleted("estimates").select(
+            F.col("doc_id").alias("estimate_id"),
+            F.col("AccountId").alias("account_id"),
+            instant("Date").alias("estimate_date"),
+            F.col("InvoiceId").alias("invoice_id"),
         )
 
     def masters(self) -> DataFrame:
         return master_users(self.lines).drop("snapshot_id")
 
 
-def _item(entry: Column) -> Column:
-    return F.struct(
-        text(entry, "Name").alias("item_name"),
-        number(entry, "Quantity").alias("quantity"),
-        number(entry, "UnitPrice").alias("unit_price"),
-        text(entry, "Discount.Type").alias("discount_type"),
-        number(entry, "Discount.Value").alias("discount_value"),
-    )
-
-
 def _link(entry: Column) -> Column:
-    user_id, platform = text(entry, "PlatformId"), number(entry, "Platform", "int")
+    user_id, platform = entry["PlatformId"], number(entry["Platform"], "int")
     return F.struct(
         user_id.alias("platform_user_id"),
         public_id(user_id, platform).alias("public_id"),
         platform.alias("platform"),
-        text(entry, "Product").alias("product"),
-        flag(entry, "IsFirstLink").alias("is_first_link"),
-        instant(entry, "CreatedAt").alias("created_at"),
-    )
-
-
-def _ownership(entry: Column) -> Column:
-    return F.struct(
-        text(entry, "AccountId").alias("account_id"),
-        text(entry, "OwnedAccountMeta.AssignedBy.PlatformId").alias("assigned_by"),
+        entry["Product"].alias("product"),
+        flag(entry["IsFirstLink"]).alias("is_first_link"),
+        instant(entry["CreatedAt"]).alias("created_at"),
     )
 
 
 def master_users(lines: DataFrame) -> DataFrame:
     """The master users of every export in ``lines``, deleted ones included, with their lists as written."""
-    return read_documents(
-        lines,
-        "masterUser",
-        snapshot_id=F.col("snapshot_id"),
-        master_user_id=F.col("doc_id"),
-        user_deleted=instant("doc", "DeletedAt").isNotNull(),
-        links=F.transform(entries_at("doc", "PlatformUserLinks"), _link),
-        accounts=F.transform(entries_at("doc", "OwnedAccounts"), _ownership),
-        member_of=F.transform(entries_at("doc", "MemberAccounts"), lambda entry: text(entry, "AccountId")),
+    owned = F.arrays_zip("OwnedAccounts.AccountId", "OwnedAccounts.OwnedAccountMeta.AssignedBy.PlatformId")
+    return read_documents(lines, "masterUser", SCHEMAS["masterUser"]).select(
+        "snapshot_id",
+        F.col("doc_id").alias("master_user_id"),
+        instant("DeletedAt").isNotNull().alias("user_deleted"),
+        F.transform(or_empty("PlatformUserLinks"), _link).alias("links"),
+        or_empty(owned).cast("array<struct<account_id: string, assigned_by: string>>").alias("accounts"),
+        or_empty("MemberAccounts.AccountId").alias("member_of"),
     )
 
 
@@ -168,4 +160,12 @@ def line_items(invoices: DataFrame) -> DataFrame:
     """One row per entry of ``items``, numbered from 1, with the invoice's other columns."""
     header = [name for name in invoices.columns if name != "items"]
     lines = invoices.select(*header, F.posexplode("items").alias("position", "item"))
-    return lines.select(*header, (F.col("position") + 1).alias("line_no"), "item.*")
+    return lines.select(
+        *header,
+        (F.col("position") + 1).alias("line_no"),
+        F.col("item.Name").alias("item_name"),
+        number("item.Quantity").alias("quantity"),
+        number("item.UnitPrice").alias("unit_price"),
+        F.col("item.Discount.Type").alias("discount_type"),
+        number("item.Discount.Value").alias("discount_value"),
+    )

@@ -16,7 +16,7 @@ def audit_export_folders(root: StoragePath, warehouse: Warehouse) -> DataFrame:
     Rejected lines go to the table ``quarantine_export_lines`` with their reason.
     """
     completed = exports.completed_folders(root)
-    lines = exports.parse_lines(exports.read_export_folders(root.spark, root.uri))
+    lines = exports.parse_lines(exports.read_export_folders(root))
     rejected = F.isnotnull("rejection")
     rejected_text = F.when(rejected, F.col("raw_line")).alias("raw_line")
     verdicts = stage(lines.select(*exports.DOCUMENT_KEY, "rejection", rejected_text))

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.clock import AS_OF
+from tallyhouse.functions.extended_json import number
 from tallyhouse.functions.logic import decode, first_label, is_true
 from tallyhouse.functions.times import DAY, elapsed
 from tallyhouse.operators.picks import earliest
@@ -156,8 +157,8 @@ def pattern_sizes(invoices: DataFrame, plans: DataFrame) -> DataFrame:
 def recurring_pattern_funnel(spark: SparkSession, source_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Size six definitions of repeat billing, from any repeat client to equal receipts and steady cadence."""
     export = Export.open(spark, source_dir)
-    priced = F.filter("items", lambda item: (item["item_name"] != "") & item["unit_price"].isNotNull())
-    priced_items = F.transform(priced, lambda item: F.struct(item["item_name"], item["unit_price"]))
+    items = F.transform("items", lambda item: F.struct(item["Name"], number(item["UnitPrice"]).alias("price")))
+    priced_items = F.filter(items, lambda item: (item["Name"] != "") & item["price"].isNotNull())
     receipts = _client_invoices(export).select(
         "invoice_id", *_CLIENT, "invoice_date", "total_amount", "item_names", priced_items.alias("priced_items")
     )

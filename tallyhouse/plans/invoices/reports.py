@@ -11,7 +11,7 @@ from tallyhouse.functions.money import TOTAL, list_total, total
 from tallyhouse.functions.text import empty_to_null
 from tallyhouse.functions.times import month_start, within
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.picks import earliest
+from tallyhouse.operators.picks import earliest, ordered_list
 from tallyhouse.operators.reshape import stacked
 from tallyhouse.plans.documents.collections import Export
 from tallyhouse.plans.invoices.current import (
@@ -127,6 +127,21 @@ def paid_totals_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def paid_stats_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Nest each account's income as its statistics screen shows it: by currency, newest year first, then month."""
+    month = F.struct(F.month("month").alias("month_no"), "entries", "amount")
+    return (
+        monthly_income(spark, source_dir)
+        .groupBy("account_id", "currency", F.year("month").alias("year_no"))
+        .agg(total("amount").alias("amount"), ordered_list(month, "month").alias("months"))
+        .groupBy("account_id", "currency")
+        .agg(
+            total("amount").alias("amount"),
+            ordered_list(F.struct("year_no", "amount", "months"), -F.col("year_no")).alias("years"),
+        )
+    )
+
+
 def headline_stats(spark: SparkSession, source_dir: str, as_of: datetime = AS_OF, days: int = 90) -> DataFrame:
     """Give every account its recent invoices, amount billed, clients and main currency.
 
@@ -162,7 +177,7 @@ def headline_stats(spark: SparkSession, source_dir: str, as_of: datetime = AS_OF
     )
 
 
-def sent_invoices_by_person(spark: SparkSession, source_dir: str, start: datetime, end: datetime) -> DataFrame:
+def _sending_by_account(spark: SparkSession, source_dir: str, start: datetime, end: datetime) -> DataFrame:
     """Invoices per account, month and way of sending, with the account's person where known."""
     by_account = (
         live_invoices(spark, source_dir)
@@ -180,10 +195,22 @@ def sent_method_by_month(
 ) -> DataFrame:
     """Show which share of each month's invoices went out by email, by hand or without a trace."""
     return (
-        sent_invoices_by_person(spark, source_dir, start, end)
+        _sending_by_account(spark, source_dir, start, end)
         .fillna({"method": "None"})
         .groupBy("month_start", "method")
         .agg(F.sum("count").alias("invoices"), F.count_distinct("platform_user_id").alias("persons"))
         .withColumn("month_share", share_within("invoices", "month_start"))
         .select("month_start", "method", "invoices", "month_share", "persons")
     )
+
+
+def sent_invoices_per_person(
+    spark: SparkSession, source_dir: str, start: datetime = HISTORY_START, end: datetime = AS_OF
+) -> DataFrame:
+    """Count the invoices that each person sent per month, over all their accounts and on every platform."""
+    return (
+        _sending_by_account(spark, source_dir, start, end)
+        .dropna(subset=["method", "platform_user_id"])
+        .groupBy("platform_user_id", "month_start")
+        .agg(F.sum("count").alias("sent"), F.count_distinct("account_id").alias("accounts"))
+    )

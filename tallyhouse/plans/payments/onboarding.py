@@ -84,3 +84,18 @@ def payout_loss_reasons(spark: SparkSession, source_dir: str) -> DataFrame:
         .join(bases, "kind")
         .select("kind", "reason", "attempts", (100 * F.col("attempts") / F.col("base")).alias("percent"))
     )
+
+
+def connected_accounts_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Count the accounts that can take card payments in each country, and the attempts that this took."""
+    connected = F.when(F.col("charges_enabled"), F.col("account_id"))
+    return (
+        read_raw(spark, source_dir, "payout_accounts")
+        .where(F.isnotnull("account_id"))
+        .groupBy(F.coalesce("country", F.lit("unknown")).alias("country"))
+        .agg(
+            F.count("*").alias("attempts"),
+            F.count_distinct("account_id").alias("accounts_trying"),
+            F.count_distinct(connected).alias("accounts_connected"),
+        )
+    )

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.clock import AS_OF, utc
@@ -150,3 +150,19 @@ def sku_catalogue_merge(
         state = {"run": run.isoformat()}
         warehouse.report("sku_catalogue_merge", state | merge_catalogue(table, derived, run.date(), state))
     return table.read()
+
+
+def sku_catalogue_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """List what is wrong with the catalogue's entry for each product sold, with the sales that this affects."""
+    events, product = billing_events(spark, source_dir), ["app_name", "product_id"]
+    sold = sales(events).groupBy(*product).agg(F.count("*").alias("sales"))
+    length = F.col("sub_length").try_cast("int")
+    findings = {
+        "not_listed": F.isnull("trial_days"),
+        "no_list_price": F.isnull("sub_price"),
+        "no_length": length.isNull(),
+        "length_contradicts_id": length != days_in_product_id("product_id"),
+        "sold_in_several_apps": F.count("*").over(Window.partitionBy("product_id")) > 1,
+    }
+    entries = sold.join(catalogue(events), product, "left")
+    return entries.select(*product, first_label(findings).alias("finding"), "sales").where(F.isnotnull("finding"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.clock import AS_OF, midnight
 from tallyhouse.functions.billing import duration_days
 from tallyhouse.functions.logic import differs, first_label
-from tallyhouse.operators.history import History
+from tallyhouse.operators.history import History, valid_on
 from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.documents.collections import Export
 from tallyhouse.plans.identity.dimensions import Identities
@@ -21,6 +21,7 @@ from tallyhouse.sources.scratch import stage
 from tallyhouse.sources.warehouse import Warehouse
 
 FIRST_DAY = date(2026, 6, 1)
+MID_MONTH = date(2026, 6, 15)
 LAST_DAY = AS_OF.date()
 
 SUBSCRIPTION_HISTORY = History(
@@ -148,3 +149,14 @@ def subscription_plan_changes(
     """List when each subscription started on a plan, moved up or moved down."""
     directory = subscriber_directory(Identities.of(Export.open(spark, source_dir)))
     return plan_changes(backfill_periods(billing_events(spark, source_dir), directory, first_day, last_day))
+
+
+def subscribers_on_day(
+    spark: SparkSession, source_dir: str, day: date = MID_MONTH, first_day: date = FIRST_DAY, last_day: date = LAST_DAY
+) -> DataFrame:
+    """Look up in the history who was subscribed to what on a past day, and until when that stayed so."""
+    directory = subscriber_directory(Identities.of(Export.open(spark, source_dir)))
+    periods = backfill_periods(billing_events(spark, source_dir), directory, first_day, last_day)
+    return periods.where(valid_on(day) & F.col("is_active")).select(
+        "platform_user_id", *SUBSCRIPTION_KEY, "product_type", "status", "auto_renew", "valid_from", "valid_to"
+    )

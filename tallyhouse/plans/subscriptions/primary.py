@@ -35,6 +35,11 @@ def _longest_running(candidates: DataFrame, key: str, *tie_breaks: str) -> DataF
     return first_per_key(candidates, [key], order)
 
 
+def plan_candidates(subscriptions: DataFrame) -> DataFrame:
+    """Resolved subscriptions, staged with just what ``account_plans`` reads."""
+    return stage(subscriptions.select(*SUBSCRIPTION_KEY, "platform_user_id", *_PLAN_DETAILS))
+
+
 def account_plans(subscriptions: DataFrame, identities: Identities) -> DataFrame:
     """Each account's primary subscription: an active one if possible, then the one that ends last.
 
@@ -61,9 +66,7 @@ def account_plans(subscriptions: DataFrame, identities: Identities) -> DataFrame
 def current_plans(spark: SparkSession, source_dir: str, export: Export, as_of: datetime) -> DataFrame:
     """Bridges, subscriptions and then ``account_plans``, for jobs that only read the plans."""
     identities = Identities.of(export)
-    subscriptions = resolved_subscriptions(spark, source_dir, as_of, identities)
-    candidates = stage(subscriptions.select(*SUBSCRIPTION_KEY, "platform_user_id", *_PLAN_DETAILS))
-    return account_plans(candidates, identities)
+    return account_plans(plan_candidates(resolved_subscriptions(spark, source_dir, as_of, identities)), identities)
 
 
 def account_current_plan(

@@ -6,17 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.clock import AS_OF
-from tallyhouse.functions.billing import UNIT_DAYS
+from tallyhouse.functions.billing import UNIT_DAYS, duration_days
 from tallyhouse.functions.logic import first_label, is_true, share_where, sum_where
+from tallyhouse.functions.money import total
 from tallyhouse.functions.times import month_start, month_starts, within
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.quantiles import exact_quantiles
 from tallyhouse.plans.documents.collections import Export
 from tallyhouse.plans.identity.dimensions import EventResolver, Identities
 from tallyhouse.plans.subscriptions.catalogue import catalogue
-from tallyhouse.plans.subscriptions.events import billing_events
-from tallyhouse.plans.subscriptions.mart import resolved_subscriptions
-from tallyhouse.plans.subscriptions.states import states_at
+from tallyhouse.plans.subscriptions.events import PAID, billing_events, named
+from tallyhouse.plans.subscriptions.mart import resolved_subscriptions, subscriber_directory
+from tallyhouse.plans.subscriptions.primary import account_plans, plan_candidates
+from tallyhouse.plans.subscriptions.states import SUBSCRIPTION_KEY, states_at
 from tallyhouse.sources.raw import read_raw
 from tallyhouse.sources.scratch import stage
 
@@ -97,6 +99,47 @@ def recurring_revenue(spark: SparkSession, source_dir: str, as_of: datetime = AS
     )
 
 
+def paying_base_by_plan(spark: SparkSession, source_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Size each plan's active base three ways, which are easily confused: subscriptions, people and accounts."""
+    identities = Identities.of(Export.open(spark, source_dir))
+    subscriptions = plan_candidates(resolved_subscriptions(spark, source_dir, as_of, identities))
+    sold = (
+        subscriptions.where("is_active")
+        .groupBy("product_type")
+        .agg(F.count("*").alias("subscriptions"), F.count_distinct("platform_user_id").alias("persons"))
+    )
+    covered = account_plans(subscriptions, identities).where("is_active").groupBy("product_type")
+    return sold.join(covered.agg(F.count("*").alias("accounts")), "product_type", "left").fillna(0)
+
+
+def subscriber_lifetime_value(spark: SparkSession, source_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Total what each person has paid for subscriptions in all stores, and how many days that bought."""
+    by_subscriber = (
+        billing_events(spark, source_dir)
+        .where(named(PAID) & (F.col("event_time") < as_of))
+        .select(*SUBSCRIPTION_KEY, "event_time", "user_price", "subscription_duration")
+        .distinct()
+        .groupBy("subscriber_id")
+        .agg(
+            F.count("*").alias("payments"),
+            F.sum(duration_days("subscription_duration")).alias("paid_days"),
+            total("user_price").alias("lifetime_value"),
+            F.min("event_time").alias("first_paid_at"),
+        )
+    )
+    directory = subscriber_directory(Identities.of(Export.open(spark, source_dir)))
+    return (
+        by_subscriber.join(directory, "subscriber_id", "left")
+        .groupBy("platform_user_id")
+        .agg(
+            F.sum("payments").alias("payments"),
+            F.sum("paid_days").alias("paid_days"),
+            total("lifetime_value").alias("lifetime_value"),
+            F.min("first_paid_at").alias("first_paid_at"),
+        )
+    )
+
+
 def dormant_payers(spark: SparkSession, source_dir: str, as_of: datetime = AS_OF, days: int = 30) -> DataFrame:
     """Find subscribers who keep paying without using the app.
 

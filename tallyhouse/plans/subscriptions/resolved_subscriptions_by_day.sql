@@ -1,25 +1,6 @@
-WITH identified AS (
-    SELECT subscriber_id, min(account_id) AS own_account, arg_min(user_id, account_id) AS own_user
-    FROM (SELECT account_id, user_id, unnest([user_id, left(user_id, 25)]) AS subscriber_id
-        FROM load_account_identifiers)
-    GROUP BY 1
-), owned AS (
-    SELECT public_id AS subscriber_id, min(account_id) AS owned_account FROM first_link_accounts GROUP BY 1
-), linked AS (
-    SELECT subscriber_id, master_user_id, platform_user_id AS canonical_user
-    FROM (SELECT public_id AS subscriber_id, min(master_user_id) AS master_user_id FROM master_platform_links GROUP BY 1)
-    JOIN canonical_links USING (master_user_id)
-)
-SELECT s.*, master_user_id,
-    coalesce(own_account, owned_account) AS account_id,
-    CASE WHEN own_account IS NOT NULL THEN 'identifiers' WHEN owned_account IS NOT NULL THEN 'first_link' END
-        AS resolved_via,
-    coalesce(canonical_user, own_user) AS platform_user_id,
-    CASE WHEN canonical_user IS NOT NULL THEN 'master' WHEN own_user IS NOT NULL THEN 'identifiers' END
-        AS user_resolved_via,
+SELECT *,
     coalesce([plan FOR plan IN ['fsm_business', 'fsm_team', 'fsm_solo', 'invoicing', 'premium', 'plus']
         IF contains(lower(product_id), plan)][1], 'unknown') AS product_type,
     list_position(['unknown', 'plus', 'premium', 'invoicing', 'fsm_solo', 'fsm_team', 'fsm_business'], product_type) - 1
         AS tier_priority
-FROM subscriptions_by_day s
-LEFT JOIN identified USING (subscriber_id) LEFT JOIN owned USING (subscriber_id) LEFT JOIN linked USING (subscriber_id)
+FROM subscriptions_by_day LEFT JOIN subscriber_directory USING (subscriber_id)

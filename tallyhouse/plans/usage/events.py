@@ -7,12 +7,17 @@ from pyspark.sql import functions as F
 
 from tallyhouse.clock import AS_OF
 from tallyhouse.functions import ColumnOrName
-from tallyhouse.functions.json_text import json_number
-from tallyhouse.operators.picks import top_per_key
+from tallyhouse.functions.json_text import json_number, json_property
+from tallyhouse.functions.logic import is_true
+from tallyhouse.operators.picks import earliest, top_per_key
 from tallyhouse.sources.raw import read_raw
 
 CREATE_INVOICE = "Create invoice"
 SEND_INVOICE = "Send invoice"
+SEND_ESTIMATE = "Send estimate"
+
+# The value of a send's "application" property when the service itself emails the document.
+MAIL_SERVER = "mail_server"
 
 # What is left of an in-app purchase after the store's commission.
 NET_SHARE = 0.7
@@ -28,6 +33,10 @@ def app_events(events: DataFrame) -> DataFrame:
     return events.where(F.isnotnull("user_id") & F.isnotnull("device_id"))
 
 
+def document_sends(events: DataFrame) -> DataFrame:
+    return events.where(F.col("event_type").isin(SEND_INVOICE, SEND_ESTIMATE))
+
+
 def all_events_union(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish the view ``v_all_events``: the iOS app's own and its backend's events, with net revenue.
 
@@ -58,12 +67,38 @@ def all_events_union(spark: SparkSession, source_dir: str) -> DataFrame:
     return view
 
 
+def recent_events(spark: SparkSession, source_dir: str, as_of: datetime, days: int) -> DataFrame:
+    return read_raw(spark, source_dir, "product_events").where(F.col("event_time") >= as_of - timedelta(days=days))
+
+
+def newest_events(events: DataFrame, owner: str, limit: int, *extra: str) -> DataFrame:
+    """The newest events of each non-null ``owner``, numbered by ``recency``, with what support asks about."""
+    details = ["event_time", "event_type", "app_version", "country", "device_id", *extra]
+    owned = each_once(events.where(F.isnotnull(owner)), owner, *details)
+    newest = top_per_key(owned, [owner], [F.desc("event_time"), "insert_id"], limit, "recency")
+    return newest.select(owner, "recency", "insert_id", *details)
+
+
 def latest_events_per_actor(
     spark: SparkSession, source_dir: str, as_of: datetime = AS_OF, days: int = 90, limit: int = 50
 ) -> DataFrame:
     """Keep the newest events of every account, or of the user where none is named, at hand for support."""
-    recent = read_raw(spark, source_dir, "product_events").where(F.col("event_time") >= as_of - timedelta(days=days))
-    details = ["event_time", "event_type", "app_version", "country", "device_id"]
-    events = each_once(recent, F.coalesce("account_id", "user_id").alias("actor"), *details).dropna(subset="actor")
-    newest = top_per_key(events, ["actor"], [F.desc("event_time"), "insert_id"], limit, "recency")
-    return newest.select("actor", "recency", "insert_id", *details)
+    events = recent_events(spark, source_dir, as_of, days)
+    return newest_events(events.withColumn("actor", F.coalesce("account_id", "user_id")), "actor", limit)
+
+
+def first_send_flag_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Check the apps' ``is_first_time`` flag, which activation charts rely on, against each user's real first send."""
+    sends = document_sends(read_raw(spark, source_dir, "product_events")).where(F.isnotnull("user_id"))
+    flagged = is_true(json_property("event_properties", "is_first_time") == "true").alias("flagged")
+    return (
+        each_once(sends, "source_project", "event_type", "user_id", "event_time", flagged)
+        .groupBy("source_project", "event_type", "user_id")
+        .agg(F.count_if("flagged").alias("flags"), earliest("flagged", "event_time", "insert_id").alias("first"))
+        .groupBy("source_project", "event_type")
+        .agg(
+            F.count("*").alias("users"),
+            F.count_if("first").alias("firsts_flagged"),
+            (F.sum("flags") - F.count_if("first")).alias("repeats_flagged"),
+        )
+    )

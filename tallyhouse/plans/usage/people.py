@@ -3,26 +3,25 @@
 Events are first counted by the ids that they carry, and only those counts are resolved to people.
 """
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.clock import midnight
+from tallyhouse.clock import AS_OF, midnight
 from tallyhouse.functions.json_text import json_property
 from tallyhouse.functions.logic import ratio
-from tallyhouse.functions.times import month_start, within
+from tallyhouse.functions.times import month_start, week_start, within
 from tallyhouse.operators.picks import first_per_key
 from tallyhouse.plans.documents.collections import Export
 from tallyhouse.plans.identity.dimensions import EventResolver, Identities
 from tallyhouse.plans.subscriptions.events import billing_events
 from tallyhouse.plans.subscriptions.mart import subscriber_directory
 from tallyhouse.plans.subscriptions.periods import backfill_periods
-from tallyhouse.plans.usage.events import SEND_INVOICE, each_once
+from tallyhouse.plans.usage.events import MAIL_SERVER, SEND_INVOICE, each_once, newest_events, recent_events
 from tallyhouse.sources.raw import read_raw
 
 FIRST_DAY, LAST_DAY = date(2026, 6, 1), date(2026, 6, 30)
-MAIL_SERVER = "mail_server"
 _ACTOR = ["user_id", "account_id"]
 
 
@@ -86,6 +85,24 @@ def monthly_active_senders(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def weekly_event_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Count every type of event, and the people behind it, per week: the basic segmentation chart."""
+    events = read_raw(spark, source_dir, "product_events").withColumn("week_start", week_start("event_time"))
+    return (
+        events_per_person(events, EventResolver.open(spark, source_dir), "week_start", "event_type")
+        .groupBy("week_start", "event_type")
+        .agg(F.sum("events").alias("events"), F.count("platform_user_id").alias("persons"))
+    )
+
+
+def latest_events_per_master(
+    spark: SparkSession, source_dir: str, as_of: datetime = AS_OF, days: int = 90, limit: int = 50
+) -> DataFrame:
+    """Keep each master user's newest events, across all their devices and accounts, at hand for support."""
+    resolved = EventResolver.open(spark, source_dir).resolve(recent_events(spark, source_dir, as_of, days))
+    return newest_events(resolved, "master_user_id", limit, "account_id_full")
+
+
 def daily_plans(periods: DataFrame, last_day: date) -> DataFrame:
     """The highest plan that each person held on each day, so that events can join on equality."""
     days = F.sequence("valid_from", F.coalesce(F.date_sub("valid_to", 1), F.lit(last_day)))

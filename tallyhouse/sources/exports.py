@@ -1,13 +1,13 @@
 """Exports of the document store: gzip folders of JSON lines, finished by a ``.complete`` marker."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions import extended_json
-from tallyhouse.functions.json_text import parsed
-from tallyhouse.functions.logic import computed_once
+from tallyhouse.functions.json_text import is_well_formed, scan_object
+from tallyhouse.functions.logic import computed_once, first_label, is_true
 from tallyhouse.operators.picks import first_per_key
 from tallyhouse.sources.paths import StoragePath
+from tallyhouse.sources.raw import SCHEMAS
 
 MARKER = ".complete"
 DOCUMENT_KEY = ["snapshot_id", "collection_name", "doc_id"]
@@ -26,10 +26,12 @@ def write_export_folders(lines: DataFrame, path: str) -> None:
         writer.option("maxRecordsPerFile", LINES_PER_FILE).text(path, compression="gzip")
 
 
-def read_export_folders(spark: SparkSession, path: str) -> DataFrame:
-    """Read export folders as ``snapshot_id, collection_name, raw_line``, marker rows included."""
-    lines = spark.read.schema("raw_line string, snapshot_id string, collection_name string").text(path)
-    return lines.select("snapshot_id", "collection_name", "raw_line").fillna("")
+def read_export_folders(root: StoragePath) -> DataFrame:
+    """Read export folders in the shape of the raw table ``snapshot_lines``, marker rows included."""
+    schema = SCHEMAS["snapshot_lines"]
+    if not root.partitions("snapshot_id"):
+        return root.spark.createDataFrame([], schema)
+    return root.spark.read.schema(schema).text(root.uri).select("snapshot_id", "collection_name", "raw_line").fillna("")
 
 
 def completed_folders(root: StoragePath) -> list[str]:
@@ -50,24 +52,24 @@ def choose_export(lines: DataFrame, snapshot_id: str | None = None) -> str | Non
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add ``doc``, ``doc_id`` and, to lines that are no document, the ``rejection`` reason."""
-    lines = lines.where(F.col("collection_name") != MARKER).withColumn("doc", computed_once(parsed("raw_line")))
-    is_object = F.col("raw_line").startswith("{")
-    rejection = (
-        F.when(~is_object, "not_an_object")
-        .when(F.isnull("doc"), "invalid_json")
-        .when(F.isnull("doc_id"), "no_string_id")
-    )
-    identified = lines.withColumn("doc_id", F.when(is_object, extended_json.text("doc", "_id")))
-    return identified.withColumn("rejection", rejection)
-
-
-def read_documents(lines: DataFrame, collection: str, **fields: Column) -> DataFrame:
-    """One row of ``fields``, computed from ``doc``, per document of a collection.
-
-    Of lines that share an id, the greatest text is kept. Fields are extracted before that shuffle, so
-    each line is parsed once and fields that nobody reads are pruned away.
+    """Add ``doc_id`` to the lines that are documents, and the ``rejection`` reason to the others."""
+    line = F.col("raw_line")
+    scanned = lines.where(F.col("collection_name") != MARKER).withColumn("scan", scan_object(line, "_id string"))
+    # The scan reads any value as text. Nearly all lines show at a glance that the id is a string.
+    id_type = F.schema_of_variant(F.try_variant_get(F.try_parse_json(line), "$._id", "variant"))
+    has_string_id = F.isnotnull("scan.value._id") & (line.startswith('{"_id":"') | is_true(id_type == "STRING"))
+    faults = {"not_an_object": ~line.startswith("{"), "invalid_json": ~is_well_formed("scan")}
+    judged = scanned.withColumn("rejection", first_label(faults | {"no_string_id": ~has_string_id}))
+    doc_id = F.when(F.isnull("rejection"), F.col("scan.value._id"))
+    return judged.withColumn("doc_id", computed_once(doc_id)).drop("scan")
+
+
+def read_documents(lines: DataFrame, collection: str, schema: str) -> DataFrame:
+    """A collection's documents: ``snapshot_id``, ``doc_id``, and a column for each field of ``schema``.
+
+    Of lines that share an id, the greatest text is kept. Only the text goes through that shuffle, which
+    all readers of a collection within one plan then share. A field that does not fit the schema is null.
     """
     documents = parse_lines(lines.where(F.col("collection_name") == collection)).where(F.isnotnull("doc_id"))
-    typed = documents.withColumns(fields).drop("doc")
-    return first_per_key(typed, ["doc_id", "snapshot_id"], [F.desc("raw_line")]).select(*fields)
+    kept = first_per_key(documents, ["doc_id", "snapshot_id"], [F.desc("raw_line")])
+    return kept.select("snapshot_id", "doc_id", F.inline(F.array(F.from_json("raw_line", schema))))

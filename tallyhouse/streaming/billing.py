@@ -55,7 +55,7 @@ def stream_subscription_state(
 ) -> DataFrame:
     """Stream the billing events before ``as_of``, move the clock on to it, and return every subscription."""
     billing, warehouse = read_raw(spark, source_dir, "billing_events"), Warehouse(spark, warehouse_dir)
-    replay = Replay(billing, F.coalesce("server_time", "event_time"), warehouse.root / "replays" / SUBSCRIPTIONS)
+    replay = Replay(billing, F.coalesce("server_time", "event_time"), warehouse, SUBSCRIPTIONS)
     replay.run(lambda: follow_subscriptions(replay.stream(), warehouse, until=as_of))
     table = warehouse.table(SUBSCRIPTIONS)
     advance_clock(table, as_of)
@@ -73,7 +73,7 @@ def follow_payment_orders(changes: DataFrame, warehouse: Warehouse) -> DataStrea
 def stream_payment_upsert(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Stream the state changes of payment orders into a table of current orders, and return it."""
     changes, warehouse = read_raw(spark, source_dir, "payment_orders"), Warehouse(spark, warehouse_dir)
-    replay = Replay(changes, "visible_at", warehouse.root / "replays" / ORDERS)
+    replay = Replay(changes, "visible_at", warehouse, ORDERS)
     replay.run(lambda: follow_payment_orders(replay.stream(), warehouse))
     amounts = ["amount", "currency_code", "fee_amount", "client_fee_amount"]
     return warehouse.table(ORDERS).read().select("id", "account_id", "status", "entity_type", *amounts, "updated_at")

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.plans.experiments.events import ATTRIBUTION_WINDOW, SHOWN, TRIAL_STARTED, account_events
+from tallyhouse.sources.raw import read_raw
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.streaming.events import replay_events
+from tallyhouse.streaming.replay import Replay
 from tallyhouse.streaming.sinks import first_arrivals, table_writer
 
 CONVERSIONS = "stream_conversions"
@@ -65,6 +66,7 @@ def follow_conversions(trial_events: DataFrame, proposal_events: DataFrame, ware
 def stream_exposure_conversions(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Join the stream of trial starts to the stream of showings, whichever arrives first, and return the pairs."""
     warehouse = Warehouse(spark, warehouse_dir)
-    replay = replay_events(spark, source_dir, warehouse, CONVERSIONS)
+    events = read_raw(spark, source_dir, "product_events").where(F.col("event_type").isin(TRIAL_STARTED, SHOWN))
+    replay = Replay(events, "upload_time", warehouse, CONVERSIONS)
     replay.run(lambda: follow_conversions(replay.stream(), replay.stream(), warehouse))
     return warehouse.table(CONVERSIONS).read()

@@ -10,11 +10,11 @@ from tallyhouse.functions.times import week_start
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.merge import upsert
 from tallyhouse.operators.rate_limit import apply_daily_limit
-from tallyhouse.plans.usage.events import SEND_INVOICE
-from tallyhouse.plans.usage.people import MAIL_SERVER
+from tallyhouse.plans.usage.events import MAIL_SERVER, document_sends
+from tallyhouse.sources.raw import read_raw
 from tallyhouse.sources.scratch import stage
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.streaming.events import replay_events
+from tallyhouse.streaming.replay import Replay
 from tallyhouse.streaming.sinks import table_writer
 
 DECISIONS = "stream_email_decisions"
@@ -25,7 +25,7 @@ WEB_LIMIT, APP_LIMIT = 20, 100
 
 def email_attempts(events: DataFrame) -> DataFrame:
     """The sends that go through the mail server. One that fails does not use up the limit."""
-    sends = events.where(F.col("event_type").isin(SEND_INVOICE, "Send estimate") & F.isnotnull("account_id"))
+    sends = document_sends(events).where(F.isnotnull("account_id"))
     return sends.where(json_property("event_properties", "application") == MAIL_SERVER).select(
         F.col("account_id").alias("key"),
         F.col("insert_id").alias("id"),
@@ -74,6 +74,6 @@ def email_decisions(warehouse: Warehouse) -> DataFrame:
 def stream_email_limit(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Apply the 24-hour email limit to the stream of sends, and return the decision on each."""
     warehouse = Warehouse(spark, warehouse_dir)
-    replay = replay_events(spark, source_dir, warehouse, DECISIONS)
+    replay = Replay(document_sends(read_raw(spark, source_dir, "product_events")), "upload_time", warehouse, DECISIONS)
     replay.run(lambda: follow_email_limit(replay.stream(), warehouse))
     return email_decisions(warehouse)

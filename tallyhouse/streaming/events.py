@@ -18,11 +18,6 @@ COUNTERS = "stream_event_counters"
 SESSIONS = "stream_sessions"
 
 
-def replay_events(spark: SparkSession, source_dir: str, warehouse: Warehouse, target: str) -> Replay:
-    """A replay of the product events, in order of upload, for the job that fills ``target``."""
-    return Replay(read_raw(spark, source_dir, "product_events"), "upload_time", warehouse.root / "replays" / target)
-
-
 def follow_event_intake(events: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Store each event once under its own day, however late it comes, and count events by day and type."""
     log, counters = warehouse.table("stream_events", partition_by="event_day"), warehouse.table(COUNTERS)
@@ -46,11 +41,15 @@ def follow_event_intake(events: DataFrame, warehouse: Warehouse) -> DataStreamWr
 def stream_event_intake(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Stream in the product events, dropping redeliveries, and return the daily counters per event type."""
     warehouse = Warehouse(spark, warehouse_dir)
-    replay = replay_events(spark, source_dir, warehouse, COUNTERS)
+    replay = Replay(read_raw(spark, source_dir, "product_events"), "upload_time", warehouse, COUNTERS)
     replay.run(lambda: follow_event_intake(replay.stream(), warehouse))
     return warehouse.table(COUNTERS).read()
 
 
+def _session_events(events: DataFrame) -> DataFrame:
+    return app_events(events).select("insert_id", "user_id", "device_id", "event_time", "upload_time", "event_type")
+
+
 def _combined(pieces: DataFrame, group: str) -> DataFrame:
     folds = {"session_start": F.min, "last_event_time": F.max, "events": F.sum, "sends": F.sum}
     return pieces.groupBy("user_id", group).agg(*(fold(name).alias(name) for name, fold in folds.items())).drop(group)
@@ -95,12 +94,12 @@ def follow_sessions(events: DataFrame, warehouse: Warehouse) -> DataStreamWriter
         merged = merge_sessions(sessions.read(touched).unionByName(pieces))
         sessions.write(merged.withColumns(weekly), replacing=touched, state=state)
 
-    return table_writer(app_events(events).select("insert_id", "user_id", "event_time", "event_type"), sessions, step)
+    return table_writer(_session_events(events).drop("device_id", "upload_time"), sessions, step)
 
 
 def stream_activity_sessions(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Stream the app events into sessions that end after half an hour of silence, and return them."""
     warehouse = Warehouse(spark, warehouse_dir)
-    replay = replay_events(spark, source_dir, warehouse, SESSIONS)
+    replay = Replay(_session_events(read_raw(spark, source_dir, "product_events")), "upload_time", warehouse, SESSIONS)
     replay.run(lambda: follow_sessions(replay.stream(), warehouse))
     return warehouse.table(SESSIONS).read().drop("start_week")

@@ -9,13 +9,14 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.functions import ColumnOrName
 from tallyhouse.sources.paths import Journal, StoragePath
+from tallyhouse.sources.warehouse import Warehouse
 
 _IDLE_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 
 
 @dataclass(frozen=True)
 class Replay:
-    """Delivers ``rows`` as files into an inbox under ``folder``, in a few batches by order of ``arrival``.
+    """Delivers ``rows`` as files into the inbox of the job ``name``, in a few batches by order of ``arrival``.
 
     The job is started from its checkpoint for each batch. A stopped replay is finished by the next one,
     which then delivers only the rows that have arrived since.
@@ -23,9 +24,14 @@ class Replay:
 
     rows: DataFrame
     arrival: ColumnOrName
-    folder: StoragePath
+    warehouse: Warehouse
+    name: str
     batches: int = 3
 
+    @property
+    def folder(self) -> StoragePath:
+        return self.warehouse.root / "replays" / self.name
+
     def stream(self) -> DataFrame:
         """A new file stream over the inbox."""
         return self.folder.spark.readStream.schema(self.rows.schema).parquet((self.folder / "inbox/*").uri)

@@ -32,6 +32,8 @@ PROBE_ROUTES = ["/health", "/", ""]
 # Upper bounds, in milliseconds, of the buckets of the latency histogram.
 LATENCY_BUCKETS = [5, 10, 25, 50, 100, 250, 500, 1000, 2500, 5000, 10000]
 
+_REPLAYED = ["log_id", "ts", "received_at", "container", "route", "status_code", "elapsed_ms", "memory_bytes"]
+
 
 def _watermarked(logs: DataFrame, lateness: timedelta | None) -> DataFrame:
     return logs if lateness is None else logs.withWatermark("ts", f"{lateness // SECOND} seconds")
@@ -149,8 +151,8 @@ def observed_lateness(logs: DataFrame) -> timedelta | None:
 def _replayed(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None, follow: Callable[..., DataStreamWriter], name: str
 ) -> DataFrame:
-    logs, warehouse = read_raw(spark, source_dir, "request_logs"), Warehouse(spark, warehouse_dir)
-    replay, lateness = Replay(logs, "received_at", warehouse.root / "replays" / name), observed_lateness(logs)
+    logs, warehouse = read_raw(spark, source_dir, "request_logs").select(*_REPLAYED), Warehouse(spark, warehouse_dir)
+    replay, lateness = Replay(logs, "received_at", warehouse, name), observed_lateness(logs)
     replay.run(lambda: follow(replay.stream(), warehouse, lateness))
     return warehouse.table(name).read().drop("day")
 
