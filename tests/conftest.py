@@ -1,5 +1,6 @@
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -8,8 +9,8 @@ from pyspark.sql import SparkSession
 from tallyhouse.session import build_session
 from tallyhouse.sources.scratch import release_scratch
 from tallyhouse.sources.warehouse import Warehouse
-
-pytest.register_assert_rewrite("tests.support")
+from tests.awkward import AwkwardTables
+from tests.support import write_sources
 
 
 @pytest.fixture(scope="session")
@@ -32,6 +33,34 @@ def data_dir() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_sources(tmp_path_factory.mktemp("awkward"), **AwkwardTables(seed=1).all())
+
+
+@pytest.fixture(scope="session")
+def finished_cases() -> dict[str, Future]:
+    return {}
+
+
+@pytest.fixture
+def side_by_side(request: pytest.FixtureRequest, finished_cases: dict[str, Future]) -> Callable[[Callable], None]:
+    """Run a check for this case of a parametrised test, passing it the case's parameters.
+
+    Small Spark jobs mostly wait, so the first case runs all selected cases at once, and each reports its own.
+    """
+
+    def run(check: Callable) -> None:
+        if request.node.nodeid not in finished_cases:
+            with ThreadPoolExecutor(os.cpu_count()) as pool:
+                for case in request.session.items:
+                    if case.function is request.function:
+                        finished_cases[case.nodeid] = pool.submit(check, **case.callspec.params)
+        finished_cases[request.node.nodeid].result()
+
+    return run
+
+
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))

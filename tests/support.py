@@ -48,6 +48,10 @@ def tuples(result: DataFrame, *columns: str) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
+def physical_plan(result: DataFrame) -> str:
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def run_sql(source_dir: str, statement: str) -> list[dict]:
     """Run a statement in DuckDB over the raw tables and the package's other statements."""
     return _execute(source_dir, self_contained(statement))
