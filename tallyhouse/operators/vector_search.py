@@ -178,6 +178,8 @@ def _assign_cells(vectors: DataFrame, pivots: np.ndarray, cells: int, everywhere
     def cells_of(ids: pd.Series, batch: pd.Series) -> pd.Series:
         count, width = shared.value.shape
         nearest = _nearest_pivots(_units(batch, width), shared.value, cells)
-        return pd.Series([np.arange(count) if one in everywhere else own for one, own in zip(ids, nearest, strict=True)])
+        return pd.Series(
+            [np.arange(count) if one in everywhere else own for one, own in zip(ids, nearest, strict=True)]
+        )
 
     return stage(vectors.withColumn("cells", cells_of("id", "vector")))

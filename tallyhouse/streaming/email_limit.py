@@ -67,7 +67,9 @@ def follow_email_limit(events: DataFrame, warehouse: Warehouse) -> DataStreamWri
 
 def email_decisions(warehouse: Warehouse) -> DataFrame:
     decisions = warehouse.table(DECISIONS).read()
-    names = {"id": "insert_id", "key": "account_id", "time": "event_time", "allowance": "send_limit", "used": "sent_24h"}
+    names = {
+        "id": "insert_id", "key": "account_id", "time": "event_time", "allowance": "send_limit", "used": "sent_24h"
+    }
     return decisions.withColumnsRenamed(names).select(*names.values(), "allowed")
 
 

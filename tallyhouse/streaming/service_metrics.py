@@ -5,6 +5,7 @@ revise the old ones. ``lateness`` is the longest delay that the feed can have: s
 freed, and a row later than that would be lost. Without it all state is kept and no row is ever too late.
 """
 
+import math
 from collections.abc import Callable
 from datetime import timedelta
 from itertools import pairwise
@@ -26,6 +27,7 @@ RATES, LATENCIES = "stream_request_rates", "stream_latencies"
 TOP_ROUTES, MEMORY = "stream_top_routes", "stream_memory"
 
 WINDOW_SECONDS, SLIDE_SECONDS = 300, 60
+USUAL_LATENESS = timedelta(hours=6)
 MAIN_SERVICE = "invoices-api"
 PROBE_ROUTES = ["/health", "/", ""]
 
@@ -140,19 +142,30 @@ def follow_top_routes(
     return table_writer(windows, ranking, step, "update")
 
 
-def observed_lateness(logs: DataFrame) -> timedelta | None:
-    """A lateness under which a replay of these logs in order of arrival loses no row."""
+def _replay_lateness(logs: DataFrame, warehouse: Warehouse, name: str) -> timedelta | None:
+    """A lateness under which a replay of these logs in order of arrival loses no row.
+
+    The first replay fixes it, because freed state cannot be brought back. Logs that need more are refused.
+    """
     delay = elapsed("ts", "received_at", SECOND)
-    spread, oldest = logs.agg(F.max(delay) - F.min(delay), F.min(F.unix_seconds("ts"))).first()
+    needed, oldest = logs.agg(F.floor(F.max(delay) - F.min(delay)) + 2, F.min(F.unix_seconds("ts"))).first()
     # Every watermark starts at 1970, so rows from a clock that was never set cannot pass one.
-    return None if spread is None or oldest <= 0 else timedelta(seconds=int(spread) + 2)
+    needed = math.inf if oldest is not None and oldest <= 0 else needed or 0
+    if not (fixed := warehouse.last_report(name)):
+        fixed = {"lateness_seconds": max(needed, USUAL_LATENESS // SECOND) if math.isfinite(needed) else None}
+        warehouse.report(name, fixed)
+    if (allowed := fixed["lateness_seconds"]) is None:
+        return None
+    if needed > allowed:
+        raise ValueError(f"{name} allows rows {allowed} s late, but these need {needed} s; replay into a new warehouse")
+    return timedelta(seconds=allowed)
 
 
 def _replayed(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None, follow: Callable[..., DataStreamWriter], name: str
 ) -> DataFrame:
     logs, warehouse = read_raw(spark, source_dir, "request_logs").select(*_REPLAYED), Warehouse(spark, warehouse_dir)
-    replay, lateness = Replay(logs, "received_at", warehouse, name), observed_lateness(logs)
+    replay, lateness = Replay(logs, "received_at", warehouse, name), _replay_lateness(logs, warehouse, name)
     replay.run(lambda: follow(replay.stream(), warehouse, lateness))
     return warehouse.table(name).read().drop("day")
 

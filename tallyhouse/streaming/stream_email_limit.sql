@@ -13,4 +13,5 @@ WITH RECURSIVE attempts AS (
         IF moment > epoch_us(a.event_time) - 86400000000]
     FROM walked w JOIN attempts a ON a.account_id = w.account_id AND a.place = w.place + 1
 )
-SELECT insert_id, account_id, event_time, send_limit, len(sent) AS sent_24h, len(sent) < send_limit AS allowed FROM walked
+SELECT insert_id, account_id, event_time, send_limit, len(sent) AS sent_24h, len(sent) < send_limit AS allowed
+FROM walked

@@ -27,23 +27,10 @@ ACCOUNTS = [f"{max(number, 2):025d}-account-{number}" for number in range(60)]
 USERS = [f"u{max(number, 1):024d}-user-{number}" for number in range(14)] + [f"cus_{n:028d}" for n in range(4)]
 PUBLIC_IDS = [user if user.startswith("cus_") else user[:25] for user in USERS]
 CLIENTS = ["AB-01", "ab01", "cd-02", "ef-03"]
-ITEM_NAMES = ["Turf cut", " turf cut\t", "TURF CUT\xa0", "Drain rodding", "Callout visit", "Crew hours"] * 3 + [
-    "turf cut rear",
-    "callout visits",
-    "drain cut",
-    "ümlaut 🌱",
-    "x",
-    "",
-    " \n",
-    None,
-]
-ADDRESSES = ["1 Elm Ct, Town, TX 75001", "12345 Oak St, ca,\n 90001-1234", "5 Fir Rd, WA98001 or NY", "MA 02101"] * 3 + [
-    "7 Main St in Texas",
-    "Washington St 75002",
-    "123456 nowhere",
-    "\xa0 ",
-    None,
-]
+ITEM_NAMES = ["Turf cut", " turf cut\t", "TURF CUT\xa0", "Drain rodding", "Callout visit", "Crew hours"] * 3
+ITEM_NAMES += ["turf cut rear", "callout visits", "drain cut", "ümlaut 🌱", "x", "", " \n", None]
+ADDRESSES = ["1 Elm Ct, Town, TX 75001", "12345 Oak St, ca,\n 90001-1234", "5 Fir Rd, WA98001 or NY", "MA 02101"] * 3
+ADDRESSES += ["7 Main St in Texas", "Washington St 75002", "123456 nowhere", "\xa0 ", None]
 NOTES = [
     "Please CALL BACK",
     "our team will follow up",
@@ -54,8 +41,13 @@ NOTES = [
     "",
     None,
 ]
-LINKS = ["https://example.org/a?x=1&utm_source=a%20b#top", "https://example.org/a#?utm_source=no", "https://example.org/B"]
-LINKS += ["https://example.org/a?my_utm_source=1&utm_source=&utm_source=2", None]
+LINKS = [
+    "https://example.org/a?x=1&utm_source=a%20b#top",
+    "https://example.org/a#?utm_source=no",
+    "https://example.org/B",
+    "https://example.org/a?my_utm_source=1&utm_source=&utm_source=2",
+    None,
+]
 
 
 class AwkwardTables:
@@ -87,7 +79,9 @@ class AwkwardTables:
         return Decimal(self.pick("0", "0.50", "1", "1.01", "-2.25", "40", "40", "2000", "99999999.99"))
 
     def instant(self) -> datetime:
-        nudge = self.pick(0, 0, -1, 1, 1_800_000, 86_400_000 * 7, -86_400_000 * 30, self.random.randrange(-(10**9), 10**9))
+        nudge = self.pick(
+            0, 0, -1, 1, 1_800_000, 86_400_000 * 7, -86_400_000 * 30, self.random.randrange(-(10**9), 10**9)
+        )
         return self.pick(*EDGES) + timedelta(milliseconds=nudge)
 
     def maybe_instant(self) -> datetime | None:
@@ -168,7 +162,9 @@ class AwkwardTables:
         ]
 
     def snapshot_lines(self) -> list[dict]:
-        devices = [None, None, "", "00000000-0000-0000-0000-000000000000", *(f"{c}{n}" for c in "dD" for n in range(60))]
+        devices = [
+            None, None, "", "00000000-0000-0000-0000-000000000000", *(f"{c}{n}" for c in "dD" for n in range(60))
+        ]
         collections = {
             "accounts": [
                 {
@@ -192,7 +188,9 @@ class AwkwardTables:
                     "_id": f"{account}|{client}",
                     "AccountId": account,
                     "Info": self.some(
-                        lambda: {"Name": self.pick(None, "Vince", "Ann", "Bo", "Cy LTD"), "Address": self.pick(*ADDRESSES)}
+                        lambda: {
+                            "Name": self.pick(None, "Vince", "Ann", "Bo", "Cy LTD"), "Address": self.pick(*ADDRESSES)
+                        }
                     ),
                     "DeletedAt": self.pick(self._date(), *[None] * 12),
                 }
@@ -240,7 +238,9 @@ class AwkwardTables:
                 "received_payments": self.some(lambda: self.pick(None, self.money()), 2),
                 "is_deleted": self.rarely(),
                 "actor_type": self.pick(None, "User"),
-            } | {name: self.maybe_instant() for name in ("created_time", "invoice_date", "paid_date", "marked_paid_date")}
+            } | {
+                name: self.maybe_instant() for name in ("created_time", "invoice_date", "paid_date", "marked_paid_date")
+            }
 
         return self.keyed(1200, ["invoice_id", "version_no"], version)
 
@@ -262,7 +262,9 @@ class AwkwardTables:
             }
             params = [{"key": key, "value": value} for key, value in values.items() if self.random.random() < 0.9]
             params.insert(self.pick(0, 9), {"key": self.pick(None, *values), "value": None})
-            names = ["subscription_paid", "trial_started", "renew_state_changed"] * 5 + ["renew_product_changed", "other"]
+            names = [
+                "subscription_paid", "trial_started", "renew_state_changed"
+            ] * 5 + ["renew_product_changed", "other"]
             return {
                 "feed": self.pick("ios", "android", "web_invoices", "web_field"),
                 "event_time": self.pick(self.instant(), utc("2026-05-25") + timedelta(hours=12 * (number % 75))),
@@ -295,7 +297,9 @@ class AwkwardTables:
                 "recommended_offer": self.pick("visits", "folders", None),
                 "entry_path": self.pick("fit_proposal", "paywall", "paywall", None),
             }
-            touches = {name: self.pick(None, "1", "2", "9") for name in ("[Ads | AF] ad_id", "initial_[Ads | AF] campaign_id")}
+            touches = {
+                name: self.pick(None, "1", "2", "9") for name in ("[Ads | AF] ad_id", "initial_[Ads | AF] campaign_id")
+            }
             return {
                 "insert_id": f"event-{number}",
                 "source_project": self.pick("ios", "web"),
@@ -355,7 +359,9 @@ class AwkwardTables:
 
     def ad_insights(self) -> list[dict]:
         def action() -> dict:
-            return {"action_type": self.pick("omni_purchase", "purchase"), "value": self.pick("2", "07", "1.5", "-1", None)}
+            return {
+                "action_type": self.pick("omni_purchase", "purchase"), "value": self.pick("2", "07", "1.5", "-1", None)
+            }
 
         def pull(_: int) -> dict:
             return self._ad() | {
@@ -441,7 +447,9 @@ class AwkwardTables:
         return self.keyed(700, ["log_id"], line)
 
     def payout_accounts(self) -> list[dict]:
-        fields = [None, "business_profile.url", "business_profile.product_description", "company.name", "external_account"]
+        fields = [
+            None, "business_profile.url", "business_profile.product_description", "company.name", "external_account"
+        ]
         return [
             {
                 "payout_account_id": f"payout-{number}",
@@ -490,13 +498,17 @@ class AwkwardTables:
             {
                 "job_id": f"job-{number}",
                 "account_id": self.pick(*ACCOUNTS[:20]),
-                "status": self.pick("unscheduled", "scheduled", "inProgress", "readyForInvoice", "invoiced", "paid", "odd"),
+                "status": self.pick(
+                    "unscheduled", "scheduled", "inProgress", "readyForInvoice", "invoiced", "paid", "odd"
+                ),
                 "is_deleted": self.rarely(),
                 "created_time": self.instant(),
                 "completed_time": self.pick(*[None] * 9, self.instant()),
                 "currency_code": self.pick(None, "EUR"),
                 "line_items": self.some(lambda: amounts("quantity", "unit_price", "discount")),
-                "invoice": self.pick(None, amounts("total_amount", "total_due") | {"currency_code": self.pick(None, "GBP")}),
+                "invoice": self.pick(
+                    None, amounts("total_amount", "total_due") | {"currency_code": self.pick(None, "GBP")}
+                ),
                 "agreement": self.pick(None, self._agreement(), self._agreement()),
                 "visits": self.some(visit, 12),
             }

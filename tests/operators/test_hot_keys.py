@@ -22,7 +22,9 @@ def rows(spark):
     draw = random.Random(1)
     keys, values = ["hot"] * 5 + [None, "a", "b"], [None, -3, 0, 1, 8]
     places = draw.sample(range(-500, 500), 300)
-    return frame(spark, "key string, place int, value int", [(draw.choice(keys), n, draw.choice(values)) for n in places])
+    return frame(
+        spark, "key string, place int, value int", [(draw.choice(keys), n, draw.choice(values)) for n in places]
+    )
 
 
 @pytest.mark.parametrize("slice_size", [1, 20, 10_000])

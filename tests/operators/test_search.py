@@ -25,7 +25,9 @@ def test_components_of_a_chain_a_star_and_a_cycle(spark):
 
 def test_trigram_search_is_exact_across_shards(spark):
     draw = random.Random(1)
-    names = sorted({" ".join(draw.choices(["tap", "swap", "taps", "cut", "🌱"], k=draw.randint(1, 4))) for _ in range(150)})
+    names = sorted(
+        {" ".join(draw.choices(["tap", "swap", "taps", "cut", "🌱"], k=draw.randint(1, 4))) for _ in range(150)}
+    )
     texts, entries = [*names[::3], "zzz"], names[1::3] + names[2::3]
 
     def similarity(left, right):
@@ -59,7 +61,9 @@ def test_indexed_search_reaches_its_recall_with_true_similarities(spark, length,
 
 
 def test_copies_odd_vectors_and_mixed_lengths(spark):
-    usable = {number: [1.0, 2.0] for number in range(300)} | {300: [1.0, 1.9], 301: [1.0, 2.0, 0.0], 302: [2.0, 2.0, 1.0]}
+    usable = {number: [1.0, 2.0] for number in range(300)} | {
+        300: [1.0, 1.9], 301: [1.0, 2.0, 0.0], 302: [2.0, 2.0, 1.0]
+    }
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0]]
     found = search(spark, usable | dict(enumerate(unusable, start=400)), limit=3, tile_size=50)
     assert found == pytest.approx(true_neighbours(usable, 3, -1.0))

@@ -54,10 +54,10 @@ def physical_plan(result: DataFrame) -> str:
 
 def run_sql(source_dir: str, statement: str) -> list[dict]:
     """Run a statement in DuckDB over the raw tables and the package's other statements."""
-    return _execute(source_dir, self_contained(statement))
+    return execute_sql(source_dir, self_contained(statement))
 
 
-def _execute(source_dir: str, sql: str) -> list[dict]:
+def execute_sql(source_dir: str, sql: str) -> list[dict]:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'").fetchall()
         for name in SCHEMAS:
@@ -97,4 +97,4 @@ def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
 
 
 def assert_matches_sql(result: DataFrame, name: str, source_dir: str) -> None:
-    assert_same_rows(rows_of(result), _execute(source_dir, expected_sql(name)))
+    assert_same_rows(rows_of(result), execute_sql(source_dir, expected_sql(name)))
