@@ -11,7 +11,7 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.reshape import stacked
 from tallyhouse.sources.scratch import stage
 
-EDGES_PER_TASK = 1_000_000
+EDGES_PER_TASK = 100_000
 _HASH_LENGTH = 8
 
 

@@ -58,7 +58,7 @@ def upsert(
     """``overlay`` rows on a table; applying the same rows again leaves the same table.
 
     A row whose partition value changed leaves its old partition. Listing the partition column among the
-    keys says that this cannot happen and saves the search.
+    keys says that this cannot happen and saves the search. ``rows`` is read twice and must not change meanwhile.
     """
     table.create_if_absent(rows.schema)
     if table.partition_by:

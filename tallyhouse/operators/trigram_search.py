@@ -27,11 +27,11 @@ def _search_shard(texts: pd.DataFrame, entries: pd.DataFrame, limit: int, floor:
     found = []
     for text, grams in zip(texts["text"], texts["grams"], strict=True):
         if hits := [index[gram] for gram in grams if gram in index]:
-            shared = np.bincount(np.concatenate(hits), minlength=len(names))
-            similarity = (shared / np.sqrt(sizes * len(grams))).round(9)
+            sharing, shared = np.unique(np.concatenate(hits), return_counts=True)
+            similarity = (shared / np.sqrt(sizes[sharing] * len(grams))).round(9)
             close = np.flatnonzero(similarity >= floor)
             best = close[np.argsort(-similarity[close], kind="stable")[:limit]]
-            found += [(text, names[position], similarity[position]) for position in best]
+            found += [(text, names[sharing[place]], similarity[place]) for place in best]
     return pd.DataFrame(found, columns=_COLUMNS)
 
 

@@ -88,7 +88,7 @@ class NeighbourSearch:
 
         Vectors that are null, all zero or not finite have no neighbours and are nobody's.
         """
-        vectors = stage(self._marked(vectors))
+        vectors = stage(self._marked(vectors).hint("rebalance"))
         count, width = vectors.agg(F.count_if("is_candidate"), F.max("length")).first()
         id_type = vectors.schema["id"].dataType.simpleString()
         schema = f"id {id_type}, neighbour_id {id_type}, similarity double"

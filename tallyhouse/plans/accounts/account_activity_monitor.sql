@@ -1,5 +1,6 @@
 WITH busy AS (
-    SELECT account_id, date_trunc('month', invoice_date)::DATE AS month_start, count(*) AS n, sum(total_amount) AS billed
+    SELECT account_id, date_trunc('month', invoice_date)::DATE AS month_start, count(*) AS n,
+        sum(total_amount) AS billed
     FROM live_invoices WHERE invoice_date >= '2025-01-01' AND invoice_date < '2026-07-01' GROUP BY ALL
 ), months AS (
     SELECT account_id, month_start, coalesce(n, 0) AS invoices, coalesce(billed, 0)::DECIMAL(28, 2) AS amount,
@@ -14,7 +15,8 @@ SELECT account_id, month_start, invoices, amount, invoices / nullif(lag(invoices
         WHEN invoices >= 0.9 * lag(invoices) OVER in_order THEN 'green'
         WHEN invoices >= 0.5 * lag(invoices) OVER in_order THEN 'amber' ELSE 'red' END AS health,
     CASE WHEN count(*) OVER past >= 4
-        THEN abs(invoices - median(invoices::DOUBLE) OVER past) > 3 * mad(invoices::DOUBLE) OVER past END AS count_anomaly,
+        THEN abs(invoices - median(invoices::DOUBLE) OVER past) > 3 * mad(invoices::DOUBLE) OVER past END
+            AS count_anomaly,
     CASE WHEN count(*) OVER past >= 4
         THEN abs(cents - median(cents) OVER past) > 3 * mad(cents) OVER past END AS amount_anomaly
 FROM months

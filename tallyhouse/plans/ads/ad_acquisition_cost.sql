@@ -4,7 +4,8 @@ WITH spent AS (
 ), attributed AS (
     SELECT try_cast(user_properties AS JSON) ->> '/[Ads | AF] ad_id' AS ad_id, count(DISTINCT user_id) AS reached,
         count(DISTINCT user_id)
-            FILTER (user_id IN (SELECT platform_user_id FROM account_subscriptions_rebuild WHERE NOT is_trial)) AS paying
+            FILTER (user_id IN (SELECT platform_user_id FROM account_subscriptions_rebuild WHERE NOT is_trial))
+                AS paying
     FROM product_events
     WHERE source_project = 'web' AND event_time >= '2026-06-01' AND event_time < '2026-07-01'
         AND user_id IS NOT NULL AND ad_id IS NOT NULL

@@ -20,9 +20,7 @@ SCHEMAS = {
     "estimates": f"AccountId string, Date {DATE}, InvoiceId string, IsDeleted string",
     "invoices": f"""
         AccountId string, Date {DATE}, CreatedTime {DATE}, TotalAmount string, CurrencyCode string, ClientId string,
-        Client struct<CatalogId: string>, Notes string, IsDeleted string,
-        Items array<struct<Name: string, Quantity: string, UnitPrice: string,
-            Discount: struct<Type: string, Value: string>>>""",
+        Client struct<CatalogId: string>, Notes string, IsDeleted string""",
     "masterUser": f"""
         DeletedAt {DATE},
         PlatformUserLinks array<struct<PlatformId: string, Platform: string, Product: string, IsFirstLink: string,
@@ -31,6 +29,8 @@ SCHEMAS = {
             OwnedAccountMeta: struct<AssignedBy: struct<PlatformId: string>>>>,
         MemberAccounts array<struct<AccountId: string>>""",
 }
+_NAMED_ITEM = "Name: string"
+_PRICED_ITEM = f"{_NAMED_ITEM}, Quantity: string, UnitPrice: string, Discount: struct<Type: string, Value: string>"
 
 
 @dataclass(frozen=True)
@@ -53,11 +53,11 @@ class Export:
     def open(cls, spark: SparkSession, source_dir: str, snapshot_id: str | None = None) -> "Export":
         return cls.choose(read_raw(spark, source_dir, "snapshot_lines"), snapshot_id)
 
-    def _documents(self, collection: str) -> DataFrame:
-        return read_documents(self.lines, collection, SCHEMAS[collection])
+    def _documents(self, collection: str, *more_fields: str) -> DataFrame:
+        return read_documents(self.lines, collection, ", ".join([SCHEMAS[collection], *more_fields]))
 
-    def _undeleted(self, collection: str) -> DataFrame:
-        return self._documents(collection).where(~is_true(flag("IsDeleted")))
+    def _undeleted(self, collection: str, *more_fields: str) -> DataFrame:
+        return self._documents(collection, *more_fields).where(~is_true(flag("IsDeleted")))
 
     def accounts(self) -> DataFrame:
         """Live accounts, technical ones included."""
@@ -96,8 +96,15 @@ class Export:
         )
 
     def invoices(self) -> DataFrame:
-        """Live invoices. ``items`` holds their lines as written; ``line_items`` gives them types."""
-        return self._undeleted("invoices").select(
+        """Live invoices, of whose lines only the names are parsed."""
+        return self._invoices(_NAMED_ITEM).drop("items")
+
+    def itemised_invoices(self) -> DataFrame:
+        """Live invoices with their whole lines, as written, in ``items``; ``line_items`` gives those types."""
+        return self._invoices(_PRICED_ITEM)
+
+    def _invoices(self, item_fields: str) -> DataFrame:
+        return self._undeleted("invoices", f"Items array<struct<{item_fields}>>").select(
             F.col("doc_id").alias("invoice_id"),
             F.col("AccountId").alias("account_id"),
             instant("Date").alias("invoice_date"),

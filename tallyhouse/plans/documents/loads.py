@@ -35,8 +35,7 @@ def store_clients(warehouse: Warehouse, export: Export) -> DataFrame:
 
 
 def store_invoices(warehouse: Warehouse, export: Export) -> DataFrame:
-    invoices = export.invoices().drop("items")
-    return replace_from_export(warehouse, export, "src_invoices", invoices, month_of="invoice_date")
+    return replace_from_export(warehouse, export, "src_invoices", export.invoices(), month_of="invoice_date")
 
 
 def store_estimates(warehouse: Warehouse, export: Export, invoices: DataFrame) -> DataFrame:
@@ -97,7 +96,7 @@ def invoice_line_items(
 ) -> DataFrame:
     """Build the mart with one row per line of each live invoice, unfiltered and as written."""
     export, warehouse = Export.open(spark, source_dir, snapshot_id), Warehouse(spark, warehouse_dir)
-    lines = line_items(export.invoices()).select(
+    lines = line_items(export.itemised_invoices()).select(
         "invoice_id",
         "line_no",
         "account_id",

@@ -51,7 +51,7 @@ def quota_sample(verdicts: DataFrame, size: int, quota: int) -> DataFrame:
 def worksheet(picks: DataFrame, verdicts: DataFrame, export: Export, as_of: datetime) -> DataFrame:
     """What a labeller needs about each listed account that has a verdict: items, evidence and all votes."""
     verdicts = verdicts.join(picks, "account_id", "left_semi")
-    invoices = stage(export.invoices().join(picks, "account_id", "left_semi").drop("items", "notes"))
+    invoices = stage(export.invoices().join(picks, "account_id", "left_semi").drop("notes"))
     items = F.transform("top_item_names", lambda item: F.format_string("%s x%d", item["name"], item["count"]))
     summaries = metrics_of_export(export, as_of, invoices).select(
         "account_id", "business_name", F.array_join(items, " | ").alias("item_summary")

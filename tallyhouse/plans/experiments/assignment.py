@@ -9,8 +9,7 @@ from tallyhouse.clock import AS_OF
 from tallyhouse.functions.ids import percent_bucket
 from tallyhouse.functions.logic import is_true
 from tallyhouse.plans.documents.collections import Export
-from tallyhouse.plans.fit.scoring import scored_accounts
-from tallyhouse.plans.metrics.rebuild import metrics_of_export
+from tallyhouse.plans.fit.scoring import scored_accounts, scoring_metrics
 from tallyhouse.sources.warehouse import Warehouse
 
 
@@ -28,7 +27,7 @@ def experiment_cohort_assignment(
     and is independent of the arms of other experiments, whose stored assignments stay untouched.
     """
     export = Export.open(spark, source_dir)
-    tiers = scored_accounts(spark, source_dir, metrics_of_export(export, as_of)).select("account_id", "tier")
+    tiers = scored_accounts(spark, source_dir, scoring_metrics(export, as_of)).select("account_id", "tier")
     bucket = percent_bucket("account_id", salt=experiment)
     accounts = export.customer_accounts().select("account_id", bucket.alias("bucket"))
     is_treated = F.col("bucket") >= holdout_percent

@@ -1,5 +1,6 @@
 WITH days AS (
-    SELECT *, unnest(generate_series(start_date, least(end_date, DATE '2026-10-03'), INTERVAL 1 DAY))::DATE AS local_date
+    SELECT *, unnest(generate_series(start_date, least(end_date, DATE '2026-10-03'), INTERVAL 1 DAY))::DATE
+        AS local_date
     FROM active_agreements WHERE step >= 1 AND local_minute BETWEEN 0 AND 1439
 ), picked AS (
     SELECT *, local_date + to_minutes(local_minute) AS wall_clock, timezone(known_zone, wall_clock) AS last_instant

@@ -25,8 +25,8 @@ REGULAR_GAP_DAYS = (5, 400)
 _CLIENT = ["account_id", "client_id"]
 
 
-def _client_invoices(export: Export) -> DataFrame:
-    return export.invoices().dropna(subset=_CLIENT).where(F.col("total_amount") > 0)
+def _billed_to_clients(invoices: DataFrame) -> DataFrame:
+    return invoices.dropna(subset=_CLIENT).where(F.col("total_amount") > 0)
 
 
 def repeat_groups(invoices: DataFrame) -> DataFrame:
@@ -73,7 +73,7 @@ def recurring_offer_cohort(
 ) -> DataFrame:
     """Rebuild the table of repeated receipts, and from it the cohort that is offered recurring invoices."""
     export, warehouse = Export.open(spark, source_dir), Warehouse(spark, warehouse_dir)
-    repeated = repeat_groups(_client_invoices(export))
+    repeated = repeat_groups(_billed_to_clients(export.invoices()))
     groups, plans = concurrently(
         spark,
         lambda: replace_from_export(warehouse, export, "mart_repeat_groups", repeated),
@@ -159,7 +159,7 @@ def recurring_pattern_funnel(spark: SparkSession, source_dir: str, as_of: dateti
     export = Export.open(spark, source_dir)
     items = F.transform("items", lambda item: F.struct(item["Name"], number(item["UnitPrice"]).alias("price")))
     priced_items = F.filter(items, lambda item: (item["Name"] != "") & item["price"].isNotNull())
-    receipts = _client_invoices(export).select(
+    receipts = _billed_to_clients(export.itemised_invoices()).select(
         "invoice_id", *_CLIENT, "invoice_date", "total_amount", "item_names", priced_items.alias("priced_items")
     )
     invoices, plans = concurrently(

@@ -5,7 +5,8 @@ WITH billed AS (
     FROM billed JOIN invoice_line_items USING (invoice_id) WHERE item_name <> ''
 ), gaps AS (
     SELECT *, (epoch_us(invoice_date)
-        - lag(epoch_us(invoice_date)) OVER (PARTITION BY account_id, client_id ORDER BY invoice_date)) // 86400000000 AS gap
+        - lag(epoch_us(invoice_date)) OVER (PARTITION BY account_id, client_id ORDER BY invoice_date)) // 86400000000
+            AS gap
     FROM billed WHERE invoice_date IS NOT NULL
 ), members AS (
     SELECT 'repeat_client' AS pattern, account_id, invoice_id FROM billed

@@ -24,7 +24,7 @@ EXAMPLES = 5
 
 def top_items_by_industry(spark: SparkSession, source_dir: str, limit: int = 10) -> DataFrame:
     """Show what each trade sells most, how many accounts sell it, and at what median price."""
-    lines = line_items(Export.open(spark, source_dir).invoices().select("account_id", "items"))
+    lines = line_items(Export.open(spark, source_dir).itemised_invoices().select("account_id", "items"))
     price_points = lines.groupBy("account_id", normalised("item_name").alias("name_norm"), "unit_price").count()
     industries = account_industries(read_raw(spark, source_dir, "fit_verdicts"))
     sold = stage(lookup(price_points, industries, "account_id", "inner")).where(F.isnotnull("name_norm"))

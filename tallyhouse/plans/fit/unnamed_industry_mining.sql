@@ -14,7 +14,8 @@ WITH cohort AS (
         FROM examples JOIN account_metrics_rebuild USING (account_id))
     GROUP BY ALL
 ), items AS (
-    SELECT trade, array_to_string(list(name ORDER BY first_met)[:5], ' | ') AS joined FROM met WHERE name <> '' GROUP BY 1
+    SELECT trade, array_to_string(list(name ORDER BY first_met)[:5], ' | ') AS joined FROM met
+    WHERE name <> '' GROUP BY 1
 )
 SELECT trade AS specialization, accounts, accounts / (SELECT count(*) FROM cohort) AS cohort_share,
     regexp_replace(coalesce(names.joined, ''), '[\t\n]', ' ', 'g') AS example_names,

@@ -20,11 +20,11 @@ def device_clusters(identifiers: DataFrame) -> DataFrame:
     devices = devices.where(~F.col("device").isin(PLACEHOLDER_IDS))
     # Tying a device's accounts to one of them connects as much as all pairs would, with linear work.
     shared = (
-        devices.groupBy("kind", "device")
+        devices.groupBy("device", "kind")
         .agg(F.min("account_id").alias("hub"), F.count("*").alias("accounts"))
         .where(F.col("accounts") > 1)
     )
-    ties = lookup(devices, shared, ["kind", "device"], "inner").where("account_id != hub")
+    ties = lookup(devices, shared, ["device", "kind"], "inner").where("account_id != hub")
     components = connected_components(ties.select("account_id", "hub").toDF("a", "b"))
 
     users = identifiers.select("account_id", "user_id")

@@ -66,7 +66,7 @@ class Identities:
         """
         own = self.account_persons().where(F.isnotnull("platform_user_id"))
         links = platform_links(self.masters, "accounts")
-        link_only = links.join(own.select("platform_user_id").distinct(), "platform_user_id", "left_anti")
+        link_only = lookup(links, own.select("platform_user_id").distinct(), "platform_user_id", "left_anti")
         inherited = owned_accounts(link_only, "platform_user_id").drop("master_user_id")
         accounts = (
             own.unionByName(inherited)

@@ -49,7 +49,7 @@ def invoice_change_feed(
     """Write every account's pages of changes since its cursor, or since ``start``, and advance the cursors.
 
     A cursor is a time and an invoice id, so changes at equal times are neither skipped nor repeated.
-    Cursors move only once the pages are stored.
+    Cursors move only once the pages are stored, beside those of earlier runs; a stopped run's are replaced.
     """
     invoices = final_versions(read_raw(spark, source_dir, "invoice_versions"))
     invoices = invoices.where(F.col("modified_time") >= start).select(
@@ -62,7 +62,10 @@ def invoice_change_feed(
 
     unread = invoices.join(cursors.read(), "account_id", "left").where(~is_true(position <= F.col("cursor")))
     changes = stage(unread.drop("cursor"))
-    pages = warehouse.table("invoice_feed_pages", cluster_by=["account_id", "page_no", "position"])
-    stored = pages.replace(paginate(changes, page_size).repartition("account_id", "page_no"))
+    run_no = str(cursors.version)
+    pages = warehouse.table(
+        "invoice_feed_pages", partition_by="run_no", cluster_by=["account_id", "page_no", "position"]
+    )
+    pages.write(paginate(changes, page_size).withColumn("run_no", F.lit(run_no)), replacing=[run_no])
     upsert(cursors, changes.groupBy("account_id").agg(F.max(position).alias("cursor")), ["account_id"])
-    return stored
+    return pages.read([run_no]).drop("run_no")

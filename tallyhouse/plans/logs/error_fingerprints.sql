@@ -1,7 +1,8 @@
 WITH errors AS (
     SELECT ts, account_id, ts::DATE AS log_day,
         [lower(regexp_replace(piece, '[^A-Za-z]', '', 'g'))
-            FOR piece IN regexp_split_to_array(regexp_replace(message, '''[^'']*''|"[^"]*"|\([^)]*\)', ' ', 'g'), '[\s\v]')
+            FOR piece IN regexp_split_to_array(regexp_replace(message, '''[^'']*''|"[^"]*"|\([^)]*\)', ' ', 'g'),
+                '[\s\v]')
             IF NOT regexp_matches(piece, '[0-9]') AND regexp_matches(piece, '[A-Za-z]')] AS words,
         coalesce('issue:' || issue_id, 'frame:' || error_type || '@' || top_frame,
             'text:' || coalesce(array_to_string(words, ' '), '')) AS signature

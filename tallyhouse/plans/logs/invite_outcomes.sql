@@ -1,6 +1,7 @@
 WITH calls AS (
     SELECT *, status_code BETWEEN 200 AND 299 AS ok,
-        NOT ok AND error_code IN ('user_already_in_tenant', 'invitation_token_already_accepted', 'magic_link_used') AS benign,
+        NOT ok AND error_code IN ('user_already_in_tenant', 'invitation_token_already_accepted', 'magic_link_used')
+            AS benign,
         count(error_code) OVER (PARTITION BY route, ok, error_code) AS uses
     FROM distinct_logs WHERE http_method = 'POST' AND status_code IS NOT NULL AND starts_with(route, '/api/invitations')
 )

@@ -17,13 +17,13 @@ log = logging.getLogger(__name__)
 
 def staged_invoices(export: Export) -> DataFrame:
     """The export's invoices, parsed once, with the columns that metrics read."""
-    return stage(export.invoices().drop("items", "notes", "currency_code"))
+    return stage(export.invoices().drop("notes", "currency_code"))
 
 
 def metrics_of_export(export: Export, as_of: datetime, invoices: DataFrame | None = None) -> DataFrame:
     """Account metrics for jobs that only read them. Parts whose columns go unused are never computed.
 
-    A caller that has already staged the export's ``invoices`` passes them in.
+    The export's invoices are staged, unless the caller passes its own ``invoices``.
     """
     invoices = staged_invoices(export) if invoices is None else invoices
     measures = invoice_measures(invoices, mark_converted(export.estimates(), invoices), as_of, how="left")

@@ -14,6 +14,7 @@ from tallyhouse.operators.merge import high_watermark, upsert
 from tallyhouse.operators.picks import first_per_key
 from tallyhouse.plans.payments.orders import ENTITY_NAMES, STATUS_NAMES, UNKNOWN, currency
 from tallyhouse.sources.raw import read_raw
+from tallyhouse.sources.scratch import stage
 from tallyhouse.sources.warehouse import Table, Warehouse
 
 FIRST_WATERMARK = utc("2024-04-10")
@@ -28,12 +29,12 @@ def sync_orders(target: Table, source: DataFrame, lookback: timedelta = LOOKBACK
     """Upsert the orders that changed since the target's newest change, less ``lookback``.
 
     The lookback catches transactions that committed out of order. The time filter is pushed into the
-    source, so this also suits a table from ``spark.read.jdbc``.
+    source, which is read exactly once, so this also suits a live table from ``spark.read.jdbc``.
     """
     orders = source.withColumn("created_month", month_label("created_at"))
     watermark = high_watermark(target.create_if_absent(orders.schema).read(), "updated_at")
     changed = orders.where(F.col("updated_at") >= (watermark or FIRST_WATERMARK) - lookback)
-    upsert(target, changed, ["id"], version="updated_at")
+    upsert(target, stage(changed), ["id"], version="updated_at")
 
 
 def payment_orders_sync(

@@ -48,7 +48,7 @@ def client_locations(clients: DataFrame) -> DataFrame:
 
 def located_lines(export: Export) -> DataFrame:
     """All invoice lines with their client's location, which is joined once per invoice, not per line."""
-    invoices = export.invoices().withColumn("client_key", guid_key("client_id"))
+    invoices = export.itemised_invoices().withColumn("client_key", guid_key("client_id"))
     located = lookup(invoices, client_locations(export.clients()), _CLIENT)
     return line_items(located).withColumn("name_norm", normalised("item_name"))
 

@@ -16,5 +16,6 @@ WITH cells AS (
     FROM levels GROUP BY ALL
 )
 SELECT fold, zip, lines, prefix_used,
-    (s[4] + 20 * (s[3] + 20 * (s[2] + 20 * s[1] / nullif(n[1], 0)) / (n[2] + 20)) / (n[3] + 20)) / (n[4] + 20) AS encoding
+    (s[4] + 20 * (s[3] + 20 * (s[2] + 20 * s[1] / nullif(n[1], 0)) / (n[2] + 20)) / (n[3] + 20)) / (n[4] + 20)
+        AS encoding
 FROM listed

@@ -7,7 +7,8 @@ WITH ranges(name_norm, low, high) AS (
             / median(unit_price) FILTER (state IN ('TX', 'FL', 'GA', 'OK')) AS geo_ratio
     FROM price_line_items GROUP BY 1
 ), by_state AS (
-    SELECT name_norm, state, median(unit_price) AS state_median FROM price_line_items WHERE state IS NOT NULL GROUP BY ALL
+    SELECT name_norm, state, median(unit_price) AS state_median FROM price_line_items
+    WHERE state IS NOT NULL GROUP BY ALL
 )
 SELECT name_norm, coalesce(n, 0) AS lines, median_price, median_price BETWEEN low AND high AS in_range,
     count(state) AS states, avg((state_median BETWEEN low AND high)::INT) AS states_in_range, geo_ratio,

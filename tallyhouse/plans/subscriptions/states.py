@@ -86,7 +86,8 @@ def event_facts(events: DataFrame) -> DataFrame:
 
 def combine_facts(facts: DataFrame, *extra_keys: Column) -> DataFrame:
     combined = [combine(name).alias(name) for name, combine in COMBINE_FACTS.items()]
-    return facts.groupBy(*SUBSCRIPTION_KEY, *extra_keys).agg(*combined)
+    # This aggregate sorts, which is much faster when the first key tells most rows apart.
+    return facts.groupBy("subscriber_id", "original_transaction_id", "app_name", *extra_keys).agg(*combined)
 
 
 def describe(facts: DataFrame) -> DataFrame:

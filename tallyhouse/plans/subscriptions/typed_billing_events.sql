@@ -16,6 +16,7 @@ WITH unpacked AS (
 )
 SELECT *,
     [coalesce(try_cast(regexp_extract(text, '[0-9]+') AS INT), 1)
-        * CASE regexp_extract(lower(text), '[dwmy]') WHEN 'd' THEN 1 WHEN 'w' THEN 7 WHEN 'm' THEN 31 WHEN 'y' THEN 365 END
+        * CASE regexp_extract(lower(text), '[dwmy]') WHEN 'd' THEN 1 WHEN 'w' THEN 7 WHEN 'm' THEN 31 WHEN 'y'
+            THEN 365 END
         FOR text IN [duration, trial_duration]] AS days
 FROM unpacked

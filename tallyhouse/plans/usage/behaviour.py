@@ -154,7 +154,7 @@ def user_composition(
         read_raw(spark, source_dir, "product_events")
         .where(within("event_time", start, end) & F.isnotnull("user_id"))
         .withColumn("plan", json_property("user_properties", "plan"))
-        .groupBy("source_project", "user_id")
+        .groupBy("user_id", "source_project")
         .agg(*(latest(name, "event_time", "insert_id").alias(name) for name in properties))
         .unpivot("source_project", properties, "property", "property_value")
         .fillna({"property_value": "(none)"})

@@ -11,5 +11,6 @@ SELECT week_start,
     count(*) FILTER (week_start IN weeks AND week_start - 7 NOT IN weeks AND list_min(weeks) < week_start)
         AS resurrected_users,
     count(*) FILTER (week_start NOT IN weeks AND week_start - 7 IN weeks) AS dormant_users
-FROM (SELECT DATE '2026-03-16' + 7 * unnest(range(15))::INT AS week_start) LEFT JOIN users ON list_min(weeks) <= week_start
+FROM (SELECT DATE '2026-03-16' + 7 * unnest(range(15))::INT AS week_start)
+LEFT JOIN users ON list_min(weeks) <= week_start
 GROUP BY 1

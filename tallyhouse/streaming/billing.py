@@ -56,6 +56,8 @@ def stream_subscription_state(
     """Stream the billing events before ``as_of``, move the clock on to it, and return every subscription."""
     billing, warehouse = read_raw(spark, source_dir, "billing_events"), Warehouse(spark, warehouse_dir)
     replay = Replay(billing, F.coalesce("server_time", "event_time"), warehouse, SUBSCRIPTIONS)
+    if (first := replay.pinned("as_of", as_of.isoformat())) != as_of.isoformat():
+        raise ValueError(f"events from {first} on have been skipped for good; replay into a new warehouse")
     replay.run(lambda: follow_subscriptions(replay.stream(), warehouse, until=as_of))
     table = warehouse.table(SUBSCRIPTIONS)
     advance_clock(table, as_of)

@@ -36,6 +36,13 @@ class Replay:
         """A new file stream over the inbox."""
         return self.folder.spark.readStream.schema(self.rows.schema).parquet((self.folder / "inbox/*").uri)
 
+    def pinned[T](self, setting: str, value: T) -> T:
+        """The value that the first replay gave a setting. The job's state was built under it, so it cannot change."""
+        record = self.folder / f"{setting}.json"
+        if not record.exists():
+            record.write_json(value)
+        return record.read_json()
+
     def run(self, writer: Callable[[], DataStreamWriter]) -> None:
         journal = Journal(self.folder / "_journal")
         _, earlier = journal.latest()
@@ -76,6 +83,7 @@ class Replay:
         before = settings.get(_IDLE_BATCHES)
         settings.set(_IDLE_BATCHES, "false")
         try:
-            writer.trigger(availableNow=True).start().awaitTermination()
+            query = writer.trigger(availableNow=True).start()
         finally:
             settings.set(_IDLE_BATCHES, before)
+        query.awaitTermination()

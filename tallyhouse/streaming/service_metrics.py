@@ -142,30 +142,24 @@ def follow_top_routes(
     return table_writer(windows, ranking, step, "update")
 
 
-def _replay_lateness(logs: DataFrame, warehouse: Warehouse, name: str) -> timedelta | None:
-    """A lateness under which a replay of these logs in order of arrival loses no row.
-
-    The first replay fixes it, because freed state cannot be brought back. Logs that need more are refused.
-    """
+def _safe_lateness(replay: Replay) -> timedelta | None:
+    """A lateness under which the replay loses no row. Logs that need more than the first replay set are refused."""
     delay = elapsed("ts", "received_at", SECOND)
-    needed, oldest = logs.agg(F.floor(F.max(delay) - F.min(delay)) + 2, F.min(F.unix_seconds("ts"))).first()
+    spread, oldest = replay.rows.agg(F.max(delay) - F.min(delay), F.min(F.unix_seconds("ts"))).first()
     # Every watermark starts at 1970, so rows from a clock that was never set cannot pass one.
-    needed = math.inf if oldest is not None and oldest <= 0 else needed or 0
-    if not (fixed := warehouse.last_report(name)):
-        fixed = {"lateness_seconds": max(needed, USUAL_LATENESS // SECOND) if math.isfinite(needed) else None}
-        warehouse.report(name, fixed)
-    if (allowed := fixed["lateness_seconds"]) is None:
-        return None
+    needed = math.inf if oldest is not None and oldest <= 0 else math.ceil(spread or 0) + 1
+    allowed = replay.pinned("lateness_seconds", max(needed, USUAL_LATENESS // SECOND))
     if needed > allowed:
-        raise ValueError(f"{name} allows rows {allowed} s late, but these need {needed} s; replay into a new warehouse")
-    return timedelta(seconds=allowed)
+        raise ValueError(f"rows may be {allowed} s late, but these need {needed} s; replay into a new warehouse")
+    return timedelta(seconds=allowed) if math.isfinite(allowed) else None
 
 
 def _replayed(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None, follow: Callable[..., DataStreamWriter], name: str
 ) -> DataFrame:
     logs, warehouse = read_raw(spark, source_dir, "request_logs").select(*_REPLAYED), Warehouse(spark, warehouse_dir)
-    replay, lateness = Replay(logs, "received_at", warehouse, name), _replay_lateness(logs, warehouse, name)
+    replay = Replay(logs, "received_at", warehouse, name)
+    lateness = _safe_lateness(replay)
     replay.run(lambda: follow(replay.stream(), warehouse, lateness))
     return warehouse.table(name).read().drop("day")
 

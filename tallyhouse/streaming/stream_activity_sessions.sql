@@ -1,7 +1,7 @@
 WITH marked AS (
-    SELECT *, coalesce(event_time > lag(event_time) OVER (PARTITION BY user_id ORDER BY event_time) + INTERVAL 30 MINUTE,
-        true) AS opens
+    SELECT *, coalesce(event_time > lag(event_time) OVER in_order + INTERVAL 30 MINUTE, true) AS opens
     FROM distinct_events WHERE user_id IS NOT NULL AND device_id IS NOT NULL
+    WINDOW in_order AS (PARTITION BY user_id ORDER BY event_time)
 )
 SELECT user_id, session_start, max(event_time) AS last_event_time, count(*) AS events,
     count(*) FILTER (event_type = 'Send invoice') AS sends
