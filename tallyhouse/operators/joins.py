@@ -7,7 +7,7 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.times import MINUTE, time_slice
+from tallyhouse.functions.times import HOUR, time_slice
 from tallyhouse.operators.ordered import running
 
 
@@ -27,12 +27,12 @@ def nearest_time(
     keys: Sequence[str],
     time: str,
     direction: Literal["before", "at_or_before", "at_or_after", "after"],
-    slice_length: timedelta = MINUTE,
+    slice_length: timedelta = HOUR,
 ) -> DataFrame:
     """An as-of join: for each table in ``others``, add the nearest ``time`` that it has for the anchor's key.
 
     All tables are merged into one timeline along which the last match is carried, so no pairs are formed.
-    Times must not be null.
+    ``slice_length`` should cut the time span into a few thousand slices. Times must not be null.
     """
     timeline = anchors.withColumn("_is_anchor", F.lit(True))
     for name, rows in others.items():

@@ -1,6 +1,6 @@
 """Window calculations along a key's rows that never send the whole key to one task.
 
-Each takes ``slice_by``, a value that never falls along ``order``, such as the minute of a timestamp.
+Each takes ``slice_by``, a value that never falls along ``order``, such as the hour of a timestamp.
 The rows of one key and slice are handled together; across slices only one or two rows per slice meet.
 """
 

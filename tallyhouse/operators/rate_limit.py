@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.times import DAY, MICROSECOND, MINUTE, time_slice
+from tallyhouse.functions.times import DAY, HOUR, MICROSECOND, time_slice
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordered import running
 from tallyhouse.operators.picks import top_per_key
@@ -114,7 +114,7 @@ def apply_daily_limit(
     )
     # At one instant, nulls sorting first puts expiries before attempts, and an attempt before its own use.
     timeline = attempts.unionByName(uses.select("key", changes), allowMissingColumns=True)
-    order, slices = ["time", "id", "change"], time_slice("time", MINUTE)
+    order, slices = ["time", "id", "change"], time_slice("time", HOUR)
     counted = running(timeline, ["key"], order, slices, {"used": (F.sum, "change")})
     decided = counted.where(F.isnull("change")).drop("change").fillna({"used": 0})
     return decided.withColumn("allowed", F.col("used") < F.col("allowance"))

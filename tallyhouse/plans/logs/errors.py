@@ -144,6 +144,6 @@ def error_neighbourhood(spark: SparkSession, source_dir: str, radius: timedelta
 
     requests = logs.where(F.isnotnull("route"))
     successes = {"recovered_at": requests.where(is_success())}
-    retried = nearest_time(requests.where(is_error()), successes, ["account_id", "route"], "ts", "after")
+    retried = nearest_time(requests.where(is_error()), successes, ["account_id", "route"], "ts", "after", MINUTE)
     recoveries = retried.where(F.col("recovered_at") <= F.col("ts") + radius).select("log_id", "recovered_at")
     return _surroundings(logs, radius).join(recoveries, "log_id", "left")

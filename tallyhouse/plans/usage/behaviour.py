@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.clock import AS_OF, midnight, utc
 from tallyhouse.functions.json_text import json_property
 from tallyhouse.functions.logic import first_label, ratio, share_within
-from tallyhouse.functions.times import MINUTE, SECOND, elapsed, time_slice, week_start, within
+from tallyhouse.functions.times import HOUR, MINUTE, SECOND, elapsed, time_slice, week_start, within
 from tallyhouse.operators.ordered import with_previous
 from tallyhouse.operators.picks import latest
 from tallyhouse.operators.quantiles import exact_quantiles
@@ -133,7 +133,7 @@ def event_paths(spark: SparkSession, source_dir: str) -> DataFrame:
         each_once(events, "user_id", "event_time", "event_type"),
         keys=["user_id"],
         order=[F.desc("event_time"), F.desc("insert_id")],
-        slice_by=-time_slice("event_time", MINUTE),
+        slice_by=-time_slice("event_time", HOUR),
         columns=["event_time", "event_type"],
     ).withColumnRenamed("previous", "next")
     same_visit = F.col("next.event_time") <= F.col("event_time") + SESSION_GAP
