@@ -42,6 +42,14 @@ def _nearest_pivots(units: np.ndarray, pivots: np.ndarray, count: int) -> np.nda
     return np.vstack([np.argpartition(chunk @ pivots.T, -count, axis=1)[:, -count:] for chunk in chunks])
 
 
+def _reached_by_at_least(count: int, matrix: np.ndarray) -> np.ndarray:
+    """For each row, a value that ``count`` of its entries, and hardly more, reach; cheaper than the exact one."""
+    groups = min(16 * count, matrix.shape[1])
+    whole_groups = matrix[:, : matrix.shape[1] // groups * groups]
+    maxima = whole_groups.reshape(len(matrix), -1, groups).max(axis=1)
+    return np.sort(maxima, axis=1)[:, [-min(count, groups)]]
+
+
 def _best_matches(queries: pd.DataFrame, candidates: pd.DataFrame, limit: int, floor: float) -> pd.DataFrame:
     """Each query's most similar other candidates of its own length; ties take the smaller id."""
     found = []
@@ -50,8 +58,7 @@ def _best_matches(queries: pd.DataFrame, candidates: pd.DataFrame, limit: int, f
         if offered.empty:
             continue
         similarities = _units(asking["vector"]) @ _units(offered["vector"]).T
-        place = min(limit + 1, len(offered))
-        bar = np.maximum(np.partition(similarities, -place, axis=1)[:, [-place]], floor)
+        bar = np.maximum(_reached_by_at_least(limit + 1, similarities), floor)
         rows, columns = np.nonzero(similarities >= bar - 10**-_DECIMALS)
         ids = {"id": asking["id"].to_numpy()[rows], "neighbour_id": offered["id"].to_numpy()[columns]}
         pairs = pd.DataFrame(ids | {"similarity": similarities[rows, columns].round(_DECIMALS)}, index=rows)
@@ -105,7 +112,9 @@ class NeighbourSearch:
     def _marked(self, vectors: DataFrame) -> DataFrame:
         """Of many equal vectors only the first few can be anyone's neighbours; the others merely ask."""
         usable = vectors.where(_is_usable(F.col("vector")))
-        firsts = top_per_key(usable, ["vector"], ["id"], self.limit + 1).select("id", "rank")
+        # Sorting by 96 bits of hash is many times faster than sorting by the arrays.
+        hashed = usable.select("id", F.xxhash64("vector").alias("high"), F.hash("vector").alias("low"))
+        firsts = top_per_key(hashed, ["high", "low"], ["id"], self.limit + 1).select("id", "rank")
         return usable.join(firsts, "id", "left").select(
             "id", "vector", F.array_size("vector").alias("length"), F.isnotnull("rank").alias("is_candidate")
         )

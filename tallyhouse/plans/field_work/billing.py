@@ -17,6 +17,12 @@ from tallyhouse.sources.warehouse import Warehouse
 MONTHS_PER_PERIOD = {"monthly": 1, "quarterly": 3, "annual": 12}
 
 
+def _day_worked(visit: Column) -> Column:
+    """The local day of a visit that took place; null for any other."""
+    took_place = (visit["status"] == "Completed") & visit["skipped_at"].isNull()
+    return F.when(took_place, F.to_date(F.from_utc_timestamp(visit["visit_time"], F.col("time_zone"))))
+
+
 def due_claims(agreements: DataFrame, today: date) -> DataFrame:
     """One claim per calendar period that has ended by ``today`` and lies past ``billed_through``.
 
@@ -29,20 +35,17 @@ def due_claims(agreements: DataFrame, today: date) -> DataFrame:
     periods = (
         agreements.withColumn("months", decode("cadence", MONTHS_PER_PERIOD))
         .where(F.isnotnull("start_date") & F.isnotnull("months"))
+        .withColumn("days_worked", F.transform("visits", _day_worked))
         .withColumn("period_start", F.explode(month_starts(first_start, last_start, months)))
         .withColumn("period_end", F.add_months("period_start", months))
         .where(F.col("period_end") <= today)
     )
 
-    def is_billable(visit: Column) -> Column:
-        day = F.to_date(F.from_utc_timestamp(visit["visit_time"], F.col("time_zone")))
-        in_period = within(day, F.col("period_start"), F.col("period_end"))
-        return (visit["status"] == "Completed") & visit["skipped_at"].isNull() & in_period
-
     line_values = F.transform("line_items", lambda line: line["quantity"] * line["unit_price"])
     amount = F.col("completed_visits") * list_total(line_values, "decimal(38,4)")
     worked = F.col("completed_visits") > 0
-    completed = F.array_size(or_empty(F.filter("visits", is_billable))).cast("bigint")
+    in_period = F.filter("days_worked", lambda day: within(day, F.col("period_start"), F.col("period_end")))
+    completed = F.array_size(or_empty(in_period)).cast("bigint")
     return periods.withColumn("completed_visits", completed).select(
         "job_id",
         "period_start",

@@ -3,7 +3,7 @@
 A vocabulary name has its own level. Any other name gets the levels of its words and word pairs, each
 weighted by how narrowly it pins the price down, so "tap swap" counts for much and "weekend" for little.
 All parameters are aggregates that live in tables, so training takes a fixed number of passes and the
-number of phrases is unlimited. Each account has one vote, however often it bills the same thing.
+number of phrases is unlimited.
 """
 
 from dataclasses import dataclass
@@ -23,13 +23,6 @@ from tallyhouse.sources.paths import StoragePath
 from tallyhouse.sources.scratch import concurrently, stage
 from tallyhouse.sources.warehouse import Table, Warehouse
 
-# Each effect's keys, and how many accounts' worth of evidence for "no effect" it starts with.
-EFFECTS = {
-    "state_effect": (["state"], 5),
-    "month_effect": (["month_no"], 200),
-    "name_state_effect": (["name_norm", "state"], 10),
-}
-
 # Misses beyond about a factor of two are mostly typing mistakes, and may not move an effect further.
 LARGEST_MISS = 0.7
 
@@ -54,6 +47,27 @@ def _phrase_levels(train: DataFrame) -> DataFrame:
     return exact_quantiles(votes.withColumn("phrase", _each_phrase()), ["phrase"], "vote", quartiles, count="votes")
 
 
+def _broad_effect(misses: DataFrame, keys: list[str]) -> DataFrame:
+    """The mean miss, in which each account has one vote however much it bills."""
+    bounded = F.greatest(F.least("miss", F.lit(LARGEST_MISS)), F.lit(-LARGEST_MISS))
+    votes = misses.groupBy("account_id", *keys).agg(F.avg(bounded).alias("vote"))
+    return votes.groupBy(*keys).agg(F.avg("vote").alias("miss"), F.count("*").alias("accounts"))
+
+
+def _local_effect(misses: DataFrame, keys: list[str]) -> DataFrame:
+    """The median miss. With enough accounts it turns the estimate into the cell's own median price."""
+    accounts = F.approx_count_distinct("account_id").alias("accounts")
+    return misses.groupBy(*keys).agg(F.percentile_approx("miss", 0.5).alias("miss"), accounts)
+
+
+# In the order of fitting: each effect's keys, its estimator, and how many accounts' weight "no effect" starts with.
+EFFECTS = {
+    "state_effect": (["state"], _broad_effect, 5),
+    "month_effect": (["month_no"], _broad_effect, 200),
+    "name_state_effect": (["name_norm", "state"], _local_effect, 6),
+}
+
+
 @dataclass(frozen=True)
 class PriceModel:
     """A model's folder. It is usable once ``metrics.json`` is there, and never changes afterwards."""
@@ -85,10 +99,10 @@ class PriceModel:
         )
         needed = ["split", "account_id", "name_norm", "state", "month_no", "log_price"]
         known = stage(self._with_name_level(rows.where(~in_split("test")).select(*needed)).where(~F.col("is_vague")))
-        miss = F.greatest(F.least(F.col("log_price") - F.col("estimate"), F.lit(LARGEST_MISS)), F.lit(-LARGEST_MISS))
-        for name, (keys, prior) in EFFECTS.items():
-            votes = known.where(in_split("train")).groupBy("account_id", *keys).agg(F.avg(miss).alias("vote"))
-            self._table(name).replace(votes.groupBy(*keys).agg((F.sum("vote") / (F.count("*") + prior)).alias(name)))
+        for name, (keys, estimator, prior) in EFFECTS.items():
+            misses = known.where(in_split("train")).withColumn("miss", F.col("log_price") - F.col("estimate"))
+            shrunk = F.col("miss") * F.col("accounts") / (F.col("accounts") + prior)
+            self._table(name).replace(estimator(misses, keys).select(*keys, shrunk.alias(name)))
             known = self._with_effect(known, name)
         (self.folder / _MARKER).write_json(_typical_misses(known))
 
