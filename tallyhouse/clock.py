@@ -23,3 +23,7 @@ def from_micros(micros: int) -> datetime:
 
 # The reporting instant of every job that is not given one.
 AS_OF = utc("2026-07-01")
+
+# The last whole month before it, which monthly reports cover unless they are given other days.
+MONTH_LAST_DAY = AS_OF.date().replace(day=1) - timedelta(days=1)
+MONTH_FIRST_DAY = MONTH_LAST_DAY.replace(day=1)

@@ -6,6 +6,7 @@ from tallyhouse.plans.accounts.signals import activation_milestones, churn_expan
 from tallyhouse.plans.ads.creatives import ad_link_audit, ad_status_changes, ad_status_periods
 from tallyhouse.plans.ads.ingest import ad_insights_ingest, ad_status_ingest
 from tallyhouse.plans.ads.reports import ad_acquisition_cost, ad_landing_report, campaign_cost_per_trial
+from tallyhouse.plans.daily.rebuild import daily_rebuild
 from tallyhouse.plans.documents.intake import snapshot_intake
 from tallyhouse.plans.documents.loads import (
     invoice_line_items,
@@ -141,6 +142,7 @@ __all__ = [
     "classifier_industry_eval",
     "classifier_vote_agreement",
     "connected_accounts_by_country",
+    "daily_rebuild",
     "dormant_payers",
     "error_fingerprints",
     "error_neighbourhood",

@@ -57,9 +57,8 @@ def exact_quantiles(
     wanted = histogram.where(reduce(or_, holds_position))
 
     in_band = Window.partitionBy("_group", "_band").orderBy("_value")
-    ranked = counts.join(wanted, ["_group", "_band"]).withColumn(
-        "_through", F.col("_below") + F.sum("_count").over(in_band)
-    )
+    near = counts.join(wanted, ["_group", "_band"]).repartition("_group")
+    ranked = near.withColumn("_through", F.col("_below") + F.sum("_count").over(in_band))
 
     def value_at(position: Column) -> Column:
         lower, higher = (

@@ -1,6 +1,7 @@
 """Shaping report rows."""
 
 from collections.abc import Iterable, Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,3 +16,8 @@ def stacked(rows: Iterable[Mapping[str, object]]) -> Column:
 def literal_rows(spark: SparkSession, rows: Iterable[Mapping[str, object]]) -> DataFrame:
     """A few rows of parameters, such as a report's fixed lines, made inside the JVM."""
     return spark.range(1, numPartitions=1).select(stacked(rows))
+
+
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of the frames, matched by column name. A column that a frame lacks is null in its rows."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

@@ -1,5 +1,5 @@
 """Batch jobs, one package per business area.
 
-A job is a function of ``(spark, source_dir, ...)`` that returns a DataFrame. Jobs that store anything
-also take ``warehouse_dir``. The ``.sql`` file of the same name states the result independently, for tests.
+A job is a function of ``(spark, source_dir, ...)`` that returns a DataFrame. Jobs that store tables, or
+can read stored ones, also take ``warehouse_dir``. The ``.sql`` file of the same name states the result, for tests.
 """

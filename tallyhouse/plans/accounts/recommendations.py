@@ -11,7 +11,7 @@ from tallyhouse.functions.logic import is_true, or_empty
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.picks import ordered_list
 from tallyhouse.operators.vector_search import NeighbourSearch
-from tallyhouse.plans.documents.collections import Export
+from tallyhouse.plans.documents.export import Export
 from tallyhouse.plans.invoices.current import live_invoices, payment_delay
 from tallyhouse.plans.metrics.measures import INVOICE_MEASURES
 from tallyhouse.plans.metrics.rebuild import metrics_of_export
@@ -39,9 +39,12 @@ def standardised_vectors(metrics: DataFrame) -> DataFrame:
     return metrics.select(F.col("account_id").alias("id"), F.array(*scores).alias("vector"))
 
 
-def similar_account_recommendations(spark: SparkSession, source_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def similar_account_recommendations(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, as_of: datetime = AS_OF
+) -> DataFrame:
     """Recommend the features that similar accounts use, and payment upfront where clients pay slowly."""
-    metrics = stage(metrics_of_export(Export.open(spark, source_dir), as_of).select("account_id", *INVOICE_MEASURES))
+    export = Export.open(spark, source_dir, warehouse_dir)
+    metrics = stage(metrics_of_export(export, as_of).select("account_id", *INVOICE_MEASURES))
     usage = (
         read_raw(spark, source_dir, "product_events")
         .where(F.col("event_type").isin(FEATURES) & F.isnotnull("account_id"))

@@ -10,8 +10,7 @@ from tallyhouse.functions.ids import guid_key
 from tallyhouse.functions.logic import first_label, is_true, share_where
 from tallyhouse.functions.times import DAY, HOUR, elapsed, within, zone_or_utc
 from tallyhouse.operators.joins import lookup
-from tallyhouse.plans.documents.collections import Export
-from tallyhouse.plans.documents.loads import replace_from_export
+from tallyhouse.plans.documents.export import Export
 from tallyhouse.plans.field_work.jobs import live_jobs
 from tallyhouse.plans.invoices.current import (
     LONGEST_PLAUSIBLE_DELAY_DAYS,
@@ -24,7 +23,6 @@ from tallyhouse.plans.metrics.measures import ACTIVITY_WINDOW, VOLUME_WINDOW
 from tallyhouse.plans.subscriptions.primary import current_plans
 from tallyhouse.sources.raw import read_raw
 from tallyhouse.sources.scratch import stage
-from tallyhouse.sources.warehouse import Warehouse
 
 EVENING_HOUR = 19
 SATURDAY = 5
@@ -49,9 +47,9 @@ def _estimate_delays(estimates: DataFrame, invoices: DataFrame) -> DataFrame:
     return pairs.groupBy("account_id").agg(F.avg(days).alias("avg_estimate_days"))
 
 
-def pain_signals(spark: SparkSession, source_dir: str) -> DataFrame:
+def pain_signals(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Score signs of paperwork pain: invoicing out of hours, slow estimates, undated drafts and telling notes."""
-    export = Export.open(spark, source_dir)
+    export = Export.open(spark, source_dir, warehouse_dir)
     invoices = stage(
         export.invoices().select(
             "account_id",
@@ -79,9 +77,11 @@ def pain_signals(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def activation_milestones(spark: SparkSession, source_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def activation_milestones(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, as_of: datetime = AS_OF
+) -> DataFrame:
     """Tell how soon each account at least a week old created, sent and got paid an invoice, and what it missed."""
-    accounts = Export.open(spark, source_dir).customer_accounts()
+    accounts = Export.open(spark, source_dir, warehouse_dir).customer_accounts()
     accounts = accounts.select("account_id", F.col("created_time").alias("signed_up"))
     accounts = stage(accounts.where(F.col("signed_up") <= as_of - ACTIVATION_WINDOW))
 
@@ -103,7 +103,7 @@ def churn_expansion_features(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
     """Rebuild the features of every account with a plan that bear on churn, upgrades and a wrong choice of plan."""
-    export = Export.open(spark, source_dir)
+    export = Export.open(spark, source_dir, warehouse_dir)
     month_ago, two_months_ago = as_of - VOLUME_WINDOW, as_of - 2 * VOLUME_WINDOW
     invoicing = (
         live_invoices(spark, source_dir)
@@ -138,4 +138,4 @@ def churn_expansion_features(
             is_true(busy & (plan_days >= SETTLED_PLAN_DAYS)).alias("show_flow"),
         )
     )
-    return replace_from_export(Warehouse(spark, warehouse_dir), export, "mart_churn_features", features)
+    return export.store("mart_churn_features", features)

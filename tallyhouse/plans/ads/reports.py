@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.clock import midnight
+from tallyhouse.clock import MONTH_FIRST_DAY, MONTH_LAST_DAY, midnight
 from tallyhouse.functions.json_text import json_property
 from tallyhouse.functions.logic import computed_once, is_true, ratio, share_where
 from tallyhouse.functions.money import total
@@ -14,12 +14,13 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.picks import first_per_key
 from tallyhouse.plans.ads.creatives import link_audit
 from tallyhouse.plans.ads.ingest import ad_facts
+from tallyhouse.plans.documents.export import Export
+from tallyhouse.plans.identity.dimensions import Identities
 from tallyhouse.plans.subscriptions.mart import resolved_subscriptions
 from tallyhouse.sources.raw import read_raw
 from tallyhouse.sources.scratch import stage_all
 from tallyhouse.sources.warehouse import Warehouse
 
-FIRST_DAY, LAST_DAY = date(2026, 6, 1), date(2026, 6, 30)
 AD_ACCOUNT_ZONE = "America/Los_Angeles"
 
 # The user properties in which the web app records the ad that brought a visitor.
@@ -30,8 +31,8 @@ FIRST_TOUCH_CAMPAIGN = "initial_[Ads | AF] campaign_id"
 def ad_landing_report(
     spark: SparkSession,
     source_dir: str,
-    first_day: date = FIRST_DAY,
-    last_day: date = LAST_DAY,
+    first_day: date = MONTH_FIRST_DAY,
+    last_day: date = MONTH_LAST_DAY,
     source_account: str | None = None,
 ) -> DataFrame:
     """Report spend and results by ad, by landing page and in total, for one ad account or for each.
@@ -90,8 +91,8 @@ def ad_acquisition_cost(
     spark: SparkSession,
     source_dir: str,
     warehouse_dir: str | None = None,
-    first_day: date = FIRST_DAY,
-    last_day: date = LAST_DAY,
+    first_day: date = MONTH_FIRST_DAY,
+    last_day: date = MONTH_LAST_DAY,
 ) -> DataFrame:
     """Compute each ad's cost per paying user by last touch, and report the share of users matched."""
     start, end = midnight(first_day), midnight(last_day + timedelta(days=1))
@@ -103,7 +104,8 @@ def ad_acquisition_cost(
     )
     Warehouse(spark, warehouse_dir).report("ad_acquisition_cost", _matched_users(attributed, spend, "ad_id"))
 
-    paying = resolved_subscriptions(spark, source_dir, end).where(~F.col("is_trial"))
+    identities = Identities.of(Export.open(spark, source_dir, warehouse_dir))
+    paying = resolved_subscriptions(spark, source_dir, end, identities).where(~F.col("is_trial"))
     payers = paying.select(F.col("platform_user_id").alias("user_id"), F.lit(True).alias("pays")).distinct()
     users = (
         lookup(attributed, payers, "user_id")

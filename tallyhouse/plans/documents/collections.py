@@ -1,15 +1,12 @@
-"""The typed form of each collection in a document-store export."""
+"""The typed form of each collection in the lines of a document-store export."""
 
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.extended_json import DATE, flag, instant, number
 from tallyhouse.functions.ids import guid_key, public_id
 from tallyhouse.functions.logic import is_true, or_empty
-from tallyhouse.sources.exports import choose_export, read_documents
-from tallyhouse.sources.raw import read_raw
+from tallyhouse.sources.exports import read_documents
 
 SCHEMAS = {
     "accounts": f"""
@@ -33,102 +30,83 @@ _NAMED_ITEM = "Name: string"
 _PRICED_ITEM = f"{_NAMED_ITEM}, Quantity: string, UnitPrice: string, Discount: struct<Type: string, Value: string>"
 
 
-@dataclass(frozen=True)
-class Export:
-    """The lines of one export. Without a completed export, ``snapshot_id`` is None and all tables are empty.
-
-    Each method parses its collection anew, so stage a result that a plan reads more than once.
-    """
-
-    lines: DataFrame
-    snapshot_id: str | None
-
-    @classmethod
-    def choose(cls, lines: DataFrame, snapshot_id: str | None = None) -> "Export":
-        """The named export among ``lines``, by default the newest completed one."""
-        chosen = choose_export(lines, snapshot_id)
-        return cls(lines.where(F.col("snapshot_id") == chosen), chosen)
-
-    @classmethod
-    def open(cls, spark: SparkSession, source_dir: str, snapshot_id: str | None = None) -> "Export":
-        return cls.choose(read_raw(spark, source_dir, "snapshot_lines"), snapshot_id)
-
-    def _documents(self, collection: str, *more_fields: str) -> DataFrame:
-        return read_documents(self.lines, collection, ", ".join([SCHEMAS[collection], *more_fields]))
-
-    def _undeleted(self, collection: str, *more_fields: str) -> DataFrame:
-        return self._documents(collection, *more_fields).where(~is_true(flag("IsDeleted")))
-
-    def accounts(self) -> DataFrame:
-        """Live accounts, technical ones included."""
-        return self._undeleted("accounts").select(
-            F.col("doc_id").alias("account_id"),
-            F.col("BusinessName").alias("business_name"),
-            instant("CreatedTime").alias("created_time"),
-            F.col("CurrencyCode").alias("currency_code"),
-            F.col("TimeZone").alias("time_zone"),
-            is_true(flag("IsTechnical")).alias("is_technical"),
-        )
-
-    def customer_accounts(self) -> DataFrame:
-        """Live accounts that belong to real businesses."""
-        return self.accounts().where(~F.col("is_technical"))
-
-    def identifiers(self) -> DataFrame:
-        """Each account's platform user and device ids, also for accounts that no longer exist."""
-        return self._documents("accountIdentifiers").selectExpr(
-            "doc_id AS account_id",
-            "UserId AS user_id",
-            "upper(FirebaseId) AS firebase_id",
-            "upper(Idfa) AS idfa",
-            "AppsflyerId AS appsflyer_id",
-            "VendorId AS vendor_id",
-        )
-
-    def clients(self) -> DataFrame:
-        """Live clients. Their ids are ``<account>|<GUID>``; ``client_key`` is what invoices refer to."""
-        live = self._documents("clients").where(F.isnull("DeletedAt"))
-        return live.select(
-            F.col("doc_id").alias("client_doc_id"),
-            F.col("AccountId").alias("account_id"),
-            guid_key(F.get(F.split("doc_id", r"\|"), 1)).alias("client_key"),
-            or_empty("Info").cast("array<struct<name: string, address: string>>").alias("info"),
-        )
-
-    def invoices(self) -> DataFrame:
-        """Live invoices, of whose lines only the names are parsed."""
-        return self._invoices(_NAMED_ITEM).drop("items")
-
-    def itemised_invoices(self) -> DataFrame:
-        """Live invoices with their whole lines, as written, in ``items``; ``line_items`` gives those types."""
-        return self._invoices(_PRICED_ITEM)
-
-    def _invoices(self, item_fields: str) -> DataFrame:
-        return self._undeleted("invoices", f"Items array<struct<{item_fields}>>").select(
-            F.col("doc_id").alias("invoice_id"),
-            F.col("AccountId").alias("account_id"),
-            instant("Date").alias("invoice_date"),
-            instant("CreatedTime").alias("created_time"),
-            number("TotalAmount").alias("total_amount"),
-            F.col("CurrencyCode").alias("currency_code"),
-            F.coalesce("ClientId", "Client.CatalogId").alias("client_id"),
-            F.col("Notes").alias("notes"),
-            F.zeroifnull(F.array_size("Items")).alias("line_item_count"),
-            or_empty(F.array_remove(F.array_compact("Items.Name"), "")).alias("item_names"),
-            F.col("Items").alias("items"),
-        )
-
-    def estimates(self) -> DataFrame:
-        """Live estimates."""
-        return self._undeleted("estimates").select(
-            F.col("doc_id").alias("estimate_id"),
-            F.col("AccountId").alias("account_id"),
-            instant("Date").alias("estimate_date"),
-            F.col("InvoiceId").alias("invoice_id"),
-        )
-
-    def masters(self) -> DataFrame:
-        return master_users(self.lines).drop("snapshot_id")
+def _documents(lines: DataFrame, collection: str, *more_fields: str) -> DataFrame:
+    return read_documents(lines, collection, ", ".join([SCHEMAS[collection], *more_fields]))
+
+
+def _undeleted(lines: DataFrame, collection: str, *more_fields: str) -> DataFrame:
+    return _documents(lines, collection, *more_fields).where(~is_true(flag("IsDeleted")))
+
+
+def accounts(lines: DataFrame) -> DataFrame:
+    """Live accounts, technical ones included."""
+    return _undeleted(lines, "accounts").select(
+        F.col("doc_id").alias("account_id"),
+        F.col("BusinessName").alias("business_name"),
+        instant("CreatedTime").alias("created_time"),
+        F.col("CurrencyCode").alias("currency_code"),
+        F.col("TimeZone").alias("time_zone"),
+        is_true(flag("IsTechnical")).alias("is_technical"),
+    )
+
+
+def identifiers(lines: DataFrame) -> DataFrame:
+    """Each account's platform user and device ids, also for accounts that no longer exist."""
+    return _documents(lines, "accountIdentifiers").selectExpr(
+        "doc_id AS account_id",
+        "UserId AS user_id",
+        "upper(FirebaseId) AS firebase_id",
+        "upper(Idfa) AS idfa",
+        "AppsflyerId AS appsflyer_id",
+        "VendorId AS vendor_id",
+    )
+
+
+def clients(lines: DataFrame) -> DataFrame:
+    """Live clients. Their ids are ``<account>|<GUID>``; ``client_key`` is what invoices refer to."""
+    live = _documents(lines, "clients").where(F.isnull("DeletedAt"))
+    return live.select(
+        F.col("doc_id").alias("client_doc_id"),
+        F.col("AccountId").alias("account_id"),
+        guid_key(F.get(F.split("doc_id", r"\|"), 1)).alias("client_key"),
+        or_empty("Info").cast("array<struct<name: string, address: string>>").alias("info"),
+    )
+
+
+def invoices(lines: DataFrame) -> DataFrame:
+    """Live invoices, of whose lines only the names are parsed."""
+    return _invoices(lines, _NAMED_ITEM).drop("items")
+
+
+def itemised_invoices(lines: DataFrame) -> DataFrame:
+    """Live invoices with their whole lines, as written, in ``items``; ``line_items`` gives those types."""
+    return _invoices(lines, _PRICED_ITEM)
+
+
+def _invoices(lines: DataFrame, item_fields: str) -> DataFrame:
+    return _undeleted(lines, "invoices", f"Items array<struct<{item_fields}>>").select(
+        F.col("doc_id").alias("invoice_id"),
+        F.col("AccountId").alias("account_id"),
+        instant("Date").alias("invoice_date"),
+        instant("CreatedTime").alias("created_time"),
+        number("TotalAmount").alias("total_amount"),
+        F.col("CurrencyCode").alias("currency_code"),
+        F.coalesce("ClientId", "Client.CatalogId").alias("client_id"),
+        F.col("Notes").alias("notes"),
+        F.zeroifnull(F.array_size("Items")).alias("line_item_count"),
+        or_empty(F.array_remove(F.array_compact("Items.Name"), "")).alias("item_names"),
+        F.col("Items").alias("items"),
+    )
+
+
+def estimates(lines: DataFrame) -> DataFrame:
+    """Live estimates."""
+    return _undeleted(lines, "estimates").select(
+        F.col("doc_id").alias("estimate_id"),
+        F.col("AccountId").alias("account_id"),
+        instant("Date").alias("estimate_date"),
+        F.col("InvoiceId").alias("invoice_id"),
+    )
 
 
 def _link(entry: Column) -> Column:
@@ -146,7 +124,7 @@ def _link(entry: Column) -> Column:
 def master_users(lines: DataFrame) -> DataFrame:
     """The master users of every export in ``lines``, deleted ones included, with their lists as written."""
     owned = F.arrays_zip("OwnedAccounts.AccountId", "OwnedAccounts.OwnedAccountMeta.AssignedBy.PlatformId")
-    return read_documents(lines, "masterUser", SCHEMAS["masterUser"]).select(
+    return _documents(lines, "masterUser").select(
         "snapshot_id",
         F.col("doc_id").alias("master_user_id"),
         instant("DeletedAt").isNotNull().alias("user_deleted"),

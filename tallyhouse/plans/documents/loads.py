@@ -7,95 +7,58 @@ so no landing copy is left behind. Without a completed export the stored table s
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.times import month_label
-from tallyhouse.plans.documents.collections import Export, line_items, mark_converted
-from tallyhouse.sources.warehouse import Warehouse
-
-
-def replace_from_export(
-    warehouse: Warehouse, export: Export, name: str, rows: DataFrame, month_of: str | None = None
-) -> DataFrame:
-    """Replace a table with rows built from ``export``, partitioned by the month of a column if given."""
-    if month_of:
-        table = warehouse.table(name, partition_by="month", cluster_by=["account_id"])
-        stored = rows.withColumn("month", month_label(month_of))
-    else:
-        table, stored = warehouse.table(name), rows
-    if export.snapshot_id is None:
-        return table.create_if_absent(stored.schema).read().select(*rows.columns)
-    return table.replace(stored, {"snapshot_id": export.snapshot_id}).select(*rows.columns)
-
-
-def store_accounts(warehouse: Warehouse, export: Export) -> DataFrame:
-    return replace_from_export(warehouse, export, "src_accounts", export.accounts())
-
-
-def store_clients(warehouse: Warehouse, export: Export) -> DataFrame:
-    return replace_from_export(warehouse, export, "src_clients", export.clients())
-
-
-def store_invoices(warehouse: Warehouse, export: Export) -> DataFrame:
-    return replace_from_export(warehouse, export, "src_invoices", export.invoices(), month_of="invoice_date")
-
-
-def store_estimates(warehouse: Warehouse, export: Export, invoices: DataFrame) -> DataFrame:
-    estimates = mark_converted(export.estimates(), invoices)
-    return replace_from_export(warehouse, export, "src_estimates", estimates, month_of="estimate_date")
+from tallyhouse.plans.documents.collections import line_items
+from tallyhouse.plans.documents.export import Export
 
 
 def load_accounts(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, snapshot_id: str | None = None
 ) -> DataFrame:
     """Load the typed table of live accounts."""
-    export = Export.open(spark, source_dir, snapshot_id)
-    return store_accounts(Warehouse(spark, warehouse_dir), export)
+    return Export.open(spark, source_dir, warehouse_dir, snapshot_id).load("src_accounts")
 
 
 def load_clients(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, snapshot_id: str | None = None
 ) -> DataFrame:
     """Load the typed table of live clients, with their contact entries and a key that invoices join on."""
-    export = Export.open(spark, source_dir, snapshot_id)
-    return store_clients(Warehouse(spark, warehouse_dir), export)
+    return Export.open(spark, source_dir, warehouse_dir, snapshot_id).load("src_clients")
 
 
 def load_invoices(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, snapshot_id: str | None = None
 ) -> DataFrame:
     """Load the typed table of live invoices, partitioned by invoice month."""
-    export = Export.open(spark, source_dir, snapshot_id)
-    return store_invoices(Warehouse(spark, warehouse_dir), export)
+    return Export.open(spark, source_dir, warehouse_dir, snapshot_id).load("src_invoices")
 
 
 def load_estimates(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, snapshot_id: str | None = None
 ) -> DataFrame:
     """Load the typed table of live estimates, marking those that became invoices."""
-    export = Export.open(spark, source_dir, snapshot_id)
-    return store_estimates(Warehouse(spark, warehouse_dir), export, export.invoices())
+    return Export.open(spark, source_dir, warehouse_dir, snapshot_id).load("src_estimates")
 
 
 def load_account_identifiers(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, snapshot_id: str | None = None
 ) -> DataFrame:
     """Load the table that ties each account to its platform user and its devices."""
-    export, warehouse = Export.open(spark, source_dir, snapshot_id), Warehouse(spark, warehouse_dir)
-    return replace_from_export(warehouse, export, "src_account_identifiers", export.identifiers())
+    return Export.open(spark, source_dir, warehouse_dir, snapshot_id).load("src_account_identifiers")
 
 
 def load_master_users(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, snapshot_id: str | None = None
 ) -> DataFrame:
     """Load master users as a nested table of their platform links and owned accounts."""
-    export, warehouse = Export.open(spark, source_dir, snapshot_id), Warehouse(spark, warehouse_dir)
-    return replace_from_export(warehouse, export, "src_master_users", export.masters().drop("member_of"))
+    masters = Export.open(spark, source_dir, warehouse_dir, snapshot_id).load("src_master_users")
+    return masters.drop("snapshot_id", "member_of")
 
 
 def invoice_line_items(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, snapshot_id: str | None = None
 ) -> DataFrame:
     """Build the mart with one row per line of each live invoice, unfiltered and as written."""
-    export, warehouse = Export.open(spark, source_dir, snapshot_id), Warehouse(spark, warehouse_dir)
+    export = Export.open(spark, source_dir, warehouse_dir, snapshot_id)
     lines = line_items(export.itemised_invoices()).select(
         "invoice_id",
         "line_no",
@@ -108,4 +71,4 @@ def invoice_line_items(
         "discount_type",
         "discount_value",
     )
-    return replace_from_export(warehouse, export, "mart_invoice_line_items", lines, month_of="invoice_date")
+    return export.store("mart_invoice_line_items", lines, month_of="invoice_date")

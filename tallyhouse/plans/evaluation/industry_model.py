@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.ids import percent_bucket
 from tallyhouse.functions.logic import first_label
 from tallyhouse.functions.text import words
-from tallyhouse.plans.documents.collections import Export
+from tallyhouse.plans.documents.export import Export
 from tallyhouse.plans.evaluation.classifiers import human_labels, valid_cases
 from tallyhouse.plans.evaluation.tuning import TRAINING_PERCENT
 from tallyhouse.sources.raw import read_raw
 from tallyhouse.sources.scratch import stage, stage_all
-from tallyhouse.sources.warehouse import Table, Warehouse
+from tallyhouse.sources.warehouse import Table
 
 MODEL = "models/industry"
 
@@ -70,7 +70,7 @@ def tag(model: Table, features: DataFrame, accounts: DataFrame) -> DataFrame:
 
 def industry_text_classifier(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Train on most human labels, tag every account with the stored model, and report accuracy on the rest."""
-    export, warehouse = Export.open(spark, source_dir), Warehouse(spark, warehouse_dir)
+    export = Export.open(spark, source_dir, warehouse_dir)
     cases = valid_cases(human_labels(read_raw(spark, source_dir, "fit_verdicts")))
     splits = {"unlabelled": F.isnull("industry"), "train": percent_bucket("account_id") < TRAINING_PERCENT}
     labelled = export.accounts().join(cases, "account_id", "left")
@@ -78,10 +78,10 @@ def industry_text_classifier(spark: SparkSession, source_dir: str, warehouse_dir
         account_words(export),
         labelled.select("account_id", first_label(splits, "holdout").alias("split"), F.col("industry").alias("label")),
     )
-    train(warehouse.table(MODEL), features, accounts.where(F.col("split") == "train"))
+    train(export.warehouse.table(MODEL), features, accounts.where(F.col("split") == "train"))
 
-    tagged = warehouse.table("mart_account_industries").replace(tag(warehouse.table(MODEL), features, accounts))
+    tagged = export.store("mart_account_industries", tag(export.warehouse.table(MODEL), features, accounts))
     held_out = tagged.where(F.col("split") == "holdout")
     figures = held_out.selectExpr("count(*) AS holdout_accounts", "avg(int(predicted = label)) AS holdout_accuracy")
-    warehouse.report("industry_text_classifier", figures.first().asDict())
+    export.warehouse.report("industry_text_classifier", figures.first().asDict())
     return tagged

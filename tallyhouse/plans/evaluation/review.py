@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.clock import AS_OF
 from tallyhouse.operators.picks import first_per_key, top_per_key
-from tallyhouse.plans.documents.collections import Export
+from tallyhouse.plans.documents.export import Export
 from tallyhouse.plans.evaluation.classifiers import vote_table
 from tallyhouse.plans.fit.verdicts import FLAGS, HUMAN, ROUTE_TRADES, latest_verdicts
 from tallyhouse.plans.metrics.rebuild import metrics_of_export
@@ -80,7 +80,7 @@ def review_quota_sample(
         id_list = warehouse.deliver("review_ids", lambda path: write_csv(quota_sample(verdicts, size, quota), path))
     picks = read_csv(spark, id_list, ID_LIST_SCHEMA)
 
-    sheet = stage(worksheet(picks, verdicts, Export.open(spark, source_dir), as_of))
+    sheet = stage(worksheet(picks, verdicts, Export.open(spark, source_dir, warehouse_dir), as_of))
     not_found, _ = concurrently(
         spark,
         lambda: warehouse.table("review_ids_not_found").replace(picks.join(sheet, "account_id", "left_anti")),

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.clock import AS_OF
 from tallyhouse.functions.ids import percent_bucket
-from tallyhouse.plans.documents.collections import Export
+from tallyhouse.plans.documents.export import Export
 from tallyhouse.plans.fit.scoring import CURRENT_RULE, TIERS, scored_accounts, scoring_metrics
 from tallyhouse.plans.fit.verdicts import HUMAN, latest_verdicts
 from tallyhouse.sources.raw import read_raw
@@ -128,7 +128,7 @@ def fit_weight_tuning(
     """Compare today's fit rule with a tuned one, on training and held-out labels, and save the tuned one as JSON."""
     labels = latest_verdicts(read_raw(spark, source_dir, "fit_verdicts"), HUMAN)
     labels = labels.where(F.col("expected_tier").isin(TIERS)).select("account_id", "expected_tier")
-    scored = scored_accounts(spark, source_dir, scoring_metrics(Export.open(spark, source_dir), as_of))
+    scored = scored_accounts(spark, source_dir, scoring_metrics(Export.open(spark, source_dir, warehouse_dir), as_of))
     examples = count_examples(scored.join(labels, "account_id"))
 
     tuned = tune(spark, examples, searches)

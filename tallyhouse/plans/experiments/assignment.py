@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from tallyhouse.clock import AS_OF
 from tallyhouse.functions.ids import percent_bucket
 from tallyhouse.functions.logic import is_true
-from tallyhouse.plans.documents.collections import Export
+from tallyhouse.plans.documents.export import Export
 from tallyhouse.plans.fit.scoring import scored_accounts, scoring_metrics
-from tallyhouse.sources.warehouse import Warehouse
 
 
 def experiment_cohort_assignment(
@@ -26,7 +25,7 @@ def experiment_cohort_assignment(
     The arm depends only on the account's id and the experiment's name, so it never changes between runs
     and is independent of the arms of other experiments, whose stored assignments stay untouched.
     """
-    export = Export.open(spark, source_dir)
+    export = Export.open(spark, source_dir, warehouse_dir)
     tiers = scored_accounts(spark, source_dir, scoring_metrics(export, as_of)).select("account_id", "tier")
     bucket = percent_bucket("account_id", salt=experiment)
     accounts = export.customer_accounts().select("account_id", bucket.alias("bucket"))
@@ -39,6 +38,6 @@ def experiment_cohort_assignment(
         "tier",
         is_true(is_treated & F.col("tier").isin("strong", "weak")).alias("show_proposal"),
     )
-    table = Warehouse(spark, warehouse_dir).table("experiment_assignments", partition_by="experiment")
+    table = export.warehouse.table("experiment_assignments", partition_by="experiment")
     table.write(assignments, replacing=[experiment])
     return table.read([experiment]).drop("experiment")

@@ -1,7 +1,6 @@
 """Accounts that bill the same clients the same things again and again."""
 
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,14 +10,12 @@ from tallyhouse.functions.extended_json import number
 from tallyhouse.functions.logic import decode, first_label, is_true
 from tallyhouse.functions.times import DAY, elapsed
 from tallyhouse.operators.picks import earliest
-from tallyhouse.operators.reshape import literal_rows
-from tallyhouse.plans.documents.collections import Export
-from tallyhouse.plans.documents.loads import replace_from_export
+from tallyhouse.operators.reshape import literal_rows, union_all
+from tallyhouse.plans.documents.export import Export
 from tallyhouse.plans.fit.verdicts import ROUTE_TRADES, account_industries
 from tallyhouse.plans.subscriptions.primary import current_plans
 from tallyhouse.sources.raw import read_raw
 from tallyhouse.sources.scratch import concurrently, stage
-from tallyhouse.sources.warehouse import Warehouse
 
 INVOICES_PER_MONTH = {"week": 4, "2weeks": 2, "month": 1}
 REGULAR_GAP_DAYS = (5, 400)
@@ -72,15 +69,15 @@ def recurring_offer_cohort(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
     """Rebuild the table of repeated receipts, and from it the cohort that is offered recurring invoices."""
-    export, warehouse = Export.open(spark, source_dir), Warehouse(spark, warehouse_dir)
+    export = Export.open(spark, source_dir, warehouse_dir)
     repeated = repeat_groups(_billed_to_clients(export.invoices()))
     groups, plans = concurrently(
         spark,
-        lambda: replace_from_export(warehouse, export, "mart_repeat_groups", repeated),
+        lambda: export.store("mart_repeat_groups", repeated),
         lambda: current_plans(spark, source_dir, export, as_of),
     )
     cohort = offer_cohort(groups, account_industries(read_raw(spark, source_dir, "fit_verdicts")), plans)
-    return replace_from_export(warehouse, export, "mart_recurring_offer_cohort", cohort)
+    return export.store("mart_recurring_offer_cohort", cohort)
 
 
 def _alike_in(invoices: DataFrame, *columns: str) -> DataFrame:
@@ -141,7 +138,7 @@ def pattern_sizes(invoices: DataFrame, plans: DataFrame) -> DataFrame:
     }
     counts = [rows.select("account_id", F.lit(name).alias("pattern"), "count") for name, rows in patterns.items()]
     sizes = (
-        reduce(DataFrame.unionByName, counts)
+        union_all(counts)
         .groupBy("account_id", "pattern")
         .agg(F.sum("count").alias("count"))
         .where(F.col("count") > 0)
@@ -154,9 +151,11 @@ def pattern_sizes(invoices: DataFrame, plans: DataFrame) -> DataFrame:
     return literal_rows(invoices.sparkSession, lines).join(sizes, ["pattern", "audience"], "left").fillna(0)
 
 
-def recurring_pattern_funnel(spark: SparkSession, source_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def recurring_pattern_funnel(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, as_of: datetime = AS_OF
+) -> DataFrame:
     """Size six definitions of repeat billing, from any repeat client to equal receipts and steady cadence."""
-    export = Export.open(spark, source_dir)
+    export = Export.open(spark, source_dir, warehouse_dir)
     items = F.transform("items", lambda item: F.struct(item["Name"], number(item["UnitPrice"]).alias("price")))
     priced_items = F.filter(items, lambda item: (item["Name"] != "") & item["price"].isNotNull())
     receipts = _billed_to_clients(export.itemised_invoices()).select(

@@ -10,21 +10,23 @@ from tallyhouse.functions.text import empty_to_null, normalised, trimmed
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.picks import ordered_list, top_per_key
 from tallyhouse.operators.quantiles import exact_quantiles
-from tallyhouse.plans.documents.collections import Export, line_items
+from tallyhouse.plans.documents.collections import line_items
+from tallyhouse.plans.documents.export import Export
 from tallyhouse.plans.fit.scoring import scored_accounts
 from tallyhouse.plans.fit.verdicts import account_industries
 from tallyhouse.plans.metrics.rebuild import metrics_of_export
 from tallyhouse.sources.delimited import write_tsv
 from tallyhouse.sources.raw import read_raw
 from tallyhouse.sources.scratch import stage
-from tallyhouse.sources.warehouse import Warehouse
 
 EXAMPLES = 5
 
 
-def top_items_by_industry(spark: SparkSession, source_dir: str, limit: int = 10) -> DataFrame:
+def top_items_by_industry(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, limit: int = 10
+) -> DataFrame:
     """Show what each trade sells most, how many accounts sell it, and at what median price."""
-    lines = line_items(Export.open(spark, source_dir).itemised_invoices().select("account_id", "items"))
+    lines = line_items(Export.open(spark, source_dir, warehouse_dir).itemised_invoices().select("account_id", "items"))
     price_points = lines.groupBy("account_id", normalised("item_name").alias("name_norm"), "unit_price").count()
     industries = account_industries(read_raw(spark, source_dir, "fit_verdicts"))
     sold = stage(lookup(price_points, industries, "account_id", "inner")).where(F.isnotnull("name_norm"))
@@ -71,7 +73,7 @@ def unnamed_industry_mining(
     minimum_accounts: int = 5,
 ) -> DataFrame:
     """Find frequent specialisations among strong-fit accounts of industry "other", and deliver the list."""
-    export = Export.open(spark, source_dir)
+    export = Export.open(spark, source_dir, warehouse_dir)
     metrics = stage(metrics_of_export(export, as_of))
     cohort = stage(
         scored_accounts(spark, source_dir, metrics)
@@ -82,5 +84,5 @@ def unnamed_industry_mining(
     accounts = export.accounts().join(metrics.select("account_id", "top_item_names"), "account_id", "left")
     found = stage(frequent_specialisations(cohort, accounts, minimum_accounts))
     largest_first = found.orderBy(F.desc("accounts"), "specialization")
-    Warehouse(spark, warehouse_dir).deliver("unnamed_industries", lambda path: write_tsv(largest_first, path))
+    export.warehouse.deliver("unnamed_industries", lambda path: write_tsv(largest_first, path))
     return found

@@ -3,17 +3,13 @@
 Each list of a master is unnested on its own, so links never multiply accounts.
 """
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.logic import is_true
 from tallyhouse.operators.reshape import stacked
-from tallyhouse.plans.documents.collections import Export
-from tallyhouse.plans.documents.loads import replace_from_export
+from tallyhouse.plans.documents.export import Export
 from tallyhouse.sources.scratch import concurrently, stage
-from tallyhouse.sources.warehouse import Warehouse
 
 _IDENTITY = ("platform_user_id", "public_id", "platform", "product")
 
@@ -56,14 +52,14 @@ def with_canonical_link(masters: DataFrame) -> DataFrame:
 
 def master_platform_links(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Build the bridge from master users to their platform users."""
-    export, warehouse = Export.open(spark, source_dir), Warehouse(spark, warehouse_dir)
-    return replace_from_export(warehouse, export, "bridge_master_links", platform_links(export.masters()))
+    export = Export.open(spark, source_dir, warehouse_dir)
+    return export.store("bridge_master_links", platform_links(export.masters()))
 
 
 def master_owned_accounts(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Build the bridge from master users to the accounts that they own or work in."""
-    export, warehouse = Export.open(spark, source_dir), Warehouse(spark, warehouse_dir)
-    return replace_from_export(warehouse, export, "bridge_master_accounts", account_roles(export.masters()))
+    export = Export.open(spark, source_dir, warehouse_dir)
+    return export.store("bridge_master_accounts", account_roles(export.masters()))
 
 
 def first_link_accounts(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -71,7 +67,7 @@ def first_link_accounts(spark: SparkSession, source_dir: str, warehouse_dir: str
 
     Also publishes ``map_canonical_links``, which leads from any link to its master's canonical one.
     """
-    export = Export.open(spark, source_dir)
+    export = Export.open(spark, source_dir, warehouse_dir)
     masters = stage(with_canonical_link(export.masters()))
     accounts = owned_accounts(masters, *(f"canonical.{name}" for name in _IDENTITY), "user_deleted")
     link_map = platform_links(masters, "canonical").select(
@@ -79,10 +75,9 @@ def first_link_accounts(spark: SparkSession, source_dir: str, warehouse_dir: str
         *_IDENTITY,
         *(F.col(f"canonical.{name}").alias(f"canonical_{name}") for name in _IDENTITY),
     )
-    store = partial(replace_from_export, Warehouse(spark, warehouse_dir), export)
     stored, _ = concurrently(
         spark,
-        lambda: store("bridge_first_link_accounts", accounts),
-        lambda: store("map_canonical_links", link_map),
+        lambda: export.store("bridge_first_link_accounts", accounts),
+        lambda: export.store("map_canonical_links", link_map),
     )
     return stored

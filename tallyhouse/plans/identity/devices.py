@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.joins import lookup
-from tallyhouse.plans.documents.collections import Export
+from tallyhouse.plans.documents.export import Export
 from tallyhouse.sources.scratch import stage
 
 DEVICE_COLUMNS = ["firebase_id", "idfa", "vendor_id"]
@@ -37,6 +37,6 @@ def device_clusters(identifiers: DataFrame) -> DataFrame:
     return lookup(members, clusters, "component").select("account_id", "cluster_id", "accounts", "users")
 
 
-def shared_device_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+def shared_device_clusters(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Group accounts that share device ids, directly or through chains: a sign of multi-account abuse."""
-    return device_clusters(stage(Export.open(spark, source_dir).identifiers().drop("appsflyer_id")))
+    return device_clusters(stage(Export.open(spark, source_dir, warehouse_dir).identifiers().drop("appsflyer_id")))

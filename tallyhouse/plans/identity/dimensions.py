@@ -9,8 +9,7 @@ from tallyhouse.functions.ids import short_id
 from tallyhouse.functions.logic import is_true, or_empty, ratio, sum_where
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.picks import first_per_key
-from tallyhouse.plans.documents.collections import Export
-from tallyhouse.plans.documents.loads import replace_from_export
+from tallyhouse.plans.documents.export import Export
 from tallyhouse.plans.identity.bridges import owned_accounts, platform_links
 from tallyhouse.sources.raw import read_raw
 from tallyhouse.sources.scratch import stage, stage_all
@@ -125,8 +124,8 @@ class EventResolver:
         )
 
     @classmethod
-    def open(cls, spark: SparkSession, source_dir: str) -> "EventResolver":
-        return cls.of(Identities.of(Export.open(spark, source_dir)))
+    def open(cls, spark: SparkSession, source_dir: str, warehouse_dir: str | None) -> "EventResolver":
+        return cls.of(Identities.of(Export.open(spark, source_dir, warehouse_dir)))
 
     def resolve(self, events: DataFrame) -> DataFrame:
         """Add ``account_id_full``, ``platform_user_id`` and ``master_user_id``, keeping every row once.
@@ -142,27 +141,25 @@ class EventResolver:
         return resolved.select(*events.columns, "account_id_full", "person.*")
 
 
-def _store_dimension(
-    warehouse: Warehouse, export: Export, name: str, dimension: DataFrame, short_column: str
-) -> DataFrame:
-    stored = replace_from_export(warehouse, export, name, dimension)
-    collisions = warehouse.table(f"{name}_collisions").replace(short_id_collisions(stored, short_column))
-    warehouse.report(name, {"colliding_short_ids": collisions.count()})
+def _store_dimension(export: Export, name: str, dimension: DataFrame, short_column: str) -> DataFrame:
+    stored = export.store(name, dimension)
+    collisions = export.store(f"{name}_collisions", short_id_collisions(stored, short_column))
+    export.warehouse.report(name, {"colliding_short_ids": collisions.count()})
     return stored
 
 
 def account_identity_dim(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Build the hub that leads from an account to its short id, person and masters; report id collisions."""
-    export, warehouse = Export.open(spark, source_dir), Warehouse(spark, warehouse_dir)
+    export = Export.open(spark, source_dir, warehouse_dir)
     dimension = Identities.of(export).account_dimension()
-    return _store_dimension(warehouse, export, "dim_account_identity", dimension, "account_short")
+    return _store_dimension(export, "dim_account_identity", dimension, "account_short")
 
 
 def platform_user_dim(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Build the person dimension, with each person's masters and accounts; report id collisions."""
-    export, warehouse = Export.open(spark, source_dir), Warehouse(spark, warehouse_dir)
+    export = Export.open(spark, source_dir, warehouse_dir)
     dimension = Identities.of(export).person_dimension()
-    return _store_dimension(warehouse, export, "dim_platform_user", dimension, "user_short")
+    return _store_dimension(export, "dim_platform_user", dimension, "user_short")
 
 
 def events_resolved(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -172,7 +169,7 @@ def events_resolved(spark: SparkSession, source_dir: str, warehouse_dir: str | N
     """
     events = read_raw(spark, source_dir, "product_events")
     events = events.select("insert_id", "event_time", "event_type", "user_id", "account_id")
-    resolver = EventResolver.open(spark, source_dir)
+    resolver = EventResolver.open(spark, source_dir, warehouse_dir)
 
     by_actor = events.drop("event_time", "event_type").distinct().groupBy("user_id", "account_id").count()
     shares = resolver.resolve(by_actor).agg(

@@ -9,7 +9,7 @@ from tallyhouse.functions.logic import decode, is_true
 from tallyhouse.functions.times import DAY, elapsed, plus_days
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.picks import first_per_key
-from tallyhouse.plans.documents.collections import Export
+from tallyhouse.plans.documents.export import Export
 from tallyhouse.sources.raw import read_raw
 
 PAID_STATUSES = ["Paid", "PaidByCard"]

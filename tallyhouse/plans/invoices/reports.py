@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 from tallyhouse.clock import AS_OF, utc
 from tallyhouse.functions.logic import first_label, share_within
 from tallyhouse.functions.money import TOTAL, list_total, total
-from tallyhouse.functions.text import empty_to_null
 from tallyhouse.functions.times import month_start, within
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.picks import earliest, ordered_list
 from tallyhouse.operators.reshape import stacked
-from tallyhouse.plans.documents.collections import Export
+from tallyhouse.plans.documents.export import Export
 from tallyhouse.plans.invoices.current import (
     is_overdue,
     is_paid,
@@ -25,17 +24,20 @@ from tallyhouse.plans.invoices.current import (
 from tallyhouse.plans.payments.orders import PAYMENT_REQUEST, succeeded_orders
 
 HISTORY_START = utc("2025-01-01")
+STATEMENT_START, STATEMENT_END = utc("2025-07-15"), utc("2026-06-20")
 
 
-def _invoices_in_currency(spark: SparkSession, source_dir: str) -> DataFrame:
-    return with_currency(live_invoices(spark, source_dir), Export.open(spark, source_dir))
+def _invoices_in_currency(spark: SparkSession, source_dir: str, warehouse_dir: str | None) -> DataFrame:
+    return with_currency(live_invoices(spark, source_dir), Export.open(spark, source_dir, warehouse_dir))
 
 
-def invoice_balances(spark: SparkSession, source_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def invoice_balances(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, as_of: datetime = AS_OF
+) -> DataFrame:
     """Give each account's billed, paid and due amounts per currency, leaving out refunds and disputes."""
     collected = F.when(is_paid(), F.col("total_amount")).otherwise(list_total("received_payments"))
     return (
-        _invoices_in_currency(spark, source_dir)
+        _invoices_in_currency(spark, source_dir, warehouse_dir)
         .where(is_paid() | is_unpaid())
         .withColumn("collected", collected)
         .groupBy("account_id", "currency")
@@ -53,8 +55,9 @@ def invoice_balances(spark: SparkSession, source_dir: str, as_of: datetime = AS_
 def profit_and_loss(
     spark: SparkSession,
     source_dir: str,
-    start: datetime = utc("2025-07-15"),
-    end: datetime = utc("2026-06-20"),
+    warehouse_dir: str | None = None,
+    start: datetime = STATEMENT_START,
+    end: datetime = STATEMENT_END,
     as_of: datetime = AS_OF,
 ) -> DataFrame:
     """Split what each account billed in a range into paid, overdue and not yet due, by month and in total."""
@@ -64,7 +67,7 @@ def profit_and_loss(
     for name, belongs in buckets.items():
         figures |= {f"{name}_count": F.count_if(belongs), f"{name}_amount": total("total_amount", belongs)}
     months = (
-        _invoices_in_currency(spark, source_dir)
+        _invoices_in_currency(spark, source_dir, warehouse_dir)
         .where((is_paid() | is_unpaid()) & within("invoice_date", start, end))
         .groupBy("account_id", "currency", month_start("invoice_date").alias("month"))
         .agg(*(figure.alias(name) for name, figure in figures.items()))
@@ -87,10 +90,10 @@ def profit_and_loss(
     )
 
 
-def monthly_income(spark: SparkSession, source_dir: str) -> DataFrame:
+def monthly_income(spark: SparkSession, source_dir: str, warehouse_dir: str | None) -> DataFrame:
     """Paid invoices and paid payment requests per account, currency and month in which the money came."""
     invoices = (
-        _invoices_in_currency(spark, source_dir)
+        _invoices_in_currency(spark, source_dir, warehouse_dir)
         .where(is_paid())
         .select(
             "account_id",
@@ -113,13 +116,13 @@ def monthly_income(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def paid_totals_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+def paid_totals_rollup(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Report each account's income per currency by month, quarter, year and in total."""
     calendar = {"year_no": F.year("month"), "quarter_no": F.quarter("month"), "month_no": F.month("month")}
     keys = ["account_id", "currency", *calendar]
     level = first_label({name: F.isnotnull(f"{name}_no") for name in ("month", "quarter", "year")}, "total")
     return (
-        monthly_income(spark, source_dir)
+        monthly_income(spark, source_dir, warehouse_dir)
         .withColumns(calendar)
         .groupingSets([keys[:depth] for depth in range(2, len(keys) + 1)], *keys)
         .agg(F.sum("entries").alias("entries"), total("amount").alias("amount"))
@@ -127,11 +130,11 @@ def paid_totals_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def paid_stats_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+def paid_stats_by_year(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Nest each account's income as its statistics screen shows it: by currency, newest year first, then month."""
     month = F.struct(F.month("month").alias("month_no"), "entries", "amount")
     return (
-        monthly_income(spark, source_dir)
+        monthly_income(spark, source_dir, warehouse_dir)
         .groupBy("account_id", "currency", F.year("month").alias("year_no"))
         .agg(total("amount").alias("amount"), ordered_list(month, "month").alias("months"))
         .groupBy("account_id", "currency")
@@ -142,42 +145,36 @@ def paid_stats_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def headline_stats(spark: SparkSession, source_dir: str, as_of: datetime = AS_OF, days: int = 90) -> DataFrame:
+def headline_stats(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, as_of: datetime = AS_OF, days: int = 90
+) -> DataFrame:
     """Give every account its recent invoices, amount billed, clients and main currency.
 
     The amount adds up raw numbers across currencies; the main currency says how to read it.
     """
-    per_currency = F.grouping("currency_code") == 0
-    cells = (
+    # One pass gives a row per currency, which carries the sums, and a row per client, which is only counted.
+    cuts = [["account_id", "currency_code"], ["account_id", "client_id"]]
+    is_currency_row = F.grouping("currency_code") == 0
+    figures = (
         live_invoices(spark, source_dir)
         .where(within("created_time", as_of - timedelta(days=days), as_of))
-        .withColumn("client_id", empty_to_null("client_id"))
-        .groupingSets(
-            [["account_id", "currency_code"], ["account_id", "client_id"]],
-            *("account_id", "currency_code", "client_id"),
-        )
-        .agg(
-            F.when(per_currency, F.count("*")).alias("invoices"),
-            F.when(per_currency, F.sum("total_amount")).alias("billed"),
-        )
-    )
-    accounts = Export.open(spark, source_dir).accounts().select("account_id", F.lit(True).alias("is_live"))
-    return (
-        cells.unionByName(accounts, allowMissingColumns=True)
+        .groupingSets(cuts, "account_id", "currency_code", "client_id")
+        .agg(F.when(is_currency_row, F.count("*")).alias("invoices"), F.sum("total_amount").alias("billed"))
         .groupBy("account_id")
         .agg(
-            F.bool_or("is_live").alias("is_live"),
-            F.zeroifnull(F.sum("invoices")).alias("invoices"),
-            total("billed").alias("total_billed"),
-            F.count("client_id").alias("client_count"),
+            F.sum("invoices").alias("invoices"),
+            total("billed", F.isnotnull("invoices")).alias("total_billed"),
+            F.count_if(F.col("client_id") != "").alias("client_count"),
             earliest("currency_code", -F.col("invoices")).alias("currency_code"),
         )
-        .where("is_live")
-        .drop("is_live")
     )
+    accounts = Export.open(spark, source_dir, warehouse_dir).accounts().select("account_id")
+    return accounts.join(figures, "account_id", "left").fillna(0)
 
 
-def _sending_by_account(spark: SparkSession, source_dir: str, start: datetime, end: datetime) -> DataFrame:
+def _sending_by_account(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None, start: datetime, end: datetime
+) -> DataFrame:
     """Invoices per account, month and way of sending, with the account's person where known."""
     by_account = (
         live_invoices(spark, source_dir)
@@ -185,17 +182,21 @@ def _sending_by_account(spark: SparkSession, source_dir: str, start: datetime, e
         .groupBy("account_id", month_start("invoice_date").alias("month_start"), sent_method().alias("method"))
         .count()
     )
-    identifiers = Export.open(spark, source_dir).identifiers()
+    identifiers = Export.open(spark, source_dir, warehouse_dir).identifiers()
     persons = identifiers.select("account_id", F.col("user_id").alias("platform_user_id"))
     return lookup(by_account, persons, "account_id")
 
 
 def sent_method_by_month(
-    spark: SparkSession, source_dir: str, start: datetime = HISTORY_START, end: datetime = AS_OF
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    start: datetime = HISTORY_START,
+    end: datetime = AS_OF,
 ) -> DataFrame:
     """Show which share of each month's invoices went out by email, by hand or without a trace."""
     return (
-        _sending_by_account(spark, source_dir, start, end)
+        _sending_by_account(spark, source_dir, warehouse_dir, start, end)
         .fillna({"method": "None"})
         .groupBy("month_start", "method")
         .agg(F.sum("count").alias("invoices"), F.count_distinct("platform_user_id").alias("persons"))
@@ -205,11 +206,15 @@ def sent_method_by_month(
 
 
 def sent_invoices_per_person(
-    spark: SparkSession, source_dir: str, start: datetime = HISTORY_START, end: datetime = AS_OF
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    start: datetime = HISTORY_START,
+    end: datetime = AS_OF,
 ) -> DataFrame:
     """Count the invoices that each person sent per month, over all their accounts and on every platform."""
     return (
-        _sending_by_account(spark, source_dir, start, end)
+        _sending_by_account(spark, source_dir, warehouse_dir, start, end)
         .dropna(subset=["method", "platform_user_id"])
         .groupBy("platform_user_id", "month_start")
         .agg(F.sum("count").alias("sent"), F.count_distinct("account_id").alias("accounts"))

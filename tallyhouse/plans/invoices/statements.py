@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import TOTAL, list_total
-from tallyhouse.plans.documents.collections import Export
+from tallyhouse.plans.documents.export import Export
 from tallyhouse.plans.invoices.current import is_paid, live_invoices, with_currency
 from tallyhouse.sources.delimited import read_csv, write_csv
 from tallyhouse.sources.warehouse import Warehouse
@@ -34,7 +34,8 @@ def statement_rows(invoices: DataFrame) -> DataFrame:
 
 def invoice_csv_export(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Deliver all accounts' statements as CSV, one folder per scope, and return what the files hold."""
-    rows = statement_rows(with_currency(live_invoices(spark, source_dir), Export.open(spark, source_dir)))
+    export = Export.open(spark, source_dir, warehouse_dir)
+    rows = statement_rows(with_currency(live_invoices(spark, source_dir), export))
     in_order = rows.orderBy("scope", "account_id", "invoice_date", "invoice_id")
     warehouse = Warehouse(spark, warehouse_dir)
     path = warehouse.deliver("invoice_statements", lambda path: write_csv(in_order, path, folder_per="scope"))

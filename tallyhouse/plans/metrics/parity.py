@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.clock import AS_OF
 from tallyhouse.operators.parity import Comparison
-from tallyhouse.plans.documents.collections import Export
+from tallyhouse.plans.documents.export import Export
 from tallyhouse.plans.invoices.current import live_invoices
 from tallyhouse.plans.metrics.measures import invoicing, live_store_inputs
 from tallyhouse.plans.metrics.refresh import LIVE_STORE_METRICS
@@ -24,7 +24,7 @@ def metrics_parity_gate(
     ``clean_streak`` counts the consecutive runs in which every metric passed.
     """
     live = live_store_inputs(live_invoices(spark, source_dir))
-    exported = Export.open(spark, source_dir).invoices().select(*live.columns)
+    exported = Export.open(spark, source_dir, warehouse_dir).invoices().select(*live.columns)
     builds = stage_all(*(invoicing(invoices, as_of) for invoices in stage_all(exported, live)))
     comparison = Comparison(*builds, "account_id", LIVE_STORE_METRICS.names)
 

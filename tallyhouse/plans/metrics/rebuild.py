@@ -2,22 +2,23 @@
 
 import logging
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.clock import AS_OF
-from tallyhouse.plans.documents import loads
-from tallyhouse.plans.documents.collections import Export, mark_converted
+from tallyhouse.plans.documents.collections import mark_converted
+from tallyhouse.plans.documents.export import Export
 from tallyhouse.plans.metrics.measures import INVOICE_MEASURES, account_metrics, invoice_measures
 from tallyhouse.sources.scratch import concurrently, stage
-from tallyhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 
 def staged_invoices(export: Export) -> DataFrame:
     """The export's invoices, parsed once, with the columns that metrics read."""
-    return stage(export.invoices().drop("notes", "currency_code"))
+    loaded = export.stored("src_invoices")
+    return stage(export.invoices().drop("notes", "currency_code")) if loaded is None else loaded
 
 
 def metrics_of_export(export: Export, as_of: datetime, invoices: DataFrame | None = None) -> DataFrame:
@@ -34,10 +35,10 @@ def invoice_metrics_mart(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
     """Build the per-account mart of invoice volume, repeat business and estimate conversion."""
-    export, warehouse = Export.open(spark, source_dir), Warehouse(spark, warehouse_dir)
+    export = Export.open(spark, source_dir, warehouse_dir)
     invoices = staged_invoices(export)
     measures = invoice_measures(invoices, mark_converted(export.estimates(), invoices), as_of)
-    stored = loads.replace_from_export(warehouse, export, "mart_invoice_metrics", measures)
+    stored = export.store("mart_invoice_metrics", measures)
     return stored.select("account_id", *INVOICE_MEASURES)
 
 
@@ -49,19 +50,15 @@ def account_metrics_rebuild(
     The export is recorded with the last commit. So a stopped run is redone in full, and a run that finds
     its export and instant already recorded does nothing.
     """
-    export, warehouse = Export.open(spark, source_dir), Warehouse(spark, warehouse_dir)
-    target = warehouse.table("mart_account_metrics", cluster_by=["account_id"])
+    export = Export.open(spark, source_dir, warehouse_dir)
+    target = export.warehouse.table("mart_account_metrics", cluster_by=["account_id"])
     state = {"snapshot_id": export.snapshot_id, "as_of": as_of.isoformat()}
     if target.exists and (export.snapshot_id is None or target.state == state):
         log.info("account metrics are up to date with export %s", target.state["snapshot_id"])
         return target.read()
 
-    invoices, accounts, clients = concurrently(
-        spark,
-        lambda: loads.store_invoices(warehouse, export),
-        lambda: loads.store_accounts(warehouse, export),
-        lambda: loads.store_clients(warehouse, export),
-    )
-    measures = invoice_measures(invoices, loads.store_estimates(warehouse, export, invoices), as_of)
-    measures = loads.replace_from_export(warehouse, export, "mart_invoice_metrics", measures)
+    loads = [partial(export.load, name) for name in ("src_invoices", "src_accounts", "src_clients")]
+    invoices, accounts, clients = concurrently(spark, *loads)
+    measures = invoice_measures(invoices, export.load("src_estimates"), as_of)
+    measures = export.store("mart_invoice_metrics", measures)
     return target.replace(account_metrics(accounts, measures, clients, invoices, as_of), state)

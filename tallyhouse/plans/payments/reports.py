@@ -11,7 +11,8 @@ from tallyhouse.functions.logic import first_label, share_where
 from tallyhouse.functions.money import TOTAL, total
 from tallyhouse.functions.times import month_start
 from tallyhouse.operators.picks import first_per_key
-from tallyhouse.plans.documents.collections import Export
+from tallyhouse.plans.documents.export import Export
+from tallyhouse.plans.identity.dimensions import Identities
 from tallyhouse.plans.invoices.current import live_invoices
 from tallyhouse.plans.payments.orders import FAILED, INVOICE, SUCCEEDED, final_orders, succeeded_orders
 from tallyhouse.plans.payments.sync import web_transactions
@@ -39,14 +40,14 @@ def payment_monthly_report(spark: SparkSession, source_dir: str, start: datetime
     )
 
 
-def payments_per_person(spark: SparkSession, source_dir: str) -> DataFrame:
+def payments_per_person(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Total the card payments that each person collected across their accounts; unknown people under null."""
     by_account = (
         succeeded_orders(spark, source_dir)
         .groupBy("account_id", "currency")
         .agg(F.count("*").alias("orders"), total("amount").alias("paid"))
     )
-    persons = Export.open(spark, source_dir).identifiers().select("account_id", "user_id")
+    persons = Export.open(spark, source_dir, warehouse_dir).identifiers().select("account_id", "user_id")
     return (
         by_account.join(persons, "account_id", "left")
         .groupBy(F.col("user_id").alias("platform_user_id"), "currency")
@@ -88,7 +89,9 @@ def invoice_payment_match(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def web_net_revenue(spark: SparkSession, source_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def web_net_revenue(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, as_of: datetime = AS_OF
+) -> DataFrame:
     """Give each account's web subscription revenue net of refunds; unknown customers come under null."""
     is_charge = F.col("txn_type") == "charge"
     by_customer = (
@@ -102,8 +105,9 @@ def web_net_revenue(spark: SparkSession, source_dir: str, as_of: datetime = AS_O
             F.min(F.when(is_charge, F.col("created"))).alias("first_charge_at"),
         )
     )
+    identities = Identities.of(Export.open(spark, source_dir, warehouse_dir))
     accounts = (
-        resolved_subscriptions(spark, source_dir, as_of)
+        resolved_subscriptions(spark, source_dir, as_of, identities)
         .groupBy(F.col("subscriber_id").alias("customer_id"))
         .agg(F.min("account_id").alias("account_id"))
     )

@@ -10,13 +10,15 @@ from tallyhouse.functions.addresses import last_state_name
 from tallyhouse.functions.logic import ratio, share_where
 from tallyhouse.operators.quantiles import exact_quantiles
 from tallyhouse.operators.reshape import stacked
-from tallyhouse.plans.documents.collections import Export
+from tallyhouse.plans.documents.export import Export
 from tallyhouse.plans.pricing.lines import usable_lines
 from tallyhouse.plans.pricing.vocabulary import MINIMUM_LINES, WIDEST_SPREAD
 from tallyhouse.sources.scratch import stage
 
 
-def state_extraction_audit(spark: SparkSession, source_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def state_extraction_audit(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, as_of: datetime = AS_OF
+) -> DataFrame:
     """Show how many price lines have a location as ever looser readings of the address are admitted."""
     coded = F.isnotnull("state")
     named = coded | last_state_name("client_address").isNotNull()
@@ -26,7 +28,7 @@ def state_extraction_audit(spark: SparkSession, source_dir: str, as_of: datetime
         "state_name": named,
         "zip_alone": named | F.isnotnull("zip"),
     }
-    counts = usable_lines(Export.open(spark, source_dir), as_of).agg(
+    counts = usable_lines(Export.open(spark, source_dir, warehouse_dir), as_of).agg(
         F.count("*").alias("all_lines"), *(F.count_if(located).alias(name) for name, located in readings.items())
     )
     return counts.select(
@@ -37,9 +39,11 @@ def state_extraction_audit(spark: SparkSession, source_dir: str, as_of: datetime
     )
 
 
-def price_dispersion_audit(spark: SparkSession, source_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def price_dispersion_audit(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, as_of: datetime = AS_OF
+) -> DataFrame:
     """Compare the spread of prices within a name with that within a name and state, to see what the state adds."""
-    lines = usable_lines(Export.open(spark, source_dir), as_of).where(F.isnotnull("state"))
+    lines = usable_lines(Export.open(spark, source_dir, warehouse_dir), as_of).where(F.isnotnull("state"))
     areas = stacked([{"level": "name", "area": "anywhere"}, {"level": "name_state", "area": F.col("state")}])
     priced = stage(lines.select("name_norm", "state", "unit_price")).select("*", areas)
     quartiles = {"low": 0.25, "middle": 0.5, "high": 0.75}

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.clock import AS_OF
 from tallyhouse.functions.logic import share_where
 from tallyhouse.operators.quantiles import exact_quantiles
+from tallyhouse.plans.documents.export import Export
 from tallyhouse.plans.pricing.extract import current_training_rows, in_split
 from tallyhouse.sources.scratch import stage
 
@@ -46,9 +47,11 @@ def relative_error(prediction: str) -> Column:
     return F.abs(F.col(prediction) - F.col("unit_price")) / F.col("unit_price")
 
 
-def price_lookup_baseline(spark: SparkSession, source_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def price_lookup_baseline(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, as_of: datetime = AS_OF
+) -> DataFrame:
     """Measure the median lookup on held-out accounts, by split and slice. Any model has to beat this."""
-    rows = current_training_rows(spark, source_dir, as_of)
+    rows = current_training_rows(Export.open(spark, source_dir, warehouse_dir), as_of)
     asked = rows.where(~in_split("train")).select("split", "slice", "name_norm", "state", "unit_price")
     answered = stage(median_lookup(rows, asked).withColumn("error", relative_error("looked_up")))
 
@@ -64,14 +67,16 @@ def price_lookup_baseline(spark: SparkSession, source_dir: str, as_of: datetime
     return report.select(*cell, "lines", *sources, "mae", "mdape", "within_25")
 
 
-def price_interval_calibration(spark: SparkSession, source_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def price_interval_calibration(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, as_of: datetime = AS_OF
+) -> DataFrame:
     """Find the one correction that makes quartile ranges cover half of new accounts' prices, and test it.
 
     This is split conformal prediction (Romano, Patterson and Candes, 2019): a row's score is how far its
     log price lies outside its range, and the correction is the calibration rows' median score.
     """
-    rows = current_training_rows(spark, source_dir, as_of).where(F.col("slice") != "suppressed")
-    rows = rows.select("split", "slice", "name_norm", "log_price")
+    rows = current_training_rows(Export.open(spark, source_dir, warehouse_dir), as_of)
+    rows = rows.where(F.col("slice") != "suppressed").select("split", "slice", "name_norm", "log_price")
     known, asked = rows.where(in_split("train")), rows.where(~in_split("train"))
     ranged = lookup_with_backoff(known, asked, ["name_norm"], "log_price", {"low": 0.25, "high": 0.75})
     scored = stage(ranged.select("split", "slice", F.expr("greatest(low - log_price, log_price - high) AS score")))

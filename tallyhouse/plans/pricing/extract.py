@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.clock import AS_OF
 from tallyhouse.functions.ids import percent_bucket
 from tallyhouse.functions.logic import first_label
-from tallyhouse.plans.documents.collections import Export
+from tallyhouse.plans.documents.export import Export
 from tallyhouse.plans.pricing.lines import price_line_items, usable_lines
 from tallyhouse.plans.pricing.vocabulary import vocabulary
 from tallyhouse.session import prepare
@@ -58,9 +58,9 @@ def training_rows(lines: DataFrame, names: DataFrame) -> DataFrame:
     )
 
 
-def current_training_rows(spark: SparkSession, source_dir: str, as_of: datetime) -> DataFrame:
+def current_training_rows(export: Export, as_of: datetime) -> DataFrame:
     """The rows that an extract would hold now, for measurements that need no frozen copy."""
-    lines = stage(usable_lines(Export.open(spark, source_dir), as_of).drop("client_address", "zip"))
+    lines = stage(usable_lines(export, as_of).drop("client_address", "zip"))
     return training_rows(lines, stage(vocabulary(lines)))
 
 

@@ -11,7 +11,7 @@ from tallyhouse.functions.ids import percent_bucket
 from tallyhouse.functions.logic import first_label, ratio, share_where
 from tallyhouse.operators.quantiles import exact_quantiles
 from tallyhouse.operators.reshape import literal_rows
-from tallyhouse.plans.documents.collections import Export
+from tallyhouse.plans.documents.export import Export
 from tallyhouse.plans.pricing.lines import usable_lines
 from tallyhouse.sources.scratch import stage
 
@@ -68,11 +68,12 @@ def range_check(prices: DataFrame, price: str, ranges: Mapping[str, tuple[float,
 def price_range_check(
     spark: SparkSession,
     source_dir: str,
+    warehouse_dir: str | None = None,
     as_of: datetime = AS_OF,
     ranges: Mapping[str, tuple[float, float]] = MARKET_RANGES,
 ) -> DataFrame:
     """Check typical prices against outside market ranges, and against the known order of states."""
-    return range_check(usable_lines(Export.open(spark, source_dir), as_of), "unit_price", ranges)
+    return range_check(usable_lines(Export.open(spark, source_dir, warehouse_dir), as_of), "unit_price", ranges)
 
 
 def zip_encodings(lines: DataFrame) -> DataFrame:
@@ -105,7 +106,9 @@ def zip_encodings(lines: DataFrame) -> DataFrame:
     )
 
 
-def price_geo_encoding(spark: SparkSession, source_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def price_geo_encoding(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, as_of: datetime = AS_OF
+) -> DataFrame:
     """Encode ZIP codes by price level as a model input, without leaking an account's own prices into it."""
-    lines = usable_lines(Export.open(spark, source_dir), as_of)
+    lines = usable_lines(Export.open(spark, source_dir, warehouse_dir), as_of)
     return zip_encodings(stage(lines.select("account_id", "zip", "unit_price")))

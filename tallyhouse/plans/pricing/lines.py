@@ -17,14 +17,14 @@ from tallyhouse.functions.times import within
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.picks import first_per_key
 from tallyhouse.operators.reshape import stacked
-from tallyhouse.plans.documents.collections import Export, line_items
-from tallyhouse.plans.documents.loads import replace_from_export
-from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.plans.documents.collections import line_items
+from tallyhouse.plans.documents.export import Export
 
 # Invoice dates outside this range are typing mistakes.
 EARLIEST_DATE = utc("2018-01-01")
 POSTDATING_ALLOWED = timedelta(days=30)
 
+PRICE_LINES = "src_price_line_items"
 NAME_FREQUENCIES = (10, 100, 1000)
 _CLIENT = ["account_id", "client_key"]
 
@@ -65,7 +65,7 @@ def price_filters(as_of: datetime) -> dict[str, Column]:
     }
 
 
-def usable_lines(export: Export, as_of: datetime) -> DataFrame:
+def _filtered_lines(export: Export, as_of: datetime) -> DataFrame:
     usable = located_lines(export).where(reduce(and_, price_filters(as_of).values()))
     return usable.select(
         "invoice_id",
@@ -81,16 +81,23 @@ def usable_lines(export: Export, as_of: datetime) -> DataFrame:
     )
 
 
+def usable_lines(export: Export, as_of: datetime) -> DataFrame:
+    """The lines that pass all filters, from the stored table if that is up to date."""
+    stored = export.stored(PRICE_LINES, as_of=as_of.isoformat())
+    return _filtered_lines(export, as_of) if stored is None else stored
+
+
 def price_line_items(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
     """Rebuild the cleaned price source: dollar lines with their client's address, state and ZIP code."""
-    export, warehouse = Export.open(spark, source_dir), Warehouse(spark, warehouse_dir)
-    lines = usable_lines(export, as_of)
-    return replace_from_export(warehouse, export, "src_price_line_items", lines, month_of="invoice_date")
+    export = Export.open(spark, source_dir, warehouse_dir)
+    return export.store(PRICE_LINES, _filtered_lines(export, as_of), month_of="invoice_date", as_of=as_of.isoformat())
 
 
-def price_coverage_funnel(spark: SparkSession, source_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def price_coverage_funnel(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, as_of: datetime = AS_OF
+) -> DataFrame:
     """Audit how many lines and names survive each filter, and how much the frequent names cover. One pass."""
     filters = {"all": F.lit(True)} | price_filters(as_of) | {"has_state": F.isnotnull("state")}
     surviving = zip(filters, accumulate(filters.values(), and_), strict=True)
@@ -100,7 +107,7 @@ def price_coverage_funnel(spark: SparkSession, source_dir: str, as_of: datetime
     }
     steps = [*filters, *frequent]
     totals = (
-        located_lines(Export.open(spark, source_dir))
+        located_lines(Export.open(spark, source_dir, warehouse_dir))
         .groupBy("name_norm")
         .agg(*(F.count_if(condition).alias(step) for step, condition in surviving))
         .withColumns(frequent)

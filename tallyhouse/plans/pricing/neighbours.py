@@ -9,7 +9,7 @@ from tallyhouse.clock import AS_OF
 from tallyhouse.functions.logic import first_label
 from tallyhouse.operators.trigram_search import similar_entries
 from tallyhouse.operators.vector_search import NeighbourSearch
-from tallyhouse.plans.documents.collections import Export
+from tallyhouse.plans.documents.export import Export
 from tallyhouse.plans.pricing.lines import usable_lines
 from tallyhouse.plans.pricing.vocabulary import vocabulary
 from tallyhouse.sources.raw import read_raw
@@ -44,9 +44,12 @@ def neighbour_prices(unfamiliar: DataFrame, names: DataFrame) -> DataFrame:
     return unfamiliar.join(suggestions, "name_norm", "left").fillna({"neighbours": 0}).withColumn("route", route)
 
 
-def price_neighbour_fallback(spark: SparkSession, source_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def price_neighbour_fallback(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, as_of: datetime = AS_OF
+) -> DataFrame:
     """Price every name outside the vocabulary from its neighbours, and say whether to trust that or the model."""
-    lines = stage(usable_lines(Export.open(spark, source_dir), as_of).select("account_id", "name_norm", "unit_price"))
+    export = Export.open(spark, source_dir, warehouse_dir)
+    lines = stage(usable_lines(export, as_of).select("account_id", "name_norm", "unit_price"))
     names = stage(vocabulary(lines))
     return neighbour_prices(stage(lines.select("name_norm").distinct().join(names, "name_norm", "left_anti")), names)
 

@@ -8,12 +8,10 @@ from pyspark.sql import functions as F
 from tallyhouse.clock import AS_OF
 from tallyhouse.operators.ordered import numbered
 from tallyhouse.operators.quantiles import exact_quantiles
-from tallyhouse.plans.documents.collections import Export
-from tallyhouse.plans.documents.loads import replace_from_export
+from tallyhouse.plans.documents.export import Export
 from tallyhouse.plans.pricing.lines import usable_lines
 from tallyhouse.sources.delimited import write_json_lines
 from tallyhouse.sources.scratch import stage
-from tallyhouse.sources.warehouse import Warehouse
 
 MINIMUM_LINES = 30
 MINIMUM_ACCOUNTS = 10
@@ -44,8 +42,8 @@ def price_name_vocabulary(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
     """Rebuild the vocabulary, flagging names too vague to price, and deliver it as JSON for the apps."""
-    export, warehouse = Export.open(spark, source_dir), Warehouse(spark, warehouse_dir)
+    export = Export.open(spark, source_dir, warehouse_dir)
     lines = stage(usable_lines(export, as_of).select("account_id", "name_norm", "unit_price"))
-    names = replace_from_export(warehouse, export, "dim_price_names", vocabulary(lines))
-    warehouse.deliver("price_vocabulary", lambda path: write_json_lines(names, path))
+    names = export.store("dim_price_names", vocabulary(lines))
+    export.warehouse.deliver("price_vocabulary", lambda path: write_json_lines(names, path))
     return names

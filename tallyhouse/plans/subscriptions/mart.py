@@ -1,7 +1,6 @@
 """Subscriptions resolved to the accounts and people behind them."""
 
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +10,8 @@ from tallyhouse.functions.billing import product_type, tier_priority
 from tallyhouse.functions.ids import spellings
 from tallyhouse.functions.logic import first_label, share_where
 from tallyhouse.operators.joins import lookup
-from tallyhouse.plans.documents.collections import Export
+from tallyhouse.operators.reshape import union_all
+from tallyhouse.plans.documents.export import Export
 from tallyhouse.plans.identity.bridges import platform_links, with_canonical_link
 from tallyhouse.plans.identity.dimensions import Identities
 from tallyhouse.plans.subscriptions.catalogue import catalogue
@@ -66,7 +66,7 @@ def subscriber_directory(identities: Identities) -> DataFrame:
         ),
     ]
     best = (
-        reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), leads)
+        union_all(leads)
         .where(F.isnotnull("subscriber_id"))
         .groupBy("subscriber_id")
         .agg(*(F.min(lead).alias(lead) for lead in ("identified", "owned", "linked")))
@@ -89,11 +89,8 @@ def resolve_subscribers(subscriptions: DataFrame, directory: DataFrame) -> DataF
     return typed.withColumn("tier_priority", tier_priority("product_type"))
 
 
-def resolved_subscriptions(
-    spark: SparkSession, source_dir: str, as_of: datetime, identities: Identities | None = None
-) -> DataFrame:
+def resolved_subscriptions(spark: SparkSession, source_dir: str, as_of: datetime, identities: Identities) -> DataFrame:
     """The subscription mart with all underlying facts, for jobs that only read it."""
-    identities = identities or Identities.of(Export.open(spark, source_dir))
     states = states_at(billing_events(spark, source_dir), as_of)
     return resolve_subscribers(states, subscriber_directory(identities))
 
@@ -106,7 +103,7 @@ def account_subscriptions_rebuild(
     products, identities = concurrently(
         spark,
         lambda: warehouse.table("mart_sku_catalogue").replace(catalogue(lifecycle_events(events, as_of))),
-        lambda: Identities.of(Export.open(spark, source_dir)),
+        lambda: Identities.of(Export.open(spark, source_dir, warehouse_dir)),
     )
     mart = resolve_subscribers(states_at(events, as_of, products), subscriber_directory(identities))
     table = warehouse.table("mart_account_subscriptions", cluster_by=["account_id"])

@@ -2,15 +2,15 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallyhouse.clock import AS_OF, midnight
+from tallyhouse.clock import AS_OF, MONTH_FIRST_DAY, midnight
 from tallyhouse.functions.billing import duration_days
 from tallyhouse.functions.logic import differs, first_label
 from tallyhouse.operators.history import History, valid_on
 from tallyhouse.operators.joins import lookup
-from tallyhouse.plans.documents.collections import Export
+from tallyhouse.plans.documents.export import Export
 from tallyhouse.plans.identity.dimensions import Identities
 from tallyhouse.plans.subscriptions import states
 from tallyhouse.plans.subscriptions.catalogue import is_listed, sales
@@ -20,9 +20,8 @@ from tallyhouse.plans.subscriptions.states import SUBSCRIPTION_KEY
 from tallyhouse.sources.scratch import stage
 from tallyhouse.sources.warehouse import Warehouse
 
-FIRST_DAY = date(2026, 6, 1)
-MID_MONTH = date(2026, 6, 15)
-LAST_DAY = AS_OF.date()
+FIRST_DAY, LAST_DAY = MONTH_FIRST_DAY, AS_OF.date()
+MID_MONTH = FIRST_DAY.replace(day=15)
 
 SUBSCRIPTION_HISTORY = History(
     "mart_subscription_periods",
@@ -45,7 +44,7 @@ def _first_run_after(moment: str, first_day: date) -> Column:
     return F.greatest(F.date_add(F.to_date(moment), 1), F.lit(first_day))
 
 
-def _last_day_unchanged(by_day: Window, last_day: date) -> Column:
+def _last_day_unchanged(by_day: WindowSpec, last_day: date) -> Column:
     return F.coalesce(F.date_sub(F.lead("day").over(by_day), 1), F.lit(last_day))
 
 
@@ -111,7 +110,7 @@ def subscription_periods(
     An empty history is backfilled from ``first_day`` in one pass; a stored one takes each missing day.
     """
     events = billing_events(spark, source_dir)
-    directory = stage(subscriber_directory(Identities.of(Export.open(spark, source_dir))))
+    directory = stage(subscriber_directory(Identities.of(Export.open(spark, source_dir, warehouse_dir))))
     table = SUBSCRIPTION_HISTORY.table(Warehouse(spark, warehouse_dir))
     eve = last_day - timedelta(days=1)
     if "day" not in table.state and first_day <= eve:
@@ -144,18 +143,27 @@ def plan_changes(periods: DataFrame) -> DataFrame:
 
 
 def subscription_plan_changes(
-    spark: SparkSession, source_dir: str, first_day: date = FIRST_DAY, last_day: date = LAST_DAY
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    first_day: date = FIRST_DAY,
+    last_day: date = LAST_DAY,
 ) -> DataFrame:
     """List when each subscription started on a plan, moved up or moved down."""
-    directory = subscriber_directory(Identities.of(Export.open(spark, source_dir)))
+    directory = subscriber_directory(Identities.of(Export.open(spark, source_dir, warehouse_dir)))
     return plan_changes(backfill_periods(billing_events(spark, source_dir), directory, first_day, last_day))
 
 
 def subscribers_on_day(
-    spark: SparkSession, source_dir: str, day: date = MID_MONTH, first_day: date = FIRST_DAY, last_day: date = LAST_DAY
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    day: date = MID_MONTH,
+    first_day: date = FIRST_DAY,
+    last_day: date = LAST_DAY,
 ) -> DataFrame:
     """Look up in the history who was subscribed to what on a past day, and until when that stayed so."""
-    directory = subscriber_directory(Identities.of(Export.open(spark, source_dir)))
+    directory = subscriber_directory(Identities.of(Export.open(spark, source_dir, warehouse_dir)))
     periods = backfill_periods(billing_events(spark, source_dir), directory, first_day, last_day)
     return periods.where(valid_on(day) & F.col("is_active")).select(
         "platform_user_id", *SUBSCRIPTION_KEY, "product_type", "status", "auto_renew", "valid_from", "valid_to"

@@ -9,14 +9,12 @@ from tallyhouse.clock import AS_OF
 from tallyhouse.functions.ids import spellings
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.picks import earliest, first_per_key
-from tallyhouse.plans.documents.collections import Export
-from tallyhouse.plans.documents.loads import replace_from_export
+from tallyhouse.plans.documents.export import Export
 from tallyhouse.plans.identity.bridges import account_roles, owned_accounts, platform_links
 from tallyhouse.plans.identity.dimensions import Identities
 from tallyhouse.plans.subscriptions.mart import resolved_subscriptions
 from tallyhouse.plans.subscriptions.states import SUBSCRIPTION_KEY
 from tallyhouse.sources.scratch import stage
-from tallyhouse.sources.warehouse import Warehouse
 
 _PLAN_DETAILS = [
     "product_id",
@@ -73,9 +71,9 @@ def account_current_plan(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
     """Rebuild the table of each account's primary plan. One subscription may cover several accounts."""
-    export = Export.open(spark, source_dir)
+    export = Export.open(spark, source_dir, warehouse_dir)
     plans = current_plans(spark, source_dir, export, as_of)
-    return replace_from_export(Warehouse(spark, warehouse_dir), export, "mart_account_current_plan", plans)
+    return export.store("mart_account_current_plan", plans)
 
 
 def _primary_precedence() -> list[Column]:
@@ -86,11 +84,14 @@ def _primary_precedence() -> list[Column]:
     return [~active, -tier, deciding_time.isNull(), -F.unix_micros(deciding_time)]
 
 
-def user_primary_plan(spark: SparkSession, source_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def user_primary_plan(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, as_of: datetime = AS_OF
+) -> DataFrame:
     """Pick each person's primary subscription by tier, as the app does, and flag people who pay twice."""
+    identities = Identities.of(Export.open(spark, source_dir, warehouse_dir))
     details = F.struct("app_name", "original_transaction_id", "product_type", "status", "expires_at")
     return (
-        resolved_subscriptions(spark, source_dir, as_of)
+        resolved_subscriptions(spark, source_dir, as_of, identities)
         .where(F.isnotnull("platform_user_id"))
         .groupBy("platform_user_id")
         .agg(

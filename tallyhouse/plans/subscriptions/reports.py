@@ -12,7 +12,7 @@ from tallyhouse.functions.money import total
 from tallyhouse.functions.times import month_start, month_starts, within
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.quantiles import exact_quantiles
-from tallyhouse.plans.documents.collections import Export
+from tallyhouse.plans.documents.export import Export
 from tallyhouse.plans.identity.dimensions import EventResolver, Identities
 from tallyhouse.plans.subscriptions.catalogue import catalogue
 from tallyhouse.plans.subscriptions.events import PAID, billing_events, named
@@ -79,10 +79,13 @@ def subscription_monthly_trend(
     return trend.fillna(0, ["active_subs", "new_subs"])
 
 
-def recurring_revenue(spark: SparkSession, source_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def recurring_revenue(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, as_of: datetime = AS_OF
+) -> DataFrame:
     """Report monthly recurring revenue at list prices, and the people who pay it, by app and plan."""
     prices = catalogue(billing_events(spark, source_dir)).select("app_name", "product_id", "sub_price")
-    active = resolved_subscriptions(spark, source_dir, as_of).where("is_active")
+    identities = Identities.of(Export.open(spark, source_dir, warehouse_dir))
+    active = resolved_subscriptions(spark, source_dir, as_of, identities).where("is_active")
     paying = F.col("status") == "active"
     priced = F.isnotnull("sub_price") & is_true(F.col("sub_length_days") > 0)
     monthly = F.try_divide(F.col("sub_price").cast("double") * UNIT_DAYS["m"], "sub_length_days")
@@ -99,9 +102,11 @@ def recurring_revenue(spark: SparkSession, source_dir: str, as_of: datetime = AS
     )
 
 
-def paying_base_by_plan(spark: SparkSession, source_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def paying_base_by_plan(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, as_of: datetime = AS_OF
+) -> DataFrame:
     """Size each plan's active base three ways, which are easily confused: subscriptions, people and accounts."""
-    identities = Identities.of(Export.open(spark, source_dir))
+    identities = Identities.of(Export.open(spark, source_dir, warehouse_dir))
     subscriptions = plan_candidates(resolved_subscriptions(spark, source_dir, as_of, identities))
     sold = (
         subscriptions.where("is_active")
@@ -112,7 +117,9 @@ def paying_base_by_plan(spark: SparkSession, source_dir: str, as_of: datetime =
     return sold.join(covered.agg(F.count("*").alias("accounts")), "product_type", "left").fillna(0)
 
 
-def subscriber_lifetime_value(spark: SparkSession, source_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def subscriber_lifetime_value(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, as_of: datetime = AS_OF
+) -> DataFrame:
     """Total what each person has paid for subscriptions in all stores, and how many days that bought."""
     by_subscriber = (
         billing_events(spark, source_dir)
@@ -127,7 +134,7 @@ def subscriber_lifetime_value(spark: SparkSession, source_dir: str, as_of: datet
             F.min("event_time").alias("first_paid_at"),
         )
     )
-    directory = subscriber_directory(Identities.of(Export.open(spark, source_dir)))
+    directory = subscriber_directory(Identities.of(Export.open(spark, source_dir, warehouse_dir)))
     return (
         by_subscriber.join(directory, "subscriber_id", "left")
         .groupBy("platform_user_id")
@@ -140,13 +147,15 @@ def subscriber_lifetime_value(spark: SparkSession, source_dir: str, as_of: datet
     )
 
 
-def dormant_payers(spark: SparkSession, source_dir: str, as_of: datetime = AS_OF, days: int = 30) -> DataFrame:
+def dormant_payers(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, as_of: datetime = AS_OF, days: int = 30
+) -> DataFrame:
     """Find subscribers who keep paying without using the app.
 
     Not every platform is tracked, so silence alone proves nothing: only someone whose renewals do show up
     among the events is called dormant.
     """
-    identities = Identities.of(Export.open(spark, source_dir))
+    identities = Identities.of(Export.open(spark, source_dir, warehouse_dir))
     active = resolved_subscriptions(spark, source_dir, as_of, identities).where("is_active")
     payers = active.select("platform_user_id").dropna().distinct()
     by_actor = (

@@ -2,19 +2,18 @@
 
 from collections.abc import Sequence
 from datetime import date, datetime
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.clock import AS_OF, midnight, utc
+from tallyhouse.clock import AS_OF, MONTH_FIRST_DAY, midnight
 from tallyhouse.functions.json_text import json_property
 from tallyhouse.functions.logic import first_label, ratio, share_within
 from tallyhouse.functions.times import HOUR, MINUTE, SECOND, elapsed, time_slice, week_start, within
 from tallyhouse.operators.ordered import with_previous
 from tallyhouse.operators.picks import latest
 from tallyhouse.operators.quantiles import exact_quantiles
-from tallyhouse.operators.reshape import stacked
+from tallyhouse.operators.reshape import stacked, union_all
 from tallyhouse.plans.usage.events import CREATE_INVOICE, SEND_INVOICE, app_events, each_once
 from tallyhouse.sources.raw import read_raw
 from tallyhouse.sources.scratch import stage
@@ -24,7 +23,7 @@ SESSION_GAP = 30 * MINUTE
 
 # The Mondays on which the weekly charts begin and, exclusively, end.
 FIRST_WEEK, END_WEEK = date(2026, 3, 16), date(2026, 6, 29)
-MONTH_START = utc("2026-06-01")
+MONTH_START = midnight(MONTH_FIRST_DAY)
 
 
 def step_funnel(spark: SparkSession, source_dir: str, steps: Sequence[str] = FUNNEL_STEPS) -> DataFrame:
@@ -42,7 +41,7 @@ def step_funnel(spark: SparkSession, source_dir: str, steps: Sequence[str] = FUN
         )
         arrivals.append(stage(reached.withColumn("step_no", F.lit(step_no))))
 
-    line, everyone = ["source_project", "step_no"], reduce(DataFrame.unionByName, arrivals)
+    line, everyone = ["source_project", "step_no"], union_all(arrivals)
     each_step = stacked({"step_no": step_no, "step": step} for step_no, step in enumerate(steps, start=1))
     from_previous = ratio("users", F.lag("users").over(Window.partitionBy("source_project").orderBy("step_no")))
     projects = arrivals[0].select("source_project").distinct()

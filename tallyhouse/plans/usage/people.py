@@ -8,12 +8,12 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.clock import AS_OF, midnight
+from tallyhouse.clock import AS_OF, MONTH_FIRST_DAY, MONTH_LAST_DAY, midnight
 from tallyhouse.functions.json_text import json_property
 from tallyhouse.functions.logic import ratio
 from tallyhouse.functions.times import month_start, week_start, within
 from tallyhouse.operators.picks import first_per_key
-from tallyhouse.plans.documents.collections import Export
+from tallyhouse.plans.documents.export import Export
 from tallyhouse.plans.identity.dimensions import EventResolver, Identities
 from tallyhouse.plans.subscriptions.events import billing_events
 from tallyhouse.plans.subscriptions.mart import subscriber_directory
@@ -21,7 +21,6 @@ from tallyhouse.plans.subscriptions.periods import backfill_periods
 from tallyhouse.plans.usage.events import MAIL_SERVER, SEND_INVOICE, each_once, newest_events, recent_events
 from tallyhouse.sources.raw import read_raw
 
-FIRST_DAY, LAST_DAY = date(2026, 6, 1), date(2026, 6, 30)
 _ACTOR = ["user_id", "account_id"]
 
 
@@ -37,7 +36,7 @@ def events_per_person(events: DataFrame, resolver: EventResolver, *keys: str) ->
     return by_person.agg(F.sum("events").alias("events"), F.sum("sends").alias("sends"))
 
 
-def send_channel_report(spark: SparkSession, source_dir: str) -> DataFrame:
+def send_channel_report(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Count invoice sends, senders and first-ever sends per day, by email and by the device's share sheet."""
     sends = read_raw(spark, source_dir, "product_events").where(F.col("event_type") == SEND_INVOICE)
     by_mail = json_property("event_properties", "application") == MAIL_SERVER
@@ -47,7 +46,7 @@ def send_channel_report(spark: SparkSession, source_dir: str) -> DataFrame:
         .agg(F.count("*").alias("sends"), F.min(F.struct("event_time", "insert_id")).alias("first"))
     )
     by_person = (
-        EventResolver.open(spark, source_dir)
+        EventResolver.open(spark, source_dir, warehouse_dir)
         .resolve(by_actor)
         .groupBy("platform_user_id", "event_day", "channel")
         .agg(F.sum("sends").alias("sends"), F.min("first").alias("first"))
@@ -65,10 +64,10 @@ def send_channel_report(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def monthly_active_senders(spark: SparkSession, source_dir: str) -> DataFrame:
+def monthly_active_senders(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Count each month's active people and senders, and estimate typical sends, which have a heavy tail."""
     events = read_raw(spark, source_dir, "product_events").withColumn("month_start", month_start("event_time"))
-    persons = events_per_person(events, EventResolver.open(spark, source_dir), "month_start")
+    persons = events_per_person(events, EventResolver.open(spark, source_dir, warehouse_dir), "month_start")
     sends = F.nullifzero("sends")
     typical = F.percentile_approx(sends, [0.5, 0.9], accuracy=10_000)
     return (
@@ -85,21 +84,27 @@ def monthly_active_senders(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def weekly_event_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+def weekly_event_counts(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Count every type of event, and the people behind it, per week: the basic segmentation chart."""
     events = read_raw(spark, source_dir, "product_events").withColumn("week_start", week_start("event_time"))
     return (
-        events_per_person(events, EventResolver.open(spark, source_dir), "week_start", "event_type")
+        events_per_person(events, EventResolver.open(spark, source_dir, warehouse_dir), "week_start", "event_type")
         .groupBy("week_start", "event_type")
         .agg(F.sum("events").alias("events"), F.count("platform_user_id").alias("persons"))
     )
 
 
 def latest_events_per_master(
-    spark: SparkSession, source_dir: str, as_of: datetime = AS_OF, days: int = 90, limit: int = 50
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    as_of: datetime = AS_OF,
+    days: int = 90,
+    limit: int = 50,
 ) -> DataFrame:
     """Keep each master user's newest events, across all their devices and accounts, at hand for support."""
-    resolved = EventResolver.open(spark, source_dir).resolve(recent_events(spark, source_dir, as_of, days))
+    resolver = EventResolver.open(spark, source_dir, warehouse_dir)
+    resolved = resolver.resolve(recent_events(spark, source_dir, as_of, days))
     return newest_events(resolved, "master_user_id", limit, "account_id_full")
 
 
@@ -112,10 +117,14 @@ def daily_plans(periods: DataFrame, last_day: date) -> DataFrame:
 
 
 def usage_by_plan(
-    spark: SparkSession, source_dir: str, first_day: date = FIRST_DAY, last_day: date = LAST_DAY
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    first_day: date = MONTH_FIRST_DAY,
+    last_day: date = MONTH_LAST_DAY,
 ) -> DataFrame:
     """Attribute every product event to the plan that its person held on that day."""
-    identities = Identities.of(Export.open(spark, source_dir))
+    identities = Identities.of(Export.open(spark, source_dir, warehouse_dir))
     periods = backfill_periods(billing_events(spark, source_dir), subscriber_directory(identities), first_day, last_day)
     events = (
         read_raw(spark, source_dir, "product_events")

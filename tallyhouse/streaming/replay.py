@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from tallyhouse.sources.paths import Journal, StoragePath
 from tallyhouse.sources.warehouse import Warehouse
 
 _IDLE_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+_STARTING = Lock()
 
 
 @dataclass(frozen=True)
@@ -80,10 +82,11 @@ class Replay:
     def _drain(self, writer: DataStreamWriter) -> None:
         # No job here emits anything when only the watermark moves, so the extra batch for that is wasted.
         settings = self.folder.spark.conf
-        before = settings.get(_IDLE_BATCHES)
-        settings.set(_IDLE_BATCHES, "false")
-        try:
-            query = writer.trigger(availableNow=True).start()
-        finally:
-            settings.set(_IDLE_BATCHES, before)
+        with _STARTING:
+            before = settings.get(_IDLE_BATCHES)
+            settings.set(_IDLE_BATCHES, "false")
+            try:
+                query = writer.trigger(availableNow=True).start()
+            finally:
+                settings.set(_IDLE_BATCHES, before)
         query.awaitTermination()

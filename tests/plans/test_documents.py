@@ -2,7 +2,7 @@ import pytest
 
 from tallyhouse import jobs
 from tallyhouse.clock import utc
-from tallyhouse.plans.documents.collections import Export
+from tallyhouse.plans.documents.export import Export
 from tests.documents import export_lines, wrapped_date
 from tests.support import physical_plan, rows_of, tuples, write_sources
 
@@ -58,6 +58,16 @@ def test_intake_quarantines_rejected_lines(spark, tmp_path, warehouse):
     ]
 
 
+def test_tables_loaded_from_the_same_export_are_read_instead_of_its_lines(spark, tmp_path, warehouse):
+    lines = export_lines("1", accounts=[{"_id": "old"}]) + export_lines("2", accounts=[{"_id": "new"}])
+    source = write_sources(tmp_path, snapshot_lines=lines)
+    for loaded_export, parses in (("1", True), ("2", False)):
+        jobs.load_accounts(spark, source, warehouse.root.uri, loaded_export)
+        accounts = Export.open(spark, source, warehouse.root.uri).accounts()
+        assert ("from_json" in physical_plan(accounts)) == parses
+        assert tuples(accounts, "account_id") == [("new",)]
+
+
 def test_export_and_collection_filters_reach_the_scan(spark, awkward_dir):
     session = spark.newSession()
     session.conf.set("spark.sql.maxMetadataStringLength", "1000")
