@@ -82,7 +82,7 @@ def append_new(table: Table, rows: DataFrame, keys: Sequence[str], state: dict |
 
     Rows that share a key must be copies of each other, and so fall into the same partition.
     """
-    table.create_if_absent(rows.schema)
+    table.create_if_absent(rows.schema).compact()
     touched = partitions_of(rows, table) if table.partition_by and table.folders else None
     unseen = rows.distinct().join(table.read(touched), list(keys), "left_anti")
     table.write(unseen.select(*rows.columns), state=state)

@@ -1,8 +1,10 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder."""
 
 import tempfile
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import partial
 from uuid import uuid4
 
@@ -12,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.sources.paths import StoragePath
 
 _OWN_FOLDER = f"tallyhouse-{uuid4().hex}"
+_step_folder: ContextVar[StoragePath | None] = ContextVar("step_folder", default=None)
 
 
 def _own_folder(spark: SparkSession) -> StoragePath:
@@ -27,13 +30,29 @@ def _own_folder(spark: SparkSession) -> StoragePath:
 
 def scratch_folder(spark: SparkSession, label: str) -> StoragePath:
     """A new, unused path inside the folder that this process keeps under ``spark.checkpoint.dir``."""
-    return _own_folder(spark).unique_child(f"{label}-")
+    return (_step_folder.get() or _own_folder(spark)).unique_child(f"{label}-")
+
+
+def _remove(own: StoragePath) -> None:
+    file_system, path = own.hadoop()
+    file_system.delete(path, True)
 
 
 def release_scratch(spark: SparkSession) -> None:
     """Remove the scratch folder that this process made. DataFrames that read from it stop working."""
-    file_system, path = _own_folder(spark).hadoop()
-    file_system.delete(path, True)
+    _remove(_own_folder(spark))
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove what this thread stages inside the block when it ends, so that endless loops leave nothing behind."""
+    folder = scratch_folder(spark, "step")
+    token = _step_folder.set(folder)
+    try:
+        yield
+    finally:
+        _step_folder.reset(token)
+        _remove(folder)
 
 
 def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:

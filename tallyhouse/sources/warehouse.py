@@ -81,6 +81,11 @@ class Table:
         self.write(rows, self.folders, state)
         return self.read()
 
+    def compact(self, most_folders: int = 50) -> None:
+        """Rewrite the partitions that appends have scattered over too many folders. The rows stay the same."""
+        if scattered := [value for value, folders in self.folders.items() if len(folders) > most_folders]:
+            self.write(self.read(scattered), replacing=scattered)
+
     def expire(self, before: str) -> None:
         """Drop the partitions whose value sorts before ``before``, without reading or writing rows."""
         kept = {value: paths for value, paths in self.folders.items() if value >= before}

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.clock import AS_OF, from_micros, utc
 from tallyhouse.functions.times import month_label
-from tallyhouse.operators.merge import high_watermark, overlay, upsert
+from tallyhouse.operators.merge import high_watermark, upsert
 from tallyhouse.plans.subscriptions import states
 from tallyhouse.plans.subscriptions.events import typed_events
 from tallyhouse.plans.subscriptions.states import DEFAULT_TRIAL_DAYS, SUBSCRIPTION_KEY
@@ -24,12 +24,12 @@ ORDERS = "stream_payment_orders"
 def advance_clock(table: Table, now: datetime, changed: DataFrame | None = None, state: dict | None = None) -> None:
     """Lapse the stored subscriptions whose period has run out by ``now``, and upsert the ``changed`` ones.
 
-    Only the partition of active subscriptions is searched for lapses, and the clock never goes back.
+    The clock never goes back. The table is partitioned by expiry, so long-ended subscriptions are not rewritten.
     """
     now = max(now, utc(table.state.get("clock", now.isoformat())))
-    due = table.read(["true"]).where(F.col("expires_at") < now)
+    due = table.read().where(F.col("is_active") & (F.col("expires_at") < now))
     if changed is not None:
-        due = overlay(due, changed, SUBSCRIPTION_KEY)
+        due = due.join(changed, SUBSCRIPTION_KEY, "left_anti").select(*changed.columns).unionByName(changed)
     upsert(table, states.with_status(due, now), SUBSCRIPTION_KEY, state={"clock": now.isoformat()} | (state or {}))
 
 
@@ -41,7 +41,8 @@ def follow_subscriptions(billing: DataFrame, warehouse: Warehouse, until: dateti
     """
     facts = states.combine_facts(states.event_facts(states.lifecycle_events(typed_events(billing), until)))
     subscriptions = states.describe(facts).withColumn("expires_at", states.expiry(F.lit(DEFAULT_TRIAL_DAYS)))
-    table = warehouse.table(SUBSCRIPTIONS, partition_by="is_active")
+    subscriptions = subscriptions.withColumn("expiry_quarter", month_label(F.trunc("expires_at", "quarter")))
+    table = warehouse.table(SUBSCRIPTIONS, partition_by="expiry_quarter")
     table.create_if_absent(states.with_status(subscriptions, F.col("last_event_at")).schema)
 
     def step(changed: DataFrame, state: dict) -> None:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tallyhouse.functions.times import month_label
 from tallyhouse.plans.experiments.events import ATTRIBUTION_WINDOW, SHOWN, TRIAL_STARTED, account_events
 from tallyhouse.sources.raw import read_raw
 from tallyhouse.sources.warehouse import Warehouse
@@ -46,7 +47,8 @@ def follow_conversions(trial_events: DataFrame, proposal_events: DataFrame, ware
     """
     trials = account_events(trial_events, TRIAL_STARTED, entry_path="entry_path")
     showings = account_events(proposal_events, SHOWN, offer="recommended_offer")
-    log, pairs = warehouse.table("stream_proposal_events", partition_by="event_day"), warehouse.table(CONVERSIONS)
+    log = warehouse.table("stream_proposal_events", partition_by="event_day")
+    pairs = warehouse.table(CONVERSIONS, partition_by="trial_month")
 
     def step(batch: DataFrame, state: dict) -> None:
         fresh = first_arrivals(log, batch.withColumn("batch", F.lit(state["batch"])), state)
@@ -58,7 +60,9 @@ def follow_conversions(trial_events: DataFrame, proposal_events: DataFrame, ware
         ]
         known = log.read(nearby)
         waiting = known.where(F.col("batch") < state["batch"])
-        pairs.write(attributed_pairs(fresh, known).unionByName(attributed_pairs(waiting, fresh)), state=state)
+        completed = attributed_pairs(fresh, known).unionByName(attributed_pairs(waiting, fresh))
+        pairs.compact()
+        pairs.write(completed.withColumn("trial_month", month_label("trial_time")), state=state)
 
     return table_writer(trials.unionByName(showings, allowMissingColumns=True), pairs, step)
 
@@ -69,4 +73,4 @@ def stream_exposure_conversions(spark: SparkSession, source_dir: str, warehouse_
     events = read_raw(spark, source_dir, "product_events").where(F.col("event_type").isin(TRIAL_STARTED, SHOWN))
     replay = Replay(events, "upload_time", warehouse, CONVERSIONS)
     replay.run(lambda: follow_conversions(replay.stream(), replay.stream(), warehouse))
-    return warehouse.table(CONVERSIONS).read()
+    return warehouse.table(CONVERSIONS).read().drop("trial_month")

@@ -6,10 +6,12 @@ freed, and a row later than that would be lost. Without it all state is kept and
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from datetime import timedelta
 from itertools import pairwise
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -45,11 +47,18 @@ def _is_probe() -> Column:
     return F.coalesce("route", F.lit("")).isin(PROBE_ROUTES)
 
 
+def _without_local_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield batch.take(pc.index_in(pc.unique(batch["log_id"]), batch["log_id"]))
+
+
 def _requests(logs: DataFrame, lateness: timedelta | None) -> DataFrame:
     """Each request once. A redelivery has its original's time, so its id need only be kept until the watermark."""
     requests = logs.where(F.isnotnull("status_code") & F.col("container").endswith("-api"))
     needed = requests.select("log_id", "ts", "container", "route", "status_code", "elapsed_ms")
-    return _watermarked(needed, lateness).dropDuplicates(["log_id", "ts"])
+    # A stream is not deduplicated before the shuffle, so a flood of one row's copies would all reach one task.
+    thinned = needed.mapInArrow(_without_local_copies, needed.schema)
+    return _watermarked(thinned, lateness).dropDuplicates(["log_id", "ts"])
 
 
 def _timed_requests(logs: DataFrame, lateness: timedelta | None) -> DataFrame:

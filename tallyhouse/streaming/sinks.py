@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.operators.merge import append_new
-from tallyhouse.sources.scratch import stage
+from tallyhouse.sources.scratch import short_lived_scratch, stage
 from tallyhouse.sources.warehouse import Table
 
 # Takes a micro-batch and the state that it must commit together with its changes to the target.
@@ -20,13 +20,15 @@ def table_writer(stream: DataFrame, target: Table, step: Step, output_mode: str
     After a stop Spark delivers the last batch again. The target remembers the last batch that it committed,
     so a finished one is skipped and an unfinished one is redone.
     """
+    spark = target.folder.spark
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if output_mode == "update":
-            # An aggregate saves its state while its output is read, which must happen exactly once per batch.
-            batch = stage(batch, target.folder.spark)
-        if batch_id > target.state.get("batch", -1):
-            step(batch, {"batch": batch_id})
+        with short_lived_scratch(spark):
+            if output_mode == "update":
+                # An aggregate saves its state while its output is read, which must happen exactly once per batch.
+                batch = stage(batch, spark)
+            if batch_id > target.state.get("batch", -1):
+                step(batch, {"batch": batch_id})
 
     checkpoint = target.folder / "_checkpoint"
     return stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint.uri).foreachBatch(apply)

@@ -4,7 +4,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.sources.scratch import concurrently, stage
+from tallyhouse.sources.scratch import concurrently, short_lived_scratch, stage
 from tests.support import frame, tuples
 
 
@@ -43,6 +43,14 @@ def test_column_added_later_is_null_in_older_rows(spark, table):
     assert tuples(table.read(), "n", "note") == [(1, None), (2, None), (3, "new")]
 
 
+def test_compaction_gathers_only_scattered_partitions(spark, table):
+    table.write(frame(spark, "month string, n int", [("2026-01", 10)]))
+    before, untouched = tuples(table.read()), table.folders["2026-02"]
+    table.compact(most_folders=1)
+    assert tuples(table.read()) == before
+    assert len(table.folders["2026-01"]) == 1 and table.folders["2026-02"] == untouched
+
+
 def test_expiry_drops_partitions_but_deletes_no_file(table):
     table.expire(before="2026-02")
     assert tuples(table.read()) == [("2026-02", 2)]
@@ -81,6 +89,14 @@ def test_staged_rows_lie_in_the_shared_checkpoint_folder(spark):
     assert files and all(urlparse(file).path.startswith(urlparse(shared).path) for file in files)
 
 
+def test_short_lived_scratch_removes_only_what_was_staged_inside(spark):
+    lasting = stage(spark.range(3))
+    with short_lived_scratch(spark):
+        passing = [Path(urlparse(file).path) for file in stage(lasting).inputFiles()]
+        assert all(file.exists() for file in passing)
+    assert not any(file.exists() for file in passing) and lasting.count() == 3
+
+
 def test_failure_of_a_concurrent_step_is_raised(spark):
     assert concurrently(spark, lambda: 1, lambda: 2) == [1, 2]
     with pytest.raises(ZeroDivisionError):
