@@ -28,6 +28,7 @@ def _add_options(parser: argparse.ArgumentParser, job: Callable) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One sub-command per job, described by its docstring."""
     parser = argparse.ArgumentParser(prog="tallyhouse", description="Run one warehouse job.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name in jobs.__all__:
@@ -41,6 +42,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run the named job, write or show its result, and remove the intermediate files."""
     options = vars(build_parser().parse_args(argv))
     name, output = options.pop("job"), options.pop("output")
     logging.basicConfig(format="%(message)s")

@@ -28,4 +28,5 @@ def self_contained(statement: str) -> str:
 
 
 def expected_sql(name: str) -> str:
+    """The self-contained statement of what the job of that name returns."""
     return self_contained(statements()[name])

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions import ColumnOrName, as_column
 from tallyhouse.functions.logic import decode, first_label
 
-# Days per unit letter of a duration. A month counts 31, so that no paid period is cut short.
+# Days per unit letter of a duration. A month always counts 31.
 UNIT_DAYS = {"d": 1, "w": 7, "m": 31, "y": 365}
 
 # Billing periods that some product ids spell out, with their days.
@@ -29,13 +29,16 @@ def duration_days(duration: ColumnOrName) -> Column:
 
 
 def days_in_product_id(product_id: ColumnOrName) -> Column:
+    """The days of the billing period that the id spells out; null if it names none."""
     return first_label({days: as_column(product_id).contains(word) for word, days in PERIOD_DAYS.items()})
 
 
 def product_type(product_id: ColumnOrName) -> Column:
+    """The highest plan that the id names, in any case."""
     lowered = F.lower(product_id)
     return first_label({plan: lowered.contains(plan) for plan in TIER_PRIORITY}, "unknown")
 
 
 def tier_priority(plan: ColumnOrName) -> Column:
+    """A plan's rank; 0 for an unknown one."""
     return decode(plan, TIER_PRIORITY, 0)

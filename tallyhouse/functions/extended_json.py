@@ -29,5 +29,6 @@ def instant(field: ColumnOrName) -> Column:
 
 
 def flag(field: ColumnOrName) -> Column:
+    """True or false; any other value, such as 1, is unreadable."""
     text = as_column(field)
     return F.when(text.isin("true", "false"), text == "true")

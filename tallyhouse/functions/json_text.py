@@ -28,6 +28,7 @@ def scan_object(text: ColumnOrName, schema: str) -> Column:
 
 
 def is_well_formed(scan: str) -> Column:
+    """Whether ``scan_object`` read its text to the end without an error."""
     return F.isnotnull(f"{scan}.ended") & F.isnull(f"{scan}.error")
 
 

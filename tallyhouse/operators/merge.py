@@ -14,7 +14,7 @@ from tallyhouse.sources.warehouse import Table
 
 
 def partitions_of(rows: DataFrame, table: Table) -> list[str]:
-    """The table's partitions into which ``rows`` fall."""
+    """The table's partitions into which ``rows`` fall. These are days or longer periods, and so few."""
     values = rows.select(table.partition_by).distinct().select(F.col(table.partition_by).cast("string"))
     return [value for (value,) in values.collect()]
 

@@ -1,6 +1,6 @@
 """Exact quantiles of groups of any size."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from operator import or_
 from typing import Literal
@@ -14,6 +14,26 @@ def _band(value: Column) -> Column:
     return F.floor(F.signum(value) * F.log1p(F.abs(value) * 1e6) * 512)
 
 
+def _bands_holding(positions: Iterable[Column], counts: DataFrame) -> DataFrame:
+    """The bands around the positions, with the count ``_below`` them and their group's ``_last`` position."""
+    whole_group, below, size = Window.partitionBy("_group"), F.col("_below"), F.col("_size")
+    return (
+        counts.groupBy("_group", "_band")
+        .agg(F.sum("_count").alias("_size"))
+        .withColumn("_below", F.sum(size).over(whole_group.orderBy("_band")) - size)
+        .withColumn("_last", F.sum(size).over(whole_group) - 1)
+        .where(reduce(or_, ((F.ceil(place) >= below) & (F.floor(place) < below + size) for place in positions)))
+    )
+
+
+def _value_at(position: Column, between: str) -> Column:
+    """Aggregate: the value at a position, given the count ``_through`` each value."""
+    lower = F.min(F.when(F.col("_through") > F.floor(position), F.col("_value")))
+    higher = F.min(F.when(F.col("_through") > F.ceil(position), F.col("_value")))
+    linear = lower + (higher - lower) * F.min(position - F.floor(position))
+    return {"linear": linear, "lower": lower, "higher": higher}[between]
+
+
 def exact_quantiles(
     rows: DataFrame,
     keys: Sequence[str],
@@ -41,34 +61,12 @@ def exact_quantiles(
         .select(group.alias("_group"), _band(F.col("_value")).alias("_band"), "_value", "_count")
     )
 
-    whole_group = Window.partitionBy("_group")
-    histogram = counts.groupBy("_group", "_band").agg(F.sum("_count").alias("_size"))
-    histogram = histogram.withColumns(
-        {
-            "_below": F.sum("_size").over(whole_group.orderBy("_band")) - F.col("_size"),
-            "_last": F.sum("_size").over(whole_group) - 1,
-        }
-    )
     positions = {name: F.col("_last") * float(fraction) for name, fraction in fractions.items()}
-    holds_position = [
-        (F.ceil(position) >= F.col("_below")) & (F.floor(position) < F.col("_below") + F.col("_size"))
-        for position in positions.values()
-    ]
-    wanted = histogram.where(reduce(or_, holds_position))
-
+    near = counts.join(_bands_holding(positions.values(), counts), ["_group", "_band"]).repartition("_group")
     in_band = Window.partitionBy("_group", "_band").orderBy("_value")
-    near = counts.join(wanted, ["_group", "_band"]).repartition("_group")
     ranked = near.withColumn("_through", F.col("_below") + F.sum("_count").over(in_band))
 
-    def value_at(position: Column) -> Column:
-        lower, higher = (
-            F.min(F.when(F.col("_through") > place, F.col("_value")))
-            for place in (F.floor(position), F.ceil(position))
-        )
-        linear = lower + (higher - lower) * F.min(position - F.floor(position))
-        return {"linear": linear, "lower": lower, "higher": higher}[between]
-
-    figures = {name: value_at(position) for name, position in positions.items()}
+    figures = {name: _value_at(position, between) for name, position in positions.items()}
     if count:
         figures[count] = F.min("_last") + 1
     found = ranked.groupBy("_group").agg(*(figure.alias(name) for name, figure in figures.items()))

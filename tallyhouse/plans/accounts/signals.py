@@ -99,22 +99,22 @@ def activation_milestones(
     return progress.withColumns({"missing_step": first_label(missed), "activated": ~missed["send"]})
 
 
+def _invoicing_trend(invoices: DataFrame, as_of: datetime) -> DataFrame:
+    month_ago, two_months_ago = as_of - VOLUME_WINDOW, as_of - 2 * VOLUME_WINDOW
+    return invoices.groupBy("account_id").agg(
+        F.count("*").alias("lifetime_invoices"),
+        F.count_if(within("invoice_date", month_ago, as_of)).alias("invoices_30d"),
+        F.count_if(within("invoice_date", two_months_ago, month_ago)).alias("invoices_prev_30d"),
+        F.avg(payment_delay()).alias("avg_payment_delay"),
+    )
+
+
 def churn_expansion_features(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
     """Rebuild the features of every account with a plan that bear on churn, upgrades and a wrong choice of plan."""
     export = Export.open(spark, source_dir, warehouse_dir)
-    month_ago, two_months_ago = as_of - VOLUME_WINDOW, as_of - 2 * VOLUME_WINDOW
-    invoicing = (
-        live_invoices(spark, source_dir)
-        .groupBy("account_id")
-        .agg(
-            F.count("*").alias("lifetime_invoices"),
-            F.count_if(within("invoice_date", month_ago, as_of)).alias("invoices_30d"),
-            F.count_if(within("invoice_date", two_months_ago, month_ago)).alias("invoices_prev_30d"),
-            F.avg(payment_delay()).alias("avg_payment_delay"),
-        )
-    )
+    invoicing = _invoicing_trend(live_invoices(spark, source_dir), as_of)
     jobs = live_jobs(spark, source_dir).where(within("created_time", as_of - ACTIVITY_WINDOW, as_of))
 
     active, busy = F.col("is_active"), F.col("invoices_30d") >= BUSY_MONTH_INVOICES

@@ -19,6 +19,7 @@ VOTERS = {"vote_a": "model_a", "vote_b": "model_b", "vote_c": "model_c"}
 
 
 def human_labels(verdicts: DataFrame) -> DataFrame:
+    """Each account's newest human verdict, valid or not."""
     return latest_verdicts(verdicts, HUMAN).select("account_id", "industry", *FLAGS, "dims")
 
 

@@ -23,7 +23,7 @@ def quota_sample(verdicts: DataFrame, size: int, quota: int) -> DataFrame:
     """Up to ``size`` hard, unlabelled accounts: ``quota`` from each industry, then the hardest of the rest.
 
     Equally hard accounts are ordered by a hash, which is arbitrary but the same on every run. The route
-    trades, which have the most labels already, get their turn last.
+    trades get their turn last, so that they never crowd out the others.
     """
     labelled = verdicts.where(F.col("judge") == HUMAN).select("account_id").distinct()
     pool = (

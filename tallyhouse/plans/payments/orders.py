@@ -28,4 +28,5 @@ def final_orders(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def succeeded_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The orders whose newest state is a successful payment."""
     return final_orders(spark, source_dir).where(F.col("status") == SUCCEEDED)

@@ -44,6 +44,7 @@ def median_lookup(rows: DataFrame, asked: DataFrame) -> DataFrame:
 
 
 def relative_error(prediction: str) -> Column:
+    """How far a prediction is off, as a share of the real price."""
     return F.abs(F.col(prediction) - F.col("unit_price")) / F.col("unit_price")
 
 

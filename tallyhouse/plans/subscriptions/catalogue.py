@@ -45,8 +45,8 @@ def is_listed(has_regular_price: Column) -> Column:
 def catalogue(events: DataFrame) -> DataFrame:
     """Length, trial and list prices of each app's products.
 
-    Store prices vary by country, so the commonest one is the list price. Web prices vary by coupon, so
-    there it is the highest.
+    Store prices vary by country, so the commonest one is the list price. On the web, where only
+    discounts vary it, it is the highest.
     """
     price_point = ["app_name", "product_id", "regular_price", "intro_price"]
     durations = ["subscription_duration", "trial_duration"]

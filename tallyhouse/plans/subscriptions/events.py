@@ -15,6 +15,7 @@ PRODUCT_CHANGED = "renew_product_changed"
 
 
 def named(*names: str) -> Column:
+    """Whether an event is of one of these kinds."""
     return F.col("event_name").isin(*names)
 
 
@@ -39,4 +40,5 @@ def typed_events(raw: DataFrame) -> DataFrame:
 
 
 def billing_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All typed billing events. They have no id, so repeated rows stay."""
     return typed_events(read_raw(spark, source_dir, "billing_events"))

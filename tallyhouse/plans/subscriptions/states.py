@@ -54,6 +54,7 @@ def lifecycle_events(events: DataFrame, as_of: datetime | None) -> DataFrame:
 
 
 def has_key() -> Column:
+    """Whether an event says which subscription it belongs to."""
     return F.isnotnull("subscriber_id") & F.isnotnull("original_transaction_id")
 
 
@@ -85,6 +86,7 @@ def event_facts(events: DataFrame) -> DataFrame:
 
 
 def combine_facts(facts: DataFrame, *extra_keys: Column) -> DataFrame:
+    """Fold rows of facts into one per subscription, and per ``extra_keys`` if given."""
     combined = [combine(name).alias(name) for name, combine in COMBINE_FACTS.items()]
     # This aggregate sorts, which is much faster when the first key tells most rows apart.
     return facts.groupBy("subscriber_id", "original_transaction_id", "app_name", *extra_keys).agg(*combined)

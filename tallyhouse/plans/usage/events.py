@@ -34,6 +34,7 @@ def app_events(events: DataFrame) -> DataFrame:
 
 
 def document_sends(events: DataFrame) -> DataFrame:
+    """The events that send an invoice or an estimate."""
     return events.where(F.col("event_type").isin(SEND_INVOICE, SEND_ESTIMATE))
 
 
@@ -68,6 +69,7 @@ def all_events_union(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def recent_events(spark: SparkSession, source_dir: str, as_of: datetime, days: int) -> DataFrame:
+    """The events from so many days before ``as_of`` on."""
     return read_raw(spark, source_dir, "product_events").where(F.col("event_time") >= as_of - timedelta(days=days))
 
 

@@ -15,6 +15,8 @@ from tallyhouse.sources.raw import SCHEMAS
 
 @dataclass(frozen=True)
 class EventExports:
+    """The folder in which the exports lie."""
+
     root: StoragePath
 
     def write(self, events: DataFrame) -> None:

@@ -19,7 +19,7 @@ from tallyhouse.streaming.sinks import table_writer
 
 DECISIONS = "stream_email_decisions"
 
-# Emails allowed per 24 hours. Web accounts are free to create, and so are trusted less.
+# Emails allowed per 24 hours, from the web and from anywhere else.
 WEB_LIMIT, APP_LIMIT = 20, 100
 
 
@@ -66,6 +66,7 @@ def follow_email_limit(events: DataFrame, warehouse: Warehouse) -> DataStreamWri
 
 
 def email_decisions(warehouse: Warehouse) -> DataFrame:
+    """The stored decisions, under the column names of the events."""
     decisions = warehouse.table(DECISIONS).read()
     names = {
         "id": "insert_id", "key": "account_id", "time": "event_time", "allowance": "send_limit", "used": "sent_24h"
