@@ -117,10 +117,8 @@ class EventResolver:
         )
         person_order = ["person.platform_user_id", F.asc_nulls_last("person.master_user_id")]
         return cls(
-            *stage_all(
-                first_per_key(accounts, ["account_short"], ["account_id_full"]),
-                first_per_key(persons, ["user_short"], person_order),
-            )
+            first_per_key(accounts, ["account_short"], ["account_id_full"]),
+            first_per_key(persons, ["user_short"], person_order),
         )
 
     @classmethod
@@ -136,7 +134,7 @@ class EventResolver:
         keyed = events.withColumns(
             {"account_short": F.coalesce("account_id", "user_id"), "user_short": short_id("user_id")}
         )
-        matched = keyed.join(self.accounts, "account_short", "left").join(self.persons, "user_short", "left")
+        matched = lookup(lookup(keyed, self.accounts, "account_short"), self.persons, "user_short")
         resolved = matched.withColumn("person", F.coalesce("person", "account_person"))
         return resolved.select(*events.columns, "account_id_full", "person.*")
 
@@ -168,17 +166,22 @@ def events_resolved(spark: SparkSession, source_dir: str, warehouse_dir: str | N
     Reports which share of the events resolves, since every person-level figure is short by the rest.
     """
     events = read_raw(spark, source_dir, "product_events")
-    events = events.select("insert_id", "event_time", "event_type", "user_id", "account_id")
-    resolver = EventResolver.open(spark, source_dir, warehouse_dir)
-
-    by_actor = events.drop("event_time", "event_type").distinct().groupBy("user_id", "account_id").count()
-    shares = resolver.resolve(by_actor).agg(
+    # Each pair of ids is resolved once, so the events themselves need a single join. Inside a struct, nulls match.
+    actor = F.struct("user_id", "account_id").alias("actor")
+    by_actor = events.select("insert_id", "user_id", "account_id").distinct().groupBy("user_id", "account_id").count()
+    actors = stage(EventResolver.open(spark, source_dir, warehouse_dir).resolve(by_actor))
+    shares = actors.agg(
         F.sum("count").alias("events"),
         ratio(sum_where(F.isnotnull("platform_user_id"), "count"), F.sum("count")).alias("person_share"),
         ratio(sum_where(F.isnotnull("account_id_full"), "count"), F.sum("count")).alias("account_share"),
     )
     Warehouse(spark, warehouse_dir).report("events_resolved", shares.first().asDict())
 
-    view = resolver.resolve(events.distinct()).drop("user_id", "account_id")
+    view = (
+        events.select("insert_id", "event_time", "event_type", actor)
+        .distinct()
+        .join(actors.select(actor, "account_id_full", "platform_user_id", "master_user_id"), "actor", "left")
+        .drop("actor")
+    )
     view.createOrReplaceTempView("v_events_resolved")
     return view

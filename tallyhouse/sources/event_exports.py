@@ -38,4 +38,4 @@ class EventExports:
         if not paths:
             return spark.createDataFrame([], schema)
         reader = spark.read.schema(schema).option("basePath", self.root.uri)
-        return reader.json(paths, mode="FAILFAST").drop("upload_day")
+        return reader.json(paths, mode="FAILFAST").drop("upload_day").fillna({"source_project": ""})

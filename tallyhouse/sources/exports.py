@@ -21,7 +21,7 @@ def write_export_folders(lines: DataFrame, path: str) -> None:
     # Like a line break, a tab is white space between JSON tokens and illegal inside a string.
     text = lines.withColumn("raw_line", F.regexp_replace("raw_line", r"[\r\n]", "\t"))
     is_marker = F.col("collection_name") == MARKER
-    for part in (text.where(~is_marker).hint("rebalance"), text.where(is_marker)):
+    for part in (text.where(~is_marker), text.where(is_marker)):
         writer = part.write.mode("append").partitionBy("snapshot_id", "collection_name")
         writer.option("maxRecordsPerFile", LINES_PER_FILE).text(path, compression="gzip")
 

@@ -45,10 +45,12 @@ def test_worksheet_is_rebuilt_from_a_given_id_list(spark, tmp_path, warehouse):
     assert tuples(warehouse.table("review_ids_not_found").read(), "account_id") == [("gone",)]
 
 
-def test_tuning_reports_true_figures_and_improves_within_its_bounds(spark, data_dir, warehouse):
-    source = str(data_dir / "sf0.1")
+@pytest.mark.parametrize("awkward", [False, True], ids=["sample", "awkward"])
+def test_tuning_reports_true_figures_and_improves_within_its_bounds(spark, data_dir, awkward_dir, warehouse, awkward):
+    source = awkward_dir if awkward else str(data_dir / "sf0.1")
     examples = run_sql(source, EXAMPLES_SQL)
     train, holdout = ([row for row in examples if (row["bucket"] < 80) == side] for side in (True, False))
+    folds = [[row for row in train if row["bucket"] % 5 == fold] for fold in range(5)]
 
     def f1(parameters, rows):
         *weights, weak, strong = parameters
@@ -59,7 +61,7 @@ def test_tuning_reports_true_figures_and_improves_within_its_bounds(spark, data_
     variants = {row["variant"]: row for row in rows_of(jobs.fit_weight_tuning(spark, source, warehouse.root.uri))}
     for row in variants.values():
         parameters = row["parameters"]
-        by_fold = [f1(parameters, [one for one in train if one["bucket"] % 5 == fold]) for fold in range(5)]
+        by_fold = [f1(parameters, fold) for fold in folds if fold]
         assert row["objective"] == pytest.approx(np.mean(by_fold) - 0.05 * np.sum((parameters - CURRENT) ** 2))
         assert (row["train_f1"], row["holdout_f1"]) == pytest.approx((f1(parameters, train), f1(parameters, holdout)))
         assert (row["train_examples"], row["holdout_examples"]) == (len(train), len(holdout))

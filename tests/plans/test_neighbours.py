@@ -19,8 +19,9 @@ def test_embedding_neighbours_equal_brute_force(spark, data_dir):
     assert [similarity for *_, similarity in found] == pytest.approx(list(truth.values()))
 
 
-def test_recommendations_follow_the_most_similar_accounts(spark, data_dir):
-    source = str(data_dir / "sf0.01")
+@pytest.mark.parametrize("awkward", [False, True], ids=["sample", "awkward"])
+def test_recommendations_follow_the_most_similar_accounts(spark, data_dir, awkward_dir, awkward):
+    source = awkward_dir if awkward else str(data_dir / "sf0.01")
     metrics = pd.DataFrame(run_sql(source, "FROM account_metrics_rebuild")).set_index("account_id")
     measures = metrics[INVOICE_MEASURES].astype(float)
     vectors = ((measures - measures.mean()) / measures.std(ddof=0)).fillna(0).T.to_dict("list")

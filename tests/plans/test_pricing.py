@@ -36,6 +36,15 @@ def test_model_beats_the_lookup_on_unseen_accounts_with_honest_ranges(spark, sou
     assert 0.45 <= answered.eval("p25 <= unit_price <= p75").mean() <= 0.55
 
 
+def test_awkward_rows_get_ordered_ranges_that_depend_only_on_their_inputs(spark, awkward_dir):
+    inputs = pd.DataFrame(run_sql(awkward_dir, "FROM price_training_extract WHERE split = 'test'"))
+    predicted = inputs.merge(pd.DataFrame(rows_of(jobs.price_model_training(spark, awkward_dir))))
+    assert len(predicted) == len(inputs)
+    answered = predicted[predicted["slice"] != "suppressed"]
+    assert len(answered) and answered.eval("0 < p25 <= p50 <= p75 < inf").all()
+    assert (answered.groupby(["name_norm", "state", "month_no"])["p50"].nunique() == 1).all()
+
+
 def test_test_prices_never_reach_the_model(spark, trained, warehouse):
     extract, blind = Extract(trained, "one"), PriceModel.of_run(warehouse, "blind")
     spoiled = {name: F.when(in_split("test"), 9.0).otherwise(F.col(name)) for name in ("unit_price", "log_price")}
