@@ -34,7 +34,7 @@ class History:
     tracked: Sequence[str]
 
     def table(self, warehouse: Warehouse) -> Table:
-        return warehouse.table(self.name, partition_by="closed_month")
+        return warehouse.table(self.name, partition_by="closed_month", rebalance=False)
 
     def create_if_absent(self, table: Table, snapshot: DataFrame) -> None:
         """Start an empty history for snapshots of this shape."""

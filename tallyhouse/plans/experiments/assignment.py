@@ -38,6 +38,6 @@ def experiment_cohort_assignment(
         "tier",
         is_true(is_treated & F.col("tier").isin("strong", "weak")).alias("show_proposal"),
     )
-    table = export.warehouse.table("experiment_assignments", partition_by="experiment")
+    table = export.warehouse.table("experiment_assignments", partition_by="experiment", rebalance=False)
     table.write(assignments, replacing=[experiment])
     return table.read([experiment]).drop("experiment")

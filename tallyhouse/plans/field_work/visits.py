@@ -59,7 +59,7 @@ def agreement_visit_generation(
     the first and replaces the second, and no visit can be added twice.
     """
     agreements = active_agreements(spark, source_dir)
-    plan = Warehouse(spark, warehouse_dir).table("agreement_visit_plan", partition_by="entry")
+    plan = Warehouse(spark, warehouse_dir).table("agreement_visit_plan", partition_by="entry", rebalance=False)
     reached = agreements.select("job_id", F.greatest("planned_through", F.lit(horizon)).alias("cursor"))
     if plan.exists:
         stored = plan.read(["cursor"]).select("job_id", "cursor")

@@ -18,6 +18,7 @@ from tallyhouse.sources.warehouse import Warehouse
 
 FEED_START = utc("2025-07-01")
 _FEED_ORDER = ["modified_time", "invoice_id"]
+_PAGE = ["account_id", "page_no"]
 
 
 def paginate(changes: DataFrame, page_size: int) -> DataFrame:
@@ -63,9 +64,8 @@ def invoice_change_feed(
     unread = invoices.join(cursors.read(), "account_id", "left").where(~is_true(position <= F.col("cursor")))
     changes = stage(unread.drop("cursor"))
     run_no = str(cursors.version)
-    pages = warehouse.table(
-        "invoice_feed_pages", partition_by="run_no", cluster_by=["account_id", "page_no", "position"]
-    )
-    pages.write(paginate(changes, page_size).withColumn("run_no", F.lit(run_no)), replacing=[run_no])
+    pages = warehouse.table("invoice_feed_pages", "run_no", cluster_by=[*_PAGE, "position"], rebalance=False)
+    paged = paginate(changes, page_size).repartition(*_PAGE)
+    pages.write(paged.withColumn("run_no", F.lit(run_no)), replacing=[run_no])
     upsert(cursors, changes.groupBy("account_id").agg(F.max(position).alias("cursor")), ["account_id"])
     return pages.read([run_no]).drop("run_no")

@@ -26,14 +26,22 @@ class Table:
 
     ``partition_by`` names a never-null column whose values, as text, identify partitions.
     ``cluster_by`` sorts the files so that filters on those columns skip row groups.
+    ``rebalance`` shuffles each write so that a small partition gets one file and a hot one many tasks;
+    turn it off where a write goes to only one or two partitions anyway.
     """
 
-    def __init__(self, folder: StoragePath, partition_by: str | None = None, cluster_by: Sequence[str] = ()):
+    def __init__(
+        self,
+        folder: StoragePath,
+        partition_by: str | None = None,
+        cluster_by: Sequence[str] = (),
+        rebalance: bool = True,
+    ):
         self.folder = folder
         self._journal = Journal(folder / "_journal")
         self.version, self._head = self._journal.latest()
         self.partition_by = partition_by or self._head.get("partition_by")
-        self._cluster_by = cluster_by
+        self._cluster_by, self._rebalance = cluster_by, rebalance
 
     @property
     def exists(self) -> bool:
@@ -106,9 +114,8 @@ class Table:
             clustered = rows.sortWithinPartitions(*self._cluster_by) if self._cluster_by else rows
             clustered.write.parquet(target.uri)
             return {_UNPARTITIONED: target.name}
-        # Rebalancing gives a small partition one file and spreads a hot one over many tasks.
-        clustered = rows.hint("rebalance", column).sortWithinPartitions(column, *self._cluster_by)
-        clustered.write.partitionBy(column).parquet(target.uri)
+        spread = rows.hint("rebalance", column) if self._rebalance else rows
+        spread.sortWithinPartitions(column, *self._cluster_by).write.partitionBy(column).parquet(target.uri)
         return {value: f"{target.name}/{path.name}" for value, path in target.partitions(column).items()}
 
     def _scan(self, folders: list[str]) -> DataFrame:
@@ -143,8 +150,11 @@ class Warehouse:
         self.spark = spark
         self.root = StoragePath(spark, root) if root else scratch_folder(spark, "warehouse")
 
-    def table(self, name: str, partition_by: str | None = None, cluster_by: Sequence[str] = ()) -> Table:
-        return Table(self.root / name, partition_by, cluster_by)
+    def table(
+        self, name: str, partition_by: str | None = None, cluster_by: Sequence[str] = (), rebalance: bool = True
+    ) -> Table:
+        """The table of that name as it is now; it need not exist yet."""
+        return Table(self.root / name, partition_by, cluster_by, rebalance)
 
     def deliver(self, name: str, write: Callable[[str], None]) -> str:
         """Have ``write`` fill a new folder with files for outside readers, and return its path."""

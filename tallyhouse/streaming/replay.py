@@ -46,6 +46,7 @@ class Replay:
         return record.read_json()
 
     def run(self, writer: Callable[[], DataStreamWriter]) -> None:
+        """Deliver everything outstanding to the job that ``writer`` builds on ``stream()``, and wait for it."""
         journal = Journal(self.folder / "_journal")
         _, earlier = journal.latest()
         if earlier:
@@ -57,11 +58,14 @@ class Replay:
     def _pack(self, earlier: dict) -> dict | None:
         """Write the rows not yet delivered into a new outbox, one folder per batch."""
         arrival = F.unix_micros(self.arrival)
-        rows = self.rows if earlier.get("through") is None else self.rows.where(arrival > earlier["through"])
-        fractions = [number / self.batches for number in range(1, self.batches + 1)]
-        bounds, through = rows.agg(F.percentile_approx(arrival, fractions, 100), F.max(arrival)).first()
+        delivered = earlier.get("rows", 0)
+        rows = self.rows.where(arrival > earlier["through"]) if delivered else self.rows
+        cuts = F.percentile_approx(arrival, [number / self.batches for number in range(1, self.batches + 1)], 100)
+        bounds, through, count = rows.agg(cuts, F.max(arrival), F.count("*")).first()
+        if delivered and delivered + count < self.rows.count():
+            raise ValueError("rows were added with arrival times already replayed; replay into a new warehouse")
         outbox = self.folder.unique_child("outbox-")
-        if through is not None:
+        if count:
             batch = sum(((arrival > bound).cast("int") for bound in bounds[:-1]), F.lit(0))
             rows.withColumn("batch", batch).write.partitionBy("batch").parquet(outbox.uri)
         elif earlier:
@@ -69,7 +73,7 @@ class Replay:
         else:
             # One empty batch lets the job create its tables.
             rows.write.parquet((outbox / "batch=0").uri)
-        return {"outbox": outbox.name, "through": through}
+        return {"outbox": outbox.name, "through": through, "rows": delivered + count}
 
     def _deliver(self, outbox: str, writer: Callable[[], DataStreamWriter]) -> None:
         waiting = (self.folder / outbox).partitions("batch")

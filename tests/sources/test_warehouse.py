@@ -1,10 +1,11 @@
 from pathlib import Path
+from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.sources.scratch import concurrently, short_lived_scratch, stage
+from tallyhouse.sources.scratch import concurrently, scratch_folder, short_lived_scratch, stage
 from tests.support import frame, tuples
 
 
@@ -89,6 +90,12 @@ def test_staged_rows_lie_in_the_shared_checkpoint_folder(spark):
     assert files and all(urlparse(file).path.startswith(urlparse(shared).path) for file in files)
 
 
+def test_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(SimpleNamespace(sparkContext=context, conf={}), "stage")
+
+
 def test_short_lived_scratch_removes_only_what_was_staged_inside(spark):
     lasting = stage(spark.range(3))
     with short_lived_scratch(spark):

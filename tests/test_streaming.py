@@ -153,3 +153,11 @@ def test_later_replay_adds_what_has_arrived_since_and_refuses_to_lose_rows(spark
     logs.append(request("4", at(days=-1), received_at=at(hours=3)))
     with pytest.raises(ValueError, match="replay into a new warehouse"):
         jobs.stream_request_rates(spark, write_sources(tmp_path / "c", request_logs=logs), warehouse.root.uri)
+
+
+def test_replay_refuses_rows_that_claim_to_have_arrived_before_its_last_run(spark, tmp_path, warehouse):
+    first, backdated = event("first", at()), event("backdated", at(hours=-1))
+    jobs.stream_event_intake(spark, write_sources(tmp_path / "a", product_events=[first]), warehouse.root.uri)
+    grown = write_sources(tmp_path / "b", product_events=[first, backdated])
+    with pytest.raises(ValueError, match="already replayed"):
+        jobs.stream_event_intake(spark, grown, warehouse.root.uri)
