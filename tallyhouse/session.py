@@ -1,5 +1,7 @@
 """Spark sessions and the settings that the jobs depend on."""
 
+from collections.abc import Mapping
+
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
@@ -28,10 +30,15 @@ TUNING = {
 }
 
 
+def apply_settings(spark: SparkSession, settings: Mapping[str, str | int]) -> None:
+    """Change settings of a running session."""
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+
+
 def prepare(spark: SparkSession) -> SparkSession:
     """Apply the required settings to a session, whoever made it."""
-    for key, value in REQUIRED_SETTINGS.items():
-        spark.conf.set(key, value)
+    apply_settings(spark, REQUIRED_SETTINGS)
     # The few Python kernels travel with their tasks, so executors need not install this package.
     cloudpickle.register_pickle_by_value(tallyhouse)
     return spark

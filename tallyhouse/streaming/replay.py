@@ -4,15 +4,16 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.functions import ColumnOrName
+from tallyhouse.session import apply_settings
 from tallyhouse.sources.paths import Journal, StoragePath
 from tallyhouse.sources.warehouse import Warehouse
 
-_IDLE_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+ROWS_PER_STATE_PARTITION = 1_000_000
 _STARTING = Lock()
 
 
@@ -50,10 +51,10 @@ class Replay:
         journal = Journal(self.folder / "_journal")
         _, earlier = journal.latest()
         if earlier:
-            self._deliver(earlier["outbox"], writer)
+            self._deliver(earlier, writer)
         if packed := self._pack(earlier):
             journal.add(packed)
-            self._deliver(packed["outbox"], writer)
+            self._deliver(packed, writer)
 
     def _pack(self, earlier: dict) -> dict | None:
         """Write the rows not yet delivered into a new outbox, one folder per batch."""
@@ -75,22 +76,30 @@ class Replay:
             rows.write.parquet((outbox / "batch=0").uri)
         return {"outbox": outbox.name, "through": through, "rows": delivered + count}
 
-    def _deliver(self, outbox: str, writer: Callable[[], DataStreamWriter]) -> None:
+    def _deliver(self, packed: dict, writer: Callable[[], DataStreamWriter]) -> None:
+        outbox, spark = packed["outbox"], self.folder.spark
         waiting = (self.folder / outbox).partitions("batch")
         for batch in sorted(waiting, key=int):
             waiting[batch].publish_as(self.folder / "inbox" / f"{outbox}-{batch}")
-            self._drain(writer())
+            _drain(spark, writer(), packed["rows"])
         if not waiting:
-            self._drain(writer())
-
-    def _drain(self, writer: DataStreamWriter) -> None:
-        # No job here emits anything when only the watermark moves, so the extra batch for that is wasted.
-        settings = self.folder.spark.conf
-        with _STARTING:
-            before = settings.get(_IDLE_BATCHES)
-            settings.set(_IDLE_BATCHES, "false")
-            try:
-                query = writer.trigger(availableNow=True).start()
-            finally:
-                settings.set(_IDLE_BATCHES, before)
-        query.awaitTermination()
+            _drain(spark, writer(), packed["rows"])
+
+
+def _drain(spark: SparkSession, writer: DataStreamWriter, rows: int) -> None:
+    """Run a job until its inbox is empty. A query copies the session's settings as it starts."""
+    useful_partitions = max(spark.sparkContext.defaultParallelism, rows // ROWS_PER_STATE_PARTITION)
+    with _STARTING:
+        settings = {
+            # Adaptive execution cannot merge state partitions, and each one writes files in every batch.
+            "spark.sql.shuffle.partitions": min(int(spark.conf.get("spark.sql.shuffle.partitions")), useful_partitions),
+            # No job here emits anything when only the watermark moves.
+            "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+        }
+        before = {key: spark.conf.get(key) for key in settings}
+        apply_settings(spark, settings)
+        try:
+            query = writer.trigger(availableNow=True).start()
+        finally:
+            apply_settings(spark, before)
+    query.awaitTermination()
