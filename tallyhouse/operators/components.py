@@ -15,23 +15,28 @@ EDGES_PER_TASK = 100_000
 _HASH_LENGTH = 8
 
 
+def smallest_connected(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
+    """For each node from 0 to ``nodes - 1``, the smallest node that the edges ``(a, b)`` connect it to."""
+    root = np.arange(nodes)
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root != root[root]).any():
+            root = root[root]
+    return root
+
+
 def _local_roots(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """For each node of one task's edges, the smallest node that those edges connect it to."""
     edges = list(batches)
     if not edges:
         return
     ends, nodes = pd.factorize(pd.concat([part[end] for end in ("a", "b") for part in edges]), sort=True)
-    a, b = np.split(ends, 2)
-    root = np.arange(len(nodes))
-    while (root[a] != root[b]).any():
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while (root != root[root]).any():
-            root = root[root]
+    root = smallest_connected(*np.split(ends, 2), len(nodes))
     yield pd.DataFrame({"node": nodes, "root": nodes[root]})
 
 
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
-    """Give each ``node`` of the edges ``(a, b)``, which are texts, a label for its ``component``.
+    """Give each ``node`` of the edges ``(a, b)``, which are texts, its ``component``, named after one of its nodes.
 
     The graph is contracted repeatedly. Edges are sorted into ranges of bounded size, which keeps a node's
     edges together unless it is hot. Each task merges what its own edges connect, every node joins the
@@ -55,4 +60,4 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     for earlier in reversed(contractions):
         merged = lookup(earlier, labels.toDF("component", "merged_into"), "component")
         labels = merged.select("node", F.coalesce("merged_into", "component").alias("component"))
-    return labels.withColumn("node", F.substr("node", F.lit(_HASH_LENGTH + 1)))
+    return labels.select(*(F.substr(name, F.lit(_HASH_LENGTH + 1)).alias(name) for name in ("node", "component")))

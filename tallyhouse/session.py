@@ -14,6 +14,10 @@ REQUIRED_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Split a hot join key even when an aggregate on the same key follows.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A written table replaces the shuffles that made it, so their files can go at once.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Bound the memory of Python workers by bytes, since one row may hold a long text.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
 }
 
 TUNING = {
