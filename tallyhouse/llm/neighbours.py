@@ -10,6 +10,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -138,7 +139,8 @@ def _probe(forest: Forest, shard: _Vectors, queries: _Vectors, k: int) -> _Match
 def _best_of_shards(
     vectors: DataFrame, queries: DataFrame, k: int, settings: ForestSettings, answer: Callable[..., _Matches]
 ) -> DataFrame:
-    def answer_tile(shard_rows: pa.Table, query_rows: pa.Table) -> pa.Table:
+    def answer_tile(tile: pa.Table) -> pa.Table:
+        shard_rows, query_rows = tile.filter(pc.invert(tile["asks"])), tile.filter(tile["asks"])
         if not len(shard_rows) or not len(query_rows):
             return _MATCHES.empty_table()
         shard, block = _Vectors(shard_rows), _Vectors(query_rows)
@@ -152,11 +154,11 @@ def _best_of_shards(
 
     shards = max(-(-vectors.count() // settings.shard_rows), _MIN_SHARDS)
     blocks = queries.count() // settings.shard_rows + 1
-    tile = "shard", "block", "width"
-    # Tiles are small in bytes but heavy in work, so adaptive execution must not merge their partitions.
-    sides = dealt(vectors, "shard", shards, "block", blocks), dealt(queries, "block", blocks, "shard", shards)
-    indexed, asking = (side.repartition(2 * shards * blocks, *tile).groupBy(*tile) for side in sides)
-    matches = indexed.cogroup(asking).applyInArrow(answer_tile, "query_id long, vec_id long, score double, reach long")
+    indexed = dealt(vectors, "shard", shards, "block", blocks).withColumn("asks", F.lit(False))
+    asking = dealt(queries, "block", blocks, "shard", shards).withColumn("asks", F.lit(True))
+    # Tiles are small in bytes but heavy in work, so each gets a task that adaptive execution cannot merge.
+    tiles = indexed.unionByName(asking).repartition(2 * shards * blocks, "shard", "block").groupBy("shard", "block", "width")
+    matches = tiles.applyInArrow(answer_tile, "query_id long, vec_id long, score double, reach long")
     return top_per_key(matches, ["query_id"], [F.desc("score"), "vec_id"], k)
 
 
