@@ -16,8 +16,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import offsets_of, owners, ranges, row_sums, spans_of_weight
-from tallyhouse.llm.blocks import Columns, binaries_of, block_spans, bytes_of, map_blocks
+from tallyhouse.llm.arrays import offsets_of, owners, ranges, row_sums, run_offsets, spans_of_weight
+from tallyhouse.llm.blocks import Columns, binaries_of, block_spans, bytes_of, lists_of, map_blocks
 from tallyhouse.llm.documents import whole_text
 from tallyhouse.llm.string_kernel import Landmarks
 from tallyhouse.llm.words import LETTER, OTHER, byte_classes, runs_within
@@ -28,7 +28,7 @@ from tallyhouse.session import prepare
 from tallyhouse.sources.scratch import stage
 
 EXAMPLES_PER_CLASS = 4000
-LANDMARKS = 192
+LANDMARKS = 256
 SENTENCE_WORDS = 32
 _WITNESSES = 2
 _REFITS = 2
@@ -39,7 +39,7 @@ _ENDS_SENTENCE = np.isin(np.arange(256), list(b".!?\n"))
 
 
 class Sentences:
-    """Lower-cased texts as sentences of at most ``SENTENCE_WORDS`` words; a longer one continues in the next.
+    """Lower-cased texts as sentences, each the set of at most ``SENTENCE_WORDS`` words; a longer one is cut up.
 
     Letters that were pulled apart, as in "i d i o t" or "id-iot", are joined into one word again.
     """
@@ -64,9 +64,14 @@ class Sentences:
         words = binaries_of(data[inside], offsets_of(lengths)[word_runs])
         bounds = np.flatnonzero(opens_sentence[word_runs])
         pieces = -(-np.diff(bounds) // SENTENCE_WORDS)
-        self.words = words.view(pa.string()).dictionary_encode()
-        self.word_offsets = np.append(np.repeat(bounds[:-1], pieces) + SENTENCE_WORDS * ranges(0, pieces), len(words))
-        self.text_offsets = np.searchsorted(self.word_offsets, np.searchsorted(word_runs, first_runs))
+        bounds = np.append(np.repeat(bounds[:-1], pieces) + SENTENCE_WORDS * ranges(0, pieces), len(words))
+        self.text_offsets = np.searchsorted(bounds, np.searchsorted(word_runs, first_runs))
+
+        coded = words.view(pa.string()).dictionary_encode()
+        cells = np.sort(owners(bounds) << 32 | coded.indices.to_numpy())
+        cells = cells[run_offsets(cells)[:-1]]
+        self.words = pa.DictionaryArray.from_arrays(cells.astype(np.int32), coded.dictionary)
+        self.word_offsets = np.searchsorted(cells, np.arange(len(bounds)) << 32)
 
     def spelled(self, sentences: np.ndarray) -> pa.Array:
         """These sentences as lists of words, each no longer than a landmark may be."""
@@ -77,25 +82,29 @@ class Sentences:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The machine in kernel form, and the logistic curve that turns a text's largest margins into a probability."""
+    """The machine in kernel form, and the logistic curve that turns a text's evidence into a probability."""
 
     landmarks: Landmarks
     coefficients: np.ndarray
     bias: float = 0.0
-    calibration: tuple[float, ...] = (0.0,) * (_WITNESSES + 1)
+    calibration: tuple[float, ...] = (0.0,) * (_WITNESSES + 2)
 
     def witnesses(self, sentences: Sentences) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's worst sentences and their margins. Where it has too few: -1, and the margin of no words."""
+        """Each text's worst sentences (-1 where it has too few), and as evidence their margins and its length.
+
+        Length matters because the longer a harmless text is, the likelier it holds a word that merely looks bad.
+        """
         values = self.landmarks.combine(sentences.words.dictionary, self.coefficients)
         margins = row_sums(values[sentences.words.indices.to_numpy()], sentences.word_offsets)
         order = np.append(np.lexsort((-margins, owners(sentences.text_offsets))), -1)
         places = sentences.text_offsets[:-1, None] + np.arange(_WITNESSES)
         worst = order[np.where(places < sentences.text_offsets[1:, None], places, -1)]
-        return worst, np.append(margins, 0)[worst] + self.bias
+        length = np.log(np.maximum(np.diff(sentences.text_offsets), 1))
+        return worst, np.column_stack((np.append(margins, 0)[worst] + self.bias, length))
 
     def scores(self, texts: pa.Array) -> np.ndarray:
-        _, margins = self.witnesses(Sentences(texts))
-        return _logistic(_with_intercept(margins) @ self.calibration)
+        _, evidence = self.witnesses(Sentences(texts))
+        return _logistic(_with_intercept(evidence) @ self.calibration)
 
 
 def _logistic(values: np.ndarray) -> np.ndarray:
@@ -178,15 +187,15 @@ def _telling_words(sample: DataFrame, toxic_share: float, count: int) -> list[st
 
 
 def _collect_witnesses(sample: DataFrame, model: ToxicityModel) -> pa.Table:
-    """Each example's label, worst ``sentences`` and their ``margins``: a few short sentences per sampled text."""
+    """Each example's label, worst ``sentences`` and ``evidence``: a few short sentences per sampled text."""
 
     def witnesses(block: pa.RecordBatch) -> Iterator[Columns]:
-        worst, margins = model.witnesses(sentences := Sentences(block["text"]))
+        worst, evidence = model.witnesses(sentences := Sentences(block["text"]))
         counts = offsets_of((worst >= 0).sum(axis=1)).astype(np.int32)
         spelled = pa.ListArray.from_arrays(counts, sentences.spelled(worst[worst >= 0]))
-        yield {"example": block["example"], "toxic": block["toxic"], "sentences": spelled, "margins": margins.tolist()}
+        yield {"example": block["example"], "toxic": block["toxic"], "sentences": spelled, "evidence": lists_of(evidence)}
 
-    schema = "example bigint, toxic boolean, sentences array<array<string>>, margins array<double>"
+    schema = "example bigint, toxic boolean, sentences array<array<string>>, evidence array<double>"
     return map_blocks(sample, witnesses, schema).toArrow().sort_by("example")
 
 
@@ -194,27 +203,30 @@ def _sentences_of(witnesses: pa.Table, toxic: bool) -> list[list[str]]:
     return pc.list_flatten(witnesses["sentences"].filter(pc.equal(witnesses["toxic"], toxic))).to_pylist()
 
 
-def _look_alikes(clean: list[list[str]], model: ToxicityModel, count: int) -> list[str]:
-    """The words that most often make a clean sentence look toxic. As landmarks, they can be told from insults."""
-    words = pa.array(sorted({word for sentence in clean for word in sentence}), pa.string())
+def _worst_words(sentences: list[list[str]], model: ToxicityModel) -> list[tuple[float, str]]:
+    """What the worst word of each sentence adds to its margin, and that word."""
+    words = pa.array(sorted({word for sentence in sentences for word in sentence}), pa.string())
     values = dict(zip(words.to_pylist(), model.landmarks.combine(words, model.coefficients), strict=True))
-    blame = Counter()
-    for sentence in clean:
-        worst = max(sentence, key=values.get)
-        blame[worst] += max(values[worst], 0) ** 2
-    known = set(model.landmarks.words.to_pylist())
-    return [word for word, _ in blame.most_common() if word not in known][:count]
+    return [max((values[word], word) for word in sentence) for sentence in sentences]
 
 
-def _disguised(sentences: list[list[str]]) -> list[list[str]]:
-    """The sentences with a character inserted into each longer word, as people do to slip past filters."""
-    random = Random(0)
+def _look_alikes(clean: list[list[str]], model: ToxicityModel, count: int) -> list[str]:
+    """The words that most often make a clean sentence look toxic. As landmarks, they can be told from insults."""
+    blame, known = Counter(), set(model.landmarks.words.to_pylist())
+    for value, word in _worst_words(clean, model):
+        blame[word] += max(value, 0) ** 2
+    return [word for word, _ in blame.most_common() if word not in known][:count]
 
-    def disguise(word: str) -> str:
-        place = random.randrange(1, len(word))
-        return word[:place] + random.choice((word[place - 1], word[place], "x", "1")) + word[place:]
 
-    return [[disguise(word) if len(word) > 3 else word for word in sentence] for sentence in sentences]
+def _disguised(toxic: list[list[str]], model: ToxicityModel) -> list[list[str]]:
+    """The sentences that a word makes toxic, with a letter inserted into it as people do to slip past filters."""
+    random, disguised = Random(0), []
+    for sentence, (value, word) in zip(toxic, _worst_words(toxic, model), strict=True):
+        if value + model.bias > 0 and len(word) > 1:
+            place = random.randrange(1, len(word))
+            changed = word[:place] + random.choice(word[place - 1 : place + 1] + "qx") + word[place:]
+            disguised.append([changed if own == word else own for own in sentence])
+    return disguised
 
 
 def train_toxicity(
@@ -239,14 +251,14 @@ def train_toxicity(
 
     witnesses, clean = _collect_witnesses(sample, model), []
     for _ in range(_REFITS):
-        toxic = _sentences_of(witnesses, True)
-        toxic, clean = toxic + _disguised(toxic[::4]), clean + _sentences_of(witnesses, False)
-        alike = _look_alikes(clean, fit_sentences(toxic, clean, Landmarks(telling)), landmarks - len(telling))
-        model = fit_sentences(toxic, clean, Landmarks(telling + alike))
+        toxic, clean = _sentences_of(witnesses, True), clean + _sentences_of(witnesses, False)
+        draft = fit_sentences(toxic, clean, Landmarks(telling))
+        alike = _look_alikes(clean, draft, landmarks - len(telling))
+        model = fit_sentences(toxic + _disguised(toxic, draft), clean, Landmarks(telling + alike))
         witnesses = _collect_witnesses(sample, model)
 
-    margins, is_toxic = np.array(witnesses["margins"].to_pylist()), witnesses["toxic"].to_numpy()
-    return replace(model, calibration=tuple(_fit(margins, is_toxic, _log_loss, penalty=0.1)))
+    evidence, is_toxic = np.array(witnesses["evidence"].to_pylist()), witnesses["toxic"].to_numpy()
+    return replace(model, calibration=tuple(_fit(evidence, is_toxic, _log_loss, penalty=0.1)))
 
 
 def toxicity_of(text: Column | str, model: ToxicityModel) -> Column:
