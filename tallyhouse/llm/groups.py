@@ -15,10 +15,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import run_offsets, spans_of_weight
 from tallyhouse.llm.blocks import Columns, bytes_of, map_batches
-from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.scratch import stage
 
-CHUNK_ROWS = 1024
 _CHUNK_BYTES = 2 << 20
 
 
@@ -31,7 +29,10 @@ def candidate_groups(indexed: DataFrame, probes: DataFrame | None = None) -> Dat
     leaders = indexed.groupBy("key").agg(F.min("node").alias("group"), F.count("*").alias("nodes"))
     if probes is None:
         probes, leaders = indexed, leaders.where("nodes > 1")
-    followers = lookup(probes, leaders.drop("nodes"), "key", "inner").where("node != group")
+    # Adaptive execution splits a hot key only if both sides come straight from a shuffle. Inverting the keys hides
+    # that the leaders are already grouped by them, at half the price of the two shuffles that ``lookup`` would add.
+    probes, leaders = (side.withColumn("key", F.bitwise_not("key")) for side in (probes, leaders))
+    followers = probes.join(leaders, "key").where("node != group")
     members = followers.select("group", F.explode(F.array("node", "group")).alias("node"))
     return members.groupBy("group", "node").agg(F.count_if(F.col("node") != F.col("group")).alias("hits"))
 

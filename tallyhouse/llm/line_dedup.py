@@ -10,18 +10,24 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_128_digest
 
-from tallyhouse.llm.arrays import offsets_of, owners, ranges, run_offsets, spans_of_weight
-from tallyhouse.llm.blocks import Columns
-from tallyhouse.llm.documents import keyed_texts, whole_text, with_findings
+from tallyhouse.functions.logic import computed_once
+from tallyhouse.llm.arrays import GOLDEN, offsets_of, owners, ranges, run_offsets, salted, spans_of_weight
+from tallyhouse.llm.blocks import Columns, lists_of, map_blocks
+from tallyhouse.llm.documents import DOCUMENT, keyed_texts, whole_text, with_findings
 from tallyhouse.llm.edit_distance import MAX_BAND, bounded_distances
-from tallyhouse.llm.groups import CHUNK_ROWS, candidate_groups, home_tiles, in_chunks, map_tiles, visiting_tiles
+from tallyhouse.llm.groups import candidate_groups, home_tiles, in_chunks, map_tiles, visiting_tiles
 from tallyhouse.llm.words import code_points_of
-from tallyhouse.operators.reshape import stacked
+from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.picks import first_per_key
+from tallyhouse.operators.reshape import union_all
 from tallyhouse.sources.scratch import stage
 
+_BLOCK_BYTES = 1 << 18
 _BLANKS = " \t\r"
 _HISTOGRAM_BINS = 32
 _PAIRS_PER_PORTION = 1 << 19
@@ -38,7 +44,7 @@ class LineRule:
 
     max_edits: int = 2
     min_length: int = 20
-    chunk_rows: int = CHUNK_ROWS
+    chunk_rows: int = 256
 
     def __post_init__(self) -> None:
         if not 0 <= self.max_edits <= min(MAX_BAND, self.min_length - 1):
@@ -48,51 +54,74 @@ class LineRule:
 DEFAULT_RULE = LineRule()
 
 
-def _occurrences(documents: DataFrame) -> DataFrame:
-    """The ``text`` of every line that is not blank, without the blanks around it, and its ``place``."""
-    lines = keyed_texts(documents).select("document", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    place = F.struct("document", "line_no").alias("place")
-    return lines.select(place, F.btrim("line", F.lit(_BLANKS)).alias("text")).where(F.col("text") != "")
+def _probe_cuts(max_edits: int) -> list[tuple[int, int, int]]:
+    """Each substring to look up lies ``shift`` after a ``segment`` of a line that is so much ``shorter``.
 
-
-def _digest() -> Column:
-    return F.unhex(F.md5("text")).alias("digest")
-
-
-def _distinct_lines(documents: DataFrame) -> DataFrame:
-    """Each distinct line as a ``node``, with its first ``place`` and its number of ``copies``."""
-    lines = _occurrences(documents).groupBy("text").agg(F.min("place").alias("place"), F.count("*").alias("copies"))
-    length = F.length("text").alias("length")
-    return stage(lines.select("*", length, _digest(), F.monotonically_increasing_id().alias("node")))
-
-
-def _segment_keys(lines: DataFrame, max_edits: int, cuts: list[dict[str, int]]) -> DataFrame:
-    """For each cut, the key of the substring that lies ``shift`` after a ``segment`` of a line so much ``shorter``."""
-    indexed_length = F.col("length") - F.col("shorter")
-
-    def start_of(segment: Column) -> Column:
-        return (indexed_length.cast("bigint") * segment / (max_edits + 1)).cast("int")
-
-    start, stop = start_of(F.col("segment")), start_of(F.col("segment") + 1)
-    key = F.xxhash64(indexed_length, "segment", F.substring("text", start + F.col("shift") + 1, stop - start))
-    return lines.select("*", stacked(cuts)).select("node", key.alias("key"))
-
-
-def _candidates(lines: DataFrame, max_edits: int) -> DataFrame:
-    """Group each line with the lines, of its own length or shorter, that have a segment among its substrings.
-
-    Some matching segment has at most as many edits on either side as it has segments there, which limits its shift.
+    Some matching segment has at most as many edits on either side as it has segments there, which limits its
+    shift. The line's own segments come first.
     """
     edits = range(max_edits + 1)
-    segments = [{"shorter": 0, "segment": segment, "shift": 0} for segment in edits]
-    probes = [
-        {"shorter": shorter, "segment": segment, "shift": shift}
+    cuts = [
+        (shorter, shift, segment)
         for shorter in edits
         for segment in edits
         for shift in range(-segment, segment + 1)
         if abs(shorter - shift) <= max_edits - segment
     ]
-    return candidate_groups(_segment_keys(lines, max_edits, segments), _segment_keys(lines, max_edits, probes))
+    return sorted(cuts, key=lambda cut: cut[:2] != (0, 0))
+
+
+def _probe_keys(lines: pa.Array, max_edits: int) -> np.ndarray:
+    """For each line and cut, a hash of the substring, the segment's number and the length of the indexed line."""
+    points, offsets = code_points_of(lines)
+    shorter, shift, segment = np.array(_probe_cuts(max_edits)).T
+    length, origin = np.diff(offsets)[:, None] - shorter, offsets[:-1, None] + shift
+    start, stop = (np.clip(origin + length * number // (max_edits + 1), 0, len(points)) for number in (segment, segment + 1))
+
+    # Prefix sums of a polynomial hash. Every substring is scaled to the same power, wherever it starts.
+    powers, sums = np.full(len(points) + 1, GOLDEN).cumprod(), np.zeros(len(points) + 1, np.uint64)
+    np.cumsum(points * powers[:-1], out=sums[1:])
+    scale = powers[len(points) - start] * np.uint64(pow(int(powers[-1]), -1, 1 << 64))
+    return salted((sums[stop] - sums[start]) * scale, length * (max_edits + 1) + segment)
+
+
+def _occurrences(documents: DataFrame, rule: LineRule) -> DataFrame:
+    """Every line that is not blank as a ``node``, with its ``place``, its ``digest``, and its ``keys`` if it is long.
+
+    The texts stay behind, so most are never shuffled line by line.
+    """
+
+    def describe(block: pa.RecordBatch) -> Iterator[Columns]:
+        split = pc.split_pattern(block["text"], "\n")
+        lines, offsets = pc.ascii_trim(split.flatten(), _BLANKS), split.offsets.to_numpy()
+        filled = np.flatnonzero(pc.binary_length(lines))
+        lines, row = lines.take(filled), owners(offsets)[filled]
+        keys, is_long = _probe_keys(lines, rule.max_edits), pc.utf8_length(lines).to_numpy() >= rule.min_length
+        yield {
+            "document": block["document"].take(row),
+            "line_no": filled - offsets[row],
+            "digest": list(map(xxh3_128_digest, lines.cast(pa.binary()).to_numpy(zero_copy_only=False))),
+            "keys": lists_of(keys[is_long].view(np.int64), offsets_of(is_long * keys.shape[1])),
+        }
+
+    schema = f"{DOCUMENT}, line_no int, digest binary, keys array<bigint>"
+    lines = map_blocks(keyed_texts(documents), describe, schema, _BLOCK_BYTES)
+    place, node = F.struct("document", "line_no").alias("place"), F.monotonically_increasing_id().alias("node")
+    return stage(lines.select(node, place, "digest", "keys"))
+
+
+def _members(documents: DataFrame, occurrences: DataFrame, max_edits: int) -> DataFrame:
+    """The first occurrences that have a candidate: a line, no longer than the other, with a segment in the other."""
+    distinct = first_per_key(occurrences, ["digest"], ["place"])
+    segments, probes = (F.explode(keys).alias("key") for keys in (F.slice("keys", 1, max_edits + 1), "keys"))
+    groups = stage(candidate_groups(distinct.select("node", segments), distinct.select("node", probes)))
+
+    wanted = groups.join(occurrences, "node").groupBy("place.document")
+    wanted = wanted.agg(F.collect_list(F.struct("group", "node", "place")).alias("wanted"))
+    holders = first_per_key(lookup(keyed_texts(documents), wanted, "document", "inner"), ["document"], ["document"])
+    members = holders.select("wanted", computed_once(F.split("text", "\n")).alias("lines")).select("lines", F.inline("wanted"))
+    text = F.btrim(F.get("lines", "place.line_no"), F.lit(_BLANKS))
+    return stage(members.select("group", "node", "place", text.alias("text")))
 
 
 def _regrouped_by_alphabet(members: DataFrame, max_edits: int) -> DataFrame:
@@ -135,7 +164,7 @@ def _verify(tiles: pa.RecordBatch, tile_offsets: np.ndarray, max_edits: int, all
             yield {"node": nodes[a[near]], "earlier": nodes[b[near]], "distance": distances[near]}
 
 
-def _links(lines: DataFrame, rule: LineRule, all_links: bool) -> DataFrame:
+def _links(members: DataFrame, rule: LineRule, all_links: bool) -> DataFrame:
     """Rows ``(node, earlier, distance)``: all near copies, or at least one for each line that has an earlier one.
 
     Groups too large for a chunk are split by alphabet. Where that is not enough, lines are compared within
@@ -146,8 +175,7 @@ def _links(lines: DataFrame, rule: LineRule, all_links: bool) -> DataFrame:
         kernel = partial(_verify, max_edits=rule.max_edits, all_links=all_links)
         return stage(map_tiles(tiles, "place", kernel, "node bigint, earlier bigint, distance int"))
 
-    groups = stage(_candidates(lines.where(F.col("length") >= rule.min_length), rule.max_edits))
-    members = in_chunks(stage(groups.join(lines, "node").select("group", "node", "place", "text")), rule.chunk_rows)
+    members = in_chunks(members, rule.chunk_rows)
     crowded = members.where("chunks > 1")
     if crowded.isEmpty():
         return verified(home_tiles(members))
@@ -163,26 +191,23 @@ def _links(lines: DataFrame, rule: LineRule, all_links: bool) -> DataFrame:
 
 def similar_lines(documents: DataFrame, rule: LineRule = DEFAULT_RULE) -> DataFrame:
     """The edit join itself: every distinct ``line`` with each ``earlier_line`` near it, and their ``distance``."""
-    lines = _distinct_lines(documents)
-    texts = lines.select("node", "text")
-    links = _links(lines, rule, all_links=True).distinct()
+    members = _members(documents, _occurrences(documents, rule), rule.max_edits)
+    texts, links = members.select("node", "text").distinct(), _links(members, rule, all_links=True).distinct()
     named = links.join(texts.toDF("node", "line"), "node").join(texts.toDF("earlier", "earlier_line"), "earlier")
     return named.select("line", "earlier_line", "distance")
 
 
 def _rewritten(documents: DataFrame, rule: LineRule) -> DataFrame:
     """Each input ``row`` with its new ``text`` and the numbers of the lines that it loses."""
-    lines = _distinct_lines(documents)
-    near = _links(lines, rule, all_links=False).select("node", F.lit(True).alias("is_near")).distinct()
-    repeated = lines.join(near, "node", "left").where("is_near OR copies > 1")
-    repeated = repeated.select("digest", F.col("place").alias("first"), "is_near")
-
-    found = _occurrences(documents).select("place", _digest()).join(repeated, "digest")
-    is_copy = F.col("place") != F.col("first")
-    removed = found.groupBy(F.col("place.document").alias("document")).agg(
-        F.collect_set(F.when(is_copy, F.col("place.line_no"))).alias("exact_copies"),
-        F.collect_set(F.when(~is_copy & F.col("is_near"), F.col("place.line_no"))).alias("near_copies"),
-    )
+    occurrences = _occurrences(documents, rule)
+    members = _members(documents, occurrences, rule.max_edits)
+    near = members.join(_links(members, rule, all_links=False), "node", "left_semi")
+
+    lines = occurrences.groupBy("digest").agg(F.min("place").alias("first"), F.count("*").alias("copies"))
+    exact = lookup(occurrences, lines.where("copies > 1"), "digest", "inner").where("place != first")
+    losses = [rows.select("place.document", F.col("place.line_no").alias(kind)) for kind, rows in (("exact", exact), ("near", near))]
+    removed = union_all(losses).groupBy("document")
+    removed = removed.agg(F.collect_set("exact").alias("exact_copies"), F.collect_set("near").alias("near_copies"))
     rows = with_findings(documents, stage(removed)).select(
         "row",
         F.split(whole_text("row.text"), "\n").alias("lines"),

@@ -18,15 +18,7 @@ from tallyhouse.llm.arrays import offsets_of, owners, ranges, run_offsets, salte
 from tallyhouse.llm.bag_minhash import signatures
 from tallyhouse.llm.blocks import Columns, lists_of, map_blocks
 from tallyhouse.llm.documents import DOCUMENT, keyed_texts, without
-from tallyhouse.llm.groups import (
-    CHUNK_ROWS,
-    candidate_groups,
-    every_part,
-    home_tiles,
-    in_chunks,
-    map_tiles,
-    visiting_tiles,
-)
+from tallyhouse.llm.groups import candidate_groups, every_part, home_tiles, in_chunks, map_tiles, visiting_tiles
 from tallyhouse.llm.words import window_hashes, word_hashes
 from tallyhouse.operators.components import connected_components, smallest_connected
 from tallyhouse.operators.joins import lookup
@@ -50,7 +42,7 @@ class NearRule:
     shingle_words: int = 5
     bands: int = 32
     band_size: int = 4
-    chunk_rows: int = CHUNK_ROWS
+    chunk_rows: int = 1024
 
 
 DEFAULT_RULE = NearRule()
