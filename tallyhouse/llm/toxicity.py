@@ -32,6 +32,8 @@ LANDMARKS = 256
 SENTENCE_WORDS = 32
 _WITNESSES = 2
 _REFITS = 2
+# Larger margins count as this one, so that plain insults do not set a bar that disguised ones cannot reach.
+_SURE_MARGIN = 1.5
 _LONGEST_LANDMARK = 40
 _LONGEST_FRAGMENT = 4
 _BLOCK_BYTES = 8 << 20
@@ -100,7 +102,7 @@ class ToxicityModel:
         places = sentences.text_offsets[:-1, None] + np.arange(_WITNESSES)
         worst = order[np.where(places < sentences.text_offsets[1:, None], places, -1)]
         length = np.log(np.maximum(np.diff(sentences.text_offsets), 1))
-        return worst, np.column_stack((np.append(margins, 0)[worst] + self.bias, length))
+        return worst, np.column_stack((np.minimum(np.append(margins, 0)[worst] + self.bias, _SURE_MARGIN), length))
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         _, evidence = self.witnesses(Sentences(texts))
@@ -155,12 +157,13 @@ def _sample(labelled: DataFrame, examples_per_class: int) -> DataFrame:
     rows = labelled.select(whole_text().alias("text"), F.col("toxic").cast("boolean"))
     rows = rows.withColumn("example", F.xxhash64("text", "toxic"))
     hashes = stage(rows.select("toxic", "example").distinct())
-    classes = (hashes.where(F.col("toxic") == toxic).orderBy("example").limit(examples_per_class) for toxic in (True, False))
+    classes = (hashes.where(label).orderBy("example").limit(examples_per_class) for label in ("toxic", "NOT toxic"))
     sample = rows.join(F.broadcast(union_all(classes)), ["toxic", "example"], "left_semi")
 
     def sketch(salt: int) -> Column:
         passages = F.regexp_extract_all("text", F.lit(r"[^.\n]{30,}"), 0)
-        return F.coalesce(F.array_min(F.transform(passages, lambda passage: F.xxhash64(F.lit(salt), passage))), "example")
+        least = F.array_min(F.transform(passages, lambda passage: F.xxhash64(F.lit(salt), passage)))
+        return F.coalesce(least, "example")
 
     for salt in range(3):
         sample = first_per_key(sample.withColumn("sketch", sketch(salt)), ["toxic", "sketch"], ["example"])
@@ -181,7 +184,8 @@ def _telling_words(sample: DataFrame, toxic_share: float, count: int) -> list[st
     uses = uses.where(F.length("word") <= _LONGEST_LANDMARK)
     lift = F.avg(F.col("toxic").cast("int")) - toxic_share
     words = uses.groupBy("word").agg((lift**3 * F.sqrt(F.count("*"))).alias("bias")).where("bias > 0")
-    named = top_per_key(lookup(uses.where("toxic"), words, "word", "inner"), ["example"], [F.desc("bias"), "word"], 3)
+    lopsided = lookup(uses.where("toxic"), words, "word", "inner")
+    named = top_per_key(lopsided, ["example"], [F.desc("bias"), "word"], 3)
     votes = named.groupBy("word", "bias").count().orderBy(F.desc("count"), F.desc("bias"), "word")
     return [row.word for row in votes.limit(count).collect()]
 
@@ -193,7 +197,12 @@ def _collect_witnesses(sample: DataFrame, model: ToxicityModel) -> pa.Table:
         worst, evidence = model.witnesses(sentences := Sentences(block["text"]))
         counts = offsets_of((worst >= 0).sum(axis=1)).astype(np.int32)
         spelled = pa.ListArray.from_arrays(counts, sentences.spelled(worst[worst >= 0]))
-        yield {"example": block["example"], "toxic": block["toxic"], "sentences": spelled, "evidence": lists_of(evidence)}
+        yield {
+            "example": block["example"],
+            "toxic": block["toxic"],
+            "sentences": spelled,
+            "evidence": lists_of(evidence),
+        }
 
     schema = "example bigint, toxic boolean, sentences array<array<string>>, evidence array<double>"
     return map_blocks(sample, witnesses, schema).toArrow().sort_by("example")
@@ -219,13 +228,12 @@ def _look_alikes(clean: list[list[str]], model: ToxicityModel, count: int) -> li
 
 
 def _disguised(toxic: list[list[str]], model: ToxicityModel) -> list[list[str]]:
-    """The sentences that a word makes toxic, with a letter inserted into it as people do to slip past filters."""
+    """Each word that makes a sentence toxic, alone and with a letter inserted, as people do to slip past filters."""
     random, disguised = Random(0), []
-    for sentence, (value, word) in zip(toxic, _worst_words(toxic, model), strict=True):
+    for value, word in _worst_words(toxic, model):
         if value + model.bias > 0 and len(word) > 1:
             place = random.randrange(1, len(word))
-            changed = word[:place] + random.choice(word[place - 1 : place + 1] + "qx") + word[place:]
-            disguised.append([changed if own == word else own for own in sentence])
+            disguised.append([word[:place] + random.choice(word[place - 1 : place + 1] + "qx") + word[place:]])
     return disguised
 
 
@@ -254,7 +262,10 @@ def train_toxicity(
         toxic, clean = _sentences_of(witnesses, True), clean + _sentences_of(witnesses, False)
         draft = fit_sentences(toxic, clean, Landmarks(telling))
         alike = _look_alikes(clean, draft, landmarks - len(telling))
-        model = fit_sentences(toxic + _disguised(toxic, draft), clean, Landmarks(telling + alike))
+        # As many harmless words stand alone as disguised ones, or shortness itself would seem toxic.
+        disguised = _disguised(toxic, draft)
+        harmless = [sentence[-1:] for sentence in clean[: len(disguised)]]
+        model = fit_sentences(toxic + disguised, clean + harmless, Landmarks(telling + alike))
         witnesses = _collect_witnesses(sample, model)
 
     evidence, is_toxic = np.array(witnesses["evidence"].to_pylist()), witnesses["toxic"].to_numpy()
