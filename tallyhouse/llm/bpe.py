@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import GOLDEN, offsets_of, ranges, spans_of_weight
+from tallyhouse.llm.arrays import GOLDEN, ranges, spans_of_weight
 from tallyhouse.llm.blocks import binaries_of, block_spans, bytes_of, lists_of, values_of
 from tallyhouse.llm.documents import whole_text
 from tallyhouse.llm.pretokens import pre_tokens

@@ -40,7 +40,8 @@ def bounded_distances(
     for column in count():
         if not len(live):
             return distance
-        matches = (points.take(a[live, None] + column + band, mode="clip") == points[b[live] + column, None]) @ bit_values
+        window = points.take(a[live, None] + column + band, mode="clip")
+        matches = (window == points[b[live] + column, None]) @ bit_values
         level = ((matches & rises) + rises ^ rises) | matches | falls
         rises_across, falls_across = falls | ~(level | rises), level & rises
         rises, falls = falls_across | ~(level >> 1 | rises_across), level >> 1 & rises_across

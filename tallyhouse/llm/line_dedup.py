@@ -76,7 +76,7 @@ def _probe_keys(lines: pa.Array, max_edits: int) -> np.ndarray:
     points, offsets = code_points_of(lines)
     shorter, shift, segment = np.array(_probe_cuts(max_edits)).T
     length, origin = np.diff(offsets)[:, None] - shorter, offsets[:-1, None] + shift
-    start, stop = (np.clip(origin + length * number // (max_edits + 1), 0, len(points)) for number in (segment, segment + 1))
+    start, stop = (np.clip(origin + length * n // (max_edits + 1), 0, len(points)) for n in (segment, segment + 1))
 
     # Prefix sums of a polynomial hash. Every substring is scaled to the same power, wherever it starts.
     powers, sums = np.full(len(points) + 1, GOLDEN).cumprod(), np.zeros(len(points) + 1, np.uint64)
@@ -119,7 +119,8 @@ def _members(documents: DataFrame, occurrences: DataFrame, max_edits: int) -> Da
     wanted = groups.join(occurrences, "node").groupBy("place.document")
     wanted = wanted.agg(F.collect_list(F.struct("group", "node", "place")).alias("wanted"))
     holders = first_per_key(lookup(keyed_texts(documents), wanted, "document", "inner"), ["document"], ["document"])
-    members = holders.select("wanted", computed_once(F.split("text", "\n")).alias("lines")).select("lines", F.inline("wanted"))
+    holders = holders.select("wanted", computed_once(F.split("text", "\n")).alias("lines"))
+    members = holders.select("lines", F.inline("wanted"))
     text = F.btrim(F.get("lines", "place.line_no"), F.lit(_BLANKS))
     return stage(members.select("group", "node", "place", text.alias("text")))
 
@@ -205,8 +206,8 @@ def _rewritten(documents: DataFrame, rule: LineRule) -> DataFrame:
 
     lines = occurrences.groupBy("digest").agg(F.min("place").alias("first"), F.count("*").alias("copies"))
     exact = lookup(occurrences, lines.where("copies > 1"), "digest", "inner").where("place != first")
-    losses = [rows.select("place.document", F.col("place.line_no").alias(kind)) for kind, rows in (("exact", exact), ("near", near))]
-    removed = union_all(losses).groupBy("document")
+    exact = exact.selectExpr("place.document", "place.line_no AS exact")
+    removed = union_all([exact, near.selectExpr("place.document", "place.line_no AS near")]).groupBy("document")
     removed = removed.agg(F.collect_set("exact").alias("exact_copies"), F.collect_set("near").alias("near_copies"))
     rows = with_findings(documents, stage(removed)).select(
         "row",

@@ -158,7 +158,6 @@ def score_documents(
         raise ValueError("the order must be between 0 and 6")
     marked = F.coalesce(trains, F.lit(False)).alias("marked")
     texts = documents.select(document_key(), whole_text().alias("text"), marked)
-    unigram, ppm = concurrently(
-        documents.sparkSession, partial(_unigram_scores, texts, hot_terms), partial(_ppm_scores, texts, order, hot_terms)
-    )
+    models = partial(_unigram_scores, texts, hot_terms), partial(_ppm_scores, texts, order, hot_terms)
+    unigram, ppm = concurrently(documents.sparkSession, *models)
     return lookup(unigram, ppm, "document").select("document.doc_id", "*").drop("document")

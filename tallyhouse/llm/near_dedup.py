@@ -103,7 +103,8 @@ def _verify(tiles: pa.RecordBatch, tile_offsets: np.ndarray, rule: NearRule) ->
     for start, stop in pairwise(tile_offsets):
         probes, targets = np.flatnonzero(is_probe[start:stop]), np.flatnonzero(is_target[start:stop])
         bounds = offsets[start : stop + 1]
-        common, sizes = _overlaps(shingles[bounds[0] : bounds[-1]], bounds - bounds[0], probes, targets), np.diff(bounds)
+        common = _overlaps(shingles[bounds[0] : bounds[-1]], bounds - bounds[0], probes, targets)
+        sizes = np.diff(bounds)
         a, b = np.nonzero(common + _ROUNDING >= rule.threshold * (sizes[probes, None] + sizes[targets] - common))
         roots[start:stop] = start + smallest_connected(probes[a], targets[b], stop - start)
     nodes = tiles["node"].to_numpy()

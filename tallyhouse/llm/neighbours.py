@@ -13,6 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyhouse.llm.arrays import offsets_of, ranges, spans_of_weight
 from tallyhouse.operators.picks import first_per_key, top_per_key
@@ -157,8 +158,8 @@ def _best_of_shards(
     indexed = dealt(vectors, "shard", shards, "block", blocks).withColumn("asks", F.lit(False))
     asking = dealt(queries, "block", blocks, "shard", shards).withColumn("asks", F.lit(True))
     # Tiles are small in bytes but heavy in work, so each gets a task that adaptive execution cannot merge.
-    tiles = indexed.unionByName(asking).repartition(2 * shards * blocks, "shard", "block").groupBy("shard", "block", "width")
-    matches = tiles.applyInArrow(answer_tile, "query_id long, vec_id long, score double, reach long")
+    tiles = indexed.unionByName(asking).repartition(2 * shards * blocks, "shard", "block")
+    matches = tiles.groupBy("shard", "block", "width").applyInArrow(answer_tile, from_arrow_schema(_MATCHES))
     return top_per_key(matches, ["query_id"], [F.desc("score"), "vec_id"], k)
 
 

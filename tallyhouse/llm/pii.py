@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.logic import computed_once
 from tallyhouse.llm.documents import whole_text
 
 MIN_SCORE = 0.5
@@ -213,5 +214,4 @@ def find_personal_data(
     Null and empty texts have an empty list, and long ones are searched whole. Rows with null or repeated ids
     are searched like any other, other columns are ignored, and an empty table gives no rows.
     """
-    # As a generator's output, the search is not copied into each later expression that uses it.
-    return documents.select("doc_id", F.explode(F.array(personal_spans("text", recognisers, min_score))).alias("spans"))
+    return documents.select("doc_id", computed_once(personal_spans("text", recognisers, min_score)).alias("spans"))

@@ -45,8 +45,8 @@ def lm_scoring(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def nearest_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
     """The five nearest embeddings of each one whose id is divisible by 50."""
-    found = nearest_neighbours(read_corpus(spark, source_dir, "embeddings"), F.col("vec_id") % QUERY_STRIDE == 0, NEIGHBOURS)
-    return found.sortWithinPartitions("query_id", "rank")
+    embeddings, is_query = read_corpus(spark, source_dir, "embeddings"), F.col("vec_id") % QUERY_STRIDE == 0
+    return nearest_neighbours(embeddings, is_query, NEIGHBOURS).sortWithinPartitions("query_id", "rank")
 
 
 def decontamination(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -17,8 +17,9 @@ _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 def _classes_of(code_points: Sequence[int]) -> np.ndarray:
     characters = pa.array(map(chr, code_points), pa.string())
-    tests = pc.match_substring_regex(characters, _WHITE_SPACE), pc.utf8_is_alpha(characters), pc.utf8_is_numeric(characters)
-    return np.select([np.asarray(test) for test in tests], [SPACE, LETTER, NUMBER], OTHER).astype(np.uint8)
+    is_space = pc.match_substring_regex(characters, _WHITE_SPACE)
+    tests = [np.asarray(test) for test in (is_space, pc.utf8_is_alpha(characters), pc.utf8_is_numeric(characters))]
+    return np.select(tests, [SPACE, LETTER, NUMBER], OTHER).astype(np.uint8)
 
 
 _ASCII_CLASSES = _classes_of(range(128)).tobytes().ljust(256, b"\0")
