@@ -48,7 +48,8 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     edges = stage(edges.select(*(F.concat(F.md5(end).substr(1, _HASH_LENGTH), end).alias(end) for end in "ab")))
     edge_count = edges.count()
     while edge_count or not contractions:
-        ranges = edges.select(both_ways).repartitionByRange(2 * edge_count // edges_per_task + 1, "a", "b")
+        tasks = 2 * edge_count // edges_per_task + 1
+        ranges = edges.select(both_ways).repartitionByRange(tasks, "a", "b") if tasks > 1 else edges.coalesce(1)
         roots = stage(ranges.mapInPandas(_local_roots, "node string, root string"))
         chosen = roots.groupBy("node").agg(F.min("root").alias("component"))
         contractions.append(chosen)
