@@ -96,7 +96,7 @@ def _overlaps(shingles: np.ndarray, offsets: np.ndarray, probes: np.ndarray, tar
 
 
 def _verify(tiles: pa.RecordBatch, tile_offsets: np.ndarray, rule: NearRule) -> Iterator[Columns]:
-    """Edges that connect whatever the exact index links within each tile: one per text at most, never all pairs."""
+    """Each linked text with the first one that the exact index connects it to in its tile, and so never all pairs."""
     shingles, offsets = _numbered_shingles(tiles["text"], rule.shingle_words)
     is_probe, is_target = (tiles[role].to_numpy(zero_copy_only=False) for role in ("probe", "target"))
     roots = np.arange(len(tiles))
@@ -108,17 +108,26 @@ def _verify(tiles: pa.RecordBatch, tile_offsets: np.ndarray, rule: NearRule) ->
         a, b = np.nonzero(common + _ROUNDING >= rule.threshold * (sizes[probes, None] + sizes[targets] - common))
         roots[start:stop] = start + smallest_connected(probes[a], targets[b], stop - start)
     nodes = tiles["node"].to_numpy()
-    linked = nodes != nodes[roots]
-    yield {"a": nodes[linked], "b": nodes[roots[linked]]}
+    linked = np.bincount(roots)[roots] > 1
+    yield {"node": nodes[linked], "root": nodes[roots[linked]]}
 
 
-def _edges(tiles: DataFrame, rule: NearRule) -> DataFrame:
-    return map_tiles(tiles, "node", partial(_verify, rule=rule), "a bigint, b bigint")
+def _roots(tiles: DataFrame, rule: NearRule) -> DataFrame:
+    return stage(map_tiles(tiles, "node", partial(_verify, rule=rule), "node bigint, root bigint"))
 
 
-def _components(edges: DataFrame) -> DataFrame:
-    labels = connected_components(edges.select(*(F.col(end).cast("string") for end in "ab")))
-    return stage(labels.select(*(F.col(name).cast("bigint") for name in ("node", "component"))))
+def _components(roots: DataFrame) -> DataFrame:
+    """Each node's ``component``. The tiles have done most of the work: only the roots of one node remain to be joined."""
+    chosen = roots.groupBy("node").agg(F.min("root").alias("component"))
+    ties = roots.join(chosen, "node").where("root != component").selectExpr(
+        "string(root) AS a", "string(component) AS b"
+    )
+    merged = connected_components(ties.distinct()).selectExpr(
+        "bigint(node) AS component", "bigint(component) AS merged"
+    )
+    return stage(
+        chosen.join(merged, "component", "left").selectExpr("node", "coalesce(merged, component) AS component")
+    )
 
 
 def _labelled(nodes: DataFrame, labels: DataFrame) -> DataFrame:
@@ -161,21 +170,15 @@ def _node_labels(members: DataFrame, rule: NearRule) -> DataFrame:
     """
     crowded = members.where("chunks > 1")
     hubs = first_per_key(crowded, ["group"], [F.desc("hits"), "node"]).withColumn("chunk", every_part("chunks"))
-    labels = _components(_edges(home_tiles(members.unionByName(hubs)), rule))
+    roots = _roots(home_tiles(members.unionByName(hubs)), rule)
+    labels = _components(roots)
     if crowded.isEmpty() or (strays := stage(_strays(crowded, labels))).isEmpty():
         return labels
 
     unsettled = crowded.join(strays.select("group").distinct(), "group", "left_semi")
     loners = stage(_loners(unsettled, rule))
     visitors, hosts = (rows.join(loners, "node", "left_anti") for rows in (strays, unsettled))
-    bridges = _edges(visiting_tiles(visitors, hosts, rule.chunk_rows), rule)
-    for end in "ab":
-        bridges = _labelled(bridges.withColumnRenamed(end, "node"), labels).drop("node")
-        bridges = bridges.withColumnRenamed("component", end)
-    merged = _components(bridges.where("a != b").distinct()).toDF("component", "merged")
-    return labels.join(merged, "component", "full").select(
-        F.coalesce("node", "component").alias("node"), F.coalesce("merged", "component").alias("component")
-    )
+    return _components(roots.unionByName(_roots(visiting_tiles(stage(visitors), hosts, rule.chunk_rows), rule)))
 
 
 def _classes(documents: DataFrame, rule: NearRule) -> DataFrame:
