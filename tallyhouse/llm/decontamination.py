@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.logic import computed_once
 from tallyhouse.llm.arrays import salted
 from tallyhouse.llm.blocks import Columns, lists_of, map_blocks
 from tallyhouse.llm.documents import DOCUMENT, keyed_texts, whole_text, without
@@ -43,6 +44,8 @@ class OverlapRule:
     min_words: int = 6
 
     def __post_init__(self) -> None:
+        if not 0 < self.min_words <= self.window <= 32:
+            raise ValueError("the window must have between min_words and 32 words")
         placements = [
             {shift + place for place in _places(mask)}
             for mask in self.masks
@@ -85,11 +88,13 @@ def _seed_rows(
     """Every ``seed`` of each text with the ``words`` of all windows around it, the first of them at ``place``.
 
     Words are hashes, and 0 beyond the text. Carrying them along saves fetching the texts again to verify.
+    For the same reason, every text also has one row without a seed.
     """
     key = key_field.split()[0]
 
     def seeds_of(block: pa.RecordBatch) -> Iterator[Columns]:
         words, offsets = word_hashes(block["text"], keep_punctuation=False)
+        yield {key: block[key]}
         for number, mask in enumerate(masks):
             seeds = window_hashes(words, _places(mask)) ^ salted(np.zeros(1, np.uint64), number)
             starts = wanted.passing(seeds) if wanted else np.arange(len(seeds))
@@ -111,10 +116,10 @@ def _seed_rows(
     return map_blocks(texts, seeds_of, schema, _BLOCK_BYTES)
 
 
-def _agreement(words: str, item_words: str) -> Column:
+def _agreement(words: str, item_words: str, places: int) -> Column:
     """A bit for each place, the first one lowest, at which both texts have the same word."""
-    same = F.zip_with(words, item_words, lambda ours, theirs: ((ours == theirs) & (ours != 0)).cast("bigint"))
-    return F.aggregate(F.reverse(same), F.lit(0).cast("bigint"), lambda bits, bit: 2 * bits + bit)
+    same = [(F.get(words, place) == F.get(item_words, place)) & (F.get(words, place) != 0) for place in range(places)]
+    return sum(F.when(agrees, 1 << place).otherwise(0).cast("bigint") for place, agrees in enumerate(same))
 
 
 def _verified(agreement: Column, item_length: Column, rule: OverlapRule) -> Column:
@@ -124,13 +129,8 @@ def _verified(agreement: Column, item_length: Column, rule: OverlapRule) -> Colu
     return reduce(Column.bitwiseOR, passing, F.when(F.bit_count(agreement) == item_length, agreement).otherwise(0))
 
 
-def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame, rule: OverlapRule = DEFAULT_RULE) -> DataFrame:
-    """One row per ``document`` and ``item_id`` that overlap, with the ``first_word`` and ``last_word`` that do.
-
-    Words are lower-cased runs of letters and digits, counted from 0 in the document. A window may reach past
-    the end of either text, and the missing words then count as substituted. Seeds of both sides meet in a
-    join, so the benchmark may be of any size.
-    """
+def _seeds(documents: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> tuple[DataFrame, DataFrame]:
+    """The seed rows of the documents, less most that cannot match, and those of the benchmark."""
     items = benchmark.select(F.col("item_id").cast("bigint"), whole_text().alias("text")).distinct()
     masks, is_short_mask = [*rule.masks, "1" * rule.min_words], F.col("mask") == len(rule.masks)
     item_seeds = _seed_rows(items, "item_id bigint", masks, rule.window)
@@ -138,13 +138,16 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame, rule: Overlap
     if item_seeds.where(is_short_mask).isEmpty():
         masks = rule.masks
 
-    seeds = _seed_rows(keyed_texts(documents), DOCUMENT, masks, rule.window, SeedFilter(item_seeds))
+    return _seed_rows(keyed_texts(documents), DOCUMENT, masks, rule.window, SeedFilter(item_seeds)), item_seeds
+
+
+def _overlaps(seeds: DataFrame, item_seeds: DataFrame, rule: OverlapRule) -> DataFrame:
+    """One row per ``document`` and ``item_id`` that overlap, with the ``first_word`` and ``last_word`` that do."""
     hits = seeds.drop("length").join(
         item_seeds.select("mask", "seed", "item_id", "length", F.col("words").alias("item_words")), ["mask", "seed"]
     )
-    # As a generator's output, each mask is computed once rather than in every expression that uses it.
-    hits = hits.withColumn("agreement", F.explode(F.array(_agreement("words", "item_words"))))
-    hits = hits.withColumn("bits", F.explode(F.array(_verified(F.col("agreement"), F.col("length"), rule))))
+    hits = hits.withColumn("agreement", computed_once(_agreement("words", "item_words", 2 * rule.window - 1)))
+    hits = hits.withColumn("bits", computed_once(_verified(F.col("agreement"), F.col("length"), rule)))
 
     def highest(bits: Column) -> Column:
         return F.col("place") + F.length(F.bin(bits)) - 1
@@ -158,16 +161,23 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame, rule: Overlap
 
 
 def flag_contamination(documents: DataFrame, benchmark: DataFrame, rule: OverlapRule = DEFAULT_RULE) -> DataFrame:
-    """``doc_id`` of every row, whether it is ``contaminated``, and its ``benchmark_overlaps`` as a list by item.
+    """``doc_id`` of every row, whether it is ``contaminated``, and its ``overlaps`` with benchmark items.
+
+    An overlap is ``(item_id, first_word, last_word)``.
+    Words are lower-cased runs of letters and digits, counted from 0 in the document. A window may reach past
+    the end of either text, and the missing words then count as substituted. Seeds of both sides meet in a
+    join, so the benchmark may be of any size.
 
     Null and empty texts are clean, and null or empty items match nothing. Long texts are searched whole. Rows
     with null or repeated ids are judged like any other, and repeated items count once. Other columns are
     ignored. An empty benchmark leaves every row clean, and an empty corpus gives no rows.
     """
     overlap = F.struct("item_id", "first_word", "last_word")
-    found = benchmark_overlaps(documents, benchmark, rule).groupBy("document")
+    seeds, item_seeds = _seeds(documents, benchmark, rule)
+    seeds = stage(seeds)
+    found = _overlaps(seeds, item_seeds, rule).groupBy("document")
     found = found.agg(F.sort_array(F.collect_list(overlap)).alias("overlaps"))
-    return lookup(keyed_texts(documents).select("document"), found, "document").select(
+    return lookup(seeds.where(F.isnull("seed")).select("document"), found, "document").select(
         "document.doc_id",
         F.isnotnull("overlaps").alias("contaminated"),
         F.coalesce("overlaps", F.array()).alias("overlaps"),
@@ -176,4 +186,4 @@ def flag_contamination(documents: DataFrame, benchmark: DataFrame, rule: Overlap
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, rule: OverlapRule = DEFAULT_RULE) -> DataFrame:
     """The rows that ``flag_contamination`` finds clean, with all their columns."""
-    return without(documents, stage(benchmark_overlaps(documents, benchmark, rule)))
+    return without(documents, stage(_overlaps(*_seeds(documents, benchmark, rule), rule)))
