@@ -42,22 +42,20 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     edges together unless it is hot. Each task merges what its own edges connect, every node joins the
     smallest root that any task found for it, and the disagreements between tasks form the next, smaller
     graph. Nodes are compared by a hash, so that even a chain of rising ids halves with every pass.
+    The last graph has fewer edges than one task may take.
     """
     both_ways = stacked([{"a": F.col("a"), "b": F.col("b")}, {"a": F.col("b"), "b": F.col("a")}])
     contractions = []
     edges = stage(edges.select(*(F.concat(F.md5(end).substr(1, _HASH_LENGTH), end).alias(end) for end in "ab")))
-    edge_count = edges.count()
-    while edge_count or not contractions:
-        tasks = 2 * edge_count // edges_per_task + 1
-        ranges = edges.select(both_ways).repartitionByRange(tasks, "a", "b") if tasks > 1 else edges.coalesce(1)
+    while (tasks := 2 * edges.count() // edges_per_task + 1) > 1:
+        ranges = edges.select(both_ways).repartitionByRange(tasks, "a", "b")
         roots = stage(ranges.mapInPandas(_local_roots, "node string, root string"))
         chosen = roots.groupBy("node").agg(F.min("root").alias("component"))
         contractions.append(chosen)
         disagreements = lookup(roots, chosen, "node", "inner").where("root != component")
         edges = stage(disagreements.select("root", "component").toDF("a", "b").distinct())
-        edge_count = edges.count()
 
-    labels = contractions.pop()
+    labels = edges.coalesce(1).mapInPandas(_local_roots, "node string, root string").toDF("node", "component")
     for earlier in reversed(contractions):
         merged = lookup(earlier, labels.toDF("component", "merged_into"), "component")
         labels = merged.select("node", F.coalesce("merged_into", "component").alias("component"))
