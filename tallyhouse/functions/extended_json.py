@@ -1,34 +1,51 @@
-"""Typed values of Extended JSON fields. One that is absent, null or unreadable gives null.
+"""Typed values of Extended JSON fields. One that is absent, null or of another JSON type gives null.
 
-A document's schema declares numbers and flags as text, which accepts any JSON value, and dates as ``DATE``.
+A document's schema declares each field as a variant, and each list as an array of variants, so that
+an unreadable value never harms its neighbours.
 """
 
+import sys
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyhouse.functions import ColumnOrName, as_column
+from tallyhouse.functions import ColumnOrName
 
-DATE = "struct<`$date`: struct<`$numberLong`: string>>"
+_NUMERAL = r"[-+]?(?:\d++\.?\d*+|\.\d++)(?:[eE][-+]?\d++)?"
+_BARE_OR_WRAPPED = rf'\A(?:\{{"\$number(?:Decimal|Double|Int|Long)":"?)?({_NUMERAL})(?:"?\}})?\z'
 
-_NUMERAL = r"[-+]?(?:\d+\.?\d*|\.\d+)(?:[eE][-+]?\d{1,2})?"
-_BARE_OR_WRAPPED = rf'\A(?:\{{\s*"\$number(?:Decimal|Double|Int|Long)"\s*:\s*"?)?({_NUMERAL})(?:"?\s*\}})?\z'
 
-# Epoch milliseconds from the start of year 1 to the end of year 9999.
-_CALENDAR = (-62_135_596_800_000, 253_402_300_799_999)
+def member(field: ColumnOrName, path: str) -> Column:
+    """The field at a path such as ``a.b`` inside another."""
+    return F.try_variant_get(field, f"$.{path}", "variant")
 
 
-def number(field: ColumnOrName, data_type: str = "double") -> Column:
-    """A number that is bare or wrapped, such as ``{"$numberDecimal": "1.50"}``."""
-    return F.regexp_extract(field, _BARE_OR_WRAPPED, 1).try_cast(data_type)
+def is_present(field: ColumnOrName) -> Column:
+    """Whether the field holds any value but JSON null."""
+    return F.isnotnull(field) & ~F.is_variant_null(field)
 
 
-def instant(field: ColumnOrName) -> Column:
-    """A date written as ``{"$date": {"$numberLong": "<epoch milliseconds>"}}``."""
-    millis = as_column(field)["$date"]["$numberLong"].try_cast("bigint")
-    return F.when(millis.between(*_CALENDAR), F.timestamp_millis(millis))
+def _of_type(field: ColumnOrName, data_type: str) -> Column:
+    return F.when(F.schema_of_variant(field) == data_type, F.try_variant_get(field, "$", data_type))
+
+
+def string(field: ColumnOrName) -> Column:
+    """A JSON string; a number or an object is not one."""
+    return _of_type(field, "STRING")
 
 
 def flag(field: ColumnOrName) -> Column:
-    """True or false; any other value, such as 1, is unreadable."""
-    text = as_column(field)
-    return F.when(text.isin("true", "false"), text == "true")
+    """True or false; any other value, such as 1 or "true", is unreadable."""
+    return _of_type(field, "BOOLEAN")
+
+
+def number(field: ColumnOrName, data_type: str = "double") -> Column:
+    """Any finite number that the type can hold, bare or wrapped as in ``{"$numberDecimal": "1.50"}``."""
+    value = F.regexp_extract(F.to_json(field), _BARE_OR_WRAPPED, 1).try_cast(data_type)
+    return F.get(F.filter(F.array(value), lambda read: read.between(-sys.float_info.max, sys.float_info.max)), 0)
+
+
+def instant(field: ColumnOrName) -> Column:
+    """Any instant that Spark can hold, written as ``{"$date": {"$numberLong": "<epoch milliseconds>"}}``."""
+    millis = F.try_variant_get(field, '$["$date"]["$numberLong"]', "string").try_cast("bigint")
+    return F.timestamp_micros(F.try_multiply(millis, F.lit(1000)))

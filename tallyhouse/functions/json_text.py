@@ -1,35 +1,42 @@
 """Strict reading of JSON held in text columns. Broken JSON has no values at all."""
 
+from uuid import uuid4
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import ColumnOrName, as_column
-from tallyhouse.functions.logic import computed_once
+from tallyhouse.functions.extended_json import string
+from tallyhouse.functions.logic import computed_once, is_true
+
+# Spark's parsers stop after the first value and ignore what follows. So a text is put into a list before this
+# token, which no text can guess: it is exactly one JSON value if the token turns up in second place.
+_END = f"end_{uuid4().hex}"
 
 
 def parsed(text: ColumnOrName) -> Column:
-    """The text as a variant; null unless the whole of it is one JSON value.
+    """The text as a variant; null unless the whole of it is one JSON value."""
 
-    Spark's parser stops after the first value and ignores what follows. Inside an enclosing object,
-    whatever follows is a syntax error.
-    """
-    enclosed = F.concat(F.lit('[{"value":'), text, F.lit("}]"))
-    return F.try_variant_get(F.try_parse_json(enclosed), "$[0].value", "variant")
+    def first_of_two(values: Column) -> Column:
+        return F.when(F.try_variant_get(values, "$[1]", "string") == _END, F.try_variant_get(values, "$[0]", "variant"))
+
+    return F.transform(F.array(F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))), first_of_two)[0]
 
 
 def scan_object(text: ColumnOrName, schema: str) -> Column:
     """Check a JSON object's syntax and read only a few fields, which for long texts is far cheaper than ``parsed``.
 
-    The result must be a column of its own. It has the fields under ``value``, if it ``is_well_formed``.
+    The result must be a column of its own, from which ``scanned`` takes the fields.
     """
-    enclosed = F.concat(F.lit('{"value":'), text, F.lit(',"ended":true}'))
+    enclosed = F.concat(F.lit('{"values":['), text, F.lit(f',{{"{_END}":true}}]}}'))
     strict = {"columnNameOfCorruptRecord": "error", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    return computed_once(F.from_json(enclosed, f"value struct<{schema}>, ended boolean, error string", strict))
+    return computed_once(F.from_json(enclosed, f"values array<struct<{schema}, {_END} boolean>>, error string", strict))
 
 
-def is_well_formed(scan: str) -> Column:
-    """Whether ``scan_object`` read its text to the end without an error."""
-    return F.isnotnull(f"{scan}.ended") & F.isnull(f"{scan}.error")
+def scanned(scan: str) -> Column:
+    """The struct of fields that ``scan_object`` read; null unless its text was exactly one JSON object."""
+    is_whole = is_true(F.get(f"{scan}.values", 1)[_END]) & F.isnull(f"{scan}.error")
+    return F.when(is_whole, F.get(f"{scan}.values", 0))
 
 
 def value_at(value: ColumnOrName, path: str) -> Column:
@@ -53,6 +60,11 @@ def json_property(text: ColumnOrName, name: str) -> Column:
     return _property(text, name, "string")
 
 
+def json_string(text: ColumnOrName, name: str) -> Column:
+    """One top-level property of a JSON text if it is a JSON string."""
+    return F.transform(F.array(_property(text, name, "variant")), string)[0]
+
+
 def json_number(text: ColumnOrName, name: str) -> Column:
     """One top-level property of a JSON text if it is a JSON number; a number in quotes is not."""
     return F.to_json(_property(text, name, "variant")).try_cast("double")

@@ -24,7 +24,8 @@ def within(moment: ColumnOrName, start: date | Column | None, end: date | Column
 
 def elapsed(start: ColumnOrName, end: ColumnOrName, unit: timedelta) -> Column:
     """The fractional number of units from one instant to another."""
-    return (F.unix_micros(end) - F.unix_micros(start)) / (unit // MICROSECOND)
+    micros = F.unix_micros(end).cast("decimal(20,0)") - F.unix_micros(start)
+    return micros.cast("double") / (unit // MICROSECOND)
 
 
 def plus_days(moment: ColumnOrName, days: ColumnOrName) -> Column:

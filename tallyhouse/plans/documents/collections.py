@@ -1,101 +1,117 @@
 """The typed form of each collection in the lines of a document-store export."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.extended_json import DATE, flag, instant, number
+from tallyhouse.functions.extended_json import flag, instant, is_present, member, number, string
 from tallyhouse.functions.ids import guid_key, public_id
-from tallyhouse.functions.logic import is_true, or_empty
+from tallyhouse.functions.logic import decode, is_true, or_empty
 from tallyhouse.sources.exports import read_documents
 
-SCHEMAS = {
-    "accounts": f"""
-        BusinessName string, CreatedTime {DATE}, CurrencyCode string, TimeZone string, IsDeleted string,
-        IsTechnical string""",
-    "accountIdentifiers": "UserId string, FirebaseId string, Idfa string, AppsflyerId string, VendorId string",
-    "clients": "AccountId string, Info array<struct<Name: string, Address: string>>, DeletedAt string",
-    "estimates": f"AccountId string, Date {DATE}, InvoiceId string, IsDeleted string",
-    "invoices": f"""
-        AccountId string, Date {DATE}, CreatedTime {DATE}, TotalAmount string, CurrencyCode string, ClientId string,
-        Client struct<CatalogId: string>, Notes string, IsDeleted string""",
-    "masterUser": f"""
-        DeletedAt {DATE},
-        PlatformUserLinks array<struct<PlatformId: string, Platform: string, Product: string, IsFirstLink: string,
-            CreatedAt: {DATE}>>,
-        OwnedAccounts array<struct<AccountId: string,
-            OwnedAccountMeta: struct<AssignedBy: struct<PlatformId: string>>>>,
-        MemberAccounts array<struct<AccountId: string>>""",
+SAVED_ITEMS = "items"
+
+# The single fields that are read of each collection's documents, and the lists.
+FIELDS = {
+    "accounts": ["BusinessName", "CreatedTime", "CurrencyCode", "TimeZone", "IsDeleted", "IsTechnical"],
+    "accountIdentifiers": ["UserId", "FirebaseId", "Idfa", "AppsflyerId", "VendorId"],
+    "clients": ["AccountId", "DeletedAt"],
+    "estimates": ["AccountId", "Date", "InvoiceId", "IsDeleted"],
+    "invoices": "AccountId Date CreatedTime TotalAmount CurrencyCode ClientId Client Notes IsDeleted".split(),
+    "masterUser": ["DeletedAt"],
+    SAVED_ITEMS: ["AccountId", "Info", "CreatedAt", "DeletedAt"],
+}
+LISTS = {
+    "clients": ["Info"],
+    "invoices": ["Items"],
+    "masterUser": ["PlatformUserLinks", "OwnedAccounts", "MemberAccounts"],
 }
-_NAMED_ITEM = "Name: string"
-_PRICED_ITEM = f"{_NAMED_ITEM}, Quantity: string, UnitPrice: string, Discount: struct<Type: string, Value: string>"
+
+# The catalogue's enumerations.
+ITEM_TYPES = {0: "none", 1: "service", 2: "material"}
+UNIT_TYPES = {0: "none", 1: "hours", 2: "days"}
+
+
+def _documents(lines: DataFrame, collection: str) -> DataFrame:
+    fields = [f"{name} variant" for name in FIELDS[collection]]
+    lists = [f"{name} array<variant>" for name in LISTS.get(collection, [])]
+    return read_documents(lines, collection, ", ".join(fields + lists))
 
 
-def _documents(lines: DataFrame, collection: str, *more_fields: str) -> DataFrame:
-    return read_documents(lines, collection, ", ".join([SCHEMAS[collection], *more_fields]))
+def _undeleted(lines: DataFrame, collection: str) -> DataFrame:
+    return _documents(lines, collection).where(~is_true(flag("IsDeleted")))
 
 
-def _undeleted(lines: DataFrame, collection: str, *more_fields: str) -> DataFrame:
-    return _documents(lines, collection, *more_fields).where(~is_true(flag("IsDeleted")))
+def _each(entries: str, typed: Callable[[Column], Column]) -> Column:
+    """One typed value per entry of a list, whatever the entry is. Anything but a list is empty."""
+    return or_empty(F.transform(entries, typed))
+
+
+def _strings(entries: str, **paths: str) -> Column:
+    return _each(entries, lambda entry: F.struct(*(string(member(entry, paths[name])).alias(name) for name in paths)))
 
 
 def accounts(lines: DataFrame) -> DataFrame:
     """Live accounts, technical ones included."""
     return _undeleted(lines, "accounts").select(
         F.col("doc_id").alias("account_id"),
-        F.col("BusinessName").alias("business_name"),
+        string("BusinessName").alias("business_name"),
         instant("CreatedTime").alias("created_time"),
-        F.col("CurrencyCode").alias("currency_code"),
-        F.col("TimeZone").alias("time_zone"),
+        string("CurrencyCode").alias("currency_code"),
+        string("TimeZone").alias("time_zone"),
         is_true(flag("IsTechnical")).alias("is_technical"),
     )
 
 
 def identifiers(lines: DataFrame) -> DataFrame:
     """Each account's platform user and device ids, also for accounts that no longer exist."""
-    return _documents(lines, "accountIdentifiers").selectExpr(
-        "doc_id AS account_id",
-        "UserId AS user_id",
-        "upper(FirebaseId) AS firebase_id",
-        "upper(Idfa) AS idfa",
-        "AppsflyerId AS appsflyer_id",
-        "VendorId AS vendor_id",
+    return _documents(lines, "accountIdentifiers").select(
+        F.col("doc_id").alias("account_id"),
+        string("UserId").alias("user_id"),
+        F.upper(string("FirebaseId")).alias("firebase_id"),
+        F.upper(string("Idfa")).alias("idfa"),
+        string("AppsflyerId").alias("appsflyer_id"),
+        string("VendorId").alias("vendor_id"),
     )
 
 
 def clients(lines: DataFrame) -> DataFrame:
     """Live clients. Their ids are ``<account>|<GUID>``; ``client_key`` is what invoices refer to."""
-    live = _documents(lines, "clients").where(F.isnull("DeletedAt"))
+    live = _documents(lines, "clients").where(~is_present("DeletedAt"))
     return live.select(
         F.col("doc_id").alias("client_doc_id"),
-        F.col("AccountId").alias("account_id"),
+        string("AccountId").alias("account_id"),
         guid_key(F.get(F.split("doc_id", r"\|"), 1)).alias("client_key"),
-        or_empty("Info").cast("array<struct<name: string, address: string>>").alias("info"),
+        _strings("Info", name="Name", address="Address").alias("info"),
     )
 
 
-def invoices(lines: DataFrame) -> DataFrame:
-    """Live invoices, of whose lines only the names are parsed."""
-    return _invoices(lines, _NAMED_ITEM).drop("items")
-
-
-def itemised_invoices(lines: DataFrame) -> DataFrame:
-    """Live invoices with their whole lines, as written, in ``items``; ``line_items`` gives those types."""
-    return _invoices(lines, _PRICED_ITEM)
+def _item(entry: Column) -> Column:
+    return F.struct(
+        string(member(entry, "Name")).alias("item_name"),
+        number(member(entry, "Quantity")).alias("quantity"),
+        number(member(entry, "UnitPrice")).alias("unit_price"),
+        string(member(entry, "Discount.Type")).alias("discount_type"),
+        number(member(entry, "Discount.Value")).alias("discount_value"),
+    )
 
 
-def _invoices(lines: DataFrame, item_fields: str) -> DataFrame:
-    return _undeleted(lines, "invoices", f"Items array<struct<{item_fields}>>").select(
+def invoices(lines: DataFrame) -> DataFrame:
+    """Live invoices with their lines in ``items``, which are typed only if a plan reads them."""
+    names = _each("Items", lambda entry: string(member(entry, "Name")))
+    return _undeleted(lines, "invoices").select(
         F.col("doc_id").alias("invoice_id"),
-        F.col("AccountId").alias("account_id"),
+        string("AccountId").alias("account_id"),
         instant("Date").alias("invoice_date"),
         instant("CreatedTime").alias("created_time"),
         number("TotalAmount").alias("total_amount"),
-        F.col("CurrencyCode").alias("currency_code"),
-        F.coalesce("ClientId", "Client.CatalogId").alias("client_id"),
-        F.col("Notes").alias("notes"),
+        string("CurrencyCode").alias("currency_code"),
+        F.coalesce(string("ClientId"), string(member("Client", "CatalogId"))).alias("client_id"),
+        string("Notes").alias("notes"),
         F.zeroifnull(F.array_size("Items")).alias("line_item_count"),
-        or_empty(F.array_remove(F.array_compact("Items.Name"), "")).alias("item_names"),
-        F.col("Items").alias("items"),
+        F.filter(names, lambda name: name != "").alias("item_names"),
+        _each("Items", _item).alias("items"),
     )
 
 
@@ -103,34 +119,49 @@ def estimates(lines: DataFrame) -> DataFrame:
     """Live estimates."""
     return _undeleted(lines, "estimates").select(
         F.col("doc_id").alias("estimate_id"),
-        F.col("AccountId").alias("account_id"),
+        string("AccountId").alias("account_id"),
         instant("Date").alias("estimate_date"),
-        F.col("InvoiceId").alias("invoice_id"),
+        string("InvoiceId").alias("invoice_id"),
+    )
+
+
+def saved_items(lines: DataFrame) -> DataFrame:
+    """The live entries of all price lists, as written."""
+    live = _documents(lines, SAVED_ITEMS).where(~is_present("DeletedAt"))
+    return live.select(
+        F.col("doc_id").alias("item_id"),
+        string("AccountId").alias("account_id"),
+        string(member("Info", "Name")).alias("name"),
+        number(member("Info", "Price")).alias("price"),
+        decode(number(member("Info", "Type"), "int"), ITEM_TYPES).alias("item_type"),
+        decode(number(member("Info", "UnitType"), "int"), UNIT_TYPES).alias("unit_type"),
+        flag(member("Info", "Taxable")).alias("taxable"),
+        instant("CreatedAt").alias("created_at"),
     )
 
 
 def _link(entry: Column) -> Column:
-    user_id, platform = entry["PlatformId"], number(entry["Platform"], "int")
+    user_id, platform = string(member(entry, "PlatformId")), number(member(entry, "Platform"), "int")
     return F.struct(
         user_id.alias("platform_user_id"),
         public_id(user_id, platform).alias("public_id"),
         platform.alias("platform"),
-        entry["Product"].alias("product"),
-        flag(entry["IsFirstLink"]).alias("is_first_link"),
-        instant(entry["CreatedAt"]).alias("created_at"),
+        string(member(entry, "Product")).alias("product"),
+        flag(member(entry, "IsFirstLink")).alias("is_first_link"),
+        instant(member(entry, "CreatedAt")).alias("created_at"),
     )
 
 
 def master_users(lines: DataFrame) -> DataFrame:
     """The master users of every export in ``lines``, deleted ones included, with their lists as written."""
-    owned = F.arrays_zip("OwnedAccounts.AccountId", "OwnedAccounts.OwnedAccountMeta.AssignedBy.PlatformId")
+    owned = _strings("OwnedAccounts", account_id="AccountId", assigned_by="OwnedAccountMeta.AssignedBy.PlatformId")
     return _documents(lines, "masterUser").select(
         "snapshot_id",
         F.col("doc_id").alias("master_user_id"),
         instant("DeletedAt").isNotNull().alias("user_deleted"),
-        F.transform(or_empty("PlatformUserLinks"), _link).alias("links"),
-        or_empty(owned).cast("array<struct<account_id: string, assigned_by: string>>").alias("accounts"),
-        or_empty("MemberAccounts.AccountId").alias("member_of"),
+        _each("PlatformUserLinks", _link).alias("links"),
+        owned.alias("accounts"),
+        _each("MemberAccounts", lambda entry: string(member(entry, "AccountId"))).alias("member_of"),
     )
 
 
@@ -145,12 +176,4 @@ def line_items(invoices: DataFrame) -> DataFrame:
     """One row per entry of ``items``, numbered from 1, with the invoice's other columns."""
     header = [name for name in invoices.columns if name != "items"]
     lines = invoices.select(*header, F.posexplode("items").alias("position", "item"))
-    return lines.select(
-        *header,
-        (F.col("position") + 1).alias("line_no"),
-        F.col("item.Name").alias("item_name"),
-        number("item.Quantity").alias("quantity"),
-        number("item.UnitPrice").alias("unit_price"),
-        F.col("item.Discount.Type").alias("discount_type"),
-        number("item.Discount.Value").alias("discount_value"),
-    )
+    return lines.select(*header, (F.col("position") + 1).alias("line_no"), "item.*")

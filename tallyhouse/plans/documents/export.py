@@ -61,7 +61,8 @@ class Export:
     def stored(self, name: str, **made_with: str) -> DataFrame | None:
         """A table's rows if they were built from this very export with the same settings, else None."""
         table = self.warehouse.table(name)
-        return table.read().drop("month") if table.state == {"snapshot_id": self.snapshot_id} | made_with else None
+        is_current = table.state.items() >= ({"snapshot_id": self.snapshot_id} | made_with).items()
+        return table.read().drop("month") if is_current else None
 
     def load(self, name: str) -> DataFrame:
         """Parse one of the ``TYPED_TABLES`` afresh and store it."""
@@ -92,10 +93,10 @@ class Export:
         return self._typed("src_estimates").drop("converted")
 
     def invoices(self) -> DataFrame:
-        return self._typed("src_invoices")
+        return self.itemised_invoices().drop("items")
 
     def itemised_invoices(self) -> DataFrame:
-        return collections.itemised_invoices(self.lines)
+        return self._typed("src_invoices")
 
     def masters(self) -> DataFrame:
         return self._typed("src_master_users").drop("snapshot_id")

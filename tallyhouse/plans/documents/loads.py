@@ -7,8 +7,13 @@ so no landing copy is left behind. Without a completed export the stored table s
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.plans.documents.collections import line_items
+from tallyhouse.plans.documents import collections
 from tallyhouse.plans.documents.export import Export
+from tallyhouse.sources.exports import parse_lines
+from tallyhouse.sources.raw import read_raw
+from tallyhouse.sources.scratch import concurrently
+
+SAVED_ITEMS = "src_saved_items"
 
 
 def load_accounts(
@@ -29,7 +34,7 @@ def load_invoices(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, snapshot_id: str | None = None
 ) -> DataFrame:
     """Load the typed table of live invoices, partitioned by invoice month."""
-    return Export.open(spark, source_dir, warehouse_dir, snapshot_id).load("src_invoices")
+    return Export.open(spark, source_dir, warehouse_dir, snapshot_id).load("src_invoices").drop("items")
 
 
 def load_estimates(
@@ -54,12 +59,40 @@ def load_master_users(
     return masters.drop("snapshot_id", "member_of")
 
 
+def _saved_item_lines(source_dir: str, export: Export) -> DataFrame:
+    """The export's catalogue collection, which is delivered apart from the others."""
+    lines = read_raw(export.warehouse.spark, source_dir, "saved_item_lines")
+    chosen = lines.where(F.col("snapshot_id") == export.snapshot_id)
+    return chosen.withColumn("collection_name", F.lit(collections.SAVED_ITEMS))
+
+
+def saved_items(source_dir: str, export: Export) -> DataFrame:
+    """What ``load_saved_items`` gives, for jobs that only read it."""
+    loaded = export.stored(SAVED_ITEMS)
+    return collections.saved_items(_saved_item_lines(source_dir, export)) if loaded is None else loaded
+
+
+def load_saved_items(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, snapshot_id: str | None = None
+) -> DataFrame:
+    """Load the typed table of every account's price list, and quarantine the rejected lines with their reason."""
+    export = Export.open(spark, source_dir, warehouse_dir, snapshot_id)
+    lines = _saved_item_lines(source_dir, export)
+    rejected = parse_lines(lines).where(F.isnotnull("rejection")).drop("doc_id")
+    items, _ = concurrently(
+        spark,
+        lambda: export.store(SAVED_ITEMS, collections.saved_items(lines)),
+        lambda: export.store("quarantine_saved_item_lines", rejected),
+    )
+    return items
+
+
 def invoice_line_items(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, snapshot_id: str | None = None
 ) -> DataFrame:
     """Build the mart with one row per line of each live invoice, unfiltered and as written."""
     export = Export.open(spark, source_dir, warehouse_dir, snapshot_id)
-    lines = line_items(export.itemised_invoices()).select(
+    lines = collections.line_items(export.itemised_invoices()).select(
         "invoice_id",
         "line_no",
         "account_id",

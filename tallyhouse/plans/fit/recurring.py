@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.clock import AS_OF
-from tallyhouse.functions.extended_json import number
-from tallyhouse.functions.logic import decode, first_label, is_true
+from tallyhouse.functions.logic import decode, first_label, is_true, sum_where
 from tallyhouse.functions.times import DAY, elapsed
 from tallyhouse.operators.picks import earliest
 from tallyhouse.operators.reshape import literal_rows, union_all
@@ -20,6 +19,7 @@ from tallyhouse.sources.scratch import concurrently, stage
 INVOICES_PER_MONTH = {"week": 4, "2weeks": 2, "month": 1}
 REGULAR_GAP_DAYS = (5, 400)
 _CLIENT = ["account_id", "client_id"]
+_ALIKE_PATTERNS = ["same_receipt", "same_amount", "repeat_client"]
 
 
 def _billed_to_clients(invoices: DataFrame) -> DataFrame:
@@ -80,9 +80,14 @@ def recurring_offer_cohort(
     return export.store("mart_recurring_offer_cohort", cohort)
 
 
-def _alike_in(invoices: DataFrame, *columns: str) -> DataFrame:
-    """Counts of invoices that equal another invoice of their client in the columns."""
-    return invoices.groupBy(*_CLIENT, *columns).count().where(F.col("count") >= 2)
+def _alike(invoices: DataFrame) -> DataFrame:
+    """Counts of invoices that share receipt, amount or just client with another, each rolled up from the one before."""
+    keys, count = [*_CLIENT, "total_amount", "item_names"], F.col("count")
+    groups = invoices.groupBy(*keys).count()
+    for done, pattern in enumerate(_ALIKE_PATTERNS):
+        sums = [F.sum(name).alias(name) for name in ("count", *_ALIKE_PATTERNS[:done])]
+        groups = groups.groupBy(*keys[: -1 - done]).agg(*sums, sum_where(count >= 2, count).alias(pattern))
+    return groups.unpivot("account_id", _ALIKE_PATTERNS, "pattern", "count")
 
 
 def _sharing_one_of(invoices: DataFrame, traits: Column) -> DataFrame:
@@ -129,16 +134,13 @@ def _regularly_spaced(invoices: DataFrame) -> DataFrame:
 def pattern_sizes(invoices: DataFrame, plans: DataFrame) -> DataFrame:
     """Accounts and invoices under each definition of repeat billing, among all accounts and subscribers."""
     patterns = {
-        "repeat_client": _alike_in(invoices),
-        "same_amount": _alike_in(invoices, "total_amount"),
-        "same_receipt": _alike_in(invoices, "total_amount", "item_names"),
         "same_item": _sharing_one_of(invoices, F.col("item_names")),
         "same_item_price": _sharing_one_of(invoices, F.col("priced_items")),
         "regular_cadence": _regularly_spaced(invoices),
     }
     counts = [rows.select("account_id", F.lit(name).alias("pattern"), "count") for name, rows in patterns.items()]
     sizes = (
-        union_all(counts)
+        union_all([_alike(invoices), *counts])
         .groupBy("account_id", "pattern")
         .agg(F.sum("count").alias("count"))
         .where(F.col("count") > 0)
@@ -147,7 +149,8 @@ def pattern_sizes(invoices: DataFrame, plans: DataFrame) -> DataFrame:
         .groupBy("pattern", "audience")
         .agg(F.count("*").alias("accounts"), F.sum("count").alias("invoices"))
     )
-    lines = [{"pattern": name, "audience": audience} for name in patterns for audience in ("all", "subscribed")]
+    names = [*_ALIKE_PATTERNS, *patterns]
+    lines = [{"pattern": name, "audience": audience} for name in names for audience in ("all", "subscribed")]
     return literal_rows(invoices.sparkSession, lines).join(sizes, ["pattern", "audience"], "left").fillna(0)
 
 
@@ -156,8 +159,10 @@ def recurring_pattern_funnel(
 ) -> DataFrame:
     """Size six definitions of repeat billing, from any repeat client to equal receipts and steady cadence."""
     export = Export.open(spark, source_dir, warehouse_dir)
-    items = F.transform("items", lambda item: F.struct(item["Name"], number(item["UnitPrice"]).alias("price")))
-    priced_items = F.filter(items, lambda item: (item["Name"] != "") & item["price"].isNotNull())
+    items = F.transform(
+        "items", lambda item: F.struct(item["item_name"].alias("name"), item["unit_price"].alias("price"))
+    )
+    priced_items = F.filter(items, lambda item: (item["name"] != "") & item["price"].isNotNull())
     receipts = _billed_to_clients(export.itemised_invoices()).select(
         "invoice_id", *_CLIENT, "invoice_date", "total_amount", "item_names", priced_items.alias("priced_items")
     )

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.json_text import is_well_formed, scan_object
-from tallyhouse.functions.logic import computed_once, first_label, is_true
+from tallyhouse.functions.extended_json import string
+from tallyhouse.functions.json_text import scan_object, scanned
+from tallyhouse.functions.logic import computed_once, first_label
 from tallyhouse.operators.picks import first_per_key
 from tallyhouse.sources.paths import StoragePath
 from tallyhouse.sources.raw import SCHEMAS
@@ -54,14 +55,15 @@ def choose_export(lines: DataFrame, snapshot_id: str | None = None) -> str | Non
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add ``doc_id`` to the lines that are documents, and the ``rejection`` reason to the others."""
     line = F.col("raw_line")
-    scanned = lines.where(F.col("collection_name") != MARKER).withColumn("scan", scan_object(line, "_id string"))
-    # The scan reads any value as text. Nearly all lines show at a glance that the id is a string.
-    id_type = F.schema_of_variant(F.try_variant_get(F.try_parse_json(line), "$._id", "variant"))
-    has_string_id = F.isnotnull("scan.value._id") & (line.startswith('{"_id":"') | is_true(id_type == "STRING"))
-    faults = {"not_an_object": ~line.startswith("{"), "invalid_json": ~is_well_formed("scan")}
-    judged = scanned.withColumn("rejection", first_label(faults | {"no_string_id": ~has_string_id}))
-    doc_id = F.when(F.isnull("rejection"), F.col("scan.value._id"))
-    return judged.withColumn("doc_id", computed_once(doc_id)).drop("scan")
+    scans = lines.where(F.col("collection_name") != MARKER).withColumn("scan", scan_object(line, "_id variant"))
+    fields = scanned("scan")
+    identified = scans.withColumn("doc_id", computed_once(F.when(line.startswith("{"), string(fields["_id"]))))
+    faults = {
+        "not_an_object": ~line.startswith("{"),
+        "invalid_json": fields.isNull(),
+        "no_string_id": F.isnull("doc_id"),
+    }
+    return identified.withColumn("rejection", first_label(faults)).drop("scan")
 
 
 def read_documents(lines: DataFrame, collection: str, schema: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The raw tables and their declared schemas. Each is ``<source_dir>/<name>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.session import prepare
 
@@ -62,6 +63,14 @@ SCHEMAS = {
             start_date: date, end_date: date, local_minute: int, time_zone: string, cadence: string,
             planned_through: timestamp, billed_through: date>,
         visits array<struct<visit_time: timestamp, status: string, skipped_at: timestamp>>""",
+    "estimate_versions": """
+        estimate_id string, version_no int, account_id string, client_id string, created_time timestamp,
+        modified_time timestamp, estimate_date timestamp, status string, currency_code string,
+        total_amount decimal(18,2), invoice_id string, is_deleted boolean""",
+    "saved_item_lines": "snapshot_id string, raw_line string",
+    "onboarding_answers": "account_id string, answered_at timestamp, industry string, team_size string, job_mix string",
+    "work_notes": """
+        note_id bigint, account_id string, body string, marks array<struct<start: int, stop: int, kind: string>>""",
     "embeddings": "vec_id bigint, embedding array<float>",
 }
 
@@ -69,3 +78,9 @@ SCHEMAS = {
 def read_raw(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read a raw table. Every job starts here, so this also prepares the session."""
     return prepare(spark).read.schema(SCHEMAS[name]).parquet(f"{source_dir}/{name}.parquet")
+
+
+def source_state(spark: SparkSession, source_dir: str, name: str) -> str:
+    """A digest of the names, sizes and times of a raw table's files, which changes when they do. No row is read."""
+    files = spark.read.format("binaryFile").load(f"{source_dir}/{name}.parquet")
+    return files.agg(F.format_string("%016x", F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()[0]

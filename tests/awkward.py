@@ -59,7 +59,8 @@ class AwkwardTables:
     def all(self) -> dict[str, list[dict]]:
         names = (
             "snapshot_lines invoice_versions billing_events product_events payment_orders web_charges ad_insights "
-            "ad_snapshots fit_verdicts request_logs payout_accounts service_jobs"
+            "ad_snapshots fit_verdicts request_logs payout_accounts service_jobs estimate_versions "
+            "saved_item_lines onboarding_answers work_notes"
         )
         return {name: getattr(self, name)() for name in names.split()}
 
@@ -514,3 +515,49 @@ class AwkwardTables:
             }
             for number in range(400)
         ]
+
+    def estimate_versions(self) -> list[dict]:
+        def version(_: int) -> dict:
+            return {
+                "estimate_id": f"EST-{self.random.randrange(150)}",
+                "version_no": self.pick(1, 2, 3),
+                "account_id": self.pick("erased", *ACCOUNTS[:12]),
+                "client_id": self.pick(None, "", *CLIENTS),
+                "created_time": self.maybe_instant(),
+                "modified_time": self.instant(),
+                "status": self.pick("Unknown", "Draft", "draft", "Sent", "Approved", "Canceled", "Done"),
+                "currency_code": self.pick(None, "USD", "EUR"),
+                "total_amount": self.pick(None, self.money(), self.money()),
+                "is_deleted": self.rarely(),
+            }
+
+        return self.keyed(300, ["estimate_id", "version_no"], version)
+
+    def saved_item_lines(self) -> list[dict]:
+        def line(number: int) -> dict:
+            kinds = {name: self.pick(None, 0, 1, {"$numberInt": "2"}, 9) for name in ("Type", "UnitType")}
+            info = {"Name": self.pick(*ITEM_NAMES), "Price": self._number(0, -5, 40), "Taxable": self.flag()} | kinds
+            item = {"_id": f"item-{number % 170}", "AccountId": self.pick(None, *ACCOUNTS), "CreatedAt": self._date()}
+            item |= {"Info": self.pick(None, *[info] * 9), "DeletedAt": self.pick(*[None] * 9, False, self._date())}
+            return {"snapshot_id": self.pick("2020-01-01T0000", *[EXPORT] * 9), "raw_line": self.text(item) or ""}
+
+        return [line(number) for number in range(200)]
+
+    def onboarding_answers(self) -> list[dict]:
+        choices = {"industry": ("hvac", "cleaning"), "team_size": ("solo", "2-5"), "job_mix": ("mixed", "one_off")}
+        return [
+            {"account_id": account} | {question: self.pick(None, "", *known) for question, known in choices.items()}
+            for account in ["erased", *ACCOUNTS[::2]]
+        ]
+
+    def work_notes(self) -> list[dict]:
+        marks = None, [], [{"start": 0, "stop": 900, "kind": "PERSON"}], [None, {"start": None, "kind": "LOCATION"}]
+        return [
+            {
+                "note_id": number,
+                "account_id": self.pick(*ACCOUNTS),
+                "body": self.pick(*NOTES),
+                "marks": self.pick(*marks),
+            }
+            for number in range(80)
+        ]

@@ -73,3 +73,53 @@ def test_export_and_collection_filters_reach_the_scan(spark, awkward_dir):
     session.conf.set("spark.sql.maxMetadataStringLength", "1000")
     plan = physical_plan(Export.open(session, awkward_dir).clients())
     assert "EqualTo(snapshot_id,2026-07-01T0000)" in plan and "EqualTo(collection_name,clients)" in plan
+
+
+def test_absurd_values_stay_and_values_of_the_wrong_type_harm_nothing_else(spark, tmp_path):
+    invoices = [
+        {"_id": "huge", "TotalAmount": 1e100, "Date": {"$date": {"$numberLong": "300000000000000"}}},
+        {"_id": "mixed", "Items": [{"Name": "a"}, 5, None, {"Name": 7}, {"Name": "b", "UnitPrice": 1.5e300}]},
+        {
+            "_id": "typed",
+            "ClientId": {"x": 1},
+            "Client": {"CatalogId": "c"},
+            "IsDeleted": "true",
+            "Items": {"Name": "a"},
+        },
+    ]
+    forged = [("2026-07-01T0000", "invoices", line) for line in ('{"_id":"tail"},"x":1', '{"_id":"closed"}]} junk')]
+    source = write_sources(tmp_path, snapshot_lines=export_lines(invoices=invoices) + forged)
+    loaded = jobs.load_invoices(spark, source).selectExpr("*", "year(invoice_date) AS year")
+    assert tuples(loaded, "invoice_id", "total_amount", "year", "client_id", "line_item_count", "item_names") == [
+        ("huge", 1e100, 11476, None, 0, []),
+        ("mixed", None, None, None, 5, ["a", "b"]),
+        ("typed", None, None, "c", 0, []),
+    ]
+    lines = tuples(jobs.invoice_line_items(spark, source), "line_no", "item_name", "unit_price")
+    assert lines == [(1, "a", None), (2, None, None), (3, None, None), (4, None, None), (5, "b", 1.5e300)]
+
+
+def test_one_unreadable_entry_keeps_its_place_in_every_list(spark, tmp_path):
+    client = {"_id": "a|1", "Info": ["text", {"Name": "n", "Address": 5}]}
+    master = {"_id": "m", "PlatformUserLinks": [5, {"PlatformId": "u"}], "OwnedAccounts": [{"AccountId": "a"}, []]}
+    source = write_sources(tmp_path, snapshot_lines=export_lines(clients=[client], masterUser=[master]))
+    assert tuples(jobs.load_clients(spark, source), "info.name", "info.address") == [([None, "n"], [None, None])]
+    masters = jobs.load_master_users(spark, source)
+    assert tuples(masters, "links.platform_user_id", "accounts.account_id") == [([None, "u"], ["a", None])]
+
+
+def test_saved_items_are_typed_and_their_rejected_lines_quarantined(spark, tmp_path, warehouse):
+    texts = [
+        '{"_id":"1","Info":{"Name":" ","Price":-2,"Type":{"$numberInt":"2"},"UnitType":7,"Taxable":"yes"}}',
+        '{"_id":"2","DeletedAt":null}',
+        '{"_id":"3","DeletedAt":false}',
+        '{"_id":"4"',
+    ]
+    lines = [("2026-07-01T0000", text) for text in texts] + [("2026-06-01T0000", '{"_id":"5"}')]
+    source = write_sources(tmp_path, snapshot_lines=export_lines(), saved_item_lines=lines)
+    items = jobs.load_saved_items(spark, source, warehouse.root.uri)
+    assert tuples(items, "item_id", "name", "price", "item_type", "unit_type", "taxable") == [
+        ("1", " ", -2.0, "material", None, None),
+        ("2", None, None, None, None, None),
+    ]
+    assert tuples(warehouse.table("quarantine_saved_item_lines").read(), "rejection") == [("invalid_json",)]

@@ -34,13 +34,21 @@ def test_highest_plan_in_a_product_id_wins(assert_maps):
 
 def test_numbers_may_be_bare_or_wrapped(assert_maps):
     readable = {"3": 3.0, "-1.5E2": -150.0, '{"$numberInt":"3"}': 3.0, '{ "$numberDecimal": "1.50" }': 1.5}
-    unreadable = ["true", "1d", "NaN", '{"$numberDecimal":"n/a"}', '{"other":"3"}', "[3]", None]
-    assert_maps(extended_json.number, readable | dict.fromkeys(unreadable))
+    readable |= {"1e100": 1e100, '{"$numberDouble":"1.5E+300"}': 1.5e300}
+    unreadable = ["true", '"3"', "1e999", '{"$numberDouble":"1e999"}', '{"$numberDouble":"NaN"}', '{"$numberInt":"1d"}']
+    unreadable += ['{"$numberDecimal":"n/a"}', '{"other":"3"}', "[3]", "null", None]
+    assert_maps(lambda column: extended_json.number(json_text.parsed(column)), readable | dict.fromkeys(unreadable))
+
+
+def test_only_a_json_string_is_a_string_property(assert_maps):
+    cases = {'{"plan":"plus"}': "plus", '{"plan":{"a":1}}': None, '{"plan":1}': None, '{"plan":null}': None}
+    assert_maps(lambda column: json_text.json_string(column, "plan"), cases)
 
 
 def test_broken_json_has_no_properties(assert_maps):
     cases = {'{"a [b]":"x"}': "x", '{"a [b]":1,"a [b]":2}': "2", '{"a [b]":null}': None, None: None}
     broken = ['{"a [b]":"x"', '{"a [b]":"x"} more', '{"a [b]":"x"},{}', "{'a [b]':'x'}"]
+    broken += ['{"a [b]":"x"}}] junk', '{"a [b]":"x"}] junk', '{"a [b]":"x"},"end"]']
     assert_maps(lambda column: json_text.json_property(column, "a [b]"), cases | dict.fromkeys(broken))
 
 
