@@ -1,6 +1,7 @@
 """Paths on any file system that Spark can reach, for listings and small marker files."""
 
 import json
+from bisect import bisect
 from dataclasses import dataclass
 from typing import Any
 from urllib.parse import unquote
@@ -83,15 +84,19 @@ class Journal:
 
     folder: StoragePath
 
+    def _entry(self, number: int) -> StoragePath:
+        return self.folder / f"{number:010d}.json"
+
     def latest(self) -> tuple[int, dict]:
-        """The newest entry with its number, or ``(0, {})``."""
-        names = [name for name in self.folder.children() if name.endswith(".json")]
-        if not names:
-            return 0, {}
-        return int(names[-1].removesuffix(".json")), (self.folder / names[-1]).read_json()
+        """The newest entry with its number, or ``(0, {})``. Numbers have no gaps, so bisection finds it unlisted."""
+        beyond = 1
+        while self._entry(beyond).exists():
+            beyond *= 2
+        number = bisect(range(beyond), False, beyond // 2 + 1, key=lambda tried: not self._entry(tried).exists()) - 1
+        return (number, self._entry(number).read_json()) if number else (0, {})
 
     def add(self, entry: dict, after: int | None = None) -> int:
         """Add an entry. With ``after``, fail if someone else has added one since that number."""
         number = (self.latest()[0] if after is None else after) + 1
-        (self.folder / f"{number:010d}.json").write_json(entry)
+        self._entry(number).write_json(entry)
         return number

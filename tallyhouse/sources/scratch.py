@@ -1,5 +1,7 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder."""
 
+import atexit
+import shutil
 import tempfile
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -23,7 +25,9 @@ def _own_folder(spark: SparkSession) -> StoragePath:
     if not shared:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
+        made = tempfile.mkdtemp(prefix="tallyhouse-")
+        atexit.register(shutil.rmtree, made, ignore_errors=True)
+        context.setCheckpointDir(made)
         shared = context.getCheckpointDir()
     return StoragePath(spark, shared) / _OWN_FOLDER
 

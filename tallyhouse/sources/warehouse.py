@@ -3,7 +3,7 @@
 Overwriting a Parquet folder destroys the old rows before the new ones are safe. So every write goes to
 a new folder, and a small journal entry then names the folders that make up the table. The entry also
 carries the job's state, such as a watermark, which therefore moves together with the rows or not at
-all. Nothing is deleted here: ``Table.superseded`` lists what a clean-up may remove.
+all. No write deletes anything; ``sources.retention`` frees what a table no longer reads.
 """
 
 import logging
@@ -20,6 +20,9 @@ log = logging.getLogger(__name__)
 _WRITE_COLUMN = "write_id"
 _UNPARTITIONED = ""
 
+# The folders that this process has written, which are the only ones that it may remove.
+_own_folders: dict[str, StoragePath] = {}
+
 
 class Table:
     """A stored table with one writer at a time; a second writer's commit fails.
@@ -57,6 +60,15 @@ class Table:
         """The live folders of each partition, relative to the table."""
         return self._head.get("folders", {})
 
+    @property
+    def last_write(self) -> str | None:
+        """A name that changes whenever rows are written."""
+        return self._head.get("last_write")
+
+    def record(self, state: dict) -> None:
+        """Update the state alone."""
+        self._commit(self._head["schema"], self.folders, self.last_write, state)
+
     def create_if_absent(self, schema: StructType) -> "Table":
         if not self.exists:
             self._commit(schema.jsonValue(), {}, None)
@@ -82,6 +94,7 @@ class Table:
         folders = {value: paths for value, paths in self.folders.items() if value not in replacing}
         for value, path in self._write_files(rows, target).items():
             folders[value] = [*folders.get(value, []), path]
+            _own_folders[(self.folder / path).uri] = self.folder / path
         self._commit(rows.schema.jsonValue(), folders, target.name, state)
 
     def replace(self, rows: DataFrame, state: dict | None = None) -> DataFrame:
@@ -89,24 +102,48 @@ class Table:
         self.write(rows, self.folders, state)
         return self.read()
 
-    def compact(self, most_folders: int = 50) -> None:
-        """Rewrite the partitions that appends have scattered over too many folders. The rows stay the same."""
+    def compact(self, most_folders: int = 50, condense: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Rewrite the partitions that appends have scattered over too many folders, through ``condense`` if given."""
         if scattered := [value for value, folders in self.folders.items() if len(folders) > most_folders]:
-            self.write(self.read(scattered), replacing=scattered)
+            rows = self.read(scattered)
+            self.write(condense(rows) if condense else rows, replacing=scattered)
 
     def expire(self, before: str) -> None:
         """Drop the partitions whose value sorts before ``before``, without reading or writing rows."""
         kept = {value: paths for value, paths in self.folders.items() if value >= before}
         if kept != self.folders:
-            self._commit(self._head["schema"], kept, self._head["last_write"])
+            self._commit(self._head["schema"], kept, self.last_write)
+
+    def _folders_on_disk(self) -> list[str]:
+        writes = self.folder.partitions(_WRITE_COLUMN).values()
+        if not self.partition_by:
+            return [write.name for write in writes]
+        return [
+            f"{write.name}/{path.name}" for write in writes for path in write.partitions(self.partition_by).values()
+        ]
+
+    def read_all_files(self) -> DataFrame:
+        """The rows of every file in storage, current or not, for audits."""
+        return self._scan(self._folders_on_disk())
 
     def superseded(self) -> list[str]:
         """Folders of replaced, expired and unfinished writes, which the table no longer reads."""
-        written = list(self.folder.partitions(_WRITE_COLUMN).values())
-        if self.partition_by:
-            written = [path for write in written for path in write.partitions(self.partition_by).values()]
-        live = {(self.folder / folder).uri for folders in self.folders.values() for folder in folders}
-        return [path.uri for path in written if path.uri not in live]
+        live = {folder for folders in self.folders.values() for folder in folders}
+        return [(self.folder / folder).uri for folder in self._folders_on_disk() if folder not in live]
+
+    def remove_if_own(self, superseded: str) -> tuple[int, int] | None:
+        """Remove a superseded folder if this process wrote it, and return its number of files and bytes."""
+        if self._journal.latest()[0] != self.version:
+            raise FileExistsError(f"{self.folder.uri} has changed since it was opened")
+        relative = superseded.removeprefix((self.folder / "").uri)
+        is_live = any(relative in folders for folders in self.folders.values())
+        if superseded not in _own_folders or relative == superseded or is_live:
+            return None
+        file_system, path = _own_folders[superseded].hadoop()
+        content = file_system.getContentSummary(path)
+        file_system.delete(path, True)
+        del _own_folders[superseded]
+        return content.getFileCount(), content.getLength()
 
     def _write_files(self, rows: DataFrame, target: StoragePath) -> dict[str, str]:
         column = self.partition_by
