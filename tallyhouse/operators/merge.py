@@ -4,7 +4,7 @@ from collections.abc import Iterator, Sequence
 from datetime import datetime
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.clock import from_micros, utc
@@ -77,12 +77,29 @@ def _with_replaced_rows(table: Table, rows: DataFrame, keys: Sequence[str]) -> D
     return rows.unionByName(replaced, allowMissingColumns=True)
 
 
-def append_new(table: Table, rows: DataFrame, keys: Sequence[str], state: dict | None = None) -> None:
+def time_span(rows: DataFrame, time: str) -> tuple[list[str], Column, Column]:
+    """The days on which the rows fall, and their first and last instant as literals."""
+    micros, day = F.unix_micros(time), F.to_date(time).cast("string")
+    days = rows.groupBy(day).agg(F.min(micros), F.max(micros)).collect()
+    first, last = min((row[1] for row in days), default=0), max((row[2] for row in days), default=0)
+    return [row[0] for row in days], F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last))
+
+
+def append_new(
+    table: Table, rows: DataFrame, keys: Sequence[str], state: dict | None = None, time: str | None = None
+) -> None:
     """Append the rows whose key the table lacks, each once.
 
-    Rows that share a key must be copies of each other, and so fall into the same partition.
+    Rows that share a key must be copies of each other, and so fall into the same partition. If the table is
+    partitioned by the day of the column ``time``, naming that narrows the search to the rows' own span.
     """
     table.create_if_absent(rows.schema).compact()
-    touched = partitions_of(rows, table) if table.partition_by and table.folders else None
-    unseen = rows.distinct().join(table.read(touched), list(keys), "left_anti")
+    if not (table.partition_by and table.folders):
+        stored = table.read()
+    elif time:
+        days, first, last = time_span(rows, time)
+        stored = table.read(days).where(F.col(time).between(first, last))
+    else:
+        stored = table.read(partitions_of(rows, table))
+    unseen = first_per_key(rows, keys, keys).join(stored, list(keys), "left_anti")
     table.write(unseen.select(*rows.columns), state=state)

@@ -16,6 +16,14 @@ ENTITY_NAMES = {INVOICE: "Invoice", PAYMENT_REQUEST: "PaymentRequest"}
 CURRENCIES = {0: "USD", 1: "EUR", 2: "GBP", 3: "CAD", 4: "AUD"}
 UNKNOWN = "Unknown"
 
+IDS_PER_RANGE = 1 << 20
+ID_RANGES = 4096
+
+
+def with_id_range(orders: DataFrame) -> DataFrame:
+    """Add the partition that an order's id decides. Ids rise with time, so recent changes touch few partitions."""
+    return orders.withColumn("id_range", F.expr(f"pmod(id DIV {IDS_PER_RANGE}, {ID_RANGES})"))
+
 
 def currency() -> Column:
     return decode("currency_code", CURRENCIES, UNKNOWN)

@@ -12,7 +12,7 @@ from tallyhouse.functions.money import from_minor_units
 from tallyhouse.functions.times import month_label, within
 from tallyhouse.operators.merge import high_watermark, upsert
 from tallyhouse.operators.picks import first_per_key
-from tallyhouse.plans.payments.orders import ENTITY_NAMES, STATUS_NAMES, UNKNOWN, currency
+from tallyhouse.plans.payments.orders import ENTITY_NAMES, STATUS_NAMES, UNKNOWN, currency, with_id_range
 from tallyhouse.sources.raw import read_raw
 from tallyhouse.sources.scratch import stage
 from tallyhouse.sources.warehouse import Table, Warehouse
@@ -31,10 +31,12 @@ def sync_orders(target: Table, source: DataFrame, lookback: timedelta = LOOKBACK
     The lookback catches transactions that committed out of order. The time filter is pushed into the
     source, which is read exactly once, so this also suits a live table from ``spark.read.jdbc``.
     """
-    orders = source.withColumn("created_month", month_label("created_at"))
-    watermark = high_watermark(target.create_if_absent(orders.schema).read(), "updated_at")
-    changed = orders.where(F.col("updated_at") >= (watermark or FIRST_WATERMARK) - lookback)
-    upsert(target, stage(changed), ["id"], version="updated_at")
+    orders = with_id_range(source)
+    state = target.create_if_absent(orders.schema).state
+    known = [utc(state["watermark"])] if "watermark" in state else []
+    changed = stage(orders.where(F.col("updated_at") >= max(known, default=FIRST_WATERMARK) - lookback))
+    if newest := high_watermark(changed, "updated_at"):
+        upsert(target, changed, ["id_range", "id"], "updated_at", {"watermark": max([newest, *known]).isoformat()})
 
 
 def payment_orders_sync(
@@ -45,7 +47,7 @@ def payment_orders_sync(
     The table keeps the raw codes, so a code added to the service later needs no reload.
     """
     orders = read_raw(spark, source_dir, "payment_orders")
-    target = Warehouse(spark, warehouse_dir).table("src_payment_orders", partition_by="created_month")
+    target = Warehouse(spark, warehouse_dir).table("src_payment_orders", partition_by="id_range")
     for run in sorted(runs):
         sync_orders(target, orders.where(F.col("visible_at") < run).drop("visible_at"))
     return target.read().select(

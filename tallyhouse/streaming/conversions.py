@@ -64,7 +64,7 @@ def follow_conversions(trial_events: DataFrame, proposal_events: DataFrame, ware
         pairs.compact()
         pairs.write(completed.withColumn("trial_month", month_label("trial_time")), state=state)
 
-    return table_writer(trials.unionByName(showings, allowMissingColumns=True), pairs, step)
+    return table_writer(trials.unionByName(showings, allowMissingColumns=True), pairs, step, log)
 
 
 def stream_exposure_conversions(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.functions.logic import is_true
 from tallyhouse.functions.times import time_slice, week_start
-from tallyhouse.operators.merge import partitions_of
+from tallyhouse.operators.merge import partitions_of, time_span
 from tallyhouse.plans.usage.behaviour import SESSION_GAP
 from tallyhouse.plans.usage.events import SEND_INVOICE, app_events
 from tallyhouse.sources.raw import read_raw
@@ -35,7 +35,7 @@ def follow_event_intake(events: DataFrame, warehouse: Warehouse) -> DataStreamWr
         added = stored.unionByName(singles).groupBy(*key).agg(*(fold(name).alias(name) for name, fold in folds.items()))
         counters.replace(added, state)
 
-    return table_writer(events, counters, step)
+    return table_writer(events, counters, step, log)
 
 
 def stream_event_intake(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -76,11 +76,19 @@ def merge_sessions(pieces: DataFrame) -> DataFrame:
     return _combined(marked.withColumn("session_no", F.count_if("opens").over(in_order)), "session_no")
 
 
+def _ordinal(day: str) -> list[int]:
+    """A day's text in an order that also holds for the years before 0 and after 9999, which wrong clocks produce."""
+    return [int(part) for part in day.rsplit("-", 2)]
+
+
 def follow_sessions(events: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Keep every user's sessions current, open ones included. A late event may join two stored sessions."""
+    """Keep every user's sessions current, open ones included. A late event may join two stored sessions.
+
+    Sessions are stored by the week in which they end, so a batch reads no week before that of its oldest event.
+    """
     log = warehouse.table("stream_session_events", partition_by="event_day")
-    sessions = warehouse.table(SESSIONS, partition_by="start_week", cluster_by=["user_id"])
-    weekly = {"start_week": week_start("session_start")}
+    sessions = warehouse.table(SESSIONS, partition_by="end_week", cluster_by=["user_id"])
+    weekly = {"end_week": week_start("last_event_time")}
 
     def step(batch: DataFrame, state: dict) -> None:
         pieces = session_pieces(first_arrivals(log, batch, state)).withColumns(weekly)
@@ -88,13 +96,17 @@ def follow_sessions(events: DataFrame, warehouse: Warehouse) -> DataStreamWriter
             (F.min("session_start") - SESSION_GAP).alias("since"),
             (F.max("last_event_time") + SESSION_GAP).alias("until"),
         )
-        stored = sessions.create_if_absent(pieces.schema).read()
+        weeks = sessions.create_if_absent(pieces.schema).folders
+        if weeks:
+            earliest_weeks, _, _ = time_span(spans.select(week_start("since").cast("timestamp").alias("week")), "week")
+            weeks = [week for week in weeks if any(_ordinal(week) >= _ordinal(first) for first in earliest_weeks)]
+        stored = sessions.read(weeks)
         in_reach = stored.join(spans, "user_id").where("last_event_time >= since AND session_start <= until")
         touched = partitions_of(in_reach, sessions)
         merged = merge_sessions(sessions.read(touched).unionByName(pieces))
         sessions.write(merged.withColumns(weekly), replacing=touched, state=state)
 
-    return table_writer(_session_events(events).drop("device_id", "upload_time"), sessions, step)
+    return table_writer(_session_events(events).drop("device_id", "upload_time"), sessions, step, log)
 
 
 def stream_activity_sessions(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -102,4 +114,4 @@ def stream_activity_sessions(spark: SparkSession, source_dir: str, warehouse_dir
     warehouse = Warehouse(spark, warehouse_dir)
     replay = Replay(_session_events(read_raw(spark, source_dir, "product_events")), "upload_time", warehouse, SESSIONS)
     replay.run(lambda: follow_sessions(replay.stream(), warehouse))
-    return warehouse.table(SESSIONS).read().drop("start_week")
+    return warehouse.table(SESSIONS).read().drop("end_week")

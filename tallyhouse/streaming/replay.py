@@ -2,27 +2,23 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.functions import ColumnOrName
-from tallyhouse.session import apply_settings
 from tallyhouse.sources.paths import Journal, StoragePath
+from tallyhouse.sources.scratch import stage
 from tallyhouse.sources.warehouse import Warehouse
 
-ROWS_PER_STATE_PARTITION = 1_000_000
-_STARTING = Lock()
-
 
 @dataclass(frozen=True)
 class Replay:
     """Delivers ``rows`` as files into the inbox of the job ``name``, in a few batches by order of ``arrival``.
 
     The job is started from its checkpoint for each batch. A stopped replay is finished by the next one,
-    which then delivers only the rows that have arrived since.
+    which then delivers the rows that are not in the inbox yet, whatever arrival they claim.
     """
 
     rows: DataFrame
@@ -35,9 +31,13 @@ class Replay:
     def folder(self) -> StoragePath:
         return self.warehouse.root / "replays" / self.name
 
+    @property
+    def _inbox(self) -> str:
+        return (self.folder / "inbox/*").uri
+
     def stream(self) -> DataFrame:
         """A new file stream over the inbox."""
-        return self.folder.spark.readStream.schema(self.rows.schema).parquet((self.folder / "inbox/*").uri)
+        return self.folder.spark.readStream.schema(self.rows.schema).parquet(self._inbox)
 
     def pinned[T](self, setting: str, value: T) -> T:
         """The value that the first replay gave a setting. The job's state was built under it, so it cannot change."""
@@ -59,12 +59,11 @@ class Replay:
     def _pack(self, earlier: dict) -> dict | None:
         """Write the rows not yet delivered into a new outbox, one folder per batch."""
         arrival = F.unix_micros(self.arrival)
-        delivered = earlier.get("rows", 0)
-        rows = self.rows.where(arrival > earlier["through"]) if delivered else self.rows
+        rows = self.rows
+        if earlier:
+            rows = stage(rows.exceptAll(rows.sparkSession.read.schema(rows.schema).parquet(self._inbox)))
         cuts = F.percentile_approx(arrival, [number / self.batches for number in range(1, self.batches + 1)], 100)
-        bounds, through, count = rows.agg(cuts, F.max(arrival), F.count("*")).first()
-        if delivered and delivered + count < self.rows.count():
-            raise ValueError("rows were added with arrival times already replayed; replay into a new warehouse")
+        bounds, count = rows.agg(cuts, F.count("*")).first()
         outbox = self.folder.unique_child("outbox-")
         if count:
             batch = sum(((arrival > bound).cast("int") for bound in bounds[:-1]), F.lit(0))
@@ -74,32 +73,17 @@ class Replay:
         else:
             # One empty batch lets the job create its tables.
             rows.write.parquet((outbox / "batch=0").uri)
-        return {"outbox": outbox.name, "through": through, "rows": delivered + count}
+        return {"outbox": outbox.name}
 
     def _deliver(self, packed: dict, writer: Callable[[], DataStreamWriter]) -> None:
-        outbox, spark = packed["outbox"], self.folder.spark
-        waiting = (self.folder / outbox).partitions("batch")
+        waiting = (self.folder / packed["outbox"]).partitions("batch")
         for batch in sorted(waiting, key=int):
-            waiting[batch].publish_as(self.folder / "inbox" / f"{outbox}-{batch}")
-            _drain(spark, writer(), packed["rows"])
+            waiting[batch].publish_as(self.folder / "inbox" / f"{packed['outbox']}-{batch}")
+            _drain(writer())
         if not waiting:
-            _drain(spark, writer(), packed["rows"])
-
-
-def _drain(spark: SparkSession, writer: DataStreamWriter, rows: int) -> None:
-    """Run a job until its inbox is empty. A query copies the session's settings as it starts."""
-    useful_partitions = max(spark.sparkContext.defaultParallelism, rows // ROWS_PER_STATE_PARTITION)
-    with _STARTING:
-        settings = {
-            # Adaptive execution cannot merge state partitions, and each one writes files in every batch.
-            "spark.sql.shuffle.partitions": min(int(spark.conf.get("spark.sql.shuffle.partitions")), useful_partitions),
-            # No job here emits anything when only the watermark moves.
-            "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-        }
-        before = {key: spark.conf.get(key) for key in settings}
-        apply_settings(spark, settings)
-        try:
-            query = writer.trigger(availableNow=True).start()
-        finally:
-            apply_settings(spark, before)
-    query.awaitTermination()
+            _drain(writer())
+
+
+def _drain(writer: DataStreamWriter) -> None:
+    """Run a job until its inbox is empty."""
+    writer.trigger(availableNow=True).start().awaitTermination()

@@ -1,35 +1,32 @@
 """Rate, errors, duration and memory of the services, over five-minute windows of their logs.
 
-Windows are emitted whenever they change and upserted, so the newest ones are visible at once and late rows
-revise the old ones. ``lateness`` is the longest delay that the feed can have: state older than that is
-freed, and a row later than that would be lost. Without it all state is kept and no row is ever too late.
+Each job keeps the rows that it needs, once each, in a table by day. A batch computes the windows that its new rows
+fall into afresh from that table and replaces the stored ones. So there is no watermark and no stream state: a row
+that comes days late revises its window like any other, and the newest windows are visible at once.
 """
 
-import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from datetime import timedelta
 from itertools import pairwise
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.functions.logic import share_where
-from tallyhouse.functions.times import SECOND, elapsed
-from tallyhouse.operators.merge import upsert
+from tallyhouse.functions.times import MINUTE, SECOND, within
+from tallyhouse.operators.merge import time_span
 from tallyhouse.operators.picks import latest, top_per_key
 from tallyhouse.sources.raw import read_raw
+from tallyhouse.sources.scratch import stage
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.replay import Replay
-from tallyhouse.streaming.sinks import table_writer
+from tallyhouse.streaming.sinks import first_arrivals, table_writer
 
 RATES, LATENCIES = "stream_request_rates", "stream_latencies"
 TOP_ROUTES, MEMORY = "stream_top_routes", "stream_memory"
 
-WINDOW_SECONDS, SLIDE_SECONDS = 300, 60
-USUAL_LATENESS = timedelta(hours=6)
+WINDOW, SLIDE = 5 * MINUTE, MINUTE
 MAIN_SERVICE = "invoices-api"
 PROBE_ROUTES = ["/health", "/", ""]
 
@@ -39,77 +36,79 @@ LATENCY_BUCKETS = [5, 10, 25, 50, 100, 250, 500, 1000, 2500, 5000, 10000]
 _REPLAYED = ["log_id", "ts", "received_at", "container", "route", "status_code", "elapsed_ms", "memory_bytes"]
 
 
-def _watermarked(logs: DataFrame, lateness: timedelta | None) -> DataFrame:
-    return logs if lateness is None else logs.withWatermark("ts", f"{lateness // SECOND} seconds")
-
-
 def _is_probe() -> Column:
     return F.coalesce("route", F.lit("")).isin(PROBE_ROUTES)
 
 
-def _without_local_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield batch.take(pc.index_in(pc.unique(batch["log_id"]), batch["log_id"]))
-
-
-def _requests(logs: DataFrame, lateness: timedelta | None) -> DataFrame:
-    """Each request once. A redelivery has its original's time, so its id need only be kept until the watermark."""
+def _requests(logs: DataFrame) -> DataFrame:
     requests = logs.where(F.isnotnull("status_code") & F.col("container").endswith("-api"))
-    needed = requests.select("log_id", "ts", "container", "route", "status_code", "elapsed_ms")
-    # A stream is not deduplicated before the shuffle, so a flood of one row's copies would all reach one task.
-    thinned = needed.mapInArrow(_without_local_copies, needed.schema)
-    return _watermarked(thinned, lateness).dropDuplicates(["log_id", "ts"])
+    return requests.select("log_id", "ts", "container", "route", "status_code", "elapsed_ms")
 
 
-def _timed_requests(logs: DataFrame, lateness: timedelta | None) -> DataFrame:
+def _timed_requests(logs: DataFrame) -> DataFrame:
     is_finite = F.abs("elapsed_ms") < float("inf")
-    return _requests(logs.where((F.col("container") == MAIN_SERVICE) & ~_is_probe() & is_finite), lateness)
+    return _requests(logs.where((F.col("container") == MAIN_SERVICE) & ~_is_probe() & is_finite))
+
 
+def _follow_windows(
+    rows: DataFrame, warehouse: Warehouse, name: str, slide: timedelta, summarise: Callable[[DataFrame], DataFrame]
+) -> DataStreamWriter:
+    """Keep in the table ``name`` what ``summarise`` makes of all distinct rows of each ``window_start``."""
+    log = warehouse.table(f"{name}_log", partition_by="event_day", cluster_by=["ts"])
+    windows = warehouse.table(name, partition_by="day")
 
-def _per_window(rows: DataFrame, keys: list[str], slide_seconds: int, **figures: Column) -> DataFrame:
-    window = F.window("ts", f"{WINDOW_SECONDS} seconds", f"{slide_seconds} seconds")
-    grouped = rows.groupBy(*keys, window).agg(*(figure.alias(name) for name, figure in figures.items()))
-    start = F.col("window.start")
-    return grouped.select(*keys, start.alias("window_start"), *figures, F.to_date(start).alias("day"))
+    def windowed(logs: DataFrame) -> DataFrame:
+        window = F.window("ts", f"{WINDOW // SECOND} seconds", f"{slide // SECOND} seconds")
+        return logs.withColumn("window_start", window.start)
 
+    def step(batch: DataFrame, state: dict) -> None:
+        touched = stage(windowed(first_arrivals(log, batch, state, "log_id", "ts")).select("window_start").distinct())
+        edges = touched.select(F.explode(F.array("window_start", F.col("window_start") + WINDOW)).alias("edge"))
+        days, first, last = time_span(edges, "edge")
+        members = windowed(log.read(days).where(within("ts", first, last))).join(touched, "window_start", "left_semi")
+        revised = summarise(members).withColumn("day", F.to_date("window_start"))
+        others = windows.create_if_absent(revised.schema).read(days).join(touched, "window_start", "left_anti")
+        windows.write(revised.unionByName(others), replacing=days, state=state)
 
-def _upserting(windows: DataFrame, warehouse: Warehouse, name: str, keys: list[str]) -> DataStreamWriter:
-    table, key = warehouse.table(name, partition_by="day"), ["day", "window_start", *keys]
-    return table_writer(windows, table, lambda changed, state: upsert(table, changed, key, state=state), "update")
+    return table_writer(rows, windows, step, log)
 
 
-def follow_request_rates(logs: DataFrame, warehouse: Warehouse, lateness: timedelta | None = None) -> DataStreamWriter:
+def follow_request_rates(logs: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Each service's real traffic per second, and its share of server errors, every minute."""
-    windows = _per_window(
-        _requests(logs, lateness),
-        ["container"],
-        SLIDE_SECONDS,
-        requests=F.count("*"),
-        per_second=F.count_if(~_is_probe()) / WINDOW_SECONDS,
-        error_ratio=share_where(F.col("status_code").between(500, 599)),
-    )
-    return _upserting(windows, warehouse, RATES, ["container"])
-
-
-def follow_latencies(logs: DataFrame, warehouse: Warehouse, lateness: timedelta | None = None) -> DataStreamWriter:
+
+    def summarise(requests: DataFrame) -> DataFrame:
+        return requests.groupBy("container", "window_start").agg(
+            F.count("*").alias("requests"),
+            (F.count_if(~_is_probe()) / (WINDOW // SECOND)).alias("per_second"),
+            share_where(F.col("status_code").between(500, 599)).alias("error_ratio"),
+        )
+
+    return _follow_windows(_requests(logs), warehouse, RATES, SLIDE, summarise)
+
+
+def follow_latencies(logs: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """The main service's latency quantiles every minute, from a sketch that is off by at most 0.1 percent in rank."""
-    quantiles = F.percentile_approx("elapsed_ms", [0.5, 0.95, 0.99], accuracy=1000)
-    figures = {"requests": F.count("*"), "p50_ms": quantiles[0], "p95_ms": quantiles[1], "p99_ms": quantiles[2]}
-    windows = _per_window(_timed_requests(logs, lateness), [], SLIDE_SECONDS, **figures)
-    return _upserting(windows, warehouse, LATENCIES, [])
 
+    def summarise(requests: DataFrame) -> DataFrame:
+        quantiles = F.percentile_approx("elapsed_ms", [0.5, 0.95, 0.99], accuracy=1000)
+        figures = [quantiles[place].alias(name) for place, name in enumerate(["p50_ms", "p95_ms", "p99_ms"])]
+        return requests.groupBy("window_start").agg(F.count("*").alias("requests"), *figures)
 
-def follow_memory(logs: DataFrame, warehouse: Warehouse, lateness: timedelta | None = None) -> DataStreamWriter:
-    """Each service's last and peak memory reading per window. Repeated rows change neither."""
-    windows = _per_window(
-        _watermarked(logs.where(F.isnotnull("memory_bytes")), lateness),
-        ["container"],
-        WINDOW_SECONDS,
-        last_ts=F.max("ts"),
-        last_bytes=latest("memory_bytes", "ts", "log_id"),
-        peak_bytes=F.max("memory_bytes"),
-    )
-    return _upserting(windows, warehouse, MEMORY, ["container"])
+    return _follow_windows(_timed_requests(logs), warehouse, LATENCIES, SLIDE, summarise)
+
+
+def follow_memory(logs: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+    """Each service's last and peak memory reading per window."""
+
+    def summarise(readings: DataFrame) -> DataFrame:
+        return readings.groupBy("container", "window_start").agg(
+            F.max("ts").alias("last_ts"),
+            latest("memory_bytes", "ts", "log_id").alias("last_bytes"),
+            F.max("memory_bytes").alias("peak_bytes"),
+        )
+
+    gauges = logs.where(F.isnotnull("memory_bytes")).select("log_id", "ts", "container", "memory_bytes")
+    return _follow_windows(gauges, warehouse, MEMORY, WINDOW, summarise)
 
 
 def histogram_percentile(percent: int, requests: Column, cumulative: Column) -> Column:
@@ -123,44 +122,24 @@ def histogram_percentile(percent: int, requests: Column, cumulative: Column) ->
     return F.coalesce(*estimates, F.lit(float(LATENCY_BUCKETS[-1])))
 
 
-def follow_top_routes(
-    logs: DataFrame, warehouse: Warehouse, lateness: timedelta | None = None, limit: int = 10
-) -> DataStreamWriter:
-    """The main service's busiest routes per window. All routes are kept, since late rows can lift any of them."""
-    histogram = F.array(*(F.count_if(F.col("elapsed_ms") <= bound) for bound in LATENCY_BUCKETS))
-    requests = _timed_requests(logs, lateness)
-    windows = _per_window(requests, ["route"], WINDOW_SECONDS, requests=F.count("*"), histogram=histogram)
-    routes = warehouse.table("stream_route_histograms", partition_by="day")
-    ranking = warehouse.table(TOP_ROUTES, partition_by="day")
-
-    def step(changed: DataFrame, state: dict) -> None:
-        upsert(routes, changed, ["day", "window_start", "route"])
-        days = routes.last_written_partitions
-        top = top_per_key(routes.read(days), ["window_start"], [F.desc("requests"), "route"], limit, "route_rank")
-        ranked = top.select(
+def follow_top_routes(logs: DataFrame, warehouse: Warehouse, limit: int = 10) -> DataStreamWriter:
+    """The main service's busiest routes per window. Late rows can lift any route into a stored ranking."""
+
+    def summarise(requests: DataFrame) -> DataFrame:
+        histogram = F.array(*(F.count_if(F.col("elapsed_ms") <= bound) for bound in LATENCY_BUCKETS))
+        routes = requests.groupBy("window_start", "route").agg(
+            F.count("*").alias("requests"), histogram.alias("histogram")
+        )
+        return top_per_key(routes, ["window_start"], [F.desc("requests"), "route"], limit, "route_rank").select(
             "window_start",
             "route_rank",
             "route",
             "requests",
-            (F.col("requests") / WINDOW_SECONDS).alias("per_second"),
+            (F.col("requests") / (WINDOW // SECOND)).alias("per_second"),
             histogram_percentile(95, F.col("requests"), F.col("histogram")).alias("p95_ms"),
-            "day",
         )
-        ranking.write(ranked, replacing=days, state=state)
-
-    return table_writer(windows, ranking, step, "update")
-
 
-def _safe_lateness(replay: Replay) -> timedelta | None:
-    """A lateness under which the replay loses no row. Logs that need more than the first replay set are refused."""
-    delay = elapsed("ts", "received_at", SECOND)
-    spread, oldest = replay.rows.agg(F.max(delay) - F.min(delay), F.min(F.unix_seconds("ts"))).first()
-    # Every watermark starts at 1970, so rows from a clock that was never set cannot pass one.
-    needed = math.inf if oldest is not None and oldest <= 0 else math.ceil(spread or 0) + 1
-    allowed = replay.pinned("lateness_seconds", max(needed, USUAL_LATENESS // SECOND))
-    if needed > allowed:
-        raise ValueError(f"rows may be {allowed} s late, but these need {needed} s; replay into a new warehouse")
-    return timedelta(seconds=allowed) if math.isfinite(allowed) else None
+    return _follow_windows(_timed_requests(logs), warehouse, TOP_ROUTES, WINDOW, summarise)
 
 
 def _replayed(
@@ -168,8 +147,7 @@ def _replayed(
 ) -> DataFrame:
     logs, warehouse = read_raw(spark, source_dir, "request_logs").select(*_REPLAYED), Warehouse(spark, warehouse_dir)
     replay = Replay(logs, "received_at", warehouse, name)
-    lateness = _safe_lateness(replay)
-    replay.run(lambda: follow(replay.stream(), warehouse, lateness))
+    replay.run(lambda: follow(replay.stream(), warehouse))
     return warehouse.table(name).read().drop("day")
 
 

@@ -1,45 +1,53 @@
 """Applying micro-batches to stored tables exactly once."""
 
 from collections.abc import Callable
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.operators.merge import append_new
-from tallyhouse.sources.scratch import short_lived_scratch, stage
+from tallyhouse.sources.retention import sweep
+from tallyhouse.sources.scratch import short_lived_scratch
 from tallyhouse.sources.warehouse import Table
 
+BATCHES_PER_SWEEP = 100
+READERS_GRACE = timedelta(days=2)
+
 # Takes a micro-batch and the state that it must commit together with its changes to the target.
 type Step = Callable[[DataFrame, dict], None]
 
 
-def table_writer(stream: DataFrame, target: Table, step: Step, output_mode: str = "append") -> DataStreamWriter:
+def table_writer(stream: DataFrame, target: Table, step: Step, *side_tables: Table) -> DataStreamWriter:
     """A writer that hands each micro-batch to ``step``, with its checkpoint beside the target table.
 
     After a stop Spark delivers the last batch again. The target remembers the last batch that it committed,
-    so a finished one is skipped and an unfinished one is redone.
+    so a finished one is skipped and an unfinished one is redone. Now and then the copies that the batches have
+    replaced, in the target and the ``side_tables``, are swept.
     """
     spark = target.folder.spark
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         with short_lived_scratch(spark):
-            if output_mode == "update":
-                # An aggregate saves its state while its output is read, which must happen exactly once per batch.
-                batch = stage(batch, spark)
             if batch_id > target.state.get("batch", -1):
                 step(batch, {"batch": batch_id})
+        if (batch_id + 1) % BATCHES_PER_SWEEP == 0:
+            for table in (target, *side_tables):
+                sweep(table, datetime.now(UTC).date(), retention_days=None, grace=READERS_GRACE)
 
     checkpoint = target.folder / "_checkpoint"
-    return stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint.uri).foreachBatch(apply)
+    return stream.writeStream.option("checkpointLocation", checkpoint.uri).foreachBatch(apply)
 
 
-def first_arrivals(log: Table, events: DataFrame, state: dict) -> DataFrame:
+def first_arrivals(
+    log: Table, events: DataFrame, state: dict, key: str = "insert_id", time: str = "event_time"
+) -> DataFrame:
     """Store the events that no earlier batch brought in ``log``, by ``event_day``, and return them.
 
-    A redelivery has its original's day, so only the batch's own days are searched. That recognises repeats
+    A redelivery has its original's time, so only the batch's own span is searched. That recognises repeats
     however late they come, without state that grows forever. A redone batch gets the same answer again.
     """
     if log.state.get("batch") != state["batch"]:
-        append_new(log, events.withColumn("event_day", F.to_date("event_time")), ["insert_id"], state)
+        append_new(log, events.withColumn("event_day", F.to_date(time)), [key], state, time)
     return log.read_last_write()

@@ -1,5 +1,6 @@
 """Streaming jobs kept running on a live folder, with rows arriving late, repeated and out of order."""
 
+from collections import defaultdict
 from datetime import timedelta
 from itertools import count
 
@@ -8,8 +9,10 @@ import pytest
 
 from tallyhouse import jobs
 from tallyhouse.clock import AS_OF, utc
+from tallyhouse.plans.payments.orders import IDS_PER_RANGE
 from tallyhouse.sources.raw import SCHEMAS
-from tallyhouse.streaming import billing, conversions, email_limit, events, service_metrics
+from tallyhouse.sources.warehouse import Table
+from tallyhouse.streaming import billing, conversions, email_limit, events, service_metrics, sinks
 from tests.support import frame, rows_of, tuples, write_sources
 
 
@@ -97,38 +100,78 @@ def test_late_attempt_revises_the_decisions_after_it(live, warehouse):
     assert refused() == [("19",)]
 
 
-def test_subscription_lapses_as_time_passes_and_a_late_payment_revives_it(live, warehouse):
-    def paid(subscriber, **offset):
-        texts = {"original_transaction_id": "1", "subscription_duration": "1w"}
-        params = [{"key": key, "value": {"string_value": value}} for key, value in texts.items()]
-        happening = {"feed": "ios", "event_name": "subscription_paid", "event_time": at(**offset)}
-        return happening | {"account_id": subscriber, "event_params": params}
+def paid(subscriber, day):
+    texts = {"original_transaction_id": "1", "subscription_duration": "1w"}
+    params = [{"key": key, "value": {"string_value": value}} for key, value in texts.items()]
+    happening = {"feed": "ios", "event_name": "subscription_paid", "event_time": utc(day)}
+    return happening | {"account_id": subscriber, "event_params": params}
 
+
+@pytest.fixture
+def partitions_read(monkeypatch):
+    """The partitions of each table that have been scanned since this was last cleared."""
+    seen, scan = defaultdict(set), Table._scan
+
+    def recording(table, folders):
+        seen[table.folder.name] |= {folder.rpartition("=")[2] for folder in folders}
+        return scan(table, folders)
+
+    monkeypatch.setattr(Table, "_scan", recording)
+    return seen
+
+
+def test_subscription_lapses_as_time_passes_but_not_for_a_wrong_date(live, warehouse, partitions_read):
     def statuses():
-        return dict(tuples(warehouse.table(billing.SUBSCRIPTIONS).read(), "subscriber_id", "status"))
+        return dict(tuples(billing.SubscriptionStore(warehouse).read(), "subscriber_id", "status"))
 
     deliver = live("billing_events", lambda stream: billing.follow_subscriptions(stream, warehouse))
-    deliver(paid("quiet", days=0))
+    deliver(paid("quiet", "2020-03-02"))
     assert statuses() == {"quiet": "active"}
-    deliver(paid("other", days=8))
+    deliver(paid("other", "2020-03-10"))
     assert statuses() == {"quiet": "expired", "other": "active"}
-    deliver(paid("quiet", days=7), paid("bygone", days=-1))
-    assert statuses() == {"quiet": "active", "other": "active", "bygone": "expired"}
+    deliver(paid("quiet", "2020-03-09"), paid("bygone", "2020-03-01"))
+    partitions_read.clear()
+    deliver(paid("misdated", "2999-01-01"))
+    assert len(partitions_read[billing.SUBSCRIPTIONS]) <= 1 < len(warehouse.table(billing.SUBSCRIPTIONS).folders)
+    assert statuses() == {"quiet": "active", "other": "active", "bygone": "expired", "misdated": "active"}
 
 
-def test_late_rows_revise_a_ranking_and_old_state_is_freed(live, warehouse):
-    deliver = live(
-        "request_logs", lambda logs: service_metrics.follow_top_routes(logs, warehouse, timedelta(hours=1), 1)
-    )
+def test_one_changed_order_reads_only_its_own_id_range(live, warehouse, partitions_read):
+    deliver = live("payment_orders", lambda stream: billing.follow_payment_orders(stream, warehouse))
+    deliver(*({"id": number * IDS_PER_RANGE, "status": 2, "updated_at": at()} for number in range(3)))
+    deliver({"id": IDS_PER_RANGE, "status": 3, "updated_at": at(hours=1)})
+    assert partitions_read[billing.ORDERS] == {"1"}
+    assert [status for _, status in tuples(warehouse.table(billing.ORDERS).read(), "id", "status")] == [2, 3, 2]
+
+
+def test_a_running_stream_frees_the_copies_that_it_replaced(live, warehouse, monkeypatch):
+    monkeypatch.setattr(sinks, "BATCHES_PER_SWEEP", 2)
+    monkeypatch.setattr(sinks, "READERS_GRACE", timedelta(0))
+    deliver = live("payment_orders", lambda stream: billing.follow_payment_orders(stream, warehouse))
+    for status in (2, 3):
+        deliver({"id": 1, "status": status, "updated_at": at(hours=status)})
+    assert tuples(warehouse.table(billing.ORDERS).read_all_files(), "status") == [(3,)]
+
+
+def test_one_new_event_reads_only_its_own_day_and_week(live, warehouse, partitions_read):
+    deliver = live("product_events", lambda stream: events.follow_sessions(stream, warehouse))
+    deliver(event("old", at(days=-30)), event("recent", at()))
+    partitions_read.clear()
+    deliver(event("new", at(minutes=5)))
+    assert partitions_read == {"stream_session_events": {"2026-07-01"}, events.SESSIONS: {"2026-06-29"}}
+
+
+def test_late_rows_revise_a_ranking_without_any_stream_state(live, warehouse):
+    deliver = live("request_logs", lambda logs: service_metrics.follow_top_routes(logs, warehouse, limit=1))
+    query = deliver(request("5", at(days=1)))
     deliver(request("1", at()), request("2", at(minutes=50)))
     deliver(request("1", at()), request("3", at(), route="/b"), request("4", at(), route="/b", elapsed_ms=20.0))
-    query = deliver(request("5", at(days=1)))
     assert tuples(warehouse.table(service_metrics.TOP_ROUTES).read(), "window_start", "route", "p95_ms") == [
         (at(), "/b", 23.5),
         (at(minutes=50), "/a", 9.75),
         (at(days=1), "/a", 9.75),
     ]
-    assert [operator.numRowsTotal for operator in query.lastProgress.stateOperators] == [1, 1]
+    assert query.lastProgress.stateOperators == []
 
 
 def test_latency_estimates_of_a_busy_window_are_close_in_rank(spark, tmp_path):
@@ -143,21 +186,24 @@ def test_latency_estimates_of_a_busy_window_are_close_in_rank(spark, tmp_path):
         ] == pytest.approx([10_000, 19_000, 19_800], abs=50)
 
 
-def test_later_replay_adds_what_has_arrived_since_and_refuses_to_lose_rows(spark, tmp_path, warehouse):
+def test_later_replay_adds_what_has_arrived_since_however_late(spark, tmp_path, warehouse):
     logs = [request("1", at())]
     jobs.stream_request_rates(spark, write_sources(tmp_path / "a", request_logs=logs), warehouse.root.uri)
     logs += [request("2", at(), received_at=at(hours=1)), request("3", at(hours=-2), received_at=at(hours=2))]
     rates = jobs.stream_request_rates(spark, write_sources(tmp_path / "b", request_logs=logs), warehouse.root.uri)
     assert tuples(rates, "requests") == [(1,)] * 5 + [(2,)] * 5
 
-    logs.append(request("4", at(days=-1), received_at=at(hours=3)))
-    with pytest.raises(ValueError, match="replay into a new warehouse"):
-        jobs.stream_request_rates(spark, write_sources(tmp_path / "c", request_logs=logs), warehouse.root.uri)
+    logs += [
+        request("4", at(hours=-2), received_at=at(days=9)),
+        request("5", utc("1969-12-31T23:58"), received_at=at()),
+    ]
+    rates = jobs.stream_request_rates(spark, write_sources(tmp_path / "c", request_logs=logs), warehouse.root.uri)
+    assert [requests for _, requests in tuples(rates, "window_start", "requests")] == [1] * 5 + [2] * 10
 
 
-def test_replay_refuses_rows_that_claim_to_have_arrived_before_its_last_run(spark, tmp_path, warehouse):
-    first, backdated = event("first", at()), event("backdated", at(hours=-1))
+def test_replay_takes_rows_that_claim_to_have_arrived_before_its_last_run(spark, tmp_path, warehouse):
+    first, backdated = event("first", at(hours=2)), event("backdated", at(hours=1))
     jobs.stream_event_intake(spark, write_sources(tmp_path / "a", product_events=[first]), warehouse.root.uri)
     grown = write_sources(tmp_path / "b", product_events=[first, backdated])
-    with pytest.raises(ValueError, match="already replayed"):
-        jobs.stream_event_intake(spark, grown, warehouse.root.uri)
+    counters = jobs.stream_event_intake(spark, grown, warehouse.root.uri)
+    assert tuples(counters, "events", "first_event_time") == [(2, at(hours=1))]
