@@ -1,64 +1,59 @@
 """Exact search for the most similar entries of a dictionary, by shared three-character substrings."""
 
-from collections import defaultdict
-from math import ceil
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.logic import computed_once
 from tallyhouse.functions.text import trigrams
-from tallyhouse.operators.picks import top_per_key
+from tallyhouse.operators.picks import ordered_list, top_per_key
+from tallyhouse.sources.scratch import stage
 
-ROWS_PER_TASK = 20_000
-_COLUMNS = ["text", "match", "similarity"]
+_DECIMALS = 9
 
 
-def _search_shard(texts: pd.DataFrame, entries: pd.DataFrame, limit: int, floor: float) -> pd.DataFrame:
-    entries = entries.sort_values("text")
-    names, sizes = entries["text"].to_numpy(), entries["grams"].map(len).to_numpy()
-    holders = defaultdict(list)
-    for position, grams in enumerate(entries["grams"]):
-        for gram in grams:
-            holders[gram].append(position)
-    index = {gram: np.array(positions) for gram, positions in holders.items()}
+def _grams(texts: DataFrame) -> DataFrame:
+    with_grams = texts.select("text", computed_once(trigrams("text")).alias("grams"))
+    return with_grams.select("text", F.size("grams").alias("size"), F.explode("grams").alias("gram"))
 
-    found = []
-    for text, grams in zip(texts["text"], texts["grams"], strict=True):
-        if hits := [index[gram] for gram in grams if gram in index]:
-            sharing, shared = np.unique(np.concatenate(hits), return_counts=True)
-            similarity = (shared / np.sqrt(sizes[sharing] * len(grams))).round(9)
-            close = np.flatnonzero(similarity >= floor)
-            best = close[np.argsort(-similarity[close], kind="stable")[:limit]]
-            found += [(text, names[sharing[place]], similarity[place]) for place in best]
-    return pd.DataFrame(found, columns=_COLUMNS)
 
+def _prefixes(texts: DataFrame, known: DataFrame, floor: float) -> DataFrame:
+    """Each text's known trigrams, rarest first, and a row for each that could be the first one that a match shares.
 
-def _spread(rows: DataFrame, own_axis: str, own_parts: int, other_axis: str, other_parts: int) -> DataFrame:
-    """Put each row into one part of its own axis and into every part of the other."""
+    ``left`` counts the trigrams from that one on, and so bounds the overlap. A match shares ``floor ** 2`` of a text.
+    """
+    ordered = _grams(texts).join(known, "gram").groupBy("text", "size")
     return (
-        rows.withColumn(own_axis, F.pmod(F.hash("text"), F.lit(own_parts)))
-        .withColumn(other_axis, F.explode(F.sequence(F.lit(0), F.lit(other_parts - 1))))
-        .repartition(own_parts * other_parts, "block", "shard")
-        .withColumn("grams", trigrams("text"))
+        ordered.agg(ordered_list("gram_no", "count").alias("grams"))
+        .select("*", F.posexplode("grams").alias("place", "gram_no"))
+        .withColumn("left", F.size("grams") - F.col("place"))
+        .where(F.col("left") >= floor**2 * F.col("size"))
     )
 
 
-def similar_entries(
-    texts: DataFrame, dictionary: DataFrame, limit: int, floor: float, rows_per_task: int = ROWS_PER_TASK
-) -> DataFrame:
-    """For each ``text``, its best ``match`` rows among the dictionary's, with ``similarity`` and ``rank``.
+def similar_entries(texts: DataFrame, dictionary: DataFrame, limit: int, floor: float) -> DataFrame:
+    """For each distinct ``text``, its best ``match`` rows among the dictionary's, with ``similarity`` and ``rank``.
 
-    Similarity is the cosine of two sets of trigrams. Joining on trigrams would shuffle a row for every two
-    texts that share a common one. Instead the dictionary is cut into shards of bounded size, each task
-    indexes one shard and looks one block of texts up in it, and only the best few matches leave the task.
+    Similarity is the cosine of two sets of trigrams, and ``floor`` must be positive. This is a prefix-filter join:
+    two texts meet on a trigram only if enough commoner ones follow in both to reach the floor, so the commonest
+    trigrams join nothing. A pair is verified on its whole sets, and kept only at its rarest shared trigram.
     """
-    blocks = max(ceil(texts.count() / rows_per_task), texts.sparkSession.sparkContext.defaultParallelism)
-    shards = max(ceil(dictionary.count() / rows_per_task), 1)
-    asked = _spread(texts, "block", blocks, "shard", shards).groupBy("block", "shard")
-    indexed = _spread(dictionary, "shard", shards, "block", blocks).groupBy("block", "shard")
-    matches = asked.cogroup(indexed).applyInPandas(
-        lambda block, shard: _search_shard(block, shard, limit, floor), "text string, match string, similarity double"
+    known = stage(_grams(dictionary).groupBy("gram").count().withColumn("gram_no", F.monotonically_increasing_id()))
+    least = floor - 10**-_DECIMALS
+    asked, entries = (_prefixes(side, known, least).alias(name) for side, name in ((texts, "a"), (dictionary, "b")))
+
+    scale, shared = F.sqrt(F.col("a.size").cast("bigint") * F.col("b.size")), F.col("shared")
+    matches = (
+        asked.join(entries, "gram_no")
+        .where(F.least("a.left", "b.left") >= least * scale)
+        .select(
+            "a.text",
+            F.col("b.text").alias("match"),
+            "gram_no",
+            scale.alias("scale"),
+            computed_once(F.array_intersect("a.grams", "b.grams")).alias("shared"),
+        )
+        .where(shared[0] == F.col("gram_no"))
+        .select("text", "match", F.round(F.size(shared) / F.col("scale"), _DECIMALS).alias("similarity"))
+        .where(F.col("similarity") >= floor)
     )
     return top_per_key(matches, ["text"], [F.desc("similarity"), "match"], limit)

@@ -1,47 +1,42 @@
-"""Nearest neighbours by cosine among any number of vectors.
+"""Nearest neighbours by cosine among any number of vectors, from an inverted file.
 
-A bounded sample of the vectors serves as pivots. Every vector joins the cells of its few nearest pivots
-and is compared, by matrix product, only with the other members. How many cells that takes depends on how
-clustered the data is, so it is measured: a few hundred probes are searched exactly, and the cheapest layout
-that finds enough of their neighbours is used. Large cells are cut into tiles, which loses nothing.
+One vector in ``cell_size`` is drawn as a pivot, so cells keep their size as the data grows. Each vector is stored
+in the cell of its nearest pivot, and asks the cells of its few nearest. How many it takes depends on how clustered
+the data is, so that is measured on a sample whose true neighbours are found exactly. Finding the nearest pivots is
+the same problem on fewer vectors, and is solved by an inverted file over the pivots until a task can hold them.
 """
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from math import ceil
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass, replace
+from functools import partial
+from math import ceil, sqrt
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.picks import top_per_key
 from tallyhouse.sources.scratch import stage
 
-CELLS_PER_VECTOR = (1, 2, 3, 4, 6, 8, 11, 16, 22, 32, 45, 64)
-PROBES = 512
+MIN_CELLS = 32
 
-# Bounds the numbers in the pivot matrix, and so what is collected and broadcast, at 32 MB.
-MAX_PIVOT_VALUES = 4_000_000
+# Bound what is collected and sent to every task: the sample's true pairs, and the numbers in a matrix of pivots.
+SAMPLED_PAIRS = 5120
+HELD_VALUES = 1 << 18
 
 # Similarities are rounded so that equal vectors tie exactly, whatever the order of summation.
 _DECIMALS = 12
 
 
-def _units(vectors: Sequence, width: int | None = None) -> np.ndarray:
+def _units(vectors: Sequence, width: int) -> np.ndarray:
     """Vectors as the rows of a matrix, of length one and padded with zeros to ``width``."""
-    matrix = np.zeros((len(vectors), width or max(map(len, vectors), default=0)))
+    matrix = np.zeros((len(vectors), width))
     for row, vector in zip(matrix, vectors, strict=True):
         row[: len(vector)] = vector
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def _nearest_pivots(units: np.ndarray, pivots: np.ndarray, count: int) -> np.ndarray:
-    chunks = np.array_split(units, max(1, len(units) * len(pivots) // MAX_PIVOT_VALUES))
-    return np.vstack([np.argpartition(chunk @ pivots.T, -count, axis=1)[:, -count:] for chunk in chunks])
-
-
 def _reached_by_at_least(count: int, matrix: np.ndarray) -> np.ndarray:
     """For each row, a value that ``count`` of its entries, and hardly more, reach; cheaper than the exact one."""
     groups = min(16 * count, matrix.shape[1])
@@ -50,21 +45,22 @@ def _reached_by_at_least(count: int, matrix: np.ndarray) -> np.ndarray:
     return np.sort(maxima, axis=1)[:, [-min(count, groups)]]
 
 
-def _best_matches(queries: pd.DataFrame, candidates: pd.DataFrame, limit: int, floor: float) -> pd.DataFrame:
-    """Each query's most similar other candidates of its own length; ties take the smaller id."""
-    found = []
-    for length, asking in queries.groupby("length"):
+def _best_matches(
+    queries: pd.DataFrame, candidates: pd.DataFrame, limit: int, floor: float, finds_itself: bool, tile_size: int
+) -> Iterator[pd.DataFrame]:
+    """Each query's most similar candidates of its own length; ties take the smaller id."""
+    for (length, _), asking in queries.groupby(["length", np.arange(len(queries)) // tile_size]):
         offered = candidates[candidates["length"] == length].sort_values("id")
         if offered.empty:
             continue
-        similarities = _units(asking["vector"]) @ _units(offered["vector"]).T
+        similarities = _units(asking["vector"], length) @ _units(offered["vector"], length).T
         bar = np.maximum(_reached_by_at_least(limit + 1, similarities), floor)
         rows, columns = np.nonzero(similarities >= bar - 10**-_DECIMALS)
         ids = {"id": asking["id"].to_numpy()[rows], "neighbour_id": offered["id"].to_numpy()[columns]}
         pairs = pd.DataFrame(ids | {"similarity": similarities[rows, columns].round(_DECIMALS)}, index=rows)
-        pairs = pairs[(pairs["id"] != pairs["neighbour_id"]) & (pairs["similarity"] >= floor)]
-        found.append(pairs.sort_values("similarity", ascending=False, kind="stable").groupby(level=0).head(limit))
-    return pd.concat(found) if found else pd.DataFrame(columns=["id", "neighbour_id", "similarity"])
+        is_other = (pairs["id"] != pairs["neighbour_id"]) | finds_itself
+        pairs = pairs[is_other & (pairs["similarity"] >= floor)]
+        yield pairs.sort_values("similarity", ascending=False, kind="stable").groupby(level=0).head(limit)
 
 
 def _is_usable(vector: Column) -> Column:
@@ -72,123 +68,124 @@ def _is_usable(vector: Column) -> Column:
     return is_finite & F.exists(vector, lambda value: value != 0)
 
 
-def _sample(vectors: DataFrame, size: int, seed: int) -> pd.DataFrame:
-    drawn = vectors.orderBy(F.xxhash64("id", F.lit(seed)), "id").limit(size).select("id", "vector", "length")
-    return pd.DataFrame(drawn.collect(), columns=drawn.columns)
+def _pair_schema(vectors: DataFrame) -> str:
+    id_type = vectors.schema["id"].dataType.simpleString()
+    return f"id {id_type}, neighbour_id {id_type}, similarity double"
+
+
+def _collected(vectors: DataFrame) -> pd.DataFrame:
+    return vectors.select("id", "vector", "length").toArrow().to_pandas()
 
 
 @dataclass(frozen=True)
 class NeighbourSearch:
     """Finds up to ``limit`` neighbours with a similarity of at least ``floor``.
 
-    About ``recall`` of the true neighbours are found, and reported similarities are exact. No task compares
-    more than about ``tile_size`` vectors with as many others.
+    At least ``recall`` of the true neighbours are to be found, and reported similarities are exact. No task
+    compares more than about ``tile_size`` vectors with as many others at a time.
     """
 
     limit: int = 10
     floor: float = -1.0
-    recall: float = 0.96
+    recall: float = 0.92
+    cell_size: int = 256
     tile_size: int = 2000
+    finds_itself: bool = False
 
     def run(self, vectors: DataFrame) -> DataFrame:
         """Turn rows of ``id, vector`` into rows of ``id, neighbour_id, similarity, neighbour_rank``.
 
         Vectors that are null, all zero or not finite have no neighbours and are nobody's.
         """
-        vectors = stage(self._marked(vectors).hint("rebalance"))
-        count, width = vectors.agg(F.count_if("is_candidate"), F.max("length")).first()
-        id_type = vectors.schema["id"].dataType.simpleString()
-        schema = f"id {id_type}, neighbour_id {id_type}, similarity double"
-        limit, floor = self.limit, self.floor
+        return self._search(self.tiles(vectors))
 
-        def search(tile: pd.DataFrame) -> pd.DataFrame:
-            return _best_matches(tile[tile["asks"]], tile[tile["is_offered"]], limit, floor)
-
-        tiles = self._tiles(self._with_cells(vectors, count, width, schema))
-        matches = tiles.groupBy("cell", "length", "tile").applyInPandas(search, schema)
-        pairs = matches.repartition("id").groupBy("id", "neighbour_id").agg(F.max("similarity").alias("similarity"))
-        return top_per_key(pairs, ["id"], [F.desc("similarity"), "neighbour_id"], limit, "neighbour_rank")
-
-    def _marked(self, vectors: DataFrame) -> DataFrame:
-        """Of many equal vectors only the first few can be anyone's neighbours; the others merely ask."""
+    def tiles(self, vectors: DataFrame) -> DataFrame:
+        """The search's plan: in each ``tile``, the rows for which ``asks`` holds are compared with the others."""
         usable = vectors.where(_is_usable(F.col("vector")))
-        # Sorting by 96 bits of hash is many times faster than sorting by the arrays.
+        # Of many equal vectors only the first few can be anyone's neighbours. Hashes sort far faster than arrays.
         hashed = usable.select("id", F.xxhash64("vector").alias("high"), F.hash("vector").alias("low"))
         firsts = top_per_key(hashed, ["high", "low"], ["id"], self.limit + 1).select("id", "rank")
-        return usable.join(firsts, "id", "left").select(
-            "id", "vector", F.array_size("vector").alias("length"), F.isnotnull("rank").alias("is_candidate")
+        marked = stage(usable.join(firsts, "id", "left").withColumn("length", F.array_size("vector")))
+        return self._tiles(marked.drop("rank"), marked.where(F.isnotnull("rank")).drop("rank"))
+
+    def _matcher(self) -> Callable[[pd.DataFrame, pd.DataFrame], Iterator[pd.DataFrame]]:
+        return partial(
+            _best_matches, limit=self.limit, floor=self.floor, finds_itself=self.finds_itself, tile_size=self.tile_size
         )
 
-    def _with_cells(self, vectors: DataFrame, count: int, width: int, schema: str) -> DataFrame:
-        """Add each vector's ``cells``. Where no layout saves work at the wanted recall, all share one."""
-        one_cell = vectors.withColumn("cells", F.array(F.lit(0)))
-        most_pivots = MAX_PIVOT_VALUES // (width or 1)
-        layouts = {cells: min(ceil(count * cells / self.tile_size), most_pivots) for cells in CELLS_PER_VECTOR}
-        layouts = {cells: pivots for cells, pivots in layouts.items() if cells * cells < pivots}
-        if not layouts:
-            return one_cell
-
-        sample = _sample(vectors.where("is_candidate"), max(self.limit + 1, *layouts.values()), seed=1)
-        pivots = _units(sample["vector"], width)
-        true_pairs = self._true_pairs(vectors, width, schema)
-        for cells, pivot_count in layouts.items():
-            left, right = (_nearest_pivots(side, pivots[:pivot_count], cells) for side in true_pairs)
-            meeting = (left[:, :, np.newaxis] == right[:, np.newaxis, :]).any(axis=(1, 2))
-            # Counting a few misses in advance keeps a handful of lucky pairs from passing as evidence.
-            if meeting.sum() >= self.recall * (len(meeting) + 3):
-                return _assign_cells(vectors, pivots[:pivot_count], cells, set(sample["id"][: self.limit + 1]))
-        return one_cell
-
-    def _true_pairs(self, vectors: DataFrame, width: int, schema: str) -> tuple[np.ndarray, np.ndarray]:
-        """The probes' exact neighbours, found in one pass over all vectors, as two aligned matrices."""
-        probes, limit, floor = _sample(vectors, PROBES, seed=2), self.limit, self.floor
+    def _ranked(self, pairs: DataFrame) -> DataFrame:
+        return top_per_key(pairs, ["id"], [F.desc("similarity"), "neighbour_id"], self.limit, "neighbour_rank")
 
-        def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            return (_best_matches(probes, batch, limit, floor) for batch in batches)
-
-        matches = vectors.where("is_candidate").mapInPandas(search, schema)
-        best = top_per_key(matches, ["id"], [F.desc("similarity"), "neighbour_id"], limit)
-        pairs = best.join(vectors.withColumnRenamed("id", "neighbour_id"), "neighbour_id").collect()
-        probe_vectors = probes.set_index("id")["vector"][[pair.id for pair in pairs]]
-        return _units(probe_vectors, width), _units([pair.vector for pair in pairs], width)
-
-    def _tiles(self, vectors: DataFrame) -> DataFrame:
-        """Send each member of a cell to one row of its grid of tiles to ask, and to one column to be offered."""
-        members = vectors.withColumn("cell", F.explode("cells"))
-        grids = members.groupBy("cell", "length").agg(
-            F.greatest(F.round(F.count("*") / self.tile_size), F.lit(1)).cast("int").alias("rows"),
-            F.greatest(F.round(F.count_if("is_candidate") / self.tile_size), F.lit(1)).cast("int").alias("columns"),
-        )
-        rows, columns = F.col("rows"), F.col("columns")
-        row, column = F.pmod(F.xxhash64("id"), rows), F.pmod(F.xxhash64("id"), columns)
-        along_row = F.sequence(row * columns, (row + 1) * columns - 1)
-        down_column = F.sequence(column, rows.cast("bigint") * columns - 1, columns.cast("bigint"))
-        tiles = F.when(F.col("is_candidate"), F.array_union(along_row, down_column)).otherwise(along_row)
-        return (
-            lookup(members, grids, ["cell", "length"], "inner")
-            .withColumn("tile", F.explode(tiles))
-            .select(
-                "cell",
-                "length",
-                "tile",
-                "id",
-                "vector",
-                (F.floor(F.col("tile") / columns) == row).alias("asks"),
-                (F.col("is_candidate") & (F.col("tile") % columns == column)).alias("is_offered"),
-            )
-        )
+    def _search(self, tiles: DataFrame) -> DataFrame:
+        best = self._matcher()
 
+        def search(tile: pd.DataFrame) -> pd.DataFrame:
+            found = list(best(tile[tile["asks"]], tile[~tile["asks"]]))
+            return pd.concat(found) if found else pd.DataFrame()
 
-def _assign_cells(vectors: DataFrame, pivots: np.ndarray, cells: int, everywhere: set) -> DataFrame:
-    """Put each vector into the cells of its nearest pivots. A few join all, so that no list comes up short."""
-    shared = vectors.sparkSession.sparkContext.broadcast(pivots)
+        return self._ranked(tiles.groupBy("tile").applyInPandas(search, _pair_schema(tiles)))
 
-    @F.pandas_udf("array<int>")
-    def cells_of(ids: pd.Series, batch: pd.Series) -> pd.Series:
-        count, width = shared.value.shape
-        nearest = _nearest_pivots(_units(batch, width), shared.value, cells)
-        return pd.Series(
-            [np.arange(count) if one in everywhere else own for one, own in zip(ids, nearest, strict=True)]
-        )
+    def _nearest_cells(self, vectors: DataFrame, pivots: DataFrame, count: int, width: int) -> DataFrame:
+        """Rows of ``id`` and ``cell`` for each vector's nearest pivots. Shorter vectors are padded with zeros."""
+        inner = replace(self, limit=count, floor=-1.0, recall=0.99, finds_itself=True)
+        vectors, pivots = (side.withColumn("length", F.lit(width)) for side in (vectors, pivots))
+        capacity = max(min(self.tile_size, HELD_VALUES // width), 2 * MIN_CELLS)
+        held, best = _collected(pivots.limit(capacity + 1)), inner._matcher()
 
-    return stage(vectors.withColumn("cells", cells_of("id", "vector")))
+        def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            return (pairs for batch in batches for pairs in best(batch, held))
+
+        if len(held) <= capacity:
+            pairs = vectors.mapInPandas(search, _pair_schema(vectors))
+        else:
+            pairs = inner._search(inner._tiles(vectors, pivots))
+        return pairs.select("id", F.col("neighbour_id").alias("cell"))
+
+    def _cells_to_ask(self, sample: pd.DataFrame, stored: DataFrame, pivots: DataFrame, width: int) -> int:
+        """How many cells the sample must ask to reach the recall, with a margin of two standard errors."""
+        best, tile_size = self._matcher(), self.tile_size
+
+        def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            return (pairs for batch in batches for pairs in best(sample, batch))
+
+        truth = self._ranked(stored.mapInPandas(search, _pair_schema(stored)))
+        homes = truth.join(stored.selectExpr("id AS neighbour_id", "cell"), "neighbour_id")
+        homes = _collected(homes.join(pivots.withColumnRenamed("id", "cell"), "cell"))
+        askers = _units(sample.set_index("id")["vector"].loc[homes["id"]], width)
+        bars = (askers * _units(homes["vector"], width)).sum(axis=1, keepdims=True) - 10**-_DECIMALS
+
+        def count_nearer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                parts = np.array_split(_units(batch["vector"], width), len(batch) // tile_size + 1)
+                nearer = sum((askers @ part.T >= bars).sum(axis=1) for part in parts)
+                yield pd.DataFrame({"pair": np.arange(len(nearer)), "nearer": nearer})
+
+        counts = pivots.mapInPandas(count_nearer, "pair long, nearer long")
+        ranks = counts.groupBy("pair").agg(F.sum("nearer").alias("rank"))
+        share = min(self.recall + 2 * sqrt(self.recall * (1 - self.recall) / max(len(homes), 1)), 1.0)
+        return max(ranks.agg(F.ceil(F.percentile("rank", share))).first()[0] or 0, 2)
+
+    def _tiles(self, asking: DataFrame, offered: DataFrame) -> DataFrame:
+        count, width = (max(figure or 0, 1) for figure in offered.agg(F.count("*"), F.max("length")).first())
+        sample_size = max(min(count // 4, SAMPLED_PAIRS // self.limit), MIN_CELLS)
+        sample = _collected(offered.orderBy(F.xxhash64("id"), "id").limit(sample_size))
+        is_drawn = F.pmod(F.xxhash64("id", F.lit(count)), F.lit(count)) < max(ceil(count / self.cell_size), MIN_CELLS)
+        pivots = stage(offered.where(is_drawn | F.col("id").isin(sample["id"][:1].tolist())))
+
+        stored = stage(offered.join(self._nearest_cells(offered, pivots, 1, width), "id"))
+        visits = self._nearest_cells(asking, pivots, self._cells_to_ask(sample, stored, pivots, width), width)
+        if self.floor <= -1:
+            # A few vectors move to one more cell that everybody asks, so that no list comes up short.
+            is_reserve = F.col("id").isin(sample["id"][: self.limit + 1].tolist())
+            stored = stored.withColumn("cell", F.when(~is_reserve, F.col("cell")))
+            visits = visits.unionByName(asking.select("id"), allowMissingColumns=True)
+        return self._split(stage(visits), asking, stored)
+
+    def _split(self, visits: DataFrame, asking: DataFrame, stored: DataFrame) -> DataFrame:
+        """One tile per cell, or several for a cell that very many ask, each with the cell's stored vectors."""
+        visits, stored = (side.withColumn("cell", F.xxhash64("cell")) for side in (visits, stored))
+        parts = stage(visits.groupBy("cell").agg(F.ceil(F.count("*") / self.tile_size).alias("parts")))
+        guests = visits.join(parts, "cell").withColumn("part", F.pmod(F.xxhash64("id"), "parts")).join(asking, "id")
+        hosts = stored.join(parts, "cell").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        rows = guests.withColumn("asks", F.lit(True)).unionByName(hosts.withColumn("asks", F.lit(False)))
+        return rows.select(F.xxhash64("cell", "part").alias("tile"), "id", "vector", "length", "asks")

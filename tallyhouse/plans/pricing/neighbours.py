@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.clock import AS_OF
@@ -21,27 +21,38 @@ NEIGHBOURS = 10
 RELATED, REWORDED = 0.35, 0.7
 
 
-def neighbour_prices(unfamiliar: DataFrame, names: DataFrame) -> DataFrame:
-    """For each ``name_norm``, the median of its neighbours' prices, weighted by their similarity."""
-    priced = names.where(~F.col("suppress")).select(F.col("name_norm").alias("match"), "median_price")
-    matches = similar_entries(unfamiliar.toDF("text"), priced.select("match").toDF("text"), NEIGHBOURS, RELATED)
+def nearest_names(unfamiliar: DataFrame, names: DataFrame) -> DataFrame:
+    """Each ``name_norm``'s related unsuppressed vocabulary names, as ``match`` with ``similarity`` and ``rank``."""
+    shown = names.where(~F.col("suppress")).select(F.col("name_norm").alias("text"))
+    return similar_entries(unfamiliar.toDF("text"), shown, NEIGHBOURS, RELATED).withColumnRenamed("text", "name_norm")
+
+
+def route(similarity: str) -> Column:
+    """What prices a name outside the vocabulary, given the similarity of its nearest one."""
+    return first_label({"silent": F.isnull(similarity), "neighbour": F.col(similarity) >= REWORDED}, "model")
+
 
+def weighted_medians(neighbours: DataFrame, keys: list[str], prices: list[str], *more: Column) -> DataFrame:
+    """For each key and price column, the lowest price at which the ``similarity`` so far reaches half its total."""
     # As decimals the weights add up exactly, so reaching precisely one half is decided reliably.
-    weight, neighbourhood = F.col("similarity").cast("decimal(10,9)"), Window.partitionBy("text")
-    is_past_half = 2 * F.sum(weight).over(neighbourhood.orderBy("median_price")) >= F.sum(weight).over(neighbourhood)
-    suggestions = (
-        matches.join(priced, "match")
-        .withColumn("is_past_half", is_past_half)
-        .groupBy(F.col("text").alias("name_norm"))
-        .agg(
-            F.count("*").cast("int").alias("neighbours"),
-            F.min_by("match", "rank").alias("nearest_name"),
-            F.max("similarity").alias("similarity"),
-            F.min(F.when(F.col("is_past_half"), F.col("median_price"))).alias("suggested_price"),
-        )
+    weight, group = F.sum(F.col("similarity").cast("decimal(10,9)")), Window.partitionBy(*keys)
+    upper = {name: F.when(2 * weight.over(group.orderBy(name)) >= weight.over(group), F.col(name)) for name in prices}
+    return neighbours.withColumns(upper).groupBy(*keys).agg(*more, *(F.min(name).alias(name) for name in prices))
+
+
+def neighbour_prices(unfamiliar: DataFrame, names: DataFrame) -> DataFrame:
+    """For each ``name_norm``, the median of its neighbours' prices, weighted by their similarity."""
+    prices = names.select(F.col("name_norm").alias("match"), F.col("median_price").alias("suggested_price"))
+    suggestions = weighted_medians(
+        nearest_names(unfamiliar, names).join(prices, "match"),
+        ["name_norm"],
+        ["suggested_price"],
+        F.count("*").cast("int").alias("neighbours"),
+        F.min_by("match", "rank").alias("nearest_name"),
+        F.max("similarity").alias("similarity"),
     )
-    route = first_label({"silent": F.isnull("similarity"), "neighbour": F.col("similarity") >= REWORDED}, "model")
-    return unfamiliar.join(suggestions, "name_norm", "left").fillna({"neighbours": 0}).withColumn("route", route)
+    matched = unfamiliar.join(suggestions, "name_norm", "left").fillna({"neighbours": 0})
+    return matched.withColumn("route", route("similarity"))
 
 
 def price_neighbour_fallback(

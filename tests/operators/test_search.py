@@ -1,17 +1,19 @@
 """Graph and similarity searches against brute force, with tasks made tiny so that all splitting takes place."""
 
 import random
+import re
 from collections import defaultdict
 from itertools import pairwise
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.trigram_search import similar_entries
 from tallyhouse.operators.vector_search import NeighbourSearch
 from tests.brute_force import true_neighbours
-from tests.support import frame, tuples
+from tests.support import frame, physical_plan, tuples
 
 
 def test_components_of_a_chain_a_star_and_a_cycle(spark):
@@ -23,7 +25,7 @@ def test_components_of_a_chain_a_star_and_a_cycle(spark):
     assert sorted(members.values(), key=len) == [{"a", "b", "ü"}, set(star), set(chain)]
 
 
-def test_trigram_search_is_exact_across_shards(spark):
+def test_trigram_search_is_exact_and_stays_in_the_jvm(spark):
     draw = random.Random(1)
     names = sorted(
         {" ".join(draw.choices(["tap", "swap", "taps", "cut", "🌱"], k=draw.randint(1, 4))) for _ in range(150)}
@@ -41,7 +43,8 @@ def test_trigram_search_is_exact_across_shards(spark):
         if similarity(text, entry) >= 0.35
     ]
     asked, dictionary = (frame(spark, "text string", [(text,) for text in side]) for side in (texts, entries))
-    found = similar_entries(asked, dictionary, limit=3, floor=0.35, rows_per_task=25)
+    found = similar_entries(asked, dictionary, limit=3, floor=0.35)
+    assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", physical_plan(found))
     assert tuples(found, "text", "rank", "match") == sorted(expected)
 
 
@@ -50,14 +53,53 @@ def search(spark, vectors, **settings):
     return {(one, other): similarity for one, other, similarity, _ in tuples(found)}
 
 
-@pytest.mark.parametrize(("length", "floor"), [(6, -1.0), (32, 0.35)])
-def test_indexed_search_reaches_its_recall_with_true_similarities(spark, length, floor):
-    vectors = dict(enumerate(np.random.default_rng(1).normal(size=(2500, length)).tolist()))
-    found, truth = search(spark, vectors, floor=floor, tile_size=150), true_neighbours(vectors, 10, floor)
-    shared = found.keys() & truth.keys()
-    assert 0.93 * len(truth) <= len(shared) < len(truth)
-    assert all(found[pair] == pytest.approx(truth[pair], abs=1e-9) for pair in shared)
-    assert floor > 0 or len(found) == len(truth)
+def comparisons(spark, vectors, **settings):
+    tiles = NeighbourSearch(**settings).tiles(frame(spark, "id bigint, vector array<double>", vectors.items()))
+    sizes = [
+        size
+        for (size,) in tiles.groupBy("tile").agg(F.expr("count_if(asks) * count_if(NOT asks)")).drop("tile").collect()
+    ]
+    assert len(sizes) > 10
+    return sum(sizes)
+
+
+def made_up_vectors(count, length=64, clustered=False):
+    draw = np.random.default_rng(1)
+    vectors = draw.normal(size=(count, length))
+    return dict(
+        enumerate((vectors / 8 + vectors[draw.integers(count // 40, size=count)] if clustered else vectors).tolist())
+    )
+
+
+SEARCHES = {
+    "few": (500, 64, {"floor": 0.35}),
+    "more": (2000, 64, {"floor": 0.35}),
+    "many": (8000, 64, {"floor": 0.35}),
+    "two levels of pivots": (2500, 6, {"floor": -1.0, "cell_size": 10, "tile_size": 50}),
+}
+
+
+@pytest.mark.parametrize("case", SEARCHES)
+def test_indexed_search_reaches_its_recall_with_true_similarities(spark, side_by_side, case):
+    def check(case):
+        count, length, settings = SEARCHES[case]
+        vectors = made_up_vectors(count, length)
+        found, truth = search(spark, vectors, **settings), true_neighbours(vectors, 10, settings["floor"])
+        shared = found.keys() & truth.keys()
+        assert 0.9 * len(truth) <= len(shared) < len(truth)
+        assert all(abs(found[pair] - truth[pair]) < 1e-9 for pair in shared)
+        assert settings["floor"] > 0 or len(found) == len(truth)
+
+    side_by_side(check)
+
+
+def test_random_directions_take_fewer_comparisons_than_all_pairs(spark):
+    assert comparisons(spark, made_up_vectors(2000), floor=0.35) < 0.85 * 2000**2
+
+
+def test_comparisons_grow_almost_linearly_on_clustered_vectors(spark):
+    few, many = (comparisons(spark, made_up_vectors(count, 16, clustered=True)) for count in (8000, 32_000))
+    assert many < 6 * few and many < 0.03 * 32_000**2
 
 
 def test_copies_odd_vectors_and_mixed_lengths(spark):

@@ -10,13 +10,15 @@ from tests.brute_force import true_neighbours
 from tests.support import rows_of, run_sql, tuples
 
 
-def test_embedding_neighbours_equal_brute_force(spark, data_dir):
-    source = str(data_dir / "sf0.01")
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_embedding_neighbours_reach_their_recall(spark, data_dir, scale):
+    source = str(data_dir / scale)
     vectors = {row["vec_id"]: row["embedding"] for row in run_sql(source, "FROM embeddings")}
     found = tuples(jobs.nearest_vector_join(spark, source), "vec_id", "neighbour_rank", "neighbour_id", "similarity")
     truth = true_neighbours(vectors, 10, 0.35)
-    assert [(one, other) for one, _, other, _ in found] == list(truth)
-    assert [similarity for *_, similarity in found] == pytest.approx(list(truth.values()))
+    shared = {(one, other): similarity for one, _, other, similarity in found if (one, other) in truth}
+    assert len(shared) >= 0.9 * len(truth) and list(shared) == [pair for pair in truth if pair in shared]
+    assert shared == pytest.approx({pair: truth[pair] for pair in shared})
 
 
 @pytest.mark.parametrize("awkward", [False, True], ids=["sample", "awkward"])
@@ -33,9 +35,13 @@ def test_recommendations_follow_the_most_similar_accounts(spark, data_dir, awkwa
 
     advice = rows_of(jobs.similar_account_recommendations(spark, source))
     assert sorted(row["account_id"] for row in advice) == sorted(vectors)
+    close_enough = []
     for account, neighbours, recommended, ask_upfront in (row.values() for row in advice):
         best = sorted((cosines[account, other] for other in vectors if other != account), reverse=True)[:10]
-        assert [cosines[account, other] for other in neighbours] == pytest.approx(best)
+        listed = [cosines[account, other] for other in neighbours]
+        assert len(listed) == len(best) and listed == pytest.approx(sorted(listed, reverse=True))
+        close_enough += [cosine >= best[-1] - 1e-9 for cosine in listed]
         popular = Counter(feature for other in neighbours for feature in uses[other[:25]] - uses[account[:25]])
         assert recommended == sorted(feature for feature, users in popular.items() if users >= 3)
         assert ask_upfront == (account in slow)
+    assert sum(close_enough) >= 0.9 * len(close_enough)
