@@ -9,21 +9,26 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _band(value: Column) -> Column:
-    """A logarithmic bin, about a fifth of a percent wide, that never falls as the value grows."""
-    return F.floor(F.signum(value) * F.log1p(F.abs(value) * 1e6) * 512)
-
-
-def _bands_holding(positions: Iterable[Column], counts: DataFrame) -> DataFrame:
-    """The bands around the positions, with the count ``_below`` them and their group's ``_last`` position."""
-    whole_group, below, size = Window.partitionBy("_group"), F.col("_below"), F.col("_size")
-    return (
-        counts.groupBy("_group", "_band")
-        .agg(F.sum("_count").alias("_size"))
-        .withColumn("_below", F.sum(size).over(whole_group.orderBy("_band")) - size)
-        .withColumn("_last", F.sum(size).over(whole_group) - 1)
-        .where(reduce(or_, ((F.ceil(place) >= below) & (F.floor(place) < below + size) for place in positions)))
-    )
+def _band(value: Column, per_unit: int) -> Column:
+    """A logarithmic bin that never falls as the value grows; at 512 per unit, about a fifth of a percent wide."""
+    return F.floor(F.signum(value) * F.log1p(F.abs(value) * 1e6) * per_unit)
+
+
+def _narrowed(counts: DataFrame, positions: Iterable[Column], per_unit: int) -> DataFrame:
+    """The values in the bands around the positions, with the count ``_below`` each band and the ``_last`` position.
+
+    Applied to its own result with finer bands, it narrows that down further.
+    """
+    is_first = "_band" not in counts.columns
+    outer = ["_group"] if is_first else ["_group", "_below", "_last"]
+    within, below, size = Window.partitionBy(*outer), F.col("_below"), F.col("_size")
+    before = F.sum(size).over(within.orderBy("_band")) - size
+    places = {"_below": before, "_last": F.sum(size).over(within) - 1} if is_first else {"_below": below + before}
+
+    banded = counts.withColumn("_band", _band(F.col("_value"), per_unit))
+    bands = banded.groupBy(*outer, "_band").agg(F.sum("_count").alias("_size")).withColumns(places)
+    holding = reduce(or_, ((F.ceil(place) >= below) & (F.floor(place) < below + size) for place in positions))
+    return banded.drop("_below", "_last").join(bands.where(holding).drop("_size"), ["_group", "_band"])
 
 
 def _value_at(position: Column, between: str) -> Column:
@@ -42,6 +47,7 @@ def exact_quantiles(
     weight: str | None = None,
     between: Literal["linear", "lower", "higher"] = "linear",
     count: str | None = None,
+    continuous: bool = False,
 ) -> DataFrame:
     """One row per group that has a value, with one double column per entry of ``fractions``.
 
@@ -50,7 +56,8 @@ def exact_quantiles(
     ``count`` gets the group's total. Keys may be null.
 
     Spark's own ``percentile`` gathers a group's values in the memory of one task. Here a histogram
-    finds the narrow bands that hold the wanted positions, and only their distinct values are sorted.
+    finds the narrow bands that hold the wanted positions, and only their distinct values are sorted. For
+    ``continuous`` values, which hardly repeat, a second histogram cuts those bands 65,536 times finer first.
     """
     group = F.struct(*keys) if keys else F.struct(F.lit(0).alias("_all"))
     number = F.col(value).cast("double")
@@ -58,11 +65,12 @@ def exact_quantiles(
         rows.where(number.isNotNull() & ~F.isnan(number))
         .groupBy(*keys, number.alias("_value"))
         .agg(F.sum(weight or F.lit(1)).alias("_count"))
-        .select(group.alias("_group"), _band(F.col("_value")).alias("_band"), "_value", "_count")
+        .select(group.alias("_group"), "_value", "_count")
     )
 
     positions = {name: F.col("_last") * float(fraction) for name, fraction in fractions.items()}
-    near = counts.join(_bands_holding(positions.values(), counts), ["_group", "_band"]).repartition("_group")
+    near = _narrowed(counts, positions.values(), 1 << 9)
+    near = (_narrowed(near, positions.values(), 1 << 25) if continuous else near).repartition("_group")
     in_band = Window.partitionBy("_group", "_band").orderBy("_value")
     ranked = near.withColumn("_through", F.col("_below") + F.sum("_count").over(in_band))
 

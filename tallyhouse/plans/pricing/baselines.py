@@ -25,9 +25,10 @@ def lookup_with_backoff(
     ``keys_matched`` tells how many did; with none, all known rows count. Without any, nothing is returned.
     """
     depth = F.col("keys_matched")
-    levels = known.withColumn("keys_matched", F.explode(F.sequence(F.lit(0), F.lit(len(keys)))))
+    counted = known.groupBy(*keys, value).count()
+    levels = counted.withColumn("keys_matched", F.explode(F.sequence(F.lit(0), F.lit(len(keys)))))
     levels = levels.withColumns({key: F.when(depth > place, F.col(key)) for place, key in enumerate(keys)})
-    answers = stage(exact_quantiles(levels, ["keys_matched", *keys], value, fractions))
+    answers = stage(exact_quantiles(levels, ["keys_matched", *keys], value, fractions, weight="count"))
 
     matched, most_specific_first = asked, range(len(keys), -1, -1)
     for used in most_specific_first:
@@ -64,7 +65,7 @@ def price_lookup_baseline(
         F.avg(F.abs(F.col("looked_up") - F.col("unit_price"))).alias("mae"),
         share_where(F.round("error", 9) <= CLOSE_ENOUGH).alias("within_25"),
     )
-    report = means.join(exact_quantiles(answered, cell, "error", {"mdape": 0.5}), cell)
+    report = means.join(exact_quantiles(answered, cell, "error", {"mdape": 0.5}, continuous=True), cell)
     return report.select(*cell, "lines", *sources, "mae", "mdape", "within_25")
 
 
@@ -82,7 +83,9 @@ def price_interval_calibration(
     ranged = lookup_with_backoff(known, asked, ["name_norm"], "log_price", {"low": 0.25, "high": 0.75})
     scored = stage(ranged.select("split", "slice", F.expr("greatest(low - log_price, log_price - high) AS score")))
 
-    median = exact_quantiles(scored.where(in_split("calibration")), [], "score", {"median": 0.5}, between="higher")
+    median = exact_quantiles(
+        scored.where(in_split("calibration")), [], "score", {"median": 0.5}, between="higher", continuous=True
+    )
     found = median.select(F.round("median", 9)).first()
     correction = found[0] if found else 0.0
     return (

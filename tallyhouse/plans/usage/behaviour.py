@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.clock import AS_OF, MONTH_FIRST_DAY, midnight
-from tallyhouse.functions.json_text import json_property
+from tallyhouse.functions.json_text import json_string
 from tallyhouse.functions.logic import first_label, ratio, share_within
 from tallyhouse.functions.times import HOUR, MINUTE, SECOND, elapsed, time_slice, week_start, within
 from tallyhouse.operators.ordered import with_previous
@@ -48,7 +48,7 @@ def step_funnel(spark: SparkSession, source_dir: str, steps: Sequence[str] = FUN
     return (
         projects.select("source_project", each_step)
         .join(everyone.groupBy(*line).agg(F.count("*").alias("users")), line, "left")
-        .join(exact_quantiles(everyone, line, "seconds", {"median_seconds": 0.5}), line, "left")
+        .join(exact_quantiles(everyone, line, "seconds", {"median_seconds": 0.5}, continuous=True), line, "left")
         .fillna({"users": 0})
         .select(*line, "step", "users", from_previous.alias("from_previous"), "median_seconds")
     )
@@ -152,7 +152,7 @@ def user_composition(
     return (
         read_raw(spark, source_dir, "product_events")
         .where(within("event_time", start, end) & F.isnotnull("user_id"))
-        .withColumn("plan", json_property("user_properties", "plan"))
+        .withColumn("plan", json_string("user_properties", "plan"))
         .groupBy("user_id", "source_project")
         .agg(*(latest(name, "event_time", "insert_id").alias(name) for name in properties))
         .unpivot("source_project", properties, "property", "property_value")

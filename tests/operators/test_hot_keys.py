@@ -64,8 +64,9 @@ def test_quantiles_equal_numpy(spark, between):
         found = {name: float(np.quantile(repeated, p, method=between)) for name, p in fractions.items()}
         return {"key": key, **found, "n": len(repeated)}
 
-    actual = exact_quantiles(rows, ["key"], "value", fractions, "weight", between, count="n")
-    assert_same_rows(rows_of(actual), [expected(key, group) for key, group in groups.items()])
+    for continuous in (False, True):
+        actual = exact_quantiles(rows, ["key"], "value", fractions, "weight", between, "n", continuous)
+        assert_same_rows(rows_of(actual), [expected(key, group) for key, group in groups.items()])
 
 
 @pytest.mark.parametrize(
