@@ -128,7 +128,8 @@ def fit_weight_tuning(
     """Compare today's fit rule with a tuned one, on training and held-out labels, and save the tuned one as JSON."""
     labels = latest_verdicts(read_raw(spark, source_dir, "fit_verdicts"), HUMAN)
     labels = labels.where(F.col("expected_tier").isin(TIERS)).select("account_id", "expected_tier")
-    scored = scored_accounts(spark, source_dir, scoring_metrics(Export.open(spark, source_dir, warehouse_dir), as_of))
+    export = Export.open(spark, source_dir, warehouse_dir)
+    scored = scored_accounts(source_dir, export, scoring_metrics(export, as_of))
     examples = count_examples(scored.join(labels, "account_id"))
 
     tuned = tune(spark, examples, searches)

@@ -26,7 +26,7 @@ def experiment_cohort_assignment(
     and is independent of the arms of other experiments, whose stored assignments stay untouched.
     """
     export = Export.open(spark, source_dir, warehouse_dir)
-    tiers = scored_accounts(spark, source_dir, scoring_metrics(export, as_of)).select("account_id", "tier")
+    tiers = scored_accounts(source_dir, export, scoring_metrics(export, as_of)).select("account_id", "tier")
     bucket = percent_bucket("account_id", salt=experiment)
     accounts = export.customer_accounts().select("account_id", bucket.alias("bucket"))
     is_treated = F.col("bucket") >= holdout_percent

@@ -76,7 +76,7 @@ def unnamed_industry_mining(
     export = Export.open(spark, source_dir, warehouse_dir)
     metrics = stage(metrics_of_export(export, as_of))
     cohort = stage(
-        scored_accounts(spark, source_dir, metrics)
+        scored_accounts(source_dir, export, metrics)
         .where((F.col("tier") == "strong") & (F.col("industry") == "other"))
         .select("account_id", trimmed("specialization").alias("specialization"))
         .where(~F.lower("specialization").isin("", "unspecified"))

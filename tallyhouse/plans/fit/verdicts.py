@@ -5,7 +5,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.logic import is_true
 from tallyhouse.operators.picks import first_per_key
+from tallyhouse.sources.raw import read_raw
+from tallyhouse.sources.warehouse import Warehouse
 
+STORED_VERDICTS = "fit_model_verdicts"
 PRODUCTION_JUDGE = "model_a"
 HUMAN = "human"
 PROMPT_VERSION = 7
@@ -51,6 +54,10 @@ INDUSTRIES = [
 # Trades that visit the same clients on a regular route.
 ROUTE_TRADES = ["cleaning", "landscaping", "lawn_care_maintenance", "pool_spa_service"]
 
+_STORED_SCHEMA = f"""
+    account_id string, judge string, prompt_version int, judged_at timestamp, expires_at timestamp, input_hash string,
+    industry string, specialization string, reasoning string, {", ".join(f"{flag} boolean" for flag in FLAGS)}"""
+
 
 def verdict_faults() -> dict[str, Column]:
     """The ways in which a verdict can be unusable, by name."""
@@ -60,9 +67,22 @@ def verdict_faults() -> dict[str, Column]:
     }
 
 
+def stored_verdicts(warehouse: Warehouse) -> DataFrame:
+    """The one valid verdict per account that judging runs have left in the warehouse; none before the first run."""
+    table = warehouse.table(STORED_VERDICTS)
+    return table.read() if table.exists else warehouse.spark.createDataFrame([], _STORED_SCHEMA).limit(0)
+
+
+def known_verdicts(source_dir: str, warehouse: Warehouse) -> DataFrame:
+    """The delivered verdicts and the stored ones, which count as the production judge's whatever model gave them."""
+    delivered = read_raw(warehouse.spark, source_dir, "fit_verdicts")
+    return delivered.unionByName(stored_verdicts(warehouse).withColumn("judge", F.lit(PRODUCTION_JUDGE)), True)
+
+
 def latest_verdicts(verdicts: DataFrame, judge: str = PRODUCTION_JUDGE) -> DataFrame:
-    """One judge's newest verdict on each account."""
-    return first_per_key(verdicts.where(F.col("judge") == judge), ["account_id"], [F.desc("judged_at")])
+    """One judge's newest verdict on each account. Of two at one instant, a stored one wins."""
+    order = [F.desc(name) for name in ("judged_at", "input_hash") if name in verdicts.columns]
+    return first_per_key(verdicts.where(F.col("judge") == judge), ["account_id"], order)
 
 
 def account_industries(verdicts: DataFrame) -> DataFrame:

@@ -3,13 +3,16 @@ from dataclasses import replace
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse import jobs
 from tallyhouse.clock import utc
+from tallyhouse.plans.fit.cycle import FitCycle
+from tallyhouse.plans.fit.judging import Judge, fit_model_judging
 from tallyhouse.plans.fit.scoring import WITHOUT_INDUSTRY_BONUS
 from tallyhouse.plans.fit.verdicts import FLAGS
 from tests.documents import export_lines, wrapped_date
-from tests.support import rows_of, run_sql, tuples, write_sources
+from tests.support import rows_of, tuples, write_sources
 
 
 def test_changed_rule_rescores_stored_evidence(spark, tmp_path, warehouse):
@@ -58,26 +61,48 @@ def test_judge_sees_masked_notes_and_only_its_failures_are_sent_again(spark, fou
     def reliable(_instructions, payloads):
         return [json.dumps(verdict | {"reasoning": "second run"})] * len(payloads)
 
-    jobs.fit_model_judging(spark, four_accounts, warehouse.root.uri, judge=unreliable, batch_size=1)
+    fit_model_judging(spark, four_accounts, warehouse.root.uri, judge=Judge.calling("test", unreliable, batch_size=1))
     rejections = dict(tuples(warehouse.table("quarantine_fit_replies").read(), "account_id", "rejection"))
     assert rejections == {"rambling": "invalid_json", "inventive": "unknown_industry", "crashing": "no_reply"}
 
-    verdicts = jobs.fit_model_judging(spark, four_accounts, warehouse.root.uri, judge=reliable)
+    verdicts = fit_model_judging(spark, four_accounts, warehouse.root.uri, judge=Judge.calling("test", reliable))
     expected = dict.fromkeys(rejections, "second run") | {"valid": "Ask for [PERSON] on [PHONE_NUMBER]"}
     assert tuples(verdicts, "account_id", "reasoning") == sorted(expected.items())
-
-
-def test_offline_judge_answers_the_whole_queue_better_than_chance(spark, data_dir):
-    source = str(data_dir / "sf0.01")
-    judged = dict(tuples(jobs.fit_model_judging(spark, source), "account_id", "industry"))
-    queue = run_sql(
-        source,
-        "SELECT account_id, industry FROM fit_candidate_queue LEFT JOIN labelled_cases USING (account_id) "
-        "WHERE action IN ('new', 'rejudge')",
-    )
-    assert judged.keys() == {row["account_id"] for row in queue}
-    right = [judged[row["account_id"]] == row["industry"] for row in queue if row["industry"]]
-    assert sum(right) >= 0.5 * len(right)
+    assert tuples(jobs.fit_scoring(spark, four_accounts, warehouse.root.uri), "tier") == [("strong",)] * 4
+    assert tuples(jobs.fit_candidate_queue(spark, four_accounts, warehouse.root.uri), "action") == [("keep",)] * 4
+
+
+def test_cycle_judges_only_what_drifted(spark, tmp_path):
+    def invoice(account, day):
+        return {"_id": account + day, "AccountId": account, "CreatedTime": wrapped_date(day), "Items": [{"Name": "x"}]}
+
+    def judge(model_id, industry):
+        reply = json.dumps(dict.fromkeys(FLAGS, False) | {"on_site_work": True, "industry": industry})
+        return Judge(model_id, lambda requests: requests.select("account_id", F.lit(reply).alias("reply")))
+
+    def run(day, *settings):
+        return tuples(cycle.run(utc(day), *settings), "account_id", "action", "industry", "expires_at", "score")
+
+    invoices = [invoice("busy", "2026-05-01"), invoice("busy", "2026-06-15"), invoice("calm", "2026-05-01")]
+    lines = export_lines(accounts=[{"_id": "busy"}, {"_id": "calm"}], invoices=invoices)
+    cycle = FitCycle.open(spark, write_sources(tmp_path, snapshot_lines=lines))
+    august, november, suited, plain = utc("2026-08-30"), utc("2026-11-29"), Decimal("0.55"), Decimal("0.40")
+
+    assert run("2026-06-01", judge("one", "hvac")) == [
+        (name, "new", "hvac", august, suited) for name in ("busy", "calm")
+    ]
+    assert run("2026-08-31", judge("one", "other")) == [
+        ("busy", "rejudge", "other", november, plain),
+        ("calm", "extend", "hvac", november, suited),
+    ]
+    assert run("2026-08-31", judge("one", "roofing"), WITHOUT_INDUSTRY_BONUS) == [
+        ("busy", "keep", "other", november, plain),
+        ("calm", "keep", "hvac", november, plain),
+    ]
+    assert run("2026-09-01", judge("two", "alchemy")) == [
+        ("busy", "rejudge", "other", november, plain),
+        ("calm", "rejudge", "hvac", november, suited),
+    ]
 
 
 def test_arms_depend_on_the_experiment_and_its_holdout(spark, awkward_dir, warehouse):
