@@ -5,13 +5,24 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from pkgutil import resolve_name
 from typing import get_args, get_origin
 
 from tallyhouse import jobs
 from tallyhouse.clock import utc
+from tallyhouse.plans.daily.retention import retention_sweep
+from tallyhouse.plans.fit.cycle import fit_refresh
+from tallyhouse.plans.fit.judging import Judge, fit_model_judging
+from tallyhouse.plans.metrics.refresh import metrics_refresh
+from tallyhouse.plans.privacy.notes import Redactor
+from tallyhouse.plans.quality.delimited import file_check
 from tallyhouse.session import build_session
 from tallyhouse.sources.scratch import release_scratch
 
+# Besides the jobs that run on the raw tables alone: those that need a judge, a kept warehouse or a file.
+_OPERATIONS = fit_model_judging, fit_refresh, metrics_refresh, retention_sweep, file_check
+COMMANDS = {name: getattr(jobs, name) for name in jobs.__all__} | {job.__name__: job for job in _OPERATIONS}
+
 _PARSERS = {str: str, str | None: str, int: int, int | None: int, datetime: utc, date: date.fromisoformat}
 
 
@@ -21,6 +32,8 @@ def _add_options(parser: argparse.ArgumentParser, job: Callable) -> None:
         flag, kind, default = f"--{name.replace('_', '-')}", parameter.annotation, parameter.default
         if kind is bool:
             parser.add_argument(flag, action=argparse.BooleanOptionalAction, default=default)
+        elif kind in (Judge, Redactor | None):
+            parser.add_argument(flag, type=resolve_name, required=kind is Judge, metavar="MODULE:NAME")
         elif get_origin(kind) is Sequence:
             parser.add_argument(flag, type=_PARSERS[get_args(kind)[0]], nargs="*", default=default)
         elif kind in _PARSERS:
@@ -31,11 +44,10 @@ def build_parser() -> argparse.ArgumentParser:
     """One sub-command per job, described by its docstring."""
     parser = argparse.ArgumentParser(prog="tallyhouse", description="Run one warehouse job.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name in jobs.__all__:
-        job = getattr(jobs, name)
+    for name, job in sorted(COMMANDS.items()):
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
-        command.add_argument("source_dir", help="the folder that holds the raw tables")
+        command.add_argument(list(inspect.signature(job).parameters)[1], help="where the job reads from")
         command.add_argument("--output", help="a new folder for the result as Parquet; without it a sample is shown")
         _add_options(command, job)
     return parser
@@ -49,7 +61,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
     spark = build_session(f"tallyhouse {name}")
     try:
-        result = getattr(jobs, name)(spark, **options)
+        result = COMMANDS[name](spark, **options)
         if output:
             result.write.parquet(output)
         else:

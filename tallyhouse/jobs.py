@@ -1,7 +1,9 @@
-"""Every job, by name. Each takes ``(spark, source_dir, ...)`` and returns a DataFrame."""
+"""Every job that runs on the raw tables alone. Each takes ``(spark, source_dir, ...)`` and returns a DataFrame."""
 
 from tallyhouse.plans.accounts.activity import account_activity_monitor
+from tallyhouse.plans.accounts.profiles import account_profile_dim
 from tallyhouse.plans.accounts.recommendations import similar_account_recommendations
+from tallyhouse.plans.accounts.segments import account_segment_report
 from tallyhouse.plans.accounts.signals import activation_milestones, churn_expansion_features, pain_signals
 from tallyhouse.plans.ads.creatives import ad_link_audit, ad_status_changes, ad_status_periods
 from tallyhouse.plans.ads.ingest import ad_insights_ingest, ad_status_ingest
@@ -16,6 +18,7 @@ from tallyhouse.plans.documents.loads import (
     load_estimates,
     load_invoices,
     load_master_users,
+    load_saved_items,
 )
 from tallyhouse.plans.evaluation.classifiers import (
     classifier_flag_eval,
@@ -31,7 +34,6 @@ from tallyhouse.plans.experiments.readout import experiment_readout
 from tallyhouse.plans.field_work.billing import agreement_period_billing
 from tallyhouse.plans.field_work.jobs import job_bucket_stats
 from tallyhouse.plans.field_work.visits import agreement_visit_generation
-from tallyhouse.plans.fit.judging import fit_model_judging
 from tallyhouse.plans.fit.queue import fit_candidate_queue
 from tallyhouse.plans.fit.recurring import recurring_offer_cohort, recurring_pattern_funnel
 from tallyhouse.plans.fit.scoring import fit_offer_view, fit_rule_impact, fit_scoring
@@ -41,7 +43,9 @@ from tallyhouse.plans.identity.devices import shared_device_clusters
 from tallyhouse.plans.identity.dimensions import account_identity_dim, events_resolved, platform_user_dim
 from tallyhouse.plans.identity.link_history import platform_link_periods
 from tallyhouse.plans.invoices.change_feed import invoice_change_feed
+from tallyhouse.plans.invoices.estimates import estimate_headline_stats, estimate_status_balances
 from tallyhouse.plans.invoices.mirror import invoice_mirror_merge
+from tallyhouse.plans.invoices.notices import overdue_invoice_notices
 from tallyhouse.plans.invoices.reports import (
     headline_stats,
     invoice_balances,
@@ -77,8 +81,9 @@ from tallyhouse.plans.pricing.lines import price_coverage_funnel, price_line_ite
 from tallyhouse.plans.pricing.model import price_model_training
 from tallyhouse.plans.pricing.neighbours import nearest_vector_join, price_neighbour_fallback
 from tallyhouse.plans.pricing.release import price_model_release
+from tallyhouse.plans.pricing.suggestions import saved_item_price_suggestions
 from tallyhouse.plans.pricing.vocabulary import price_name_vocabulary
-from tallyhouse.plans.privacy.entities import note_entity_redaction
+from tallyhouse.plans.privacy.entities import note_entity_redaction, note_redaction_audit
 from tallyhouse.plans.privacy.notes import redacted_top_notes
 from tallyhouse.plans.subscriptions.catalogue import sku_catalogue, sku_catalogue_audit, sku_catalogue_merge
 from tallyhouse.plans.subscriptions.mart import account_subscriptions_rebuild
@@ -124,6 +129,8 @@ __all__ = [
     "account_current_plan",
     "account_identity_dim",
     "account_metrics_rebuild",
+    "account_profile_dim",
+    "account_segment_report",
     "account_subscriptions_rebuild",
     "activation_milestones",
     "ad_acquisition_cost",
@@ -146,6 +153,8 @@ __all__ = [
     "dormant_payers",
     "error_fingerprints",
     "error_neighbourhood",
+    "estimate_headline_stats",
+    "estimate_status_balances",
     "event_paths",
     "events_resolved",
     "experiment_cohort_assignment",
@@ -154,7 +163,6 @@ __all__ = [
     "first_link_accounts",
     "first_send_flag_audit",
     "fit_candidate_queue",
-    "fit_model_judging",
     "fit_offer_view",
     "fit_rule_impact",
     "fit_scoring",
@@ -179,12 +187,15 @@ __all__ = [
     "load_estimates",
     "load_invoices",
     "load_master_users",
+    "load_saved_items",
     "master_owned_accounts",
     "master_platform_links",
     "metrics_parity_gate",
     "monthly_active_senders",
     "nearest_vector_join",
     "note_entity_redaction",
+    "note_redaction_audit",
+    "overdue_invoice_notices",
     "paid_stats_by_year",
     "paid_totals_rollup",
     "pain_signals",
@@ -216,6 +227,7 @@ __all__ = [
     "recurring_revenue",
     "redacted_top_notes",
     "review_quota_sample",
+    "saved_item_price_suggestions",
     "send_channel_report",
     "sent_invoices_per_person",
     "sent_method_by_month",

@@ -24,26 +24,27 @@ def daily_rebuild(
 ) -> DataFrame:
     """Rebuild typed tables, metrics, identities, subscriptions and scores in order, and count each job's rows.
 
-    The first wave parses the export into typed tables; the second reads those. Jobs of one wave run side by side.
+    The first wave parses each collection of the export once, the second reads those typed tables, and the third
+    reads the subscription mart. Jobs of one wave run side by side.
     """
     place = (spark, source_dir, Warehouse(spark, warehouse_dir).root.uri)
     loading = [
         partial(account_metrics_rebuild, *place, as_of),
         partial(load_account_identifiers, *place),
         partial(load_master_users, *place),
-        partial(invoice_line_items, *place),
     ]
     deriving = [
+        partial(invoice_line_items, *place),
         partial(master_platform_links, *place),
         partial(master_owned_accounts, *place),
         partial(account_identity_dim, *place),
         partial(platform_user_dim, *place),
         partial(account_subscriptions_rebuild, *place, as_of),
-        partial(account_current_plan, *place, as_of),
         partial(fit_scoring, *place, as_of),
     ]
-    tables = concurrently(spark, *loading) + concurrently(spark, *deriving)
+    choosing = [partial(account_current_plan, *place, as_of)]
+    tables = [table for wave in (loading, deriving, choosing) for table in concurrently(spark, *wave)]
     return union_all(
         table.agg(F.lit(job.func.__name__).alias("job"), F.count("*").alias("row_count"))
-        for job, table in zip(loading + deriving, tables, strict=True)
+        for job, table in zip(loading + deriving + choosing, tables, strict=True)
     )

@@ -8,6 +8,7 @@ WITH days AS (
     WHERE CASE freq
         WHEN 'daily' THEN (local_date - start_date) % step = 0
         WHEN 'weekly' THEN list_contains(weekdays, isodow(local_date)::INT)
+            AND len([one FOR one IN weekdays IF one BETWEEN 1 AND 7]) = len(weekdays)
             AND (local_date - date_trunc('week', start_date)::DATE) // 7 % step = 0
         WHEN 'monthly' THEN day(local_date) = month_day AND date_diff('month', start_date, local_date) % step = 0 END
 )

@@ -18,7 +18,8 @@ _MINUTES_PER_DAY = 24 * 60
 def _occurs_on(day: Column) -> Column:
     """Whether an agreement's rule picks the day. A day of the month that a month lacks never comes."""
     start, frequency = F.col("start_date"), F.col("freq")
-    on_weekday = F.array_contains("weekdays", F.weekday(day) + 1)
+    # One weekday that is missing or out of range voids the rule.
+    on_weekday = F.array_contains("weekdays", F.weekday(day) + 1) & F.forall("weekdays", lambda one: one.between(1, 7))
     on_month_day = F.dayofmonth(day) == F.col("month_day")
     periods_since_start = (
         F.when(frequency == "daily", F.datediff(day, start))

@@ -23,11 +23,13 @@ class Identities:
     identifiers: DataFrame
     masters: DataFrame
     live_accounts: DataFrame
+    export: Export
 
     @classmethod
     def of(cls, export: Export) -> "Identities":
-        identifiers, masters = stage_all(export.identifiers().select("account_id", "user_id"), export.masters())
-        return cls(identifiers, masters, export.accounts().select("account_id"))
+        parts = export.identifiers().select("account_id", "user_id"), export.masters()
+        are_loaded = all(export.stored(name) is not None for name in ("src_account_identifiers", "src_master_users"))
+        return cls(*(parts if are_loaded else stage_all(*parts)), export.accounts().select("account_id"), export)
 
     def known_accounts(self) -> DataFrame:
         """Every account that is live or still has identifiers, with its person."""

@@ -6,25 +6,20 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.clock import utc
+from tallyhouse.clock import from_micros, utc
 from tallyhouse.functions.logic import is_true
 from tallyhouse.functions.times import month_label
-from tallyhouse.operators.merge import pending_pulls, upsert
+from tallyhouse.operators.merge import high_watermark, pending_pulls, upsert
+from tallyhouse.plans.invoices.current import final_versions
 from tallyhouse.sources.raw import read_raw
-from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.sources.warehouse import Table, Warehouse
 
+MIRROR = "mirror_invoices"
 CUTOFFS = (utc("2026-06-01"), utc("2026-06-24"))
 
 
-def invoice_mirror_merge(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, cutoffs: Sequence[datetime] = CUTOFFS
-) -> DataFrame:
-    """Merge the changes up to each cutoff, and then the rest, into the mirror of invoices.
-
-    Each delta is exported into month folders and merged from there, the highest version winning. Deleted
-    invoices stay, flagged, and an invoice whose date was edited moves to its new month.
-    """
-    versions = read_raw(spark, source_dir, "invoice_versions").select(
+def _mirrored_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return read_raw(spark, source_dir, "invoice_versions").select(
         "invoice_id",
         "version_no",
         "account_id",
@@ -35,9 +30,29 @@ def invoice_mirror_merge(
         "total_amount",
         is_true(F.col("is_deleted")).alias("is_deleted"),
     )
-    warehouse = Warehouse(spark, warehouse_dir)
-    mirror = warehouse.table("mirror_invoices", partition_by="partition_month", cluster_by=["account_id"])
-    mirror.create_if_absent(versions.schema)
+
+
+def _mirror(warehouse: Warehouse) -> Table:
+    return warehouse.table(MIRROR, partition_by="partition_month", cluster_by=["account_id"])
+
+
+def rebuild_mirror(spark: SparkSession, source_dir: str, warehouse_dir: str) -> None:
+    """Replace the mirror in one commit with what merging all changes would give. Later merges go on from there."""
+    versions = _mirrored_versions(spark, source_dir)
+    newest = high_watermark(versions, "modified_time") or from_micros(0)
+    _mirror(Warehouse(spark, warehouse_dir)).replace(final_versions(versions), {"watermark": newest.isoformat()})
+
+
+def invoice_mirror_merge(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, cutoffs: Sequence[datetime] = CUTOFFS
+) -> DataFrame:
+    """Merge the changes up to each cutoff, and then the rest, into the mirror of invoices.
+
+    Each delta is exported into month folders and merged from there, the highest version winning. Deleted
+    invoices stay, flagged, and an invoice whose date was edited moves to its new month.
+    """
+    versions, warehouse = _mirrored_versions(spark, source_dir), Warehouse(spark, warehouse_dir)
+    mirror = _mirror(warehouse).create_if_absent(versions.schema)
     landing = warehouse.table("mirror_invoices_delta", partition_by="partition_month")
     for delta, state in pending_pulls(versions, "modified_time", cutoffs, mirror):
         upsert(mirror, landing.replace(delta), ["invoice_id"], "version_no", state)

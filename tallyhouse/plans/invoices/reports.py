@@ -145,31 +145,36 @@ def paid_stats_by_year(spark: SparkSession, source_dir: str, warehouse_dir: str
     )
 
 
-def headline_stats(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, as_of: datetime = AS_OF, days: int = 90
-) -> DataFrame:
-    """Give every account its recent invoices, amount billed, clients and main currency.
-
-    The amount adds up raw numbers across currencies; the main currency says how to read it.
-    """
+def headline(accounts: DataFrame, documents: DataFrame, start: datetime, end: datetime) -> DataFrame:
+    """For every account, its ``documents`` created in a period, their ``amount``, clients and main currency."""
     # One pass gives a row per currency, which carries the sums, and a row per client, which is only counted.
     cuts = [["account_id", "currency_code"], ["account_id", "client_id"]]
     is_currency_row = F.grouping("currency_code") == 0
     figures = (
-        live_invoices(spark, source_dir)
-        .where(within("created_time", as_of - timedelta(days=days), as_of))
+        documents.where(within("created_time", start, end))
         .groupingSets(cuts, "account_id", "currency_code", "client_id")
-        .agg(F.when(is_currency_row, F.count("*")).alias("invoices"), F.sum("total_amount").alias("billed"))
+        .agg(F.when(is_currency_row, F.count("*")).alias("documents"), F.sum("total_amount").alias("amount"))
         .groupBy("account_id")
         .agg(
-            F.sum("invoices").alias("invoices"),
-            total("billed", F.isnotnull("invoices")).alias("total_billed"),
+            F.sum("documents").alias("documents"),
+            total("amount", F.isnotnull("documents")).alias("amount"),
             F.count_if(F.col("client_id") != "").alias("client_count"),
-            earliest("currency_code", -F.col("invoices")).alias("currency_code"),
+            earliest("currency_code", -F.col("documents")).alias("currency_code"),
         )
     )
-    accounts = Export.open(spark, source_dir, warehouse_dir).accounts().select("account_id")
-    return accounts.join(figures, "account_id", "left").fillna(0)
+    return accounts.select("account_id").join(figures, "account_id", "left").fillna(0)
+
+
+def headline_stats(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, as_of: datetime = AS_OF, days: int = 90
+) -> DataFrame:
+    """Give every account its recent invoices, amount billed, clients and main currency.
+
+    The amount adds up raw numbers across currencies; the main currency says how to read it.
+    """
+    accounts = Export.open(spark, source_dir, warehouse_dir).accounts()
+    figures = headline(accounts, live_invoices(spark, source_dir), as_of - timedelta(days=days), as_of)
+    return figures.withColumnsRenamed({"documents": "invoices", "amount": "total_billed"})
 
 
 def _sending_by_account(

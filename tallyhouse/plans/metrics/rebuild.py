@@ -14,6 +14,8 @@ from tallyhouse.sources.scratch import concurrently, stage
 
 log = logging.getLogger(__name__)
 
+METRICS = "mart_account_metrics"
+
 
 def staged_invoices(export: Export) -> DataFrame:
     """The export's invoices, parsed once, with the columns that metrics read."""
@@ -24,8 +26,11 @@ def staged_invoices(export: Export) -> DataFrame:
 def metrics_of_export(export: Export, as_of: datetime, invoices: DataFrame | None = None) -> DataFrame:
     """Account metrics for jobs that only read them. Parts whose columns go unused are never computed.
 
-    The export's invoices are staged, unless the caller passes its own ``invoices``.
+    The stored mart is read if it was built from this export for this instant. Otherwise the export's invoices
+    are staged, unless the caller passes its own ``invoices``.
     """
+    if (stored := export.stored(METRICS, as_of=as_of.isoformat())) is not None:
+        return stored
     invoices = staged_invoices(export) if invoices is None else invoices
     measures = invoice_measures(invoices, mark_converted(export.estimates(), invoices), as_of, how="left")
     return account_metrics(export.accounts(), measures, export.clients(), invoices, as_of)
@@ -51,9 +56,9 @@ def account_metrics_rebuild(
     its export and instant already recorded does nothing.
     """
     export = Export.open(spark, source_dir, warehouse_dir)
-    target = export.warehouse.table("mart_account_metrics", cluster_by=["account_id"])
+    target = export.warehouse.table(METRICS, cluster_by=["account_id"])
     state = {"snapshot_id": export.snapshot_id, "as_of": as_of.isoformat()}
-    if target.exists and (export.snapshot_id is None or target.state == state):
+    if target.exists and (export.snapshot_id is None or target.state.items() >= state.items()):
         log.info("account metrics are up to date with export %s", target.state["snapshot_id"])
         return target.read()
 

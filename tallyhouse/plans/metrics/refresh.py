@@ -4,16 +4,21 @@ import hashlib
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.clock import AS_OF
 from tallyhouse.functions.logic import differs
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.merge import upsert
+from tallyhouse.plans.documents.export import Export
+from tallyhouse.plans.invoices.current import live_invoices
 from tallyhouse.plans.metrics import measures
 from tallyhouse.sources.scratch import stage
 from tallyhouse.sources.warehouse import Table
 
+METRICS_STORE = "account_metrics_store"
+
 
 @dataclass(frozen=True)
 class MetricDefinitions:
@@ -84,3 +89,16 @@ def refresh_metrics(
     )
     upsert(store, refreshed.drop("reason", "old_expires_at"), ["account_id"])
     return refreshed
+
+
+def metrics_refresh(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    as_of: datetime = AS_OF,
+    batch_size: int = 500,
+) -> DataFrame:
+    """Run the hourly tick: recompute the longest-expired stored metrics, and add newly active accounts."""
+    export = Export.open(spark, source_dir, warehouse_dir)
+    store, invoices = export.warehouse.table(METRICS_STORE), live_invoices(spark, source_dir)
+    return refresh_metrics(store, export.customer_accounts(), invoices, as_of, batch_size)

@@ -86,6 +86,9 @@ class PriceModel:
     def metrics(self) -> dict:
         return (self.folder / _MARKER).read_json()
 
+    def vocabulary(self) -> DataFrame:
+        return self._table("vocabulary").read()
+
     def _table(self, name: str) -> Table:
         return Table(self.folder / name)
 
@@ -118,7 +121,7 @@ class PriceModel:
         return estimated.select(*rows.columns, *(F.exp(bound).alias(name) for name, bound in bounds.items()))
 
     def _with_name_level(self, rows: DataFrame) -> DataFrame:
-        phrases, vocabulary = self._table("phrases").read(), self._table("vocabulary").read()
+        phrases, vocabulary = self._table("phrases").read(), self.vocabulary()
         spread, votes = (F.col("high") - F.col("low")) ** 2, F.col("votes")
         overall = phrases.where(F.col("phrase") == _ANY_NAME).select(spread).first()
         # One vote at the overall spread keeps a phrase that was seen once from looking certain.

@@ -1,8 +1,9 @@
 """Checking tab-separated files for the faults that make spreadsheet tools and loaders misread them."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.session import prepare
 from tallyhouse.sources.warehouse import Warehouse
 
 WRONG_WIDTH, UNESCAPED_QUOTE, BARE_QUOTE = "wrong_width", "unescaped_quote", "bare_quote"
@@ -54,3 +55,8 @@ def check_tab_separated(path: str, warehouse: Warehouse) -> DataFrame:
         found(BARE_QUOTE).alias("bare_quotes"),
         F.count_if(F.array_size("faults") == 0).alias("clean_lines"),
     )
+
+
+def file_check(spark: SparkSession, path: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Check a tab-separated file, or a folder of its parts, for wrong column counts and quoting faults."""
+    return check_tab_separated(path, Warehouse(prepare(spark), warehouse_dir))

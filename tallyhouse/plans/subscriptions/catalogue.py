@@ -153,7 +153,7 @@ def sku_catalogue_merge(
 
 
 def sku_catalogue_audit(spark: SparkSession, source_dir: str) -> DataFrame:
-    """List what is wrong with the catalogue's entry for each product sold, with the sales that this affects."""
+    """List all that is wrong with the catalogue's entry for each product sold, with the sales that this affects."""
     events, product = billing_events(spark, source_dir), ["app_name", "product_id"]
     sold = sales(events).groupBy(*product).agg(F.count("*").alias("sales"))
     length = F.col("sub_length").try_cast("int")
@@ -165,4 +165,5 @@ def sku_catalogue_audit(spark: SparkSession, source_dir: str) -> DataFrame:
         "sold_in_several_apps": F.count("*").over(Window.partitionBy("product_id")) > 1,
     }
     entries = sold.join(catalogue(events), product, "left")
-    return entries.select(*product, first_label(findings).alias("finding"), "sales").where(F.isnotnull("finding"))
+    found = F.array_compact(F.array(*(F.when(holds, finding) for finding, holds in findings.items())))
+    return entries.withColumn("found", found).select(*product, F.explode("found").alias("finding"), "sales")

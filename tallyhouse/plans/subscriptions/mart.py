@@ -17,9 +17,11 @@ from tallyhouse.plans.identity.dimensions import Identities
 from tallyhouse.plans.subscriptions.catalogue import catalogue
 from tallyhouse.plans.subscriptions.events import billing_events
 from tallyhouse.plans.subscriptions.states import SUBSCRIPTION_KEY, lifecycle_events, states_at
+from tallyhouse.sources.raw import source_state
 from tallyhouse.sources.scratch import concurrently
 from tallyhouse.sources.warehouse import Warehouse
 
+SUBSCRIPTIONS = "mart_account_subscriptions"
 MART_COLUMNS = [
     *SUBSCRIPTION_KEY,
     "account_id",
@@ -89,8 +91,22 @@ def resolve_subscribers(subscriptions: DataFrame, directory: DataFrame) -> DataF
     return typed.withColumn("tier_priority", tier_priority("product_type"))
 
 
+def billing_origin(spark: SparkSession, source_dir: str, as_of: datetime) -> dict[str, str]:
+    """What a table derived from the billing events depends on, besides the export."""
+    return {"as_of": as_of.isoformat(), "billing_events": source_state(spark, source_dir, "billing_events")}
+
+
+def stored_if_current(name: str, source_dir: str, export: Export, as_of: datetime) -> DataFrame | None:
+    """A table's rows if they were built from this export and these billing events for this instant, else None."""
+    if not export.warehouse.table(name).exists:
+        return None
+    return export.stored(name, **billing_origin(export.warehouse.spark, source_dir, as_of))
+
+
 def resolved_subscriptions(spark: SparkSession, source_dir: str, as_of: datetime, identities: Identities) -> DataFrame:
-    """The subscription mart with all underlying facts, for jobs that only read it."""
+    """The subscription mart with all underlying facts, for jobs that only read it: as stored, or folded anew."""
+    if (stored := stored_if_current(SUBSCRIPTIONS, source_dir, identities.export, as_of)) is not None:
+        return stored
     states = states_at(billing_events(spark, source_dir), as_of)
     return resolve_subscribers(states, subscriber_directory(identities))
 
@@ -100,14 +116,15 @@ def account_subscriptions_rebuild(
 ) -> DataFrame:
     """Rebuild the catalogue and then the subscription mart, and report the share that each route resolved."""
     events, warehouse = billing_events(spark, source_dir), Warehouse(spark, warehouse_dir)
+    origin = billing_origin(spark, source_dir, as_of)
     products, identities = concurrently(
         spark,
         lambda: warehouse.table("mart_sku_catalogue").replace(catalogue(lifecycle_events(events, as_of))),
         lambda: Identities.of(Export.open(spark, source_dir, warehouse_dir)),
     )
     mart = resolve_subscribers(states_at(events, as_of, products), subscriber_directory(identities))
-    table = warehouse.table("mart_account_subscriptions", cluster_by=["account_id"])
-    stored = table.replace(mart.select(*MART_COLUMNS), {"as_of": as_of.isoformat()})
+    table = warehouse.table(SUBSCRIPTIONS, cluster_by=["account_id"])
+    stored = table.replace(mart, {"snapshot_id": identities.export.snapshot_id} | origin).select(*MART_COLUMNS)
     shares = [
         share_where(F.col(column).eqNullSafe(route)).alias(f"{column}_{route}")
         for column, routes in _ROUTES.items()

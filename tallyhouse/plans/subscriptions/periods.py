@@ -114,7 +114,8 @@ def subscription_periods(
     table = SUBSCRIPTION_HISTORY.table(Warehouse(spark, warehouse_dir))
     eve = last_day - timedelta(days=1)
     if "day" not in table.state and first_day <= eve:
-        table.replace(backfill_periods(events, directory, first_day, eve), {"day": eve.isoformat()})
+        covered = {"first_day": first_day.isoformat(), "day": eve.isoformat()}
+        table.replace(backfill_periods(events, directory, first_day, eve), covered)
 
     applied = min(date.fromisoformat(table.state.get("day", eve.isoformat())), eve)
     for offset in range((last_day - applied).days):
@@ -162,9 +163,20 @@ def subscribers_on_day(
     first_day: date = FIRST_DAY,
     last_day: date = LAST_DAY,
 ) -> DataFrame:
-    """Look up in the history who was subscribed to what on a past day, and until when that stayed so."""
-    directory = subscriber_directory(Identities.of(Export.open(spark, source_dir, warehouse_dir)))
-    periods = backfill_periods(billing_events(spark, source_dir), directory, first_day, last_day)
+    """Look up in the history who was subscribed to what on any day, and until when that stayed so.
+
+    The stored history answers if it covers the day. Otherwise one is derived from ``first_day`` through
+    ``last_day``, widened to include the day.
+    """
+    export = Export.open(spark, source_dir, warehouse_dir)
+    history = SUBSCRIPTION_HISTORY.table(export.warehouse)
+    if "first_day" in history.state and history.state["first_day"] <= day.isoformat() <= history.state["day"]:
+        periods = history.read()
+    else:
+        directory = subscriber_directory(Identities.of(export))
+        periods = backfill_periods(
+            billing_events(spark, source_dir), directory, min(first_day, day), max(last_day, day)
+        )
     return periods.where(valid_on(day) & F.col("is_active")).select(
         "platform_user_id", *SUBSCRIPTION_KEY, "product_type", "status", "auto_renew", "valid_from", "valid_to"
     )

@@ -12,10 +12,11 @@ from tallyhouse.operators.picks import earliest, first_per_key
 from tallyhouse.plans.documents.export import Export
 from tallyhouse.plans.identity.bridges import account_roles, owned_accounts, platform_links
 from tallyhouse.plans.identity.dimensions import Identities
-from tallyhouse.plans.subscriptions.mart import resolved_subscriptions
+from tallyhouse.plans.subscriptions.mart import billing_origin, resolved_subscriptions, stored_if_current
 from tallyhouse.plans.subscriptions.states import SUBSCRIPTION_KEY
 from tallyhouse.sources.scratch import stage
 
+PLANS = "mart_account_current_plan"
 _PLAN_DETAILS = [
     "product_id",
     "product_type",
@@ -62,7 +63,9 @@ def account_plans(subscriptions: DataFrame, identities: Identities) -> DataFrame
 
 
 def current_plans(spark: SparkSession, source_dir: str, export: Export, as_of: datetime) -> DataFrame:
-    """Bridges, subscriptions and then ``account_plans``, for jobs that only read the plans."""
+    """The ``account_plans`` for jobs that only read them, from whichever stored marts are current."""
+    if (stored := stored_if_current(PLANS, source_dir, export, as_of)) is not None:
+        return stored
     identities = Identities.of(export)
     return account_plans(plan_candidates(resolved_subscriptions(spark, source_dir, as_of, identities)), identities)
 
@@ -71,9 +74,8 @@ def account_current_plan(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
     """Rebuild the table of each account's primary plan. One subscription may cover several accounts."""
-    export = Export.open(spark, source_dir, warehouse_dir)
-    plans = current_plans(spark, source_dir, export, as_of)
-    return export.store("mart_account_current_plan", plans)
+    export, origin = Export.open(spark, source_dir, warehouse_dir), billing_origin(spark, source_dir, as_of)
+    return export.store(PLANS, current_plans(spark, source_dir, export, as_of), **origin)
 
 
 def _primary_precedence() -> list[Column]:

@@ -9,13 +9,13 @@ from tallyhouse.clock import AS_OF
 from tallyhouse.functions.billing import UNIT_DAYS, duration_days
 from tallyhouse.functions.logic import first_label, is_true, share_where, sum_where
 from tallyhouse.functions.money import total
-from tallyhouse.functions.times import month_start, month_starts, within
-from tallyhouse.operators.joins import lookup
+from tallyhouse.functions.times import DAY, month_start, month_starts, within
+from tallyhouse.operators.joins import lookup, nearest_time
 from tallyhouse.operators.quantiles import exact_quantiles
 from tallyhouse.plans.documents.export import Export
 from tallyhouse.plans.identity.dimensions import EventResolver, Identities
 from tallyhouse.plans.subscriptions.catalogue import catalogue
-from tallyhouse.plans.subscriptions.events import PAID, billing_events, named
+from tallyhouse.plans.subscriptions.events import PAID, REFUNDED, billing_events, named
 from tallyhouse.plans.subscriptions.mart import resolved_subscriptions, subscriber_directory
 from tallyhouse.plans.subscriptions.primary import account_plans, plan_candidates
 from tallyhouse.plans.subscriptions.states import SUBSCRIPTION_KEY, states_at
@@ -120,17 +120,25 @@ def paying_base_by_plan(
 def subscriber_lifetime_value(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
-    """Total what each person has paid for subscriptions in all stores, and how many days that bought."""
+    """Total what each person has paid for subscriptions in all stores, and the days that bought, net of refunds.
+
+    A refund undoes its subscription's last payment up to that moment, however often it is reported.
+    """
+    events = billing_events(spark, source_dir).where(named(PAID, REFUNDED) & (F.col("event_time") < as_of))
+    details = ["event_name", "event_time", "user_price", "subscription_duration"]
+    events = stage(events.select(F.struct(*SUBSCRIPTION_KEY).alias("subscription"), *details).distinct())
+    payments, refunds = events.where(named(PAID)), events.where(named(REFUNDED))
+    undone = nearest_time(refunds, {"paid_at": payments}, ["subscription"], "event_time", "at_or_before", DAY)
+    undone = undone.select("subscription", F.col("paid_at").alias("event_time"), F.lit(True).alias("is_refunded"))
+    stands = F.isnull("is_refunded")
     by_subscriber = (
-        billing_events(spark, source_dir)
-        .where(named(PAID) & (F.col("event_time") < as_of))
-        .select(*SUBSCRIPTION_KEY, "event_time", "user_price", "subscription_duration")
-        .distinct()
-        .groupBy("subscriber_id")
+        payments.join(undone.distinct(), ["subscription", "event_time"], "left")
+        .groupBy("subscription.subscriber_id")
         .agg(
             F.count("*").alias("payments"),
-            F.sum(duration_days("subscription_duration")).alias("paid_days"),
-            total("user_price").alias("lifetime_value"),
+            sum_where(stands, duration_days("subscription_duration")).alias("paid_days"),
+            total("user_price", stands).alias("lifetime_value"),
+            total("user_price", ~stands).alias("refunded_value"),
             F.min("event_time").alias("first_paid_at"),
         )
     )
@@ -142,6 +150,7 @@ def subscriber_lifetime_value(
             F.sum("payments").alias("payments"),
             F.sum("paid_days").alias("paid_days"),
             total("lifetime_value").alias("lifetime_value"),
+            total("refunded_value").alias("refunded_value"),
             F.min("first_paid_at").alias("first_paid_at"),
         )
     )

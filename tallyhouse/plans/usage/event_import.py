@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 
 from tallyhouse.clock import AS_OF
 from tallyhouse.operators.merge import append_new
+from tallyhouse.operators.picks import first_per_key
 from tallyhouse.sources.event_exports import EventExports
 from tallyhouse.sources.raw import read_raw
-from tallyhouse.sources.scratch import scratch_folder
+from tallyhouse.sources.scratch import scratch_folder, stage
 from tallyhouse.sources.warehouse import Table, Warehouse
 
+EVENTS = "src_product_events"
 DAYS_KEPT = 90
 LAST_SETTLED_DAY = AS_OF.date()
 
@@ -40,11 +42,27 @@ def import_days(
     target.create_if_absent(events.schema)
     if due:
         advanced = watermarks | {project: days[-1].isoformat() for project, days in due.items()}
-        append_new(target, events.where(F.col("event_day") >= first_kept), ["insert_id"], {"watermarks": advanced})
+        recent = events.where(F.col("event_day") >= first_kept)
+        # Once there are stored days to look through, the rows are needed twice, and gzip JSON is dear to read.
+        append_new(target, stage(recent) if target.folders else recent, ["insert_id"], {"watermarks": advanced})
     target.expire(before=first_kept.isoformat())
     return any(len(days) > max_days for days in missing.values())
 
 
+def _event_table(warehouse: Warehouse) -> Table:
+    return warehouse.table(EVENTS, partition_by="event_day", cluster_by=["event_type", "user_id"])
+
+
+def rebuild_events(spark: SparkSession, source_dir: str, warehouse_dir: str, settled: date) -> None:
+    """Replace the event table in one commit with what a full import would give. Later imports go on from there."""
+    first_kept = settled - timedelta(days=DAYS_KEPT - 1)
+    events = read_raw(spark, source_dir, "product_events").withColumn("event_day", F.to_date("event_time"))
+    events = events.where(F.to_date("upload_time").between(first_kept, settled) & (F.col("event_day") >= first_kept))
+    watermarks = {project: settled.isoformat() for (project,) in events.select("source_project").distinct().collect()}
+    distinct = first_per_key(events, ["insert_id"], ["insert_id"])
+    _event_table(Warehouse(spark, warehouse_dir)).replace(distinct, {"watermarks": watermarks})
+
+
 def product_event_import(
     spark: SparkSession,
     source_dir: str,
@@ -56,8 +74,7 @@ def product_event_import(
     """Serve the events as daily exports, import them until caught up, and summarise each stored day."""
     exports = EventExports(scratch_folder(spark, "event-exports"))
     exports.write(read_raw(spark, source_dir, "product_events"))
-    warehouse = Warehouse(spark, warehouse_dir)
-    target = warehouse.table("src_product_events", partition_by="event_day", cluster_by=["event_type", "user_id"])
+    target = _event_table(Warehouse(spark, warehouse_dir))
     behind = True
     while behind:
         behind = import_days(exports, target, settled, max_days_per_run, event_types)
