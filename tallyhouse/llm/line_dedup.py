@@ -112,7 +112,7 @@ def _occurrences(documents: DataFrame, rule: LineRule) -> DataFrame:
 
 def _members(documents: DataFrame, occurrences: DataFrame, max_edits: int) -> DataFrame:
     """The first occurrences that have a candidate: a line, no longer than the other, with a segment in the other."""
-    distinct = first_per_key(occurrences, ["digest"], ["place"])
+    distinct = first_per_key(occurrences, ["digest"], ["place", "node"])
     segments, probes = (F.explode(keys).alias("key") for keys in (F.slice("keys", 1, max_edits + 1), "keys"))
     groups = stage(candidate_groups(distinct.select("node", segments), distinct.select("node", probes)))
 
@@ -211,7 +211,7 @@ def _rewritten(documents: DataFrame, rule: LineRule) -> DataFrame:
     removed = removed.agg(F.collect_set("exact").alias("exact_copies"), F.collect_set("near").alias("near_copies"))
     rows = with_findings(documents, stage(removed)).select(
         "row",
-        F.split(whole_text("row.text"), "\n").alias("lines"),
+        computed_once(F.split(whole_text("row.text"), "\n")).alias("lines"),
         *(F.sort_array(F.coalesce(name, F.array())).alias(name) for name in ("exact_copies", "near_copies")),
     )
     gone = F.concat("exact_copies", "near_copies")
