@@ -19,7 +19,7 @@ from tallyhouse.sources.scratch import stage
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents rejected by a classifier learned from the source's labels. Null and empty texts stay."""
+    """Drop the documents rejected by a classifier learned from the source's labels. Null counts as empty."""
     return drop_toxic(docs, toxicity_model(spark, sf_dir))
 
 
