@@ -103,11 +103,13 @@ def follow_subscriptions(
 def stream_subscription_state(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
-    """Stream the billing events before ``as_of``, move the clock on to it, and return every subscription."""
-    billing, warehouse = read_raw(spark, source_dir, "billing_events"), Warehouse(spark, warehouse_dir)
+    """Stream the billing events before ``as_of``, move the clock on to it, and return every subscription.
+
+    A later run with a later ``as_of`` streams the events in between. An earlier one does not turn the clock back.
+    """
+    billing = read_raw(spark, source_dir, "billing_events").where(F.col("event_time") < as_of)
+    warehouse = Warehouse(spark, warehouse_dir)
     replay = Replay(billing, F.coalesce("server_time", "event_time"), warehouse, SUBSCRIPTIONS)
-    if (first := replay.pinned("as_of", as_of.isoformat())) != as_of.isoformat():
-        raise ValueError(f"events from {first} on have been skipped for good; replay into a new warehouse")
     replay.run(lambda: follow_subscriptions(replay.stream(), warehouse, until=as_of))
     store = SubscriptionStore(warehouse)
     store.apply(_facts(billing, as_of).limit(0), as_of)

@@ -39,13 +39,6 @@ class Replay:
         """A new file stream over the inbox."""
         return self.folder.spark.readStream.schema(self.rows.schema).parquet(self._inbox)
 
-    def pinned[T](self, setting: str, value: T) -> T:
-        """The value that the first replay gave a setting. The job's state was built under it, so it cannot change."""
-        record = self.folder / f"{setting}.json"
-        if not record.exists():
-            record.write_json(value)
-        return record.read_json()
-
     def run(self, writer: Callable[[], DataStreamWriter]) -> None:
         """Deliver everything outstanding to the job that ``writer`` builds on ``stream()``, and wait for it."""
         journal = Journal(self.folder / "_journal")

@@ -18,7 +18,7 @@ def test_parameters_become_typed_options():
 
 def test_help_describes_every_job():
     listing = cli.build_parser().format_help()
-    assert all(name in listing for name in jobs.__all__)
+    assert all(name in listing for name in [*jobs.__all__, "fit_refresh", "metrics_refresh", "retention_sweep"])
 
 
 def test_job_runs_and_its_result_is_written(spark, awkward_dir, warehouse, tmp_path):
@@ -26,3 +26,16 @@ def test_job_runs_and_its_result_is_written(spark, awkward_dir, warehouse, tmp_p
     cli.main(["load_accounts", awkward_dir, "--warehouse-dir", warehouse.root.uri, "--output", output])
     assert_matches_sql(spark.read.parquet(output), "load_accounts", awkward_dir)
     assert warehouse.table("src_accounts").exists
+
+
+def test_judging_needs_a_judge():
+    with pytest.raises(SystemExit):
+        cli.build_parser().parse_args(["fit_model_judging", "in"])
+
+
+def test_file_check_and_hourly_refresh_run_from_the_command_line(spark, awkward_dir, warehouse, tmp_path):
+    (tmp_path / "short.tsv").write_text("a\tb\n1\n")
+    cli.main(["file_check", str(tmp_path / "short.tsv"), "--warehouse-dir", warehouse.root.uri])
+    assert warehouse.last_report("delimited_file_check")["faults"] == 1
+    cli.main(["metrics_refresh", awkward_dir, "--warehouse-dir", warehouse.root.uri])
+    assert warehouse.table("account_metrics_store").read().count() > 0

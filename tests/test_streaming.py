@@ -207,3 +207,10 @@ def test_replay_takes_rows_that_claim_to_have_arrived_before_its_last_run(spark,
     grown = write_sources(tmp_path / "b", product_events=[first, backdated])
     counters = jobs.stream_event_intake(spark, grown, warehouse.root.uri)
     assert tuples(counters, "events", "first_event_time") == [(2, at(hours=1))]
+
+
+def test_subscription_replay_goes_on_to_a_later_instant(spark, tmp_path, warehouse):
+    source = write_sources(tmp_path, billing_events=[paid("a", "2020-03-02"), paid("b", "2020-03-10")])
+    for day, statuses in {"2020-03-09": ["active"], "2020-03-11": ["expired", "active"]}.items():
+        result = jobs.stream_subscription_state(spark, source, warehouse.root.uri, utc(day))
+        assert [status for _, status in tuples(result, "subscriber_id", "status")] == statuses

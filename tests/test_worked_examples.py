@@ -547,6 +547,17 @@ def price_dispersion_audit(run):
     assert tuples(result) == [("name", 1, 59, 1.0, 3.0), ("name_state", 1, 30, 0.0, 0.0)]
 
 
+@example
+def agreement_visit_generation(run):
+    def job(weekdays):
+        rule = {"status": "active", "freq": "weekly", "step": 2, "weekdays": weekdays, "local_minute": 0}
+        header = {"job_id": str(weekdays), "account_id": "a", "status": "scheduled", "created_time": utc("2026-01-01")}
+        return header | {"agreement": rule | {"start_date": date(2026, 9, 15)}}
+
+    visits = tuples(run(service_jobs=[job([1, 4]), job([1, 9]), job([1, None])]), "job_id", "local_date")
+    assert visits == [("[1, 4]", day) for day in (date(2026, 9, 17), date(2026, 9, 28), date(2026, 10, 1))]
+
+
 @pytest.mark.parametrize("job", EXAMPLES)
 def test_worked_example(spark, tmp_path, side_by_side, job):
     def check(job):
