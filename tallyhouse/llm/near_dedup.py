@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.arrays import offsets_of, owners, ranges, run_offsets, salted
 from tallyhouse.llm.bag_minhash import signatures
 from tallyhouse.llm.blocks import Columns, lists_of, map_blocks
-from tallyhouse.llm.documents import DOCUMENT, keyed_texts, without
+from tallyhouse.llm.documents import DOCUMENT, keyed_texts, with_findings
 from tallyhouse.llm.groups import candidate_groups, every_part, home_tiles, in_chunks, map_tiles, visiting_tiles
 from tallyhouse.llm.words import window_hashes, word_hashes
 from tallyhouse.operators.components import connected_components, smallest_connected
@@ -215,5 +215,11 @@ def near_duplicate_classes(documents: DataFrame, rule: NearRule = DEFAULT_RULE)
 
 
 def drop_near_duplicates(documents: DataFrame, rule: NearRule = DEFAULT_RULE) -> DataFrame:
-    """The representatives of ``near_duplicate_classes``, with all their columns."""
-    return without(documents, stage(_classes(documents, rule).where("document != first").select("document")))
+    """One row of each of the ``near_duplicate_classes``, with all its columns: the representative.
+
+    Where several rows have its id and text, the one stays whose other columns come first as text.
+    """
+    others = stage(_classes(documents, rule).where("document != first").select("document").distinct())
+    representatives = with_findings(documents, others, "left_anti")
+    rest = F.col("row").dropFields("text").cast("string")
+    return first_per_key(representatives, ["document"], [rest]).select("row.*")
