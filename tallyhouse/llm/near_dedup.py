@@ -11,6 +11,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,7 +43,7 @@ class NearRule:
     shingle_words: int = 5
     bands: int = 32
     band_size: int = 4
-    chunk_rows: int = 1024
+    chunk_rows: int = 256
 
 
 DEFAULT_RULE = NearRule()
@@ -117,17 +118,13 @@ def _roots(tiles: DataFrame, rule: NearRule) -> DataFrame:
 
 
 def _components(roots: DataFrame) -> DataFrame:
-    """Each node's ``component``. The tiles have done most of the work: only the roots of one node remain to be joined."""
+    """Each node's ``component``. The tiles did most of the work: only a node's several roots remain to be joined."""
     chosen = roots.groupBy("node").agg(F.min("root").alias("component"))
-    ties = roots.join(chosen, "node").where("root != component").selectExpr(
-        "string(root) AS a", "string(component) AS b"
-    )
-    merged = connected_components(ties.distinct()).selectExpr(
-        "bigint(node) AS component", "bigint(component) AS merged"
-    )
-    return stage(
-        chosen.join(merged, "component", "left").selectExpr("node", "coalesce(merged, component) AS component")
-    )
+    ties = roots.join(chosen, "node").where("root != component")
+    merged = connected_components(ties.selectExpr("string(root) AS a", "string(component) AS b").distinct())
+    merged = merged.selectExpr("bigint(node) AS component", "bigint(component) AS merged")
+    labels = chosen.join(merged, "component", "left")
+    return stage(labels.select("node", F.coalesce("merged", "component").alias("component")))
 
 
 def _labelled(nodes: DataFrame, labels: DataFrame) -> DataFrame:
@@ -137,29 +134,38 @@ def _labelled(nodes: DataFrame, labels: DataFrame) -> DataFrame:
 def _loners(members: DataFrame, rule: NearRule) -> DataFrame:
     """The nodes with so many shingles of their own that no other member can be linked to them.
 
-    This clears a group that only shares boilerplate in linear time.
+    This clears a group that only shares boilerplate in linear time. A block's distinct shingles are dealt into
+    shards of bounded size as packed lists, each with the share that it makes up of its only holder there, or 0.
     """
+    texts = first_per_key(members, ["node"], ["node"]).select("node", "text")
+    shards = members.agg(F.sum(F.octet_length("text"))).first()[0] // _BLOCK_BYTES + 1
 
-    def count_holders(block: pa.RecordBatch) -> Iterator[Columns]:
+    def deal(block: pa.RecordBatch) -> Iterator[Columns]:
         shingles, offsets = _numbered_shingles(block["text"], rule.shingle_words)
-        distinct, first, holders = np.unique(shingles.view(np.int64), return_index=True, return_counts=True)
-        row = owners(offsets)[first]
-        yield {"shingle": distinct, "holders": holders, "node": block["node"].take(row), "size": np.diff(offsets)[row]}
-
-    texts = members.dropDuplicates(["node"]).select("node", "text")
-    shingles = map_blocks(texts, count_holders, "shingle bigint, holders bigint, node bigint, size bigint")
-    shingles = shingles.groupBy("shingle").agg(
-        F.sum("holders").alias("holders"), F.min("node").alias("node"), F.min("size").alias("size")
-    )
-    own = shingles.where("holders = 1").groupBy("node", "size").count()
-    return own.where(F.col("size") - F.col("count") + _ROUNDING < rule.threshold * F.col("size")).select("node")
-
-
-def _strays(crowded: DataFrame, labels: DataFrame) -> DataFrame:
-    """The members outside the largest component of their group. Any link not yet found has one at an end."""
+        distinct, first, holders = np.unique(shingles, return_index=True, return_counts=True)
+        row, shard = owners(offsets)[first], ((distinct >> 32) * shards >> 32).view(np.int64)
+        share = np.where(holders == 1, 1 / np.diff(offsets)[row], 0)
+        lists = {"shingles": distinct.view(np.int64), "nodes": block["node"].to_numpy()[row], "shares": share}
+        runs = run_offsets(shard)
+        yield {"shard": shard[runs[:-1]]} | {name: lists_of(values, runs) for name, values in lists.items()}
+
+    def own_shares(shard: pa.Table) -> pa.Table:
+        shingles, nodes, shares = (pc.list_flatten(shard[name]).to_numpy() for name in ("shingles", "nodes", "shares"))
+        _, first, blocks = np.unique(shingles, return_index=True, return_counts=True)
+        holders, holder = np.unique(nodes[first], return_inverse=True)
+        return pa.table({"node": holders, "share": np.bincount(holder, shares[first] * (blocks == 1))})
+
+    dealt = map_blocks(texts, deal, "shard bigint, shingles array<bigint>, nodes array<bigint>, shares array<double>")
+    own = dealt.groupBy("shard").applyInArrow(own_shares, "node bigint, share double").groupBy("node")
+    return own.agg(F.sum("share").alias("share")).where(F.col("share") > 1 - rule.threshold + _ROUNDING).select("node")
+
+
+def _crowds(crowded: DataFrame, labels: DataFrame) -> DataFrame:
+    """The groups merged by their largest component. Any link not yet found starts at a stray outside it."""
     labelled = _labelled(crowded, labels)
-    largest = most_frequent(labelled, ["group"], "component", 1).select("group", "component")
-    return lookup(labelled, largest, ["group", "component"], "left_anti").select(*crowded.columns)
+    largest = most_frequent(labelled, ["group"], "component", 1).selectExpr("group", "component AS largest")
+    merged = lookup(labelled, largest, "group").selectExpr("largest AS group", "node", "text", "component")
+    return first_per_key(merged, ["group", "node"], ["node"]).withColumn("is_stray", F.expr("component != group"))
 
 
 def _node_labels(members: DataFrame, rule: NearRule) -> DataFrame:
@@ -172,13 +178,12 @@ def _node_labels(members: DataFrame, rule: NearRule) -> DataFrame:
     hubs = first_per_key(crowded, ["group"], [F.desc("hits"), "node"]).withColumn("chunk", every_part("chunks"))
     roots = _roots(home_tiles(members.unionByName(hubs)), rule)
     labels = _components(roots)
-    if crowded.isEmpty() or (strays := stage(_strays(crowded, labels))).isEmpty():
+    if crowded.isEmpty() or (crowds := stage(_crowds(crowded, labels))).where("is_stray").isEmpty():
         return labels
 
-    unsettled = crowded.join(strays.select("group").distinct(), "group", "left_semi")
-    loners = stage(_loners(unsettled, rule))
-    visitors, hosts = (rows.join(loners, "node", "left_anti") for rows in (strays, unsettled))
-    return _components(roots.unionByName(_roots(visiting_tiles(stage(visitors), hosts, rule.chunk_rows), rule)))
+    hosts = in_chunks(stage(crowds.join(_loners(crowds, rule), "node", "left_anti")), rule.chunk_rows)
+    visits = visiting_tiles(hosts.where("is_stray"), hosts, rule.chunk_rows)
+    return _components(roots.unionByName(_roots(visits, rule)))
 
 
 def _classes(documents: DataFrame, rule: NearRule) -> DataFrame:
@@ -188,9 +193,11 @@ def _classes(documents: DataFrame, rule: NearRule) -> DataFrame:
     bags = stage(first_per_key(sketches, ["bag"], ["document"]).withColumn("node", F.monotonically_increasing_id()))
 
     groups = candidate_groups(bags.select("node", F.explode("keys").alias("key")))
-    groups = stage(groups.join(bags.select("node", "document"), "node"))
-    texts = keyed_texts(documents).join(groups, "document", "left_semi").dropDuplicates(["document"])
-    members = in_chunks(stage(texts.join(groups, "document").drop("document")), rule.chunk_rows)
+    memberships = groups.groupBy("node").agg(F.collect_list(F.struct("group", "hits")).alias("memberships"))
+    wanted = stage(memberships.join(bags.select("node", "document"), "node"))
+    # The candidates grow with the corpus, so they are never broadcast. A node has at most one group per band.
+    texts = first_per_key(keyed_texts(documents).join(wanted.hint("merge"), "document"), ["document"], ["document"])
+    members = in_chunks(stage(texts.select("node", "text", F.inline("memberships"))), rule.chunk_rows)
 
     components = _labelled(bags.select("node", "bag"), _node_labels(members, rule))
     rows = stage(sketches.join(components, "bag").select("document", "component"))
