@@ -14,7 +14,7 @@ from tallyhouse.llm.pii import BASE_RECOGNISERS, find_personal_data
 from tallyhouse.llm.pretokens import tokenizer_file
 from tallyhouse.llm.sharding import MAX_SHARD_BYTES, write_shards
 from tallyhouse.llm.token_counts import count_tokens
-from tallyhouse.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
+from tallyhouse.llm.toxicity import ToxicityModel, labelled_texts, score_toxicity, train_toxicity
 from tallyhouse.sources.scratch import scratch_folder
 
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
@@ -88,8 +88,8 @@ def sharding(spark: SparkSession, source_dir: str, output_dir: str | None = None
 
 def toxicity_model(spark: SparkSession, source_dir: str) -> ToxicityModel:
     """The classifier learned from the labelled documents outside the held-out fifth."""
-    labels = read_corpus(spark, source_dir, "labels").where(~is_held_out(TOXICITY_FOLDS)).select("doc_id", "toxic")
-    return train_toxicity(read_corpus(spark, source_dir).select("doc_id", "text").join(labels.distinct(), "doc_id"))
+    labels = read_corpus(spark, source_dir, "labels").where(~is_held_out(TOXICITY_FOLDS))
+    return train_toxicity(labelled_texts(read_corpus(spark, source_dir), labels))
 
 
 def toxicity(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -37,6 +37,7 @@ _SURE_MARGIN = 1.5
 _LONGEST_LANDMARK = 40
 _LONGEST_FRAGMENT = 4
 _BLOCK_BYTES = 8 << 20
+_ROWS_PER_PORTION = 2048
 _ENDS_SENTENCE = np.isin(np.arange(256), list(b".!?\n"))
 
 
@@ -128,11 +129,16 @@ def _log_loss(margins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _fit(features: np.ndarray, positive: np.ndarray, loss: Callable, penalty: float) -> np.ndarray:
     """Ridge-penalised weights, the intercept last, by Newton's method on a loss's first two derivatives."""
-    signed = _with_intercept(features) * np.where(positive, 1.0, -1.0)[:, None]
-    weights, ridge = np.zeros(signed.shape[1]), penalty * np.eye(signed.shape[1])
+    signs, weights = np.where(positive, 1.0, -1.0)[:, None], np.zeros(features.shape[1] + 1)
     for _ in range(50):
-        slope, curvature = loss(signed @ weights)
-        step = np.linalg.solve(signed.T * curvature @ signed + ridge, signed.T @ slope + penalty * weights)
+        gradient, hessian = penalty * weights, penalty * np.eye(len(weights))
+        for start in range(0, len(features), _ROWS_PER_PORTION):
+            portion = slice(start, start + _ROWS_PER_PORTION)
+            signed = _with_intercept(features[portion]) * signs[portion]
+            slope, curvature = loss(signed @ weights)
+            gradient += slope @ signed
+            hessian += signed[curvature > 0].T * curvature[curvature > 0] @ signed[curvature > 0]
+        step = np.linalg.solve(hessian, gradient)
         weights -= step
         if np.abs(step).max() < 1e-6:
             break
@@ -142,23 +148,35 @@ def _fit(features: np.ndarray, positive: np.ndarray, loss: Callable, penalty: fl
 def fit_sentences(toxic: list[list[str]], clean: list[list[str]], landmarks: Landmarks) -> ToxicityModel:
     """The support vector machine for labelled sentences, each a list of words. It is not yet calibrated."""
     sentences = pa.array(toxic + clean, pa.list_(pa.string()))
-    words, offsets = sentences.flatten().dictionary_encode(), sentences.offsets.to_numpy()
-    kernel, indices, whitening = landmarks.kernel(words.dictionary), words.indices.to_numpy(), landmarks.whitening()
+    offsets, whitening = sentences.offsets.to_numpy(), landmarks.whitening()
     features = np.zeros((len(sentences), whitening.shape[1]), np.float32)
-    for start, stop in spans_of_weight(offsets, 1 << 14):
-        bounds = offsets[start : stop + 1]
-        features[start:stop] = row_sums(kernel[indices[bounds[0] : bounds[-1]]], bounds - bounds[0]) @ whitening
+    for start, stop in spans_of_weight(offsets, 2 * _ROWS_PER_PORTION):
+        words = sentences[start:stop].flatten().dictionary_encode()
+        kernel = landmarks.kernel(words.dictionary)[words.indices.to_numpy()]
+        features[start:stop] = row_sums(kernel, offsets[start : stop + 1] - offsets[start]) @ whitening
     *weights, bias = _fit(features, np.arange(len(sentences)) < len(toxic), _squared_hinge, penalty=0.5)
     return ToxicityModel(landmarks, whitening @ weights, bias)
 
 
+def _first_of_each_class(rows: DataFrame, order: Column, count: int) -> DataFrame:
+    """At most ``count`` rows of each label, which are therefore safe to broadcast."""
+    classes = (rows.where(label).orderBy(order).limit(count) for label in ("toxic", "NOT toxic"))
+    return F.broadcast(union_all(classes))
+
+
+def labelled_texts(documents: DataFrame, labels: DataFrame, examples_per_class: int = EXAMPLES_PER_CLASS) -> DataFrame:
+    """Rows ``(text, toxic)`` for a sample of the labels ``(doc_id, toxic)``, found without shuffling the corpus."""
+    known = labels.select("doc_id", F.col("toxic").cast("boolean")).dropna().distinct()
+    chosen = _first_of_each_class(known, F.xxhash64("doc_id"), examples_per_class)
+    return stage(documents.select("doc_id", "text").join(chosen, "doc_id").drop("doc_id"))
+
+
 def _sample(labelled: DataFrame, examples_per_class: int) -> DataFrame:
     """Texts of each class in the order of their hashes, less near copies, whose every word would seem telling."""
     rows = labelled.select(whole_text().alias("text"), F.col("toxic").cast("boolean"))
     rows = rows.withColumn("example", F.xxhash64("text", "toxic"))
-    hashes = stage(rows.select("toxic", "example").distinct())
-    classes = (hashes.where(label).orderBy("example").limit(examples_per_class) for label in ("toxic", "NOT toxic"))
-    sample = rows.join(F.broadcast(union_all(classes)), ["toxic", "example"], "left_semi")
+    chosen = _first_of_each_class(rows.select("toxic", "example").distinct(), F.col("example"), examples_per_class)
+    sample = rows.join(chosen, ["toxic", "example"], "left_semi")
 
     def sketch(salt: int) -> Column:
         passages = F.regexp_extract_all("text", F.lit(r"[^.\n]{30,}"), 0)
