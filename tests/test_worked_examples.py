@@ -360,8 +360,8 @@ def paid_totals_rollup(run):
 
 @example
 def paid_stats_by_year(run):
-    result = run(invoice_versions=PAID_INVOICES)
-    assert tuples(result, "amount", "years.year_no", "years.amount") == [(12, [2026, 2025], [5, 7])]
+    result = run(invoice_versions=PAID_INVOICES).withColumnRenamed("amount", "total")
+    assert tuples(result, "total", "years.year_no", "years.amount") == [(12, [2026, 2025], [5, 7])]
 
 
 @example
