@@ -1,7 +1,7 @@
 """Toxicity scores from a support vector machine over sentences, with a subsequence kernel and Nyström landmarks.
 
 The kernel of two sentences is the sum of the string kernels of their words. A sentence's margin is then a sum over
-its words, and a word is compared with the landmarks once per block however often it occurs. A text is as toxic
+its words, and a word is compared with the landmarks once per batch however often it occurs. A text is as toxic
 as its worst sentences, so an insult is not diluted by a long text around it.
 """
 
@@ -36,7 +36,7 @@ _REFITS = 2
 _SURE_MARGIN = 1.5
 _LONGEST_LANDMARK = 40
 _LONGEST_FRAGMENT = 4
-_BLOCK_BYTES = 8 << 20
+_BLOCK_BYTES = 1 << 20
 _ROWS_PER_PORTION = 2048
 _ENDS_SENTENCE = np.isin(np.arange(256), list(b".!?\n"))
 
@@ -92,12 +92,16 @@ class ToxicityModel:
     bias: float = 0.0
     calibration: tuple[float, ...] = (0.0,) * (_WITNESSES + 2)
 
-    def witnesses(self, sentences: Sentences) -> tuple[np.ndarray, np.ndarray]:
+    def word_values(self, words: pa.Array) -> np.ndarray:
+        """What each word adds to the margin of its sentence."""
+        return self.landmarks.combine(words, self.coefficients)
+
+    def witnesses(self, sentences: Sentences, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each text's worst sentences (-1 where it has too few), and as evidence their margins and its length.
 
-        Length matters because the longer a harmless text is, the likelier it holds a word that merely looks bad.
+        ``values`` are those of the sentences' distinct words. Length matters because the longer a harmless text is,
+        the likelier it holds a word that merely looks bad.
         """
-        values = self.landmarks.combine(sentences.words.dictionary, self.coefficients)
         margins = row_sums(values[sentences.words.indices.to_numpy()], sentences.word_offsets)
         order = np.append(np.lexsort((-margins, owners(sentences.text_offsets))), -1)
         places = sentences.text_offsets[:-1, None] + np.arange(_WITNESSES)
@@ -106,7 +110,13 @@ class ToxicityModel:
         return worst, np.column_stack((np.minimum(np.append(margins, 0)[worst] + self.bias, _SURE_MARGIN), length))
 
     def scores(self, texts: pa.Array) -> np.ndarray:
-        _, evidence = self.witnesses(Sentences(texts))
+        """Each text's probability. Texts are cut up in small blocks, but each distinct word is valued only once."""
+        blocks = [Sentences(texts[start:stop]) for start, stop in block_spans(texts, _BLOCK_BYTES) or [(0, 0)]]
+        dictionaries = [block.words.dictionary for block in blocks]
+        words = pa.concat_arrays(dictionaries).dictionary_encode()
+        values = self.word_values(words.dictionary)[words.indices.to_numpy()]
+        by_block = np.split(values, offsets_of(list(map(len, dictionaries)))[1:-1])
+        evidence = np.concatenate([self.witnesses(*pair)[1] for pair in zip(blocks, by_block, strict=True)])
         return _logistic(_with_intercept(evidence) @ self.calibration)
 
 
@@ -198,7 +208,7 @@ def _telling_words(sample: DataFrame, toxic_share: float, count: int) -> list[st
         row, word = cells >> 32, sentences.words.dictionary.take(cells & 0xFFFFFFFF)
         yield {"example": block["example"].take(row), "toxic": block["toxic"].take(row), "word": word}
 
-    uses = map_blocks(sample, distinct_words, "example bigint, toxic boolean, word string")
+    uses = map_blocks(sample, distinct_words, "example bigint, toxic boolean, word string", _BLOCK_BYTES)
     uses = uses.where(F.length("word") <= _LONGEST_LANDMARK)
     lift = F.avg(F.col("toxic").cast("int")) - toxic_share
     words = uses.groupBy("word").agg((lift**3 * F.sqrt(F.count("*"))).alias("bias")).where("bias > 0")
@@ -212,7 +222,8 @@ def _collect_witnesses(sample: DataFrame, model: ToxicityModel) -> pa.Table:
     """Each example's label, worst ``sentences`` and ``evidence``: a few short sentences per sampled text."""
 
     def witnesses(block: pa.RecordBatch) -> Iterator[Columns]:
-        worst, evidence = model.witnesses(sentences := Sentences(block["text"]))
+        sentences = Sentences(block["text"])
+        worst, evidence = model.witnesses(sentences, model.word_values(sentences.words.dictionary))
         counts = offsets_of((worst >= 0).sum(axis=1)).astype(np.int32)
         spelled = pa.ListArray.from_arrays(counts, sentences.spelled(worst[worst >= 0]))
         yield {
@@ -223,7 +234,7 @@ def _collect_witnesses(sample: DataFrame, model: ToxicityModel) -> pa.Table:
         }
 
     schema = "example bigint, toxic boolean, sentences array<array<string>>, evidence array<double>"
-    return map_blocks(sample, witnesses, schema).toArrow().sort_by("example")
+    return map_blocks(sample, witnesses, schema, _BLOCK_BYTES).toArrow().sort_by("example")
 
 
 def _sentences_of(witnesses: pa.Table, toxic: bool) -> list[list[str]]:
@@ -233,7 +244,7 @@ def _sentences_of(witnesses: pa.Table, toxic: bool) -> list[list[str]]:
 def _worst_words(sentences: list[list[str]], model: ToxicityModel) -> list[tuple[float, str]]:
     """What the worst word of each sentence adds to its margin, and that word."""
     words = pa.array(sorted({word for sentence in sentences for word in sentence}), pa.string())
-    values = dict(zip(words.to_pylist(), model.landmarks.combine(words, model.coefficients), strict=True))
+    values = dict(zip(words.to_pylist(), model.word_values(words), strict=True))
     return [max((values[word], word) for word in sentence) for sentence in sentences]
 
 
@@ -295,8 +306,7 @@ def toxicity_of(text: Column | str, model: ToxicityModel) -> Column:
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        blocks = [model.scores(texts[start:stop]) for start, stop in block_spans(texts, _BLOCK_BYTES)]
-        return pa.array(np.concatenate([np.zeros(0), *blocks]))
+        return pa.array(model.scores(texts))
 
     return score(whole_text(text))
 
