@@ -71,22 +71,26 @@ class Forest:
         Each tree is descended to its longest match. Then all trees ascend together, a bit at a time, each joining
         in when the level reaches its own match.
         """
+        # With a row per tree, all queries search one tree's array before the next, which keeps it in the cache.
+        found, counts, strings = np.zeros((len(strings), self.size), bool), np.zeros(len(strings), int), strings.T
         low = np.searchsorted(self.sorted, strings)
-        high = low.copy()
-        beside = (self.sorted.take(low + step, mode="clip") ^ strings for step in (-1, 0))
-        longest = _shared_bits(np.minimum(*beside))
-
-        found, counts = np.zeros((len(strings), self.size), bool), np.zeros(len(strings), int)
+        high, longest = low.copy(), self._longest_beyond(strings, low, low)
         for level in range(longest.max(), -1, -1):
-            rising = np.nonzero((longest >= level) & (counts < min(wanted, self.size))[:, None])
+            rising = np.nonzero((longest >= level) & (counts < min(wanted, self.size)))
             free_bits = (1 << STRING_BITS - level) - 1
             wider_low = np.searchsorted(self.sorted, strings[rising] & ~free_bits)
             wider_high = np.searchsorted(self.sorted, strings[rising] | free_bits, "right")
             for starts, stops in ((wider_low, low[rising]), (high[rising], wider_high)):
-                counts += self._mark(found, rising[0], starts, stops - starts)
+                counts += self._mark(found, rising[1], starts, stops - starts)
             low[rising], high[rising] = wider_low, wider_high
+            longest[rising] = self._longest_beyond(strings[rising], wider_low, wider_high)
         return found
 
+    def _longest_beyond(self, strings: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        """The longest prefix that each string shares with an entry outside its stretch, which is one next to it."""
+        before, after = (self.sorted.take(place, mode="wrap") ^ strings for place in (low - 1, high))
+        return _shared_bits(np.minimum(before, after))
+
     def _mark(self, found: np.ndarray, queries: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Mark the rows of these stretches of the sorted arrays, and count each query's new ones."""
         new = np.zeros(len(found), int)
