@@ -14,8 +14,9 @@ from tallyhouse.session import prepare
 
 BLOCK_BYTES = 4 << 20
 
-type Columns = Mapping[str, pa.Array | np.ndarray | list]
-type Kernel = Callable[[pa.RecordBatch], Iterable[Columns]]
+# Plain aliases: a ``type`` statement is pickled by reference, so executors would need this package to load a kernel.
+Columns = Mapping[str, pa.Array | np.ndarray | list]
+Kernel = Callable[[pa.RecordBatch], Iterable[Columns]]
 
 
 def block_spans(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> list[tuple[int, int]]:

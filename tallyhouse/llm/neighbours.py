@@ -121,7 +121,7 @@ class _Vectors:
         return rows[best], scores[best]
 
 
-type _Matches = Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]
+_Matches = Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]
 
 
 def _search(forest: Forest, shard: _Vectors, queries: _Vectors, k: int, wanted: int) -> _Matches:

@@ -18,7 +18,7 @@ _SHORTLIST_FACTOR = 64
 _BLOCK_BYTES = 8 << 20
 
 # Gives the terms of a block of texts, in one or more portions, each with the offset of every text's first term.
-type Splitter = Callable[[pa.Array], Iterable[tuple[pa.Array, np.ndarray]]]
+Splitter = Callable[[pa.Array], Iterable[tuple[pa.Array, np.ndarray]]]
 
 
 def count_terms(texts: DataFrame, split: Splitter, term_type: str) -> DataFrame:

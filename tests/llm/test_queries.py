@@ -1,11 +1,15 @@
 """The queries on the sample tables, against plain Python."""
 
 import hashlib
+import pickle
+import subprocess
+import sys
 import zlib
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark import cloudpickle
 
 from tallyhouse.llm import queries
 from tests.llm.test_pii import plain_spans
@@ -83,3 +87,12 @@ def test_nearest_embeddings_recall(spark, data_dir):
         (row["query_id"], row["vec_id"]) for row in rows_of(queries.nearest_embeddings(spark, str(data_dir / "sf0.1")))
     }
     assert len(found) == len(truth) and len(found & truth) >= 0.9 * len(truth)
+
+
+def test_kernels_load_where_the_package_is_not_installed(spark, data_dir, monkeypatch):
+    sent, dumps = [], cloudpickle.dumps
+    monkeypatch.setattr(cloudpickle, "dumps", lambda *given: sent.append(dumps(*given)) or sent[-1])
+    for query in (queries.token_counts, queries.nearest_embeddings):
+        query(spark, str(data_dir / "sf0.001"))
+    load = "import pickle, sys; sys.modules['tallyhouse'] = None; [*map(pickle.loads, pickle.load(sys.stdin.buffer))]"
+    assert sent and subprocess.run([sys.executable, "-c", load], input=pickle.dumps(sent)).returncode == 0
