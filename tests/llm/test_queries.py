@@ -9,7 +9,7 @@ import zlib
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
-from pyspark import cloudpickle
+from pyspark import Broadcast, cloudpickle
 
 from tallyhouse.llm import queries
 from tests.llm.test_pii import plain_spans
@@ -91,7 +91,14 @@ def test_nearest_embeddings_recall(spark, data_dir):
 
 def test_kernels_load_where_the_package_is_not_installed(spark, data_dir, monkeypatch):
     sent, dumps = [], cloudpickle.dumps
-    monkeypatch.setattr(cloudpickle, "dumps", lambda *given: sent.append(dumps(*given)) or sent[-1])
+
+    def recording(command, protocol):
+        pickled = dumps(command, protocol)
+        if not isinstance(command, Broadcast):
+            sent.append(pickled)
+        return pickled
+
+    monkeypatch.setattr(cloudpickle, "dumps", recording)
     for query in (queries.token_counts, queries.nearest_embeddings):
         query(spark, str(data_dir / "sf0.001"))
     load = "import pickle, sys; sys.modules['tallyhouse'] = None; [*map(pickle.loads, pickle.load(sys.stdin.buffer))]"
