@@ -35,13 +35,14 @@ class OverlapRule:
     A seed is the hash of the words under the ones of a mask. The masks must be lossless: wherever the
     substitutions fall, some mask fits into the window without touching them. A benchmark item too short
     for the window must occur whole and unchanged, and one of fewer than ``min_words`` words is too
-    unspecific to count at all.
+    unspecific to count at all. ``max_contexts`` bounds the comparisons per hit and never changes the result.
     """
 
     window: int = 13
     substitutions: int = 2
     masks: Sequence[str] = ("11110111", "111101011", "11001001111")
     min_words: int = 6
+    max_contexts: int = 64
 
     def __post_init__(self) -> None:
         if not 0 < self.min_words <= self.window <= 32:
@@ -138,26 +139,77 @@ def _seeds(documents: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> tup
     if item_seeds.where(is_short_mask).isEmpty():
         masks = rule.masks
 
-    return _seed_rows(keyed_texts(documents), DOCUMENT, masks, rule.window, SeedFilter(item_seeds)), item_seeds
+    return stage(_seed_rows(keyed_texts(documents), DOCUMENT, masks, rule.window, SeedFilter(item_seeds))), item_seeds
 
 
-def _overlaps(seeds: DataFrame, item_seeds: DataFrame, rule: OverlapRule) -> DataFrame:
-    """One row per ``document`` and ``item_id`` that overlap, with the ``first_word`` and ``last_word`` that do."""
-    hits = seeds.drop("length").join(
-        item_seeds.select("mask", "seed", "item_id", "length", F.col("words").alias("item_words")), ["mask", "seed"]
-    )
+def _extent(bits: str) -> list[Column]:
+    """Aggregates: the ``first_word`` and ``last_word`` marked by the bits, whose lowest stands for ``place``."""
+
+    def highest(marks: Column) -> Column:
+        return F.col("place") + F.length(F.bin(marks)) - 1
+
+    marks = F.col(bits)
+    return [F.min(highest(marks.bitwiseAND(-marks))).alias("first_word"), F.max(highest(marks)).alias("last_word")]
+
+
+def _compared_overlaps(seeds: DataFrame, contexts: DataFrame, rule: OverlapRule) -> DataFrame:
+    """Overlaps found by comparing the words around a hit with each context that its seed has in the benchmark."""
+    hits = seeds.drop("length").join(contexts.withColumnRenamed("words", "item_words"), ["mask", "seed"])
     hits = hits.withColumn("agreement", computed_once(_agreement("words", "item_words", 2 * rule.window - 1)))
     hits = hits.withColumn("bits", computed_once(_verified(F.col("agreement"), F.col("length"), rule)))
+    return hits.where("bits != 0").groupBy("document", "item_id").agg(*_extent("bits"))
 
-    def highest(bits: Column) -> Column:
-        return F.col("place") + F.length(F.bin(bits)) - 1
 
-    bits = F.col("bits")
-    return (
-        hits.where(bits != 0)
-        .groupBy("document", "item_id")
-        .agg(F.min(highest(bits.bitwiseAND(-bits))).alias("first_word"), F.max(highest(bits)).alias("last_word"))
-    )
+def _widenings(rule: OverlapRule) -> list[list[int]]:
+    """For each mask, every least set of places around it whose agreement meets the rule, as bits over ``words``.
+
+    The last mask is that of short items, which start with it and must agree to their end.
+    """
+    widenings = []
+    for mask in rule.masks:
+        origin = rule.window - len(mask)
+        own = {origin + place for place in _places(mask)}
+        windows = [set(range(start, start + rule.window)) for start in range(origin + 1)]
+        kept = (window - set(gaps) for window in windows for gaps in combinations(window - own, rule.substitutions))
+        widenings.append(sorted({sum(1 << place for place in places) for places in kept}))
+    lengths = range(rule.min_words, rule.window + 1)
+    return [*widenings, [(1 << length) - 1 << rule.window - rule.min_words for length in lengths]]
+
+
+def _widened(seeds: DataFrame, rule: OverlapRule) -> DataFrame:
+    """Each seed row once for every widening that lies within its text, as ``bits``, with a ``key`` of its words."""
+    places, widenings = 2 * rule.window - 1, F.lit(_widenings(rule)).cast("array<array<bigint>>")
+    rows = seeds.withColumn("present", computed_once(_agreement("words", "words", places)))
+    rows = rows.withColumn("bits", F.explode(F.get(widenings, "mask"))).where("bits & present = bits")
+    kept = (F.when(F.getbit("bits", F.lit(place)) == 1, F.get("words", place)) for place in range(places))
+    return rows.withColumn("key", F.xxhash64("seed", "bits", *kept))
+
+
+def _keyed_overlaps(seeds: DataFrame, contexts: DataFrame, rule: OverlapRule) -> DataFrame:
+    """Overlaps at seeds that many items share, such as the words of a question template.
+
+    These seeds are widened until equal keys are themselves an overlap, so no pair is formed only to be rejected.
+    Keys that the same items hold share a ``holders`` hash, and a document meets each such set of items once.
+    """
+    is_whole = (F.col("mask") < len(rule.masks)) | (F.bit_count("bits") == F.col("length"))
+    item_keys = stage(_widened(contexts, rule).where(is_whole).select("key", "item_id").distinct())
+    keys = stage(item_keys.groupBy("key").agg(F.bit_xor(F.xxhash64("item_id")).alias("holders")))
+    items = keys.groupBy("holders").agg(F.min("key").alias("key")).join(item_keys, "key")
+    found = _widened(seeds, rule).join(keys, "key").groupBy("document", "holders").agg(*_extent("bits"))
+    return found.join(items, "holders").select("document", "item_id", "first_word", "last_word")
+
+
+def _overlaps(seeds: DataFrame, item_seeds: DataFrame, rule: OverlapRule) -> DataFrame:
+    """One row per ``document`` and ``item_id`` that overlap, with the ``first_word`` and ``last_word`` that do."""
+    contexts = stage(item_seeds.where(F.isnotnull("seed")).drop("place").distinct())
+    crowded = stage(contexts.groupBy("seed").count().where(F.col("count") > rule.max_contexts).select("seed"))
+    if crowded.isEmpty():
+        return _compared_overlaps(seeds, contexts, rule)
+
+    compared = _compared_overlaps(seeds, contexts.join(crowded, "seed", "left_anti"), rule)
+    keyed = _keyed_overlaps(*(side.join(crowded, "seed", "left_semi") for side in (seeds, contexts)), rule)
+    both = compared.unionByName(keyed).groupBy("document", "item_id")
+    return both.agg(F.min("first_word").alias("first_word"), F.max("last_word").alias("last_word"))
 
 
 def flag_contamination(documents: DataFrame, benchmark: DataFrame, rule: OverlapRule = DEFAULT_RULE) -> DataFrame:
@@ -166,7 +218,8 @@ def flag_contamination(documents: DataFrame, benchmark: DataFrame, rule: Overlap
     An overlap is ``(item_id, first_word, last_word)``.
     Words are lower-cased runs of letters and digits, counted from 0 in the document. A window may reach past
     the end of either text, and the missing words then count as substituted. Seeds of both sides meet in a
-    join, so the benchmark may be of any size.
+    join, so the benchmark may be of any size, and a phrase that many items and documents share pairs only those
+    that do overlap.
 
     Null and empty texts are clean, and null or empty items match nothing. Long texts are searched whole. Rows
     with null or repeated ids are judged like any other, and repeated items count once. Other columns are
@@ -174,7 +227,6 @@ def flag_contamination(documents: DataFrame, benchmark: DataFrame, rule: Overlap
     """
     overlap = F.struct("item_id", "first_word", "last_word")
     seeds, item_seeds = _seeds(documents, benchmark, rule)
-    seeds = stage(seeds)
     found = _overlaps(seeds, item_seeds, rule).groupBy("document")
     found = found.agg(F.sort_array(F.collect_list(overlap)).alias("overlaps"))
     return lookup(seeds.where(F.isnull("seed")).select("document"), found, "document").select(
@@ -186,4 +238,6 @@ def flag_contamination(documents: DataFrame, benchmark: DataFrame, rule: Overlap
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, rule: OverlapRule = DEFAULT_RULE) -> DataFrame:
     """The rows that ``flag_contamination`` finds clean, with all their columns."""
-    return without(documents, stage(_overlaps(*_seeds(documents, benchmark, rule), rule)))
+    # Which item a document overlaps does not matter here, so all share one id and a document is found once.
+    unnamed = benchmark.select(F.lit(0).alias("item_id"), "text")
+    return without(documents, stage(_overlaps(*_seeds(documents, unnamed, rule), rule)))

@@ -9,6 +9,9 @@ from tallyhouse.llm.documents import SCHEMAS
 from tests.llm.corpus import ODD_ROWS, documents, in_order, prose, with_clashing_columns, words
 from tests.support import frame, rows_of, tuples
 
+# No seed is crowded, some are, all are.
+RULES = [OverlapRule(), OverlapRule(max_contexts=1), OverlapRule(max_contexts=0)]
+
 
 def benchmark(spark, items):
     return with_clashing_columns(frame(spark, SCHEMAS["benchmark"], items))
@@ -30,7 +33,8 @@ def brute_force_overlap(text, item):
     return {"first_word": min(found), "last_word": max(found)} if found else None
 
 
-def test_overlaps_equal_brute_force(spark):
+@pytest.mark.parametrize("rule", RULES)
+def test_overlaps_equal_brute_force(spark, rule):
     random, items = Random(1), [(1, prose(1, 13)), (2, prose(2, 50)), (3, f"{prose(3, 9)} {prose(2, 20)}")]
     changes = [*combinations(range(13), 2), *random.sample(list(combinations(range(13), 3)), 20)]
     passages = [substituted(words(1, 13), places) for places in changes]
@@ -38,7 +42,7 @@ def test_overlaps_equal_brute_force(spark):
     texts = [f"{prose(100 + n, n % 4)} {passage} {prose(300 + n, n % 3)}" for n, passage in enumerate(passages)]
     texts += [prose(1, 13).upper().replace(" ", ",\n"), prose(1, 7), " ".join(words(1, 13)[7:])]
 
-    result = rows_of(flag_contamination(documents(spark, enumerate(texts)), benchmark(spark, items)))
+    result = rows_of(flag_contamination(documents(spark, enumerate(texts)), benchmark(spark, items), rule))
     assert len(result) == len(texts)
     for row in result:
         overlaps = [(item_id, brute_force_overlap(texts[row["doc_id"]], item)) for item_id, item in items]
@@ -47,14 +51,26 @@ def test_overlaps_equal_brute_force(spark):
         assert row["contaminated"] or row["doc_id"] >= 78
 
 
-def test_short_items_odd_items_and_odd_rows(spark):
+@pytest.mark.parametrize("rule", RULES[::2])
+def test_short_items_odd_items_and_odd_rows(spark, rule):
     tail = " ".join(words(9005, 60_000)[-13:])
     items = [(1, prose(1, 7)), (1, prose(1, 7)), (2, "too few words"), (3, None), (4, ""), (None, tail)]
     rows = [(1, f"so {prose(1, 7)} ends"), (2, substituted(words(1, 7), [6])), (3, "too few words"), *ODD_ROWS]
-    flags = flag_contamination(documents(spark, rows), benchmark(spark, items))
+    flags = flag_contamination(documents(spark, rows), benchmark(spark, items), rule)
     assert tuples(flags, "doc_id", "contaminated") == in_order((n, n in (1, 9005)) for n, _ in rows)
 
 
+def test_a_phrase_in_every_item_and_document_flags_only_real_overlaps(spark):
+    def around_phrase(name):
+        return f"{name}a {name}b {name}c {prose(1, 10)} {name}d {name}e {name}f"
+
+    items = benchmark(spark, [(n, around_phrase(f"item{n}")) for n in range(2000)])
+    corpus = documents(spark, [(n, around_phrase(f"item{n}" if n == 7 else f"text{n}")) for n in range(2000)])
+    (flagged,) = rows_of(flag_contamination(corpus, items).where("contaminated"))
+    assert (flagged["doc_id"], flagged["overlaps"]) == (7, [{"item_id": 7, "first_word": 0, "last_word": 15}])
+    assert tuples(drop_contaminated(corpus, items), "doc_id") == [(n,) for n in range(2000) if n != 7]
+
+
 @pytest.mark.parametrize(("ids", "items"), [((1, 2), (2,)), ((1,), ()), ((), (2,))])
 def test_filter_keeps_clean_rows_with_their_columns(spark, side_by_side, ids, items):
     def check(ids, items):
