@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import ColumnOrName
 
-_NUMERAL = r"[-+]?(?:\d++\.?\d*+|\.\d++)(?:[eE][-+]?\d++)?"
-_BARE_OR_WRAPPED = rf'\A(?:\{{"\$number(?:Decimal|Double|Int|Long)":"?)?({_NUMERAL})(?:"?\}})?\z'
+_NUMERAL = r"\A[-+]?(?:\d++\.?\d*+|\.\d++)(?:[eE][-+]?\d++)?\z"
+_NUMBER_WRAPPERS = "$numberDecimal", "$numberInt", "$numberLong", "$numberDouble"
 
 
 def member(field: ColumnOrName, path: str) -> Column:
@@ -41,7 +41,9 @@ def flag(field: ColumnOrName) -> Column:
 
 def number(field: ColumnOrName, data_type: str = "double") -> Column:
     """Any finite number that the type can hold, bare or wrapped as in ``{"$numberDecimal": "1.50"}``."""
-    value = F.regexp_extract(F.to_json(field), _BARE_OR_WRAPPED, 1).try_cast(data_type)
+    # The wrappers are looked up by key: printing an object as JSON sets up a new writer for every string in it.
+    wrapped = (F.try_variant_get(field, f'$["{wrapper}"]', "string") for wrapper in _NUMBER_WRAPPERS)
+    value = F.regexp_extract(F.coalesce(*wrapped, F.to_json(field)), _NUMERAL, 0).try_cast(data_type)
     return F.get(F.filter(F.array(value), lambda read: read.between(-sys.float_info.max, sys.float_info.max)), 0)
 
 
