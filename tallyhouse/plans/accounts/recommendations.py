@@ -61,7 +61,8 @@ def similar_account_recommendations(
         .groupBy(F.col("id").alias("account_id"))
         .agg(ordered_list("neighbour_id", "neighbour_rank").alias("neighbours"), F.array(*popular).alias("popular"))
     )
-    delays = live_invoices(spark, source_dir).groupBy("account_id").agg(F.avg(payment_delay()).alias("delay"))
+    invoices = live_invoices(spark, source_dir, warehouse_dir)
+    delays = invoices.groupBy("account_id").agg(F.avg(payment_delay()).alias("delay"))
     return (
         metrics.withColumn("account_short", short_id("account_id"))
         .join(usage, "account_short", "left")

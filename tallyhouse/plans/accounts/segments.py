@@ -11,8 +11,7 @@ from tallyhouse.functions.times import within
 from tallyhouse.operators.quantiles import exact_quantiles
 from tallyhouse.plans.accounts.profiles import PROFILES
 from tallyhouse.plans.daily.marts import Marts
-from tallyhouse.plans.invoices.current import is_paid
-from tallyhouse.plans.invoices.mirror import MIRROR
+from tallyhouse.plans.invoices.current import MIRROR, is_paid
 from tallyhouse.plans.metrics.rebuild import METRICS
 from tallyhouse.plans.subscriptions.primary import PLANS
 from tallyhouse.plans.usage.event_import import EVENTS

@@ -114,7 +114,7 @@ def churn_expansion_features(
 ) -> DataFrame:
     """Rebuild the features of every account with a plan that bear on churn, upgrades and a wrong choice of plan."""
     export = Export.open(spark, source_dir, warehouse_dir)
-    invoicing = _invoicing_trend(live_invoices(spark, source_dir), as_of)
+    invoicing = _invoicing_trend(live_invoices(spark, source_dir, warehouse_dir), as_of)
     jobs = live_jobs(spark, source_dir).where(within("created_time", as_of - ACTIVITY_WINDOW, as_of))
 
     active, busy = F.col("is_active"), F.col("invoices_30d") >= BUSY_MONTH_INVOICES

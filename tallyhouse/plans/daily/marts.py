@@ -8,7 +8,8 @@ from functools import partial
 from tallyhouse.plans.accounts.profiles import PROFILES, account_profile_dim
 from tallyhouse.plans.documents.loads import load_account_identifiers, load_master_users
 from tallyhouse.plans.fit.verdicts import STORED_VERDICTS
-from tallyhouse.plans.invoices.mirror import MIRROR, rebuild_mirror
+from tallyhouse.plans.invoices.current import MIRROR
+from tallyhouse.plans.invoices.mirror import rebuild_mirror
 from tallyhouse.plans.metrics.rebuild import METRICS, account_metrics_rebuild
 from tallyhouse.plans.subscriptions.mart import SUBSCRIPTIONS, account_subscriptions_rebuild
 from tallyhouse.plans.subscriptions.primary import PLANS, account_current_plan

@@ -10,8 +10,11 @@ from tallyhouse.functions.times import DAY, elapsed, plus_days
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.picks import first_per_key
 from tallyhouse.plans.documents.export import Export
-from tallyhouse.sources.raw import read_raw
+from tallyhouse.session import prepare
+from tallyhouse.sources.raw import read_raw, source_state
+from tallyhouse.sources.warehouse import Warehouse
 
+MIRROR = "mirror_invoices"
 PAID_STATUSES = ["Paid", "PaidByCard"]
 UNPAID_STATUS = "NotPaid"
 DEFAULT_CURRENCY = "USD"
@@ -26,8 +29,19 @@ def final_versions(versions: DataFrame) -> DataFrame:
     return first_per_key(versions, ["invoice_id"], [F.desc("version_no")])
 
 
-def live_invoices(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The last version of every invoice that is not deleted."""
+def mirror_stamp(spark: SparkSession, source_dir: str) -> dict[str, str]:
+    """What the mirror records once it has caught up with the live store's files as they are now."""
+    return {"caught_up_with": source_state(spark, source_dir, "invoice_versions")}
+
+
+def live_invoices(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """The last version of every invoice that is not deleted.
+
+    The warehouse's mirror is read if it has caught up with the live store. Otherwise the history is folded anew.
+    """
+    if warehouse_dir and (mirror := Warehouse(prepare(spark), warehouse_dir).table(MIRROR)).exists:
+        if mirror.state.items() >= mirror_stamp(spark, source_dir).items():
+            return mirror.read().where(~F.col("is_deleted")).drop("partition_month")
     return final_versions(read_raw(spark, source_dir, "invoice_versions")).where(~is_true("is_deleted"))
 
 

@@ -10,25 +10,27 @@ from tallyhouse.clock import from_micros, utc
 from tallyhouse.functions.logic import is_true
 from tallyhouse.functions.times import month_label
 from tallyhouse.operators.merge import high_watermark, pending_pulls, upsert
-from tallyhouse.plans.invoices.current import final_versions
+from tallyhouse.plans.invoices.current import MIRROR, final_versions, mirror_stamp
 from tallyhouse.sources.raw import read_raw
 from tallyhouse.sources.warehouse import Table, Warehouse
 
-MIRROR = "mirror_invoices"
 CUTOFFS = (utc("2026-06-01"), utc("2026-06-24"))
+_REPORTED = [
+    "invoice_id",
+    "version_no",
+    "account_id",
+    "partition_month",
+    "invoice_date",
+    "modified_time",
+    "status",
+    "total_amount",
+    "is_deleted",
+]
 
 
 def _mirrored_versions(spark: SparkSession, source_dir: str) -> DataFrame:
-    return read_raw(spark, source_dir, "invoice_versions").select(
-        "invoice_id",
-        "version_no",
-        "account_id",
-        month_label("invoice_date").alias("partition_month"),
-        "invoice_date",
-        "modified_time",
-        "status",
-        "total_amount",
-        is_true(F.col("is_deleted")).alias("is_deleted"),
+    return read_raw(spark, source_dir, "invoice_versions").withColumns(
+        {"partition_month": month_label("invoice_date"), "is_deleted": is_true("is_deleted")}
     )
 
 
@@ -38,9 +40,9 @@ def _mirror(warehouse: Warehouse) -> Table:
 
 def rebuild_mirror(spark: SparkSession, source_dir: str, warehouse_dir: str) -> None:
     """Replace the mirror in one commit with what merging all changes would give. Later merges go on from there."""
-    versions = _mirrored_versions(spark, source_dir)
-    newest = high_watermark(versions, "modified_time") or from_micros(0)
-    _mirror(Warehouse(spark, warehouse_dir)).replace(final_versions(versions), {"watermark": newest.isoformat()})
+    stamp, versions = mirror_stamp(spark, source_dir), _mirrored_versions(spark, source_dir)
+    state = stamp | {"watermark": (high_watermark(versions, "modified_time") or from_micros(0)).isoformat()}
+    _mirror(Warehouse(spark, warehouse_dir)).replace(final_versions(versions), state)
 
 
 def invoice_mirror_merge(
@@ -49,11 +51,18 @@ def invoice_mirror_merge(
     """Merge the changes up to each cutoff, and then the rest, into the mirror of invoices.
 
     Each delta is exported into month folders and merged from there, the highest version winning. Deleted
-    invoices stay, flagged, and an invoice whose date was edited moves to its new month.
+    invoices stay, flagged, and an invoice whose date was edited moves to its new month. The mirror stores every
+    column, so that reports can read it in place of the history; the main ones are returned. One that lacks a column
+    is rebuilt first. Changes are found by ``modified_time``, so backdated ones take ``rebuild_mirror``.
     """
+    stamp = mirror_stamp(spark, source_dir)
     versions, warehouse = _mirrored_versions(spark, source_dir), Warehouse(spark, warehouse_dir)
-    mirror = _mirror(warehouse).create_if_absent(versions.schema)
+    if set(versions.columns) - set(_mirror(warehouse).create_if_absent(versions.schema).read().columns):
+        rebuild_mirror(spark, source_dir, warehouse.root.uri)
+    mirror = _mirror(warehouse)
     landing = warehouse.table("mirror_invoices_delta", partition_by="partition_month")
     for delta, state in pending_pulls(versions, "modified_time", cutoffs, mirror):
         upsert(mirror, landing.replace(delta), ["invoice_id"], "version_no", state)
-    return mirror.read()
+    if not mirror.state.items() >= stamp.items():
+        mirror.record(stamp)
+    return mirror.read().select(*_REPORTED)

@@ -28,7 +28,7 @@ STATEMENT_START, STATEMENT_END = utc("2025-07-15"), utc("2026-06-20")
 
 
 def _invoices_in_currency(spark: SparkSession, source_dir: str, warehouse_dir: str | None) -> DataFrame:
-    return with_currency(live_invoices(spark, source_dir), Export.open(spark, source_dir, warehouse_dir))
+    return with_currency(live_invoices(spark, source_dir, warehouse_dir), Export.open(spark, source_dir, warehouse_dir))
 
 
 def invoice_balances(
@@ -173,7 +173,7 @@ def headline_stats(
     The amount adds up raw numbers across currencies; the main currency says how to read it.
     """
     accounts = Export.open(spark, source_dir, warehouse_dir).accounts()
-    figures = headline(accounts, live_invoices(spark, source_dir), as_of - timedelta(days=days), as_of)
+    figures = headline(accounts, live_invoices(spark, source_dir, warehouse_dir), as_of - timedelta(days=days), as_of)
     return figures.withColumnsRenamed({"documents": "invoices", "amount": "total_billed"})
 
 
@@ -182,7 +182,7 @@ def _sending_by_account(
 ) -> DataFrame:
     """Invoices per account, month and way of sending, with the account's person where known."""
     by_account = (
-        live_invoices(spark, source_dir)
+        live_invoices(spark, source_dir, warehouse_dir)
         .where(within("invoice_date", start, end))
         .groupBy("account_id", month_start("invoice_date").alias("month_start"), sent_method().alias("method"))
         .count()

@@ -35,7 +35,7 @@ def statement_rows(invoices: DataFrame) -> DataFrame:
 def invoice_csv_export(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Deliver all accounts' statements as CSV, one folder per scope, and return what the files hold."""
     export = Export.open(spark, source_dir, warehouse_dir)
-    rows = statement_rows(with_currency(live_invoices(spark, source_dir), export))
+    rows = statement_rows(with_currency(live_invoices(spark, source_dir, warehouse_dir), export))
     in_order = rows.orderBy("scope", "account_id", "invoice_date", "invoice_id")
     warehouse = Warehouse(spark, warehouse_dir)
     path = warehouse.deliver("invoice_statements", lambda path: write_csv(in_order, path, folder_per="scope"))

@@ -31,6 +31,29 @@ def test_daily_rebuild_does_each_piece_of_work_once_and_reports_read_its_marts(s
     assert Counter(work) == dict.fromkeys(pieces, 1)
 
 
+def test_invoice_reports_read_the_mirror_only_while_it_is_current(spark, awkward_dir, tmp_path, warehouse):
+    def reads_history(report):
+        result = getattr(jobs, report)(spark, source, warehouse.root.uri)
+        assert_matches_sql(result, report, source)
+        return any("invoice_versions" in path for path in result.inputFiles())
+
+    source = shutil.copytree(awkward_dir, str(tmp_path / "source"))
+    jobs.invoice_mirror_merge(spark, source, warehouse.root.uri)
+    reports = "invoice_balances", "paid_totals_rollup", "headline_stats", "sent_method_by_month"
+    assert not any(map(reads_history, reports))
+
+    versions = Path(source, "invoice_versions.parquet")
+    pq.write_table(pq.read_table(versions)[:20], versions)
+    assert reads_history("invoice_balances")
+
+
+def test_a_mirror_that_lacks_a_column_is_rebuilt_by_the_next_merge(spark, awkward_dir, warehouse):
+    narrow = jobs.invoice_mirror_merge(spark, awkward_dir, warehouse.root.uri, cutoffs=())
+    warehouse.table("mirror_invoices").replace(narrow)
+    jobs.invoice_mirror_merge(spark, awkward_dir, warehouse.root.uri)
+    assert_matches_sql(jobs.invoice_balances(spark, awkward_dir, warehouse.root.uri), "invoice_balances", awkward_dir)
+
+
 def test_segment_report_rebuilds_only_stale_marts_and_what_reads_them(spark, awkward_dir, tmp_path, warehouse):
     def versions():
         return {name: warehouse.table(name).version for name in warehouse.root.children()}
