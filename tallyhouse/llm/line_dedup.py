@@ -7,6 +7,8 @@ segments, so any line within that many edits contains one of them unchanged, clo
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import batched, combinations
+from math import factorial
 
 import numpy as np
 import pyarrow as pa
@@ -39,12 +41,14 @@ class LineRule:
     """Lines are near copies if both have ``min_length`` characters and ``max_edits`` edits turn one into the other.
 
     Shorter lines must be equal, since a few edits turn any short line into another. ``chunk_rows`` bounds the
-    work of a task and never changes the result.
+    work of a task, and ``keys_per_visit`` is how many hash keys are taken to cost as much as comparing a line with
+    one chunk. Neither changes the result.
     """
 
     max_edits: int = 2
     min_length: int = 20
     chunk_rows: int = 256
+    keys_per_visit: int = 4
 
     def __post_init__(self) -> None:
         if not 0 <= self.max_edits <= min(MAX_BAND, self.min_length - 1):
@@ -137,6 +141,44 @@ def _regrouped_by_alphabet(members: DataFrame, max_edits: int) -> DataFrame:
     return copies.withColumn("group", F.xxhash64("group", "kept", reduced)).drop("kept", "chunk", "chunks")
 
 
+def _deletion_keys(block: pa.RecordBatch, max_edits: int) -> Iterator[Columns]:
+    """Each ``node`` with a ``key`` for every text that is left of it after deleting up to ``max_edits`` characters."""
+    points, offsets = code_points_of(block["text"])
+    lengths, nodes = np.diff(offsets), block["node"].to_numpy()
+    # In a polynomial hash, the piece after each deletion moves down by one more power.
+    moves = np.array([pow(int(GOLDEN), -deleted, 1 << 64) for deleted in range(max_edits + 1)], np.uint64)
+    for length in np.unique(lengths).tolist():
+        rows = np.flatnonzero(lengths == length)
+        terms = points[offsets[rows, None] + np.arange(length)] * np.full(length, GOLDEN).cumprod()
+        sums = np.pad(terms.cumsum(axis=1), ((0, 0), (1, 0)))
+        for deleted in range(max_edits + 1):
+            for portion in batched(combinations(range(length), deleted), _PAIRS_PER_PORTION // len(rows) + 1):
+                cuts = np.array([(-1, *places, length) for places in portion])
+                pieces = sums[:, cuts[:, 1:]] - sums[:, cuts[:, :-1] + 1]
+                keys = salted(pieces @ moves[: deleted + 1], length - deleted)
+                yield {"node": np.repeat(nodes[rows], len(cuts)), "key": keys.ravel().view(np.int64)}
+
+
+def _regrouped_by_deletions(members: DataFrame, rule: LineRule) -> DataFrame:
+    """Break up the groups that have so many chunks that listing a line's deletions is cheaper than visiting them.
+
+    Near copies become equal when at most ``max_edits`` characters are deleted from each. The lines that share such
+    a key are all a few edits apart, so the work for a line no longer grows with the others of its template.
+    """
+    keys = F.pow(F.max(F.length("text")), rule.max_edits) / factorial(rule.max_edits)
+    costs = members.where("chunks > 1").groupBy("group", "chunks").agg(keys.alias("keys"))
+    vast = stage(costs.where(F.col("keys") < F.col("chunks") * rule.keys_per_visit).select("group"))
+    if vast.isEmpty():
+        return members
+
+    lines = stage(members.join(vast, "group", "left_semi").select("node", "place", "text").distinct())
+    kernel = partial(_deletion_keys, max_edits=rule.max_edits)
+    groups = candidate_groups(map_blocks(lines, kernel, "node bigint, key bigint", _BLOCK_BYTES))
+    # Hashing keeps these groups apart from the first ones, which are named after nodes too.
+    regrouped = stage(groups.select(F.xxhash64("group").alias("group"), "node").join(lines, "node"))
+    return members.join(vast, "group", "left_anti").unionByName(in_chunks(regrouped, rule.chunk_rows))
+
+
 def _earlier_pairs(tiles: pa.RecordBatch, tile_offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Each probe with the targets before it in its tile, in bounded portions."""
     probes, targets = (np.flatnonzero(tiles[role].to_numpy(zero_copy_only=False)) for role in ("probe", "target"))
@@ -168,8 +210,8 @@ def _verify(tiles: pa.RecordBatch, tile_offsets: np.ndarray, max_edits: int, all
 def _links(members: DataFrame, rule: LineRule, all_links: bool) -> DataFrame:
     """Rows ``(node, earlier, distance)``: all near copies, or at least one for each line that has an earlier one.
 
-    Groups too large for a chunk are split by alphabet. Where that is not enough, lines are compared within
-    their chunk first, and only those that still need a link visit the other chunks.
+    Groups too large for a chunk are split by alphabet, and the vast ones then by deletions. Where that is not enough,
+    lines are compared within their chunk first, and only those that still need a link visit the other chunks.
     """
 
     def verified(tiles: DataFrame) -> DataFrame:
@@ -182,6 +224,7 @@ def _links(members: DataFrame, rule: LineRule, all_links: bool) -> DataFrame:
         return verified(home_tiles(members))
 
     regrouped = in_chunks(stage(_regrouped_by_alphabet(crowded, rule.max_edits)), rule.chunk_rows)
+    regrouped = _regrouped_by_deletions(regrouped, rule)
     links = verified(home_tiles(members.where("chunks = 1").unionByName(regrouped)))
     crowded = regrouped.where("chunks > 1")
     if crowded.isEmpty():

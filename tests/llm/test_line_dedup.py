@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tallyhouse.llm import line_dedup
 from tallyhouse.llm.edit_distance import bounded_distances
 from tallyhouse.llm.line_dedup import LineRule, dedup_lines, drop_repeated_lines, similar_lines
 from tallyhouse.llm.words import code_points_of
@@ -55,7 +56,13 @@ def test_banded_distance_is_exact_up_to_its_bound(texts, bound):
     assert np.minimum(distances, bound + 1).tolist() == expected
 
 
-RULES = [LineRule(), LineRule(chunk_rows=4), LineRule(max_edits=3, chunk_rows=30)]
+RULES = [
+    LineRule(),
+    LineRule(chunk_rows=4),
+    LineRule(max_edits=3, chunk_rows=30),
+    LineRule(chunk_rows=4, keys_per_visit=100),
+    LineRule(max_edits=3, chunk_rows=2, keys_per_visit=10**6),
+]
 
 
 @pytest.mark.parametrize("rule", RULES)
@@ -81,6 +88,23 @@ def test_a_line_goes_exactly_if_an_earlier_one_is_near(spark, side_by_side, rule
     side_by_side(check)
 
 
+def test_lines_of_one_template_are_not_all_compared(spark, monkeypatch):
+    compared, map_tiles = [], line_dedup.map_tiles
+
+    def counting(tiles, *rest):
+        compared.extend(size**2 for (size,) in tuples(tiles.groupBy("tile").count(), "count"))
+        return map_tiles(tiles, *rest)
+
+    monkeypatch.setattr(line_dedup, "map_tiles", counting)
+    random = Random(2)
+    lines = [f"Your ticket is {random.randrange(10**11, 10**12)}" for _ in range(1000)]
+    corpus = documents(spark, enumerate([*lines, lines[0] + "!"]))
+    links = tuples(similar_lines(corpus, LineRule(chunk_rows=4, keys_per_visit=200)))
+    assert (lines[0] + "!", lines[0], 1) in links
+    assert all(levenshtein(line, earlier) == distance for line, earlier, distance in links)
+    assert sum(compared) < 20 * len(lines)
+
+
 def test_odd_rows_blank_lines_and_short_lines(spark):
     line, long_line = prose(1, 8), prose(2, 3000)
     rows = [
