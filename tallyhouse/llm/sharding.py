@@ -18,6 +18,8 @@ from tallyhouse.sources.scratch import stage
 
 MAX_SHARD_BYTES = 16 << 20
 _HASH_BITS = 62
+# The hash's last bits also depend on the text, so that rows which repeat an id can still be split.
+_TEXT_BITS = 30
 # A directory is this much deeper than an even spread would need, so that one level nearly always settles all.
 _SPARE_BITS = 3
 _BITS_PER_OVERFLOW = 16
@@ -29,9 +31,10 @@ def _leading_bits(bits: str, length: str | int, count: str | int) -> Column:
 
 def _hashed(documents: DataFrame) -> DataFrame:
     identity = F.when(F.isnull("doc_id"), F.xxhash64("text")).otherwise(F.xxhash64(F.col("doc_id").cast("bigint")))
+    first_bits = F.shiftleft(F.shiftrightunsigned(identity, 64 - _HASH_BITS + _TEXT_BITS), _TEXT_BITS)
     return documents.select(
         F.struct("*").alias("row"),
-        F.shiftrightunsigned(identity, 64 - _HASH_BITS).alias("hash"),
+        (first_bits + F.shiftrightunsigned(F.xxhash64(identity, "text"), 64 - _TEXT_BITS)).alias("hash"),
         F.octet_length(whole_text()).cast("bigint").alias("n_bytes"),
     )
 
@@ -89,7 +92,7 @@ def assign_shards(documents: DataFrame, max_bytes: int = MAX_SHARD_BYTES) -> Dat
     """``doc_id`` and UTF-8 ``n_bytes`` of every row, with its ``shard``, that shard's ``depth`` and ``shard_bytes``.
 
     A shard is named ``s`` and its hash prefix in binary. Each holds at most ``max_bytes`` of text, except one
-    that cannot be split: a single longer document, or rows that repeat one id. Null and empty texts weigh
+    that cannot be split: a single longer document, or rows equal in id and text. Null and empty texts weigh
     nothing, rows without an id are hashed by their text, other columns are ignored, and an empty table has no
     shards. The directory is a table, and never collected.
     """

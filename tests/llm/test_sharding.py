@@ -22,8 +22,12 @@ def split_recursively(entries, limit, prefix=""):
 def test_only_oversized_buckets_split(spark, side_by_side, limit):
     def check(limit):
         corpus = documents(spark, ROWS + ODD_ROWS + [(7, prose(7))] * 150)
-        hashes = corpus.selectExpr("if(doc_id IS NULL, xxhash64(text), xxhash64(doc_id))", "doc_id", "text")
-        entries = [(f"{value % 2**64:064b}", n, len((text or "").encode())) for value, n, text in hashes.collect()]
+        identity = "if(doc_id IS NULL, xxhash64(text), xxhash64(doc_id))"
+        hashes = corpus.selectExpr(identity, f"xxhash64({identity}, text)", "doc_id", "text").collect()
+        entries = [
+            (f"{of_id % 2**64:064b}"[:32] + f"{of_row % 2**64:064b}"[:30], n, len((text or "").encode()))
+            for of_id, of_row, n, text in hashes
+        ]
         assert tuples(assign_shards(corpus, limit)) == in_order(split_recursively(entries, limit))
 
     side_by_side(check)
@@ -42,3 +46,9 @@ def test_files_hold_every_row_within_the_limit_and_are_never_overwritten(spark,
 
 def test_empty_table(spark, tmp_path):
     assert write_shards(documents(spark, []), str(tmp_path / "shards")).collect() == []
+
+
+def test_different_texts_under_one_id_are_split_to_fit(spark):
+    shards = assign_shards(documents(spark, [(1, f"{number:0100}") for number in range(50)]), max_bytes=1000)
+    sizes = [size for _, size in shards.groupBy("shard").sum("n_bytes").collect()]
+    assert sum(sizes) == 5000 and max(sizes) <= 1000
