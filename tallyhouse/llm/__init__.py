@@ -1,6 +1,7 @@
 """Operators that turn a raw text corpus into training data for language models.
 
-They take a DataFrame with ``doc_id`` (long) and ``text`` (string), and share these rules:
+Those on embeddings take ``vec_id`` and ``embedding``, and state their own rules. Those on texts take a DataFrame
+with ``doc_id`` (long) and ``text`` (string), and share these:
 
 * A null text counts as empty, and invalid UTF-8 is replaced by U+FFFD. Texts of any length are processed whole.
 * Ids need not be unique or present. A null id sorts first, and rows equal in id and text get equal results.
