@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.bpe import Vocabulary, round_trip
 from tallyhouse.llm.decontamination import flag_contamination
 from tallyhouse.llm.documents import is_held_out, read_corpus
+from tallyhouse.llm.license_templates import BASE_PHRASES
+from tallyhouse.llm.licenses import scan_licenses
 from tallyhouse.llm.line_dedup import dedup_lines
 from tallyhouse.llm.lm_scoring import score_documents
 from tallyhouse.llm.near_dedup import near_duplicate_classes
@@ -107,3 +109,18 @@ def encoding_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
 def bpe_round_trip(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's number of tokens, with checksums of its ids and of the bytes that they decode to."""
     return round_trip(read_corpus(spark, source_dir), encoding_vocabulary(tokenizer_dir), keep_ids=False)
+
+
+def license_scan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's license labels, and how often and where it names one of the three commonest licenses."""
+    base = F.filter("matches", lambda match: match["template"] < len(BASE_PHRASES))
+    return scan_licenses(read_corpus(spark, source_dir)).select(
+        "doc_id",
+        "n_words",
+        F.aggregate(base["places"], F.lit(0).cast("bigint"), lambda total, places: total + places).alias("n_base"),
+        F.array_min(base["first_word"]).alias("first_word"),
+        F.array_max(base["last_word"]).alias("last_word"),
+        F.array_join(F.sort_array(F.array_distinct(base["label"])), ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+    )

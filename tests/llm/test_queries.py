@@ -12,6 +12,7 @@ import pytest
 from pyspark import Broadcast, cloudpickle
 
 from tallyhouse.llm import queries
+from tests.llm.test_licenses import plain_words
 from tests.llm.test_pii import plain_spans
 from tests.support import physical_plan, rows_of
 
@@ -27,6 +28,8 @@ LEADING_COLUMNS = {
     "sharding": "doc_id:bigint,n_bytes:bigint,shard:string",
     "toxicity": "doc_id:bigint,held_out:boolean,score:double,predicted:int",
     "bpe_round_trip": "doc_id:bigint,n_tokens:bigint,ids_sha256:string,decoded_sha256:string",
+    "license_scan": "doc_id:bigint,n_words:bigint,n_base:bigint,first_word:bigint,last_word:bigint,"
+    "base_labels:string,labels:string,score:double",
 }
 
 
@@ -57,6 +60,27 @@ def test_personal_data_digests(spark, data_dir):
             assert row[f"n_{kind}"] == sum(span[0] == kind for span in spans)
 
 
+def test_license_places(spark, data_dir):
+    names = {"mit": ["mit", "license"], "apache": ["apache", "license"], "gpl": ["general", "public", "license"]}
+    texts = column_by_id(data_dir / "sf0.01/documents.parquet", "text")
+    rows = rows_of(queries.license_scan(spark, str(data_dir / "sf0.01")))
+    assert any(row["n_base"] for row in rows) and any(row["labels"] != row["base_labels"] for row in rows)
+    for row in rows:
+        words = plain_words(texts[row["doc_id"]])
+        found = {n: kind for kind, name in names.items() for n in range(len(words)) if words[n : n + len(name)] == name}
+        assert (row["n_words"], row["n_base"]) == (len(words), len(found))
+        assert (row["first_word"], row["last_word"]) == (min(found, default=None), max(found, default=None))
+        assert row["base_labels"] == ",".join(sorted(set(found.values())))
+
+
+def test_held_out_tenth_and_token_limit(spark, data_dir):
+    scored = rows_of(queries.lm_scoring(spark, str(data_dir / "sf0.001")))
+    counted = rows_of(queries.token_counts(spark, str(data_dir / "sf0.001")))
+    held_out = {(row["held_out"], zlib.crc32(str(row["doc_id"]).encode()) % 10 == 0) for row in scored}
+    over_limit = {(row["over_limit"], row["n_tokens"] > 512) for row in counted}
+    assert held_out == over_limit == {(True, True), (False, False)}
+
+
 @pytest.fixture(scope="module")
 def toxicity_recall_and_precision(spark, data_dir):
     labels = column_by_id(data_dir / "sf0.1/labels.parquet", "toxic")
