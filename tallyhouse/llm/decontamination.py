@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cache, reduce
 from itertools import combinations
 
 import numpy as np
@@ -23,38 +23,59 @@ _BITS_PER_SEED = 5
 _BLOCK_BYTES = 1 << 20
 _SEEDS_PER_BATCH = 1 << 16
 
+# A mask, after the window of the items that it serves. The column ``mask`` holds its place in a list of these.
+Seeding = tuple[int, str]
+
 
 def _places(mask: str) -> list[int]:
     return [place for place, sign in enumerate(mask) if sign == "1"]
 
 
+def _is_lossless(masks: Sequence[str], window: int, substitutions: int) -> bool:
+    """Whether, wherever the substitutions fall, some mask fits into the window without touching them."""
+    placements = [
+        {shift + place for place in _places(mask)} for mask in masks for shift in range(window - len(mask) + 1)
+    ]
+    changes = combinations(range(window), substitutions)
+    return all(any(placement.isdisjoint(changed) for placement in placements) for changed in changes)
+
+
+@cache
+def _heaviest_mask(window: int, substitutions: int) -> str:
+    """Among masks of evenly spaced runs, the lossless one that covers the most words, and so hits least by chance."""
+    patterns = (("1" * run + "0" * gap) * window for run in range(1, window + 1) for gap in range(substitutions + 1))
+    masks = {pattern[:span].rstrip("0") for pattern in patterns for span in range(1, window + 1)}
+    heaviest_first = sorted(masks, key=lambda mask: (-mask.count("1"), mask))
+    return next(mask for mask in heaviest_first if _is_lossless([mask], window, substitutions))
+
+
 @dataclass(frozen=True)
 class OverlapRule:
     """Texts overlap where ``window`` consecutive words agree in all but ``substitutions`` places.
 
-    A seed is the hash of the words under the ones of a mask. The masks must be lossless: wherever the
-    substitutions fall, some mask fits into the window without touching them. A benchmark item too short
-    for the window must occur whole and unchanged, and one of fewer than ``min_words`` words is too
-    unspecific to count at all. ``max_contexts`` bounds the comparisons per hit and never changes the result.
+    A seed is the hash of the words under the ones of a mask, and together the masks must be lossless. A shorter
+    benchmark item is its own window, with a mask of its own and substitutions in proportion: by default none up to
+    five words, one up to eleven, and two beyond. ``max_contexts`` bounds the comparisons per hit and never changes
+    the result.
     """
 
     window: int = 13
     substitutions: int = 2
     masks: Sequence[str] = ("11110111", "111101011", "11001001111")
-    min_words: int = 6
     max_contexts: int = 64
 
     def __post_init__(self) -> None:
-        if not 0 < self.min_words <= self.window <= 32:
-            raise ValueError("the window must have between min_words and 32 words")
-        placements = [
-            {shift + place for place in _places(mask)}
-            for mask in self.masks
-            for shift in range(self.window - len(mask) + 1)
-        ]
-        for changed in combinations(range(self.window), self.substitutions):
-            if not any(placement.isdisjoint(changed) for placement in placements):
-                raise ValueError(f"every mask misses a window with substitutions at {changed}")
+        if not 0 <= 2 * self.substitutions < self.window <= 32:
+            raise ValueError("the window may have up to 32 words, most of which must agree")
+        if not _is_lossless(self.masks, self.window, self.substitutions):
+            raise ValueError("every mask misses some window with that many substitutions")
+
+    def tolerated(self, window: int) -> int:
+        """The substitutions allowed in a window of that many words."""
+        return self.substitutions * (window + 1) // self.window
+
+    def masks_for(self, window: int) -> Sequence[str]:
+        return self.masks if window == self.window else [_heaviest_mask(window, self.tolerated(window))]
 
 
 DEFAULT_RULE = OverlapRule()
@@ -84,7 +105,7 @@ class SeedFilter:
 
 
 def _seed_rows(
-    texts: DataFrame, key_field: str, masks: Sequence[str], window: int, wanted: SeedFilter | None = None
+    texts: DataFrame, key_field: str, seedings: Sequence[Seeding], window: int, wanted: SeedFilter | None = None
 ) -> DataFrame:
     """Every ``seed`` of each text with the ``words`` of all windows around it, the first of them at ``place``.
 
@@ -96,7 +117,7 @@ def _seed_rows(
     def seeds_of(block: pa.RecordBatch) -> Iterator[Columns]:
         words, offsets = word_hashes(block["text"], keep_punctuation=False)
         yield {key: block[key]}
-        for number, mask in enumerate(masks):
+        for number, (_, mask) in enumerate(seedings):
             seeds = window_hashes(words, _places(mask)) ^ salted(np.zeros(1, np.uint64), number)
             starts = wanted.passing(seeds) if wanted else np.arange(len(seeds))
             starts = starts[starts + len(mask) <= offsets[np.searchsorted(offsets, starts, "right")]]
@@ -123,23 +144,30 @@ def _agreement(words: str, item_words: str, places: int) -> Column:
     return sum(F.when(agrees, 1 << place).otherwise(0).cast("bigint") for place, agrees in enumerate(same))
 
 
-def _verified(agreement: Column, item_length: Column, rule: OverlapRule) -> Column:
-    """Those bits of the agreement that lie in a window which meets the rule, or that make up a whole item."""
-    windows = [agreement.bitwiseAND((1 << rule.window) - 1 << shift) for shift in range(rule.window)]
-    passing = [F.when(F.bit_count(bits) >= rule.window - rule.substitutions, bits).otherwise(0) for bits in windows]
-    return reduce(Column.bitwiseOR, passing, F.when(F.bit_count(agreement) == item_length, agreement).otherwise(0))
+def _verified(agreement: Column, needed: Column, window: int) -> Column:
+    """Those bits of the agreement that lie in a window with the needed number of them."""
+    windows = [agreement.bitwiseAND((1 << window) - 1 << shift) for shift in range(window)]
+    return reduce(Column.bitwiseOR, (F.when(F.bit_count(bits) >= needed, bits).otherwise(0) for bits in windows))
 
 
-def _seeds(documents: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> tuple[DataFrame, DataFrame]:
-    """The seed rows of the documents, less most that cannot match, and those of the benchmark."""
-    items = benchmark.select(F.col("item_id").cast("bigint"), whole_text().alias("text")).distinct()
-    masks, is_short_mask = [*rule.masks, "1" * rule.min_words], F.col("mask") == len(rule.masks)
-    item_seeds = _seed_rows(items, "item_id bigint", masks, rule.window)
-    item_seeds = stage(item_seeds.where(~is_short_mask | (F.col("length") < rule.window)))
-    if item_seeds.where(is_short_mask).isEmpty():
-        masks = rule.masks
+def _seedings(items: DataFrame, rule: OverlapRule) -> list[Seeding]:
+    """The masks of the full window and of each shorter one that an item has. Each costs a hash per corpus word."""
 
-    return stage(_seed_rows(keyed_texts(documents), DOCUMENT, masks, rule.window, SeedFilter(item_seeds))), item_seeds
+    def windows_of(block: pa.RecordBatch) -> Iterator[Columns]:
+        lengths = np.diff(word_hashes(block["text"], keep_punctuation=False)[1])
+        yield {"window": np.unique(lengths[(lengths > 0) & (lengths < rule.window)])}
+
+    shorter = [window for (window,) in map_blocks(items, windows_of, "window int").distinct().collect()]
+    return [(window, mask) for window in (rule.window, *sorted(shorter)) for mask in rule.masks_for(window)]
+
+
+def _contexts(items: DataFrame, seedings: Sequence[Seeding], rule: OverlapRule) -> DataFrame:
+    """The distinct seed rows of each item under its own masks, with the number of agreeing words ``needed``."""
+    window = F.get(F.lit([window for window, _ in seedings]), "mask")
+    needed = F.get(F.lit([window - rule.tolerated(window) for window, _ in seedings]), "mask")
+    seeds = _seed_rows(items, "item_id bigint", seedings, rule.window)
+    own = seeds.where(window == F.least("length", F.lit(rule.window)))
+    return stage(own.select("item_id", "mask", "seed", "words", needed.alias("needed")).distinct())
 
 
 def _extent(bits: str) -> list[Column]:
@@ -154,82 +182,79 @@ def _extent(bits: str) -> list[Column]:
 
 def _compared_overlaps(seeds: DataFrame, contexts: DataFrame, rule: OverlapRule) -> DataFrame:
     """Overlaps found by comparing the words around a hit with each context that its seed has in the benchmark."""
-    hits = seeds.drop("length").join(contexts.withColumnRenamed("words", "item_words"), ["mask", "seed"])
+    hits = seeds.join(contexts.withColumnRenamed("words", "item_words"), ["mask", "seed"])
     hits = hits.withColumn("agreement", computed_once(_agreement("words", "item_words", 2 * rule.window - 1)))
-    hits = hits.withColumn("bits", computed_once(_verified(F.col("agreement"), F.col("length"), rule)))
+    hits = hits.withColumn("bits", computed_once(_verified(F.col("agreement"), F.col("needed"), rule.window)))
     return hits.where("bits != 0").groupBy("document", "item_id").agg(*_extent("bits"))
 
 
-def _widenings(rule: OverlapRule) -> list[list[int]]:
-    """For each mask, every least set of places around it whose agreement meets the rule, as bits over ``words``.
+def _widenings(window: int, mask: str, rule: OverlapRule) -> list[int]:
+    """Every least set of places around the mask whose agreement is an overlap, as bits over ``words``."""
+    origin = rule.window - len(mask)
+    own = {origin + place for place in _places(mask)}
+    spans = [set(range(start, start + window)) for start in range(rule.window - window, origin + 1)]
+    kept = (span - set(gaps) for span in spans for gaps in combinations(span - own, rule.tolerated(window)))
+    return sorted({sum(1 << place for place in places) for places in kept})
 
-    The last mask is that of short items, which start with it and must agree to their end.
-    """
-    widenings = []
-    for mask in rule.masks:
-        origin = rule.window - len(mask)
-        own = {origin + place for place in _places(mask)}
-        windows = [set(range(start, start + rule.window)) for start in range(origin + 1)]
-        kept = (window - set(gaps) for window in windows for gaps in combinations(window - own, rule.substitutions))
-        widenings.append(sorted({sum(1 << place for place in places) for places in kept}))
-    lengths = range(rule.min_words, rule.window + 1)
-    return [*widenings, [(1 << length) - 1 << rule.window - rule.min_words for length in lengths]]
-
-
-def _widened(seeds: DataFrame, rule: OverlapRule) -> DataFrame:
+
+def _widened(seeds: DataFrame, seedings: Sequence[Seeding], rule: OverlapRule) -> DataFrame:
     """Each seed row once for every widening that lies within its text, as ``bits``, with a ``key`` of its words."""
-    places, widenings = 2 * rule.window - 1, F.lit(_widenings(rule)).cast("array<array<bigint>>")
+    places = 2 * rule.window - 1
+    widenings = F.lit([_widenings(*seeding, rule) for seeding in seedings]).cast("array<array<bigint>>")
     rows = seeds.withColumn("present", computed_once(_agreement("words", "words", places)))
     rows = rows.withColumn("bits", F.explode(F.get(widenings, "mask"))).where("bits & present = bits")
     kept = (F.when(F.getbit("bits", F.lit(place)) == 1, F.get("words", place)) for place in range(places))
     return rows.withColumn("key", F.xxhash64("seed", "bits", *kept))
 
 
-def _keyed_overlaps(seeds: DataFrame, contexts: DataFrame, rule: OverlapRule) -> DataFrame:
+def _keyed_overlaps(seeds: DataFrame, contexts: DataFrame, seedings: Sequence[Seeding], rule: OverlapRule) -> DataFrame:
     """Overlaps at seeds that many items share, such as the words of a question template.
 
     These seeds are widened until equal keys are themselves an overlap, so no pair is formed only to be rejected.
     Keys that the same items hold share a ``holders`` hash, and a document meets each such set of items once.
     """
-    is_whole = (F.col("mask") < len(rule.masks)) | (F.bit_count("bits") == F.col("length"))
-    item_keys = stage(_widened(contexts, rule).where(is_whole).select("key", "item_id").distinct())
+    item_keys = stage(_widened(contexts, seedings, rule).select("key", "item_id").distinct())
     keys = stage(item_keys.groupBy("key").agg(F.bit_xor(F.xxhash64("item_id")).alias("holders")))
     items = keys.groupBy("holders").agg(F.min("key").alias("key")).join(item_keys, "key")
-    found = _widened(seeds, rule).join(keys, "key").groupBy("document", "holders").agg(*_extent("bits"))
+    found = _widened(seeds, seedings, rule).join(keys, "key").groupBy("document", "holders").agg(*_extent("bits"))
     return found.join(items, "holders").select("document", "item_id", "first_word", "last_word")
 
 
-def _overlaps(seeds: DataFrame, item_seeds: DataFrame, rule: OverlapRule) -> DataFrame:
-    """One row per ``document`` and ``item_id`` that overlap, with the ``first_word`` and ``last_word`` that do."""
-    contexts = stage(item_seeds.where(F.isnotnull("seed")).drop("place").distinct())
+def _search(documents: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> tuple[DataFrame, DataFrame]:
+    """Every row's ``document`` key, and the overlaps as rows ``(document, item_id, first_word, last_word)``."""
+    items = stage(benchmark.select(F.col("item_id").cast("bigint"), whole_text().alias("text")).distinct())
+    seedings = _seedings(items, rule)
+    contexts = _contexts(items, seedings, rule)
+    seeds = stage(_seed_rows(keyed_texts(documents), DOCUMENT, seedings, rule.window, SeedFilter(contexts)))
+    keys = seeds.where(F.isnull("seed")).select("document")
+
     crowded = stage(contexts.groupBy("seed").count().where(F.col("count") > rule.max_contexts).select("seed"))
     if crowded.isEmpty():
-        return _compared_overlaps(seeds, contexts, rule)
+        return keys, _compared_overlaps(seeds, contexts, rule)
 
     compared = _compared_overlaps(seeds, contexts.join(crowded, "seed", "left_anti"), rule)
-    keyed = _keyed_overlaps(*(side.join(crowded, "seed", "left_semi") for side in (seeds, contexts)), rule)
+    keyed = _keyed_overlaps(*(side.join(crowded, "seed", "left_semi") for side in (seeds, contexts)), seedings, rule)
     both = compared.unionByName(keyed).groupBy("document", "item_id")
-    return both.agg(F.min("first_word").alias("first_word"), F.max("last_word").alias("last_word"))
+    return keys, both.agg(F.min("first_word").alias("first_word"), F.max("last_word").alias("last_word"))
 
 
 def flag_contamination(documents: DataFrame, benchmark: DataFrame, rule: OverlapRule = DEFAULT_RULE) -> DataFrame:
     """``doc_id`` of every row, whether it is ``contaminated``, and its ``overlaps`` with benchmark items.
 
-    An overlap is ``(item_id, first_word, last_word)``.
-    Words are lower-cased runs of letters and digits, counted from 0 in the document. A window may reach past
-    the end of either text, and the missing words then count as substituted. Seeds of both sides meet in a
-    join, so the benchmark may be of any size, and a phrase that many items and documents share pairs only those
-    that do overlap.
+    An overlap is ``(item_id, first_word, last_word)``. Words are lower-cased runs of letters and digits, or single
+    Chinese and Japanese characters, counted from 0 in the document. A window may reach past the end of either text,
+    and the missing words then count as substituted. Seeds of both sides meet in a join, so the benchmark may be of
+    any size, and a phrase that many items and documents share pairs only those that do overlap.
 
-    Null and empty texts are clean, and null or empty items match nothing. Long texts are searched whole. Rows
-    with null or repeated ids are judged like any other, and repeated items count once. Other columns are
-    ignored. An empty benchmark leaves every row clean, and an empty corpus gives no rows.
+    Every item that has a word is looked for, so one that is just "yes" flags every text with that word. Null and empty
+    texts are clean, and null or empty items match nothing. Long texts are searched whole. Rows with null or repeated
+    ids are judged like any other, and repeated items count once. Other columns are ignored. An empty benchmark leaves
+    every row clean, and an empty corpus gives no rows.
     """
     overlap = F.struct("item_id", "first_word", "last_word")
-    seeds, item_seeds = _seeds(documents, benchmark, rule)
-    found = _overlaps(seeds, item_seeds, rule).groupBy("document")
-    found = found.agg(F.sort_array(F.collect_list(overlap)).alias("overlaps"))
-    return lookup(seeds.where(F.isnull("seed")).select("document"), found, "document").select(
+    keys, overlaps = _search(documents, benchmark, rule)
+    found = overlaps.groupBy("document").agg(F.sort_array(F.collect_list(overlap)).alias("overlaps"))
+    return lookup(keys, found, "document").select(
         "document.doc_id",
         F.isnotnull("overlaps").alias("contaminated"),
         F.coalesce("overlaps", F.array()).alias("overlaps"),
@@ -240,4 +265,5 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, rule: OverlapR
     """The rows that ``flag_contamination`` finds clean, with all their columns."""
     # Which item a document overlaps does not matter here, so all share one id and a document is found once.
     unnamed = benchmark.select(F.lit(0).alias("item_id"), "text")
-    return without(documents, stage(_overlaps(*_seeds(documents, unnamed, rule), rule)))
+    _, overlaps = _search(documents, unnamed, rule)
+    return without(documents, stage(overlaps))

@@ -70,13 +70,22 @@ def _span_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> n
     return hashes
 
 
+def _ideograph_edges(data: np.ndarray) -> np.ndarray:
+    """Where kana and Chinese characters start and stop: U+3000 to U+9FFF, and the planes from U+20000 to U+3FFFF."""
+    leads = np.flatnonzero(data >= 0xE3)
+    common, rare = leads[data[leads] <= 0xE9], leads[(data[leads] == 0xF0) & (data[leads + 1] >= 0xA0)]
+    return np.concatenate((common, common + 3, rare, rare + 4))
+
+
 def word_hashes(texts: pa.Array, keep_punctuation: bool) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of each lower-cased word, and the offset of each text's first word.
 
-    Words are runs of anything but white space, or without ``keep_punctuation`` runs of letters and digits.
+    Words are runs of anything but white space. Without ``keep_punctuation`` they are runs of letters and digits, and
+    single characters in Chinese and Japanese, which are written without spaces.
     """
     data, offsets = bytes_of(pc.utf8_lower(texts))
-    starts, stops = runs_within(byte_classes(data) >= (OTHER if keep_punctuation else LETTER), offsets)
+    cuts = offsets if keep_punctuation else np.append(offsets, _ideograph_edges(data))
+    starts, stops = runs_within(byte_classes(data) >= (OTHER if keep_punctuation else LETTER), cuts)
     return _span_hashes(data, starts, stops - starts), np.searchsorted(starts, offsets)
 
 

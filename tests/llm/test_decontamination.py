@@ -22,13 +22,13 @@ def substituted(passage, places):
 
 
 def brute_force_overlap(text, item):
-    """The first and last agreeing word of all aligned windows in which 11 of 13 words agree."""
+    """The first and last agreeing word of all aligned windows in which 11 of 13 words, or enough of fewer, agree."""
     ours, theirs = (re.findall(r"[^\W_]+", each.lower()) for each in (text, item))
-    found = set()
+    found, needed = set(), [0, 1, 2, 3, 4, 5, 5, 6, 7, 8, 9, 10, 10, 11][min(len(theirs), 13)]
     for shift in range(-len(theirs), len(ours)):
         same = [n + shift for n, word in enumerate(theirs) if 0 <= n + shift < len(ours) and ours[n + shift] == word]
         for start in same:
-            if len(window := [place for place in same if start <= place < start + 13]) >= 11:
+            if len(window := [place for place in same if start <= place < start + 13]) >= needed:
                 found.update(window)
     return {"first_word": min(found), "last_word": max(found)} if found else None
 
@@ -55,9 +55,30 @@ def test_overlaps_equal_brute_force(spark, rule):
 def test_short_items_odd_items_and_odd_rows(spark, rule):
     tail = " ".join(words(9005, 60_000)[-13:])
     items = [(1, prose(1, 7)), (1, prose(1, 7)), (2, "too few words"), (3, None), (4, ""), (None, tail)]
-    rows = [(1, f"so {prose(1, 7)} ends"), (2, substituted(words(1, 7), [6])), (3, "too few words"), *ODD_ROWS]
+    rows = [(1, f"so {prose(1, 7)} ends"), (2, substituted(words(1, 7), [0, 6])), (3, "too few words"), *ODD_ROWS]
     flags = flag_contamination(documents(spark, rows), benchmark(spark, items), rule)
-    assert tuples(flags, "doc_id", "contaminated") == in_order((n, n in (1, 9005)) for n, _ in rows)
+    assert tuples(flags, "doc_id", "contaminated") == in_order((n, n in (1, 3, 9005)) for n, _ in rows)
+
+
+@pytest.mark.parametrize("rule", RULES[::2])
+def test_items_of_every_length_equal_brute_force(spark, rule):
+    items = {length: [f"w{length}x{place}" for place in range(length)] for length in range(1, 15)}
+    changes = [(length, places) for length in items for n in range(3) for places in combinations(range(length), n)]
+    texts = [f"{prose(n, n % 3)} {substituted(items[length], places)}" for n, (length, places) in enumerate(changes)]
+    listed = benchmark(spark, [(length, " ".join(item)) for length, item in items.items()])
+    flags = flag_contamination(documents(spark, enumerate(texts)), listed, rule)
+    for n, overlaps in tuples(flags, "doc_id", "overlaps"):
+        overlap = brute_force_overlap(texts[n], " ".join(items[changes[n][0]]))
+        assert overlaps == ([{"item_id": changes[n][0]} | overlap] if overlap else [])
+
+
+def test_short_questions_and_scripts_without_spaces(spark):
+    chinese = "一辆火车从甲地开往乙地每小时行驶六十千米请问五小时后它离𠮷田还有多远"
+    texts = ["So, who painted the Mona Lisa?", f"题目{chinese[:9]}丙{chinese[10:18]}", chinese[-13:]]
+    texts += ["Who painted the fence? Lisa.", chinese[:10]]
+    items = benchmark(spark, [(1, "Who painted the Mona Lisa?"), (2, chinese)])
+    flags = flag_contamination(documents(spark, enumerate(texts)), items)
+    assert tuples(flags, "doc_id", "overlaps.item_id") == [(0, [1]), (1, [2]), (2, [2]), (3, []), (4, [])]
 
 
 def test_a_phrase_in_every_item_and_document_flags_only_real_overlaps(spark):
