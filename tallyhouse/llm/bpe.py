@@ -2,8 +2,8 @@
 
 import base64
 import hashlib
-import heapq
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from functools import lru_cache
 from itertools import pairwise
 from pathlib import Path
 
@@ -13,13 +13,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import GOLDEN, ranges, spans_of_weight
+from tallyhouse.llm.arrays import GOLDEN, offsets_of, ranges, spans_of_weight
 from tallyhouse.llm.blocks import binaries_of, block_spans, bytes_of, lists_of, values_of
 from tallyhouse.llm.documents import whole_text
 from tallyhouse.llm.pretokens import pre_tokens
 from tallyhouse.session import prepare
 
-WIDEST_MATRIX = 512
+# A matrix costs the square of its width, so pre-tokens are merged in strips of this many bytes.
+STRIP_BYTES = 512
 _NO_MERGE = np.iinfo(np.int32).max
 _IDS_PER_BLOCK = 1 << 20
 
@@ -97,52 +98,62 @@ class Vocabulary:
             ranks[each, at] = self.pairs.rank(best, tokens[each, at + 1])
         return merged
 
-    def _merge_long(self, piece: bytes) -> list[int]:
-        """The same merges, taken from a heap, since a matrix costs the square of its width."""
-        stop_of = {start: start + 1 for start in range(len(piece))}
-        start_of = {stop: start for start, stop in stop_of.items()}
-        offers: list[tuple[int, int, int, int]] = []
-
-        def offer(joint: int) -> None:
-            if joint in start_of and joint in stop_of:
-                start, stop = start_of[joint], stop_of[joint]
-                if (rank := self.ranks.get(piece[start:stop])) is not None:
-                    heapq.heappush(offers, (rank, start, joint, stop))
-
-        for joint in range(1, len(piece)):
-            offer(joint)
-        while offers:
-            _, start, joint, stop = heapq.heappop(offers)
-            if stop_of.get(start) == joint and stop_of.get(joint) == stop:
-                del stop_of[joint], start_of[joint]
-                stop_of[start], start_of[stop] = stop, start
-                offer(start)
-                offer(stop)
-        return [self.ranks[piece[start:stop]] for start, stop in stop_of.items()]
-
-    def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
-        """The ids of each pre-token. They are gathered in the places of its bytes, the rest being padding."""
-        data, offsets = bytes_of(pieces)
+    def _merge(self, strips: pa.Array) -> pa.Array:
+        """The ids of each byte string, from one matrix for each bucket of similar lengths."""
+        data, offsets = bytes_of(strips)
         starts, lengths = offsets[:-1], np.diff(offsets)
         ids = np.full(len(data), self.padding, np.int32)
-
-        whole = pc.index_in(pieces, self.spellings).fill_null(self.padding).to_numpy()
-        ids[starts] = whole
         step = np.maximum(4, 2 ** np.frexp(lengths)[1] // 4)
-        widths = np.where(whole == self.padding, -(-lengths // step) * step, 0)
-        for width in np.unique(widths[(widths > 0) & (widths <= WIDEST_MATRIX)]):
+        widths = -(-lengths // step) * step
+        for width in np.unique(widths):
             bucket = np.flatnonzero(widths == width)
             places, filled = ranges(starts[bucket], lengths[bucket]), np.arange(width) < lengths[bucket, None]
             tokens = np.full(filled.shape, self.padding, np.int32)
             tokens[filled] = self.byte_ids[data[places]]
             ids[places] = self._merge_rows(tokens)[filled]
-        for row in np.flatnonzero(widths > WIDEST_MATRIX):
-            merged = self._merge_long(pieces[row].as_py())
-            ids[starts[row] : starts[row] + len(merged)] = merged
-
         real = np.flatnonzero(ids != self.padding)
         return lists_of(ids[real], np.searchsorted(real, offsets))
 
+    def _stitched(self, strips: Iterable[list[int]]) -> list[int]:
+        """The ids of a pre-token from those of its strips.
+
+        Tokens are the encoding of their bytes exactly if every two neighbours are. So those around a seam are merged
+        anew, reaching further out until the outermost ones stay as they were.
+        """
+
+        @lru_cache
+        def merged_anew(*ids: int) -> list[int]:
+            return self._merge(self.decode(pa.array([ids])))[0].as_py()
+
+        done: list[int] = []
+        for ahead in strips:
+            reach = 1
+            while done:
+                seam = merged_anew(*done[-reach:], *ahead[:reach])
+                left_holds = reach >= len(done) or seam[0] == done[-reach]
+                if left_holds and (reach >= len(ahead) or seam[-1] == ahead[reach - 1]):
+                    done[-reach:], ahead = seam, ahead[reach:]
+                    break
+                reach *= 2
+            done += ahead
+        return done
+
+    def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
+        """The ids of each pre-token: its own if it is a token, else those that merging its bytes gives."""
+        own = pc.index_in(pieces, self.spellings)
+        data, offsets = bytes_of(pieces.filter(own.is_null()))
+        counts = -(-np.diff(offsets) // STRIP_BYTES)
+        cuts = np.repeat(offsets[:-1], counts) + STRIP_BYTES * ranges(0, counts)
+        strips = self._merge(binaries_of(data, np.append(cuts, len(data))))
+
+        rows, long = offsets_of(counts)[:-1], np.flatnonzero(counts > 1)
+        stitched = [self._stitched(strips.slice(rows[piece], counts[piece]).to_pylist()) for piece in long]
+        rows[long] = len(strips) + np.arange(len(long))
+        chosen = np.arange(len(pieces))
+        chosen[np.flatnonzero(own.is_null())] = len(pieces) + rows
+        whole = lists_of(own.fill_null(self.padding).to_numpy()[:, None])
+        return pa.concat_arrays([whole, strips, pa.array(stitched, strips.type)]).take(chosen)
+
     def _encode_block(self, texts: pa.Array) -> pa.Array:
         pieces, text_offsets = pre_tokens(texts)
         coded = pieces.dictionary_encode()

@@ -9,8 +9,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from tallyhouse.llm import queries
-from tallyhouse.llm.bpe import WIDEST_MATRIX, Vocabulary, decode_documents, encode_documents, round_trip
+from tallyhouse.llm import bpe, queries
+from tallyhouse.llm.bpe import STRIP_BYTES, Vocabulary, decode_documents, encode_documents, round_trip
 from tallyhouse.llm.pretokens import SPLIT_PATTERN, pre_tokens, tokenizer_file
 from tallyhouse.llm.token_counts import count_tokens
 from tests.llm.corpus import ODD_ROWS, documents, in_order, prose
@@ -46,12 +46,22 @@ def test_any_text_encodes_as_in_tiktoken_and_decodes_to_itself(vocabulary, encod
     assert vocabulary.decode(ids).to_pylist() == [text.encode() for text in texts]
 
 
-def test_pre_tokens_on_both_sides_of_the_widest_matrix(vocabulary, encode):
+def test_pre_tokens_of_one_strip_and_of_several(vocabulary, encode):
     runs = "a" * 2000, "-" * 2000, prose(1, 600).replace(" ", "")
-    texts = [run[:length] for run in runs for length in (100, WIDEST_MATRIX, WIDEST_MATRIX + 1, 2000)]
+    texts = [run[:length] for run in runs for length in (100, STRIP_BYTES, STRIP_BYTES + 1, 2000)]
     assert vocabulary.encode(pa.array(texts)).to_pylist() == [encode(text) for text in texts]
 
 
+@settings(deadline=None, database=None, max_examples=60)
+@given(st.lists(st.text("ab", min_size=2, max_size=5), unique=True), st.text("ab", max_size=40), st.integers(1, 7))
+def test_seams_leave_no_trace_whatever_the_ranks(tokens, text, strip_bytes):
+    ranks = {token: rank for rank, token in enumerate([*(bytes([n]) for n in range(256)), *map(str.encode, tokens)])}
+    expected = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode(text)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(bpe, "STRIP_BYTES", strip_bytes)
+        assert Vocabulary(ranks).encode(pa.array([text])).to_pylist() == [expected]
+
+
 def test_leftmost_of_equal_pairs_merges_first():
     vocabulary = Vocabulary({bytes([byte]): byte for byte in range(256)} | {b"aa": 256, b"ab": 257})
     assert vocabulary.encode(pa.array(["aaa", "aaab"])).to_pylist() == [[256, 97], [256, 257]]
