@@ -1,7 +1,7 @@
 """Removing lines that repeat an earlier line of the corpus, exactly or within a few edits.
 
-Near copies are found by a segment-partition edit join (Pass-Join). A line is cut into ``max_edits + 1``
-segments, so any line within that many edits contains one of them unchanged, close to its original place.
+Near copies are found by a segment-partition edit join (Pass-Join). A line is cut into one segment more than it may
+have edits, so any line near it contains one of them unchanged, close to its original place.
 """
 
 from collections.abc import Iterator
@@ -38,21 +38,24 @@ _POINTS_PER_PORTION = 1 << 21
 
 @dataclass(frozen=True)
 class LineRule:
-    """Lines are near copies if both have ``min_length`` characters and ``max_edits`` edits turn one into the other.
+    """Lines are near copies within one edit for every ``chars_per_edit`` of the shorter one, up to ``max_edits``.
 
-    Shorter lines must be equal, since a few edits turn any short line into another. ``chunk_rows`` bounds the
-    work of a task, and ``keys_per_visit`` is how many hash keys are taken to cost as much as comparing a line with
-    one chunk. Neither changes the result.
+    A fixed number of edits would turn any short line into another. ``chunk_rows`` bounds the work of a task, and
+    ``keys_per_visit`` is how many hash keys are taken to cost as much as comparing a line with one chunk. Neither
+    changes the result.
     """
 
     max_edits: int = 2
-    min_length: int = 20
+    chars_per_edit: int = 10
     chunk_rows: int = 256
     keys_per_visit: int = 4
 
     def __post_init__(self) -> None:
-        if not 0 <= self.max_edits <= min(MAX_BAND, self.min_length - 1):
-            raise ValueError(f"max_edits must be between 0 and {MAX_BAND}, and below min_length")
+        if not 0 <= self.max_edits <= MAX_BAND or self.chars_per_edit < 2:
+            raise ValueError(f"max_edits must be between 0 and {MAX_BAND}, and chars_per_edit at least 2")
+
+    def edits(self, shorter_lengths: np.ndarray) -> np.ndarray:
+        return np.minimum(shorter_lengths // self.chars_per_edit, self.max_edits)
 
 
 DEFAULT_RULE = LineRule()
@@ -75,24 +78,27 @@ def _probe_cuts(max_edits: int) -> list[tuple[int, int, int]]:
     return sorted(cuts, key=lambda cut: cut[:2] != (0, 0))
 
 
-def _probe_keys(lines: pa.Array, max_edits: int) -> np.ndarray:
-    """For each line and cut, a hash of the substring, the segment's number and the length of the indexed line."""
+def _probe_keys(lines: pa.Array, rule: LineRule) -> pa.Array:
+    """For each line, a hash of every cut's substring, its segment's number and the length of the indexed line."""
     points, offsets = code_points_of(lines)
-    shorter, shift, segment = np.array(_probe_cuts(max_edits)).T
+    shorter, shift, segment = np.array(_probe_cuts(rule.max_edits)).T
     length, origin = np.diff(offsets)[:, None] - shorter, offsets[:-1, None] + shift
-    start, stop = (np.clip(origin + length * n // (max_edits + 1), 0, len(points)) for n in (segment, segment + 1))
+    edits = rule.edits(np.maximum(length, 0))
+    start, stop = (np.clip(origin + length * n // (edits + 1), 0, len(points)) for n in (segment, segment + 1))
 
     # Prefix sums of a polynomial hash. Every substring is scaled to the same power, wherever it starts.
     powers, sums = np.full(len(points) + 1, GOLDEN).cumprod(), np.zeros(len(points) + 1, np.uint64)
     np.cumsum(points * powers[:-1], out=sums[1:])
     scale = powers[len(points) - start] * np.uint64(pow(int(powers[-1]), -1, 1 << 64))
-    return salted((sums[stop] - sums[start]) * scale, length * (max_edits + 1) + segment)
+    keys = salted((sums[stop] - sums[start]) * scale, length * (rule.max_edits + 1) + segment)
+    applies = np.abs(shorter - shift) <= edits - segment
+    return lists_of(keys[applies].view(np.int64), offsets_of(applies.sum(axis=1)))
 
 
 def _occurrences(documents: DataFrame, rule: LineRule) -> DataFrame:
-    """Every line that is not blank as a ``node``, with its ``place``, its ``digest``, and its ``keys`` if it is long.
+    """Every line that is not blank as a ``node``, with its ``place``, its ``digest`` and its ``keys``.
 
-    The texts stay behind, so most are never shuffled line by line.
+    The first ``segments`` keys are its own segments. The texts stay behind, so most are never shuffled line by line.
     """
 
     def describe(block: pa.RecordBatch) -> Iterator[Columns]:
@@ -100,24 +106,24 @@ def _occurrences(documents: DataFrame, rule: LineRule) -> DataFrame:
         lines, offsets = pc.ascii_trim(split.flatten(), _BLANKS), split.offsets.to_numpy()
         filled = np.flatnonzero(pc.binary_length(lines))
         lines, row = lines.take(filled), owners(offsets)[filled]
-        keys, is_long = _probe_keys(lines, rule.max_edits), pc.utf8_length(lines).to_numpy() >= rule.min_length
         yield {
             "document": block["document"].take(row),
             "line_no": filled - offsets[row],
             "digest": list(map(xxh3_128_digest, lines.cast(pa.binary()).to_numpy(zero_copy_only=False))),
-            "keys": lists_of(keys[is_long].view(np.int64), offsets_of(is_long * keys.shape[1])),
+            "segments": rule.edits(pc.utf8_length(lines).to_numpy()) + 1,
+            "keys": _probe_keys(lines, rule),
         }
 
-    schema = f"{DOCUMENT}, line_no int, digest binary, keys array<bigint>"
+    schema = f"{DOCUMENT}, line_no int, digest binary, segments int, keys array<bigint>"
     lines = map_blocks(keyed_texts(documents), describe, schema, _BLOCK_BYTES)
     place, node = F.struct("document", "line_no").alias("place"), F.monotonically_increasing_id().alias("node")
-    return stage(lines.select(node, place, "digest", "keys"))
+    return stage(lines.select(node, place, "digest", "segments", "keys"))
 
 
-def _members(documents: DataFrame, occurrences: DataFrame, max_edits: int) -> DataFrame:
+def _members(documents: DataFrame, occurrences: DataFrame) -> DataFrame:
     """The first occurrences that have a candidate: a line, no longer than the other, with a segment in the other."""
     distinct = first_per_key(occurrences, ["digest"], ["place", "node"])
-    segments, probes = (F.explode(keys).alias("key") for keys in (F.slice("keys", 1, max_edits + 1), "keys"))
+    segments, probes = (F.explode(keys).alias("key") for keys in (F.slice("keys", 1, F.col("segments")), "keys"))
     groups = stage(candidate_groups(distinct.select("node", segments), distinct.select("node", probes)))
 
     wanted = groups.join(occurrences, "node").groupBy("place.document")
@@ -189,7 +195,7 @@ def _earlier_pairs(tiles: pa.RecordBatch, tile_offsets: np.ndarray) -> Iterator[
         yield np.repeat(probes[part], counts[part]), targets[ranges(first[part], counts[part])]
 
 
-def _verify(tiles: pa.RecordBatch, tile_offsets: np.ndarray, max_edits: int, all_links: bool) -> Iterator[Columns]:
+def _verify(tiles: pa.RecordBatch, tile_offsets: np.ndarray, rule: LineRule, all_links: bool) -> Iterator[Columns]:
     points, offsets = code_points_of(tiles["text"])
     lengths, nodes = np.diff(offsets), tiles["node"].to_numpy()
     bins = owners(offsets) * _HISTOGRAM_BINS + points % _HISTOGRAM_BINS
@@ -197,12 +203,12 @@ def _verify(tiles: pa.RecordBatch, tile_offsets: np.ndarray, max_edits: int, all
 
     for later, earlier in _earlier_pairs(tiles, tile_offsets):
         # An edit changes two counts by one at most. Counts that wrap around only make lines look closer.
-        plausible = np.abs(histograms[later] - histograms[earlier]).sum(axis=1, dtype=np.int16) <= 2 * max_edits
+        plausible = np.abs(histograms[later] - histograms[earlier]).sum(axis=1, dtype=np.int16) <= 2 * rule.max_edits
         later, earlier = later[plausible], earlier[plausible]
         for start, stop in spans_of_weight(offsets_of(lengths[later]), _POINTS_PER_PORTION):
             a, b = later[start:stop], earlier[start:stop]
-            distances = bounded_distances(points, offsets, a, b, max_edits)
-            near = np.flatnonzero(distances <= max_edits)
+            distances = bounded_distances(points, offsets, a, b, rule.max_edits)
+            near = np.flatnonzero(distances <= rule.edits(np.minimum(lengths[a], lengths[b])))
             near = near if all_links else near[run_offsets(a[near])[:-1]]
             yield {"node": nodes[a[near]], "earlier": nodes[b[near]], "distance": distances[near]}
 
@@ -215,7 +221,7 @@ def _links(members: DataFrame, rule: LineRule, all_links: bool) -> DataFrame:
     """
 
     def verified(tiles: DataFrame) -> DataFrame:
-        kernel = partial(_verify, max_edits=rule.max_edits, all_links=all_links)
+        kernel = partial(_verify, rule=rule, all_links=all_links)
         return stage(map_tiles(tiles, "place", kernel, "node bigint, earlier bigint, distance int"))
 
     members = in_chunks(members, rule.chunk_rows)
@@ -235,7 +241,7 @@ def _links(members: DataFrame, rule: LineRule, all_links: bool) -> DataFrame:
 
 def similar_lines(documents: DataFrame, rule: LineRule = DEFAULT_RULE) -> DataFrame:
     """The edit join itself: every distinct ``line`` with each ``earlier_line`` near it, and their ``distance``."""
-    members = _members(documents, _occurrences(documents, rule), rule.max_edits)
+    members = _members(documents, _occurrences(documents, rule))
     texts, links = members.select("node", "text").distinct(), _links(members, rule, all_links=True).distinct()
     named = links.join(texts.toDF("node", "line"), "node").join(texts.toDF("earlier", "earlier_line"), "earlier")
     return named.select("line", "earlier_line", "distance")
@@ -244,7 +250,7 @@ def similar_lines(documents: DataFrame, rule: LineRule = DEFAULT_RULE) -> DataFr
 def _rewritten(documents: DataFrame, rule: LineRule) -> DataFrame:
     """Each input ``row`` with its new ``text`` and the numbers of the lines that it loses."""
     occurrences = _occurrences(documents, rule)
-    members = _members(documents, occurrences, rule.max_edits)
+    members = _members(documents, occurrences)
     near = members.join(_links(members, rule, all_links=False), "node", "left_semi")
 
     lines = occurrences.groupBy("digest").agg(F.min("place").alias("first"), F.count("*").alias("copies"))

@@ -32,19 +32,19 @@ def edited(line, edits, random):
 
 
 def crowded_lines():
-    """Made-up families of lines: edited copies, a template with a counter, and lines at the least length."""
+    """Made-up families of lines: edited copies, a template with a counter, and lines at each step of length."""
     random = Random(1)
-    bases = [prose(1, 5), prose(2, 6), "ab" * 11, prose(3, 9)[:20]]
+    bases = [prose(1, 5), prose(2, 6), "ab" * 11, prose(3, 9)[:20], prose(4, 9)[:10], "ababa"]
     lines = [edited(base, random.randrange(5), random).strip() for base in bases for _ in range(22)]
     lines += [f"Page {random.randrange(10**5)} of the archive" for _ in range(40)]
     random.shuffle(lines)
-    return lines
+    return [line or "x" for line in lines]
 
 
 def near_pairs(lines, rule):
-    long = [line for line in dict.fromkeys(lines) if len(line) >= rule.min_length]
-    pairs = ((b, a, levenshtein(a, b)) for a, b in combinations(long, 2) if abs(len(a) - len(b)) <= rule.max_edits)
-    return [pair for pair in pairs if pair[2] <= rule.max_edits]
+    alike = ((a, b) for a, b in combinations(dict.fromkeys(lines), 2) if abs(len(a) - len(b)) <= rule.max_edits)
+    pairs = ((b, a, levenshtein(a, b)) for a, b in alike)
+    return [(b, a, edits) for b, a, edits in pairs if edits <= min(rule.max_edits, len(a) // 10, len(b) // 10)]
 
 
 @settings(deadline=None, database=None)
@@ -123,6 +123,12 @@ def test_odd_rows_blank_lines_and_short_lines(spark):
     )
 
 
+def test_short_lines_get_fewer_edits(spark):
+    lines = ["All rights reserved.", "All rights reserved..", "All rights reserved", "Read more >", "Read more >>"]
+    lines += ["Read less >", "Page 1", "Page 2"]
+    assert tuples(dedup_lines(documents(spark, [(1, "\n".join(lines))])), "near_copies") == [([1, 2, 4],)]
+
+
 def test_filter_keeps_columns_and_drops_only_emptied_documents(spark):
     corpus = documents(spark, [(1, "one"), (2, "one\n"), (3, "one\ntwo"), (4, ""), (5, None)])
     kept = drop_repeated_lines(corpus)
