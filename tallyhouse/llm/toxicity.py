@@ -9,11 +9,12 @@ from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from random import Random
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import offsets_of, owners, ranges, row_sums, run_offsets, spans_of_weight
@@ -34,17 +35,25 @@ _WITNESSES = 2
 _REFITS = 2
 # Larger margins count as this one, so that plain insults do not set a bar that disguised ones cannot reach.
 _SURE_MARGIN = 1.5
-_LONGEST_LANDMARK = 40
-_LONGEST_FRAGMENT = 4
+_SKETCHES = 3
+_EXAMPLE = "example bigint, toxic boolean, weight double"
 _BLOCK_BYTES = 1 << 20
 _ROWS_PER_PORTION = 2048
 _ENDS_SENTENCE = np.isin(np.arange(256), list(b".!?\n"))
 
 
+def _readings(spelled_out: np.ndarray, broken: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first and last runs of the further words that joints suggest: whole chains, and pairs across punctuation."""
+    edges = np.flatnonzero(np.diff(spelled_out | broken, prepend=False, append=False))
+    pairs = np.flatnonzero(broken > spelled_out)
+    return np.append(edges[::2], pairs), np.append(edges[1::2], pairs + 1)
+
+
 class Sentences:
-    """Lower-cased texts as sentences, each the set of at most ``SENTENCE_WORDS`` words; a longer one is cut up.
+    """Lower-cased texts as sentences, each a set of words. One of over ``SENTENCE_WORDS`` words is cut up.
 
-    Letters that were pulled apart, as in "i d i o t" or "id-iot", are joined into one word again.
+    Every run of letters is a word. Runs that may have been pulled apart, as in "i d i o t" or "id-iot", are also read
+    as one, so neither splitting a word nor gluing it to others with punctuation hides it.
     """
 
     def __init__(self, texts: pa.Array):
@@ -52,35 +61,39 @@ class Sentences:
         classes = byte_classes(data)
         starts, stops = runs_within(inside := classes >= LETTER, offsets)
         lengths, gap_first, gap_last = stops - starts, stops[:-1], starts[1:] - 1
-        is_single = lengths == 1 + (data[starts] >= 0xC0)
-        spelled_out = is_single[:-1] & is_single[1:] & (gap_first == gap_last)
-        fragment = np.minimum(lengths[:-1], lengths[1:]) <= _LONGEST_FRAGMENT
-        broken = fragment & (classes[gap_first] == OTHER) & (classes[gap_last] == OTHER) & (gap_last - gap_first < 2)
-
-        opens_word, opens_sentence = np.ones((2, len(starts) + 1), bool)
-        opens_word[1:-1] = ~(spelled_out | broken)
-        opens_sentence[1:-1] = _ENDS_SENTENCE[data[gap_first]] | (data[gap_last] == ord("\n"))
         first_runs = np.searchsorted(starts, offsets)
-        opens_word[first_runs] = opens_sentence[first_runs] = True
-
-        word_runs = np.flatnonzero(opens_word)
-        words = binaries_of(data[inside], offsets_of(lengths)[word_runs])
-        bounds = np.flatnonzero(opens_sentence[word_runs])
+        opens = np.zeros(len(starts) + 1, bool)
+        opens[first_runs] = True
+
+        is_single, same_text = lengths == 1 + (data[starts] >= 0xC0), ~opens[1:-1]
+        spelled_out = same_text & is_single[:-1] & is_single[1:] & (gap_first == gap_last)
+        broken = same_text & (classes[gap_first] == OTHER) & (classes[gap_last] == OTHER) & (gap_last - gap_first < 2)
+        opens[1:-1] |= (_ENDS_SENTENCE[data[gap_first]] | (data[gap_last] == ord("\n"))) > (spelled_out | broken)
+        bounds = np.flatnonzero(opens)
         pieces = -(-np.diff(bounds) // SENTENCE_WORDS)
-        bounds = np.append(np.repeat(bounds[:-1], pieces) + SENTENCE_WORDS * ranges(0, pieces), len(words))
-        self.text_offsets = np.searchsorted(bounds, np.searchsorted(word_runs, first_runs))
-
-        coded = words.view(pa.string()).dictionary_encode()
-        cells = np.sort(owners(bounds) << 32 | coded.indices.to_numpy())
+        bounds = np.append(np.repeat(bounds[:-1], pieces) + SENTENCE_WORDS * ranges(0, pieces), len(starts))
+        self.text_offsets = np.searchsorted(bounds, first_runs)
+
+        letters, places, (first, last) = data[inside], offsets_of(lengths), _readings(spelled_out, broken)
+        sizes, sentence = places[last + 1] - places[first], owners(bounds)
+        joined = binaries_of(letters[ranges(places[first], sizes)], offsets_of(sizes))
+        coded = pa.concat_arrays([binaries_of(letters, places), joined]).view(pa.string()).dictionary_encode()
+        cells = np.sort(np.append(sentence, sentence[first]) << 32 | coded.indices.to_numpy())
         cells = cells[run_offsets(cells)[:-1]]
         self.words = pa.DictionaryArray.from_arrays(cells.astype(np.int32), coded.dictionary)
         self.word_offsets = np.searchsorted(cells, np.arange(len(bounds)) << 32)
 
     def spelled(self, sentences: np.ndarray) -> pa.Array:
-        """These sentences as lists of words, each no longer than a landmark may be."""
+        """These sentences as lists of words."""
         lists = pa.ListArray.from_arrays(self.word_offsets.astype(np.int32), self.words).take(sentences)
-        words = pc.utf8_slice_codeunits(lists.flatten().dictionary_decode(), 0, _LONGEST_LANDMARK)
-        return pa.ListArray.from_arrays(lists.offsets, words)
+        return pa.ListArray.from_arrays(lists.offsets, lists.flatten().dictionary_decode())
+
+
+class Example(NamedTuple):
+    """A training sentence, and how much it counts."""
+
+    words: list[str]
+    weight: float = 1.0
 
 
 @dataclass(frozen=True)
@@ -137,15 +150,15 @@ def _log_loss(margins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return -wrong, wrong * (1 - wrong)
 
 
-def _fit(features: np.ndarray, positive: np.ndarray, loss: Callable, penalty: float) -> np.ndarray:
-    """Ridge-penalised weights, the intercept last, by Newton's method on a loss's first two derivatives."""
+def _fit(features: np.ndarray, positive: np.ndarray, counts: np.ndarray, loss: Callable, penalty: float) -> np.ndarray:
+    """Ridge-penalised weights, the intercept last, by Newton's method. Each row's loss ``counts`` so much."""
     signs, weights = np.where(positive, 1.0, -1.0)[:, None], np.zeros(features.shape[1] + 1)
     for _ in range(50):
         gradient, hessian = penalty * weights, penalty * np.eye(len(weights))
         for start in range(0, len(features), _ROWS_PER_PORTION):
             portion = slice(start, start + _ROWS_PER_PORTION)
             signed = _with_intercept(features[portion]) * signs[portion]
-            slope, curvature = loss(signed @ weights)
+            slope, curvature = counts[portion] * loss(signed @ weights)
             gradient += slope @ signed
             hessian += signed[curvature > 0].T * curvature[curvature > 0] @ signed[curvature > 0]
         step = np.linalg.solve(hessian, gradient)
@@ -155,16 +168,17 @@ def _fit(features: np.ndarray, positive: np.ndarray, loss: Callable, penalty: fl
     return weights
 
 
-def fit_sentences(toxic: list[list[str]], clean: list[list[str]], landmarks: Landmarks) -> ToxicityModel:
-    """The support vector machine for labelled sentences, each a list of words. It is not yet calibrated."""
-    sentences = pa.array(toxic + clean, pa.list_(pa.string()))
+def fit_sentences(toxic: list[Example], clean: list[Example], landmarks: Landmarks) -> ToxicityModel:
+    """The support vector machine for labelled sentences. It is not yet calibrated."""
+    sentences = pa.array([example.words for example in toxic + clean], pa.list_(pa.string()))
+    counts = np.array([example.weight for example in toxic + clean])
     offsets, whitening = sentences.offsets.to_numpy(), landmarks.whitening()
     features = np.zeros((len(sentences), whitening.shape[1]), np.float32)
     for start, stop in spans_of_weight(offsets, 2 * _ROWS_PER_PORTION):
         words = sentences[start:stop].flatten().dictionary_encode()
         kernel = landmarks.kernel(words.dictionary)[words.indices.to_numpy()]
         features[start:stop] = row_sums(kernel, offsets[start : stop + 1] - offsets[start]) @ whitening
-    *weights, bias = _fit(features, np.arange(len(sentences)) < len(toxic), _squared_hinge, penalty=0.5)
+    *weights, bias = _fit(features, np.arange(len(sentences)) < len(toxic), counts, _squared_hinge, penalty=0.5)
     return ToxicityModel(landmarks, whitening @ weights, bias)
 
 
@@ -182,20 +196,28 @@ def labelled_texts(documents: DataFrame, labels: DataFrame, examples_per_class:
 
 
 def _sample(labelled: DataFrame, examples_per_class: int) -> DataFrame:
-    """Texts of each class in the order of their hashes, less near copies, whose every word would seem telling."""
+    """Distinct texts of each class in the order of their hashes, each with a ``weight``.
+
+    Near copies share one unit of weight, or their every word would seem telling. A text's copies are counted as the
+    texts with the same least-hashed passage. The median over a few hashes keeps one shared line from mattering.
+    """
     rows = labelled.select(whole_text().alias("text"), F.col("toxic").cast("boolean"))
     rows = rows.withColumn("example", F.xxhash64("text", "toxic"))
     chosen = _first_of_each_class(rows.select("toxic", "example").distinct(), F.col("example"), examples_per_class)
-    sample = rows.join(chosen, ["toxic", "example"], "left_semi")
+    sample = stage(first_per_key(rows.join(chosen, ["toxic", "example"], "left_semi"), ["example"], ["example"]))
 
-    def sketch(salt: int) -> Column:
+    def copies(salt: int) -> Column:
         passages = F.regexp_extract_all("text", F.lit(r"[^.\n]{30,}"), 0)
         least = F.array_min(F.transform(passages, lambda passage: F.xxhash64(F.lit(salt), passage)))
-        return F.coalesce(least, "example")
+        return F.count("*").over(Window.partitionBy("toxic", F.coalesce(least, "example")))
+
+    median = F.sort_array(F.array(*map(copies, range(_SKETCHES))))[_SKETCHES // 2]
+    return sample.join(F.broadcast(stage(sample.select("example", (1 / median).alias("weight")))), "example")
+
 
-    for salt in range(3):
-        sample = first_per_key(sample.withColumn("sketch", sketch(salt)), ["toxic", "sketch"], ["example"])
-    return stage(sample.drop("sketch"))
+def _toxic_share() -> Column:
+    """Aggregate: the toxic examples' share of the weight."""
+    return F.sum(F.col("weight") * F.col("toxic").cast("int")) / F.sum("weight")
 
 
 def _telling_words(sample: DataFrame, toxic_share: float, count: int) -> list[str]:
@@ -206,20 +228,21 @@ def _telling_words(sample: DataFrame, toxic_share: float, count: int) -> list[st
         rows = owners(sentences.word_offsets[sentences.text_offsets])
         cells = pc.unique(rows << 32 | sentences.words.indices.to_numpy()).to_numpy()
         row, word = cells >> 32, sentences.words.dictionary.take(cells & 0xFFFFFFFF)
-        yield {"example": block["example"].take(row), "toxic": block["toxic"].take(row), "word": word}
+        yield {name: block[name].take(row) for name in ("example", "toxic", "weight")} | {"word": word}
 
-    uses = map_blocks(sample, distinct_words, "example bigint, toxic boolean, word string", _BLOCK_BYTES)
-    uses = uses.where(F.length("word") <= _LONGEST_LANDMARK)
-    lift = F.avg(F.col("toxic").cast("int")) - toxic_share
-    words = uses.groupBy("word").agg((lift**3 * F.sqrt(F.count("*"))).alias("bias")).where("bias > 0")
+    uses = map_blocks(sample, distinct_words, f"{_EXAMPLE}, word string", _BLOCK_BYTES)
+    # Rounding keeps the order of summation from breaking ties.
+    support = F.round(F.sum("weight"), 9)
+    bias = F.round((_toxic_share() - toxic_share) ** 3 * F.sqrt(support), 9)
+    words = uses.groupBy("word").agg(bias.alias("bias")).where("bias > 0")
     lopsided = lookup(uses.where("toxic"), words, "word", "inner")
     named = top_per_key(lopsided, ["example"], [F.desc("bias"), "word"], 3)
-    votes = named.groupBy("word", "bias").count().orderBy(F.desc("count"), F.desc("bias"), "word")
+    votes = named.groupBy("word", "bias").agg(support.alias("votes")).orderBy(F.desc("votes"), F.desc("bias"), "word")
     return [row.word for row in votes.limit(count).collect()]
 
 
 def _collect_witnesses(sample: DataFrame, model: ToxicityModel) -> pa.Table:
-    """Each example's label, worst ``sentences`` and ``evidence``: a few short sentences per sampled text."""
+    """Each example's label, worst ``sentences`` and ``evidence``: two sentences per sampled text."""
 
     def witnesses(block: pa.RecordBatch) -> Iterator[Columns]:
         sentences = Sentences(block["text"])
@@ -229,40 +252,43 @@ def _collect_witnesses(sample: DataFrame, model: ToxicityModel) -> pa.Table:
         yield {
             "example": block["example"],
             "toxic": block["toxic"],
+            "weight": block["weight"],
             "sentences": spelled,
             "evidence": lists_of(evidence),
         }
 
-    schema = "example bigint, toxic boolean, sentences array<array<string>>, evidence array<double>"
+    schema = f"{_EXAMPLE}, sentences array<array<string>>, evidence array<double>"
     return map_blocks(sample, witnesses, schema, _BLOCK_BYTES).toArrow().sort_by("example")
 
 
-def _sentences_of(witnesses: pa.Table, toxic: bool) -> list[list[str]]:
-    return pc.list_flatten(witnesses["sentences"].filter(pc.equal(witnesses["toxic"], toxic))).to_pylist()
+def _sentences_of(witnesses: pa.Table, toxic: bool) -> list[Example]:
+    texts = witnesses.filter(pc.equal(witnesses["toxic"], toxic)).select(["sentences", "weight"]).to_pylist()
+    return [Example(words, text["weight"]) for text in texts for words in text["sentences"]]
 
 
-def _worst_words(sentences: list[list[str]], model: ToxicityModel) -> list[tuple[float, str]]:
-    """What the worst word of each sentence adds to its margin, and that word."""
-    words = pa.array(sorted({word for sentence in sentences for word in sentence}), pa.string())
-    values = dict(zip(words.to_pylist(), model.word_values(words), strict=True))
-    return [max((values[word], word) for word in sentence) for sentence in sentences]
+def _worst_words(sentences: list[Example], model: ToxicityModel) -> list[tuple[float, str, float]]:
+    """What the worst word of each sentence adds to its margin, that word, and the sentence's weight."""
+    distinct = pa.array(sorted({word for sentence in sentences for word in sentence.words}), pa.string())
+    values = dict(zip(distinct.to_pylist(), model.word_values(distinct), strict=True))
+    return [(*max((values[word], word) for word in words), weight) for words, weight in sentences]
 
 
-def _look_alikes(clean: list[list[str]], model: ToxicityModel, count: int) -> list[str]:
+def _look_alikes(clean: list[Example], model: ToxicityModel, count: int) -> list[str]:
     """The words that most often make a clean sentence look toxic. As landmarks, they can be told from insults."""
     blame, known = Counter(), set(model.landmarks.words.to_pylist())
-    for value, word in _worst_words(clean, model):
-        blame[word] += max(value, 0) ** 2
+    for value, word, weight in _worst_words(clean, model):
+        blame[word] += weight * max(value, 0) ** 2
     return [word for word, _ in blame.most_common() if word not in known][:count]
 
 
-def _disguised(toxic: list[list[str]], model: ToxicityModel) -> list[list[str]]:
+def _disguised(toxic: list[Example], model: ToxicityModel) -> list[Example]:
     """Each word that makes a sentence toxic, alone and with a letter inserted, as people do to slip past filters."""
     random, disguised = Random(0), []
-    for value, word in _worst_words(toxic, model):
+    for value, word, weight in _worst_words(toxic, model):
         if value + model.bias > 0 and len(word) > 1:
             place = random.randrange(1, len(word))
-            disguised.append([word[:place] + random.choice(word[place - 1 : place + 1] + "qx") + word[place:]])
+            inserted = random.choice(word[place - 1 : place + 1] + "qx")
+            disguised.append(Example([word[:place] + inserted + word[place:]], weight))
     return disguised
 
 
@@ -275,12 +301,13 @@ def train_toxicity(
     Spark picks anew after each fit (multiple-instance learning); only these sentences are collected. Half of the
     ``landmarks`` are words typical of toxic texts, and half are harmless words that resemble them.
 
-    Rows without a label are ignored, and repeated rows count once. Without both labels there is nothing to
-    learn, and every text gets the same score: under 0.5 unless all examples are toxic.
+    Rows without a label are ignored, and repeated rows count once. A text labelled both ways is an example of each,
+    and of sentences that tie the earlier is the worse. Without both labels there is nothing to learn, and every text
+    gets the same score: under 0.5 unless all examples are toxic.
     """
     prepare(labelled.sparkSession)
     sample = _sample(labelled, examples_per_class)
-    toxic_share = sample.agg(F.avg(F.col("toxic").cast("int"))).first()[0] or 0.0
+    toxic_share = sample.agg(_toxic_share()).first()[0] or 0.0
     telling = _telling_words(sample, toxic_share, landmarks // 2)
     model = ToxicityModel(Landmarks(telling), 1 / np.sqrt(np.arange(len(telling)) + 10))
     if not telling:
@@ -293,12 +320,14 @@ def train_toxicity(
         alike = _look_alikes(clean, draft, landmarks - len(telling))
         # As many harmless words stand alone as disguised ones, or shortness itself would seem toxic.
         disguised = _disguised(toxic, draft)
-        harmless = [sentence[-1:] for sentence in clean[: len(disguised)]]
+        harmless = [Example(words[-1:], weight) for words, weight in clean[: len(disguised)]]
         model = fit_sentences(toxic + disguised, clean + harmless, Landmarks(telling + alike))
         witnesses = _collect_witnesses(sample, model)
 
     evidence, is_toxic = np.array(witnesses["evidence"].to_pylist()), witnesses["toxic"].to_numpy()
-    return replace(model, calibration=tuple(_fit(evidence, is_toxic, _log_loss, penalty=0.1)))
+    # A full sample holds both classes equally. Weighting a smaller one so lets a score mean the same at every size.
+    balanced = witnesses["weight"].to_numpy() / np.where(is_toxic, 2 * toxic_share, 2 - 2 * toxic_share)
+    return replace(model, calibration=tuple(_fit(evidence, is_toxic, balanced, _log_loss, penalty=0.1)))
 
 
 def toxicity_of(text: Column | str, model: ToxicityModel) -> Column:

@@ -95,7 +95,7 @@ def test_toxicity_gets_nine_in_ten_held_out_documents_right(toxicity_recall_and_
     assert min(toxicity_recall_and_precision) >= 0.9
 
 
-@pytest.mark.xfail(reason="not reached on the labels of sf0.1: recall is 0.928 and precision 0.947")
+@pytest.mark.xfail(reason="not reached on the labels of sf0.1: recall and precision are both 0.938")
 def test_toxicity_reaches_its_target_on_held_out_documents(toxicity_recall_and_precision):
     assert min(toxicity_recall_and_precision) >= 0.95
 

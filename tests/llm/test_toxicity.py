@@ -1,16 +1,18 @@
 """The insults and the texts around them are made up for these tests."""
 
 from collections import Counter
+from functools import cache
 from itertools import combinations
-from math import sqrt
+from math import exp, log, sqrt
 from random import Random
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from tallyhouse.llm import toxicity
 from tallyhouse.llm.string_kernel import DECAY, Landmarks
-from tallyhouse.llm.toxicity import SENTENCE_WORDS, Sentences, drop_toxic, score_toxicity, train_toxicity
+from tallyhouse.llm.toxicity import SENTENCE_WORDS, Example, Sentences, drop_toxic, score_toxicity, train_toxicity
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashing_columns, words
 from tests.support import frame, tuples
 
@@ -33,6 +35,7 @@ def model(spark):
     return train_toxicity(labelled(spark, [*rows, *rows[:9], (None, 0), ("", 1), ("idiot", None)]))
 
 
+@cache
 def subsequence_weights(word):
     framed, weights = f"\0{word}\0", Counter()
     for places in combinations(range(len(framed)), 3):
@@ -41,13 +44,17 @@ def subsequence_weights(word):
     return weights
 
 
-def test_kernel_equals_its_definition_and_nystroem_features_reproduce_it():
+def plain_kernel(word, other):
     def dot(a, b):
         return sum(weight * subsequence_weights(b)[key] for key, weight in subsequence_weights(a).items())
 
+    return (dot(word, other) / sqrt(dot(word, word) * dot(other, other))) ** 3
+
+
+def test_kernel_equals_its_definition_and_nystroem_features_reproduce_it():
     marks, others = ["idiot", "a", "aaaa", "zéro"], ["idiiot", "a", "aaaaaaa", "zxéro", "😀"]
     landmarks = Landmarks(marks)
-    expected = [[(dot(a, b) / sqrt(dot(a, a) * dot(b, b))) ** 3 for b in marks] for a in others]
+    expected = [[plain_kernel(a, b) for b in marks] for a in others]
     kernel, whitening = landmarks.kernel(pa.array(others)), landmarks.whitening()
     assert np.allclose(kernel, expected, atol=1e-6)
     assert np.allclose(kernel @ whitening @ (landmarks.kernel(landmarks.words) @ whitening).T, expected, atol=1e-5)
@@ -59,11 +66,43 @@ def test_sentences_rejoin_letters_that_were_pulled_apart():
     )
     assert sentences.text_offsets.tolist() == [0, 3, 3, 4, 5, 7]
     assert [set(sentence) for sentence in sentences.spelled(np.arange(7)).to_pylist()] == [
-        *({"you", "idiot"}, {"an", "idiot", "no"}, {"idiot"}),
+        *({"you", "idiot", *"idiot"}, {"an", "id", "iot", "idiot", "no"}, {"idiot", *"idiot"}),
         *({"x"}, {"y"}, {"ab"}, {"cd"}),
     ]
 
 
+def test_document_score_equals_its_definition(model):
+    def plain_score(text):
+        marks = list(zip(model.landmarks.words.to_pylist(), model.coefficients, strict=True))
+        sentences = [set(sentence.split()) for sentence in text.split(".") if sentence]
+        sums = [sum(c * plain_kernel(word, mark) for word in words for mark, c in marks) for words in sentences]
+        worst = [min(total + model.bias, 1.5) for total in [*sorted(sums, reverse=True), 0, 0][:2]]
+        return 1 / (1 + exp(-np.dot(model.calibration, [*worst, log(max(len(sentences), 1)), 1])))
+
+    texts = [" ".join(sentence_with(word, n) for word in ("idixot", "fine", "fine", "moron")[n:]) for n in range(5)]
+    assert np.allclose(model.scores(pa.array(texts)), [plain_score(text) for text in texts])
+
+
+def test_fit_is_the_optimum_of_the_weighted_machine_in_kernel_form():
+    marks = [*INSULTS, "bane", "riko"]
+    toxic = [Example([INSULTS[n % 4], *words(n, 3)], 1 / (n % 3 + 1)) for n in range(20)]
+    clean = [Example([*words(n, 4), "idiom"], 1 / (n % 2 + 1)) for n in range(30)] + toxic[:1]
+    fitted = toxicity.fit_sentences(toxic, clean, Landmarks(marks))
+
+    kernel = np.array([[sum(plain_kernel(word, mark) for word in own) for mark in marks] for own, _ in toxic + clean])
+    signs = np.repeat([1, -1], [len(toxic), len(clean)])
+    slack = np.maximum(1 - signs * (kernel @ fitted.coefficients + fitted.bias), 0)
+    pull = 2 * signs * slack * [weight for _, weight in toxic + clean]
+    gram = np.array([[plain_kernel(a, b) for b in marks] for a in marks])
+    assert np.allclose([*pull @ kernel, pull.sum()], [*gram @ fitted.coefficients / 2, fitted.bias / 2], atol=1e-4)
+
+
+def test_near_copies_are_weighted_down_and_none_is_dropped(spark):
+    page = ". ".join(prose(n, 12) for n in range(30))
+    rows = [(f"{page}. {n}", 1) for n in range(10)] + [(prose(n, 12), label) for n in (50, 51) for label in (0, 1)]
+    assert tuples(toxicity._sample(labelled(spark, rows * 2), 100), "weight") == [(0.1,)] * 10 + [(1.0,)] * 4
+
+
 def test_disguised_insults_are_caught_in_unseen_sentences(spark, model):
     random = Random(1)
 
@@ -72,6 +111,7 @@ def test_disguised_insults_are_caught_in_unseen_sentences(spark, model):
         return word[:place] + random.choice(word + "q7") + word[place:]
 
     disguises = [str, str.upper, " ".join, ".".join, lambda word: f"{word[:2]}*{word[2:]}", inserted]
+    disguises += ["well,{},okay".format, "you-{}-face".format, lambda word: f"so,{word[:3]}-{word[3:]},no"]
     rows = [
         (kind, sentence_with(hide(INSULTS[n % 4]), 1000 + n)) for kind, hide in enumerate(disguises) for n in range(60)
     ]
