@@ -13,7 +13,7 @@ from math import factorial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -284,8 +284,17 @@ def dedup_lines(documents: DataFrame, rule: LineRule = DEFAULT_RULE) -> DataFram
     return rows.select("row.doc_id", "text", F.size("lines").alias("n_lines"), "exact_copies", "near_copies")
 
 
-def drop_repeated_lines(documents: DataFrame, rule: LineRule = DEFAULT_RULE) -> DataFrame:
-    """The rows with all their columns and the text of ``dedup_lines``, less those that had nothing but repeats."""
-    emptied = (F.size("exact_copies") + F.size("near_copies") > 0) & (F.btrim("text", F.lit(_BLANKS + "\n")) == "")
-    rows = _rewritten(documents, rule).where(~emptied)
+def drop_repeated_lines(documents: DataFrame, rule: LineRule = DEFAULT_RULE, copy_share: float = 0.8) -> DataFrame:
+    """The rows with all their columns and the text of ``dedup_lines``, less those that were copies.
+
+    A text that loses ``copy_share`` or more of its characters, blanks aside, is a near copy of earlier ones. The few
+    edited lines that are left of it are no document, and nothing downstream could recognise them as a copy.
+    """
+
+    def size(text: Column | str) -> Column:
+        return F.length(F.regexp_replace(whole_text(text), f"[{_BLANKS}\n]+", ""))
+
+    is_shortened = F.size("exact_copies") + F.size("near_copies") > 0
+    is_copy = F.when(is_shortened, F.round(1 - size("text") / size("row.text"), 9) >= copy_share).otherwise(False)
+    rows = _rewritten(documents, rule).withColumn("text", computed_once(F.col("text"))).where(~is_copy)
     return rows.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")

@@ -141,6 +141,13 @@ def test_filter_keeps_columns_and_drops_only_emptied_documents(spark):
     ]
 
 
+def test_filter_leaves_no_stub_of_a_near_copy(spark):
+    lines = [prose(n, 30).replace(" ", "")[:50] for n in range(20)]
+    texts = [lines[:10], lines[:9] + lines[10:11], lines[:8] + lines[11:13], lines[:7] + lines[13:16]]
+    kept = drop_repeated_lines(documents(spark, enumerate(map("\n".join, texts))))
+    assert tuples(kept, "doc_id", "text") == [(0, "\n".join(lines[:10])), (3, "\n".join(lines[13:16]))]
+
+
 def test_a_text_of_very_many_lines(spark):
     lines = [str(number) for number in range(50_000)]
     assert tuples(drop_repeated_lines(documents(spark, [(1, "\n".join(lines * 2))])), "text") == [("\n".join(lines),)]
