@@ -71,6 +71,9 @@ def test_judge_sees_masked_notes_and_only_its_failures_are_sent_again(spark, fou
     assert tuples(jobs.fit_scoring(spark, four_accounts, warehouse.root.uri), "tier") == [("strong",)] * 4
     assert tuples(jobs.fit_candidate_queue(spark, four_accounts, warehouse.root.uri), "action") == [("keep",)] * 4
 
+    verdicts = fit_model_judging(spark, four_accounts, warehouse.root.uri, judge=Judge.calling("successor", reliable))
+    assert tuples(verdicts, "judge", "reasoning") == [("successor", "second run")] * 4
+
 
 def test_cycle_judges_only_what_drifted(spark, tmp_path):
     def invoice(account, day):
