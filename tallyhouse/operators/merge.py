@@ -85,15 +85,12 @@ def time_span(rows: DataFrame, time: str) -> tuple[list[str], Column, Column]:
     return [row[0] for row in days], F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last))
 
 
-def append_new(
-    table: Table, rows: DataFrame, keys: Sequence[str], state: dict | None = None, time: str | None = None
-) -> None:
-    """Append the rows whose key the table lacks, each once.
+def unseen(table: Table, rows: DataFrame, keys: Sequence[str], time: str | None = None) -> DataFrame:
+    """The rows whose key the table lacks, each once.
 
     Rows that share a key must be copies of each other, and so fall into the same partition. If the table is
     partitioned by the day of the column ``time``, naming that narrows the search to the rows' own span.
     """
-    table.create_if_absent(rows.schema).compact()
     if not (table.partition_by and table.folders):
         stored = table.read()
     elif time:
@@ -101,5 +98,12 @@ def append_new(
         stored = table.read(days).where(F.col(time).between(first, last))
     else:
         stored = table.read(partitions_of(rows, table))
-    unseen = first_per_key(rows, keys, keys).join(stored, list(keys), "left_anti")
-    table.write(unseen.select(*rows.columns), state=state)
+    return first_per_key(rows, keys, keys).join(stored, list(keys), "left_anti").select(*rows.columns)
+
+
+def append_new(
+    table: Table, rows: DataFrame, keys: Sequence[str], state: dict | None = None, time: str | None = None
+) -> None:
+    """Append the rows that are ``unseen`` by the table."""
+    table.create_if_absent(rows.schema).compact()
+    table.write(unseen(table, rows, keys, time), state=state)

@@ -15,6 +15,7 @@ from tallyhouse.sources.raw import read_raw, source_state
 from tallyhouse.sources.warehouse import Warehouse
 
 MIRROR = "mirror_invoices"
+NOT_CURRENT = {"caught_up_with": None}
 PAID_STATUSES = ["Paid", "PaidByCard"]
 UNPAID_STATUS = "NotPaid"
 DEFAULT_CURRENCY = "USD"
@@ -30,14 +31,14 @@ def final_versions(versions: DataFrame) -> DataFrame:
 
 
 def mirror_stamp(spark: SparkSession, source_dir: str) -> dict[str, str]:
-    """What the mirror records once it has caught up with the live store's files as they are now."""
+    """What the mirror records once it is known to agree with the live store's files as they are now."""
     return {"caught_up_with": source_state(spark, source_dir, "invoice_versions")}
 
 
 def live_invoices(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The last version of every invoice that is not deleted.
 
-    The warehouse's mirror is read if it has caught up with the live store. Otherwise the history is folded anew.
+    The warehouse's mirror is read if it is known to agree with the live store. Otherwise the history is folded anew.
     """
     if warehouse_dir and (mirror := Warehouse(prepare(spark), warehouse_dir).table(MIRROR)).exists:
         if mirror.state.items() >= mirror_stamp(spark, source_dir).items():

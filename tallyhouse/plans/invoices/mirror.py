@@ -1,20 +1,25 @@
-"""A month-partitioned mirror of the live store's invoices."""
+"""A month-partitioned mirror of the live store's invoices.
+
+Merges are cheap and frequent, but find changes by ``modified_time``, so they miss a commit that lands later than the
+lookback and an invoice that is erased. A reconcile finds both. Only it marks the mirror as fit for reports.
+"""
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tallyhouse.clock import from_micros, utc
+from tallyhouse.clock import utc
 from tallyhouse.functions.logic import is_true
-from tallyhouse.functions.times import month_label
-from tallyhouse.operators.merge import high_watermark, pending_pulls, upsert
-from tallyhouse.plans.invoices.current import MIRROR, final_versions, mirror_stamp
+from tallyhouse.functions.times import month_label, within
+from tallyhouse.operators.merge import high_watermark, upsert
+from tallyhouse.operators.reconcile import Comparison
+from tallyhouse.plans.invoices.current import MIRROR, NOT_CURRENT, final_versions, mirror_stamp
 from tallyhouse.sources.raw import read_raw
-from tallyhouse.sources.warehouse import Table, Warehouse
+from tallyhouse.sources.warehouse import Warehouse
 
 CUTOFFS = (utc("2026-06-01"), utc("2026-06-24"))
+LOOKBACK = timedelta(days=1)
 _REPORTED = [
     "invoice_id",
     "version_no",
@@ -28,41 +33,88 @@ _REPORTED = [
 ]
 
 
-def _mirrored_versions(spark: SparkSession, source_dir: str) -> DataFrame:
-    return read_raw(spark, source_dir, "invoice_versions").withColumns(
-        {"partition_month": month_label("invoice_date"), "is_deleted": is_true("is_deleted")}
-    )
+def _as_mirrored(versions: DataFrame) -> DataFrame:
+    return versions.withColumns({"partition_month": month_label("invoice_date"), "is_deleted": is_true("is_deleted")})
+
+
+class InvoiceMirror:
+    """Each invoice's greatest version with all its columns. Deleted invoices stay, flagged.
+
+    Every method takes ``versions``: the rows of ``invoice_versions`` that the live store shows at the time.
+    """
+
+    def __init__(self, warehouse: Warehouse):
+        self.warehouse = warehouse
+        self.table = warehouse.table(MIRROR, partition_by="partition_month", cluster_by=["account_id"])
+
+    def watermark(self) -> datetime | None:
+        """The newest change held. It is read from the rows, so only a finished merge moves it."""
+        return high_watermark(self.table.read(), "modified_time") if self.table.folders else None
+
+    def rebuild(self, versions: DataFrame, stamp: dict = NOT_CURRENT) -> None:
+        """Replace the whole mirror in one commit."""
+        self.table.replace(final_versions(_as_mirrored(versions)), stamp)
+
+    def merge(self, versions: DataFrame, lookback: timedelta = LOOKBACK) -> None:
+        """Take in the versions modified since ``lookback`` before the watermark; all while the mirror is empty.
 
+        Those that are news are exported into month folders and merged from there, so the overlap rewrites no month.
+        An invoice whose date was edited moves to its new month. A mirror that lacks a column is rebuilt.
+        """
+        source = _as_mirrored(versions)
+        held = self.table.create_if_absent(source.schema).read()
+        if set(source.columns) - set(held.columns):
+            self.rebuild(versions)
+            return
+        watermark = self.watermark()
+        recent = source.where(within("modified_time", watermark and watermark - lookback, None))
+        is_held = (recent.invoice_id == held.invoice_id) & (recent.version_no <= held.version_no)
+        landing = self.warehouse.table("mirror_invoices_delta", partition_by="partition_month")
+        delta = landing.replace(recent.join(held, is_held, "left_anti"))
+        upsert(self.table, delta, ["invoice_id"], "version_no", NOT_CURRENT)
 
-def _mirror(warehouse: Warehouse) -> Table:
-    return warehouse.table(MIRROR, partition_by="partition_month", cluster_by=["account_id"])
+    def reconcile(self, versions: DataFrame, stamp: dict = NOT_CURRENT) -> DataFrame:
+        """Rewrite the months that differ from the source, report the repairs per month, and then record ``stamp``.
+
+        Returns every invoice with its ``action``. The counts are committed with the rows, so the next reconcile
+        also finishes the report of a stopped one.
+        """
+        comparison = Comparison.of(self.table, _as_mirrored(versions), ["invoice_id"], "version_no")
+        comparison.repair(NOT_CURRENT | {"unreported": comparison.tally()})
+        self.warehouse.report("mirror_reconcile", {"months": self.table.state.get("unreported", {})})
+        if not self.table.state.items() >= (settled := stamp | {"unreported": {}}).items():
+            self.table.record(settled)
+        return comparison.actions().withColumnRenamed("old_partition_month", "old_month")
 
 
 def rebuild_mirror(spark: SparkSession, source_dir: str, warehouse_dir: str) -> None:
     """Replace the mirror in one commit with what merging all changes would give. Later merges go on from there."""
-    stamp, versions = mirror_stamp(spark, source_dir), _mirrored_versions(spark, source_dir)
-    state = stamp | {"watermark": (high_watermark(versions, "modified_time") or from_micros(0)).isoformat()}
-    _mirror(Warehouse(spark, warehouse_dir)).replace(final_versions(versions), state)
+    stamp, versions = mirror_stamp(spark, source_dir), read_raw(spark, source_dir, "invoice_versions")
+    InvoiceMirror(Warehouse(spark, warehouse_dir)).rebuild(versions, stamp)
+
+
+def mirror_reconcile(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Repair the stored mirror of invoices wherever it differs from the live store, and open it to reports."""
+    stamp, versions = mirror_stamp(spark, source_dir), read_raw(spark, source_dir, "invoice_versions")
+    return InvoiceMirror(Warehouse(spark, warehouse_dir)).reconcile(versions, stamp)
 
 
 def invoice_mirror_merge(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, cutoffs: Sequence[datetime] = CUTOFFS
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    cutoffs: Sequence[datetime] = CUTOFFS,
+    lookback_days: int = LOOKBACK.days,
+    reconcile: bool = True,
 ) -> DataFrame:
-    """Merge the changes up to each cutoff, and then the rest, into the mirror of invoices.
+    """Merge the changes up to each cutoff, and then the rest, into the mirror of invoices, and return its main columns.
 
-    Each delta is exported into month folders and merged from there, the highest version winning. Deleted
-    invoices stay, flagged, and an invoice whose date was edited moves to its new month. The mirror stores every
-    column, so that reports can read it in place of the history; the main ones are returned. One that lacks a column
-    is rebuilt first. Changes are found by ``modified_time``, so backdated ones take ``rebuild_mirror``.
+    Without the closing ``reconcile``, which scans the whole source, reports go on reading the history instead.
     """
-    stamp = mirror_stamp(spark, source_dir)
-    versions, warehouse = _mirrored_versions(spark, source_dir), Warehouse(spark, warehouse_dir)
-    if set(versions.columns) - set(_mirror(warehouse).create_if_absent(versions.schema).read().columns):
-        rebuild_mirror(spark, source_dir, warehouse.root.uri)
-    mirror = _mirror(warehouse)
-    landing = warehouse.table("mirror_invoices_delta", partition_by="partition_month")
-    for delta, state in pending_pulls(versions, "modified_time", cutoffs, mirror):
-        upsert(mirror, landing.replace(delta), ["invoice_id"], "version_no", state)
-    if not mirror.state.items() >= stamp.items():
-        mirror.record(stamp)
-    return mirror.read().select(*_REPORTED)
+    stamp, versions = mirror_stamp(spark, source_dir), read_raw(spark, source_dir, "invoice_versions")
+    mirror = InvoiceMirror(Warehouse(spark, warehouse_dir))
+    for cutoff in [*sorted(cutoffs), None]:
+        mirror.merge(versions.where(within("modified_time", None, cutoff)), timedelta(days=lookback_days))
+    if reconcile:
+        mirror.reconcile(versions, stamp)
+    return mirror.table.read().select(*_REPORTED)
