@@ -1,54 +1,39 @@
 """The hourly refresh of metrics from the live store, between daily rebuilds."""
 
-import hashlib
-from dataclasses import dataclass
+from collections.abc import Sequence
 from datetime import datetime
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.clock import AS_OF
-from tallyhouse.functions.logic import differs
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.merge import upsert
 from tallyhouse.plans.documents.export import Export
 from tallyhouse.plans.invoices.current import live_invoices
 from tallyhouse.plans.metrics import measures
+from tallyhouse.plans.metrics.catalogue import CATALOGUE, ESTIMATES, Metric, measure
+from tallyhouse.plans.metrics.store import MetricStore, is_redefined, provenance
 from tallyhouse.sources.scratch import stage
 from tallyhouse.sources.warehouse import Table
 
 METRICS_STORE = "account_metrics_store"
 
-
-@dataclass(frozen=True)
-class MetricDefinitions:
-    """Which metrics the store holds. Raise ``revision`` whenever a formula changes."""
-
-    names: tuple[str, ...] = (
-        "invoice_count_30d",
-        "avg_invoice_amount",
-        "invoice_amount_cv",
-        "repeat_customer_ratio",
-        "avg_days_between_repeats",
-    )
-    revision: int = 1
-
-    @property
-    def stamp(self) -> str:
-        """A fingerprint of the names, the revision and the windows, stored with every row."""
-        described = (self.names, self.revision, measures.VOLUME_WINDOW.days, measures.REPEAT_WINDOW_MONTHS)
-        return hashlib.sha256(repr(described).encode()).hexdigest()[:16]
-
-
-LIVE_STORE_METRICS = MetricDefinitions()
+# The live store holds neither estimates nor the lines of invoices.
+LIVE_STORE_METRICS = tuple(
+    metric for metric in CATALOGUE if metric.inputs != ESTIMATES and metric.name != "avg_line_items"
+)
 
 
 def refresh_queue(
-    stored: DataFrame, accounts: DataFrame, invoices: DataFrame, as_of: datetime, stamp: str, batch_size: int
+    store: MetricStore, accounts: DataFrame, invoices: DataFrame, as_of: datetime, batch_size: int
 ) -> DataFrame:
     """The longest-expired stored accounts, up to ``batch_size``, and all active ones without a row."""
+    stored = store.read()
     expired = (
-        stored.where((F.col("expires_at") < as_of) | differs("definition_stamp", F.lit(stamp)))
+        stored.where(reduce(or_, map(is_redefined, store.catalogue), F.col("expires_at") < as_of))
         .select("account_id", F.lit("expired").alias("reason"), F.col("expires_at").alias("old_expires_at"))
         .orderBy("old_expires_at", "account_id")
         .limit(batch_size)
@@ -68,25 +53,19 @@ def refresh_metrics(
     live_invoices: DataFrame,
     as_of: datetime,
     batch_size: int = 500,
-    definitions: MetricDefinitions = LIVE_STORE_METRICS,
+    catalogue: Sequence[Metric] = LIVE_STORE_METRICS,
 ) -> DataFrame:
     """Run one tick over ``store`` and return the refreshed rows, with ``reason`` and ``old_expires_at``.
 
-    ``accounts`` are those that may be added. A row stamped with other definitions counts as expired.
-    All rows of a tick are committed at once, so after a stop they are still expired and come up again.
+    ``accounts`` are those that may be added. A row that holds a value of an older definition counts as expired; to
+    replace that value alone, in all rows at once, use ``MetricStore.backfill``. All rows of a tick are committed
+    together, so after a stop they are still expired and come up again.
     """
     invoices = stage(measures.live_store_inputs(live_invoices))
-    stamps = {"definition_stamp": F.lit(definitions.stamp), "expires_at": F.lit(as_of + measures.TIME_TO_LIVE)}
-    stored = store.create_if_absent(accounts.select("account_id").withColumns(stamps).schema).read()
-    queue = stage(refresh_queue(stored, accounts, invoices, as_of, definitions.stamp, batch_size))
-
-    values = measures.invoicing(lookup(invoices, queue, "account_id", "left_semi"), as_of)
-    refreshed = stage(
-        queue.join(values, "account_id", "left")
-        .fillna({"invoice_count_30d": 0})
-        .select(*queue.columns, *definitions.names)
-        .withColumns(stamps)
-    )
+    queue = stage(refresh_queue(MetricStore(store, catalogue), accounts, invoices, as_of, batch_size))
+    values = measure(queue, catalogue, {"invoices": lookup(invoices, queue, "account_id", "left_semi")}, as_of)
+    expiry = {"expires_at": F.lit(as_of + measures.TIME_TO_LIVE)}
+    refreshed = stage(values.withColumns(provenance(catalogue, as_of) | expiry))
     upsert(store, refreshed.drop("reason", "old_expires_at"), ["account_id"])
     return refreshed
 

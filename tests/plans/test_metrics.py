@@ -1,12 +1,13 @@
+from dataclasses import replace
 from datetime import timedelta
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from tallyhouse import jobs
 from tallyhouse.clock import AS_OF, utc
-from tallyhouse.plans.metrics.refresh import LIVE_STORE_METRICS, MetricDefinitions, refresh_metrics
+from tallyhouse.plans.metrics.refresh import LIVE_STORE_METRICS, refresh_metrics
+from tallyhouse.plans.metrics.store import provenance
 from tallyhouse.sources.raw import SCHEMAS
 from tests.documents import export_lines, wrapped_date
 from tests.support import frame, rows_of, tuples, write_sources
@@ -81,7 +82,7 @@ def store(spark, warehouse):
     expiries = [(name, AS_OF + timedelta(hours=hours)) for name, hours in (("oldest", -9), ("old", -1), ("fresh", 0))]
     rows = frame(spark, "account_id string, expires_at timestamp", expiries)
     store = warehouse.table("store")
-    store.replace(rows.withColumn("definition_stamp", F.lit(LIVE_STORE_METRICS.stamp)))
+    store.replace(rows.withColumns(provenance(LIVE_STORE_METRICS, AS_OF)))
     return store
 
 
@@ -105,4 +106,5 @@ def test_ticks_work_off_the_expired_rows_and_leave_the_rest(store, tick):
 
 
 def test_changed_definitions_expire_fresh_rows(tick):
-    assert ("fresh", "expired") in tick(definitions=MetricDefinitions(revision=2))
+    first, *others = LIVE_STORE_METRICS
+    assert ("fresh", "expired") in tick(catalogue=[replace(first, formula="count(client_id)"), *others])
