@@ -12,6 +12,7 @@ EXPIRED = "subscription_expired"
 REFUNDED = "subscription_cancelled"
 RENEWAL_TOGGLED = "renew_state_changed"
 PRODUCT_CHANGED = "renew_product_changed"
+PAYMENT_FAILED = "billing_retry"
 
 
 def named(*names: str) -> Column:
