@@ -59,6 +59,7 @@ from tallyhouse.plans.invoices.statements import invoice_csv_export
 from tallyhouse.plans.invoices.timeline import invoice_timeline
 from tallyhouse.plans.logs.errors import error_fingerprints, error_neighbourhood, failed_trace_summary
 from tallyhouse.plans.logs.invitations import invite_outcomes
+from tallyhouse.plans.logs.latency import latency_summary_rollup
 from tallyhouse.plans.metrics.parity import metrics_parity_gate
 from tallyhouse.plans.metrics.rebuild import account_metrics_rebuild, invoice_metrics_mart
 from tallyhouse.plans.payments.onboarding import (
@@ -77,6 +78,7 @@ from tallyhouse.plans.pricing.audit import price_dispersion_audit, state_extract
 from tallyhouse.plans.pricing.baselines import price_interval_calibration, price_lookup_baseline
 from tallyhouse.plans.pricing.extract import price_training_extract
 from tallyhouse.plans.pricing.geography import price_geo_encoding, price_range_check
+from tallyhouse.plans.pricing.hashed_model import price_hashed_text_model
 from tallyhouse.plans.pricing.lines import price_coverage_funnel, price_line_items
 from tallyhouse.plans.pricing.model import price_model_training
 from tallyhouse.plans.pricing.neighbours import nearest_vector_join, price_neighbour_fallback
@@ -85,7 +87,9 @@ from tallyhouse.plans.pricing.suggestions import saved_item_price_suggestions
 from tallyhouse.plans.pricing.vocabulary import price_name_vocabulary
 from tallyhouse.plans.privacy.entities import note_entity_redaction, note_redaction_audit
 from tallyhouse.plans.privacy.notes import redacted_top_notes
+from tallyhouse.plans.privacy.tagging import entity_tagger_eval, note_entity_spans
 from tallyhouse.plans.subscriptions.catalogue import sku_catalogue, sku_catalogue_audit, sku_catalogue_merge
+from tallyhouse.plans.subscriptions.churn import churn_risk_scoring
 from tallyhouse.plans.subscriptions.mart import account_subscriptions_rebuild
 from tallyhouse.plans.subscriptions.periods import subscribers_on_day, subscription_periods, subscription_plan_changes
 from tallyhouse.plans.subscriptions.primary import account_current_plan, user_primary_plan
@@ -97,6 +101,7 @@ from tallyhouse.plans.subscriptions.reports import (
     subscription_monthly_trend,
 )
 from tallyhouse.plans.subscriptions.states import subscription_states
+from tallyhouse.plans.subscriptions.top_prices import sku_top_prices
 from tallyhouse.plans.usage.behaviour import (
     event_paths,
     step_funnel,
@@ -113,16 +118,18 @@ from tallyhouse.plans.usage.people import (
     usage_by_plan,
     weekly_event_counts,
 )
-from tallyhouse.streaming.billing import stream_payment_upsert, stream_subscription_state
+from tallyhouse.streaming.billing import stream_payment_upsert
 from tallyhouse.streaming.conversions import stream_exposure_conversions
 from tallyhouse.streaming.email_limit import stream_email_limit
-from tallyhouse.streaming.events import stream_activity_sessions, stream_event_intake
+from tallyhouse.streaming.events import stream_event_intake
 from tallyhouse.streaming.service_metrics import (
     stream_latency_quantiles,
     stream_memory_gauge,
     stream_request_rates,
     stream_top_routes,
 )
+from tallyhouse.streaming.sessions import stream_activity_sessions
+from tallyhouse.streaming.subscriptions import stream_subscription_state
 
 __all__ = [
     "account_activity_monitor",
@@ -145,12 +152,14 @@ __all__ = [
     "all_events_union",
     "campaign_cost_per_trial",
     "churn_expansion_features",
+    "churn_risk_scoring",
     "classifier_flag_eval",
     "classifier_industry_eval",
     "classifier_vote_agreement",
     "connected_accounts_by_country",
     "daily_rebuild",
     "dormant_payers",
+    "entity_tagger_eval",
     "error_fingerprints",
     "error_neighbourhood",
     "estimate_headline_stats",
@@ -179,6 +188,7 @@ __all__ = [
     "invoice_payment_match",
     "invoice_timeline",
     "job_bucket_stats",
+    "latency_summary_rollup",
     "latest_events_per_actor",
     "latest_events_per_master",
     "load_account_identifiers",
@@ -194,6 +204,7 @@ __all__ = [
     "monthly_active_senders",
     "nearest_vector_join",
     "note_entity_redaction",
+    "note_entity_spans",
     "note_redaction_audit",
     "overdue_invoice_notices",
     "paid_stats_by_year",
@@ -210,6 +221,7 @@ __all__ = [
     "price_coverage_funnel",
     "price_dispersion_audit",
     "price_geo_encoding",
+    "price_hashed_text_model",
     "price_interval_calibration",
     "price_line_items",
     "price_lookup_baseline",
@@ -236,6 +248,7 @@ __all__ = [
     "sku_catalogue",
     "sku_catalogue_audit",
     "sku_catalogue_merge",
+    "sku_top_prices",
     "snapshot_intake",
     "state_extraction_audit",
     "step_funnel",

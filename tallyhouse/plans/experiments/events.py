@@ -21,4 +21,4 @@ def account_events(events: DataFrame, *types: str, **properties: str) -> DataFra
     """The events of some types that name an account, with event properties as columns. Works on streams."""
     wanted = events.where(F.col("event_type").isin(*types) & F.isnotnull("account_id"))
     unpacked = [json_property("event_properties", key).alias(name) for name, key in properties.items()]
-    return wanted.select("insert_id", "account_id", "event_time", "event_type", *unpacked)
+    return wanted.select("insert_id", "account_id", "event_time", "upload_time", "event_type", *unpacked)

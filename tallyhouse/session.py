@@ -16,6 +16,8 @@ REQUIRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A written table replaces the shuffles that made it, so their files can go at once.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Sessions are merged inside map tasks first, so that a busy user's events are not all shuffled to one.
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     # Bound the memory of Python workers by bytes, since one row may hold a long text.
     "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
 }

@@ -1,120 +1,16 @@
-"""Current subscriptions and payment orders, kept from streams of changes that arrive in any order."""
-
-from datetime import datetime
+"""Current payment orders, kept from a stream of changes that arrive in any order."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyhouse.clock import AS_OF, from_micros, utc
-from tallyhouse.functions.times import month_label, within
-from tallyhouse.operators.merge import high_watermark, partitions_of, upsert
-from tallyhouse.operators.picks import first_per_key
+from tallyhouse.operators.merge import upsert
 from tallyhouse.plans.payments.orders import with_id_range
-from tallyhouse.plans.subscriptions import states
-from tallyhouse.plans.subscriptions.events import typed_events
-from tallyhouse.plans.subscriptions.states import DEFAULT_TRIAL_DAYS, SUBSCRIPTION_KEY
 from tallyhouse.sources.raw import read_raw
-from tallyhouse.sources.scratch import stage
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.replay import Replay
 from tallyhouse.streaming.sinks import table_writer
 
-SUBSCRIPTIONS = "stream_subscriptions"
 ORDERS = "stream_payment_orders"
-BUCKETS = 16
-
-
-def _newest_revisions(rows: DataFrame) -> DataFrame:
-    return first_per_key(rows, SUBSCRIPTION_KEY, [F.desc("revision")])
-
-
-class SubscriptionStore:
-    """Every subscription's facts and status, and a clock that never goes back.
-
-    A change appends a new revision to the subscription's bucket, and compaction drops the old ones now and then.
-    A second table lists when active subscriptions end, so moving the clock reads only the months that it passes.
-    The number of ``buckets`` is fixed by the first change.
-    """
-
-    def __init__(self, warehouse: Warehouse, buckets: int = BUCKETS):
-        self.table = warehouse.table(SUBSCRIPTIONS, partition_by="bucket", cluster_by=["subscriber_id"])
-        self.endings = warehouse.table("stream_subscription_endings", partition_by="month", cluster_by=["expires_at"])
-        self._buckets = self.table.state.get("buckets", buckets)
-
-    def read(self) -> DataFrame:
-        """The current row of each subscription."""
-        return _newest_revisions(self.table.read())
-
-    def _bucketed(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("bucket", F.pmod(F.xxhash64(*SUBSCRIPTION_KEY), F.lit(self._buckets)))
-
-    def _stored_facts(self, news: DataFrame, since: datetime, now: datetime) -> DataFrame:
-        """What is known of the subscriptions that have news or whose period ends between two instants."""
-        months = [month for month in self.endings.folders if f"{since:%Y-%m}" <= month <= f"{now:%Y-%m}"]
-        ending = self.endings.read(months).where(within("expires_at", since, now)).select(*SUBSCRIPTION_KEY)
-        keys = self._bucketed(ending.unionByName(news.select(*SUBSCRIPTION_KEY)))
-        revisions = self.table.read(partitions_of(keys, self.table)).join(keys, SUBSCRIPTION_KEY, "left_semi")
-        return _newest_revisions(revisions).select(*news.columns)
-
-    def apply(self, news: DataFrame, now: datetime | None, state: dict | None = None) -> None:
-        """Combine new facts with the stored ones, in any order, and lapse what has run out by ``now``."""
-        since = utc(self.table.state.get("clock", from_micros(0).isoformat()))
-        now = max(now or since, since)
-        facts = news.unionByName(self._stored_facts(news, since, now)) if self.table.exists else news
-        described = states.describe(states.combine_facts(facts))
-        changed = states.with_status(described.withColumn("expires_at", states.expiry(F.lit(DEFAULT_TRIAL_DAYS))), now)
-        changed = stage(self._bucketed(changed).withColumn("revision", F.lit(self.table.version + 1)))
-
-        # Endings go first: one that a stopped run leaves behind only causes a needless look.
-        endings = changed.where("is_active").select(
-            *SUBSCRIPTION_KEY, "expires_at", month_label("expires_at").alias("month")
-        )
-        self.endings.write(endings)
-        self.table.write(changed, state={"clock": now.isoformat(), "buckets": self._buckets} | (state or {}))
-        self.endings.expire(before=f"{now:%Y-%m}")
-        self.endings.compact(condense=lambda rows: rows.distinct())
-        self.table.compact(condense=_newest_revisions)
-
-
-def _facts(billing: DataFrame, until: datetime | None) -> DataFrame:
-    return states.event_facts(states.lifecycle_events(typed_events(billing), until))
-
-
-def follow_subscriptions(
-    billing: DataFrame, warehouse: Warehouse, until: datetime | None = None, buckets: int = BUCKETS
-) -> DataStreamWriter:
-    """Keep a ``SubscriptionStore`` current, with the newest event seen as the clock.
-
-    An event dated after ``until`` is ignored. Without ``until``, one dated after its batch's own time is stored
-    but does not move the clock, so that one wrong date cannot lapse everyone else.
-    """
-    store, event_time = SubscriptionStore(warehouse, buckets), F.col("last_event_at")
-    facts = _facts(billing, until).withColumn(
-        "clock", F.when(event_time <= (until or F.current_timestamp()), event_time)
-    )
-
-    def step(batch: DataFrame, state: dict) -> None:
-        store.apply(batch.drop("clock"), high_watermark(batch.where(F.col("clock") > from_micros(0)), "clock"), state)
-
-    return table_writer(facts, store.table, step, store.endings)
-
-
-def stream_subscription_state(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, as_of: datetime = AS_OF
-) -> DataFrame:
-    """Stream the billing events before ``as_of``, move the clock on to it, and return every subscription.
-
-    A later run with a later ``as_of`` streams the events in between. An earlier one does not turn the clock back.
-    """
-    billing = read_raw(spark, source_dir, "billing_events").where(F.col("event_time") < as_of)
-    warehouse = Warehouse(spark, warehouse_dir)
-    replay = Replay(billing, F.coalesce("server_time", "event_time"), warehouse, SUBSCRIPTIONS)
-    replay.run(lambda: follow_subscriptions(replay.stream(), warehouse, until=as_of))
-    store = SubscriptionStore(warehouse)
-    store.apply(_facts(billing, as_of).limit(0), as_of)
-    details = ["product_id", "paid_count", "auto_renew", "expires_at", "status", "is_active"]
-    return store.read().select(*SUBSCRIPTION_KEY, *details)
 
 
 def follow_payment_orders(changes: DataFrame, warehouse: Warehouse) -> DataStreamWriter:

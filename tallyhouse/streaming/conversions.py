@@ -1,70 +1,93 @@
-"""Matching trial starts with the proposal showings that preceded them."""
+"""Matching trial starts with the proposal showings that preceded them.
 
-from datetime import date
+Timely events meet in a stream-stream interval join, which forgets each when the watermark leaves its window. Pairs
+with a late event on either side are made from the stored events instead, so none is lost.
+"""
+
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyhouse.functions.times import month_label
+from tallyhouse.functions.times import month_label, time_slice
+from tallyhouse.operators.merge import partitions_of
+from tallyhouse.operators.reshape import union_all
 from tallyhouse.plans.experiments.events import ATTRIBUTION_WINDOW, SHOWN, TRIAL_STARTED, account_events
 from tallyhouse.sources.raw import read_raw
-from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.sources.warehouse import Table, Warehouse
+from tallyhouse.streaming.intake import LATENESS, Arrivals, Intake
 from tallyhouse.streaming.replay import Replay
-from tallyhouse.streaming.sinks import first_arrivals, table_writer
 
 CONVERSIONS = "stream_conversions"
+PROPOSAL_EVENTS, LATE_EVENTS = "stream_proposal_events", "stream_late_proposal_events"
+
+# Showings far outnumber trials, so those of a busy account are dealt over this many keys, and its trials visit each.
+SALTS = 8
+
+
+def _of_type(events: DataFrame, event_type: str) -> DataFrame:
+    return events.where(F.col("event_type") == event_type)
 
 
-def attributed_pairs(trial_side: DataFrame, showing_side: DataFrame) -> DataFrame:
-    """Each trial with each showing to its account within the window.
+def attributed_pairs(trials: DataFrame, showings: DataFrame) -> DataFrame:
+    """Each trial with each showing to its account within the window. Works on tables and on watermarked streams.
 
-    The join is on account and day, so a busy account is spread over tasks and meets only nearby showings.
+    Time is cut into periods as long as the window, so a trial meets only the showings of its own and the one before.
     """
-    days = F.sequence(F.date_sub("event_day", ATTRIBUTION_WINDOW.days), "event_day")
-    trials = trial_side.where(F.col("event_type") == TRIAL_STARTED).select(
+    period = time_slice("event_time", ATTRIBUTION_WINDOW)
+    visits = trials.withColumn("period", F.explode(F.array(period - 1, period))).select(
         "account_id",
-        F.explode(days).alias("event_day"),
+        "period",
+        F.explode(F.lit(list(range(SALTS)))).alias("salt"),
         F.col("insert_id").alias("trial_id"),
         F.col("event_time").alias("trial_time"),
         "entry_path",
     )
-    showings = showing_side.where(F.col("event_type") == SHOWN).selectExpr(
-        "account_id", "event_day", "insert_id AS exposure_id", "event_time AS shown_time", "offer"
-    )
-    return (
-        trials.join(showings, ["account_id", "event_day"])
-        .where(F.col("shown_time").between(F.col("trial_time") - ATTRIBUTION_WINDOW, F.col("trial_time")))
-        .select("trial_id", "exposure_id", "account_id", "trial_time", "shown_time", "offer", "entry_path")
+    dealt = showings.select(
+        "account_id",
+        period.alias("period"),
+        F.pmod(F.hash("insert_id"), F.lit(SALTS)).alias("salt"),
+        F.col("insert_id").alias("exposure_id"),
+        F.col("event_time").alias("shown_time"),
+        "offer",
     )
+    in_window = F.col("shown_time").between(F.col("trial_time") - ATTRIBUTION_WINDOW, F.col("trial_time"))
+    pairs = visits.join(dealt, ["account_id", "period", "salt"]).where(in_window)
+    return pairs.select("trial_id", "exposure_id", "account_id", "trial_time", "shown_time", "offer", "entry_path")
 
 
-def follow_conversions(trial_events: DataFrame, proposal_events: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Append each pair once, in the batch that brings the later of its two events.
+def _pairs_with_stored(events: DataFrame, table: Table) -> list[DataFrame]:
+    """The pairs between the events and those of a table, of which only the days within the window are read."""
+    reach = ATTRIBUTION_WINDOW.days
+    nearby = F.explode(F.sequence(F.date_sub("event_day", reach), F.date_add("event_day", reach))).alias("event_day")
+    days = table.folders.keys() & partitions_of(events.select("event_day").distinct().select(nearby), table)
+    sides = [(events, table.read(days)), (table.read(days), events)] if days else []
+    return [attributed_pairs(_of_type(first, TRIAL_STARTED), _of_type(second, SHOWN)) for first, second in sides]
 
-    A stream-stream join would have to forget a side or keep it in memory forever. Here both sides wait in
-    a table, of which each batch reads only the days within the window of its own.
-    """
+
+def follow_conversions(
+    trial_events: DataFrame, proposal_events: DataFrame, warehouse: Warehouse, lateness: timedelta = LATENESS
+) -> DataStreamWriter:
+    """Append each pair once, in the batch that brings the later of its two events."""
     trials = account_events(trial_events, TRIAL_STARTED, entry_path="entry_path")
     showings = account_events(proposal_events, SHOWN, offer="recommended_offer")
-    log = warehouse.table("stream_proposal_events", partition_by="event_day")
+    intake = Intake(warehouse.table(PROPOSAL_EVENTS, partition_by="event_day"), lateness)
+    stragglers = warehouse.table(LATE_EVENTS, partition_by="event_day")
     pairs = warehouse.table(CONVERSIONS, partition_by="trial_month")
 
-    def step(batch: DataFrame, state: dict) -> None:
-        fresh = first_arrivals(log, batch.withColumn("batch", F.lit(state["batch"])), state)
-        fresh_days = [date.fromisoformat(day) for day in log.last_written_partitions]
-        nearby = [
-            day
-            for day in log.folders
-            if any(abs(date.fromisoformat(day) - fresh_day) <= ATTRIBUTION_WINDOW for fresh_day in fresh_days)
-        ]
-        known = log.read(nearby)
-        waiting = known.where(F.col("batch") < state["batch"])
-        completed = attributed_pairs(fresh, known).unionByName(attributed_pairs(waiting, fresh))
+    def step(arrivals: Arrivals, state: dict) -> None:
+        late, timely = arrivals.events.where("is_late"), arrivals.events.where("NOT is_late")
+        if stragglers.state.get("batch") != state["batch"]:
+            stragglers.compact()
+            stragglers.write(late, state=state)
+        repaired = [*_pairs_with_stored(late, intake.log), *_pairs_with_stored(timely, stragglers)]
+        completed = union_all([arrivals.derived, *repaired]).distinct()
         pairs.compact()
         pairs.write(completed.withColumn("trial_month", month_label("trial_time")), state=state)
 
-    return table_writer(trials.unionByName(showings, allowMissingColumns=True), pairs, step, log)
+    joined = attributed_pairs(intake.timely(trials), intake.timely(showings))
+    return intake.writer(union_all([trials, showings]), pairs, step, stragglers, derived=joined)
 
 
 def stream_exposure_conversions(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -1,30 +1,25 @@
-"""Taking in product events, and grouping them into sessions."""
+"""Taking in product events and counting them."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyhouse.functions.logic import is_true
-from tallyhouse.functions.times import time_slice, week_start
-from tallyhouse.operators.merge import partitions_of, time_span
-from tallyhouse.plans.usage.behaviour import SESSION_GAP
-from tallyhouse.plans.usage.events import SEND_INVOICE, app_events
 from tallyhouse.sources.raw import read_raw
 from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.streaming.intake import LATENESS, Arrivals, Intake
 from tallyhouse.streaming.replay import Replay
-from tallyhouse.streaming.sinks import first_arrivals, table_writer
 
-COUNTERS = "stream_event_counters"
-SESSIONS = "stream_sessions"
+EVENTS, COUNTERS = "stream_events", "stream_event_counters"
 
 
-def follow_event_intake(events: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+def follow_event_intake(events: DataFrame, warehouse: Warehouse, lateness: timedelta = LATENESS) -> DataStreamWriter:
     """Store each event once under its own day, however late it comes, and count events by day and type."""
-    log, counters = warehouse.table("stream_events", partition_by="event_day"), warehouse.table(COUNTERS)
-    key = ["source_project", "event_day", "event_type"]
+    counters, key = warehouse.table(COUNTERS), ["source_project", "event_day", "event_type"]
 
-    def step(batch: DataFrame, state: dict) -> None:
-        singles = first_arrivals(log, batch, state).select(
+    def step(arrivals: Arrivals, state: dict) -> None:
+        singles = arrivals.events.select(
             *key,
             F.lit(1).cast("bigint").alias("events"),
             F.col("event_time").alias("first_event_time"),
@@ -35,7 +30,7 @@ def follow_event_intake(events: DataFrame, warehouse: Warehouse) -> DataStreamWr
         added = stored.unionByName(singles).groupBy(*key).agg(*(fold(name).alias(name) for name, fold in folds.items()))
         counters.replace(added, state)
 
-    return table_writer(events, counters, step, log)
+    return Intake(warehouse.table(EVENTS, partition_by="event_day"), lateness).writer(events, counters, step)
 
 
 def stream_event_intake(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -44,74 +39,3 @@ def stream_event_intake(spark: SparkSession, source_dir: str, warehouse_dir: str
     replay = Replay(read_raw(spark, source_dir, "product_events"), "upload_time", warehouse, COUNTERS)
     replay.run(lambda: follow_event_intake(replay.stream(), warehouse))
     return warehouse.table(COUNTERS).read()
-
-
-def _session_events(events: DataFrame) -> DataFrame:
-    return app_events(events).select("insert_id", "user_id", "device_id", "event_time", "upload_time", "event_type")
-
-
-def _combined(pieces: DataFrame, group: str) -> DataFrame:
-    folds = {"session_start": F.min, "last_event_time": F.max, "events": F.sum, "sends": F.sum}
-    return pieces.groupBy("user_id", group).agg(*(fold(name).alias(name) for name, fold in folds.items())).drop(group)
-
-
-def session_pieces(events: DataFrame) -> DataFrame:
-    """Events combined within fixed half hours, which always share a session: at most 48 rows a user and day."""
-    singles = events.select(
-        "user_id",
-        time_slice("event_time", SESSION_GAP).alias("half_hour"),
-        F.col("event_time").alias("session_start"),
-        F.col("event_time").alias("last_event_time"),
-        F.lit(1).alias("events"),
-        (F.col("event_type") == SEND_INVOICE).cast("int").alias("sends"),
-    )
-    return _combined(singles, "half_hour")
-
-
-def merge_sessions(pieces: DataFrame) -> DataFrame:
-    """Merge each user's pieces of sessions that overlap or lie within the session gap of each other."""
-    in_order = Window.partitionBy("user_id").orderBy("session_start", "last_event_time")
-    reach = F.max("last_event_time").over(in_order.rowsBetween(Window.unboundedPreceding, -1)) + SESSION_GAP
-    marked = pieces.withColumn("opens", ~is_true(F.col("session_start") <= reach))
-    return _combined(marked.withColumn("session_no", F.count_if("opens").over(in_order)), "session_no")
-
-
-def _ordinal(day: str) -> list[int]:
-    """A day's text in an order that also holds for the years before 0 and after 9999, which wrong clocks produce."""
-    return [int(part) for part in day.rsplit("-", 2)]
-
-
-def follow_sessions(events: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Keep every user's sessions current, open ones included. A late event may join two stored sessions.
-
-    Sessions are stored by the week in which they end, so a batch reads no week before that of its oldest event.
-    """
-    log = warehouse.table("stream_session_events", partition_by="event_day")
-    sessions = warehouse.table(SESSIONS, partition_by="end_week", cluster_by=["user_id"])
-    weekly = {"end_week": week_start("last_event_time")}
-
-    def step(batch: DataFrame, state: dict) -> None:
-        pieces = session_pieces(first_arrivals(log, batch, state)).withColumns(weekly)
-        spans = pieces.groupBy("user_id").agg(
-            (F.min("session_start") - SESSION_GAP).alias("since"),
-            (F.max("last_event_time") + SESSION_GAP).alias("until"),
-        )
-        weeks = sessions.create_if_absent(pieces.schema).folders
-        if weeks:
-            earliest_weeks, _, _ = time_span(spans.select(week_start("since").cast("timestamp").alias("week")), "week")
-            weeks = [week for week in weeks if any(_ordinal(week) >= _ordinal(first) for first in earliest_weeks)]
-        stored = sessions.read(weeks)
-        in_reach = stored.join(spans, "user_id").where("last_event_time >= since AND session_start <= until")
-        touched = partitions_of(in_reach, sessions)
-        merged = merge_sessions(sessions.read(touched).unionByName(pieces))
-        sessions.write(merged.withColumns(weekly), replacing=touched, state=state)
-
-    return table_writer(_session_events(events).drop("device_id", "upload_time"), sessions, step, log)
-
-
-def stream_activity_sessions(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Stream the app events into sessions that end after half an hour of silence, and return them."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    replay = Replay(_session_events(read_raw(spark, source_dir, "product_events")), "upload_time", warehouse, SESSIONS)
-    replay.run(lambda: follow_sessions(replay.stream(), warehouse))
-    return warehouse.table(SESSIONS).read().drop("end_week")

@@ -18,7 +18,8 @@ class Replay:
     """Delivers ``rows`` as files into the inbox of the job ``name``, in a few batches by order of ``arrival``.
 
     The job is started from its checkpoint for each batch. A stopped replay is finished by the next one,
-    which then delivers the rows that are not in the inbox yet, whatever arrival they claim.
+    which then delivers the rows that are not in the inbox yet, whatever arrival they claim. The rows of a
+    ``heartbeat``, which need only some of the columns, are delivered by every run.
     """
 
     rows: DataFrame
@@ -26,6 +27,7 @@ class Replay:
     warehouse: Warehouse
     name: str
     batches: int = 3
+    heartbeat: DataFrame | None = None
 
     @property
     def folder(self) -> StoragePath:
@@ -55,6 +57,8 @@ class Replay:
         rows = self.rows
         if earlier:
             rows = stage(rows.exceptAll(rows.sparkSession.read.schema(rows.schema).parquet(self._inbox)))
+        if self.heartbeat is not None:
+            rows = rows.unionByName(self.heartbeat, allowMissingColumns=True)
         cuts = F.percentile_approx(arrival, [number / self.batches for number in range(1, self.batches + 1)], 100)
         bounds, count = rows.agg(cuts, F.count("*")).first()
         outbox = self.folder.unique_child("outbox-")

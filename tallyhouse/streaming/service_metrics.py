@@ -1,8 +1,9 @@
 """Rate, errors, duration and memory of the services, over five-minute windows of their logs.
 
-Each job keeps the rows that it needs, once each, in a table by day. A batch computes the windows that its new rows
-fall into afresh from that table and replaces the stored ones. So there is no watermark and no stream state: a row
-that comes days late revises its window like any other, and the newest windows are visible at once.
+Each job keeps the rows that it needs, once each, in a table by day; that for quantiles keeps sketches instead. A batch
+computes the windows that its new rows fall into afresh from that table and replaces the stored ones. So there is no
+watermark and no stream state: a row that comes days late revises its window like any other, and the newest windows
+are visible at once.
 """
 
 from collections.abc import Callable
@@ -17,9 +18,11 @@ from tallyhouse.functions.logic import share_where
 from tallyhouse.functions.times import MINUTE, SECOND, within
 from tallyhouse.operators.merge import time_span
 from tallyhouse.operators.picks import latest, top_per_key
+from tallyhouse.plans.logs.latency import LatencyStore
+from tallyhouse.plans.logs.requests import api_requests, is_probe, timed_requests
 from tallyhouse.sources.raw import read_raw
 from tallyhouse.sources.scratch import stage
-from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.sources.warehouse import Table, Warehouse
 from tallyhouse.streaming.replay import Replay
 from tallyhouse.streaming.sinks import first_arrivals, table_writer
 
@@ -28,7 +31,6 @@ TOP_ROUTES, MEMORY = "stream_top_routes", "stream_memory"
 
 WINDOW, SLIDE = 5 * MINUTE, MINUTE
 MAIN_SERVICE = "invoices-api"
-PROBE_ROUTES = ["/health", "/", ""]
 
 # Upper bounds, in milliseconds, of the buckets of the latency histogram.
 LATENCY_BUCKETS = [5, 10, 25, 50, 100, 250, 500, 1000, 2500, 5000, 10000]
@@ -36,18 +38,33 @@ LATENCY_BUCKETS = [5, 10, 25, 50, 100, 250, 500, 1000, 2500, 5000, 10000]
 _REPLAYED = ["log_id", "ts", "received_at", "container", "route", "status_code", "elapsed_ms", "memory_bytes"]
 
 
-def _is_probe() -> Column:
-    return F.coalesce("route", F.lit("")).isin(PROBE_ROUTES)
+def _main_requests(logs: DataFrame) -> DataFrame:
+    return timed_requests(logs.where(F.col("container") == MAIN_SERVICE))
 
 
-def _requests(logs: DataFrame) -> DataFrame:
-    requests = logs.where(F.isnotnull("status_code") & F.col("container").endswith("-api"))
-    return requests.select("log_id", "ts", "container", "route", "status_code", "elapsed_ms")
+def _windowed(rows: DataFrame, time: str, slide: timedelta) -> DataFrame:
+    window = F.window(time, f"{WINDOW // SECOND} seconds", f"{slide // SECOND} seconds")
+    return rows.withColumn("window_start", window.start)
 
 
-def _timed_requests(logs: DataFrame) -> DataFrame:
-    is_finite = F.abs("elapsed_ms") < float("inf")
-    return _requests(logs.where((F.col("container") == MAIN_SERVICE) & ~_is_probe() & is_finite))
+class _Revision:
+    """The windows into which a batch's new rows fall, with the ``days`` and the span that they cover."""
+
+    def __init__(self, news: DataFrame, slide: timedelta):
+        self._slide, self._starts = slide, stage(_windowed(news, "ts", slide).select("window_start").distinct())
+        edges = self._starts.select(F.explode(F.array("window_start", F.col("window_start") + WINDOW)).alias("edge"))
+        self.days, self.start, self.end = time_span(edges, "edge")
+
+    def members(self, rows: DataFrame, time: str) -> DataFrame:
+        """Each row once for every one of these windows that holds it."""
+        in_span = rows.where(within(time, self.start, self.end))
+        return _windowed(in_span, time, self._slide).join(self._starts, "window_start", "left_semi")
+
+    def commit(self, windows: Table, revised: DataFrame, state: dict) -> None:
+        revised = revised.withColumn("day", F.to_date("window_start"))
+        stored = windows.create_if_absent(revised.schema).read(self.days)
+        others = stored.join(self._starts, "window_start", "left_anti")
+        windows.write(revised.unionByName(others), replacing=self.days, state=state)
 
 
 def _follow_windows(
@@ -57,18 +74,9 @@ def _follow_windows(
     log = warehouse.table(f"{name}_log", partition_by="event_day", cluster_by=["ts"])
     windows = warehouse.table(name, partition_by="day")
 
-    def windowed(logs: DataFrame) -> DataFrame:
-        window = F.window("ts", f"{WINDOW // SECOND} seconds", f"{slide // SECOND} seconds")
-        return logs.withColumn("window_start", window.start)
-
     def step(batch: DataFrame, state: dict) -> None:
-        touched = stage(windowed(first_arrivals(log, batch, state, "log_id", "ts")).select("window_start").distinct())
-        edges = touched.select(F.explode(F.array("window_start", F.col("window_start") + WINDOW)).alias("edge"))
-        days, first, last = time_span(edges, "edge")
-        members = windowed(log.read(days).where(within("ts", first, last))).join(touched, "window_start", "left_semi")
-        revised = summarise(members).withColumn("day", F.to_date("window_start"))
-        others = windows.create_if_absent(revised.schema).read(days).join(touched, "window_start", "left_anti")
-        windows.write(revised.unionByName(others), replacing=days, state=state)
+        revision = _Revision(first_arrivals(log, batch, state, "log_id", "ts"), slide)
+        revision.commit(windows, summarise(revision.members(log.read(revision.days), "ts")), state)
 
     return table_writer(rows, windows, step, log)
 
@@ -79,22 +87,29 @@ def follow_request_rates(logs: DataFrame, warehouse: Warehouse) -> DataStreamWri
     def summarise(requests: DataFrame) -> DataFrame:
         return requests.groupBy("container", "window_start").agg(
             F.count("*").alias("requests"),
-            (F.count_if(~_is_probe()) / (WINDOW // SECOND)).alias("per_second"),
+            (F.count_if(~is_probe()) / (WINDOW // SECOND)).alias("per_second"),
             share_where(F.col("status_code").between(500, 599)).alias("error_ratio"),
         )
 
-    return _follow_windows(_requests(logs), warehouse, RATES, SLIDE, summarise)
+    return _follow_windows(api_requests(logs), warehouse, RATES, SLIDE, summarise)
 
 
 def follow_latencies(logs: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """The main service's latency quantiles every minute, from a sketch that is off by at most 0.1 percent in rank."""
+    """The main service's latency quantiles every minute, merged from the stored sketches of the window's minutes.
 
-    def summarise(requests: DataFrame) -> DataFrame:
-        quantiles = F.percentile_approx("elapsed_ms", [0.5, 0.95, 0.99], accuracy=1000)
-        figures = [quantiles[place].alias(name) for place, name in enumerate(["p50_ms", "p95_ms", "p99_ms"])]
-        return requests.groupBy("window_start").agg(F.count("*").alias("requests"), *figures)
+    A late row revises its minute's sketch, so no earlier request is aggregated again.
+    """
+    store, windows = LatencyStore(warehouse, LATENCIES), warehouse.table(LATENCIES, partition_by="day")
+
+    def step(batch: DataFrame, state: dict) -> None:
+        store.finish()
+        if store.summaries.table.state.get("batch") != state["batch"]:
+            store.add(batch, state)
+        revision = _Revision(store.newest.read(), SLIDE)
+        sketches = revision.members(store.minutes(revision.start, revision.end), "minute")
+        revision.commit(windows, store.percentiles(sketches, "window_start").drop("max_ms"), state)
 
-    return _follow_windows(_timed_requests(logs), warehouse, LATENCIES, SLIDE, summarise)
+    return table_writer(_main_requests(logs), windows, step, store.summaries.table, store.counted, store.newest)
 
 
 def follow_memory(logs: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -139,7 +154,7 @@ def follow_top_routes(logs: DataFrame, warehouse: Warehouse, limit: int = 10) ->
             histogram_percentile(95, F.col("requests"), F.col("histogram")).alias("p95_ms"),
         )
 
-    return _follow_windows(_timed_requests(logs), warehouse, TOP_ROUTES, WINDOW, summarise)
+    return _follow_windows(_main_requests(logs), warehouse, TOP_ROUTES, WINDOW, summarise)
 
 
 def _replayed(

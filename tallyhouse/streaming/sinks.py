@@ -19,6 +19,10 @@ READERS_GRACE = timedelta(days=2)
 type Step = Callable[[DataFrame, dict], None]
 
 
+def _checkpoint(target: Table) -> str:
+    return (target.folder / "_checkpoint").uri
+
+
 def table_writer(stream: DataFrame, target: Table, step: Step, *side_tables: Table) -> DataStreamWriter:
     """A writer that hands each micro-batch to ``step``, with its checkpoint beside the target table.
 
@@ -32,17 +36,28 @@ def table_writer(stream: DataFrame, target: Table, step: Step, *side_tables: Tab
         with short_lived_scratch(spark):
             if batch_id > target.state.get("batch", -1):
                 step(batch, {"batch": batch_id})
+            else:
+                # Stateful operators save their state only when their output is consumed.
+                batch.write.format("noop").mode("append").save()
         if (batch_id + 1) % BATCHES_PER_SWEEP == 0:
             for table in (target, *side_tables):
                 sweep(table, datetime.now(UTC).date(), retention_days=None, grace=READERS_GRACE)
 
-    checkpoint = target.folder / "_checkpoint"
-    return stream.writeStream.option("checkpointLocation", checkpoint.uri).foreachBatch(apply)
+    return stream.writeStream.option("checkpointLocation", _checkpoint(target)).foreachBatch(apply)
+
+
+def operator_state(target: Table, operator: str) -> DataFrame:
+    """The values held, as of the target's last batch, by the stateful operator whose name begins with ``operator``.
+
+    The columns are its keys and its buffers, which are named after their aggregate functions.
+    """
+    spark, checkpoint, batch = target.folder.spark, _checkpoint(target), target.state["batch"]
+    operators = spark.read.load(checkpoint, "state-metadata")
+    number = operators.where(F.col("operatorName").startswith(operator)).first()["operatorId"]
+    return spark.read.load(checkpoint, "statestore", operatorId=number, batchId=batch).select("value.*")
 
 
-def first_arrivals(
-    log: Table, events: DataFrame, state: dict, key: str = "insert_id", time: str = "event_time"
-) -> DataFrame:
+def first_arrivals(log: Table, events: DataFrame, state: dict, key: str, time: str) -> DataFrame:
     """Store the events that no earlier batch brought in ``log``, by ``event_day``, and return them.
 
     A redelivery has its original's time, so only the batch's own span is searched. That recognises repeats

@@ -6,13 +6,24 @@ from itertools import count
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse import jobs
 from tallyhouse.clock import AS_OF, utc
+from tallyhouse.plans.logs.latency import LatencyStore
 from tallyhouse.plans.payments.orders import IDS_PER_RANGE
 from tallyhouse.sources.raw import SCHEMAS
 from tallyhouse.sources.warehouse import Table
-from tallyhouse.streaming import billing, conversions, email_limit, events, service_metrics, sinks
+from tallyhouse.streaming import (
+    billing,
+    conversions,
+    email_limit,
+    events,
+    service_metrics,
+    sessions,
+    sinks,
+    subscriptions,
+)
 from tests.support import frame, rows_of, tuples, write_sources
 
 
@@ -53,6 +64,15 @@ def request(name, time, **columns):
     return served | {"log_id": name, "ts": time, "received_at": time} | columns
 
 
+def last_batch_with_rows(query):
+    return [progress for progress in query.recentProgress if progress.numInputRows][-1]
+
+
+def rows_in_state(query):
+    busy = [progress for progress in query.recentProgress if progress.stateOperators]
+    return sum(operator.numRowsTotal for operator in busy[-1].stateOperators)
+
+
 def test_intake_drops_much_later_repeats_and_keeps_very_late_events(live, warehouse):
     deliver = live("product_events", lambda stream: events.follow_event_intake(stream, warehouse))
     deliver(event("old", at(days=-400)), event("new", at()))
@@ -68,10 +88,10 @@ def test_late_event_joins_two_sessions_across_partitions(live, warehouse):
     times = [monday + timedelta(minutes=minutes) for minutes in (-30, 0, 30, 60.001)]
     deliver = live("product_events", lambda stream: events.follow_sessions(stream, warehouse))
     deliver(event("a", times[0]), event("c", times[2]), event("d", times[3]))
-    assert warehouse.table(events.SESSIONS).read().count() == 3
+    assert sessions.SessionStore(warehouse).read().count() == 3
     deliver(event("b", times[1], "Page shown"), event("a", times[0]))
-    sessions = tuples(warehouse.table(events.SESSIONS).read(), "session_start", "last_event_time", "events", "sends")
-    assert sessions == [(times[0], times[2], 3, 2), (times[3], times[3], 1, 1)]
+    merged = tuples(sessions.SessionStore(warehouse).read(), "session_start", "last_event_time", "events", "sends")
+    assert merged == [(times[0], times[2], 3, 2), (times[3], times[3], 1, 1)]
 
 
 def test_pair_is_made_once_whichever_side_comes_first(live, warehouse):
@@ -120,19 +140,18 @@ def partitions_read(monkeypatch):
     return seen
 
 
-def test_subscription_lapses_as_time_passes_but_not_for_a_wrong_date(live, warehouse, partitions_read):
+def test_subscription_lapses_as_time_passes_but_not_for_a_wrong_date(live, warehouse):
     def statuses():
-        return dict(tuples(billing.SubscriptionStore(warehouse).read(), "subscriber_id", "status"))
+        return dict(tuples(subscriptions.SubscriptionStore(warehouse).read(), "subscriber_id", "status"))
 
-    deliver = live("billing_events", lambda stream: billing.follow_subscriptions(stream, warehouse))
+    deliver = live("billing_events", lambda stream: subscriptions.follow_subscriptions(stream, warehouse))
     deliver(paid("quiet", "2020-03-02"))
     assert statuses() == {"quiet": "active"}
     deliver(paid("other", "2020-03-10"))
     assert statuses() == {"quiet": "expired", "other": "active"}
     deliver(paid("quiet", "2020-03-09"), paid("bygone", "2020-03-01"))
-    partitions_read.clear()
-    deliver(paid("misdated", "2999-01-01"))
-    assert len(partitions_read[billing.SUBSCRIPTIONS]) <= 1 < len(warehouse.table(billing.SUBSCRIPTIONS).folders)
+    query = deliver(paid("misdated", "2999-01-01"))
+    assert last_batch_with_rows(query).stateOperators[0].numRowsUpdated == 1
     assert statuses() == {"quiet": "active", "other": "active", "bygone": "expired", "misdated": "active"}
 
 
@@ -153,12 +172,95 @@ def test_a_running_stream_frees_the_copies_that_it_replaced(live, warehouse, mon
     assert tuples(warehouse.table(billing.ORDERS).read_all_files(), "status") == [(3,)]
 
 
-def test_one_new_event_reads_only_its_own_day_and_week(live, warehouse, partitions_read):
-    deliver = live("product_events", lambda stream: events.follow_sessions(stream, warehouse))
-    deliver(event("old", at(days=-30)), event("recent", at()))
+def test_timely_repeats_are_dropped_without_reading_the_log(live, warehouse, monkeypatch):
+    deliver = live("product_events", lambda stream: events.follow_event_intake(stream, warehouse))
+    wrong_clock = event("wrong clock", utc("2999-01-01"), upload_time=at())
+    deliver(event("first", at()), wrong_clock)
+    earlier, scan, scanned = warehouse.table(events.EVENTS).folders["2026-07-01"], Table._scan, []
+    monkeypatch.setattr(Table, "_scan", lambda table, folders: scanned.extend(folders) or scan(table, folders))
+
+    deliver(event("first", at()), event("second", at(minutes=-5)), event("second", at(minutes=-5)))
+    assert scanned and not set(earlier) & set(scanned)
+    query = deliver(event("much later", at(days=3)), wrong_clock)
+    assert rows_in_state(query) == 1
+    deliver(event("first", at()))
+    logged = tuples(warehouse.table(events.EVENTS).read(), "insert_id", "is_late")
+    assert logged == [("first", False), ("much later", False), ("second", False), ("wrong clock", True)]
+
+
+def test_closed_sessions_are_appended_and_only_a_late_event_rewrites_its_day(live, warehouse, partitions_read):
+    old_day = str((at(days=-30) - utc("1970-01-01")).days)
+    deliver = live("product_events", lambda stream: sessions.follow_sessions(stream, warehouse))
+    deliver(event("old", at(days=-30, hours=9)), event("morning", at(hours=1)), event("noon", at(hours=12)))
+    before = warehouse.table(sessions.SESSIONS).folders
+
     partitions_read.clear()
-    deliver(event("new", at(minutes=5)))
-    assert partitions_read == {"stream_session_events": {"2026-07-01"}, events.SESSIONS: {"2026-06-29"}}
+    query = deliver(event("goes on", at(hours=12, minutes=30)), event("evening", at(hours=20)))
+    appended = warehouse.table(sessions.SESSIONS).folders
+    assert all(appended[day][: len(folders)] == folders for day, folders in before.items())
+    assert old_day not in partitions_read[sessions.SESSIONS]
+    assert partitions_read[sessions.SESSION_EVENTS] == {"2026-07-01"}
+    assert rows_in_state(query) <= 3
+
+    deliver(event("late", at(days=-30, hours=9, minutes=10)))
+    rewritten = warehouse.table(sessions.SESSIONS).folders
+    assert [day for day in rewritten if rewritten[day] != appended[day]] == [old_day]
+    counts = tuples(sessions.SessionStore(warehouse).read(), "session_start", "events")
+    assert [number for _, number in counts] == [2, 1, 2, 1]
+
+
+def test_a_late_event_joins_a_closed_session_to_an_open_one(live, warehouse):
+    deliver = live("product_events", lambda stream: sessions.follow_sessions(stream, warehouse, timedelta(0)))
+    deliver(event("closed", at()), event("open", at(minutes=60)), event("goes on", at(minutes=70)))
+    assert warehouse.table(sessions.SESSIONS).read().count() == 1
+    deliver(event("bridge", at(minutes=30)), event("inside", at(minutes=65)))
+    whole = [(at(), at(minutes=70), 5)]
+    assert tuples(sessions.SessionStore(warehouse).read(), "session_start", "last_event_time", "events") == whole
+    deliver(event("another user", at(days=1), user_id="v"))
+    assert tuples(warehouse.table(sessions.SESSIONS).read(), "session_start", "last_event_time", "events") == whole
+
+
+def test_the_join_forgets_old_events_and_late_ones_still_find_their_pairs(live, warehouse):
+    trial, shown = "fit_trial_started", "fit.proposal_shown"
+
+    def quarter(number):
+        showings = [event(f"shown {number}.{n}", at(days=90 * number, minutes=n), shown) for n in range(20)]
+        return *showings, event(f"trial {number}", at(days=90 * number, hours=1), trial)
+
+    deliver = live("product_events", lambda stream: conversions.follow_conversions(stream, stream, warehouse))
+    sizes = [rows_in_state(deliver(*quarter(number))) for number in range(3)]
+    assert sizes[0] == sizes[1] == sizes[2] and not warehouse.table(conversions.LATE_EVENTS).folders
+
+    deliver(event("late trial", at(days=1), trial), event("late showing", at(days=170), shown), *quarter(0))
+    deliver(event("next trial", at(days=199), trial))
+    pairs = warehouse.table(conversions.CONVERSIONS).read()
+    expected = {"trial 0": 20, "trial 1": 20, "trial 2": 21, "late trial": 20, "next trial": 21}
+    assert dict(tuples(pairs.groupBy("trial_id").count())) == expected
+
+
+@pytest.mark.parametrize("stored", [300, 3000])
+def test_a_batch_touches_only_its_own_and_the_lapsing_subscriptions(live, warehouse, stored):
+    deliver = live("billing_events", lambda stream: subscriptions.follow_subscriptions(stream, warehouse))
+    deliver(*(paid(f"{n}", "2020-03-05") for n in range(stored)), *(paid(f"ends {n}", "2020-03-01") for n in range(7)))
+    before = subscriptions.SubscriptionStore(warehouse).table
+
+    deliver(*(paid(f"{n}", "2020-03-10") for n in range(200)))
+    store = subscriptions.SubscriptionStore(warehouse)
+    assert set(before.read().inputFiles()) < set(store.table.read().inputFiles())
+    assert store.table.read().count() - before.read().count() == 207
+    counts = tuples(store.read().groupBy("status", "paid_count").count())
+    assert counts == [("active", 1, stored - 200), ("active", 2, 200), ("expired", 1, 7)]
+
+
+def test_a_late_request_revises_its_windows_from_sketches_alone(live, warehouse):
+    deliver = live("request_logs", lambda logs: service_metrics.follow_latencies(logs, warehouse))
+    deliver(*(request(str(n), at(minutes=n % 2), elapsed_ms=float(n)) for n in range(1, 20)))
+    deliver(request("newest", at(days=1)))
+    deliver(request("late", at(), elapsed_ms=500.0), request("1", at(minutes=1), elapsed_ms=1.0))
+    windows = warehouse.table(service_metrics.LATENCIES).read().where(F.col("window_start") == at())
+    assert tuples(windows, "requests", "p50_ms", "p95_ms", "p99_ms") == [(20, 10.0, 19.0, 500.0)]
+    store = LatencyStore(warehouse, service_metrics.LATENCIES)
+    assert "elapsed_ms" not in store.counted.read().columns and tuples(store.newest.read(), "log_id") == [("late",)]
 
 
 def test_late_rows_revise_a_ranking_without_any_stream_state(live, warehouse):
