@@ -13,17 +13,35 @@ from tallyhouse.clock import utc
 from tallyhouse.plans.daily.retention import retention_sweep
 from tallyhouse.plans.fit.cycle import fit_refresh
 from tallyhouse.plans.fit.judging import Judge, fit_model_judging
+from tallyhouse.plans.invoices.mirror import mirror_reconcile
 from tallyhouse.plans.metrics.refresh import metrics_refresh
+from tallyhouse.plans.metrics.store import metrics_backfill
 from tallyhouse.plans.privacy.notes import Redactor
 from tallyhouse.plans.quality.delimited import file_check
 from tallyhouse.session import build_session
 from tallyhouse.sources.scratch import release_scratch
 
 # Besides the jobs that run on the raw tables alone: those that need a judge, a kept warehouse or a file.
-_OPERATIONS = fit_model_judging, fit_refresh, metrics_refresh, retention_sweep, file_check
+_OPERATIONS = (
+    file_check,
+    fit_model_judging,
+    fit_refresh,
+    metrics_backfill,
+    metrics_refresh,
+    mirror_reconcile,
+    retention_sweep,
+)
 COMMANDS = {name: getattr(jobs, name) for name in jobs.__all__} | {job.__name__: job for job in _OPERATIONS}
 
-_PARSERS = {str: str, str | None: str, int: int, int | None: int, datetime: utc, date: date.fromisoformat}
+_PARSERS = {
+    str: str,
+    str | None: str,
+    int: int,
+    int | None: int,
+    float: float,
+    datetime: utc,
+    date: date.fromisoformat,
+}
 
 
 def _add_options(parser: argparse.ArgumentParser, job: Callable) -> None:
