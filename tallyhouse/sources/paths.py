@@ -37,6 +37,12 @@ class StoragePath:
         file_system, path = self.hadoop()
         return file_system.exists(path)
 
+    def size(self) -> tuple[int, int]:
+        """The number of files in this folder, and their bytes."""
+        file_system, path = self.hadoop()
+        content = file_system.getContentSummary(path)
+        return content.getFileCount(), content.getLength()
+
     def children(self) -> list[str]:
         """Sorted names inside this folder; none if it is missing."""
         file_system, path = self.hadoop()

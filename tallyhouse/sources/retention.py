@@ -2,6 +2,7 @@
 
 from datetime import date, timedelta
 
+from tallyhouse.sources.paths import StoragePath
 from tallyhouse.sources.warehouse import Table
 
 RETENTION_DAYS = 90
@@ -16,7 +17,7 @@ def sweep(table: Table, today: date, retention_days: int | None = RETENTION_DAYS
     that is still reading has time to finish, a stopped sweep is finished by the next, and a repeated one does nothing.
 
     Only folders that this process wrote are removed. Those of earlier runs are returned as ``left_for_operator``,
-    for the storage's own clean-up, because the library never deletes a path that it merely found.
+    with their ``bytes_left``, for the storage's own clean-up: the library never deletes a path that it merely found.
     """
     days = set(table.folders)
     if retention_days is not None:
@@ -28,9 +29,11 @@ def sweep(table: Table, today: date, retention_days: int | None = RETENTION_DAYS
 
     due = [folder for folder, since in withdrawn.items() if today - date.fromisoformat(since) >= grace]
     freed = {folder: size for folder in due if (size := table.remove_if_own(folder))}
+    left = [folder for folder in due if folder not in freed]
     return {
         "dropped": sorted(days - set(table.folders)),
         "files_freed": sum(files for files, _ in freed.values()),
         "bytes_freed": sum(length for _, length in freed.values()),
-        "left_for_operator": [folder for folder in due if folder not in freed],
+        "left_for_operator": left,
+        "bytes_left": sum(StoragePath(table.folder.spark, folder).size()[1] for folder in left),
     }

@@ -6,7 +6,7 @@ import tempfile
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from functools import partial
 from uuid import uuid4
 
@@ -49,7 +49,7 @@ def release_scratch(spark: SparkSession) -> None:
 
 @contextmanager
 def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
-    """Remove what this thread stages inside the block when it ends, so that endless loops leave nothing behind."""
+    """Remove what is staged inside the block when it ends, so that endless loops leave nothing behind."""
     folder = scratch_folder(spark, "step")
     token = _step_folder.set(folder)
     try:
@@ -71,10 +71,19 @@ def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder.uri)
 
 
+def stage_alone(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Stage the result of ``compute``, and remove all that it staged on the way there."""
+    folder = scratch_folder(spark, "stage")
+    with short_lived_scratch(spark):
+        rows = compute()
+        rows.write.parquet(folder.uri)
+    return spark.read.schema(rows.schema).parquet(folder.uri)
+
+
 def concurrently[T](spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     """Run independent Spark actions side by side, so that one's tail does not idle the cluster."""
     with ThreadPoolExecutor(len(steps)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
         return [future.result() for future in futures]
 
 

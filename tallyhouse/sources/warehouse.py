@@ -139,11 +139,10 @@ class Table:
         is_live = any(relative in folders for folders in self.folders.values())
         if superseded not in _own_folders or relative == superseded or is_live:
             return None
-        file_system, path = _own_folders[superseded].hadoop()
-        content = file_system.getContentSummary(path)
+        size, (file_system, path) = _own_folders[superseded].size(), _own_folders[superseded].hadoop()
         file_system.delete(path, True)
         del _own_folders[superseded]
-        return content.getFileCount(), content.getLength()
+        return size
 
     def _write_files(self, rows: DataFrame, target: StoragePath) -> dict[str, str]:
         column = self.partition_by

@@ -1,6 +1,10 @@
 import shutil
+import subprocess
+import sys
 from datetime import date, timedelta
+from pathlib import Path
 
+import tallyhouse
 from tallyhouse.sources.retention import sweep
 from tests.support import frame, tuples
 
@@ -33,3 +37,16 @@ def test_folders_that_this_process_did_not_write_are_listed_but_never_removed(sp
     assert (outcome["files_freed"], len(outcome["left_for_operator"])) == (0, 2)
     assert found.read().count() == 1 and found.read_all_files().count() == 3
     assert original.remove_if_own((original.folder / original.folders[KEPT.isoformat()][0]).uri) is None
+
+
+def test_a_sweep_in_a_process_of_its_own_withdraws_old_days_and_says_what_it_left(spark, warehouse):
+    table = table_with_an_old_day_and_a_replaced_one(spark, warehouse)
+    options = ["--tables", "history", "--sweep-days", TODAY.isoformat(), "--grace-days", "0"]
+    command = [sys.executable, "-m", "tallyhouse", "retention_sweep", warehouse.root.uri, *options]
+    subprocess.run(command, cwd=Path(tallyhouse.__file__).parents[1], check=True, capture_output=True, timeout=300)
+
+    outcome = warehouse.last_report("retention_sweep")["history"]
+    assert (outcome["dropped"], outcome["bytes_freed"]) == ([OLD.isoformat()], 0)
+    assert tuples(warehouse.table("history").read(), "value") == [(3,)] and table.read_all_files().count() == 3
+    writer_sweeps = sweep(warehouse.table("history"), TODAY, grace=timedelta(0))
+    assert writer_sweeps["bytes_freed"] == outcome["bytes_left"] > 0 == writer_sweeps["bytes_left"]
