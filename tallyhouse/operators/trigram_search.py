@@ -1,4 +1,12 @@
-"""Exact search for the most similar entries of a dictionary, by shared three-character substrings."""
+"""Exact search for the most similar entries of a dictionary, by shared three-character substrings.
+
+This is a prefix-filter join: two texts meet on a trigram only if enough commoner ones follow in both to reach a
+threshold. The higher that is, the fewer and rarer the trigrams that join. So the search begins with a high one, and
+only the texts that still lack matches go on to the next.
+"""
+
+from collections.abc import Iterator
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,54 +14,70 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.logic import computed_once
 from tallyhouse.functions.text import trigrams
 from tallyhouse.operators.picks import ordered_list, top_per_key
-from tallyhouse.sources.scratch import stage
+from tallyhouse.operators.reshape import union_all
+from tallyhouse.sources.scratch import stage, stage_all
 
+THRESHOLDS = (0.75, 0.55)
 _DECIMALS = 9
 
 
+class Round(NamedTuple):
+    """The pairs of numbers that a round of the search verifies, and the final matches of the texts that it settles."""
+
+    candidates: DataFrame
+    matches: DataFrame
+
+
 def _grams(texts: DataFrame) -> DataFrame:
     with_grams = texts.select("text", computed_once(trigrams("text")).alias("grams"))
     return with_grams.select("text", F.size("grams").alias("size"), F.explode("grams").alias("gram"))
 
 
-def _prefixes(texts: DataFrame, known: DataFrame, floor: float) -> DataFrame:
-    """Each text's known trigrams, rarest first, and a row for each that could be the first one that a match shares.
+def _numbered(texts: DataFrame, known: DataFrame) -> DataFrame:
+    """Each text with a ``number`` and those of its trigrams that the dictionary has, rarest first."""
+    rarest_first = ordered_list("gram_no", "count").alias("grams")
+    ordered = _grams(texts).join(known, "gram").groupBy("text", "size").agg(rarest_first)
+    return ordered.withColumns({"size": F.col("size").cast("bigint"), "number": F.monotonically_increasing_id()})
+
+
+def _candidates(asked: DataFrame, entries: DataFrame, threshold: float) -> DataFrame:
+    """The ``number`` of each text with that of each ``entry`` that it may match.
 
-    ``left`` counts the trigrams from that one on, and so bounds the overlap. A match shares ``floor ** 2`` of a text.
+    ``left`` counts a text's trigrams from the shared one on, and so bounds the overlap if that is their rarest.
     """
-    ordered = _grams(texts).join(known, "gram").groupBy("text", "size")
-    return (
-        ordered.agg(ordered_list("gram_no", "count").alias("grams"))
-        .select("*", F.posexplode("grams").alias("place", "gram_no"))
-        .withColumn("left", F.size("grams") - F.col("place"))
-        .where(F.col("left") >= floor**2 * F.col("size"))
-    )
+
+    def prefixes(texts: DataFrame) -> DataFrame:
+        each = texts.selectExpr("number", "size", "size(grams) AS known", "posexplode(grams) AS (place, gram)")
+        return each.withColumn("left", F.expr("known - place")).where(F.col("left") >= least**2 * F.col("size"))
+
+    least = threshold - 10**-_DECIMALS
+    met = prefixes(asked).alias("a").join(prefixes(entries).alias("b"), "gram")
+    in_reach = met.where(F.least("a.left", "b.left") >= least * F.sqrt(F.expr("a.size * b.size")))
+    return in_reach.selectExpr("a.number", "b.number AS entry").distinct()
+
+
+def search_rounds(texts: DataFrame, dictionary: DataFrame, limit: int, floor: float) -> Iterator[Round]:
+    """The rounds of ``similar_entries``. A text with ``limit`` matches at a threshold has no better ones below it."""
+    known = stage(_grams(dictionary).groupBy("gram").count().withColumn("gram_no", F.monotonically_increasing_id()))
+    asked, entries = stage_all(_numbered(texts, known), _numbered(dictionary, known))
+    offered = entries.selectExpr("number AS entry", "text AS match", "size AS match_size", "grams AS match_grams")
+    similarity = F.round(F.expr("size(array_intersect(grams, match_grams)) / sqrt(size * match_size)"), _DECIMALS)
+    for threshold in [*(threshold for threshold in THRESHOLDS if threshold > floor), floor]:
+        candidates = _candidates(asked, entries, threshold)
+        pairs = candidates.join(offered, "entry").join(asked, "number")
+        verified = pairs.select("text", "match", computed_once(similarity).alias("similarity"))
+        similar = verified.where(F.col("similarity") >= threshold)
+        best = top_per_key(similar, ["text"], [F.desc("similarity"), "match"], limit)
+        if threshold > floor:
+            best = stage(best)
+            settled = best.where(F.col("rank") == limit).select("text")
+            best, asked = best.join(settled, "text", "left_semi"), asked.join(settled, "text", "left_anti")
+        yield Round(candidates, best)
 
 
 def similar_entries(texts: DataFrame, dictionary: DataFrame, limit: int, floor: float) -> DataFrame:
     """For each distinct ``text``, its best ``match`` rows among the dictionary's, with ``similarity`` and ``rank``.
 
-    Similarity is the cosine of two sets of trigrams, and ``floor`` must be positive. This is a prefix-filter join:
-    two texts meet on a trigram only if enough commoner ones follow in both to reach the floor, so the commonest
-    trigrams join nothing. A pair is verified on its whole sets, and kept only at its rarest shared trigram.
+    Similarity is the cosine of two sets of trigrams, and ``floor`` must be positive.
     """
-    known = stage(_grams(dictionary).groupBy("gram").count().withColumn("gram_no", F.monotonically_increasing_id()))
-    least = floor - 10**-_DECIMALS
-    asked, entries = (_prefixes(side, known, least).alias(name) for side, name in ((texts, "a"), (dictionary, "b")))
-
-    scale, shared = F.sqrt(F.col("a.size").cast("bigint") * F.col("b.size")), F.col("shared")
-    matches = (
-        asked.join(entries, "gram_no")
-        .where(F.least("a.left", "b.left") >= least * scale)
-        .select(
-            "a.text",
-            F.col("b.text").alias("match"),
-            "gram_no",
-            scale.alias("scale"),
-            computed_once(F.array_intersect("a.grams", "b.grams")).alias("shared"),
-        )
-        .where(shared[0] == F.col("gram_no"))
-        .select("text", "match", F.round(F.size(shared) / F.col("scale"), _DECIMALS).alias("similarity"))
-        .where(F.col("similarity") >= floor)
-    )
-    return top_per_key(matches, ["text"], [F.desc("similarity"), "match"], limit)
+    return union_all(found.matches for found in search_rounds(texts, dictionary, limit, floor))

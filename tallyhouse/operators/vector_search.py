@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.logic import computed_once
 from tallyhouse.operators.picks import top_per_key
 from tallyhouse.sources.scratch import stage
 
@@ -28,6 +29,9 @@ HELD_VALUES = 1 << 18
 # Similarities are rounded so that equal vectors tie exactly, whatever the order of summation.
 _DECIMALS = 12
 
+# Vectors are parallel if they agree to one part in this many of their largest entry, about the precision of floats.
+_DIRECTION_STEPS = 1 << 20
+
 
 def _units(vectors: Sequence, width: int) -> np.ndarray:
     """Vectors as the rows of a matrix, of length one and padded with zeros to ``width``."""
@@ -102,8 +106,11 @@ class NeighbourSearch:
     def tiles(self, vectors: DataFrame) -> DataFrame:
         """The search's plan: in each ``tile``, the rows for which ``asks`` holds are compared with the others."""
         usable = vectors.where(_is_usable(F.col("vector")))
-        # Of many equal vectors only the first few can be anyone's neighbours. Hashes sort far faster than arrays.
-        hashed = usable.select("id", F.xxhash64("vector").alias("high"), F.hash("vector").alias("low"))
+        # Of many parallel vectors only the first few can be anyone's neighbours. Hashes sort far faster than arrays.
+        scale = F.greatest(F.array_max("vector"), -F.array_min("vector"))
+        direction = F.transform("vector", lambda value: F.rint(value / F.col("scale") * _DIRECTION_STEPS).cast("int"))
+        directions = usable.withColumn("scale", computed_once(scale)).select("id", direction.alias("direction"))
+        hashed = directions.select("id", F.xxhash64("direction").alias("high"), F.hash("direction").alias("low"))
         firsts = top_per_key(hashed, ["high", "low"], ["id"], self.limit + 1).select("id", "rank")
         marked = stage(usable.join(firsts, "id", "left").withColumn("length", F.array_size("vector")))
         return self._tiles(marked.drop("rank"), marked.where(F.isnotnull("rank")).drop("rank"))
@@ -182,10 +189,19 @@ class NeighbourSearch:
         return self._split(stage(visits), asking, stored)
 
     def _split(self, visits: DataFrame, asking: DataFrame, stored: DataFrame) -> DataFrame:
-        """One tile per cell, or several for a cell that very many ask, each with the cell's stored vectors."""
+        """One tile per cell. A cell with very many visitors or stored vectors is cut into a grid of tiles."""
         visits, stored = (side.withColumn("cell", F.xxhash64("cell")) for side in (visits, stored))
-        parts = stage(visits.groupBy("cell").agg(F.ceil(F.count("*") / self.tile_size).alias("parts")))
-        guests = visits.join(parts, "cell").withColumn("part", F.pmod(F.xxhash64("id"), "parts")).join(asking, "id")
-        hosts = stored.join(parts, "cell").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        rows = guests.withColumn("asks", F.lit(True)).unionByName(hosts.withColumn("asks", F.lit(False)))
-        return rows.select(F.xxhash64("cell", "part").alias("tile"), "id", "vector", "length", "asks")
+        parties, shares = (
+            side.groupBy("cell").agg(F.ceil(F.count("*") / self.tile_size).alias(name))
+            for side, name in ((visits, "parties"), (stored, "shares"))
+        )
+        grids = stage(parties.join(shares, "cell"))
+
+        def placed(rows: DataFrame, asks: bool) -> DataFrame:
+            own, other = ("parties", "shares") if asks else ("shares", "parties")
+            dealt = rows.join(grids, "cell").withColumn(own, F.pmod(F.xxhash64("id"), own))
+            copies = dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+            tile = F.xxhash64("cell", "parties", "shares").alias("tile")
+            return copies.select(tile, "id", "vector", "length", F.lit(asks).alias("asks"))
+
+        return placed(visits.join(asking, "id"), True).unionByName(placed(stored, False))

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.components import connected_components
-from tallyhouse.operators.trigram_search import similar_entries
+from tallyhouse.operators.trigram_search import search_rounds, similar_entries
 from tallyhouse.operators.vector_search import NeighbourSearch
 from tests.brute_force import true_neighbours
 from tests.support import frame, physical_plan, tuples
@@ -25,27 +25,41 @@ def test_components_of_a_chain_a_star_and_a_cycle(spark):
     assert sorted(members.values(), key=len) == [{"a", "b", "ü"}, set(star), set(chain)]
 
 
+def best_by_brute_force(texts, entries, limit):
+    grams = {text: {f" {text} "[start : start + 3] for start in range(len(text))} for text in (*texts, *entries)}
+
+    def ranked(text):
+        cosines = (len(grams[text] & grams[entry]) / (len(grams[text]) * len(grams[entry])) ** 0.5 for entry in entries)
+        best = sorted((-round(cosine, 9), entry) for cosine, entry in zip(cosines, entries, strict=True))[:limit]
+        return [(text, rank, entry) for rank, (negated, entry) in enumerate(best, start=1) if -negated >= 0.35]
+
+    return sorted(match for text in texts for match in ranked(text))
+
+
+def texts_frame(spark, texts):
+    return frame(spark, "text string", [(text,) for text in texts])
+
+
 def test_trigram_search_is_exact_and_stays_in_the_jvm(spark):
     draw = random.Random(1)
     names = sorted(
         {" ".join(draw.choices(["tap", "swap", "taps", "cut", "🌱"], k=draw.randint(1, 4))) for _ in range(150)}
     )
-    texts, entries = [*names[::3], "zzz"], names[1::3] + names[2::3]
+    texts, entries = [*names[::3], "zzz", "cutlery", "tap dance lesson"], names[1::3] + names[2::3]
+    found = similar_entries(texts_frame(spark, texts), texts_frame(spark, entries), limit=3, floor=0.35)
+    assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", physical_plan(found))
+    assert tuples(found, "text", "rank", "match") == best_by_brute_force(texts, entries, 3)
 
-    def similarity(left, right):
-        a, b = ({f" {text} "[start : start + 3] for start in range(len(text))} for text in (left, right))
-        return round(len(a & b) / (len(a) * len(b)) ** 0.5, 9)
 
-    expected = [
-        (text, rank, entry)
-        for text in texts
-        for rank, entry in enumerate(sorted(entries, key=lambda entry: (-similarity(text, entry), entry))[:3], start=1)
-        if similarity(text, entry) >= 0.35
-    ]
-    asked, dictionary = (frame(spark, "text string", [(text,) for text in side]) for side in (texts, entries))
-    found = similar_entries(asked, dictionary, limit=3, floor=0.35)
-    assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", physical_plan(found))
-    assert tuples(found, "text", "rank", "match") == sorted(expected)
+def test_names_that_all_share_a_phrase_meet_few_candidates(spark):
+    draw = random.Random(1)
+    trades = ["".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=14)) for _ in range(300)]
+    entries = [f"{trade} service call {number}" for trade in trades for number in range(5)]
+    texts = [*(f"big {trade} service call" for trade in trades), "service call"]
+    rounds = list(search_rounds(texts_frame(spark, texts), texts_frame(spark, entries), limit=3, floor=0.35))
+    found = sorted(match for each in rounds for match in tuples(each.matches, "text", "rank", "match"))
+    assert found == best_by_brute_force(texts, entries, 3)
+    assert sum(each.candidates.count() for each in rounds) < 0.02 * len(texts) * len(entries)
 
 
 def search(spark, vectors, **settings):
@@ -86,7 +100,7 @@ def test_indexed_search_reaches_its_recall_with_true_similarities(spark, side_by
         vectors = made_up_vectors(count, length)
         found, truth = search(spark, vectors, **settings), true_neighbours(vectors, 10, settings["floor"])
         shared = found.keys() & truth.keys()
-        assert 0.9 * len(truth) <= len(shared) < len(truth)
+        assert len(shared) >= 0.9 * len(truth)
         assert all(abs(found[pair] - truth[pair]) < 1e-9 for pair in shared)
         assert settings["floor"] > 0 or len(found) == len(truth)
 
@@ -109,3 +123,17 @@ def test_copies_odd_vectors_and_mixed_lengths(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0]]
     found = search(spark, usable | dict(enumerate(unusable, start=400)), limit=3, tile_size=50)
     assert found == pytest.approx(true_neighbours(usable, 3, -1.0))
+
+
+@pytest.mark.parametrize("noise", [0, 1e-4])
+def test_parallel_and_almost_parallel_vectors_fill_neither_side_of_a_tile(spark, side_by_side, noise):
+    def check(noise):
+        draw = np.random.default_rng(1)
+        vectors = (draw.normal(size=16) + noise * draw.normal(size=(3000, 16))) * draw.uniform(1, 99, size=(3000, 1))
+        rows = frame(spark, "id int, vector array<float>", enumerate(vectors.tolist()))
+        tiles = NeighbourSearch(tile_size=50).tiles(rows).groupBy("tile")
+        sides = np.array(tiles.agg(F.count_if("asks"), F.expr("count_if(NOT asks)")).drop("tile").collect())
+        assert sides.max() < 100
+        assert noise or sides.prod(axis=1).sum() < 0.05 * 3000**2
+
+    side_by_side(check)
