@@ -18,12 +18,14 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.arrays import offsets_of, owners, ranges, run_offsets, salted
 from tallyhouse.llm.bag_minhash import signatures
 from tallyhouse.llm.blocks import Columns, lists_of, map_blocks
+from tallyhouse.llm.crowds import split_crowd
 from tallyhouse.llm.documents import DOCUMENT, keyed_texts, with_findings
 from tallyhouse.llm.groups import candidate_groups, every_part, home_tiles, in_chunks, map_tiles, visiting_tiles
 from tallyhouse.llm.words import window_hashes, word_hashes
 from tallyhouse.operators.components import connected_components, smallest_connected
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.picks import first_per_key, most_frequent
+from tallyhouse.operators.reshape import union_all
 from tallyhouse.sources.scratch import stage
 
 _BLOCK_BYTES = 1 << 20
@@ -168,22 +170,50 @@ def _crowds(crowded: DataFrame, labels: DataFrame) -> DataFrame:
     return first_per_key(merged, ["group", "node"], ["node"]).withColumn("is_stray", F.expr("component != group"))
 
 
+def _shingle_sets(block: pa.RecordBatch, rule: NearRule) -> Iterator[Columns]:
+    shingles, offsets = _numbered_shingles(block["text"], rule.shingle_words)
+    sets = lists_of(shingles.view(np.int64), offsets)
+    yield {"node": block["node"], "component": block["component"], "shingles": sets}
+
+
+def _stray_roots(crowds: DataFrame, rule: NearRule) -> DataFrame:
+    """The links of the strays. A few simply visit all of their crowd; crowds with many are split up first."""
+
+    def visited(members: DataFrame) -> DataFrame:
+        hosts = in_chunks(members, rule.chunk_rows)
+        return _roots(visiting_tiles(hosts.where("visits"), hosts, rule.chunk_rows), rule)
+
+    whole, strays = crowds.selectExpr("group", "node", "is_stray AS visits", "text"), F.count_if("is_stray")
+    sizes = crowds.groupBy("group").agg(strays.alias("strays"), (strays * F.count("*")).alias("work"))
+    restless = stage(sizes.where(F.col("strays") > rule.chunk_rows))
+    if work := restless.agg(F.sum("work")).first()[0]:
+        nodes = stage(first_per_key(crowds.join(restless, "group", "left_semi"), ["node"], ["node"]))
+        schema = "node bigint, component bigint, shingles array<bigint>"
+        sets = stage(map_blocks(nodes, partial(_shingle_sets, rule=rule), schema))
+        if split := split_crowd(sets, rule.threshold, work, few=rule.chunk_rows // 8):
+            regrouped = split.members.join(nodes.select("node", "text"), "node")
+            members = stage(whole.join(restless, "group", "left_anti").unionByName(regrouped))
+            return visited(members).unionByName(stage(split.links))
+    return visited(whole)
+
+
 def _node_labels(members: DataFrame, rule: NearRule) -> DataFrame:
     """The ``component`` of every ``node`` that has a link.
 
     Each chunk is compared within itself and with its group's most typical member, which connects a crowd of
-    near copies in linear time. Members left outside then visit every chunk, so that no link is lost.
+    near copies in linear time. Of several crowded groups, a node takes part in this only where it fits best. The
+    members left outside a crowd are then looked into, so that no link is lost.
     """
     crowded = members.where("chunks > 1")
     hubs = first_per_key(crowded, ["group"], [F.desc("hits"), "node"]).withColumn("chunk", every_part("chunks"))
-    roots = _roots(home_tiles(members.unionByName(hubs)), rule)
+    at_home = first_per_key(crowded, ["node"], [F.desc("hits"), "group"])
+    roots = _roots(home_tiles(union_all([members.where("chunks = 1"), at_home, hubs])), rule)
     labels = _components(roots)
     if crowded.isEmpty() or (crowds := stage(_crowds(crowded, labels))).where("is_stray").isEmpty():
         return labels
 
-    hosts = in_chunks(stage(crowds.join(_loners(crowds, rule), "node", "left_anti")), rule.chunk_rows)
-    visits = visiting_tiles(hosts.where("is_stray"), hosts, rule.chunk_rows)
-    return _components(roots.unionByName(_roots(visits, rule)))
+    sociable = stage(crowds.join(_loners(crowds, rule), "node", "left_anti"))
+    return _components(roots.unionByName(_stray_roots(sociable, rule)))
 
 
 def _classes(documents: DataFrame, rule: NearRule) -> DataFrame:
@@ -214,7 +244,8 @@ def near_duplicate_classes(documents: DataFrame, rule: NearRule = DEFAULT_RULE)
 
     A text of fewer words than a shingle is one shingle, so null, empty and blank texts form one class. A null id
     comes first and ties under one id go to the smaller text hash. Rows equal in id and text all count, and are
-    representatives together. Other columns are ignored, and an empty table gives no rows.
+    representatives together. A very long text is signed and compared whole, in a block of its own. Other columns are
+    ignored, and an empty table gives no rows.
     """
     is_representative = (F.col("document") == F.col("first")).alias("is_representative")
     classes = _classes(documents, rule)

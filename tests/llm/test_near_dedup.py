@@ -4,12 +4,16 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from tallyhouse.llm import near_dedup
 from tallyhouse.llm.arrays import mix
 from tallyhouse.llm.bag_minhash import signatures
+from tallyhouse.llm.crowds import split_crowd
 from tallyhouse.llm.near_dedup import NearRule, drop_near_duplicates, near_duplicate_classes
+from tallyhouse.operators.components import smallest_connected
 from tests.llm.corpus import ODD_ROWS, documents, in_order, prose, words
-from tests.support import tuples
+from tests.support import frame, tuples
 
 
 def weighted_jaccard(a, b):
@@ -74,6 +78,53 @@ def test_classes_equal_brute_force_however_groups_are_cut(spark, side_by_side, c
     side_by_side(check)
 
 
+def test_templated_pages_take_about_linear_work_and_lose_no_link(spark, monkeypatch):
+    def counting(tiles, rule):
+        sides = tiles.groupBy("tile").agg((F.count_if("probe") * F.count_if("target")).alias("pairs"))
+        comparisons[count] += sides.agg(F.sum("pairs")).first()[0] or 0
+        return verify(tiles, rule)
+
+    comparisons, verify, template = Counter(), near_dedup._roots, np.array([f"w{n}" for n in range(200)], object)
+    monkeypatch.setattr(near_dedup, "_roots", counting)
+    for count in (1000, 4000):
+        # Made up: eight slots of thirty values each. Pages that agree in four of them have a similarity of 176 / 216.
+        slots, pages = np.random.default_rng(1).integers(30, size=(count, 8)), np.tile(template, (count, 1))
+        pages[:, 12::24] = slots.astype(str)
+        classes = near_duplicate_classes(documents(spark, enumerate(map(" ".join, pages))))
+        linked = np.nonzero(sum((slot[:, None] == slot).astype(np.int8) for slot in slots.T) >= 4)
+        assert tuples(classes, "doc_id", "class_id") == list(enumerate(smallest_connected(*linked, count)))
+    assert comparisons[4000] < 6 * comparisons[1000], comparisons
+
+
+def test_splitting_a_crowd_of_unequal_sets_accounts_for_every_link(spark):
+    draw = Random(1)
+    values = [[100 * value + n for n in range(draw.randint(2, 9))] for value in range(45)]
+    parts = [values[slot::5] for slot in range(5)]
+    sets = [
+        {*range(-60, 0), *(shingle for slot in draw.sample(parts, draw.randint(3, 5)) for shingle in draw.choice(slot))}
+        for _ in range(500)
+    ]
+    rows = [(node, node // 2, list(shingles)) for node, shingles in enumerate(sets)]
+    split = split_crowd(frame(spark, "node bigint, component bigint, shingles array<bigint>", rows), 0.8, 10**9, few=1)
+
+    def is_link(a, b):
+        return 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])
+
+    sure, groups = tuples(split.links), [{} for _ in sets]
+    for group, node, visits in tuples(split.members):
+        groups[node][group] = visits
+    assert sure and all(is_link(*pair) for pair in sure)
+    roots = smallest_connected(*np.array(sure).T, len(sets))
+    for a, b in combinations(range(len(sets)), 2):
+        if a // 2 != b // 2 and is_link(a, b) and roots[a] != roots[b]:
+            assert any(groups[a][group] or groups[b][group] for group in groups[a].keys() & groups[b].keys())
+
+
+def test_of_rows_equal_in_id_and_text_the_one_with_the_first_other_columns_stays(spark):
+    corpus = frame(spark, "doc_id bigint, text string, source string", [(1, prose(1), source) for source in "bac"])
+    assert tuples(drop_near_duplicates(corpus), "source") == [("a",)]
+
+
 def test_odd_rows(spark):
     long_copy = (9010, prose(9005, 60_000) + " and one more")
     empty = [(None, None, 4, True), (9001, None, 4, False), (9002, None, 4, False), (9003, None, 4, False)]
