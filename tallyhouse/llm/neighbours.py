@@ -1,7 +1,10 @@
 """Approximate nearest neighbours by cosine, from a forest of hash prefixes (LSH Forest).
 
-Vectors are dealt at random into shards of bounded size, so no direction can crowd a task. Every shard has its own
-forest and answers the queries in blocks, and Spark merges the shards' best.
+The top levels of a few trees are Spark's partitions: a query goes only to the rows that share its first bits in one of
+them. How many bits and trees is measured on a sample. Clustered vectors allow long prefixes, so that the work grows
+almost linearly, and random directions none. The rows under a prefix are dealt at random into shards of bounded size,
+so no direction can crowd a task. Every shard has its own forest and answers its queries in blocks, and Spark merges
+the shards' best.
 """
 
 from collections.abc import Callable, Iterator
@@ -11,19 +14,22 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyhouse.llm.arrays import offsets_of, ranges, spans_of_weight
-from tallyhouse.operators.picks import first_per_key, top_per_key
+from tallyhouse.llm.blocks import lists_of
+from tallyhouse.operators.picks import first_per_key
 from tallyhouse.session import prepare
 from tallyhouse.sources.scratch import stage
 
 STRING_BITS = 32
 _MIN_SHARDS = 4
+_MOST_ROUTING_TREES = 64
 _ROWS_PER_PORTION = 256
 _ENTRIES_PER_PORTION = 1 << 21
+_TILE = ["prefix", "shard", "block"]
 _MATCHES = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64(), "reach": pa.int64()})
 
 
@@ -32,7 +38,8 @@ class ForestSettings:
     """``trees`` per shard of about ``shard_rows`` rows, and how the number of candidates is chosen.
 
     It is the least that gives ``recall`` for a sample of ``probes`` rows, whose true neighbours are computed
-    by brute force over all rows. Clustered vectors need few candidates, and random directions many.
+    by brute force over all rows. Clustered vectors need few candidates, and random directions many. The routing
+    of queries is held to the same recall on the same sample.
     """
 
     trees: int = 128
@@ -50,20 +57,29 @@ def _shared_bits(difference: np.ndarray) -> np.ndarray:
     return STRING_BITS - np.frexp(difference)[1]
 
 
+def _planes(width: int, trees: int, seed: int) -> np.ndarray:
+    return np.random.default_rng(seed).standard_normal((width, trees * STRING_BITS))
+
+
+def _sign_strings(vectors: np.ndarray, planes: np.ndarray) -> np.ndarray:
+    """Each vector's string in each tree, with the tree's number as high bits."""
+    portions = np.split(vectors, range(_ROWS_PER_PORTION, len(vectors), _ROWS_PER_PORTION))
+    strings = np.concatenate([np.packbits(portion @ planes > 0, axis=1) for portion in portions]).view(">u4")
+    return strings + (np.arange(strings.shape[1]) << STRING_BITS)
+
+
 class Forest:
     """One sorted array of sign strings per tree. With the tree's number as high bits, they lie end to end."""
 
     def __init__(self, vectors: np.ndarray, settings: ForestSettings):
         self.size, self.trees = len(vectors), settings.trees
-        self.planes = np.random.default_rng(settings.seed).standard_normal((vectors.shape[1], self.trees * STRING_BITS))
+        self.planes = _planes(vectors.shape[1], self.trees, settings.seed)
         self.strings = self.strings_of(vectors)
         order = np.argsort(self.strings, axis=None)
         self.sorted, self.rows = self.strings.ravel()[order], order // self.trees
 
     def strings_of(self, vectors: np.ndarray) -> np.ndarray:
-        portions = np.split(vectors, range(_ROWS_PER_PORTION, len(vectors), _ROWS_PER_PORTION))
-        signs = np.concatenate([np.packbits(portion @ self.planes > 0, axis=1) for portion in portions])
-        return signs.view(">u4") + (np.arange(self.trees) << STRING_BITS)
+        return _sign_strings(vectors, self.planes)
 
     def candidates(self, strings: np.ndarray, wanted: int) -> np.ndarray:
         """For each query, which rows share a longest prefix with it: ``wanted`` rows or more, if there are so many.
@@ -141,9 +157,70 @@ def _probe(forest: Forest, shard: _Vectors, queries: _Vectors, k: int) -> _Match
         yield query, rows, scores, (shared > shared[rows, None]).sum(axis=1) + 1
 
 
-def _best_of_shards(
-    vectors: DataFrame, queries: DataFrame, k: int, settings: ForestSettings, answer: Callable[..., _Matches]
-) -> DataFrame:
+def _routing_strings(embeddings: pa.ListArray, trees: int, seed: int) -> np.ndarray:
+    """The strings of vectors of any lengths in the first so many routing trees, which are not those of the shards."""
+    widths, strings = embeddings.value_lengths().to_numpy(), np.empty((len(embeddings), trees), np.int64)
+    for width in np.unique(widths):
+        vectors = embeddings.filter(widths == width).flatten().to_numpy().astype(float).reshape(-1, width)
+        planes = _planes(width, _MOST_ROUTING_TREES, seed + 1)[:, : trees * STRING_BITS]
+        strings[widths == width] = _sign_strings(vectors, planes)
+    return strings
+
+
+@dataclass(frozen=True)
+class Routing:
+    """Rows meet if they share their first ``bits`` in one of the first ``trees``. Without bits, all do."""
+
+    trees: int = 1
+    bits: int = 0
+
+    @classmethod
+    def cheapest(cls, true_pairs: pa.Table, rows: int, queries: int, settings: ForestSettings) -> "Routing":
+        """The one that moves fewest rows while enough of the true pairs of ``query`` and ``embedding`` meet."""
+        asking, answering = (
+            _routing_strings(true_pairs[side].combine_chunks(), _MOST_ROUTING_TREES, settings.seed)
+            for side in ("query", "embedding")
+        )
+        longest = np.maximum.accumulate(_shared_bits(asking ^ answering), axis=1)
+
+        def rows_moved(routing: Routing) -> int:
+            blocks, shards = (-(-count // (settings.shard_rows << routing.bits)) for count in (queries, rows))
+            return routing.trees * (rows * blocks + queries * shards)
+
+        choices = [cls()]
+        for bits in range(1, min((rows // settings.shard_rows).bit_length() + 1, STRING_BITS) + 1):
+            enough = np.flatnonzero((longest >= bits).sum(axis=0) >= max(settings.recall * len(longest), 1))
+            choices += [cls(int(last) + 1, bits) for last in enough[:1]]
+        return min(choices, key=rows_moved)
+
+    def with_prefixes(self, rows: DataFrame, seed: int) -> DataFrame:
+        """Each row once for each tree, with its ``prefix`` there."""
+
+        @F.arrow_udf("array<bigint>")
+        def prefixes(embeddings: pa.Array) -> pa.Array:
+            return lists_of(_routing_strings(embeddings, self.trees, seed) >> STRING_BITS - self.bits)
+
+        return rows.withColumn("prefix", F.explode(prefixes("embedding")) if self.bits else F.lit(0))
+
+
+def _tiles(vectors: DataFrame, queries: DataFrame, routing: Routing, settings: ForestSettings) -> DataFrame:
+    """Each shard of a prefix's rows with each block of its queries, partitioned so that a tile has a task to itself."""
+    sides = vectors.withColumn("asks", F.lit(False)).unionByName(queries.withColumn("asks", F.lit(True)))
+    rows, asks = routing.with_prefixes(sides, settings.seed), F.col("asks")
+    shards, blocks = (F.ceil(F.count_if(side) / settings.shard_rows) for side in (~asks, asks))
+    sizes = F.greatest(shards, F.lit(_MIN_SHARDS >> routing.bits)).alias("shards"), blocks.alias("blocks")
+    grids = stage(rows.groupBy("prefix").agg(*sizes).where("shards * blocks > 0"))
+
+    own = F.expr("pmod(hash(vec_id), if(asks, blocks, shards)) AS own")
+    other = F.expr("explode(sequence(0, if(asks, shards, blocks) - 1)) AS other")
+    places = {"shard": F.expr("if(asks, other, own)"), "block": F.expr("if(asks, own, other)")}
+    tiles = rows.join(grids, "prefix").select("*", own, other).withColumns(places)
+    # Tiles are small in bytes but heavy in work, so adaptive execution must not merge their tasks.
+    tasks = 2 * (grids.agg(F.sum(F.expr("shards * blocks"))).first()[0] or 1)
+    return tiles.select(*_TILE, "vec_id", "embedding", "asks").repartition(tasks, *_TILE)
+
+
+def _best_of_tiles(tiles: DataFrame, k: int, settings: ForestSettings, answer: Callable[..., _Matches]) -> DataFrame:
     def answer_tile(tile: pa.Table) -> pa.Table:
         shard_rows, query_rows = tile.filter(pc.invert(tile["asks"])), tile.filter(tile["asks"])
         if not len(shard_rows) or not len(query_rows):
@@ -153,18 +230,12 @@ def _best_of_shards(
         query_ids = np.repeat(block.ids[list(asked)], [len(found) for found in rows])
         return pa.table([query_ids, shard.ids[np.concatenate(rows)], *map(np.concatenate, (scores, reach))], _MATCHES)
 
-    def dealt(rows: DataFrame, own: str, parts: int, other: str, other_parts: int) -> DataFrame:
-        copies = rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_parts - 1))))
-        return copies.withColumns({own: F.pmod(F.hash("vec_id"), F.lit(parts)), "width": F.size("embedding")})
-
-    shards = max(-(-vectors.count() // settings.shard_rows), _MIN_SHARDS)
-    blocks = queries.count() // settings.shard_rows + 1
-    indexed = dealt(vectors, "shard", shards, "block", blocks).withColumn("asks", F.lit(False))
-    asking = dealt(queries, "block", blocks, "shard", shards).withColumn("asks", F.lit(True))
-    # Tiles are small in bytes but heavy in work, so each gets a task that adaptive execution cannot merge.
-    tiles = indexed.unionByName(asking).repartition(2 * shards * blocks, "shard", "block")
-    matches = tiles.groupBy("shard", "block", "width").applyInArrow(answer_tile, from_arrow_schema(_MATCHES))
-    return top_per_key(matches, ["query_id"], [F.desc("score"), "vec_id"], k)
+    grouped = tiles.withColumn("width", F.size("embedding")).groupBy(*_TILE, "width")
+    matches = grouped.applyInArrow(answer_tile, from_arrow_schema(_MATCHES))
+    # A pair that meets under several prefixes has one rank. Ranking first lets map tasks drop all but the best.
+    rank = F.dense_rank().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    best = matches.withColumn("rank", rank).where(F.col("rank") <= k)
+    return best.groupBy("query_id", "rank", "vec_id", "score").agg(F.min("reach").alias("reach"))
 
 
 def _usable(embeddings: DataFrame, is_query: Column) -> DataFrame:
@@ -190,9 +261,19 @@ def nearest_neighbours(
     prepare(embeddings.sparkSession)
     vectors = stage(_usable(embeddings, is_query))
     probes = stage(vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(settings.probes))
-    truth = _best_of_shards(vectors, probes, k, settings, _probe)
-    wanted = truth.agg(F.ceil(F.percentile("reach", settings.recall))).first()[0] or 0
+    queries = vectors.where("is_query")
+
+    def probed(routing: Routing) -> DataFrame:
+        return _best_of_tiles(_tiles(vectors, probes, routing, settings), k, settings, _probe)
+
+    truth = stage(probed(Routing()))
+    askers = probes.selectExpr("vec_id AS query_id", "embedding AS query")
+    pairs = truth.join(askers, "query_id").join(vectors, "vec_id")
+    counts = vectors.agg(F.count("*"), F.count_if("is_query")).first()
+    routing = Routing.cheapest(pairs.select("query", "embedding").toArrow(), *counts, settings)
+    reaches = probed(routing) if routing.bits else truth
+    wanted = reaches.agg(F.ceil(F.percentile("reach", settings.recall))).first()[0] or 0
 
     search = partial(_search, wanted=max(wanted, k + 1))
-    found = _best_of_shards(vectors, vectors.where("is_query"), k, settings, search)
+    found = _best_of_tiles(_tiles(vectors, queries, routing, settings), k, settings, search)
     return found.select("query_id", "rank", "vec_id", "score", F.col("reach").alias("candidates"))

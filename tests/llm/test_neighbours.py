@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.llm import neighbours
 from tallyhouse.llm.documents import SCHEMAS
 from tallyhouse.llm.neighbours import STRING_BITS, Forest, ForestSettings, nearest_neighbours
 from tests.llm.corpus import with_clashing_columns
@@ -51,6 +52,28 @@ def test_recall_and_scores_against_brute_force(spark, side_by_side, kind):
     side_by_side(check)
 
 
+def test_queries_go_only_to_their_prefixes_so_clustered_vectors_move_almost_linearly(spark, monkeypatch):
+    def keeping_the_last(*plan):
+        moved[count] = tiles(*plan)
+        return moved[count]
+
+    moved, tiles = {}, neighbours._tiles
+    monkeypatch.setattr(neighbours, "_tiles", keeping_the_last)
+    for count in (2000, 8000):
+        draw = np.random.default_rng(1)
+        centres = np.tile(draw.normal(size=(count // 10, 32)), (10, 1))
+        vectors = (centres + draw.normal(size=centres.shape) / 16).astype(np.float32)
+        embeddings = frame(spark, SCHEMAS["embeddings"], enumerate(vectors.tolist()))
+        found = nearest_neighbours(embeddings, F.lit(True), 5, ForestSettings(trees=16, shard_rows=250))
+        queries, answers = np.array(tuples(found, "query_id", "vec_id")).T
+        units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+        sixth_best = np.array([np.partition(units @ unit, -6)[-6] for unit in units])
+        assert ((units[queries] * units[answers]).sum(axis=1) >= sixth_best[queries] - 1e-6).sum() >= 0.9 * 5 * count
+        assert len(set(zip(queries, answers, strict=True))) == len(queries) == 5 * count
+    every_block_to_every_shard = 2 * 8000 * (8000 // 250)
+    assert moved[8000].count() < min(7 * moved[2000].count(), every_block_to_every_shard / 5)
+
+
 def test_odd_vectors_ties_and_too_few_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0]]
     rows = [(0, [1.0, 0.0]), (3, [2.0, 0.0]), (2, [3e38, 0.0]), (2, [3e38, 0.0]), (4, [-1.0, 0.0]), (None, [1.0, 0.0])]
