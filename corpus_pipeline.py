@@ -1,10 +1,12 @@
 """From raw documents to token ids: remove what is toxic, repeated or leaked from a benchmark, and encode the rest.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the source tables.
-All but the last return documents with the columns that they came with. What happens to null, empty, long and
-repeated rows is stated by the operator that a stage calls; an empty table passes through all of them.
+All but the last return documents with the columns that they came with, whatever their names. Every stage reads even
+very long texts whole, and an empty table passes through all of them.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,32 +17,47 @@ from tallyhouse.llm.line_dedup import drop_repeated_lines
 from tallyhouse.llm.near_dedup import drop_near_duplicates
 from tallyhouse.llm.queries import encoding_vocabulary, toxicity_model
 from tallyhouse.llm.toxicity import drop_toxic
-from tallyhouse.sources.scratch import stage
+from tallyhouse.sources.scratch import stage_alone
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents rejected by a classifier learned from the source's labels. Null counts as empty."""
+    """Drop the documents rejected by a classifier learned from the source's labels.
+
+    Null counts as empty. Each row is judged by its text alone, so repeated rows all stay or all go.
+    """
     return drop_toxic(docs, toxicity_model(spark, sf_dir))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out repeated lines and drop the documents that had no others. Null and empty texts stay as they are."""
+    """Cut out repeated lines, and drop the documents of which that leaves only a stub, such as near copies.
+
+    A line stays where it first occurs, by id and position. Null and empty texts stay as they are.
+    """
     kept = drop_repeated_lines(docs)
     return kept.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in kept.columns else kept
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each class of near duplicates. Null and empty texts are one class."""
+    """Keep the smallest id of each class of near duplicates.
+
+    Null and empty texts are one class, and of repeated rows one stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the source's benchmark. Null and empty texts stay."""
+    """Drop the documents that hold a passage of the source's benchmark.
+
+    Null and empty texts stay, and repeated rows all stay or all go.
+    """
     return drop_contaminated(docs, read_corpus(spark, sf_dir, "benchmark"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's token ids, with checksums of them and of their decoding. Null and empty texts have none."""
+    """Each document's token ids, with checksums of them and of their decoding.
+
+    Null and empty texts have none, repeated rows each get theirs, and other columns are left out.
+    """
     return round_trip(docs, encoding_vocabulary())
 
 
@@ -54,8 +71,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to the shared checkpoint folder and read back."""
+    """Apply the stages to ``documents``.
+
+    Each result is written to the shared checkpoint folder and read back, and the stage's own intermediate tables go.
+    """
     docs = read_corpus(spark, sf_dir)
     for _, apply_stage in STAGES:
-        docs = stage(apply_stage(spark, docs, sf_dir))
+        docs = stage_alone(spark, partial(apply_stage, spark, docs, sf_dir))
     return docs
