@@ -1,14 +1,18 @@
 """A few made-up rows per job, with answers worked out by hand for its ties, nulls and boundaries."""
 
 import json
+import math
 from collections.abc import Callable
 from datetime import date, timedelta
 from decimal import Decimal
+from hashlib import sha256
+from itertools import count
 
 import pytest
 
 from tallyhouse import jobs
 from tallyhouse.clock import utc
+from tallyhouse.plans.fit.verdicts import FLAGS
 from tests.documents import export_lines, wrapped_date
 from tests.support import tuples, write_sources
 
@@ -558,6 +562,675 @@ def agreement_visit_generation(run):
     assert visits == [("[1, 4]", day) for day in (date(2026, 9, 17), date(2026, 9, 28), date(2026, 10, 1))]
 
 
+def master(name, *links, owns=(), **fields):
+    owned = [{"AccountId": account} for account in owns]
+    return {"_id": name, "PlatformUserLinks": list(links), "OwnedAccounts": owned} | fields
+
+
+def users(*names):
+    """An export in which each of these users has one account."""
+    return export_lines(accountIdentifiers=[{"_id": f"{name}'s", "UserId": name} for name in names])
+
+
+@example
+def load_estimates(run):
+    estimates = [{"_id": "named", "InvoiceId": "gone"}, {"_id": "reused"}, {"_id": "REUSED"}, {"_id": "voided"}]
+    invoices = [{"_id": "reused"}, {"_id": "voided", "IsDeleted": True}]
+    lines = export_lines(estimates=[*estimates, {"_id": "deleted", "IsDeleted": True}], invoices=invoices)
+    converted = dict(tuples(run(snapshot_lines=lines), "estimate_id", "converted"))
+    assert converted == {"named": True, "reused": True, "REUSED": False, "voided": False}
+
+
+@example
+def invoice_metrics_mart(run):
+    sales = {"2026-06-01": 10, "2026-06-30": 30, "2026-07-01": 99, "2025-07-01": 99, "2025-06-30": 99}
+    invoices = [
+        {"_id": day, "AccountId": "a", "ClientId": "c", "Date": wrapped_date(day), "TotalAmount": amount}
+        for day, amount in sales.items()
+    ]
+    result = run(snapshot_lines=export_lines(invoices=invoices, estimates=[{"_id": "undated", "AccountId": "b"}]))
+    assert tuples(result) == [("a", 2, 20, 0.5, 0, 1, 364 / 2, None, None), ("b", 0, *[None] * 7)]
+
+
+@example
+def master_platform_links(run):
+    links = [{"PlatformId": "x" * 30, "Platform": platform} for platform in (1, 1, 3)]
+    result = run(snapshot_lines=export_lines(masterUser=[master("m", *links, {"Platform": 2}), master("bare")]))
+    assert tuples(result, "public_id", "is_first_link") == [("x" * 25, False), ("x" * 25, False), ("x" * 30, False)]
+
+
+@example
+def master_owned_accounts(run):
+    fields = {"MemberAccounts": [{"AccountId": "a"}, {}], "DeletedAt": wrapped_date("2026-01-01")}
+    deleted = master("m", {"PlatformId": "1"}, {"PlatformId": "2"}, owns=["a", "a", None], **fields)
+    roles = tuples(run(snapshot_lines=export_lines(masterUser=[deleted])), "account_id", "role", "user_deleted")
+    assert roles == [("a", "member", True), ("a", "owned", True), ("a", "owned", True)]
+
+
+@example
+def platform_link_periods(run):
+    plain, first = {"PlatformId": "u"}, {"PlatformId": "u", "IsFirstLink": True}
+    exports = {"01T0000": [], "01T0900": [plain], "02T0000": [plain, first], "04T0000": [], "05T0000": [first]}
+    lines = export_lines("2026-06-03T0000", complete=False, masterUser=[master("m")])
+    for name, links in exports.items():
+        lines += export_lines(f"2026-06-{name}", masterUser=[master("m", *links)])
+    assert tuples(run(snapshot_lines=lines), "valid_from", "valid_to", "is_first_link", "is_deleted") == [
+        (date(2026, 6, 1), date(2026, 6, 2), False, False),
+        (date(2026, 6, 2), date(2026, 6, 4), True, True),
+        (date(2026, 6, 5), None, True, False),
+    ]
+
+
+@example
+def platform_user_dim(run):
+    links = {"PlatformId": "known"}, {"PlatformId": "linked"}
+    masters = [master("m2", *links, owns="ba"), master("m1", links[1], owns="a"), master("m3", {"PlatformId": "poor"})]
+    lines = export_lines(masterUser=masters, accountIdentifiers=[{"_id": "own", "UserId": "known"}])
+    columns = "platform_user_id", "master_user_id", "master_count", "account_ids", "sole_account_id"
+    assert tuples(run(snapshot_lines=lines), *columns) == [
+        ("known", "m2", 1, ["own"], "own"),
+        ("linked", "m1", 2, ["a", "b"], None),
+        ("poor", "m3", 1, [], None),
+    ]
+
+
+@example
+def shared_device_clusters(run):
+    no_tracking = {"Idfa": "00000000-0000-0000-0000-000000000000", "VendorId": ""}
+    accounts = {
+        "c": {"FirebaseId": "X", "UserId": "u"},
+        "b": {"FirebaseId": "X", "VendorId": "Y", "UserId": "u"},
+        "a": {"VendorId": "Y"},
+        "other column": {"Idfa": "Y"},
+        "private": no_tracking,
+        "private too": no_tracking,
+    }
+    lines = export_lines(accountIdentifiers=[ids | {"_id": account} for account, ids in accounts.items()])
+    assert tuples(run(snapshot_lines=lines)) == [(account, "a", 3, 1) for account in "abc"]
+
+
+def renewal(subscriber, day, enabled, number="1"):
+    toggled = billed(subscriber, day, "renew_state_changed", number=number)
+    toggled["event_params"].append({"key": "renew_enabled", "value": {"int_value": enabled}})
+    return toggled
+
+
+@example
+def user_primary_plan(run):
+    events = [
+        billed("twice", "2026-06-10", product="premium"),
+        billed("twice", "2026-06-20", length="1y", number="2"),
+        billed("twice", "2026-01-01", product="fsm_team", number="3"),
+        *(renewal("twice", "2026-06-21", 1, number) for number in "123"),
+        billed("lapsed", "2026-01-01", product="fsm_team"),
+        billed("lapsed", "2026-01-02", length="1w", number="2"),
+    ]
+    result = run(snapshot_lines=users("twice", "lapsed"), billing_events=events)
+    assert tuples(result, "platform_user_id", "product_type", "subscriptions", "renewing", "has_duplicates") == [
+        ("lapsed", "plus", 2, 0, False),
+        ("twice", "premium", 3, 2, True),
+    ]
+
+
+@example
+def subscription_plan_changes(run):
+    plans = {"2026-05-20": "premium", "2026-06-05": "fsm_solo", "2026-06-09": "fsm_solo", "2026-06-30T23:59": "plus"}
+    events = [billed("u", day, product=plan) for day, plan in plans.items()] + [renewal("u", "2026-06-15", 0)]
+    assert tuples(run(snapshot_lines=PEOPLE, billing_events=events), "changed_on", "from_plan", "direction") == [
+        (date(2026, 6, 1), None, "first"),
+        (date(2026, 6, 6), "premium", "upgrade"),
+        (date(2026, 7, 1), "fsm_solo", "downgrade"),
+    ]
+
+
+@example
+def subscription_monthly_trend(run):
+    events = [billed("ends on the first", "2026-05-01T12:00"), billed("year", "2026-05-31", length="1y")]
+    events.append(billed("year", "2026-05-24", "trial_started"))
+    months = tuples(run(billing_events=events))
+    assert len(months) == 13 and months[-4:] == [
+        (date(2026, 4, 1), 0, 0, None, None),
+        (date(2026, 5, 1), 1, 2, 0.5, 31),
+        (date(2026, 6, 1), 1, 0, None, None),
+        (date(2026, 7, 1), 1, 0, None, None),
+    ]
+
+
+@example
+def dormant_payers(run):
+    people = "active", "dormant", "server_only", "unseen"
+    events = [
+        event("1", "2026-06-01", "subscription paid", user="active"),
+        event("2", "2026-06-30T23:59", "Subscription paid", user="dormant"),
+        event("3", "2026-07-01", user="dormant"),
+        event("4", "2026-06-15", "Push sent", user="server_only"),
+        event("5", "2026-05-31T23:59", user="unseen"),
+    ]
+    billing = [*(billed(name, "2026-06-15") for name in people), billed("lapsed", "2026-01-01")]
+    result = run(snapshot_lines=users(*people, "lapsed"), billing_events=billing, product_events=events)
+    assert tuples(result, "platform_user_id", "verdict") == [(name, name) for name in people]
+
+
+@example
+def usage_by_plan(run):
+    billing = [billed("u", "2026-06-10T12:00"), billed("u", "2026-06-10T13:00", product="premium", number="2")]
+    events = [event("1", "2026-06-10T23:00"), *[event("2", "2026-06-11")] * 2, event("3", "2026-06-11", user="who")]
+    result = run(snapshot_lines=PEOPLE, billing_events=billing, product_events=events)
+    assert tuples(result, "plan", "events", "persons") == [("free", 1, 1), ("premium", 1, 1), ("unresolved", 1, 0)]
+
+
+@example
+def churn_expansion_features(run):
+    billing = [billed("busy", "2026-06-14"), renewal("busy", "2026-06-15", 0)]
+    billing.append(billed("idle", "2026-06-29T00:01", product="fsm_team"))
+    days = ["2026-06-01"] * 5 + ["2026-05-31", "2026-07-01"]
+    versions = [version(str(n), 1, account_id="busy's", invoice_date=utc(day)) for n, day in enumerate(days)]
+    result = run(snapshot_lines=users("busy", "idle"), billing_events=billing, invoice_versions=versions)
+    assert tuples(result) == [
+        ("busy's", "plus", 7, 5, 1, None, 0, 17, True, "outgrowing", True),
+        ("idle's", "fsm_team", 0, 0, 0, None, 0, 1, False, "overpaying", False),
+    ]
+
+
+@example
+def product_event_import(run):
+    uploads = {
+        "first day": ("2026-04-03", "2026-04-03"),
+        "late": ("2026-04-03T05:00", "2026-07-01T23:59"),
+        "unsettled": ("2026-04-03T06:00", "2026-07-02"),
+        "expired": ("2026-04-02T23:59", "2026-04-03"),
+    }
+    events = [event(name, happened) | {"upload_time": utc(sent)} for name, (happened, sent) in uploads.items()]
+    assert tuples(run(product_events=events * 2)) == [("ios", date(2026, 4, 3), 2, 1, 1, utc("2026-04-03T05:00"))]
+
+
+@example
+def all_events_union(run):
+    values = {"1": 10, "2": 20, "3": "plenty"}
+    bought = [event(n, "2026-06-01", "bought", value_usd=value) | {"device_id": "d"} for n, value in values.items()]
+    backend = billed("u", "2026-06-01", "bought") | {"revenue": Decimal(5)}
+    result = run(
+        product_events=[*bought, bought[0], event("from a server", "2026-06-01", "bought")],
+        billing_events=[backend, backend | {"feed": "android"}],
+    )
+    assert tuples(result, "source", "revenue", "copies") == [("app", 14, 4), ("backend", 5, 1)]
+
+
+@example
+def monthly_active_senders(run):
+    events = [event(str(n), "2026-06-30T23:59") for n in range(3)] + [event("x", "2026-06-01", user="unknown")]
+    events += [event(day, day, "Page shown", user="owner") for day in ("2026-06-01", "2026-07-01")]
+    assert tuples(run(snapshot_lines=PEOPLE, product_events=events * 2)) == [
+        (date(2026, 6, 1), 4, 2, 1, 0.5, 3, 3),
+        (date(2026, 7, 1), 1, 1, 0, 0, None, None),
+    ]
+
+
+@example
+def latest_events_per_actor(run):
+    events = [event(f"{n:02d}", "2026-06-01", account="a") for n in range(51)] * 2
+    events += [event("edge", "2026-04-02"), event("old", "2026-04-01T23:59"), event("anon", "2026-06-01", user=None)]
+    newest = tuples(run(product_events=events), "actor", "recency", "insert_id")
+    assert newest == [*(("a", n + 1, f"{n:02d}") for n in range(50)), ("u", 1, "edge")]
+
+
+@example
+def proposal_feedback(run):
+    histories = {
+        "accepts": ["shown", "clicked", "trial"],
+        "tried first": ["shown", "trial", "clicked"],
+        "nagged": ["shown", "dismissed", "shown", "shown"],
+        "too early": ["clicked", "dismissed", "shown"],
+        "never shown": ["clicked"],
+    }
+    kinds = {step: f"fit.proposal_{step}" for step in ("shown", "clicked", "dismissed")}
+    events = [
+        event(f"{who}{day}", f"2026-06-0{day}", kinds.get(step, "fit_trial_started"), who, recommended_offer="o")
+        for who, steps in histories.items()
+        for day, step in enumerate(steps, start=1)
+    ]
+    assert tuples(run(product_events=events * 2)) == [("o", 4, 1, 1, 1, 1, 6, 2, 0.5)]
+
+
+def insight(ad, day, spend, impressions=1000, clicks=0):
+    figures = {"impressions": impressions, "click_count": clicks, "spend": Decimal(spend)}
+    return observation(day, "ACTIVE") | figures | {"ad_id": ad, "report_date": utc(day).date(), "pulled_at": utc(day)}
+
+
+def creative(ad, story=None, feed=None):
+    specs = {"object_story_spec": json.dumps(story), "asset_feed_spec": json.dumps(feed)}
+    return observation("2026-06-01", "ACTIVE") | {"ad_id": ad} | specs
+
+
+def web_event(name, time, user, kind="Page shown", **touches):
+    return event(name, time, kind, user=user) | {"source_project": "web", "user_properties": json.dumps(touches)}
+
+
+@example
+def ad_status_ingest(run):
+    newest = observation("2026-06-01", "ACTIVE") | {"campaign_status": "PAUSED"}
+    seen = [observation("2026-04-01T23:59", "PAUSED", "old"), *[observation("2026-04-02", "ACTIVE", "old")] * 2, newest]
+    seen.append(observation("2026-01-01", "ARCHIVED") | {"ad_id": "bygone", "adset_status": "PAUSED"})
+    assert tuples(run(ad_snapshots=seen), "ad_id", "creative_id", "effective_status", "observations_kept") == [
+        ("ad", None, "CAMPAIGN_PAUSED", 2),
+        ("bygone", None, "ARCHIVED", 0),
+    ]
+
+
+@example
+def ad_link_audit(run):
+    cards = {"link_data": {"child_attachments": [{"link": "/b?x=1&utm_source=a%20b#top"}, {"link": "/b#end"}]}}
+    video = {"video_data": {"call_to_action": {"value": {"link": "/a#?utm_source=no"}}}}
+    ads = [creative("cards", cards), creative("film", video, {"link_urls": [{"website_url": "/A"}]}), creative("none")]
+    assert tuples(run(ad_snapshots=ads), "ad_id", "landing", "utm_source", "link_mismatch", "creative_format") == [
+        ("cards", "/b", "a%20b", False, "carousel"),
+        ("film", "/a", None, True, "video"),
+        ("none", None, None, False, "unknown"),
+    ]
+
+
+@example
+def ad_landing_report(run):
+    days = [insight("1", "2026-06-01", 10, 1000, 1), insight("2", "2026-06-30", 10, 3000, 4)]
+    days += [insight("1", "2026-05-31", 99), insight("unseen", "2026-06-15", 5, 0)]
+    ads = [creative(ad, {"link_data": {"link": f"/home?ad={ad}"}}) for ad in "12"]
+    result = run(ad_insights=days, ad_snapshots=ads).where("level != 'ad'")
+    assert tuples(result, "level", "landing", "spend", "cpm", "cpc", "ctr", "cpa") == [
+        ("landing", "(unknown)", 5, None, None, None, None),
+        ("landing", "/home", 20, 5, 4, 0.125, None),
+        ("total", None, 25, 6.25, 5, 0.125, None),
+    ]
+
+
+@example
+def ad_acquisition_cost(run):
+    visits = [("payer", "ad"), ("payer", "ad"), ("trialist", "ad"), ("payer", "unknown"), (None, "ad")]
+    events = [web_event(str(n), "2026-06-10", user, **{"[Ads | AF] ad_id": ad}) for n, (user, ad) in enumerate(visits)]
+    billing = [billed("payer", "2026-01-01", number=number) for number in "12"]
+    billing.append(billed("trialist", "2026-06-29", "trial_started"))
+    spend = [insight("ad", "2026-06-01", 10), insight("ad", "2026-06-30", 20), insight("idle", "2026-06-01", 7)]
+    result = run(
+        snapshot_lines=users("payer", "trialist"), billing_events=billing, product_events=events, ad_insights=spend
+    )
+    assert tuples(result) == [
+        ("ad", True, 30, 2, 1, 30),
+        ("idle", True, 7, 0, 0, None),
+        ("unknown", False, None, 1, 1, None),
+    ]
+
+
+@example
+def campaign_cost_per_trial(run):
+    first_touch = "initial_[Ads | AF] campaign_id"
+    events = [web_event(n, "2026-05-01", "u", **{first_touch: name}) for n, name in (("1", "c"), ("2", "a later one"))]
+    events += [web_event(time, f"2026-06-02T{time}", "u", "Trial started") for time in ("01:00", "06:59", "07:00")]
+    events.append(web_event("organic", "2026-06-02", "v", "Trial started"))
+    assert tuples(run(product_events=events, ad_insights=[insight("ad", "2026-06-01", 8)])) == [
+        ("c", date(2026, 6, 1), 8, 1, 8),
+        ("c", date(2026, 6, 2), None, 1, None),
+    ]
+
+
+@example
+def payments_per_person(run):
+    orders = [order(1, 3, "2026-01-01", account_id="solo-1"), order(3, 3, "2026-01-01", currency_code=1)]
+    orders += [order(2, 3, "2026-01-01", account_id="solo-2")] * 2
+    result = run(snapshot_lines=PEOPLE, payment_orders=[*orders, order(4, 3, "2026-01-01"), order(4, 4, "2026-01-02")])
+    assert tuples(result) == [(None, "EUR", 1, 1, 10), ("u", "USD", 2, 2, 20)]
+
+
+@example
+def invoice_payment_match(run):
+    totals = {"a-1": 10, "a-2": 20, "a-3": 11, "a-4": 10}
+    versions = [version(name, 1, status="PaidByCard", total_amount=Decimal(total)) for name, total in totals.items()]
+    orders = [order(n, 3, "2026-01-01", entity_id=written) for n, written in enumerate(["A1", "a2", "A-2", "a-3"])]
+    orders += [order(8, 4, "2026-01-01", entity_id="a4"), order(9, 3, "2026-01-01", entity_id="a4", account_id="b")]
+    assert tuples(run(invoice_versions=versions, payment_orders=orders), "account_id", "invoice_key", "outcome") == [
+        ("a", "a1", "matched"),
+        ("a", "a2", "paid_twice"),
+        ("a", "a3", "amount_differs"),
+        ("a", "a4", "no_payment"),
+        ("b", "a4", "no_invoice"),
+    ]
+
+
+@example
+def web_net_revenue(run):
+    def transaction(name, kind, cents, customer="u", status="succeeded"):
+        times = dict.fromkeys(("created", "pulled_at"), utc(f"2026-01-0{name}"))
+        ids = {"txn_id": name, "txn_type": kind, "customer_id": customer}
+        return ids | times | {"amount": cents, "currency": "usd", "status": status}
+
+    charges = [transaction("1", "refund", 1), transaction("2", "charge", 999, status="failed")]
+    charges += [transaction("3", "charge", 1000), transaction("4", "refund", 250, customer="stranger")]
+    billing = [billed("u", "2026-01-01", number=number) for number in "12"]
+    assert tuples(run(snapshot_lines=PEOPLE, billing_events=billing, web_charges=charges)) == [
+        (None, "USD", 0, 1, Decimal("-2.50"), None),
+        ("solo-1", "USD", 1, 1, Decimal("9.99"), utc("2026-01-03")),
+    ]
+
+
+def payout_attempts(*attempts):
+    opened = {"created": utc("2026-01-01"), "details_submitted": False, "charges_enabled": False, "capabilities": ["c"]}
+    return [opened | attempt | {"payout_account_id": str(number)} for number, attempt in enumerate(attempts)]
+
+
+@example
+def payout_onboarding_funnel(run):
+    accepted = ("2025-12-31T23:59", "2026-01-01T00:00", "2026-01-01T00:10")
+    attempts = payout_attempts(
+        *({"charges_enabled": True, "tos_accepted_at": utc(time)} for time in accepted),
+        {"details_submitted": True, "ever_charged": True},
+        {"details_submitted": True},
+        {"capabilities": []},
+        {"currently_due": ["company.name", "business_profile.product_description"]},
+        {"currently_due": ["external_account", "company.name"]},
+        {"currently_due": ["external_account"]},
+        {},
+    )
+    result = run(payout_accounts=attempts).where("cut = 'country' AND segment = 'unknown'")
+    connected, *others = tuples(result, "stage", "percent", "minutes_p10", "minutes_p50", "minutes_p90")
+    assert connected == pytest.approx(("connected", 30, 1, 5, 9))
+    assert [row[1:] for row in others] == [(10, None, None, None)] * 7
+
+
+@example
+def payout_loss_reasons(run):
+    website = {"details_submitted": True, "past_due": ["business_profile.url", None]}
+    attempts = payout_attempts(
+        {"currently_due": ["external_account", "external_account", None]},
+        {},
+        website,
+        website | {"error_codes": ["invalid_url_website_inaccessible"]},
+        website | {"disabled_reason": "rejected.other"},
+        {"details_submitted": True},
+    )
+    shares = dict(tuples(run(payout_accounts=attempts), "reason", "percent"))
+    reasons = "website_missing", "website_refused", "rejected", "other_requirement"
+    assert shares == {"external_account": 50} | dict.fromkeys(reasons, 25)
+
+
+@example
+def job_bucket_stats(run):
+    lines = [{"quantity": Decimal("0.5"), "unit_price": Decimal("0.05")}, {"discount": Decimal(1)}]
+    invoices = {"paid": {"total_amount": Decimal(9), "currency_code": "EUR"}, "invoiced": {"currency_code": "EUR"}}
+    header = {"account_id": "a", "created_time": utc("2026-01-01"), "line_items": lines}
+    work = [header | {"job_id": status, "status": status, "invoice": invoice} for status, invoice in invoices.items()]
+    work.append(header | {"job_id": "deleted", "status": "scheduled", "is_deleted": True})
+    assert tuples(run(service_jobs=work), "currency", "bucket", "total_amount") == [
+        *(("EUR", bucket, 9) for bucket in ("all", "paid")),
+        *(("USD", bucket, Decimal("-0.97")) for bucket in ("all", "allOpen", "paymentDue")),
+    ]
+
+
+@example
+def pain_signals(run):
+    def invoice(name, created, notes, **fields):
+        return dict(_id=name, AccountId="a", CreatedTime=created and wrapped_date(created), Notes=notes, **fields)
+
+    # In New York the first is a Friday at 19:00 and the second a Saturday at 18:59.
+    invoices = [invoice("i-1", "2026-06-05T23:00", "CALL BACK", Date=wrapped_date("2026-06-05T12:00"))]
+    invoices += [invoice("2", "2026-06-06T22:59", "Our team, follow up"), invoice("3", None, None)]
+    estimates = [
+        {"_id": day, "AccountId": "a", "InvoiceId": "I1", "Date": wrapped_date(day)}
+        for day in ("2026-06-03", "2026-06-09")
+    ]
+    accounts = [{"_id": "a", "TimeZone": "America/New_York"}]
+    lines = export_lines(accounts=accounts, invoices=invoices, estimates=estimates)
+    assert tuples(run(snapshot_lines=lines)) == [("a", 3, 0.5, 0.5, 2, 2, 1, 2.5)]
+
+
+@example
+def account_activity_monitor(run):
+    versions = [
+        version(f"{month}.{number}", 1, invoice_date=utc(f"2026-0{month}-01"))
+        for month, invoices in enumerate([10, 9, 5, 2, 0, 20], start=1)
+        for number in range(invoices)
+    ]
+    _, _, _, _, growth, health, count_anomaly, amount_anomaly = zip(*tuples(run(invoice_versions=versions)))
+    assert growth == pytest.approx((None, -0.1, -4 / 9, -0.6, -1, None))
+    assert health == (None, "green", "amber", "red", "red", "green")
+    assert count_anomaly[3:] == (None, False, True) and amount_anomaly[3:] == (None, False, False)
+
+
+@example
+def activation_milestones(run):
+    born = {"a": "2026-06-01", "edge": "2026-06-24", "too new": "2026-06-24T00:01"}
+    accounts = [{"_id": account, "CreatedTime": wrapped_date(day)} for account, day in born.items()]
+    versions = [version("imported", 1, "2026-05-31", "Paid"), version("i", 1, "2026-06-01T00:30", mail_status="Error")]
+    versions += [version("i", 2, "2026-06-08", mail_status="Opened"), version("i", 3, "2026-06-08T01:00", "Paid")]
+    assert tuples(run(snapshot_lines=export_lines(accounts=accounts), invoice_versions=versions)) == [
+        ("a", 0.5, 168, 169, "paid", True),
+        ("edge", None, None, None, "invoice", False),
+    ]
+
+
+def log_line(name, time="2026-06-29", **columns):
+    where = {"container": "invoices-api", "severity": "INFO"}
+    return where | {"log_id": name, "ts": utc(time), "received_at": utc(time)} | columns
+
+
+@example
+def error_fingerprints(run):
+    lines = [
+        log_line("1", "2026-06-28T23:59", message="User 'x y' not-found (code 7) in v2", error_type="E"),
+        log_line("2", message='user "z" NOTFOUND in', account_id="a"),
+        log_line("3", message="User notfound, in 99", account_id="a"),
+        log_line("4", issue_id="7", error_type="E", top_frame="f"),
+        log_line("5", error_type="E", top_frame="f"),
+    ]
+    result = run(request_logs=[*(line | {"severity": "ERROR"} for line in lines * 2), log_line("6")])
+    assert tuples(result.where("log_day = '2026-06-29'"), "signature", "hits", "top_account_hits", "first_seen") == [
+        ("frame:E@f", 1, 0, utc("2026-06-29")),
+        ("issue:7", 1, 0, utc("2026-06-29")),
+        ("text:user notfound in", 2, 2, utc("2026-06-28T23:59")),
+    ]
+
+
+@example
+def invite_outcomes(run):
+    tries = [("retries", 500, None), ("retries", 204, None), ("in already", 400, "magic_link_used"), ("out", 403, "no")]
+    post = {"http_method": "POST", "route": "/api/invitations/accept"}
+    lines = [
+        log_line(str(number), master_user_id=worker, status_code=status, error_code=code, **post)
+        for number, (worker, status, code) in enumerate(tries)
+    ]
+    result = run(request_logs=[*lines * 2, lines[0] | {"log_id": "get", "http_method": "GET"}])
+    assert tuples(result) == [(post["route"], 4, 1, 1, 1, 1, 1, 3, 1, 1, "magic_link_used", 1 / 3)]
+
+
+@example
+def stream_memory_gauge(run):
+    readings = [("b", "04:59", 2), ("a", "04:59", 3), ("c", "00:00", 9), ("d", "05:00", 1)]
+    lines = [log_line(name, f"2026-06-29T00:{time}", memory_bytes=size) for name, time, size in readings]
+    assert tuples(run(request_logs=lines * 2), "window_start", "last_bytes", "peak_bytes") == [
+        (utc("2026-06-29T00:00"), 2, 9),
+        (utc("2026-06-29T00:05"), 1, 1),
+    ]
+
+
+@example
+def stream_top_routes(run):
+    timed = [("/z", 5.0), ("/z", -1.0), ("/slow", 10_001.0), ("/edge", 10.0), ("/health", 1.0), ("/nan", float("nan"))]
+    lines = [log_line(str(n), route=route, status_code=200, elapsed_ms=ms) for n, (route, ms) in enumerate(timed)]
+    ranking = tuples(run(request_logs=lines), "route_rank", "route", "p95_ms")
+    assert ranking == [(1, "/z", 4.75), (2, "/edge", 9.75), (3, "/slow", 10_000)]
+
+
+@example
+def stream_email_limit(run):
+    def email(name, time, **properties):
+        return event(name, time, account="a", application="mail_server", **properties) | {"platform": "Web"}
+
+    events = [email("bounced", "2026-05-31T23:00", mail_status="error"), email("next day", "2026-06-02")]
+    events += [email(f"{number:02d}", "2026-06-01") for number in range(21)] + [email("refused", "2026-06-01T23:59")]
+    decisions = tuples(run(product_events=events), "insert_id", "sent_24h", "allowed")
+    assert decisions[19:] == [
+        ("19", 19, True),
+        ("20", 20, False),
+        ("bounced", 0, True),
+        ("next day", 0, True),
+        ("refused", 20, False),
+    ]
+
+
+@example
+def stream_activity_sessions(run):
+    times = "00:00", "00:30", "01:00:00.000001"
+    events = [event(time, f"2026-06-01T{time}") | {"device_id": "d"} for time in times]
+    result = run(product_events=[*events * 2, event("from a server", "2026-06-01T00:45")])
+    assert tuples(result, "session_start", "events") == [(utc("2026-06-01"), 2), (utc(f"2026-06-01T{times[2]}"), 1)]
+
+
+@example
+def stream_exposure_conversions(run):
+    times = {"edge": "05-02", "early": "05-01T23:59:59.999999", "at once": "06-01", "after": "06-01T00:00:00.000001"}
+    events = [event(name, f"2026-{time}", "fit.proposal_shown", "a") for name, time in times.items()]
+    events += [event(account, "2026-06-01", "fit_trial_started", account) for account in "ab"]
+    assert tuples(run(product_events=events * 2), "trial_id", "exposure_id") == [("a", "at once"), ("a", "edge")]
+
+
+@example
+def stream_payment_upsert(run):
+    changes = [order(1, 3, "2026-01-02"), order(1, 2, "2026-01-01", visible="2026-02-10"), order(2, 1, "2026-01-05")]
+    assert tuples(run(payment_orders=changes), "id", "status") == [(1, 3), (2, 1)]
+
+
+def verdict(account, industry, judge="model_a", day=1, **columns):
+    return {"account_id": account, "industry": industry, "judge": judge, "judged_at": utc(f"2026-01-0{day}")} | columns
+
+
+@example
+def top_items_by_industry(run):
+    sold = {"a": [(" Coil\xa0", 10), ("coil", None), ("vent", 1)], "b": [("COIL", 15), ("duct", None), (" ", 1)]}
+    invoices = [
+        {"_id": account, "AccountId": account, "Items": [{"Name": name, "UnitPrice": price} for name, price in items]}
+        for account, items in sold.items()
+    ]
+    verdicts = [verdict("a", "hvac"), verdict("b", "HVAC")]
+    result = run(snapshot_lines=export_lines(invoices=invoices), fit_verdicts=verdicts)
+    assert tuples(result.drop("industry")) == [(1, "coil", 3, 2, 12.5), (2, "duct", 1, 1, None), (3, "vent", 1, 1, 1)]
+
+
+@example
+def unnamed_industry_mining(run):
+    strong = dict.fromkeys(("on_site_work", "labour_billing", "scheduling", "recurring_billing"), True)
+    trades = ["Fences", " Fences", "Fences\t", "Fences", "Fences", "Fences", "fences", "Gates", "UNSPECIFIED", " "]
+    verdicts = [verdict(str(n), "other", specialization=trade, **strong) for n, trade in enumerate(trades)]
+    accounts = [{"_id": n, "BusinessName": name} for n, name in {"0": "Z\tCo", "4": "A Co", "5": "Sixth"}.items()]
+    result = run(fit_verdicts=verdicts, snapshot_lines=export_lines(accounts=accounts))
+    assert tuples(result) == [("Fences", 6, 0.75, "A Co | Z Co", "")]
+
+
+@example
+def classifier_vote_agreement(run):
+    runs = {"model_a": ["hvac", "hvac", "roofing"], "model_b": ["cleaning", "hvac"], "model_c": [None]}
+    verdicts = [verdict("a", given, judge, day) for judge in runs for day, given in enumerate(runs[judge], start=1)]
+    repeated = verdict("a", "cleaning", "model_b")
+    assert tuples(run(fit_verdicts=[*verdicts, repeated])) == [("a", "hvac", "hvac", None, 2, 1, False, "hvac")]
+
+
+@example
+def classifier_flag_eval(run):
+    answers = {"hit": (True, True), "over": (False, True), "under": (True, False), "under too": (True, False)}
+    others = dict.fromkeys(FLAGS, False) | {"dims": ["scheduling"] * 2}
+    verdicts = [
+        verdict(account, "hvac", judge, **others | {"scheduling": flag})
+        for account, flags in (answers | {"unanswered": (True,)}).items()
+        for judge, flag in zip(("human", "model_a"), flags, strict=False)
+    ]
+    result = run(fit_verdicts=verdicts).where("judge = 'model_a' AND name = 'scheduling'")
+    assert tuples(result.drop("judge", "name")) == [
+        ("dim", 5, 0.2, None, None, None, None, False),
+        ("flag", 4, 0.25, 0.5, 1 / 3, 1, 2, False),
+    ]
+
+
+def sold_lines(*sales):
+    """An export with an invoice for each ``(account, address, name, price)`` and any changes to its header."""
+    clients, invoices = [], []
+    for n, (account, address, name, price, *changes) in enumerate(sales):
+        contacts = [{"Address": " "}, {"Address": address}]
+        clients.append({"_id": f"{account}|c{n}", "AccountId": account, "Info": contacts})
+        header = {"AccountId": account, "ClientId": f"C-{n}", "Date": wrapped_date("2026-01-01"), "CurrencyCode": "USD"}
+        invoices.append(header | {"_id": str(n), "Items": [{"Name": name, "UnitPrice": price}]} | dict(*changes))
+    return export_lines(clients=clients, invoices=invoices)
+
+
+def account_in_bucket(bucket):
+    return next(name for name in map(str, count()) if int(sha256(name.encode()).hexdigest()[:8], 16) % 100 == bucket)
+
+
+SIFTED_SALES = sold_lines(
+    ("a", "12345 Oak Ct, Waco tx, 76701 or so", " Cut\xa0", 1),
+    ("a", "1 Elm Ct, TX 123456", "cut", 1),
+    ("a", "Texas 75001", "trim", 1, {"Date": wrapped_date("2018-01-01")}),
+    ("a", "TX", "cut", 1, {"CurrencyCode": "EUR"}),
+    ("a", "TX", "cut", 1, {"Date": wrapped_date("2026-07-31")}),
+    ("a", "TX", "cut", 1, {"AccountId": "another"}),
+    ("a", "TX", "cut", 1, {"ClientId": None}),
+    ("a", "TX", "cut", 0),
+    ("a", "TX", "\t", 1),
+)
+
+
+@example
+def price_line_items(run):
+    assert tuples(run(snapshot_lines=SIFTED_SALES), "invoice_id", "name_norm", "state", "state_tier", "zip") == [
+        ("0", "cut", "TX", 1, "76701"),
+        ("1", "cut", "TX", 2, None),
+        ("2", "trim", None, None, "75001"),
+    ]
+
+
+@example
+def price_coverage_funnel(run):
+    steps = tuples(run(snapshot_lines=SIFTED_SALES), "step_no", "lines", "names")
+    assert [lines for _, lines, _ in steps] == [9, 8, 7, 6, 5, 4, 3, 2, 0, 0, 0]
+    assert [names for _, _, names in steps] == [2] * 7 + [1, 0, 0, 0]
+
+
+@example
+def price_range_check(run):
+    prices = [("CA", 100), ("NY", 200), ("TX", 50), ("nowhere", 80)]
+    result = run(snapshot_lines=sold_lines(*(("a", address, "turf cut", price) for address, price in prices)))
+    assert tuples(result)[-2:] == [
+        ("moat dredging", 0, None, None, 0, None, None, None),
+        ("turf cut", 4, 90, True, 3, 1 / 3, 3, True),
+    ]
+
+
+@example
+def price_geo_encoding(run):
+    first, second = account_in_bucket(0), account_in_bucket(1)
+    sales = [(first, "75001", "cut", 1), (first, "90001", "cut", 1), (second, "70000", "cut", math.e**2)]
+    result = run(snapshot_lines=sold_lines(*sales, (second, "10000", "cut", 1))).where("fold = 0")
+    assert tuples(result, "zip", "prefix_used", "encoding") == [
+        ("75001", 1, pytest.approx((2 + 20 * 1) / 21)),
+        ("90001", 0, pytest.approx(1)),
+    ]
+
+
+@example
+def price_interval_calibration(run):
+    # The training quartiles are 2 and 8, and the calibration prices lie a factor of 1, 2 and 4 beyond them.
+    prices = {0: [1, 2, 4, 8, 16], 70: [8, 16, 32], 85: [2, 16, 17, 0.5]}
+    sales = [(account_in_bucket(bucket), "TX", "cut", price) for bucket in prices for price in prices[bucket]]
+    [overall] = tuples(run(snapshot_lines=sold_lines(*sales)).where("slice = 'all'"))
+    assert overall == pytest.approx(("all", 4, math.log(2), 0.25, 0.5))
+
+
+@example
+def price_neighbour_fallback(run):
+    sales = [(str(number % 10), "TX", "abcdefghi", 40) for number in range(30)]
+    sales += [("a", "TX", name, 1) for name in ("abcdefghx", "abcd", "abcxxxxxx")]
+    assert tuples(run(snapshot_lines=sold_lines(*sales)), "name_norm", "similarity", "suggested_price", "route") == [
+        ("abcd", 3 / 6, 40, "model"),
+        ("abcdefghx", round(7 / 9, 9), 40, "neighbour"),
+        ("abcxxxxxx", None, None, "silent"),
+    ]
+
+
 @pytest.mark.parametrize("job", EXAMPLES)
 def test_worked_example(spark, tmp_path, side_by_side, job):
     def check(job):
