@@ -6,6 +6,7 @@ the state by a branch without one, so none is ever too late.
 """
 
 import json
+from collections import Counter
 from collections.abc import Callable, Iterator
 from datetime import datetime
 from functools import reduce
@@ -122,13 +123,13 @@ class SubscriptionStore:
         return _newest_revisions(self.table.read())
 
     def upsert(self, changed: DataFrame, state: dict) -> None:
-        revisions = changed.withColumns({"revision": F.lit(self.table.version), "age": F.lit("recent")})
-        self.table.write(revisions, state=state)
-        appended = self.table.state.get("appended", 0) + self.table.read_last_write().count()
-        settled = self.table.state.get("settled", appended)
-        if appended > settled:
-            appended, settled = 0, self.table.replace(self.read().withColumn("age", F.lit("settled"))).count()
-        self.table.record({"appended": appended, "settled": settled})
+        """Append the changed subscriptions, and commit ``state`` with them."""
+        age, sizes = "recent" if self.table.folders else "settled", Counter(self.table.state.get("sizes"))
+        self.table.write(changed.withColumns({"revision": F.lit(self.table.version), "age": F.lit(age)}), state=state)
+        sizes[age] += self.table.read_last_write().count()
+        if sizes["recent"] > sizes["settled"]:
+            sizes = {"settled": self.table.replace(self.read().withColumn("age", F.lit("settled"))).count()}
+        self.table.record({"sizes": sizes})
         self.table.compact(condense=_newest_revisions)
 
 
