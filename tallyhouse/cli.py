@@ -13,7 +13,9 @@ from tallyhouse.clock import utc
 from tallyhouse.plans.daily.retention import retention_sweep
 from tallyhouse.plans.fit.cycle import fit_refresh
 from tallyhouse.plans.fit.judging import Judge, fit_model_judging
+from tallyhouse.plans.identity.sign_ins import sign_in_audit
 from tallyhouse.plans.invoices.mirror import mirror_reconcile
+from tallyhouse.plans.logs.latency import latency_between
 from tallyhouse.plans.metrics.refresh import metrics_refresh
 from tallyhouse.plans.metrics.store import metrics_backfill
 from tallyhouse.plans.privacy.notes import Redactor
@@ -26,10 +28,12 @@ _OPERATIONS = (
     file_check,
     fit_model_judging,
     fit_refresh,
+    latency_between,
     metrics_backfill,
     metrics_refresh,
     mirror_reconcile,
     retention_sweep,
+    sign_in_audit,
 )
 COMMANDS = {name: getattr(jobs, name) for name in jobs.__all__} | {job.__name__: job for job in _OPERATIONS}
 

@@ -4,13 +4,14 @@ An app reports events under the id that it receives at sign-in, while servers re
 owner. Where the two differ, product analytics sees one person as two.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.ids import public_id
-from tallyhouse.functions.logic import first_label, is_true
+from tallyhouse.functions.logic import first_label, is_true, share_where
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.picks import first_per_key
+from tallyhouse.plans.documents.export import Export
 from tallyhouse.plans.identity.bridges import owned_accounts, platform_links
 from tallyhouse.plans.identity.dimensions import Identities
 
@@ -51,3 +52,14 @@ def resolve_sign_ins(sign_ins: DataFrame, identities: Identities) -> DataFrame:
         on_server.alias("server_user_id"),
         (~is_true(in_app == on_server)).alias("is_split"),
     )
+
+
+def sign_in_audit(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Store both ids of every sign-in in ``sign_ins.parquet``, and report the share of split ones by id source."""
+    export = Export.open(spark, source_dir, warehouse_dir)
+    resolved = resolve_sign_ins(spark.read.parquet(f"{source_dir}/sign_ins.parquet"), Identities.of(export))
+    stored = export.store("mart_sign_in_ids", resolved)
+    sources = stored.groupBy("id_source").agg(F.count("*"), share_where(F.col("is_split"))).collect()
+    figures = {source or "none": {"sign_ins": count, "split_share": share} for source, count, share in sources}
+    export.warehouse.report("sign_in_audit", figures)
+    return stored

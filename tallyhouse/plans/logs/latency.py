@@ -10,13 +10,14 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.clock import utc
+from tallyhouse.clock import AS_OF, utc
 from tallyhouse.functions import ColumnOrName
-from tallyhouse.functions.times import within
+from tallyhouse.functions.times import DAY, within
 from tallyhouse.operators.merge import pending_pulls, unseen
 from tallyhouse.operators.reshape import stacked
 from tallyhouse.operators.summaries import Summaries
 from tallyhouse.plans.logs.requests import timed_requests
+from tallyhouse.session import prepare
 from tallyhouse.sources.raw import read_raw
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -102,3 +103,16 @@ def latency_summary_rollup(
     periods = hours.select("*", stacked({"grain": grain, "period_start": start} for grain, start in starts.items()))
     levels = periods.withColumn("route", F.explode(F.array("route", F.lit(None))))
     return store.percentiles(levels, "grain", "period_start", "container", "route")
+
+
+def latency_between(
+    spark: SparkSession,
+    warehouse_dir: str,
+    start: datetime = AS_OF - DAY,
+    end: datetime = AS_OF,
+    quantiles: Sequence[float] = tuple(PERCENTILES.values()),
+) -> DataFrame:
+    """Give any quantiles of each route's latency over any range of whole minutes, from the stored summaries alone."""
+    store = LatencyStore(Warehouse(prepare(spark), warehouse_dir))
+    fractions = {f"p{100 * quantile:g}_ms".replace(".", "_"): quantile for quantile in quantiles}
+    return store.percentiles(store.minutes(start, end), "container", "route", fractions=fractions)

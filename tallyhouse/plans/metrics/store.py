@@ -16,6 +16,7 @@ from tallyhouse.plans.documents.export import Export
 from tallyhouse.plans.metrics.catalogue import CATALOGUE, Metric, measure
 from tallyhouse.plans.metrics.measures import TIME_TO_LIVE
 from tallyhouse.plans.metrics.rebuild import staged_invoices
+from tallyhouse.sources.scratch import stage
 from tallyhouse.sources.warehouse import Table
 
 EXPORT_METRICS = "account_metric_values"
@@ -68,7 +69,7 @@ class MetricStore:
         Returns one row per account and metric with the ``action`` taken. Values and stamps are committed together,
         so after a stop the same ones are still stale, and a repeated run finds nothing to do.
         """
-        before = self.read().join(accounts.select("account_id").distinct(), "account_id", "full")
+        before = self.read().join(stage(accounts.select("account_id").distinct()), "account_id", "full")
         is_expired = ~is_true(F.col("expires_at") >= as_of)
         is_stale = {metric: is_expired | is_redefined(metric) for metric in self.catalogue}
         counts = before.agg(*(F.count_if(is_stale[metric]).alias(metric.name) for metric in self.catalogue)).first()

@@ -1,8 +1,6 @@
 """The ids of sign-ins. All ids are made up."""
 
-from tallyhouse.plans.documents.export import Export
-from tallyhouse.plans.identity.dimensions import Identities
-from tallyhouse.plans.identity.sign_ins import resolve_sign_ins
+from tallyhouse.plans.identity.sign_ins import sign_in_audit
 from tests.documents import export_lines, wrapped_date
 from tests.support import frame, tuples, write_sources
 
@@ -19,7 +17,7 @@ def master(name, links, *accounts, **fields):
     return {"_id": name, "PlatformUserLinks": links, "OwnedAccounts": owned} | fields
 
 
-def test_both_ids_follow_their_precedence(spark, tmp_path):
+def test_both_ids_follow_their_precedence(spark, tmp_path, warehouse):
     links = [link("undated", 1, None), link(PHONE, 1, "2026-02-01"), link(WEB, 3, "2026-03-01")]
     masters = [
         master("m1", [*links, link("other", 1, "2026-01-01", "jobs")], "a"),
@@ -40,7 +38,8 @@ def test_both_ids_follow_their_precedence(spark, tmp_path):
     }
     schema = "number int, master_user_id string, account_id string, platform int, product string, supplied_id string"
     sign_ins = frame(spark, schema, [(number, *sign_in) for number, sign_in in enumerate(expected)])
-    export = Export.open(spark, write_sources(tmp_path, snapshot_lines=lines))
-    resolved = resolve_sign_ins(sign_ins, Identities.of(export))
+    sign_ins.write.parquet(f"{tmp_path}/sign_ins.parquet")
+    resolved = sign_in_audit(spark, write_sources(tmp_path, snapshot_lines=lines), warehouse.root.uri)
+    assert warehouse.last_report("sign_in_audit")["link"] == {"sign_ins": 4, "split_share": 0.5}
     answers = tuples(resolved, "number", "id_source", "app_user_id", "server_user_id", "is_split")
     assert [answer[1:] for answer in answers] == list(expected.values())

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse import jobs
 from tallyhouse.clock import AS_OF, utc
-from tallyhouse.plans.logs.latency import PERCENTILES, LatencyStore
+from tallyhouse.plans.logs.latency import PERCENTILES, LatencyStore, latency_between
 from tallyhouse.plans.subscriptions.top_prices import PriceStore
 from tallyhouse.sources.raw import SCHEMAS
 from tallyhouse.sources.warehouse import Table
@@ -63,9 +63,9 @@ def test_busy_minutes_stay_small_and_answer_any_range_however_deliveries_overlap
     sizes = tuples(store.minutes().select("requests", F.length("sketch")))
     assert [number for number, _ in sizes] == [200_000] * 3 and max(size for _, size in sizes) < 60_000
 
-    fractions = {"low": 0.013, "high": 0.999}
-    two_minutes = store.minutes(AS_OF + timedelta(minutes=1), AS_OF + timedelta(minutes=3))
-    [answer] = rows_of(store.percentiles(two_minutes, fractions=fractions))
+    fractions = {"p1_3_ms": 0.013, "p99_9_ms": 0.999}
+    two_minutes = AS_OF + timedelta(minutes=1), AS_OF + timedelta(minutes=3)
+    [answer] = rows_of(latency_between(spark, warehouse.root.uri, *two_minutes, list(fractions.values())))
     durations = np.array([number**2 for number in range(600_000) if number % 3])
     assert (answer["requests"], answer["max_ms"]) == (400_000, durations[-1])
     for name, fraction in fractions.items():
