@@ -2,16 +2,21 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.functions import ColumnOrName
+from tallyhouse.session import apply_settings
 from tallyhouse.sources.paths import Journal, StoragePath
 from tallyhouse.sources.scratch import stage
 from tallyhouse.sources.warehouse import Warehouse
 
+ROWS_PER_PARTITION = 250_000
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 @dataclass(frozen=True)
 class Replay:
@@ -37,9 +42,24 @@ class Replay:
     def _inbox(self) -> str:
         return (self.folder / "inbox/*").uri
 
+    @cached_property
+    def _session(self) -> SparkSession:
+        """The session for the stream, with no more shuffle partitions than the cores or the rows call for.
+
+        Streams have no adaptive execution, and every batch commits every partition of the state, even an empty one.
+        """
+        spark = self.folder.spark
+        configured, cores = int(spark.conf.get(_PARTITIONS)), spark.sparkContext.defaultParallelism
+        if configured <= cores:
+            return spark
+        own = spark.newSession()
+        apply_settings(own, dict(spark.conf.getAll.items() - own.conf.getAll.items()))
+        apply_settings(own, {_PARTITIONS: min(configured, max(cores, self.rows.count() // ROWS_PER_PARTITION))})
+        return own
+
     def stream(self) -> DataFrame:
         """A new file stream over the inbox."""
-        return self.folder.spark.readStream.schema(self.rows.schema).parquet(self._inbox)
+        return self._session.readStream.schema(self.rows.schema).parquet(self._inbox)
 
     def run(self, writer: Callable[[], DataStreamWriter]) -> None:
         """Deliver everything outstanding to the job that ``writer`` builds on ``stream()``, and wait for it."""

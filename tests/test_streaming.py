@@ -316,3 +316,14 @@ def test_subscription_replay_goes_on_to_a_later_instant(spark, tmp_path, warehou
     for day, statuses in {"2020-03-09": ["active"], "2020-03-11": ["expired", "active"]}.items():
         result = jobs.stream_subscription_state(spark, source, warehouse.root.uri, utc(day))
         assert [status for _, status in tuples(result, "subscriber_id", "status")] == statuses
+
+
+def test_a_small_replay_takes_few_state_partitions_and_leaves_its_session_as_it_was(spark, tmp_path, warehouse):
+    wide = spark.newSession()
+    wide.conf.set("spark.sql.shuffle.partitions", "2000")
+    events_at_midnight = [event("first", at(minutes=-1)), event("second", at())]
+    source = write_sources(tmp_path, product_events=events_at_midnight)
+    assert tuples(jobs.stream_activity_sessions(wide, source, warehouse.root.uri), "events") == [(2,)]
+    operators = spark.read.load((warehouse.root / sessions.SESSIONS / "_checkpoint").uri, "state-metadata")
+    assert set(tuples(operators, "numPartitions")) == {(spark.sparkContext.defaultParallelism,)}
+    assert wide.conf.get("spark.sql.shuffle.partitions") == "2000"
