@@ -98,7 +98,8 @@ def _probe_keys(lines: pa.Array, rule: LineRule) -> pa.Array:
 def _occurrences(documents: DataFrame, rule: LineRule) -> DataFrame:
     """Every line that is not blank as a ``node``, with its ``place``, its ``digest`` and its ``keys``.
 
-    The first ``segments`` keys are its own segments. The texts stay behind, so most are never shuffled line by line.
+    The keys are two lists: its own segments, and its other substrings. As one column, they let index and probes read
+    the same shuffle. The texts stay behind, so most are never shuffled line by line.
     """
 
     def describe(block: pa.RecordBatch) -> Iterator[Columns]:
@@ -117,13 +118,14 @@ def _occurrences(documents: DataFrame, rule: LineRule) -> DataFrame:
     schema = f"{DOCUMENT}, line_no int, digest binary, segments int, keys array<bigint>"
     lines = map_blocks(keyed_texts(documents), describe, schema, _BLOCK_BYTES)
     place, node = F.struct("document", "line_no").alias("place"), F.monotonically_increasing_id().alias("node")
-    return stage(lines.select(node, place, "digest", "segments", "keys"))
+    keys = F.expr("array(slice(keys, 1, segments), slice(keys, segments + 1, size(keys))) AS keys")
+    return stage(lines.select(node, place, "digest", keys))
 
 
 def _members(documents: DataFrame, occurrences: DataFrame) -> DataFrame:
     """The first occurrences that have a candidate: a line, no longer than the other, with a segment in the other."""
     distinct = first_per_key(occurrences, ["digest"], ["place", "node"])
-    segments, probes = (F.explode(keys).alias("key") for keys in (F.slice("keys", 1, F.col("segments")), "keys"))
+    segments, probes = (F.explode(keys).alias("key") for keys in (F.col("keys")[0], F.flatten("keys")))
     groups = stage(candidate_groups(distinct.select("node", segments), distinct.select("node", probes)))
 
     wanted = groups.join(occurrences, "node").groupBy("place.document")
