@@ -8,7 +8,7 @@ around one slot of the template, are one weighted *token*, so that every step te
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
@@ -18,23 +18,37 @@ from tallyhouse.sources.scratch import stage
 _ROUNDING = 1e-9
 
 
-def _tokens(sets: DataFrame) -> DataFrame:
-    """Each node's shared tokens, rarest first, with their ``weight`` and the weight ``left`` from each one on."""
+def _with_tokens(sets: DataFrame) -> DataFrame:
+    """Each node's ``size`` and shared ``tokens``: their ``weight``, and the weight ``left`` in them and commoner ones.
+
+    All tables here grow with the crowd, so their joins are shuffled at every size.
+    """
     postings = sets.select("node", F.explode("shingles").alias("token"))
     holders = postings.groupBy("token").agg(F.count("*").alias("holders"), F.bit_xor(F.xxhash64("node")).alias("who"))
     merged = holders.where("holders > 1").groupBy("holders", "who")
-    tokens = lookup(postings, merged.agg(F.min("token").alias("token"), F.count("*").alias("weight")), "token", "inner")
+    merged = merged.agg(F.min("token").alias("token"), F.count("*").alias("weight"))
     commonest_first = Window.partitionBy("node").orderBy(F.desc("holders"), F.desc("token"))
-    return tokens.select("node", "token", "weight", F.sum("weight").over(commonest_first).alias("left"))
+    return (
+        lookup(postings.hint("merge"), merged, "token", "inner")
+        .withColumn("left", F.sum("weight").over(commonest_first))
+        .groupBy("node")
+        .agg(F.collect_list(F.struct("token", "weight", "left")).alias("tokens"))
+        .join(sets.select("node", "component", F.size("shingles").alias("size")).hint("merge"), "node")
+    )
+
+
+def _one_step_on(paths: DataFrame, threshold: float) -> DataFrame:
+    """Each path with each of its ``tokens`` that could be the next one shared. ``reach`` then bounds the overlap."""
 
+    def is_possible(token: Column) -> Column:
+        suffices = F.col("shared") + token["left"] + _ROUNDING >= threshold * F.col("size")
+        return (token["left"] <= F.col("ahead")) & suffices
 
-def _one_step_on(paths: DataFrame, tokens: DataFrame, threshold: float) -> DataFrame:
-    """Each path with each token that could be the next one shared. ``reach`` bounds the overlap if it is."""
     reach = F.col("shared") + F.col("left")
-    is_possible = (F.col("left") <= F.col("ahead")) & (reach + _ROUNDING >= threshold * F.col("size"))
     return (
-        paths.join(tokens, "node")
-        .where(is_possible)
+        paths.withColumn("tokens", F.filter("tokens", is_possible))
+        .withColumn("choices", F.size("tokens"))
+        .select("*", F.inline("tokens"))
         .select(
             F.col("group").alias("parent"),
             F.xxhash64("group", "token").alias("group"),
@@ -90,11 +104,10 @@ def split_crowd(sets: DataFrame, threshold: float, work: int, few: int) -> Split
     None if the first step does not achieve that. A group takes another step while it has more than a ``few`` visitors,
     and more than its members have tokens to choose from, and the step halves its work.
     """
-    tokens, nodes = stage(_tokens(sets)), sets.select("node", "component", F.size("shingles").alias("size"))
-    is_choice = F.col("left") + _ROUNDING >= threshold * F.col("size")
-    nodes = nodes.join(tokens, "node").groupBy(*nodes.columns).agg(F.count_if(is_choice).alias("choices"))
+    nodes = stage(_with_tokens(sets))
+    tokens = nodes.select("node", "tokens").hint("merge")
     start = {"group": F.lit(0).cast("bigint"), "shared": F.lit(0), "ahead": F.col("size")}
-    paths = stage(_one_step_on(nodes.withColumns(start), tokens, threshold))
+    paths = stage(_one_step_on(nodes.withColumns(start), threshold))
     groups = stage(_groups(paths))
     if 2 * (groups.agg(F.sum("work")).first()[0] or 0) > work:
         return None
@@ -104,10 +117,10 @@ def split_crowd(sets: DataFrame, threshold: float, work: int, few: int) -> Split
     visits = F.coalesce(F.col("component") != F.col("largest"), "may_be_smaller").alias("visits")
     members, links = [], []
     while not (members and groups.isEmpty()):
-        placed = paths.join(groups.drop("parent"), "group")
+        placed = paths.join(groups.drop("parent").hint("merge"), "group")
         links.append(placed.where(path_suffices).select("node", F.col("smallest.node").alias("root")))
         is_large = F.col("visitors") > F.greatest("most_choices", F.lit(few))
-        paths = stage(_one_step_on(placed.where(is_large), tokens, threshold))
+        paths = stage(_one_step_on(placed.where(is_large).join(tokens, "node"), threshold))
         children = stage(_groups(paths))
         after = children.groupBy(F.col("parent").alias("group")).agg(F.sum("work").alias("work_after"))
         pays = is_large & (2 * F.zeroifnull("work_after") <= F.col("work"))

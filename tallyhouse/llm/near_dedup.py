@@ -191,7 +191,7 @@ def _stray_roots(crowds: DataFrame, rule: NearRule) -> DataFrame:
         schema = "node bigint, component bigint, shingles array<bigint>"
         sets = stage(map_blocks(nodes, partial(_shingle_sets, rule=rule), schema))
         if split := split_crowd(sets, rule.threshold, work, few=rule.chunk_rows // 8):
-            regrouped = split.members.join(nodes.select("node", "text"), "node")
+            regrouped = split.members.join(nodes.select("node", "text").hint("merge"), "node")
             members = stage(whole.join(restless, "group", "left_anti").unionByName(regrouped))
             return visited(members).unionByName(stage(split.links))
     return visited(whole)
