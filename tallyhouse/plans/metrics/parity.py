@@ -14,6 +14,8 @@ from tallyhouse.plans.metrics.refresh import LIVE_STORE_METRICS
 from tallyhouse.sources.scratch import concurrently, stage, stage_all
 from tallyhouse.sources.warehouse import Warehouse
 
+_COMPARED = [metric.name for metric in LIVE_STORE_METRICS]
+
 
 def metrics_parity_gate(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, as_of: datetime = AS_OF
@@ -26,7 +28,7 @@ def metrics_parity_gate(
     live = live_store_inputs(live_invoices(spark, source_dir))
     exported = Export.open(spark, source_dir, warehouse_dir).invoices().select(*live.columns)
     builds = stage_all(*(invoicing(invoices, as_of) for invoices in stage_all(exported, live)))
-    comparison = Comparison(*builds, "account_id", LIVE_STORE_METRICS.names)
+    comparison = Comparison(*builds, "account_id", _COMPARED)
 
     warehouse = Warehouse(spark, warehouse_dir)
     verdict, _ = concurrently(
