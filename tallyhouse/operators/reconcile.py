@@ -33,7 +33,7 @@ def _differing_partitions(held: DataFrame, wanted: DataFrame, partition: str) ->
 
 
 @dataclass(frozen=True)
-class Comparison:
+class Reconciliation:
     """A partitioned table as it was when compared with the greatest version of each key in its source."""
 
     table: Table
@@ -45,7 +45,7 @@ class Comparison:
     differing: list[str]
 
     @classmethod
-    def of(cls, table: Table, source: DataFrame, keys: Sequence[str], version: str) -> "Comparison":
+    def of(cls, table: Table, source: DataFrame, keys: Sequence[str], version: str) -> "Reconciliation":
         """Compare them, shuffling only keys and hashes. Source rows equal in key and version must be copies."""
         kept = [*keys, version, table.partition_by]
         held = _fingerprints(table.create_if_absent(source.schema).read(), kept)

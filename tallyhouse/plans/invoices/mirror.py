@@ -13,7 +13,7 @@ from tallyhouse.clock import utc
 from tallyhouse.functions.logic import is_true
 from tallyhouse.functions.times import month_label, within
 from tallyhouse.operators.merge import high_watermark, upsert
-from tallyhouse.operators.reconcile import Comparison
+from tallyhouse.operators.reconcile import Reconciliation
 from tallyhouse.plans.invoices.current import MIRROR, NOT_CURRENT, final_versions, mirror_stamp
 from tallyhouse.sources.raw import read_raw
 from tallyhouse.sources.warehouse import Warehouse
@@ -79,12 +79,12 @@ class InvoiceMirror:
         Returns every invoice with its ``action``. The counts are committed with the rows, so the next reconcile
         also finishes the report of a stopped one.
         """
-        comparison = Comparison.of(self.table, _as_mirrored(versions), ["invoice_id"], "version_no")
-        comparison.repair(NOT_CURRENT | {"unreported": comparison.tally()})
+        found = Reconciliation.of(self.table, _as_mirrored(versions), ["invoice_id"], "version_no")
+        found.repair(NOT_CURRENT | {"unreported": found.tally()})
         self.warehouse.report("mirror_reconcile", {"months": self.table.state.get("unreported", {})})
         if not self.table.state.items() >= (settled := stamp | {"unreported": {}}).items():
             self.table.record(settled)
-        return comparison.actions().withColumnRenamed("old_partition_month", "old_month")
+        return found.actions().withColumnRenamed("old_partition_month", "old_month")
 
 
 def rebuild_mirror(spark: SparkSession, source_dir: str, warehouse_dir: str) -> None:
