@@ -107,3 +107,10 @@ def test_masking_spans_at_both_ends_of_a_text(spark):
     spans = [{"start": 0, "stop": 2, "kind": "A"}, {"start": 3, "stop": 5, "kind": "B"}]
     texts = frame(spark, f"text string, spans {SPANS}", [("🌿b-cd", spans), ("x", None), ("", []), (None, None)])
     assert tuples(texts.select(mask_spans("text", "spans"))) == [(None,), ("",), ("[A]-[B]",), ("x",)]
+
+
+def test_a_given_name_that_often_opens_sentences_stays_namelike(spark):
+    texts = ["Ivo paid cash", "Turf was laid", "Cheque has come"] * 6
+    texts += ["Keys with Ivo", "New Turf here", "New turf here"] * 2
+    usage = word_usage(tagger_tokens(notes_of_different_accounts(spark, texts), ["note_id"]))
+    assert tuples(usage.where("is_namelike"), "key") == [("ivo",)]
