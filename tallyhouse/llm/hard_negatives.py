@@ -14,7 +14,6 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import ranges, run_offsets
 from tallyhouse.llm.groups import every_part
 from tallyhouse.llm.packed_products import MAX_SQUARED_LENGTH, PackedCandidates, score_bound
 from tallyhouse.llm.vectors import is_finite, matrix_of, quantised
@@ -24,6 +23,7 @@ from tallyhouse.session import prepare
 from tallyhouse.sources.scratch import stage
 
 _SCORES_PER_PORTION = 1 << 19
+_BARRED = np.iinfo(np.int64).min
 _FOUND = "anchor_id", "slot", "vec_id", "score"
 
 # Given some anchors, their scores, and where labels agree, yields (slot, anchor rows, candidate columns).
@@ -54,18 +54,22 @@ class MiningRule:
 DEFAULT_RULE = MiningRule()
 
 
-def _best(scores: np.ndarray, allowed: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """The rows and columns of each row's highest allowed scores. Ties go to the first column."""
-    rows, columns = np.nonzero(allowed)
-    order = np.lexsort((-scores[rows, columns], rows))
-    kept = order[ranges(0, np.diff(run_offsets(rows))) < count]
-    return rows[kept], columns[kept]
+def _best(scores: np.ndarray, allowed: np.ndarray, count: int) -> np.ndarray:
+    """The rows and columns of each row's highest allowed scores. Ties go to the first column.
+
+    Nothing is sorted, so a band that holds most rows, as it does where vectors are alike, costs no more than any other.
+    """
+    left, rows, chosen = np.where(allowed, scores, _BARRED), np.arange(len(scores)), []
+    for _ in range(min(count, scores.shape[1])):
+        columns = left.argmax(axis=1)
+        chosen.append(np.stack((rows, columns))[:, left[rows, columns] > _BARRED])
+        left[rows, columns] = _BARRED
+    return np.hstack(chosen)
 
 
 def _choose_positives(anchors: pa.Table, scores: np.ndarray, same_label: np.ndarray, count: int) -> Iterator[tuple]:
     """All of a tile has one label here. One of an anchor's best may be the anchor, so one more is chosen."""
-    last = max(scores.shape[1] - count - 1, 0)
-    yield 0, *_best(scores, scores >= np.partition(scores, last, axis=1)[:, last, None], count + 1)
+    yield 0, *_best(scores, same_label, count + 1)
 
 
 def _choose_negatives(anchors: pa.Table, scores: np.ndarray, same_label: np.ndarray, count: int) -> Iterator[tuple]:
