@@ -16,9 +16,11 @@ from tallyhouse.llm.blocks import Columns, lists_of, map_batches
 from tallyhouse.llm.qdwh import leading_eigenpairs, resolution
 from tallyhouse.llm.vectors import is_finite, matrix_of
 from tallyhouse.session import prepare
+from tallyhouse.sources.paths import StoragePath
 
 # Bounds the covariance on the driver, and the broadcast, at 128 MiB each.
 MAX_DIMENSIONS = 4096
+_DIMENSIONS, _SUMMARY = "dimensions", "summary.json"
 
 
 @dataclass(frozen=True)
@@ -35,6 +37,21 @@ class Moments:
         """How far the vectors are from white: the largest absolute entry of the covariance minus the identity."""
         return float(np.abs(self.covariance - np.eye(len(self.mean))).max(initial=0))
 
+    def __add__(self, other: "Moments") -> "Moments":
+        """The moments of both sets of vectors together, without reading either again (Chan, Golub and LeVeque, 1979).
+
+        The vectors of both must all have the same number of dimensions.
+        """
+        if not (self.count and other.count):
+            return self if self.count else other
+        if len(self.mean) != len(other.mean):
+            raise ValueError(f"vectors of {len(self.mean)} and of {len(other.mean)} dimensions cannot be pooled")
+        count, gap = self.count + other.count, other.mean - self.mean
+        share = other.count / count
+        within = (1 - share) * self.covariance + share * other.covariance
+        between = share * (1 - share) * np.outer(gap, gap)
+        return Moments(count, self.sums + other.sums, self.mean + share * gap, within + between)
+
 
 @dataclass(frozen=True)
 class Whitening:
@@ -44,6 +61,32 @@ class Whitening:
     variances: np.ndarray
     axes: np.ndarray
 
+    @classmethod
+    def of(cls, fitted_on: Moments, components: int | None = None) -> "Whitening":
+        """The leading ``components`` of vectors with these moments, by default as many as they have dimensions."""
+        variances, axes = leading_eigenpairs(fitted_on.covariance, components)
+        mean_error = np.finfo(float).eps * np.sqrt(fitted_on.count) * np.linalg.norm(fitted_on.mean)
+        is_real = variances > resolution(fitted_on.covariance) + mean_error**2
+        return cls(fitted_on, np.where(is_real, variances, 0), axes)
+
+    def save(self, folder: StoragePath) -> None:
+        """Write it to a new folder, so that later vectors, such as queries, are whitened to the very same numbers."""
+        fit = self.fitted_on
+        rows = np.column_stack((fit.sums, fit.mean, fit.covariance, self.axes))
+        table = pa.table({"dimension": np.arange(len(rows)), "numbers": pa.array(list(rows), pa.list_(pa.float64()))})
+        folder.spark.createDataFrame(table).write.parquet((folder / _DIMENSIONS).uri)
+        (folder / _SUMMARY).write_json({"count": fit.count, "variances": self.variances.tolist()})
+
+    @classmethod
+    def load(cls, folder: StoragePath) -> "Whitening":
+        """What ``save`` wrote. The summary is written last, so a stopped save cannot be loaded."""
+        summary = (folder / _SUMMARY).read_json()
+        table = folder.spark.read.parquet((folder / _DIMENSIONS).uri).toArrow().sort_by("dimension")
+        size, variances = len(table), np.array(summary["variances"], float)
+        rows = table["numbers"].combine_chunks().flatten().to_numpy().reshape(size, 2 + size + len(variances))
+        sums, mean, covariance, axes = np.hsplit(rows, [1, 2, 2 + size])
+        return cls(Moments(summary["count"], sums.ravel(), mean.ravel(), covariance), variances, axes)
+
     @property
     def explained(self) -> np.ndarray:
         """Each component's share of the variance of all dimensions; zero if nothing varies."""
@@ -94,11 +137,7 @@ def fit_whitening(rows: DataFrame, components: int | None = None, vector: str =
     one, lies at the mean in the dimensions that it lacks. Repeated rows all count. Components that tie in variance
     are some orthonormal basis of their common space. No other column is read, and an empty table has no components.
     """
-    fitted_on = moments(rows, vector)
-    variances, axes = leading_eigenpairs(fitted_on.covariance, components)
-    mean_error = np.finfo(float).eps * np.sqrt(fitted_on.count) * np.linalg.norm(fitted_on.mean)
-    is_real = variances > resolution(fitted_on.covariance) + mean_error**2
-    return Whitening(fitted_on, np.where(is_real, variances, 0), axes)
+    return Whitening.of(moments(rows, vector), components)
 
 
 def whiten(rows: DataFrame, whitening: Whitening, vector: str = "embedding", output: str = "whitened") -> DataFrame:

@@ -3,7 +3,7 @@ import pytest
 
 from tallyhouse.llm import qdwh
 from tallyhouse.llm.qdwh import leading_eigenpairs, polar_factor
-from tallyhouse.llm.whitening import MAX_DIMENSIONS, fit_whitening, moments, whiten
+from tallyhouse.llm.whitening import MAX_DIMENSIONS, Moments, Whitening, fit_whitening, moments, whiten
 from tests.llm.corpus import with_clashing_columns
 from tests.support import frame, physical_plan, tuples
 
@@ -104,3 +104,24 @@ def test_tables_without_entries(spark, vectors, expected):
 def test_too_many_dimensions_are_refused(spark):
     with pytest.raises(ValueError, match="dimensions"):
         fit_whitening(embeddings(spark, [np.ones(MAX_DIMENSIONS + 1)]))
+
+
+def test_a_saved_whitening_gives_the_same_numbers_and_takes_in_new_vectors_without_the_old(spark, warehouse):
+    random = np.random.default_rng(5)
+    old, new = random.standard_normal((50, 6)) + 1e6, 3 * random.standard_normal((20, 6)) + 1e6 + 2
+    fitted, rows = fit_whitening(embeddings(spark, old), components=4), embeddings(spark, new)
+    fitted.save(warehouse.root / "whitening")
+    loaded = Whitening.load(warehouse.root / "whitening")
+    assert whitened(rows, loaded) == whitened(rows, fitted)
+
+    pooled, both = Whitening.of(loaded.fitted_on + moments(rows)), np.vstack((old, new))
+    assert pooled.fitted_on.count == 70 and np.allclose(pooled.fitted_on.mean, both.mean(axis=0), 0, 1e-8)
+    assert np.allclose(np.cov((both @ pooled.matrix).T, bias=True), np.eye(6), 0, 1e-8)
+    with pytest.raises(ValueError, match="cannot be pooled"):
+        Whitening.of(loaded.fitted_on + Moments(1, np.ones(1), np.ones(1), np.zeros((1, 1))))
+
+
+def test_a_whitening_of_no_vectors_is_saved_and_adds_nothing(spark, warehouse):
+    fit_whitening(embeddings(spark, [])).save(warehouse.root / "whitening")
+    nothing, one = Whitening.load(warehouse.root / "whitening"), Moments(1, np.ones(1), np.ones(1), np.zeros((1, 1)))
+    assert nothing.axes.shape == (0, 0) and nothing.fitted_on + one is one and one + nothing.fitted_on is one
