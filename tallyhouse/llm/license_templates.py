@@ -3,6 +3,7 @@
 import re
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import pairwise
 from math import ceil
 from string import ascii_lowercase, ascii_uppercase
 
@@ -41,6 +42,14 @@ def phrase(label: str, text: str) -> Template:
     return Template(label, text, threshold=1.0, is_phrase=True)
 
 
+def passages(label: str, text: str, length: int, threshold: float = 0.9) -> list[Template]:
+    """A text of any size as templates of at most ``length`` words, about equally long, that together hold all of it."""
+    words = Template(label, text).words
+    count = ceil(len(words) / length)
+    cuts = [len(words) * number // count for number in range(count + 1)]
+    return [Template(label, " ".join(words[start:stop]), threshold) for start, stop in pairwise(cuts)]
+
+
 # The names of the three commonest licenses.
 BASE_PHRASES = (
     phrase("mit", "MIT License"),

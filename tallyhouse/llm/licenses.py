@@ -6,15 +6,16 @@ runs as DataFrame functions, and only the matches are shuffled.
 """
 
 import json
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Mapping, Sequence
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.logic import computed_once, or_empty
+from tallyhouse.functions.logic import computed_once, decode, or_empty
 from tallyhouse.llm.documents import keyed_texts
-from tallyhouse.llm.license_templates import TEMPLATES, WORD, Template
+from tallyhouse.llm.license_templates import TEMPLATES, WORD, Template, passages
 from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.scratch import stage
 
@@ -141,3 +142,24 @@ def scan_licenses(documents: DataFrame, templates: Sequence[Template] = TEMPLATE
         F.coalesce(F.array_max(matches["containment"]), F.lit(0.0)).alias("score"),
         matches.alias("matches"),
     )
+
+
+def license_copies(documents: DataFrame, texts: Mapping[str, str], least_coverage: float = 0.5) -> DataFrame:
+    """The documents that reproduce one of the whole license ``texts``, which are given by label and may be long.
+
+    Each text is joined passage by passage. Rows are ``(doc_id, label, coverage, first_word, last_word)``: the share of
+    the license's passages that the document holds, if ``least_coverage`` or more, and where the first and the last
+    block with one start. So a full copy is told from a quotation, and from a related license with clauses in common.
+
+    Null and empty texts have no row, and long ones are scanned whole. Licenses that tie all count, rows equal in id
+    and text count once, and so does a passage that occurs twice. Other columns are ignored.
+    """
+    templates = [passage for label, text in texts.items() for passage in passages(label, text, STRIDE)]
+    sizes = Counter(template.label for template in templates)
+    matches = _matches(_known_words(documents, templates, STRIDE), templates, STRIDE)
+    found = matches.groupBy("document", "label").agg(
+        (F.count_distinct("template") / decode("label", sizes)).alias("coverage"),
+        F.min("word").alias("first_word"),
+        F.max("word").alias("last_word"),
+    )
+    return found.where(F.col("coverage") >= least_coverage).select("document.doc_id", *found.columns[1:])

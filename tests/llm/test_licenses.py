@@ -3,8 +3,8 @@ from random import Random
 
 import pytest
 
-from tallyhouse.llm.license_templates import NOTICES, TEMPLATES, Template, phrase
-from tallyhouse.llm.licenses import find_licenses, scan_licenses
+from tallyhouse.llm.license_templates import NOTICES, TEMPLATES, Template, passages, phrase
+from tallyhouse.llm.licenses import find_licenses, license_copies, scan_licenses
 from tests.llm.corpus import ODD_ROWS, documents, in_order, prose
 from tests.support import physical_plan, tuples
 
@@ -77,3 +77,27 @@ def test_templates_that_no_block_is_sure_to_hold_are_refused(spark):
             scan_licenses(documents(spark, []), templates, stride)
     with pytest.raises(ValueError, match="needs words"):
         Template("blank", "--")
+
+
+@pytest.mark.parametrize("size", [1, 48, 49, 1000])
+def test_passages_hold_every_word_once_and_none_is_a_stub(size):
+    words = [f"w{n}" for n in range(size)]
+    cut = [passage.words for passage in passages("long", " ".join(words), 48)]
+    assert sum(cut, []) == words and all(min(size, 24) <= len(passage) <= 48 for passage in cut)
+
+
+def test_a_whole_copy_is_told_from_a_quotation_and_from_a_related_license(spark):
+    # Both licenses are made up for the test. They have ten passages each, and share the first three.
+    shared, strict, lax = ([f"{kind}{n}" for n in range(size)] for kind, size in (("c", 144), ("s", 336), ("l", 336)))
+    texts = {"strict": " ".join(shared + strict), "lax": " ".join(shared + lax)}
+    edited = "\n# ".join("Holder" if n % 40 == 0 else word.upper() for n, word in enumerate(shared + strict))
+    rows = [(101, f"{'filler ' * 48_000}{edited}"), (102, " ".join(lax[:48])), (103, " ".join(lax[:240] * 2))]
+    rows += [(None, texts["lax"])] * 2
+    copies = license_copies(documents(spark, ODD_ROWS + rows), texts)
+    assert not re.search("Python|Arrow|Pandas|ExistingRDD|NestedLoop", physical_plan(copies))
+    assert tuples(copies) == [
+        (None, "lax", 1.0, 0, 432),
+        (101, "strict", 1.0, 47_952, 48_432),
+        (103, "lax", 0.5, 0, 432),
+    ]
+    assert tuples(license_copies(documents(spark, []), texts)) == []
