@@ -20,6 +20,7 @@ from tallyhouse.plans.metrics.refresh import metrics_refresh
 from tallyhouse.plans.metrics.store import metrics_backfill
 from tallyhouse.plans.privacy.notes import Redactor
 from tallyhouse.plans.quality.delimited import file_check
+from tallyhouse.plans.subscriptions.top_prices import price_summaries_reconcile
 from tallyhouse.session import build_session
 from tallyhouse.sources.scratch import release_scratch
 
@@ -32,6 +33,7 @@ _OPERATIONS = (
     metrics_backfill,
     metrics_refresh,
     mirror_reconcile,
+    price_summaries_reconcile,
     retention_sweep,
     sign_in_audit,
 )

@@ -7,20 +7,21 @@ different prices currencies and discounts produce. The catalogue's own list pric
 from collections.abc import Sequence
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.clock import MONTH_FIRST_DAY, MONTH_LAST_DAY, from_micros, utc
-from tallyhouse.functions.logic import first_label
+from tallyhouse.functions.logic import differs, first_label
 from tallyhouse.functions.money import AMOUNT
 from tallyhouse.functions.times import DAY, within
-from tallyhouse.operators.merge import pending_pulls
+from tallyhouse.operators.merge import high_watermark, partitions_of, pending_pulls
 from tallyhouse.operators.picks import top_per_key
 from tallyhouse.operators.reshape import union_all
 from tallyhouse.operators.summaries import Summaries
 from tallyhouse.plans.subscriptions.catalogue import sales
 from tallyhouse.plans.subscriptions.events import typed_events
 from tallyhouse.sources.raw import read_raw
+from tallyhouse.sources.scratch import stage
 from tallyhouse.sources.warehouse import Warehouse
 
 # Up to this many different prices are counted exactly. With more, a count is off by under 0.2 percent of all events.
@@ -29,7 +30,32 @@ TOP_PRICES = 5
 CUTOFFS = (utc("2026-06-15T12:00"),)
 
 _PRODUCT = ["app_name", "product_id", "kind"]
-_MERGES = {"events": F.sum, "sketch": lambda name: F.expr(f"approx_top_k_combine({name}, {TRACKED_PRICES})")}
+_MERGES = {
+    "events": F.sum,
+    "digest": F.sum,
+    "sketch": lambda name: F.expr(f"approx_top_k_combine({name}, {TRACKED_PRICES})"),
+}
+
+
+def _priced_sales(billing: DataFrame) -> DataFrame:
+    kind = first_label({"regular": F.isnotnull("regular_price"), "intro": F.isnotnull("intro_price")})
+    columns = {"kind": kind, "day": F.to_date("event_time"), "month": F.trunc("event_time", "month")}
+    return sales(typed_events(billing)).withColumns(columns).where(F.isnotnull("kind"))
+
+
+def _totals() -> list[Column]:
+    """Aggregates that add up over any parts of the sales, and change when one is added, removed or edited."""
+    return [F.count("*").alias("events"), F.sum(F.hash(*_PRODUCT, "user_price")).alias("digest")]
+
+
+def _summarised(priced: DataFrame) -> DataFrame:
+    sketch = F.expr(f"approx_top_k_accumulate(bigint(user_price * 100), {TRACKED_PRICES})")
+    return priced.groupBy("month", "day", *_PRODUCT).agg(*_totals(), sketch.alias("sketch"))
+
+
+def _with_arrival(billing: DataFrame) -> DataFrame:
+    """Events without an arrival time count as the first to arrive."""
+    return billing.withColumn("arrival", F.greatest("server_time", F.lit(from_micros(0))))
 
 
 class PriceStore:
@@ -44,12 +70,24 @@ class PriceStore:
         applied = self.table.state.get("deliveries", [])
         if delivery in applied:
             return
-        kind = first_label({"regular": F.isnotnull("regular_price"), "intro": F.isnotnull("intro_price")})
-        priced = sales(typed_events(billing)).withColumns({"kind": kind, "day": F.to_date("event_time")})
-        days = priced.where(F.isnotnull("kind")).groupBy(F.trunc("day", "month").alias("month"), "day", *_PRODUCT)
-        sketch = F.expr(f"approx_top_k_accumulate(bigint(user_price * 100), {TRACKED_PRICES})")
-        news = days.agg(F.count("*").alias("events"), sketch.alias("sketch"))
-        self._summaries.fold(news, (state or {}) | {"deliveries": [*applied, delivery]})
+        self._summaries.fold(_summarised(_priced_sales(billing)), (state or {}) | {"deliveries": [*applied, delivery]})
+
+    def reconcile(self, billing: DataFrame, state: dict | None = None) -> DataFrame:
+        """Summarise anew the days that differ from the whole history of ``billing``, and commit ``state`` with them.
+
+        Nothing can be taken out of a sketch, so an edited or erased sale costs its whole day. All other days are
+        only counted and hashed, inside map tasks. Returns each such ``day`` with its ``old_events`` and ``events``.
+        """
+        priced, keys = _priced_sales(billing), ["month", "day"]
+        held = self.table.create_if_absent(_summarised(priced).schema).read().groupBy(*keys)
+        held = held.agg(F.sum("events").alias("old_events"), F.sum("digest").alias("old_digest"))
+        compared = held.join(priced.groupBy(*keys).agg(*_totals()), keys, "full")
+        differing = stage(compared.where(differs("old_events", "events") | differs("old_digest", "digest")))
+        if months := partitions_of(differing, self.table):
+            rebuilt = _summarised(priced.join(differing, keys, "left_semi"))
+            kept = self.table.read(months).join(differing, keys, "left_anti")
+            self.table.write(rebuilt.unionByName(kept), replacing=months, state=state)
+        return differing.select("day", "old_events", "events").fillna(0)
 
     def top(self, first_day: date | None = None, last_day: date | None = None, limit: int = TOP_PRICES) -> DataFrame:
         """Each product's commonest prices of each kind on these days, with their ``uses`` among all its ``events``."""
@@ -74,10 +112,11 @@ def sku_top_prices(
 
     They are given for ``all`` days and for the ``recent`` ones from ``first_day`` through ``last_day``. The events that
     arrived before each cutoff, and then the rest, are one delivery each; those without an arrival time belong to the
-    first. A later run takes the events that arrived after the newest one folded in.
+    first. A later run takes the events that arrived after the newest one folded in; ``price_summaries_reconcile``
+    finds any others.
     """
-    store, arrival = PriceStore(Warehouse(spark, warehouse_dir)), F.greatest("server_time", F.lit(from_micros(0)))
-    billing = read_raw(spark, source_dir, "billing_events").withColumn("arrival", arrival)
+    store = PriceStore(Warehouse(spark, warehouse_dir))
+    billing = _with_arrival(read_raw(spark, source_dir, "billing_events"))
     if watermark := store.table.state.get("watermark"):
         billing = billing.where(F.col("server_time") > utc(watermark))
     for delivery, state in pending_pulls(billing, "arrival", cutoffs, store.table):
@@ -86,3 +125,13 @@ def sku_top_prices(
         store.add(billing.limit(0), "nothing")
     periods = {"all": store.top(), "recent": store.top(first_day, last_day)}
     return union_all(prices.select(F.lit(period).alias("period"), "*") for period, prices in periods.items())
+
+
+def price_summaries_reconcile(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Repair the daily price summaries where sales were backdated, edited or erased, and list the days repaired.
+
+    The summaries then hold all events, so ``sku_top_prices`` goes on after the newest and counts none twice.
+    """
+    billing = _with_arrival(read_raw(spark, source_dir, "billing_events"))
+    newest = high_watermark(billing, "arrival") or from_micros(0)
+    return PriceStore(Warehouse(spark, warehouse_dir)).reconcile(billing, {"watermark": newest.isoformat()})

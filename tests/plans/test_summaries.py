@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyhouse import jobs
 from tallyhouse.clock import AS_OF, utc
 from tallyhouse.plans.logs.latency import PERCENTILES, LatencyStore, latency_between
-from tallyhouse.plans.subscriptions.top_prices import PriceStore
+from tallyhouse.plans.subscriptions.top_prices import PriceStore, price_summaries_reconcile
 from tallyhouse.sources.raw import SCHEMAS
 from tallyhouse.sources.warehouse import Table
 from tests.support import frame, rows_of, run_sql, tuples, write_sources
@@ -129,3 +129,27 @@ def test_very_many_prices_keep_summaries_small_and_counts_within_a_percent(spark
     top = tuples(store.top(date(2026, 6, 2), date(2026, 6, 3)), "price_rank", "price", "uses", "events")
     assert [price for _, price, _, _ in top] == [price for price, _ in exact.most_common(5)]
     assert all(events == 40_000 and abs(uses - exact[price]) <= 0.002 * events for _, price, uses, events in top)
+
+
+def test_reconcile_repairs_backdated_edited_and_erased_sales_and_counts_none_twice(spark, tmp_path, warehouse):
+    def source(name, events):
+        return write_sources(tmp_path / name, billing_events=[*steady, *events])
+
+    steady, root = [sale("1", "2026-03-01", arrived=AS_OF), sale("1", "2026-06-01")], warehouse.root.uri
+    first = price_summaries_reconcile(spark, source("a", [sale("2", "2026-06-02"), sale("3", "2026-05-03")]), root)
+    assert tuples(first, "old_events", "events") == [(0, 1)] * 4
+    march = PriceStore(warehouse).table.folders["2026-03-01"]
+
+    backdated = sale("5", "2026-06-04", arrived=AS_OF - timedelta(seconds=1))
+    changes = [sale("4", "2026-06-02"), backdated, sale("5", "2026-06-04", arrived=AS_OF + timedelta(hours=1))]
+    changed = source("b", changes)
+    repaired = tuples(price_summaries_reconcile(spark, changed, root))
+    assert repaired == [(date(2026, 5, 3), 1, 0), (date(2026, 6, 2), 1, 1), (date(2026, 6, 4), 0, 2)]
+    table = PriceStore(warehouse).table
+    assert sorted(table.folders) == ["2026-03-01", "2026-06-01"] and table.folders["2026-03-01"] == march
+    assert price_summaries_reconcile(spark, changed, root).isEmpty()
+    assert PriceStore(warehouse).table.version == table.version
+
+    grown = source("c", [*changes, sale("5", "2026-06-04", arrived=AS_OF + timedelta(hours=2))])
+    prices = jobs.sku_top_prices(spark, grown, root).where("period = 'all'")
+    assert tuples(prices, "price", "uses", "events") == [(1, 2, 6), (4, 1, 6), (5, 3, 6)]
