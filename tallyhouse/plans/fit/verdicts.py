@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.logic import is_true
 from tallyhouse.operators.picks import first_per_key
+from tallyhouse.operators.revisions import RevisedTable
 from tallyhouse.sources.raw import read_raw
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -67,10 +68,15 @@ def verdict_faults() -> dict[str, Column]:
     }
 
 
+def verdict_store(warehouse: Warehouse) -> RevisedTable:
+    """Where judging runs keep their valid verdicts. A run writes those that it changed, and no others."""
+    return RevisedTable(warehouse, STORED_VERDICTS, ["account_id"])
+
+
 def stored_verdicts(warehouse: Warehouse) -> DataFrame:
     """The one valid verdict per account that judging runs have left in the warehouse; none before the first run."""
-    table = warehouse.table(STORED_VERDICTS)
-    return table.read() if table.exists else warehouse.spark.createDataFrame([], _STORED_SCHEMA).limit(0)
+    store = verdict_store(warehouse)
+    return store.read() if store.table.exists else warehouse.spark.createDataFrame([], _STORED_SCHEMA).limit(0)
 
 
 def known_verdicts(source_dir: str, warehouse: Warehouse) -> DataFrame:

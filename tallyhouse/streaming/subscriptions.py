@@ -6,7 +6,6 @@ the state by a branch without one, so none is ever too late.
 """
 
 import json
-from collections import Counter
 from collections.abc import Callable, Iterator
 from datetime import datetime
 from functools import reduce
@@ -21,8 +20,8 @@ from pyspark.sql.types import DataType, StructType, TimestampType
 
 from tallyhouse.clock import AS_OF, from_micros
 from tallyhouse.functions.times import DAY, MILLISECOND
-from tallyhouse.operators.picks import first_per_key
 from tallyhouse.operators.reshape import literal_rows, union_all
+from tallyhouse.operators.revisions import RevisedTable
 from tallyhouse.plans.subscriptions import states
 from tallyhouse.plans.subscriptions.events import typed_events
 from tallyhouse.plans.subscriptions.states import COMBINE_FACTS, DEFAULT_TRIAL_DAYS, SUBSCRIPTION_KEY
@@ -105,32 +104,11 @@ def subscription_changes(billing: DataFrame, until: datetime | None = None) -> D
     return states.with_status(described, F.col("clock"))
 
 
-def _newest_revisions(rows: DataFrame) -> DataFrame:
-    return first_per_key(rows, SUBSCRIPTION_KEY, [F.desc("revision")])
-
-
-class SubscriptionStore:
-    """The table of subscriptions for readers. A change is appended as a new revision, without reading anything.
-
-    Recent revisions are merged into the settled ones once they outnumber them, which costs a constant per change.
-    """
+class SubscriptionStore(RevisedTable):
+    """The table of subscriptions for readers, to which a batch appends only those that it changed."""
 
     def __init__(self, warehouse: Warehouse):
-        self.table = warehouse.table(SUBSCRIPTIONS, partition_by="age", cluster_by=["subscriber_id"], rebalance=False)
-
-    def read(self) -> DataFrame:
-        """The current row of each subscription."""
-        return _newest_revisions(self.table.read())
-
-    def upsert(self, changed: DataFrame, state: dict) -> None:
-        """Append the changed subscriptions, and commit ``state`` with them."""
-        age, sizes = "recent" if self.table.folders else "settled", Counter(self.table.state.get("sizes"))
-        self.table.write(changed.withColumns({"revision": F.lit(self.table.version), "age": F.lit(age)}), state=state)
-        sizes[age] += self.table.read_last_write().count()
-        if sizes["recent"] > sizes["settled"]:
-            sizes = {"settled": self.table.replace(self.read().withColumn("age", F.lit("settled"))).count()}
-        self.table.record({"sizes": sizes})
-        self.table.compact(condense=_newest_revisions)
+        super().__init__(warehouse, SUBSCRIPTIONS, SUBSCRIPTION_KEY, cluster_by=["subscriber_id"])
 
 
 def follow_subscriptions(billing: DataFrame, warehouse: Warehouse, until: datetime | None = None) -> DataStreamWriter:

@@ -35,6 +35,10 @@ def test_queue_holds_payloads_and_unchanged_accounts_only_get_an_expiry(spark, a
     assert {actions[row["account_id"]] for row in extended} <= {"keep", "extend"}
     assert len(queued) + len(extended) == len(actions) and any(row["payload"] for row in queued)
 
+    before = warehouse.table("fit_verdict_expiries").folders
+    jobs.fit_candidate_queue(spark, awkward_dir, warehouse.root.uri)
+    assert extended and warehouse.table("fit_verdict_expiries").folders == before
+
 
 @pytest.fixture
 def four_accounts(tmp_path):
