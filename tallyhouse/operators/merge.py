@@ -1,17 +1,24 @@
 """Merging new rows into stored tables, reading and rewriting only the partitions they concern."""
 
 from collections.abc import Iterator, Sequence
-from datetime import datetime
+from dataclasses import dataclass
+from datetime import datetime, timedelta
+from functools import reduce
+from heapq import nlargest
 from itertools import pairwise
+from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.clock import from_micros, utc
-from tallyhouse.functions.times import within
+from tallyhouse.functions.times import HOUR, MICROSECOND, within
 from tallyhouse.operators.picks import first_per_key
 from tallyhouse.sources.warehouse import Table
 
+# Keeps the filter that is pushed into a scan small, however scattered a batch is.
+MOST_SPANS = 16
+
 
 def partitions_of(rows: DataFrame, table: Table) -> list[str]:
     """The table's partitions into which ``rows`` fall. These are days or longer periods, and so few."""
@@ -77,25 +84,47 @@ def _with_replaced_rows(table: Table, rows: DataFrame, keys: Sequence[str]) -> D
     return rows.unionByName(replaced, allowMissingColumns=True)
 
 
-def time_span(rows: DataFrame, time: str) -> tuple[list[str], Column, Column]:
-    """The days on which the rows fall, and their first and last instant as literals."""
-    micros, day = F.unix_micros(time), F.to_date(time).cast("string")
-    days = rows.groupBy(day).agg(F.min(micros), F.max(micros)).collect()
-    first, last = min((row[1] for row in days), default=0), max((row[2] for row in days), default=0)
-    return [row[0] for row in days], F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last))
+@dataclass(frozen=True)
+class TimeSpans:
+    """The ``days`` on which some rows fall, and the first and last microsecond of a few ``spans`` that hold them all.
+
+    A late row gets a span of its own, so a scan skips all that lies between it and the rest of its batch.
+    """
+
+    days: list[str]
+    spans: list[tuple[int, int]]
+
+    @classmethod
+    def of(cls, rows: DataFrame, time: str, reach: timedelta = timedelta(0)) -> "TimeSpans":
+        """Cover each row's time and the ``reach`` after it, which is under a day. The widest gaps part the spans."""
+        edges = F.min(time), F.max(time) + reach
+        hours = rows.groupBy(F.date_trunc("hour", time).alias("hour")).agg(
+            F.array(*map(F.unix_micros, edges)).alias("span"),
+            F.array(*(F.to_date(edge).cast("string") for edge in edges)).alias("days"),
+        )
+        busy = sorted(hours.drop("hour").collect())
+        gaps = {place: later.span[0] - earlier.span[1] for place, (earlier, later) in enumerate(pairwise(busy), 1)}
+        cuts = [place for place in nlargest(MOST_SPANS - 1, gaps, gaps.get) if gaps[place] > HOUR // MICROSECOND]
+        runs = pairwise([0, *sorted(cuts), len(busy)] if busy else [])
+        spans = [(busy[start].span[0], busy[stop - 1].span[1]) for start, stop in runs]
+        return cls(sorted({day for hour in busy for day in hour.days}), spans)
+
+    def read(self, table: Table, time: str) -> DataFrame:
+        """The rows within the spans, of a table that is partitioned by the day of ``time``."""
+        inside = (F.col(time).between(*(F.timestamp_micros(F.lit(edge)) for edge in span)) for span in self.spans)
+        return table.read(self.days).where(reduce(or_, inside, F.lit(False)))
 
 
 def unseen(table: Table, rows: DataFrame, keys: Sequence[str], time: str | None = None) -> DataFrame:
     """The rows whose key the table lacks, each once.
 
     Rows that share a key must be copies of each other, and so fall into the same partition. If the table is
-    partitioned by the day of the column ``time``, naming that narrows the search to the rows' own span.
+    partitioned by the day of the column ``time``, naming that narrows the search to the rows' own spans.
     """
     if not (table.partition_by and table.folders):
         stored = table.read()
     elif time:
-        days, first, last = time_span(rows, time)
-        stored = table.read(days).where(F.col(time).between(first, last))
+        stored = TimeSpans.of(rows, time).read(table, time)
     else:
         stored = table.read(partitions_of(rows, table))
     return first_per_key(rows, keys, keys).join(stored, list(keys), "left_anti").select(*rows.columns)

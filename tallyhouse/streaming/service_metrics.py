@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.functions.logic import share_where
-from tallyhouse.functions.times import MINUTE, SECOND, within
-from tallyhouse.operators.merge import time_span
+from tallyhouse.functions.times import MINUTE, SECOND
+from tallyhouse.operators.merge import TimeSpans
 from tallyhouse.operators.picks import latest, top_per_key
 from tallyhouse.plans.logs.latency import LatencyStore
 from tallyhouse.plans.logs.requests import api_requests, is_probe, timed_requests
@@ -48,23 +48,21 @@ def _windowed(rows: DataFrame, time: str, slide: timedelta) -> DataFrame:
 
 
 class _Revision:
-    """The windows into which a batch's new rows fall, with the ``days`` and the span that they cover."""
+    """The windows into which a batch's new rows fall."""
 
     def __init__(self, news: DataFrame, slide: timedelta):
         self._slide, self._starts = slide, stage(_windowed(news, "ts", slide).select("window_start").distinct())
-        edges = self._starts.select(F.explode(F.array("window_start", F.col("window_start") + WINDOW)).alias("edge"))
-        self.days, self.start, self.end = time_span(edges, "edge")
+        self._covered = TimeSpans.of(self._starts, "window_start", WINDOW)
 
-    def members(self, rows: DataFrame, time: str) -> DataFrame:
-        """Each row once for every one of these windows that holds it."""
-        in_span = rows.where(within(time, self.start, self.end))
-        return _windowed(in_span, time, self._slide).join(self._starts, "window_start", "left_semi")
+    def members(self, table: Table, time: str) -> DataFrame:
+        """Each stored row once for every one of these windows that holds it."""
+        rows = self._covered.read(table, time)
+        return _windowed(rows, time, self._slide).join(self._starts, "window_start", "left_semi")
 
     def commit(self, windows: Table, revised: DataFrame, state: dict) -> None:
-        revised = revised.withColumn("day", F.to_date("window_start"))
-        stored = windows.create_if_absent(revised.schema).read(self.days)
-        others = stored.join(self._starts, "window_start", "left_anti")
-        windows.write(revised.unionByName(others), replacing=self.days, state=state)
+        revised, days = revised.withColumn("day", F.to_date("window_start")), self._covered.days
+        others = windows.create_if_absent(revised.schema).read(days).join(self._starts, "window_start", "left_anti")
+        windows.write(revised.unionByName(others), replacing=days, state=state)
 
 
 def _follow_windows(
@@ -76,7 +74,7 @@ def _follow_windows(
 
     def step(batch: DataFrame, state: dict) -> None:
         revision = _Revision(first_arrivals(log, batch, state, "log_id", "ts"), slide)
-        revision.commit(windows, summarise(revision.members(log.read(revision.days), "ts")), state)
+        revision.commit(windows, summarise(revision.members(log, "ts")), state)
 
     return table_writer(rows, windows, step, log)
 
@@ -106,7 +104,7 @@ def follow_latencies(logs: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
         if store.summaries.table.state.get("batch") != state["batch"]:
             store.add(batch, state)
         revision = _Revision(store.newest.read(), SLIDE)
-        sketches = revision.members(store.minutes(revision.start, revision.end), "minute")
+        sketches = revision.members(store.summaries.table, "minute")
         revision.commit(windows, store.percentiles(sketches, "window_start").drop("max_ms"), state)
 
     return table_writer(_main_requests(logs), windows, step, store.summaries.table, store.counted, store.newest)

@@ -60,7 +60,7 @@ def operator_state(target: Table, operator: str) -> DataFrame:
 def first_arrivals(log: Table, events: DataFrame, state: dict, key: str, time: str) -> DataFrame:
     """Store the events that no earlier batch brought in ``log``, by ``event_day``, and return them.
 
-    A redelivery has its original's time, so only the batch's own span is searched. That recognises repeats
+    A redelivery has its original's time, so only the batch's own spans are searched. That recognises repeats
     however late they come, without state that grows forever. A redone batch gets the same answer again.
     """
     if log.state.get("batch") != state["batch"]:

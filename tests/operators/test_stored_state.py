@@ -1,11 +1,13 @@
 from datetime import date, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.clock import AS_OF
 from tallyhouse.operators.history import History, valid_on
-from tallyhouse.operators.merge import append_new, pending_pulls, upsert
+from tallyhouse.operators.merge import MOST_SPANS, TimeSpans, append_new, pending_pulls, upsert
 from tallyhouse.operators.parity import Comparison
+from tallyhouse.operators.revisions import RevisedTable
 from tests.support import frame, tuples
 
 ROW = "id int, version int, month string"
@@ -90,3 +92,44 @@ def test_comparison_tolerates_only_floating_point_noise(spark):
     comparison = Comparison(a, b, "id", ["n", "x"])
     assert tuples(comparison.verdict()) == [("n", 1, 0, 3, 1, 1, 1, False), ("x", 1, 0, 3, 1, 0, 2, False)]
     assert tuples(comparison.differences(), "id", "metric") == [(1, "n"), (2, "x"), (3, "x"), (4, "n"), (4, "x")]
+
+
+def test_a_late_row_widens_no_scan_and_scattered_rows_are_all_covered(spark, warehouse):
+    def at(minutes):
+        rows = frame(spark, "minute int, ts timestamp", [(n, AS_OF + timedelta(minutes=n)) for n in minutes])
+        return rows.withColumn("day", F.to_date("ts"))
+
+    def found(spans):
+        return [minute for (minute,) in tuples(spans.read(log, "ts"), "minute")]
+
+    log = warehouse.table("log", partition_by="day")
+    log.write(at(range(3 * 1440)))
+    late = TimeSpans.of(at([10, 1438, 1439]), "ts", timedelta(minutes=2))
+    assert late.days == ["2026-07-01", "2026-07-02"] and found(late) == [10, 11, 12, 1438, 1439, 1440, 1441]
+
+    minutes = [*range(0, 2000, 100), 4000]
+    scattered = TimeSpans.of(at(minutes), "ts")
+    assert len(scattered.spans) == MOST_SPANS and set(minutes) <= set(found(scattered)) <= {*range(1901), 4000}
+    assert found(TimeSpans.of(at([]), "ts")) == []
+
+
+def test_revisions_are_appended_until_they_outnumber_the_settled_rows(spark, warehouse):
+    store = RevisedTable(warehouse, "rows", ["id"])
+    store.upsert_differences(frame(spark, ROW, [(1, 9, "jan"), (2, 9, None)]))
+    settled = store.table.folders["settled"]
+    store.upsert_differences(frame(spark, ROW, [(1, 8, "feb"), (2, 9, None)]))
+    assert tuples(store.table.read_last_write(), "id") == [(1,)]
+    store.upsert_differences(frame(spark, ROW, [(1, 9, "jan")]))
+    assert store.table.folders["settled"] == settled and tuples(store.read()) == [(1, 9, "jan"), (2, 9, None)]
+
+    store.upsert(frame(spark, ROW, [(3, 1, "mar")]))
+    assert list(store.table.folders) == ["settled"] and store.table.read().count() == 3
+    store.upsert(frame(spark, ROW, [(3, 0, "apr")]))
+    assert tuples(RevisedTable(warehouse, "rows", ["id"]).read()) == [(1, 9, "jan"), (2, 9, None), (3, 0, "apr")]
+
+
+def test_a_plain_table_is_taken_over_as_the_settled_rows(spark, warehouse):
+    warehouse.table("rows").replace(frame(spark, ROW, [(1, 1, "jan"), (2, 1, "jan")]))
+    store = RevisedTable(warehouse, "rows", ["id"])
+    store.upsert(store.read().where("id = 2").withColumn("month", F.lit("feb")))
+    assert tuples(store.read()) == [(1, 1, "jan"), (2, 1, "feb")]
