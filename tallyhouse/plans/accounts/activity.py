@@ -64,12 +64,16 @@ def monthly_series(invoices: DataFrame, start: datetime, end: datetime) -> DataF
 
 
 def account_activity_monitor(
-    spark: SparkSession, source_dir: str, start: datetime = HISTORY_START, end: datetime = AS_OF
+    spark: SparkSession,
+    source_dir: str,
+    start: datetime = HISTORY_START,
+    end: datetime = AS_OF,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Track each account's monthly invoicing: growth, a three-colour health mark, and unusual months."""
     now, before = F.col("invoices"), F.lag("invoices").over(Window.partitionBy("account_id").orderBy("month_start"))
     health = first_label({"red": (now == 0) | (2 * now < before), "amber": 10 * now < 9 * before}, "green")
-    months = monthly_series(live_invoices(spark, source_dir), start, end).withColumns(
+    months = monthly_series(live_invoices(spark, source_dir, warehouse_dir), start, end).withColumns(
         {"growth": ratio(now, before) - 1, "health": F.when(before.isNotNull(), health)}
     )
     return _with_anomaly(_with_anomaly(months, "invoices", "count_anomaly"), "amount", "amount_anomaly")

@@ -55,7 +55,7 @@ def payments_per_person(spark: SparkSession, source_dir: str, warehouse_dir: str
     )
 
 
-def invoice_payment_match(spark: SparkSession, source_dir: str) -> DataFrame:
+def invoice_payment_match(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Reconcile card payments with invoices, within each account and however their ids are written."""
     key = ["account_id", "invoice_key"]
     payments = (
@@ -64,7 +64,7 @@ def invoice_payment_match(spark: SparkSession, source_dir: str) -> DataFrame:
         .groupBy("account_id", guid_key("entity_id").alias("invoice_key"))
         .agg(F.count("*").alias("orders"), total("amount").alias("paid"))
     )
-    invoices = live_invoices(spark, source_dir).withColumn("invoice_key", guid_key("invoice_id"))
+    invoices = live_invoices(spark, source_dir, warehouse_dir).withColumn("invoice_key", guid_key("invoice_id"))
     outcome = first_label(
         {
             "no_invoice": F.isnull("invoice_id"),

@@ -10,7 +10,7 @@ from tallyhouse.clock import utc
 from tallyhouse.plans.invoices.mirror import InvoiceMirror, mirror_reconcile
 from tallyhouse.sources.raw import SCHEMAS
 from tallyhouse.sources.warehouse import Table, Warehouse
-from tests.support import frame, tuples, write_sources
+from tests.support import assert_matches_sql, frame, tuples, write_sources
 
 
 def version(invoice, number, modified, month, amount=1):
@@ -100,3 +100,11 @@ def test_a_stopped_reconcile_leaves_no_stamp_and_the_next_one_finishes_it(spark,
     (resumed := InvoiceMirror(warehouse)).reconcile(source, stamp)
     assert resumed.table.state["caught_up_with"] == "later" and resumed.table.read().count() == 4
     assert sorted(warehouse.last_report("mirror_reconcile")["months"]) == ["2026-05", "undated"]
+
+
+def test_payment_matching_and_the_activity_monitor_read_a_current_mirror(spark, awkward_dir, warehouse):
+    mirror_reconcile(spark, awkward_dir, warehouse.root.uri)
+    for job in (jobs.invoice_payment_match, jobs.account_activity_monitor):
+        result = job(spark, awkward_dir, warehouse_dir=warehouse.root.uri)
+        assert not any("invoice_versions" in path for path in result.inputFiles())
+        assert_matches_sql(result, job.__name__, awkward_dir)
