@@ -114,3 +114,17 @@ def test_a_given_name_that_often_opens_sentences_stays_namelike(spark):
     texts += ["Keys with Ivo", "New Turf here", "New turf here"] * 2
     usage = word_usage(tagger_tokens(notes_of_different_accounts(spark, texts), ["note_id"]))
     assert tuples(usage.where("is_namelike"), "key") == [("ivo",)]
+
+
+@pytest.mark.parametrize("rules", [False, True])
+def test_only_the_named_kinds_are_masked_and_unknown_ones_are_refused(spark, trained, side_by_side, rules):
+    def check(rules):
+        texts = ["Ask for Quinta Vorwex. Deliver to 12 Zorn Lane. Text 000-000-0000 on arrival."]
+        settings = {"tagger": None if rules else trained[2], "rules": rules}
+        assert masked(spark, texts, kinds=["LOCATION"], **settings) == [texts[0].replace("12 Zorn Lane", "[LOCATION]")]
+        without_phone = texts[0].replace("000-000-0000", "[PHONE_NUMBER]")
+        assert masked(spark, texts, kinds=["PHONE_NUMBER"], **settings) == [without_phone]
+        with pytest.raises(ValueError, match="PERSONS"):
+            masked(spark, texts, kinds=["PERSONS"], **settings)
+
+    side_by_side(check)
