@@ -47,6 +47,10 @@ def _phrase_levels(train: DataFrame) -> DataFrame:
     return exact_quantiles(votes.withColumn("phrase", _each_phrase()), ["phrase"], "vote", quartiles, count="votes")
 
 
+def _spread() -> Column:
+    return (F.col("high") - F.col("low")) ** 2
+
+
 def _broad_effect(misses: DataFrame, keys: list[str]) -> DataFrame:
     """The mean miss, in which each account has one vote however much it bills."""
     bounded = F.greatest(F.least("miss", F.lit(LARGEST_MISS)), F.lit(-LARGEST_MISS))
@@ -101,31 +105,35 @@ class PriceModel:
             lambda: self._table("phrases").replace(_phrase_levels(rows.where(in_split("train")))),
         )
         needed = ["split", "account_id", "name_norm", "state", "month_no", "log_price"]
-        known = stage(self._with_name_level(rows.where(~in_split("test")).select(*needed)).where(~F.col("is_vague")))
+        seen, overall_spread = rows.where(~in_split("test")).select(*needed), self._overall_spread()
+        known = stage(self._with_name_level(seen, overall_spread).where(~F.col("is_vague")))
         for name, (keys, estimator, prior) in EFFECTS.items():
             misses = known.where(in_split("train")).withColumn("miss", F.col("log_price") - F.col("estimate"))
             shrunk = F.col("miss") * F.col("accounts") / (F.col("accounts") + prior)
             self._table(name).replace(estimator(misses, keys).select(*keys, shrunk.alias(name)))
             known = self._with_effect(known, name)
-        (self.folder / _MARKER).write_json(_typical_misses(known))
+        (self.folder / _MARKER).write_json(_typical_misses(known) | {"overall_spread": overall_spread})
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``p25``, ``p50`` and ``p75`` to rows of ``name_norm, state, month_no``; null for suppressed names."""
-        estimated = self._with_name_level(rows)
+        metrics = self.metrics
+        estimated = self._with_name_level(rows, metrics.get("overall_spread") or self._overall_spread())
         for name in EFFECTS:
             estimated = self._with_effect(estimated, name)
-        widths = self.metrics["half_widths"]
+        widths = metrics["half_widths"]
         width = F.when(F.col("in_vocabulary"), widths["vocabulary"]).otherwise(widths["text"])
         centre = F.when(~F.col("is_suppressed"), F.col("estimate"))
         bounds = {"p25": centre - width, "p50": centre, "p75": centre + width}
         return estimated.select(*rows.columns, *(F.exp(bound).alias(name) for name, bound in bounds.items()))
 
-    def _with_name_level(self, rows: DataFrame) -> DataFrame:
-        phrases, vocabulary = self._table("phrases").read(), self.vocabulary()
-        spread, votes = (F.col("high") - F.col("low")) ** 2, F.col("votes")
-        overall = phrases.where(F.col("phrase") == _ANY_NAME).select(spread).first()
+    def _overall_spread(self) -> float:
+        overall = self._table("phrases").read().where(F.col("phrase") == _ANY_NAME).select(_spread()).first()
+        return max(overall[0] if overall else 0, 1e-4)
+
+    def _with_name_level(self, rows: DataFrame, overall_spread: float) -> DataFrame:
+        phrases, vocabulary, votes = self._table("phrases").read(), self.vocabulary(), F.col("votes")
         # One vote at the overall spread keeps a phrase that was seen once from looking certain.
-        weight = ((votes * spread + max(overall[0] if overall else 0, 1e-4)) / (votes + 1)) ** -2
+        weight = ((votes * _spread() + overall_spread) / (votes + 1)) ** -2
         is_own = F.isnotnull("suppress") & (F.col("phrase") == _whole(F.col("name_norm")))
         # The vocabulary's own flag also reflects test prices, so training judges vagueness by itself.
         is_vague = (F.exp("high") - F.exp("low")) / F.exp("level") > WIDEST_SPREAD
