@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.regression import fit_ridge, with_hashed_terms, with_prediction
 from tallyhouse.operators.scorecard import Scorecard, probability_quality
-from tallyhouse.operators.viterbi import decode
+from tallyhouse.operators.viterbi import chance_of_any_tag, decode
 from tests.support import frame, rows_of
 
 
@@ -17,8 +17,10 @@ def test_viterbi_equals_trying_every_path():
     scores, transitions = draw.normal(size=(lengths.sum(), 3)), 2 * draw.normal(size=(3, 3))
     transitions[0, 2] = -np.inf
     tags, probabilities = decode(scores, lengths, transitions)
+    watched = draw.random(lengths.sum()) < 0.5
+    risks = chance_of_any_tag(scores, lengths, transitions, watched)
 
-    for stop, length in zip(np.cumsum(lengths), lengths, strict=True):
+    for stop, length, risk in zip(np.cumsum(lengths), lengths, risks, strict=True):
         odds = np.exp(scores[stop - length : stop, None, :] + transitions)
         steps = odds / odds.sum(axis=2, keepdims=True)
         paths = {
@@ -26,6 +28,7 @@ def test_viterbi_equals_trying_every_path():
             for path in product(range(3), repeat=length)
         }
         assert tuple(tags[stop - length : stop]) == max(paths, key=paths.get)
+        assert risk == pytest.approx(sum(paths[path] for path in paths if watched[stop - length : stop] @ path))
         for place, tag in product(range(length), range(3)):
             expected = sum(chance for path, chance in paths.items() if path[place] == tag)
             assert probabilities[stop - length + place, tag] == pytest.approx(expected)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse import jobs
 from tallyhouse.plans.privacy.entities import mask_entities
+from tallyhouse.plans.privacy.release import leak_quality, release_notes
 from tallyhouse.plans.privacy.tagger import SPANS, mask_spans, tagger_tokens
 from tallyhouse.plans.privacy.tagging import current_tagger, span_quality
 from tallyhouse.plans.privacy.tokens import word_usage
@@ -14,6 +15,7 @@ from tallyhouse.sources.warehouse import Warehouse
 from tests.support import frame, rows_of, tuples, write_sources
 
 NOTES = "note_id int, account_id string, notes string"
+MARKED_NOTES = f"{NOTES}, marks array<struct<start: int, stop: int, kind: string>>"
 CLIENTS = "account_id string, info array<struct<name: string, address: string>>"
 
 
@@ -128,3 +130,52 @@ def test_only_the_named_kinds_are_masked_and_unknown_ones_are_refused(spark, tra
             masked(spark, texts, kinds=["PERSONS"], **settings)
 
     side_by_side(check)
+
+
+def test_withholding_few_risky_notes_prevents_most_leaks_of_held_out_accounts(spark, trained):
+    source, warehouse, _ = trained
+    lines = rows_of(jobs.note_leak_eval(spark, source, warehouse.root.uri, limits=[0.1, 1]))
+    careful, careless = sorted(lines, key=lambda line: line["max_risk"])
+    assert careless["released"] == careless["notes"] and careful["released_share"] > 0.9, lines
+    assert careful["leaking"] < careless["leaking"] / 2, lines
+
+
+@pytest.mark.parametrize("threshold", [0.55, 1.1])
+def test_release_masks_what_a_reviewer_overlooked_and_withholds_likely_leaks(spark, trained, side_by_side, threshold):
+    def check(threshold):
+        text, first_name = "Ask for Quinta Vorwex. Approved by T. Zornik.", [(8, 21, "PERSON")]
+        rows = [(1, "a", text, None), (2, "b", text, first_name), (3, "c", "Street parking only.", None)]
+        notes = frame(spark, MARKED_NOTES, [*rows, (4, "d", None, None), (5, "e", " \n", None)])
+        released = release_notes(notes, replace(trained[2], threshold=threshold))
+        sure = threshold < 1
+        assert tuples(released, "note_id", "status", "redacted") == [
+            (1, "tagged", "Ask for [PERSON]. Approved by [PERSON].") if sure else (1, "withheld", None),
+            (2, "reviewed", f"Ask for [PERSON]. Approved by {'[PERSON]' if sure else 'T. Zornik'}."),
+            (3, "tagged", "Street parking only."),
+            (4, "tagged", None),
+            (5, "tagged", " \n"),
+        ]
+
+    side_by_side(check)
+
+
+def test_without_a_tagger_only_soundly_reviewed_and_blank_notes_are_released(spark):
+    text, person, place = "🌿 Qib, Zorn 000-000-0000", (2, 5, "PERSON"), (7, 11, "LOCATION")
+    unusable = [None, [person, (4, 9, "PERSON")], [person, None], [(2, 99, "PERSON")], [(2, 5, None)]]
+    rows = [(number, "a", text, marks) for number, marks in enumerate([[place, person, person], [], *unusable])]
+    released = release_notes(frame(spark, MARKED_NOTES, [*rows, (7, "a", "", None)]), None)
+    assert tuples(released, "note_id", "status", "redacted") == [
+        (0, "reviewed", "🌿 [PERSON], [LOCATION] [PHONE_NUMBER]"),
+        (1, "reviewed", "🌿 Qib, Zorn [PHONE_NUMBER]"),
+        *((number, "withheld", None) for number in range(2, 7)),
+        (7, "tagged", ""),
+    ]
+
+
+def test_leaks_worked_out_by_hand(spark):
+    def note(risk, *spans):
+        return 1, "a", "Qib Zorn", [(0, 8, "PERSON"), (9, 2, "PERSON")], [(*span, "X", 1.0) for span in spans], risk
+
+    notes = [note(0.0, (0, 8)), note(0.25, (0, 3), (4, 8)), note(0.25, (0, 7)), note(0.5)]
+    quality = leak_quality(frame(spark, f"{MARKED_NOTES}, spans {SPANS}, leak_risk double", notes), [0.25, 1])
+    assert tuples(quality) == [(0.25, 4, 3, 1, 0.5, 3 / 4, 1 / 3), (1.0, 4, 4, 2, 1.0, 1.0, 1 / 2)]
