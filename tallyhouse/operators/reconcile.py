@@ -3,7 +3,7 @@
 Watermarks miss rows that commit late or vanish. A digest does not, however old the difference is.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -68,13 +68,17 @@ class Reconciliation:
         """Every key of either side with its ``action``, and its version and partition before and after a repair."""
         return self._actions(self.held, self.wanted)
 
+    def changes(self) -> DataFrame:
+        """The ``actions`` that change something. Only the differing partitions are read."""
+        actions = self._actions(self._where_differing(self.held), self._where_differing(self.wanted))
+        return actions.where(F.col("action").isin(*REPAIRS))
+
     def tally(self) -> dict[str, dict[str, int]]:
         """How many rows a repair inserts, updates and removes, by the partition that they go to or vanish from."""
         partition = F.coalesce(self.table.partition_by, f"old_{self.table.partition_by}").cast("string")
-        actions = self._actions(self._where_differing(self.held), self._where_differing(self.wanted))
-        counts = actions.groupBy(partition).agg(*(F.count_if(F.col("action") == name) for name in REPAIRS))
+        counts = self.changes().groupBy(partition).agg(*(F.count_if(F.col("action") == name) for name in REPAIRS))
         rows = sorted(counts.collect()) if self.differing else []
-        return {value: dict(zip(REPAIRS, numbers, strict=True)) for value, *numbers in rows if any(numbers)}
+        return {value: dict(zip(REPAIRS, numbers, strict=True)) for value, *numbers in rows}
 
     def repair(self, state: dict | None = None) -> None:
         """Rewrite the differing partitions in one commit, and fail unless what is then stored has the right digests."""
@@ -86,3 +90,13 @@ class Reconciliation:
         written = _fingerprints(self.table.read(self.differing), [*identity, self.table.partition_by])
         if left := _differing_partitions(written, wanted, self.table.partition_by):
             raise RuntimeError(f"the source changed during the repair, so these partitions still differ: {left}")
+
+    def settle(self, report: Callable[[dict], None], meanwhile: dict | None = None, then: dict | None = None) -> None:
+        """Repair under the state ``meanwhile``, hand the ``tally`` to ``report``, and ``then`` record that state.
+
+        The tally is committed with the rows, so the next reconcile also finishes the report of a stopped one.
+        """
+        self.repair((meanwhile or {}) | {"unreported": self.tally()})
+        report(self.table.state.get("unreported", {}))
+        if not self.table.state.items() >= (settled := (then or {}) | {"unreported": {}}).items():
+            self.table.record(settled)

@@ -76,14 +76,10 @@ class InvoiceMirror:
     def reconcile(self, versions: DataFrame, stamp: dict = NOT_CURRENT) -> DataFrame:
         """Rewrite the months that differ from the source, report the repairs per month, and then record ``stamp``.
 
-        Returns every invoice with its ``action``. The counts are committed with the rows, so the next reconcile
-        also finishes the report of a stopped one.
+        Returns every invoice with its ``action``.
         """
         found = Reconciliation.of(self.table, _as_mirrored(versions), ["invoice_id"], "version_no")
-        found.repair(NOT_CURRENT | {"unreported": found.tally()})
-        self.warehouse.report("mirror_reconcile", {"months": self.table.state.get("unreported", {})})
-        if not self.table.state.items() >= (settled := stamp | {"unreported": {}}).items():
-            self.table.record(settled)
+        found.settle(lambda months: self.warehouse.report("mirror_reconcile", {"months": months}), NOT_CURRENT, stamp)
         return found.actions().withColumnRenamed("old_partition_month", "old_month")
 
 

@@ -39,6 +39,14 @@ def sync_orders(target: Table, source: DataFrame, lookback: timedelta = LOOKBACK
         upsert(target, changed, ["id_range", "id"], "updated_at", {"watermark": max([newest, *known]).isoformat()})
 
 
+def synced_mirror(warehouse: Warehouse, orders: DataFrame, runs: Sequence[datetime]) -> Table:
+    """The warehouse's mirror of payment orders, after it has taken the states that were visible at each of ``runs``."""
+    target = warehouse.table("src_payment_orders", partition_by="id_range")
+    for run in sorted(runs):
+        sync_orders(target, orders.where(F.col("visible_at") < run).drop("visible_at"))
+    return target
+
+
 def payment_orders_sync(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, runs: Sequence[datetime] = SYNC_RUNS
 ) -> DataFrame:
@@ -46,10 +54,7 @@ def payment_orders_sync(
 
     The table keeps the raw codes, so a code added to the service later needs no reload.
     """
-    orders = read_raw(spark, source_dir, "payment_orders")
-    target = Warehouse(spark, warehouse_dir).table("src_payment_orders", partition_by="id_range")
-    for run in sorted(runs):
-        sync_orders(target, orders.where(F.col("visible_at") < run).drop("visible_at"))
+    target = synced_mirror(Warehouse(spark, warehouse_dir), read_raw(spark, source_dir, "payment_orders"), runs)
     return target.read().select(
         "id",
         "account_id",
