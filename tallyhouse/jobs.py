@@ -67,6 +67,7 @@ from tallyhouse.plans.payments.onboarding import (
     payout_loss_reasons,
     payout_onboarding_funnel,
 )
+from tallyhouse.plans.payments.repair import payment_orders_reconcile
 from tallyhouse.plans.payments.reports import (
     invoice_payment_match,
     payment_monthly_report,
@@ -87,6 +88,7 @@ from tallyhouse.plans.pricing.suggestions import saved_item_price_suggestions
 from tallyhouse.plans.pricing.vocabulary import price_name_vocabulary
 from tallyhouse.plans.privacy.entities import note_entity_redaction, note_redaction_audit
 from tallyhouse.plans.privacy.notes import redacted_top_notes
+from tallyhouse.plans.privacy.release import note_leak_eval, work_note_release
 from tallyhouse.plans.privacy.tagging import entity_tagger_eval, note_entity_spans
 from tallyhouse.plans.subscriptions.catalogue import sku_catalogue, sku_catalogue_audit, sku_catalogue_merge
 from tallyhouse.plans.subscriptions.churn import churn_risk_scoring
@@ -205,6 +207,7 @@ __all__ = [
     "nearest_vector_join",
     "note_entity_redaction",
     "note_entity_spans",
+    "note_leak_eval",
     "note_redaction_audit",
     "overdue_invoice_notices",
     "paid_stats_by_year",
@@ -212,6 +215,7 @@ __all__ = [
     "pain_signals",
     "paying_base_by_plan",
     "payment_monthly_report",
+    "payment_orders_reconcile",
     "payment_orders_sync",
     "payments_per_person",
     "payout_loss_reasons",
@@ -278,4 +282,5 @@ __all__ = [
     "web_net_revenue",
     "weekly_event_counts",
     "weekly_retention",
+    "work_note_release",
 ]
