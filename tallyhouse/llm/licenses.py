@@ -17,6 +17,7 @@ from tallyhouse.functions.logic import computed_once, decode, or_empty
 from tallyhouse.llm.documents import keyed_texts
 from tallyhouse.llm.license_templates import TEMPLATES, WORD, Template, passages
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.picks import first_per_key
 from tallyhouse.sources.scratch import stage
 
 # A block starts every so many words and is twice as long, so any passage of this length lies whole in one.
@@ -144,6 +145,46 @@ def scan_licenses(documents: DataFrame, templates: Sequence[Template] = TEMPLATE
     )
 
 
+def _quoted(match: Column) -> Column:
+    """A match with its span in ``text``, from the ``word_sizes`` and the ``gap_sizes`` before each word."""
+
+    def size_of(words: Column, gaps: Column) -> Column:
+        sizes = F.concat(F.slice("word_sizes", 1, words.cast("int")), F.slice("gap_sizes", 1, gaps.cast("int")))
+        return F.aggregate(sizes, F.lit(0), lambda total, size: total + size)
+
+    through = F.least(match["word"] + match["words"], F.size("word_sizes"))
+    start, end = size_of(match["word"], match["word"] + 1), size_of(through, through)
+    span = {"start": start, "end": end, "excerpt": F.substr("text", start + 1, end - start)}
+    fields = {name: match[name] for name in ("template", "label", "containment")} | span
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+
+def license_evidence(
+    documents: DataFrame, templates: Sequence[Template] = TEMPLATES, stride: int = STRIDE
+) -> DataFrame:
+    """The text behind each label, as rows ``(doc_id, template, label, containment, start, end, excerpt)``.
+
+    Each template that a document matches has one row: the phrase, or the block that holds most of it, as it was
+    written. Ties go to the first. ``start`` and ``end`` count code points, and the end is exclusive.
+
+    Null and empty texts have no row, and long ones are scanned whole. Rows equal in id and text count once, other
+    columns are ignored, and an empty table gives no rows.
+    """
+    matches = _matches(_known_words(documents, templates, stride), templates, stride)
+    best = first_per_key(matches, ["document", "template"], [F.desc("containment"), "word"])
+    lengths = F.lit([len(template.words) if template.is_phrase else 2 * stride for template in templates])
+    match = F.struct(*matches.columns[1:], F.get(lengths, "template").alias("words"))
+    listed = best.groupBy("document").agg(F.collect_list(match).alias("matches"))
+
+    lowered = F.translate("text", ascii_uppercase, ascii_lowercase)
+    pieces = {"word_sizes": F.regexp_extract_all(lowered, F.lit(WORD), 0), "gap_sizes": F.split(lowered, WORD)}
+    texts = lookup(keyed_texts(documents), listed, "document", "inner")
+    for name, parts in pieces.items():
+        texts = texts.withColumn(name, computed_once(F.transform(parts, F.length)))
+    quotes = texts.select("document", F.inline(F.transform("matches", _quoted))).distinct()
+    return quotes.select("document.doc_id", *quotes.columns[1:])
+
+
 def license_copies(documents: DataFrame, texts: Mapping[str, str], least_coverage: float = 0.5) -> DataFrame:
     """The documents that reproduce one of the whole license ``texts``, which are given by label and may be long.
 

@@ -4,7 +4,7 @@ from random import Random
 import pytest
 
 from tallyhouse.llm.license_templates import NOTICES, TEMPLATES, Template, passages, phrase
-from tallyhouse.llm.licenses import find_licenses, license_copies, scan_licenses
+from tallyhouse.llm.licenses import find_licenses, license_copies, license_evidence, scan_licenses
 from tests.llm.corpus import ODD_ROWS, documents, in_order, prose
 from tests.support import physical_plan, tuples
 
@@ -101,3 +101,23 @@ def test_a_whole_copy_is_told_from_a_quotation_and_from_a_related_license(spark)
         (103, "lax", 0.5, 0, 432),
     ]
     assert tuples(license_copies(documents(spark, []), texts)) == []
+
+
+def test_evidence_quotes_each_templates_best_match_as_it_was_written(spark):
+    def quotes(doc_id, text):
+        spans = [word.span() for word in re.finditer(r"[0-9A-Za-z\x80-\U0010ffff]+", text or "")]
+        worst_first = sorted(brute_force(text, templates, 48), key=lambda match: (match[3], -match[2]))
+        for number, label, word, share in {match[0]: match for match in worst_first}.values():
+            covered = spans[word : word + (len(templates[number].words) if templates[number].is_phrase else 96)]
+            start, end = covered[0][0], covered[-1][1]
+            yield doc_id, number, label, share, start, end, text[start:end]
+
+    templates = [phrase("mit", "MIT License"), *NOTICES[:3]]
+    rows = [(n, f"/* 😀 {prose(n, 7 * n)}\n * {NOTICES[n % 3].text} {prose(n, 5 * n)} */") for n in range(20)]
+    rows += [(20, "MIT\n--License; mit license")] * 2 + [(None, f"{prose(1, 30_000)} (MIT license)"), *ODD_ROWS]
+    evidence = license_evidence(documents(spark, rows), templates)
+    found = tuples(evidence)
+    assert found == in_order(quote for row in set(rows) for quote in quotes(*row))
+    assert len(found) >= 22 and (20, 0, "mit", 1.0, 0, 13, "MIT\n--License") in found
+    assert not re.search("Python|Arrow|Pandas", physical_plan(evidence))
+    assert tuples(license_evidence(documents(spark, []), templates)) == []
