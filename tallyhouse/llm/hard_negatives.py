@@ -1,7 +1,8 @@
 """Mining triplets for contrastive training: an anchor, a positive, and negatives that score almost as well.
 
 The search is exact, so every anchor is scored against every row. Rows are dealt into shards and anchors into blocks,
-both of bounded size. A *tile* is one block with one shard, and hands on only its best few rows per anchor.
+both of bounded size. A *tile* is one block with one shard, and hands on only its best few rows per anchor. A group
+of copies, however large, enters the tiles as a handful of rows.
 """
 
 from collections.abc import Callable, Iterator
@@ -14,6 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.logic import is_true
 from tallyhouse.llm.groups import every_part
 from tallyhouse.llm.packed_products import MAX_SQUARED_LENGTH, PackedCandidates, score_bound
 from tallyhouse.llm.vectors import is_finite, matrix_of, quantised
@@ -25,6 +27,7 @@ from tallyhouse.sources.scratch import stage
 _SCORES_PER_PORTION = 1 << 19
 _BARRED = np.iinfo(np.int64).min
 _FOUND = "anchor_id", "slot", "vec_id", "score"
+_CONTENT = ["label", "vector"]
 
 # Given some anchors, their scores, and where labels agree, yields (slot, anchor rows, candidate columns).
 Chooser = Callable[[pa.Table, np.ndarray, np.ndarray], Iterator[tuple[int, np.ndarray, np.ndarray]]]
@@ -132,6 +135,24 @@ def _usable_rows(embeddings: DataFrame, is_anchor: Column, rule: MiningRule) ->
     return stage(first_per_key(rows, ["vec_id"], ["label", "vector", F.desc("is_anchor")]))
 
 
+def _without_surplus_copies(rows: DataFrame, rule: MiningRule) -> tuple[DataFrame, DataFrame]:
+    """The rows that can be chosen, and for every ``anchor_id`` the ``asker_id`` of the one that searches for it.
+
+    Ties go to the smaller id, so only the first few of the rows equal in label and vector are ever chosen. The last
+    of those comes too late to be anyone's positive, so it has the same triplets as all the copies after it.
+    """
+    enough, anchors = max(rule.positives + 1, rule.negatives), rows.where("is_anchor")
+    last_anchors = anchors.groupBy(*_CONTENT).agg(F.max("vec_id").alias("last_anchor"))
+    first = top_per_key(rows, _CONTENT, ["vec_id"], enough).join(last_anchors, _CONTENT, "left")
+    stands_in = is_true((F.col("rank") == enough) & (F.col("last_anchor") > F.col("vec_id")))
+    kept = stage(first.select(*rows.columns, stands_in.alias("stands_in")))
+
+    stand_ins = kept.where("stands_in").select(*_CONTENT, F.col("vec_id").alias("stand_in"))
+    askers = lookup(anchors, stand_ins, _CONTENT)
+    askers = askers.select(F.col("vec_id").alias("anchor_id"), F.least("vec_id", "stand_in").alias("asker_id"))
+    return kept.withColumn("is_anchor", F.col("is_anchor") | F.col("stands_in")).drop("stands_in"), askers
+
+
 def _positives(rows: DataFrame, rule: MiningRule) -> DataFrame:
     """Each anchor's positives, numbered from 0 as ``slot``. Every label has as many tiles as its size calls for."""
     sizes = rows.groupBy("label").agg(*_part_counts(rule)).where("blocks > 0")
@@ -168,7 +189,8 @@ def mine_hard_negatives(embeddings: DataFrame, is_anchor: Column, rule: MiningRu
     by ``is_anchor``, and an empty table gives no rows.
     """
     prepare(embeddings.sparkSession)
-    rows = _usable_rows(embeddings, is_anchor, rule)
+    rows, askers = _without_surplus_copies(_usable_rows(embeddings, is_anchor, rule), rule)
     positives = _positives(rows, rule)
-    triplets = _negatives(rows, positives, rule).join(positives, ["anchor_id", "slot"])
+    found = _negatives(rows, positives, rule).join(positives, ["anchor_id", "slot"])
+    triplets = lookup(askers, found.withColumnRenamed("anchor_id", "asker_id"), "asker_id", "inner")
     return triplets.select("anchor_id", "positive_id", "rank", "negative_id", "positive_score", "negative_score")

@@ -76,6 +76,20 @@ def test_tiles_stay_small_under_a_hot_label_and_a_hot_vector(spark, monkeypatch)
     assert mine_hard_negatives(embeddings(spark, crowded_rows(1200)), F.lit(True), MiningRule(tile_cells=700)).count()
 
 
+def test_thousands_of_copies_are_searched_as_a_few_rows_and_each_anchor_keeps_its_triplets(spark, monkeypatch):
+    search, others = hard_negatives._search_tile, crowded_rows(60)
+
+    def checked(tile, choose):
+        if len(tile) > 2 * len(others):
+            raise MemoryError(len(tile))
+        return search(tile, choose)
+
+    monkeypatch.setattr(hard_negatives, "_search_tile", checked)
+    rows = others + [(n, [0.5, 0.25 * (n % 3), 0.0], n % 3) for n in range(60, 3000)]
+    mined = tuples(mine_hard_negatives(embeddings(spark, rows), F.col("vec_id") % 31 == 0))
+    assert len(mined) > 400 and mined == brute_force(rows, range(0, 3000, 31), MiningRule())
+
+
 def test_worked_example_with_band_edges_ties_and_odd_rows(spark):
     scoring = [(1, 100, 0), (2, 96, 1), (3, 95, 1), (4, 50, 2), (5, 50, 1), (6, 49, 1), (7, 0, 0), (9, -4, 0)]
     rows = [(0, [1.0, 0.0], 0), *((n, [float(score), 9.0], label) for n, score, label in scoring), (8, [], 1)]
