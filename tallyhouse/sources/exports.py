@@ -74,4 +74,8 @@ def read_documents(lines: DataFrame, collection: str, schema: str) -> DataFrame:
     """
     documents = parse_lines(lines.where(F.col("collection_name") == collection)).where(F.isnotnull("doc_id"))
     kept = first_per_key(documents, ["doc_id", "snapshot_id"], [F.desc("raw_line")])
-    return kept.select("snapshot_id", "doc_id", F.inline(F.array(F.from_json("raw_line", schema))))
+    # Spark rates a variant at 2 KB, and rescales a size estimate by row width in projections but not in generators.
+    # Variants made inside the generator would have the typed rows rated at a hundredth of their size, and broadcast.
+    parsed = kept.select("snapshot_id", "doc_id", F.array(F.from_json("raw_line", schema)).alias("fields"))
+    # For an inner generator Spark would add a filter on the list's size, and so parse each line twice.
+    return parsed.select("snapshot_id", "doc_id", F.inline_outer("fields"))
