@@ -14,6 +14,7 @@ from tests.support import write_sources
 
 JOBS_THAT_JOIN_INVOICES = [
     "price_interval_calibration",
+    "price_line_items",
 ]
 
 
