@@ -179,3 +179,8 @@ def test_leaks_worked_out_by_hand(spark):
     notes = [note(0.0, (0, 8)), note(0.25, (0, 3), (4, 8)), note(0.25, (0, 7)), note(0.5)]
     quality = leak_quality(frame(spark, f"{MARKED_NOTES}, spans {SPANS}, leak_risk double", notes), [0.25, 1])
     assert tuples(quality) == [(0.25, 4, 3, 1, 0.5, 3 / 4, 1 / 3), (1.0, 4, 4, 2, 1.0, 1.0, 1 / 2)]
+
+
+def test_examples_are_fitted_in_blocks_far_larger_than_the_gradient(trained):
+    classifier = trained[2].classifier
+    assert classifier.getMaxBlockSizeInMB() * 2**20 > 10 * 8 * classifier.numFeatures * classifier.numClasses
