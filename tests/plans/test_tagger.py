@@ -184,3 +184,9 @@ def test_leaks_worked_out_by_hand(spark):
 def test_examples_are_fitted_in_blocks_far_larger_than_the_gradient(trained):
     classifier = trained[2].classifier
     assert classifier.getMaxBlockSizeInMB() * 2**20 > 10 * 8 * classifier.numFeatures * classifier.numClasses
+
+
+def test_only_chosen_accounts_are_masked_but_all_show_which_words_are_ordinary(spark):
+    texts = ["Mulch for Quinta Vorwex", *["Please order mulch for us"] * 3]
+    chosen = frame(spark, "account_id string", [("account 0",)] * 2)
+    assert masked(spark, texts, accounts=chosen) == ["Mulch for [PERSON]"]
