@@ -137,3 +137,10 @@ def test_parallel_and_almost_parallel_vectors_fill_neither_side_of_a_tile(spark,
         assert noise or sides.prod(axis=1).sum() < 0.05 * 3000**2
 
     side_by_side(check)
+
+
+def test_a_vector_is_shuffled_once_for_all_the_cells_that_it_asks_in_a_bundle(spark):
+    rows = frame(spark, "id bigint, vector array<double>", made_up_vectors(1000).items())
+    bundles = NeighbourSearch(floor=0.35, cell_size=8).bundles(rows)
+    [(copies, visits)] = tuples(bundles.agg(F.count("*"), F.sum(F.size("pieces"))))
+    assert copies == 2 * 1000 and visits > 20 * 1000
