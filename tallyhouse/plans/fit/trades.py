@@ -28,7 +28,8 @@ def top_items_by_industry(
     """Show what each trade sells most, how many accounts sell it, and at what median price."""
     lines = line_items(Export.open(spark, source_dir, warehouse_dir).itemised_invoices().select("account_id", "items"))
     price_points = lines.groupBy("account_id", normalised("item_name").alias("name_norm"), "unit_price").count()
-    industries = account_industries(read_raw(spark, source_dir, "fit_verdicts"))
+    # There is a row per account. Spark rates them by the compressed file, and would collect them all for a broadcast.
+    industries = account_industries(read_raw(spark, source_dir, "fit_verdicts")).hint("merge")
     sold = stage(lookup(price_points, industries, "account_id", "inner")).where(F.isnotnull("name_norm"))
 
     item = ["industry", "name_norm"]

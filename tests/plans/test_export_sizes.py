@@ -66,3 +66,19 @@ def test_documents_of_a_large_export_are_not_broadcast(spark, source, monkeypatc
         getattr(jobs, job)(session, source).write.parquet("result")
     assert all("Join" in plan.toString() and "raw_line" in plan.toString() for plan in plans)
     assert not any("raw_line" in side for plan in plans for side in broadcast_sides(plan))
+
+
+def test_the_industries_of_all_accounts_are_not_broadcast(spark, source, monkeypatch):
+    session, plans = spark.newSession(), []
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", Path(source, "fit_verdicts.parquet").stat().st_size // 2)
+
+    def plan_only(writer, _):
+        plans.append(writer._df._jdf.queryExecution().sparkPlan())
+        raise Planned
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", plan_only)
+    with pytest.raises(Planned):
+        jobs.top_items_by_industry(session, source)
+    (plan,) = plans
+    assert "Join" in plan.toString() and "industry" in plan.toString()
+    assert not list(broadcast_sides(plan))
