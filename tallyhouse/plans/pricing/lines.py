@@ -49,7 +49,8 @@ def client_locations(clients: DataFrame) -> DataFrame:
 def located_lines(export: Export) -> DataFrame:
     """All invoice lines with their client's location, which is joined once per invoice, not per line."""
     invoices = export.itemised_invoices().withColumn("client_key", guid_key("client_id"))
-    located = lookup(invoices, client_locations(export.clients()), _CLIENT)
+    # Both sides grow with the export, and Spark underrates their long ids, so neither may be collected for a broadcast.
+    located = lookup(invoices, client_locations(export.clients()).hint("merge"), _CLIENT)
     return line_items(located).withColumn("name_norm", normalised("item_name"))
 
 

@@ -10,7 +10,9 @@ from pyspark.sql import DataFrameWriter
 
 from tallyhouse import jobs
 from tallyhouse.clock import AS_OF
-from tests.support import write_sources
+from tallyhouse.plans.documents.export import Export
+from tallyhouse.plans.pricing.lines import usable_lines
+from tests.support import physical_plan, write_sources
 
 JOBS_THAT_JOIN_INVOICES = [
     "price_interval_calibration",
@@ -82,3 +84,8 @@ def test_the_industries_of_all_accounts_are_not_broadcast(spark, source, monkeyp
     (plan,) = plans
     assert "Join" in plan.toString() and "industry" in plan.toString()
     assert not list(broadcast_sides(plan))
+
+
+def test_neither_invoices_nor_clients_are_broadcast_however_small_spark_rates_them(spark, source):
+    plan = physical_plan(usable_lines(Export.open(spark, source), AS_OF).select("account_id", "zip", "unit_price"))
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
