Cut the pandas overhead per subscription in stream_subscription_state

Symptom: stream_subscription_state spent 81 of its 91 CPU seconds in Python workers, though folding an event into a subscription is cheap.
Evidence: Nearly all task time was in the keyed-state stages. For every subscription, pandas localised an all-null timestamp column that only carries the watermark, and inferred the types of a one-row result.
Fix: Carry the watermark on an untyped null column, and build the result from objects with ready labels. Keys, state format and timers are unchanged.
Effect: at 1 GB of input CPU 1660 -> 1112 s, shuffle 0.31 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 46 -> 28 s, peak JVM execution memory of a task 143 -> 143 MB; at 6 GB of input CPU 7473 -> 4978 s, shuffle 1.74 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 2.09 -> 2.09 GB, longest task 83 -> 51 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 2530 -> 1665 s, shuffle 0.36 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 57 -> 33 s, peak JVM execution memory of a task 143 -> 143 MB.

@@ -11,6 +11,7 @@ from datetime import datetime
 from functools import reduce
 from operator import add
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +35,7 @@ SUBSCRIPTIONS = "stream_subscriptions"
 
 _COMBINE = {name: {F.min: min, F.max: max, F.sum: add}[combine] for name, combine in COMBINE_FACTS.items()}
 _CHANGES = ", ".join([*(f"{name} string" for name in SUBSCRIPTION_KEY), "facts string", "clock_ms bigint"])
+_CHANGE_COLUMNS = pd.Index([*SUBSCRIPTION_KEY, "facts", "clock_ms"])
 
 
 def _combined(known: dict, news: dict) -> dict:
@@ -64,7 +66,8 @@ def _track(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> It
     state.update((json.dumps(facts),))
     if (lapse := _lapses_at(facts)) is not None and lapse >= now:
         state.setTimeoutTimestamp(max(lapse, 1))
-    yield pd.DataFrame([(*key, *state.get, now)], columns=[*SUBSCRIPTION_KEY, "facts", "clock_ms"])
+    # Given objects and ready labels, pandas has no types to infer for each subscription.
+    yield pd.DataFrame(np.array([(*key, *state.get, now)], dtype=object), columns=_CHANGE_COLUMNS, dtype=object)
 
 
 def _with_instants(convert: Callable[[Column], Column], value: Column, kind: DataType) -> Column:
@@ -91,6 +94,8 @@ def subscription_changes(billing: DataFrame, until: datetime | None = None) -> D
     ticks = billing.select(F.col("event_time").alias("tick")).where(tick.between(epoch, until or F.current_timestamp()))
     # Ticks have done their work once the watermark has seen them. A filter that none passes keeps them from the state.
     clock = ticks.withWatermark("tick", "0 seconds").where(tick < epoch)
+    # Timers need only the watermark's mark on the column. As a timestamp, pandas would localise it for each key.
+    clock = clock.select(F.lit(None).alias("tick", metadata=clock.schema["tick"].metadata))
 
     changes = (
         union_all([clock, news])

@@ -155,6 +155,29 @@ def test_subscription_lapses_as_time_passes_but_not_for_a_wrong_date(live, wareh
     assert statuses() == {"quiet": "active", "other": "active", "bygone": "expired", "misdated": "active"}
 
 
+def test_no_timestamps_are_converted_for_each_subscription(live, warehouse, monkeypatch):
+    track = subscriptions._track
+
+    def track_plain_columns(key, batches, state):
+        batches = list(batches)
+        assert all(batch.select_dtypes("datetime").columns.empty for batch in batches)
+        return track(key, batches, state)
+
+    monkeypatch.setattr(subscriptions, "_track", track_plain_columns)
+    deliver = live("billing_events", lambda stream: subscriptions.follow_subscriptions(stream, warehouse))
+    deliver(paid("lapses", "2020-03-02"), paid("runs", "2020-03-10"))
+    statuses = tuples(subscriptions.SubscriptionStore(warehouse).read(), "subscriber_id", "status")
+    assert statuses == [("lapses", "expired"), ("runs", "active")]
+
+
+def test_subscriptions_count_repeats_and_need_a_subscriber_but_no_app(live, warehouse):
+    deliver = live("billing_events", lambda stream: subscriptions.follow_subscriptions(stream, warehouse))
+    twice = paid("007", "2020-03-02")
+    deliver(twice, twice, twice | {"feed": None}, twice | {"account_id": None}, twice | {"event_params": None})
+    stored = tuples(subscriptions.SubscriptionStore(warehouse).read(), "app_name", "subscriber_id", "paid_count")
+    assert stored == [(None, "007", 1), ("ios", "007", 2)]
+
+
 def test_one_changed_order_reads_only_its_own_id_range(live, warehouse, partitions_read):
     deliver = live("payment_orders", lambda stream: billing.follow_payment_orders(stream, warehouse))
     deliver(*({"id": number * IDS_PER_RANGE, "status": 2, "updated_at": at()} for number in range(3)))
