@@ -9,7 +9,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -78,13 +78,14 @@ class Intake:
 
         def receive(batch: DataFrame, state: dict) -> None:
             may_be_late = ~_is_believable() | (F.unix_micros("event_time") <= self.log.state.get("horizon", 0))
-            rows = stage(batch.where(~_from(_RAW) | may_be_late), target.folder.spark)
-            count, newest = rows.agg(F.count("*"), F.max(F.when(_from(_TIMELY), F.unix_micros("event_time")))).first()
-            if not count and target.exists:
+            kept, seen = batch.where(~_from(_RAW) | may_be_late), Observation()
+            newest = F.max(F.when(_from(_TIMELY), F.unix_micros("event_time")))
+            rows = stage(kept.observe(seen, F.count("*").alias("rows"), newest.alias("newest")), target.folder.spark)
+            if not seen.get["rows"] and target.exists:
                 target.record(state)
                 return
             if self.log.state.get("batch") != state["batch"]:
-                self._append(rows.drop(_DERIVED), state | self._progress(newest or 0))
+                self._append(rows.drop(_DERIVED), state | self._progress(seen.get["newest"] or 0))
             results = None if derived is None else rows.where(_from(_DERIVED)).select(f"{_DERIVED}.*")
             step(Arrivals(self.log.read_last_write(), results), state)
 
@@ -101,5 +102,7 @@ class Intake:
         rows = rows.withColumns({"event_day": F.to_date("event_time"), "is_late": _from(_RAW)})
         timely, doubtful = (rows.where(_from(branch)).drop("_branch") for branch in (_TIMELY, _RAW))
         self.log.create_if_absent(timely.schema).compact()
-        late = unseen(self.log, doubtful.join(timely, "insert_id", "left_anti"), ["insert_id"], "event_time")
+        # The lookup reads its rows twice, and this join shuffles the id of every timely event.
+        stragglers = stage(doubtful.join(timely, "insert_id", "left_anti"))
+        late = unseen(self.log, stragglers, ["insert_id"], "event_time")
         self.log.write(timely.unionByName(late), state=state)

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse import jobs
-from tallyhouse.clock import AS_OF, utc
+from tallyhouse.clock import AS_OF, from_micros, utc
 from tallyhouse.plans.logs.latency import LatencyStore
 from tallyhouse.plans.payments.orders import IDS_PER_RANGE
 from tallyhouse.sources.raw import SCHEMAS
@@ -19,6 +19,7 @@ from tallyhouse.streaming import (
     conversions,
     email_limit,
     events,
+    intake,
     service_metrics,
     sessions,
     sinks,
@@ -211,6 +212,34 @@ def test_timely_repeats_are_dropped_without_reading_the_log(live, warehouse, mon
     assert logged == [("first", False), ("much later", False), ("second", False), ("wrong clock", True)]
 
 
+def plan_of(rows):
+    return rows._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_a_batch_is_not_read_again_to_size_it_or_to_find_its_late_spans(spark, live, warehouse, monkeypatch):
+    frame_type, collected = type(spark.range(0)), []
+    collect = frame_type.collect
+    monkeypatch.setattr(frame_type, "collect", lambda rows: collected.append(plan_of(rows)) or collect(rows))
+    deliver = live("product_events", lambda stream: events.follow_event_intake(stream, warehouse))
+    deliver(event("first", at()))
+    deliver(event("late", at(days=-1)), event("timely", at(hours=1)))
+    assert len(collected) == 1 and "Join" not in collected[0]
+    log = warehouse.table(events.EVENTS)
+    assert from_micros(log.state["horizon"]) == at(hours=1) - intake.LATENESS
+    assert tuples(log.read(), "insert_id", "is_late") == [("first", False), ("late", True), ("timely", False)]
+
+
+def test_intake_of_an_empty_batch_null_values_and_ids_repeated_with_other_times(live, warehouse):
+    deliver = live("product_events", lambda stream: events.follow_event_intake(stream, warehouse))
+    deliver()
+    assert warehouse.table(events.COUNTERS).read().isEmpty()
+    deliver(event(None, at()), event(None, at()), event("no upload", at(), None, upload_time=None))
+    late = event("late", at(days=-1))
+    deliver(event("moved", at(hours=1)), event("moved", at(days=-2)), event("moved", None), late, late)
+    counters = tuples(warehouse.table(events.COUNTERS).read(), "event_type", "events", "last_event_time")
+    assert set(counters) == {(None, 1, at()), ("Send invoice", 1, at(days=-1)), ("Send invoice", 2, at(hours=1))}
+
+
 def test_closed_sessions_are_appended_and_only_a_late_event_rewrites_its_day(live, warehouse, partitions_read):
     old_day = str((at(days=-30) - utc("1970-01-01")).days)
     deliver = live("product_events", lambda stream: sessions.follow_sessions(stream, warehouse))
