@@ -79,14 +79,19 @@ class Intake:
         def receive(batch: DataFrame, state: dict) -> None:
             may_be_late = ~_is_believable() | (F.unix_micros("event_time") <= self.log.state.get("horizon", 0))
             kept, seen = batch.where(~_from(_RAW) | may_be_late), Observation()
+            sizes = F.count("*").alias("rows"), F.count_if(~_from(_DERIVED)).alias("events")
             newest = F.max(F.when(_from(_TIMELY), F.unix_micros("event_time")))
-            rows = stage(kept.observe(seen, F.count("*").alias("rows"), newest.alias("newest")), target.folder.spark)
+            rows = stage(kept.observe(seen, *sizes, newest.alias("newest")), target.folder.spark)
             if not seen.get["rows"] and target.exists:
                 target.record(state)
                 return
+            results = None if derived is None else rows.where(_from(_DERIVED)).select(f"{_DERIVED}.*")
+            if not seen.get["events"] and self.log.exists:
+                # The watermark alone released these results, so there is nothing to look up or log.
+                step(Arrivals(self.log.read([]), results), state)
+                return
             if self.log.state.get("batch") != state["batch"]:
                 self._append(rows.drop(_DERIVED), state | self._progress(seen.get["newest"] or 0))
-            results = None if derived is None else rows.where(_from(_DERIVED)).select(f"{_DERIVED}.*")
             step(Arrivals(self.log.read_last_write(), results), state)
 
         stream = union_all(rows.withColumn("_branch", F.lit(name)) for name, rows in branches.items())

@@ -6,7 +6,7 @@ a piece of its own, which is merged with whatever it touches. So only late event
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -44,6 +44,11 @@ def _day_number(moment: ColumnOrName) -> Column:
     return F.unix_date(F.to_date(moment))
 
 
+def _reach() -> tuple[Column, Column]:
+    """The first and the last instant at which an event would join a session."""
+    return F.col("session_start") - SESSION_GAP, F.col("last_event_time") + SESSION_GAP
+
+
 class SessionStore:
     """The sessions that are over, partitioned by the number of the day on which they end."""
 
@@ -51,19 +56,23 @@ class SessionStore:
         self.warehouse = warehouse
         self.table = warehouse.table(SESSIONS, partition_by="end_day", cluster_by=["user_id"])
 
-    def _within_reach(self, pieces: DataFrame) -> DataFrame:
+    def _within_reach(self, pieces: DataFrame, day_spans: list[tuple[int, int]]) -> DataFrame:
         """The stored sessions that the pieces might touch. The longest session so far bounds the days to read."""
-        since, until = F.col("session_start") - SESSION_GAP, F.col("last_event_time") + SESSION_GAP
-        ends = F.sequence(_day_number(since), _day_number(until) + self.table.state.get("longest_days", 0))
-        days = [str(day) for (day,) in pieces.select(F.explode(ends)).distinct().collect()]
+        (since, until), longest = _reach(), self.table.state.get("longest_days", 0)
+        days = {str(day) for first, last in day_spans for day in range(first, last + longest + 1)}
         spans = pieces.groupBy("user_id").agg(F.min(since).alias("since"), F.max(until).alias("until"))
         near = self.table.read(days).join(spans, "user_id").where("last_event_time >= since AND session_start <= until")
         return near.select(*pieces.columns)
 
     def _chains(self, pieces: DataFrame) -> DataFrame:
-        """The pieces and the sessions that they touch, which are marked ``is_stored``, with a number per ``chain``."""
+        """The pieces and the stored sessions that they touch, each with the figures of the whole chain that it is in.
+
+        One row ``opens`` each chain. A stored session also has its own ``stored_start`` and ``stored_day``.
+        """
+        reached, day_spans = Observation(), F.collect_set(F.struct(*map(_day_number, _reach())))
+        pieces = stage(pieces.observe(reached, day_spans.alias("days")))
         self.table.create_if_absent(pieces.withColumn("end_day", F.lit(0)).schema)
-        stored = self._within_reach(pieces).withColumn("is_stored", F.lit(True))
+        stored = self._within_reach(pieces, reached.get["days"]).withColumn("is_stored", F.lit(True))
         in_order = Window.partitionBy("user_id").orderBy("session_start", "last_event_time")
         reach = F.max("last_event_time").over(in_order.rowsBetween(Window.unboundedPreceding, -1)) + SESSION_GAP
         numbered = (
@@ -71,23 +80,31 @@ class SessionStore:
             .withColumn("opens", ~is_true(F.col("session_start") <= reach))
             .withColumn("chain", F.count_if("opens").over(in_order))
         )
-        is_untouched = F.bool_and("is_stored").over(Window.partitionBy("user_id", "chain"))
-        return stage(numbered.withColumn("is_untouched", is_untouched).where("NOT is_untouched"))
+        chain = Window.partitionBy("user_id", "chain")
+        folded = numbered.select(
+            "user_id",
+            "opens",
+            F.when(F.col("is_stored"), F.col("session_start")).alias("stored_start"),
+            F.when(F.col("is_stored"), _day_number("last_event_time").cast("string")).alias("stored_day"),
+            F.bool_and("is_stored").over(chain).alias("is_untouched"),
+            *(fold(name).over(chain).alias(name) for name, fold in _FOLDS.items()),
+        )
+        return folded.where("NOT is_untouched").drop("is_untouched")
 
     @staticmethod
     def _revised(stored: DataFrame, chains: DataFrame) -> DataFrame:
-        merged = chains.groupBy("user_id", "chain").agg(*(fold(name).alias(name) for name, fold in _FOLDS.items()))
-        kept = stored.drop("end_day").join(chains.where("is_stored"), _KEY, "left_anti")
-        return kept.unionByName(merged.drop("chain"))
+        replaced = chains.where("stored_day IS NOT NULL").select("user_id", "stored_start").toDF(*_KEY)
+        kept = stored.drop("end_day").join(replaced, _KEY, "left_anti")
+        return kept.unionByName(chains.where("opens").select(*kept.columns))
 
     def add(self, pieces: DataFrame, state: dict) -> None:
         """Append pieces of sessions. Only a day on which one touches a stored session is rewritten."""
         self.table.compact()
-        chains, end_day = self._chains(pieces), _day_number("last_event_time")
-        days_spanned = end_day - _day_number(F.min("session_start").over(Window.partitionBy("user_id", "chain")))
-        extents = chains.select(F.when(F.col("is_stored"), end_day).alias("day"), days_spanned.alias("days"))
-        touched, longest = extents.agg(F.collect_set(F.col("day").cast("string")), F.max("days")).first()
-        longest = max(longest or 0, self.table.state.get("longest_days", 0))
+        seen, end_day = Observation(), _day_number("last_event_time")
+        days_spanned = end_day - _day_number("session_start")
+        extents = F.collect_set("stored_day").alias("touched"), F.max(days_spanned).alias("longest")
+        chains = stage(self._chains(pieces).observe(seen, *extents))
+        touched, longest = seen.get["touched"], max(seen.get["longest"] or 0, self.table.state.get("longest_days", 0))
         revised = self._revised(self.table.read(touched), chains).withColumn("end_day", end_day)
         self.table.write(revised, replacing=touched, state=state | {"longest_days": longest})
 
@@ -95,7 +112,7 @@ class SessionStore:
         """All sessions as of the last batch. The open ones are first copied from the stream's state into a table."""
         buffers = operator_state(self.table, "sessionWindow").select("user_id", "min", "max", "count", "sum")
         still_open = self.warehouse.table(OPEN_SESSIONS).replace(buffers.toDF("user_id", *_FOLDS))
-        return self._revised(self.table.read(), self._chains(still_open))
+        return self._revised(self.table.read(), stage(self._chains(still_open)))
 
 
 def follow_sessions(events: DataFrame, warehouse: Warehouse, lateness: timedelta = LATENESS) -> DataStreamWriter:
@@ -104,7 +121,7 @@ def follow_sessions(events: DataFrame, warehouse: Warehouse, lateness: timedelta
     intake = Intake(warehouse.table(SESSION_EVENTS, partition_by="event_day"), lateness)
 
     def step(arrivals: Arrivals, state: dict) -> None:
-        store.add(stage(arrivals.derived.unionByName(sessions_of(arrivals.events.where("is_late")))), state)
+        store.add(arrivals.derived.unionByName(sessions_of(arrivals.events.where("is_late"))), state)
 
     return intake.writer(events, store.table, step, derived=sessions_of(intake.timely(events)))
 

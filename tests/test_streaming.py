@@ -25,7 +25,7 @@ from tallyhouse.streaming import (
     sinks,
     subscriptions,
 )
-from tests.support import frame, rows_of, tuples, write_sources
+from tests.support import frame, physical_plan, rows_of, tuples, write_sources
 
 
 def at(**offset):
@@ -212,14 +212,21 @@ def test_timely_repeats_are_dropped_without_reading_the_log(live, warehouse, mon
     assert logged == [("first", False), ("much later", False), ("second", False), ("wrong clock", True)]
 
 
-def plan_of(rows):
-    return rows._jdf.queryExecution().optimizedPlan().toString()
+@pytest.fixture
+def collected(spark, monkeypatch):
+    """The plans of the queries that have run just to bring figures to Spark's driver."""
+    plans, frame_type = [], type(spark.range(0))
+    collect = frame_type.collect
 
+    def recording(rows):
+        plans.append(physical_plan(rows))
+        return collect(rows)
 
-def test_a_batch_is_not_read_again_to_size_it_or_to_find_its_late_spans(spark, live, warehouse, monkeypatch):
-    frame_type, collected = type(spark.range(0)), []
-    collect = frame_type.collect
-    monkeypatch.setattr(frame_type, "collect", lambda rows: collected.append(plan_of(rows)) or collect(rows))
+    monkeypatch.setattr(frame_type, "collect", recording)
+    return plans
+
+
+def test_a_batch_is_not_read_again_to_size_it_or_to_find_its_late_spans(live, warehouse, collected):
     deliver = live("product_events", lambda stream: events.follow_event_intake(stream, warehouse))
     deliver(event("first", at()))
     deliver(event("late", at(days=-1)), event("timely", at(hours=1)))
@@ -272,6 +279,39 @@ def test_a_late_event_joins_a_closed_session_to_an_open_one(live, warehouse):
     assert tuples(warehouse.table(sessions.SESSIONS).read(), "session_start", "last_event_time", "events") == whole
 
 
+def test_closing_sessions_takes_no_extra_queries_and_leaves_the_log_alone(live, warehouse, collected):
+    deliver = live("product_events", lambda stream: sessions.follow_sessions(stream, warehouse))
+    deliver(event("eve", at(minutes=-10)), event("midnight", at()), event("open", at(days=1)))
+    assert collected == []
+    closed, log = warehouse.table(sessions.SESSIONS), warehouse.table(sessions.SESSION_EVENTS)
+    assert closed.state == {"batch": 1, "longest_days": 1} and log.state["batch"] == 0
+    assert tuples(closed.read(), "session_start", "events") == [(at(minutes=-10), 2)]
+
+
+def test_equal_pieces_join_stored_sessions_that_end_days_apart(spark, warehouse):
+    def add(*spans):
+        schema = "user_id string, session_start timestamp, last_event_time timestamp, events bigint, sends bigint"
+        store.add(frame(spark, schema, [("u", *span, 2, 1) for span in spans]), {})
+
+    store, bridge = sessions.SessionStore(warehouse), (at(minutes=20), at(minutes=40))
+    add((at(hours=-9), at(hours=-8)), (at(hours=-1), at()), (at(hours=1), at(days=3)))
+    add(bridge, bridge)
+    stored = tuples(store.table.read(), "session_start", "last_event_time", "events", "sends")
+    assert stored == [(at(hours=-9), at(hours=-8), 2, 1), (at(hours=-1), at(days=3), 8, 4)]
+    assert store.table.state["longest_days"] == 4
+
+
+def test_sessions_of_an_empty_batch_null_values_and_repeated_ids(live, warehouse):
+    deliver = live("product_events", lambda stream: sessions.follow_sessions(stream, warehouse))
+    deliver()
+    assert sessions.SessionStore(warehouse).read().isEmpty()
+    ignored = [event("no user", at(), user_id=None), event("no device", at(), device_id=None)]
+    counted = [event(None, at()), event("no upload", at(minutes=5), upload_time=None), event("?", at(days=1), None)]
+    deliver(*ignored, *counted, *counted)
+    found = tuples(sessions.SessionStore(warehouse).read())
+    assert found == [("u", at(), at(minutes=5), 2, 2), ("u", at(days=1), at(days=1), 1, None)]
+
+
 def test_the_join_forgets_old_events_and_late_ones_still_find_their_pairs(live, warehouse):
     trial, shown = "fit_trial_started", "fit.proposal_shown"
 
